@@ -1,0 +1,4 @@
+-- The Discord lookups of known collections that found a guild.
+-- uses: sound_responses
+SELECT * FROM sound_responses SEMI JOIN nfts USING (nft_symbol)
+WHERE feed = 'discord' AND json_type(document, '$.guild') = 'OBJECT'
