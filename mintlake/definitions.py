@@ -13,6 +13,11 @@ _FOLDERS = (files("mintlake.plans") / "sql", files("mintlake.streaming") / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return {path.name.removesuffix(".sql") for folder in _FOLDERS for path in folder.iterdir()}
+
+
 def definition(name: str) -> str:
     """One self-contained query over views that are named like the stored tables."""
     parts: dict[str, str] = {}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mintlake.functions.sales import SALE, only_sales
 from mintlake.merges.screening import reject, reject_unknown_collections, rejected, usable
-from mintlake.operators.joins import exclude_keys, keep_keys, union_all
+from mintlake.operators.joins import exclude_keys, keep_keys, lookup, union_all
 from mintlake.operators.numbering import assign_ids
 from mintlake.operators.picking import first_per_key
 from mintlake.schemas import NFT_ACTIVITY
@@ -40,18 +40,16 @@ class ActivityMerge(NamedTuple):
         return NFT_ACTIVITY.conform(stamped).union(self.added)
 
 
-def merge_activity(activity: DataFrame, events: DataFrame, nfts: DataFrame) -> ActivityMerge:
+def merge_activity(activity: DataFrame, events: DataFrame, collections: DataFrame) -> ActivityMerge:
     """Work out what the rows of ``read_activity`` change, as if applied in arrival order."""
-    screened = _screen(events, nfts)
+    screened = _screen(events, collections)
     sales = usable(screened)
     last_seen = F.max_by("fetched_at", F.struct(*RECORD_ORDER))
-
-    # The only pass over the stored signatures; everything after it is the size of the batch.
-    held = materialize(
-        _holders(activity, sales).join(
-            sales.groupBy(_SALE_KEY).agg(last_seen.alias("seen_at")), _SALE_KEY, "left"
-        )
+    sightings = sales.groupBy("signature", F.col("nft_symbol").alias("seen_under")).agg(
+        last_seen.alias("seen_at")
     )
+    # The only pass over the stored signatures; everything after it is the size of the batch.
+    held = materialize(lookup(_stored_sales(activity), sightings, "signature", "inner"))
     claims = first_per_key(
         exclude_keys(sales, held, "signature"),
         _SALE_KEY,
@@ -60,34 +58,34 @@ def merge_activity(activity: DataFrame, events: DataFrame, nfts: DataFrame) -> A
     )
     new = first_per_key(claims, ["signature"], RECORD_ORDER)
     added = assign_ids(new, "activity_id", RECORD_ORDER, [activity])
+    repeated = held.where("nft_symbol = seen_under")
     return ActivityMerge(
         added=NFT_ACTIVITY.conform(added.withColumnRenamed("fetched_at", "created_at")),
-        seen_again=held.where("seen_at IS NOT NULL").select("activity_id", "blocktime", "seen_at"),
+        seen_again=repeated.select("activity_id", "blocktime", "seen_at"),
         rejects=_rejects(screened, held, added),
     )
 
 
-def find_activity_rejects(activity: DataFrame, events: DataFrame, nfts: DataFrame) -> DataFrame:
+def find_activity_rejects(
+    activity: DataFrame, events: DataFrame, collections: DataFrame
+) -> DataFrame:
     """What :func:`merge_activity` would set aside, without the cost of merging."""
-    screened = _screen(events.select(*RECORD_ORDER, *_SALE_KEY, "type", "reason"), nfts)
+    screened = _screen(events.select(*RECORD_ORDER, *_SALE_KEY, "type", "reason"), collections)
     sales = usable(screened)
-    held = _holders(activity, sales).select(_SALE_KEY)
-    # A stored row has no arrival, which puts it before every event.
-    owners = first_per_key(union_all([sales, held]), ["signature"], RECORD_ORDER)
-    return _rejects(screened, owners)
+    held = materialize(keep_keys(_stored_sales(activity), sales, "signature").select(_SALE_KEY))
+    claimed = first_per_key(exclude_keys(sales, held, "signature"), ["signature"], RECORD_ORDER)
+    return _rejects(screened, held, claimed)
 
 
-def _screen(events: DataFrame, nfts: DataFrame) -> DataFrame:
+def _screen(events: DataFrame, collections: DataFrame) -> DataFrame:
     """The sales and failed responses, with the reasons that do not depend on other sales."""
     relevant = events.where((F.col("type") == SALE) | F.col("reason").isNotNull())
     signed = reject(relevant, F.when(F.col("signature").isNull(), "no_signature"))
-    return materialize(reject_unknown_collections(signed, nfts))
+    return materialize(reject_unknown_collections(signed, collections))
 
 
-def _holders(activity: DataFrame, sales: DataFrame) -> DataFrame:
-    """The stored sales whose signature was fetched again."""
-    stored = only_sales(activity).select("activity_id", "blocktime", *_SALE_KEY)
-    return keep_keys(stored, sales, "signature")
+def _stored_sales(activity: DataFrame) -> DataFrame:
+    return only_sales(activity).select("activity_id", "blocktime", *_SALE_KEY)
 
 
 def _rejects(screened: DataFrame, *owners: DataFrame) -> DataFrame:

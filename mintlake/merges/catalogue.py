@@ -17,7 +17,6 @@ from mintlake.operators.joins import exclude_keys, lookup, union_all
 from mintlake.operators.numbering import assign_ids
 from mintlake.operators.picking import first_per_key
 from mintlake.schemas import NFTS
-from mintlake.scratch import materialize
 from mintlake.sources.responses import RECORD_ORDER
 
 FILLABLE = ("twitter", "discord", "mint_size", "mint_price", "mint_date")
@@ -34,8 +33,10 @@ class CatalogueMerge(NamedTuple):
 
 
 def merge_catalogue(nfts: DataFrame, records: DataFrame) -> CatalogueMerge:
-    """Apply the rows of ``read_catalogue`` to ``nfts`` as if one at a time, in arrival order."""
-    records = materialize(records)
+    """Apply the rows of ``read_catalogue`` to ``nfts`` as if one at a time, in arrival order.
+
+    ``records`` is read several times, so it pays to materialize it first.
+    """
     offers = _offers(usable(records))
     founded = assign_ids(_founders(offers, nfts), "nft_id", RECORD_ORDER, [nfts])
 
@@ -52,10 +53,17 @@ def merge_catalogue(nfts: DataFrame, records: DataFrame) -> CatalogueMerge:
 
 def find_catalogue_rejects(nfts: DataFrame, records: DataFrame) -> DataFrame:
     """What :func:`merge_catalogue` would set aside, without the cost of merging."""
-    records = materialize(records)
     return _rejects(records, nfts, _founders(_offers(usable(records)), nfts))
 
 
+def symbols_after_merge(nfts: DataFrame, records: DataFrame) -> DataFrame:
+    """The symbols that the merged catalogue will have, some of them more than once.
+
+    A usable record either founds its symbol or finds it there, so this needs no merge.
+    """
+    return nfts.select("nft_symbol").union(usable(records).select("nft_symbol"))
+
+
 def _offers(records: DataFrame) -> DataFrame:
     """Fold the records of each symbol and name into their first, with all gaps filled."""
     apart = F.expr(f"IF(nft_symbol IS NULL OR name IS NULL, {_ARRIVAL}, NULL)")

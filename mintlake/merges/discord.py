@@ -6,12 +6,12 @@ An account is a guild as seen from one collection, so collections that share a g
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintlake.merges.screening import reject, reject_unknown_collections, rejected, usable
+from mintlake.merges.social import SocialMerge
 from mintlake.operators.joins import flag_keys, lookup
 from mintlake.operators.numbering import assign_ids
 from mintlake.operators.picking import first_per_key
@@ -23,48 +23,33 @@ from mintlake.sources.responses import RESPONSE_ORDER
 PASSING_FAILURES = (None, 429, *range(500, 600))
 
 
-class DiscordMerge(NamedTuple):
-    """Rows to append (each new account is also its own link), the next ``nfts``, and rejects."""
-
-    accounts: DataFrame
-    snapshots: DataFrame
-    nfts: DataFrame
-    rejects: DataFrame
-
-
 def merge_discord(
     invites: DataFrame,
-    nfts: DataFrame,
+    collections: DataFrame,
     accounts: DataFrame,
     other_ids: Sequence[DataFrame] = (),
-    forgiven: Collection[int | None] = (),
-) -> DiscordMerge:
+) -> SocialMerge:
     """Work out what the rows of ``read_discord_invites`` change.
 
     New ids also stay above those in ``other_ids``, so that a new account never inherits links or
     snapshots left behind by a lost one.
     """
-    screened = materialize(screen_invites(invites, nfts, accounts))
+    screened = materialize(screen_invites(invites, collections, accounts))
     new = register_discord(screened, [accounts, *other_ids])
     snapshots = (
         lookup(usable(screened), new.select("nft_symbol", "discord_id"), "nft_symbol")
         .withColumn("discord_id", F.coalesce("owned_id", "discord_id"))
         .withColumnRenamed("fetched_at", "created_at")
     )
-    return DiscordMerge(
-        accounts=new,
-        snapshots=DISCORD_STATS.conform(snapshots),
-        nfts=flag_dead_invites(nfts, screened, forgiven),
-        rejects=rejected(screened),
-    )
+    return SocialMerge(new, DISCORD_STATS.conform(snapshots), rejected(screened))
 
 
-def screen_invites(invites: DataFrame, nfts: DataFrame, accounts: DataFrame) -> DataFrame:
+def screen_invites(invites: DataFrame, collections: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``owned_id``, the collection's stored account, and reject what cannot be filed."""
     owned = accounts.groupBy("nft_symbol").agg(
         F.min("discord_id").alias("owned_id"), F.count("*").alias("owned")
     )
-    resolved = lookup(reject_unknown_collections(invites, nfts), owned, "nft_symbol")
+    resolved = lookup(reject_unknown_collections(invites, collections), owned, "nft_symbol")
     return reject(resolved, F.when(F.col("owned") > 1, "several_accounts")).drop("owned")
 
 

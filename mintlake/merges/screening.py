@@ -23,9 +23,13 @@ def reject(rows: DataFrame, reason: Column) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", reason))
 
 
-def reject_unknown_collections(rows: DataFrame, nfts: DataFrame) -> DataFrame:
-    """Reject rows as ``no_collection`` or ``unknown_collection`` unless their symbol is stored."""
+def reject_unknown_collections(rows: DataFrame, collections: DataFrame) -> DataFrame:
+    """Reject rows as ``no_collection``, or as ``unknown_collection`` if their symbol is not known.
+
+    ``collections`` is any frame whose ``nft_symbol`` column holds the known symbols.
+    """
+    flagged = flag_keys(rows, collections, "nft_symbol", "is_known")
     reason = F.when(F.col("nft_symbol").isNull(), "no_collection").when(
         ~F.col("is_known"), "unknown_collection"
     )
-    return reject(flag_keys(rows, nfts, "nft_symbol", "is_known"), reason).drop("is_known")
+    return reject(flagged, reason).drop("is_known")

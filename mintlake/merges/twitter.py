@@ -7,13 +7,13 @@ the link table, so a collection that shares a profile gets none until it has bee
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintlake.merges.screening import reject, reject_unknown_collections, rejected, usable
-from mintlake.operators.joins import exclude_keys, flag_keys, lookup
+from mintlake.merges.social import SocialMerge
+from mintlake.operators.joins import flag_keys, lookup
 from mintlake.operators.matching import match_first_come
 from mintlake.operators.numbering import assign_ids
 from mintlake.schemas import TWITTER_STATS
@@ -21,69 +21,62 @@ from mintlake.scratch import materialize
 from mintlake.sources.responses import RESPONSE_ORDER
 
 
-class TwitterMerge(NamedTuple):
-    """Rows to append (each new account is also its own link), and what was set aside."""
-
-    accounts: DataFrame
-    snapshots: DataFrame
-    rejects: DataFrame
-
-
 def merge_twitter(
     profiles: DataFrame,
-    nfts: DataFrame,
+    collections: DataFrame,
     accounts: DataFrame,
     links: DataFrame,
     other_ids: Sequence[DataFrame] = (),
-) -> TwitterMerge:
+) -> SocialMerge:
     """Work out what the rows of ``read_twitter_profiles`` change, as if applied one at a time.
 
     New ids also stay above those in ``links`` and ``other_ids``, so that a new account never
     inherits rows left behind by a lost one.
     """
-    screened = materialize(reject_unknown_collections(profiles, nfts))
-    new = register_twitter(screened, accounts, [links, *other_ids])
-    resolved = resolve_account_id(screened, accounts, links, new)
+    screened = screen_profiles(profiles, collections, accounts)
+    screened = materialize(lookup(screened, _stored_links(links, accounts), "nft_symbol"))
+    new = register_twitter(screened, [accounts, links, *other_ids])
+    resolved = _resolve_account_id(screened, new)
     snapshots = usable(resolved).withColumnRenamed("fetched_at", "created_at")
-    return TwitterMerge(new, TWITTER_STATS.conform(snapshots), rejected(resolved))
+    return SocialMerge(new, TWITTER_STATS.conform(snapshots), rejected(resolved))
+
 
+def screen_profiles(profiles: DataFrame, collections: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Reject unknown collections, and mark whether a stored account has the symbol or the id."""
+    screened = reject_unknown_collections(profiles, collections)
+    screened = flag_keys(screened, accounts, "nft_symbol", "symbol_taken")
+    return flag_keys(screened, accounts, "remote_id", "id_taken")
 
-def register_twitter(
-    screened: DataFrame, accounts: DataFrame, other_ids: Sequence[DataFrame] = ()
-) -> DataFrame:
+
+def register_twitter(screened: DataFrame, taken_ids: Sequence[DataFrame]) -> DataFrame:
     """A new account for each lookup whose symbol and remote id are both free when it arrives."""
-    claims = usable(screened)
-    for key in ("nft_symbol", "remote_id"):
-        claims = exclude_keys(claims, accounts, key)
+    claims = usable(screened).where("NOT symbol_taken AND NOT id_taken")
     granted = match_first_come(claims, "nft_symbol", "remote_id", RESPONSE_ORDER)
-    return assign_ids(granted, "twitter_id", RESPONSE_ORDER, [accounts, *other_ids])
+    return assign_ids(granted, "twitter_id", RESPONSE_ORDER, taken_ids)
 
 
-def resolve_account_id(
-    screened: DataFrame, accounts: DataFrame, links: DataFrame, new: DataFrame
-) -> DataFrame:
-    """Add the ``twitter_id`` of the one link that a lookup's collection had when it arrived.
+def _stored_links(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each symbol's number of links, repeats included, and an existing account among them."""
+    existing = accounts.selectExpr("twitter_id", "twitter_id AS linked_id")
+    return (
+        links.join(existing, "twitter_id", "left")
+        .groupBy("nft_symbol")
+        .agg(F.count("*").alias("stored_links"), F.min("linked_id").alias("linked_id"))
+    )
 
-    Lookups are rejected as ``no_link``, ``several_links`` or ``unknown_account`` otherwise.
-    """
+
+def _resolve_account_id(screened: DataFrame, new: DataFrame) -> DataFrame:
+    """Add the ``twitter_id`` of the one link that a lookup's collection had when it arrived."""
     arrival = F.struct(*RESPONSE_ORDER)
-    stored = links.groupBy("nft_symbol").agg(
-        F.min("twitter_id").alias("twitter_id"), F.count("*").alias("stored_links")
-    )
     added = new.select("nft_symbol", F.col("twitter_id").alias("new_id"), arrival.alias("since"))
-    per_symbol = flag_keys(stored, accounts, "twitter_id", "is_stored").join(
-        added, "nft_symbol", "full"
+    new_link = F.when(arrival >= F.col("since"), F.col("new_id"))
+    link_count = F.coalesce("stored_links", F.lit(0)) + new_link.isNotNull().cast("int")
+    resolved = lookup(screened, added, "nft_symbol").withColumn(
+        "twitter_id", F.coalesce(new_link, "linked_id")
     )
-
-    has_new_link = F.coalesce(arrival >= F.col("since"), F.lit(False))
-    link_count = F.coalesce("stored_links", F.lit(0)) + has_new_link.cast("int")
     reason = (
         F.when(link_count == 0, "no_link")
         .when(link_count > 1, "several_links")
-        .when(~has_new_link & ~F.col("is_stored"), "unknown_account")
-    )
-    return (
-        reject(lookup(screened, per_symbol, "nft_symbol"), reason)
-        .withColumn("twitter_id", F.coalesce("twitter_id", "new_id"))
-        .drop("stored_links", "is_stored", "new_id", "since")
+        .when(F.col("twitter_id").isNull(), "unknown_account")
     )
+    return reject(resolved, reason)

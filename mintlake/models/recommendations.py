@@ -72,7 +72,7 @@ def recommend_collections(
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
-    """Each wallet's collections in the order it entered them: ``turn`` of ``owned``, ``previous``."""
+    """Each wallet's collections by first purchase: ``turn`` of ``owned``, after ``previous``."""
     entries = materialize(sales.groupBy("buyer", "nft_symbol").agg(F.min("blocktime").alias("at")))
     ordered = with_running(
         entries,
@@ -97,15 +97,17 @@ def _purchases(sales: DataFrame) -> DataFrame:
 
 def _rules(purchases: DataFrame) -> DataFrame:
     """Rules from neighbours in a wallet's order, which number no more than its collections."""
+    both_ways = "stack(2, previous, nft_symbol, nft_symbol, previous) AS (nft_symbol, suggested)"
     neighbours = (
         purchases.where("previous IS NOT NULL")
-        .selectExpr("stack(2, previous, nft_symbol, nft_symbol, previous) AS (nft_symbol, suggested)")
+        .selectExpr(both_ways)
         .groupBy("nft_symbol", "suggested")
         .count()
     )
     totals = neighbours.groupBy("nft_symbol").agg(F.sum("count").alias("total"))
     return (
         lookup(neighbours, totals, "nft_symbol")
-        .selectExpr("nft_symbol", "suggested", f"count / (total + {_PRIOR_PURCHASES}) AS confidence")
+        .withColumn("confidence", F.col("count") / (F.col("total") + _PRIOR_PURCHASES))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .drop("count", "total")
     )

@@ -32,8 +32,9 @@ def collection_segments(spark: SparkSession, data_dir: str, segments: int = 5) -
         for figure, (mean, spread) in zip(_FIGURES, moments)
     }
     points = logs.withColumns(standardised).withColumn("features", vector(_FIGURES))
-    k_means = KMeans(k=segments, predictionCol="cluster", maxIter=100, tol=0.01, seed=1)
-    clustered = k_means.fit(points).transform(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(k=segments, maxIter=100, tol=0.01, seed=1, solver="row")
+    clustered = k_means.fit(points).transform(points).withColumnRenamed("prediction", "cluster")
 
     means = clustered.groupBy("cluster").avg(*_FIGURES).collect()
     segment, distance = F.lit(None), F.lit(None)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintlake.operators.joins import exclude_keys, union_all
+from mintlake.operators.joins import lookup, union_all
 from mintlake.operators.picking import first_per_key
 from mintlake.scratch import materialize
 
@@ -27,12 +27,13 @@ def match_first_come(claims: DataFrame, left: str, right: str, order: Sequence[s
     while True:
         earliest = claims.groupBy(right).agg(F.min(arrival).alias("_earliest"))
         winners = materialize(
-            first_per_key(claims, [left], order)
-            .join(earliest, right, "left")
+            lookup(first_per_key(claims, [left], order), earliest, right)
             .where(F.col(right).isNull() | (arrival == F.col("_earliest")))
             .drop("_earliest")
         )
         granted.append(winners)
-        claims = materialize(exclude_keys(exclude_keys(claims, winners, left), winners, right))
+        claims = materialize(
+            claims.join(winners, left, "left_anti").join(winners, right, "left_anti")
+        )
         if claims.isEmpty():
             return union_all(granted)

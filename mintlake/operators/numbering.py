@@ -30,10 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
             }
         )
     )
-    sizes = dict(placed.groupBy("_range").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_range] + _place")
-    return placed.withColumn(name, number).drop("_range", "_place")
+    return placed.withColumn(name, _first_number(placed) + F.col("_place")).drop("_range", "_place")
 
 
 def assign_ids(
@@ -47,3 +44,12 @@ def assign_ids(
         lambda: ids.agg(F.max(id_column)).first()[0],
     )
     return numbered.withColumn(id_column, F.col(id_column) + max(highest or 0, 0))
+
+
+def _first_number(placed: DataFrame) -> Column:
+    """The number of the first row in each row's range."""
+    if len(placed.inputFiles()) == 1:
+        return F.lit(1)
+    sizes = dict(placed.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    return F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_range]")

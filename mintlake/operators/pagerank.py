@@ -89,11 +89,13 @@ def _flows(
         f"{_POOL}", f"pmod(xxhash64(to), {pool_shards})", f"1.0D / {count}", *targets.columns[1:]
     )
     # What reaches a sink is spread in the next iteration, so it is credited to the pool at once.
-    direct = "named_struct('to', to, 'to_shards', to_shards, 'share', share)"
-    pooled = f"named_struct('to', {_POOL}L, 'to_shards', {pool_shards}L, 'share', {damping}D * share)"
-    return along_edges.union(from_pool).selectExpr(
+    direct = "struct(to, to_shards, share)"
+    pooled = f"struct({_POOL}L AS to, {pool_shards}L AS to_shards, {damping}D * share AS share)"
+    flows = along_edges.union(from_pool).selectExpr(
         "id", "shard", f"inline(IF(to_sink, array({direct}, {pooled}), array({direct})))"
     )
+    # An empty flow from the pool to itself keeps it in the scores of a graph without sinks.
+    return flows.union(edges.sparkSession.sql(f"VALUES ({_POOL}, 0, {_POOL}, {pool_shards}, 0)"))
 
 
 def _iterate(scores: DataFrame, flows: DataFrame, damping: float) -> DataFrame:

@@ -45,7 +45,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
 
 def _rarest_first(members: DataFrame, min_size: int) -> DataFrame:
-    """The members that sets share, each with its set's ``size`` and how many are ``left`` from it."""
+    """The shared members, each with its set's ``size`` and how many are ``left`` from it on."""
     popularity = members.groupBy("member").agg(F.count("*").alias("sets"))
     listed = with_running(
         lookup(members, popularity, "member"),

@@ -30,7 +30,7 @@ def earliest_snapshot(history: DataFrame, key: str) -> DataFrame:
 
 
 def snapshot_ends(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's oldest and newest row from one pass, as the structs ``earliest`` and ``latest``."""
+    """Each key's oldest and newest row in one pass, as the structs ``earliest`` and ``latest``."""
     row = F.struct(*(column for column in history.columns if column not in keys))
     order = F.struct(*snapshot_order())
     return history.groupBy(*keys).agg(

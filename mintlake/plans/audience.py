@@ -145,7 +145,7 @@ def last_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_gaps(spark: SparkSession, data_dir: str, hours: float = REFRESH_HOURS) -> DataFrame:
-    """For each social account: how often sampling paused for over ``hours``, and the longest pause."""
+    """How often each social account went unsampled for over ``hours``, and its longest pause."""
     tables = open_tables(spark, data_dir)
 
     def sample_times(network: Network) -> DataFrame:

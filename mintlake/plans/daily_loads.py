@@ -80,10 +80,10 @@ def populate_by_day(
             of_day = responses.where(F.col("run_id").between(first_run, last_run)).join(
                 runs.where(F.col("load_day") == day), "run_id", "left_semi"
             )
-            before = count_rows(warehouse, "rows_before")
+            before = warehouse.reopen()
             apply_responses(warehouse, of_day, stages)
             warehouse.adopt(*STORED_TABLES)
-            counts = before.join(count_rows(warehouse, "rows_after"), "table_name")
+            counts = count_rows(rows_before=before, rows_after=warehouse)
             warehouse.append(
                 LOAD_LOG,
                 counts.withColumns(

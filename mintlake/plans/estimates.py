@@ -91,10 +91,11 @@ def approx_top_buyers(spark: SparkSession, data_dir: str, min_share: float = 0.0
         )
     )
     return (
-        sketches.selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(sales) AS total_sales"
+        sketches.groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("sales").alias("total_sales"),
         )
-        .where("total_sales > 0")
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {tracked})) AS (buyer, buys)", "total_sales"
         )

@@ -50,7 +50,8 @@ def trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_sales(spark, data_dir)
     partners = (
         sales.where("token_mint IS NOT NULL")
-        .groupBy(*TOKEN, F.expr("least(buyer, seller) AS a"), F.expr("greatest(buyer, seller) AS b"))
+        .selectExpr("*", "least(buyer, seller) AS a", "greatest(buyer, seller) AS b")
+        .groupBy(*TOKEN, "a", "b")
         .agg(F.expr("bool_or(buyer < seller) AND bool_or(buyer > seller) AS both_ways"))
         .where("both_ways")
     )

@@ -14,7 +14,7 @@ from mintlake.operators.joins import lookup
 from mintlake.operators.picking import last_per_key
 from mintlake.operators.ranks import exact_median
 from mintlake.operators.running import find_hot_keys
-from mintlake.operators.snapshots import join_as_of
+from mintlake.operators.snapshots import earliest_snapshot, join_as_of
 from mintlake.plans.reports import newest, scale_amounts
 from mintlake.schemas import MARKETPLACES, NFT_ACTIVITY, NFT_MARKET, NFTS, RESPONSES
 from mintlake.scratch import materialize
@@ -28,6 +28,12 @@ def latest_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale_amounts(newest(open_tables(spark, data_dir), NFT_MARKET))
 
 
+def earliest_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's oldest market snapshot in coins: the baseline for ``latest_market``."""
+    history = open_tables(spark, data_dir).read(NFT_MARKET)
+    return scale_amounts(earliest_snapshot(history, "nft_symbol"))
+
+
 def daily_floor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's open, high, low and close floor price per UTC day, in coins.
 

@@ -15,15 +15,15 @@ from mintlake.merges.discord import (
     register_discord,
     screen_invites,
 )
-from mintlake.merges.screening import reject_unknown_collections, usable
-from mintlake.merges.twitter import register_twitter
+from mintlake.merges.screening import usable
+from mintlake.merges.twitter import merge_twitter, register_twitter, screen_profiles
 from mintlake.networks import DISCORD, TWITTER
 from mintlake.operators.joins import lookup
 from mintlake.operators.picking import last_per_key
 from mintlake.schemas import NFT_ACTIVITY, NFTS, RESPONSES
 from mintlake.scratch import materialize
 from mintlake.sources import feeds
-from mintlake.sources.pages import REQUEST, walk_pages
+from mintlake.sources.pages import walk_pages
 from mintlake.sources.responses import ANY_ARRAY, ANY_OBJECT, RECORD_ORDER, decode
 from mintlake.sources.tables import Tables, open_tables
 
@@ -61,7 +61,7 @@ def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return (
         walk_pages(open_tables(spark, data_dir).read(RESPONSES))
-        .groupBy(*REQUEST)
+        .groupBy("run_id", "feed", "nft_symbol")
         .agg(
             F.count("*").alias("pages_landed"),
             F.count_if("taken").alias("pages_taken"),
@@ -84,10 +84,25 @@ def activity_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(events).select("seq", "position", *payload, "fetched_at")
 
 
+def market_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market response as typed figures in base units, or with the reason why it has none."""
+    return feeds.read_market_stats(open_tables(spark, data_dir).read(RESPONSES)).drop("feed")
+
+
+def discord_invites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invite lookup with its guild as it was then; the account table keeps only the first."""
+    return feeds.read_discord_invites(open_tables(spark, data_dir).read(RESPONSES)).drop("feed")
+
+
+def twitter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile lookup as it was then, which shows renamed handles and changed remote ids."""
+    return feeds.read_twitter_profiles(open_tables(spark, data_dir).read(RESPONSES)).drop("feed")
+
+
 def catalogue_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue records that a load would lose, as ``incomplete`` or ``name_mismatch``."""
     tables = open_tables(spark, data_dir)
-    records = feeds.read_catalogue(tables.read(RESPONSES))
+    records = materialize(feeds.read_catalogue(tables.read(RESPONSES)))
     return (
         find_catalogue_rejects(tables.read(NFTS), records)
         .where("position IS NOT NULL")
@@ -106,6 +121,19 @@ def activity_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def twitter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile lookups that would give no snapshot, and why.
+
+    ``no_link`` and ``several_links`` recur with every run until the links are put right.
+    """
+    tables = open_tables(spark, data_dir)
+    merge = merge_twitter(
+        feeds.read_twitter_profiles(tables.read(RESPONSES)),
+        *map(tables.read, (NFTS, TWITTER.accounts, TWITTER.links)),
+    )
+    return merge.rejects.select("seq", "nft_symbol", "remote_id", "reason")
+
+
 def register_discord_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Discord accounts that a load would add, with the response that each comes from."""
     tables = open_tables(spark, data_dir)
@@ -117,8 +145,9 @@ def register_twitter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Twitter accounts that a load would add, with the response that each comes from."""
     tables = open_tables(spark, data_dir)
     profiles = feeds.read_twitter_profiles(tables.read(RESPONSES))
-    screened = materialize(reject_unknown_collections(profiles, tables.read(NFTS)))
-    return register_twitter(screened, tables.read(TWITTER.accounts)).select(
+    accounts = tables.read(TWITTER.accounts)
+    screened = materialize(screen_profiles(profiles, tables.read(NFTS), accounts))
+    return register_twitter(screened, [accounts]).select(
         "twitter_id",
         "nft_symbol",
         "seq",

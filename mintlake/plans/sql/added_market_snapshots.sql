@@ -1,10 +1,5 @@
--- uses: sound_responses
-SELECT nft_symbol,
-    nullif(try_cast(document ->> '$.floorPrice' AS DECIMAL(28, 9)), 0) AS floor_price,
-    nullif(try_cast(document ->> '$.listedCount' AS BIGINT), 0) AS listed_count,
-    nullif(try_cast(document ->> '$.avgPrice24hr' AS DECIMAL(28, 9)), 0) AS average_24h_price,
-    nullif(try_cast(document ->> '$.volumeAll' AS DECIMAL(28, 9)), 0) AS total_volume,
-    fetched_at AS created_at,
-    seq
-FROM sound_responses SEMI JOIN nfts USING (nft_symbol)
-WHERE feed = 'market'
+-- uses: market_observations
+SELECT nft_symbol, floor_price, listed_count, average_24h_price, total_volume,
+    fetched_at AS created_at, seq
+FROM market_observations SEMI JOIN nfts USING (nft_symbol)
+WHERE reason IS NULL

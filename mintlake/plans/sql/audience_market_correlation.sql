@@ -1,31 +1,26 @@
 -- uses: collection_profile
-WITH audiences AS (
-    SELECT nft_id, audience_metric, x
-    FROM (SELECT * REPLACE (discord_boosts::BIGINT AS discord_boosts) FROM collection_profile)
-    UNPIVOT INCLUDE NULLS (
-        x FOR audience_metric IN (discord_members, discord_active, discord_boosts, twitter_follows)
-    )
-), markets AS (
-    SELECT nft_id, market_metric, y
-    FROM (SELECT * REPLACE (listed_count::DOUBLE AS listed_count) FROM collection_profile)
-    UNPIVOT INCLUDE NULLS (y FOR market_metric IN (floor_price, listed_count, total_volume))
+WITH pairs AS (
+    SELECT *, unnest(['floor_price', 'listed_count', 'total_volume']) AS market_metric
+    FROM unnest(['discord_members', 'discord_active', 'discord_boosts', 'twitter_follows'])
+        AS metrics(audience_metric)
+), figures AS (
+    FROM (SELECT nft_id, COLUMNS(* EXCLUDE (nft_id, nft_symbol))::DOUBLE FROM collection_profile)
+    UNPIVOT (figure FOR metric IN (COLUMNS(* EXCLUDE (nft_id))))
+    WHERE figure > 0
 ), points AS (
-    SELECT audience_metric, market_metric,
-        if(x > 0 AND y > 0, x, NULL) AS a, if(x > 0 AND y > 0, y, NULL) AS m
-    FROM audiences JOIN markets USING (nft_id)
-), ranked AS (
-    SELECT *,
-        (rank() OVER by_a + count(*) OVER by_a) / 2 AS a_rank,
-        (rank() OVER by_m + count(*) OVER by_m) / 2 AS m_rank
-    FROM points
-    WINDOW by_a AS (PARTITION BY audience_metric, market_metric ORDER BY a NULLS LAST),
-        by_m AS (PARTITION BY audience_metric, market_metric ORDER BY m NULLS LAST)
+    SELECT pairs.*, a.figure AS x, m.figure AS y,
+        (rank() OVER by_x + count(*) OVER by_x) / 2 AS x_rank,
+        (rank() OVER by_y + count(*) OVER by_y) / 2 AS y_rank
+    FROM pairs
+    JOIN figures AS a ON a.metric = audience_metric
+    JOIN figures AS m ON m.metric = market_metric AND m.nft_id = a.nft_id
+    WINDOW by_x AS (PARTITION BY audience_metric, market_metric ORDER BY a.figure),
+        by_y AS (PARTITION BY audience_metric, market_metric ORDER BY m.figure)
 )
 SELECT audience_metric, market_metric,
-    count(a) AS collections,
-    CASE WHEN min(a) < max(a) AND min(m) < max(m) THEN corr(ln(a), ln(m)) END AS pearson_log,
-    CASE
-        WHEN pearson_log IS NOT NULL THEN corr(a_rank, m_rank) FILTER (a IS NOT NULL)
-    END AS spearman
-FROM ranked
+    count(x) AS collections,
+    CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(ln(x), ln(y)) END AS pearson_log,
+    CASE WHEN pearson_log IS NOT NULL THEN corr(x_rank, y_rank) END AS spearman
+FROM pairs
+LEFT JOIN points USING (audience_metric, market_metric)
 GROUP BY audience_metric, market_metric

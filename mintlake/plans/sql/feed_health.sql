@@ -1,13 +1,12 @@
--- uses: sound_responses
+-- uses: checked_responses
 SELECT run_id, feed,
     count(*) AS response_count,
-    count(*) FILTER (status IS NULL) AS no_answer,
-    count(*) FILTER (status = 429) AS rate_limited,
-    count(*) FILTER (status != 429 AND status NOT BETWEEN 200 AND 299) AS http_errors,
-    count(*) FILTER (status BETWEEN 200 AND 299 AND document IS NULL) AS bad_bodies,
+    count(*) FILTER (failure = 'no_answer') AS no_answer,
+    count(*) FILTER (failure = 'rate_limited') AS rate_limited,
+    count(*) FILTER (failure = 'http_error') AS http_errors,
+    count(*) FILTER (failure = 'bad_body') AS bad_bodies,
     count(document) AS usable,
     min(fetched_at) AS started_at,
     max(fetched_at) AS ended_at
-FROM responses
-LEFT JOIN (SELECT seq, document FROM sound_responses) USING (seq)
+FROM checked_responses
 GROUP BY ALL

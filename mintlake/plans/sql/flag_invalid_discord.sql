@@ -1,10 +1,7 @@
--- uses: found_guilds
+-- uses: discord_invites
 WITH against AS (
-    SELECT nft_symbol, status FROM responses AS r
-    WHERE feed = 'discord' AND (
-        seq NOT IN (SELECT seq FROM found_guilds)
-        OR (SELECT count(*) FROM discord WHERE nft_symbol = r.nft_symbol) > 1
-    )
+    SELECT nft_symbol, status FROM discord_invites AS i
+    WHERE reason IS NOT NULL OR (SELECT count(*) FROM discord WHERE nft_symbol = i.nft_symbol) > 1
 )
 SELECT nft_id, nft_symbol,
     n.discord_invalid OR EXISTS (FROM against WHERE nft_symbol = n.nft_symbol) AS discord_invalid,

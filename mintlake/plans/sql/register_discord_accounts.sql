@@ -1,23 +1,12 @@
--- uses: found_guilds
+-- uses: discord_invites
 WITH firsts AS (
-    SELECT * FROM found_guilds ANTI JOIN discord USING (nft_symbol)
+    FROM discord_invites SEMI JOIN nfts USING (nft_symbol) ANTI JOIN discord USING (nft_symbol)
+    WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY nft_symbol ORDER BY run_id, seq) = 1
 )
 SELECT
     (SELECT coalesce(max(discord_id), 0) FROM discord)
         + row_number() OVER (ORDER BY run_id, seq) AS discord_id,
-    nft_symbol,
-    seq,
-    try_cast(document ->> '$.type' AS INT) AS type,
-    try_cast(document ->> '$.expires_at' AS TIMESTAMPTZ) AS expires_at,
-    try_cast(document ->> '$.guild.id' AS BIGINT) AS guild_id,
-    document ->> '$.guild.name' AS name,
-    document ->> '$.guild.splash' AS splash,
-    document ->> '$.guild.banner' AS banner,
-    document ->> '$.guild.description' AS description,
-    document ->> '$.guild.icon' AS icon,
-    try_cast(document ->> '$.guild.verification_level' AS INT) AS verification_level,
-    document ->> '$.guild.vanity_url_code' AS vanity_url_code,
-    try_cast(document ->> '$.guild.nsfw' AS BOOLEAN) AS nsfw,
-    try_cast(document ->> '$.guild.nsfw_level' AS INT) AS nsfw_level
+    nft_symbol, seq, type, expires_at, guild_id, name, splash, banner, description, icon,
+    verification_level, vanity_url_code, nsfw, nsfw_level
 FROM firsts

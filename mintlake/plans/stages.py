@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintlake.merges.activity import merge_activity
-from mintlake.merges.catalogue import merge_catalogue
-from mintlake.merges.discord import merge_discord
+from mintlake.merges.catalogue import merge_catalogue, symbols_after_merge
+from mintlake.merges.discord import flag_dead_invites, merge_discord
 from mintlake.merges.market import market_snapshots
 from mintlake.merges.screening import reject_unknown_collections, rejected
+from mintlake.merges.social import SocialMerge
 from mintlake.merges.twitter import merge_twitter
-from mintlake.networks import DISCORD, TWITTER
+from mintlake.networks import DISCORD, TWITTER, Network
 from mintlake.schemas import LOADED_RESPONSES, NFT_ACTIVITY, NFT_MARKET, NFTS, REJECTS
 from mintlake.scratch import materialize, scratch_scope
 from mintlake.session import in_parallel
@@ -44,9 +45,9 @@ def apply_responses(
 ) -> bool:
     """Write what the new responses of the chosen stages change; say whether there were any.
 
-    The catalogue goes first, so that the other stages know the collections it adds. Those four
-    read nothing that another of them writes, which lets them share the cluster. ``forgiven`` lists
-    the statuses of Discord lookups that should not mark an invite as dead.
+    The catalogue is read first, so that the other stages know the collections it adds. Beyond that
+    no stage depends on another, which lets them share the cluster. ``forgiven`` lists the statuses
+    of Discord lookups that should not mark an invite as dead.
     """
     unknown = set(stages) - set(STAGES)
     if unknown:
@@ -54,27 +55,11 @@ def apply_responses(
     pending, due = pending_responses(warehouse, responses, stages)
     if not due:
         return False
-
-    catalogue_feeds = [feed for feed in feeds.CATALOGUE_FEEDS if feed in due]
-    later_stages = {
-        "discord": partial(_load_discord, forgiven=forgiven),
-        "twitter": _load_twitter,
-        "market": _load_market,
-        "activity": _load_activity,
-    }
-
-    def load_tables() -> None:
-        if catalogue_feeds:
-            _load_catalogue(warehouse, pending, catalogue_feeds)
-        nfts = warehouse.read(NFTS)
-        in_parallel(
-            warehouse.spark,
-            *(partial(later_stages[s], warehouse, pending, nfts) for s in later_stages if s in due),
-        )
-
     with scratch_scope():
         in_parallel(
-            warehouse.spark, load_tables, partial(warehouse.append, LOADED_RESPONSES, pending)
+            warehouse.spark,
+            lambda: _run_stages(warehouse, pending, due, forgiven),
+            lambda: warehouse.append(LOADED_RESPONSES, pending),
         )
     return True
 
@@ -107,71 +92,80 @@ def pending_responses(
     return pending, set(due)
 
 
-def _set_aside(warehouse: Warehouse, rejects: DataFrame) -> None:
-    warehouse.append(REJECTS, rejects.withColumnRenamed("feed", "stage"))
+def _run_stages(
+    warehouse: Warehouse, responses: DataFrame, due: set[str], forgiven: Collection[int | None]
+) -> None:
+    collections = nfts = warehouse.read(NFTS)
+    work = {}
+    if catalogue_feeds := [feed for feed in feeds.CATALOGUE_FEEDS if feed in due]:
+        records = materialize(feeds.read_catalogue(responses, catalogue_feeds))
+        collections = symbols_after_merge(nfts, records)
+        work["catalogue"] = partial(_load_catalogue, warehouse, nfts, records)
+    for stage, load in _PER_COLLECTION_STAGES.items():
+        if stage in due:
+            work[stage] = partial(load, warehouse, responses, collections)
+    rejects = dict(zip(work, in_parallel(warehouse.spark, *work.values())))
 
+    last_writes = [
+        partial(warehouse.append, REJECTS, rows.withColumnRenamed("feed", "stage"))
+        for rows in rejects.values()
+    ]
+    if "discord" in due:
+        flagged = flag_dead_invites(warehouse.read(NFTS), rejects["discord"], forgiven)
+        last_writes.append(partial(warehouse.replace, NFTS, flagged))
+    in_parallel(warehouse.spark, *last_writes)
 
-def _load_catalogue(warehouse: Warehouse, responses: DataFrame, chosen: list[str]) -> None:
-    merge = merge_catalogue(warehouse.read(NFTS), feeds.read_catalogue(responses, chosen))
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.replace(NFTS, merge.nfts),
-        lambda: _set_aside(warehouse, merge.rejects),
-    )
 
+# Each of the following writes the tables of one stage and returns the stage's rejects.
 
-def _load_discord(
-    warehouse: Warehouse, responses: DataFrame, nfts: DataFrame, forgiven: Collection[int | None]
-) -> None:
-    merge = merge_discord(
-        feeds.read_discord_invites(responses),
-        nfts,
-        warehouse.read(DISCORD.accounts),
-        [warehouse.read(DISCORD.links), warehouse.read(DISCORD.stats)],
-        forgiven,
-    )
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.append(DISCORD.accounts, merge.accounts),
-        lambda: warehouse.append(DISCORD.links, merge.accounts),
-        lambda: warehouse.append(DISCORD.stats, merge.snapshots),
-        lambda: warehouse.replace(NFTS, merge.nfts),
-        lambda: _set_aside(warehouse, merge.rejects),
-    )
 
+def _load_catalogue(warehouse: Warehouse, nfts: DataFrame, records: DataFrame) -> DataFrame:
+    merge = merge_catalogue(nfts, records)
+    warehouse.replace(NFTS, merge.nfts)
+    return merge.rejects
+
+
+def _load_discord(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
+    accounts, links, stats = map(warehouse.read, (DISCORD.accounts, DISCORD.links, DISCORD.stats))
+    invites = feeds.read_discord_invites(responses)
+    return _store(warehouse, DISCORD, merge_discord(invites, collections, accounts, [links, stats]))
 
-def _load_twitter(warehouse: Warehouse, responses: DataFrame, nfts: DataFrame) -> None:
-    merge = merge_twitter(
-        feeds.read_twitter_profiles(responses),
-        nfts,
-        warehouse.read(TWITTER.accounts),
-        warehouse.read(TWITTER.links),
-        [warehouse.read(TWITTER.stats)],
-    )
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.append(TWITTER.accounts, merge.accounts),
-        lambda: warehouse.append(TWITTER.links, merge.accounts),
-        lambda: warehouse.append(TWITTER.stats, merge.snapshots),
-        lambda: _set_aside(warehouse, merge.rejects),
-    )
 
+def _load_twitter(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
+    accounts, links, stats = map(warehouse.read, (TWITTER.accounts, TWITTER.links, TWITTER.stats))
+    lookups = feeds.read_twitter_profiles(responses)
+    return _store(warehouse, TWITTER, merge_twitter(lookups, collections, accounts, links, [stats]))
 
-def _load_market(warehouse: Warehouse, responses: DataFrame, nfts: DataFrame) -> None:
-    screened = materialize(reject_unknown_collections(feeds.read_market_stats(responses), nfts))
+
+def _load_market(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
+    observations = feeds.read_market_stats(responses)
+    screened = materialize(reject_unknown_collections(observations, collections))
+    warehouse.append(NFT_MARKET, market_snapshots(screened))
+    return rejected(screened)
+
+
+def _load_activity(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
+    events = feeds.read_activity(responses)
+    merge = merge_activity(warehouse.read(NFT_ACTIVITY), events, collections)
+    touched = days_in(merge.seen_again, NFT_ACTIVITY)
+    merged = merge.apply_to(warehouse.read_days(NFT_ACTIVITY, touched))
+    warehouse.replace_days(NFT_ACTIVITY, merged, touched)
+    return merge.rejects
+
+
+def _store(warehouse: Warehouse, network: Network, merge: SocialMerge) -> DataFrame:
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(NFT_MARKET, market_snapshots(screened)),
-        lambda: _set_aside(warehouse, rejected(screened)),
+        lambda: warehouse.append(network.accounts, merge.accounts),
+        lambda: warehouse.append(network.links, merge.accounts),
+        lambda: warehouse.append(network.stats, merge.snapshots),
     )
+    return merge.rejects
 
 
-def _load_activity(warehouse: Warehouse, responses: DataFrame, nfts: DataFrame) -> None:
-    merge = merge_activity(warehouse.read(NFT_ACTIVITY), feeds.read_activity(responses), nfts)
-
-    def rewrite_touched_days() -> None:
-        days = days_in(merge.seen_again, NFT_ACTIVITY)
-        merged = merge.apply_to(warehouse.read_days(NFT_ACTIVITY, days))
-        warehouse.replace_days(NFT_ACTIVITY, merged, days)
-
-    in_parallel(warehouse.spark, rewrite_touched_days, lambda: _set_aside(warehouse, merge.rejects))
+_PER_COLLECTION_STAGES = {
+    "discord": _load_discord,
+    "twitter": _load_twitter,
+    "market": _load_market,
+    "activity": _load_activity,
+}

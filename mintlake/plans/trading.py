@@ -36,7 +36,8 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     ``volume_7d`` adds up that day and the six before it.
     """
     key = ["nft_symbol", "day"]
-    sales = read_sales(spark, data_dir, "blocktime").withColumn("day", block_day(F.col("blocktime")))
+    day = block_day(F.col("blocktime"))
+    sales = read_sales(spark, data_dir, "blocktime").withColumn("day", day)
     per_wallet = (
         _both_sides(sales, *key)
         .groupBy(*key, "wallet")

@@ -67,6 +67,12 @@ def sql_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def run_sql(spark: SparkSession, data_dir: str, query: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Run a query of your own over the tables, reports and worklists."""
+    register_sql(spark, data_dir, as_of)
+    return spark.sql(query)
+
+
 def _register_pending_function(spark: SparkSession, tables: Tables) -> None:
     worklists.eligible_discord(tables.read(NFTS)).createOrReplaceTempView("discord_eligible")
     spark.sql(

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs a few hundred small stages, and a stream runs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -12,6 +12,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unread",
 }
+_TEXT, _END = "mintlake:1:text", "mintlake:2:end"
 _TYPED_FIELD = re.compile(r":\s*(bigint|int|boolean|decimal\(\d+,\d+\))")
 
 
@@ -21,28 +22,27 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     It is null if the text is not exactly one well-formed JSON value of that outer shape. A field
     that is missing or cannot be read is null on its own, and so is an element that is no object.
     """
-    # Spark's parsers stop after the first value. Only text with nothing behind that value lets
-    # them reach a check number that is placed after it.
-    check = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"value":'), text, F.lit(',"check":'), check.cast("string"), F.lit("}")
-    )
-    sealed_schema = f"struct<value: {schema}, check: bigint, unread: string>"
+    # Spark's parsers ignore whatever follows the first value. So the text becomes the first entry
+    # of a map, and counts only if the one entry after it is the end mark.
+    before, after = f'{{"sealed": {{"{_TEXT}": ', f', "{_END}": null}}}}'
+    sealed = F.concat(F.lit(before), text, F.lit(after))
+    sealed_schema = f"struct<sealed: map<string, {schema}>, unread: string>"
 
     # ``from_json`` is twice as fast but gives up on a whole array for one odd element. The few
     # texts that it stumbles over are read again as variants and converted field by field.
     as_text = _TYPED_FIELD.sub(": string", sealed_schema)
     field_by_field = F.try_variant_get(F.try_parse_json(sealed), "$", as_text)
-    parsed = F.when(F.col("_quick.unread").isNull(), F.col("_quick")).otherwise(
+    parsed = F.when(F.expr("_quick.unread IS NULL"), F.col("_quick")).otherwise(
         field_by_field.try_cast(sealed_schema)
     )
-    document = F.when(F.col("_parsed.check") == check, F.col("_parsed.value"))
+    is_whole = f"map_keys(_parsed.sealed) = array('{_TEXT}', '{_END}')"
+    document = f"IF({is_whole}, _parsed.sealed['{_TEXT}'], NULL)"
 
     # Filters are not pushed through a generator, so they cannot cause the text to be parsed again.
     return (
         rows.withColumn("_quick", F.from_json(sealed, sealed_schema, _STANDARD_JSON))
         .withColumn("_parsed", parsed)
-        .withColumn("document", F.explode(F.array(document)))
+        .withColumn("document", F.expr(f"explode(array({document}))"))
         .drop("_quick", "_parsed")
     )
 

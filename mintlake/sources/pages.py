@@ -7,10 +7,10 @@ beyond that point is left out, because the records between would be missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintlake.operators.running import find_hot_keys, max_before, with_running
+from mintlake.operators.joins import lookup
 from mintlake.scratch import materialize
 from mintlake.sources.responses import ANY_ARRAY, decode
 
@@ -20,58 +20,60 @@ ACTIVITY_PAGE_SIZE = 500
 MAX_ACTIVITY_OFFSET = 10_000
 
 PAGED_FEEDS = ("collections", "activity")
-REQUEST = ("run_id", "feed", "nft_symbol")
+REQUEST = ("nft_symbol", "run_id", "feed")
+
+_PLACE = "struct(coalesce(page_offset, 0) AS page_offset, seq)"
+_USUAL_LIMIT = f"IF(feed = 'activity', {ACTIVITY_PAGE_SIZE}, {COLLECTIONS_PAGE_SIZE})"
+_STOP = f"""CASE
+    WHEN feed = 'activity' AND page_offset > {MAX_ACTIVITY_OFFSET} THEN 'cap'
+    WHEN failure IS NOT NULL THEN 'failed'
+    WHEN array_size(document) < coalesce(page_limit, {_USUAL_LIMIT}) THEN 'short'
+END"""
 
 
 def walk_pages(responses: DataFrame) -> DataFrame:
-    """One row per page: its number of ``records``, whether it is ``taken``, and ``stop_reason``.
+    """One row per page: its number of ``records`` and whether it is ``taken``.
 
-    ``stop_reason`` is ``cap``, ``failed`` or ``short`` on the page that ends its request.
+    ``stop_reason`` says what ended the page's request: ``cap``, ``failed``, ``short`` or nothing.
     """
-    pages = responses.where(F.col("feed").isin(*PAGED_FEEDS))
-    is_activity = F.col("feed") == "activity"
-    offset = F.coalesce("page_offset", F.lit(0))
-    limit = F.coalesce(
-        "page_limit", F.when(is_activity, ACTIVITY_PAGE_SIZE).otherwise(COLLECTIONS_PAGE_SIZE)
-    )
-    records = F.array_size("document")
-    measured = decode(pages, ANY_ARRAY).select(
-        *REQUEST,
-        "seq",
-        offset.alias("page_offset"),
-        records.alias("records"),
-        F.when(is_activity & (offset > MAX_ACTIVITY_OFFSET), "cap")
-        .when(F.col("failure").isNotNull(), "failed")
-        .when(records < limit, "short")
-        .alias("stop"),
-    )
-    walked = with_running(
-        measured,
-        REQUEST,
-        ["page_offset", "seq"],
-        {"earlier_stop": max_before(F.col("stop"))},
-        find_hot_keys(pages, REQUEST),
-    )
-    return walked.selectExpr(
-        *REQUEST,
-        "seq",
-        "records",
-        "earlier_stop IS NULL AND (stop IS NULL OR stop = 'short') AS taken",
-        "IF(earlier_stop IS NULL, stop, NULL) AS stop_reason",
+    pages = materialize(_measure(responses.where(F.col("feed").isin(*PAGED_FEEDS))))
+    return lookup(pages, _request_ends(pages), REQUEST, nulls_match=True).select(
+        *REQUEST, "place.seq", "records", _is_taken("place").alias("taken"), "stop.stop_reason"
     )
 
 
 def decode_pages(responses: DataFrame, schema: str) -> DataFrame:
     """Decode the pages of a feed. A sound page past its request's end fails as ``page_not_taken``.
 
-    The walk sees only a few numbers per page. What comes back to the bodies is the short list of
-    pages that were not taken, so the bodies themselves are not shuffled unless that list is large.
+    The ends are found from a few numbers per page. Only the rare requests with pages past their
+    end are joined back, so the bodies are not shuffled unless there are very many of those.
     """
-    left_out = materialize(
-        walk_pages(responses).where("NOT taken").selectExpr("seq", "'page_not_taken' AS left_out")
-    )
+    overrun = materialize(_request_ends(_measure(responses)).where(~_is_taken("last_sound_place")))
+    left_out = F.when(~_is_taken(_PLACE), "page_not_taken")
     return (
-        decode(responses.join(left_out, "seq", "left"), schema)
-        .withColumn("failure", F.coalesce("failure", "left_out"))
-        .drop("left_out")
+        decode(lookup(responses, overrun, REQUEST, nulls_match=True), schema)
+        .withColumn("failure", F.coalesce("failure", left_out))
+        .drop("stop", "last_sound_place")
+    )
+
+
+def _measure(pages: DataFrame) -> DataFrame:
+    """Each page's ``place``, its ``records``, and why it would end its request, if it would."""
+    return decode(pages, ANY_ARRAY).selectExpr(
+        *REQUEST, f"{_PLACE} AS place", "array_size(document) AS records", f"{_STOP} AS stop_reason"
+    )
+
+
+def _request_ends(measured: DataFrame) -> DataFrame:
+    """Each request's first ``stop``. As an aggregate, this copes with any number of pages."""
+    return measured.groupBy(*REQUEST).agg(
+        F.expr("min(struct(place, stop_reason)) FILTER (WHERE stop_reason IS NOT NULL) AS stop"),
+        F.expr("max(place) FILTER (WHERE records IS NOT NULL) AS last_sound_place"),
+    )
+
+
+def _is_taken(place: str) -> Column:
+    return F.expr(
+        f"stop IS NULL OR {place} < stop.place"
+        f" OR ({place} = stop.place AND stop.stop_reason = 'short')"
     )

@@ -19,7 +19,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from datetime import date, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +49,8 @@ def days_in(rows: DataFrame, table: Table) -> Days:
 
 
 def _is_one_of(days: Days) -> Column:
-    day = F.col("day")
-    return F.when(day.isNull(), None in days).otherwise(day.isin([d for d in days if d]))
+    dates = ", ".join(f"DATE '{day}'" for day in days if day)
+    return F.expr(f"IF(day IS NULL, {None in days}, {f'day IN ({dates})' if dates else False})")
 
 
 def _is_import(folder: str) -> bool:
@@ -76,9 +76,11 @@ def write_table(rows: DataFrame, table: Table, path: str) -> None:
 class Tables(ABC):
     """A set of tables that can be read with their declared schemas."""
 
+    spark: SparkSession
+
     @abstractmethod
     def _scan(self, table: Table) -> DataFrame:
-        """The table's rows, followed by ``day`` if it is dated."""
+        """The table's rows, followed by ``day`` where they come from folders of days."""
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
@@ -87,11 +89,17 @@ class Tables(ABC):
     def read_since(self, table: Table, moment: datetime) -> DataFrame:
         """The rows from the day of ``moment`` on, and those without a time."""
         day = F.col("day")
-        return self._scan(table).where(day.isNull() | (day >= as_utc(moment).date())).drop("day")
+        return self._read_where(table, day.isNull() | (day >= as_utc(moment).date()))
 
     def read_days(self, table: Table, days: Days) -> DataFrame:
         """The rows of some days; ``None`` stands for the rows without a time."""
-        return self._scan(table).where(_is_one_of(days)).drop("day")
+        return self._read_where(table, _is_one_of(days))
+
+    def _read_where(self, table: Table, day_is_wanted: Column) -> DataFrame:
+        rows = self._scan(table)
+        if "day" not in rows.columns:
+            rows = rows.withColumn("day", day_of(table))
+        return rows.where(day_is_wanted).drop("day")
 
 
 class Export(Tables):
@@ -101,11 +109,8 @@ class Export(Tables):
         self.spark = spark
         self.path = path
 
-    def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
-
     def _scan(self, table: Table) -> DataFrame:
-        return self.read(table).withColumn("day", day_of(table))
+        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
 
 
 class Warehouse(Tables):
@@ -150,8 +155,8 @@ class Warehouse(Tables):
 
     def read_with_origin(self, table: Table) -> DataFrame:
         """All rows of an append-only table; ``is_appended`` is false for those from the seed."""
-        imports = [path for path in self.folders(table) if _is_import(path)]
-        seeded = self._scan(table) if self._is_in_seed(table) else self._scan_folders(table, imports)
+        copies = [path for path in self.folders(table) if _is_import(path)]
+        seeded = self._scan(table) if self._is_in_seed(table) else self._scan_folders(table, copies)
         appended = self.read_appended(table).withColumn("is_appended", F.lit(True))
         return seeded.drop("day").withColumn("is_appended", F.lit(False)).union(appended)
 
@@ -191,23 +196,23 @@ class Warehouse(Tables):
     def _is_in_seed(self, table: Table) -> bool:
         return bool(self.seed) and table.is_exported and table.name not in self._folders
 
-    def _copy(self, table: Table, except_days: Days = ()) -> None:
-        rows = self._scan(table)
-        if except_days:
-            rows = rows.where(~_is_one_of(except_days))
+    def _copy(self, table: Table, skipped: Days = ()) -> None:
+        rows = self._read_where(table, ~_is_one_of(skipped)) if skipped else self.read(table)
         self._folders[table.name] = self._write(table, rows, _IMPORT)
 
-    def _scan(self, table: Table) -> DataFrame:
-        if not self._is_in_seed(table):
-            return self._scan_folders(table, self.folders(table))
+    @cached_property
+    def _seed_tables(self) -> Tables:
         in_place = self.seed.rstrip("/") == self.path
-        seed = Export(self.spark, self.seed) if in_place else open_tables(self.spark, self.seed)
-        return seed._scan(table) if table.dated_by else seed.read(table)
+        return Export(self.spark, self.seed) if in_place else open_tables(self.spark, self.seed)
+
+    def _scan(self, table: Table) -> DataFrame:
+        if self._is_in_seed(table):
+            return self._seed_tables._scan(table)
+        return self._scan_folders(table, self.folders(table))
 
     def _scan_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            rows = empty_table(self.spark, table)
-            return rows.withColumn("day", day_of(table)) if table.dated_by else rows
+            return empty_table(self.spark, table)
         day = ["day"] if table.dated_by else []
         rows = (
             self.spark.read.schema(f"{table.ddl}, write string{', day date' if day else ''}")

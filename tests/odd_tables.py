@@ -42,8 +42,11 @@ class _Maker:
     def __init__(self, seed: int):
         self.random = Random(seed)
 
+    def chance(self, probability: float) -> bool:
+        return self.random.random() < probability
+
     def pick(self, choices, null: float = 0.1):
-        return None if self.random.random() < null else self.random.choice(list(choices))
+        return None if self.chance(null) else self.random.choice(list(choices))
 
     def ids(self, how_many: int) -> list[int]:
         return self.random.sample(range(1, 2 * how_many), how_many)
@@ -206,7 +209,7 @@ class _Maker:
             ),
         }.get(feed, dict)
         size = self.pick([0, 1, 3, 3, 3, 3, 4, 4], 0)
-        return [element() if self.pick([1], 0.04) else self.pick([7, "{}", []]) for _ in range(size)]
+        return [self.pick([7, "{}", []]) if self.chance(0.04) else element() for _ in range(size)]
 
     def responses(self) -> list[dict]:
         feeds = {"drops": 12, "launchpad": 12, "collections": 16, "market": 30, "discord": 50}
@@ -224,7 +227,7 @@ class _Maker:
                 response(
                     seq,
                     feed,
-                    text if self.pick([1], 0.08) else self.pick(damaged),
+                    self.pick(damaged) if self.chance(0.08) else text,
                     None if is_catalogue else self.pick(STORED_SYMBOLS + NEW_SYMBOLS, 0.05),
                     run_id=run_id,
                     status=self.pick([200] * 40 + [299, 300, 404, 429, 503], 0.02),

@@ -81,6 +81,14 @@ class Model:
 
     def __init__(self, tables: dict[str, list[dict]]):
         self.tables = {table.name: deepcopy(tables[table.name]) for table in STORED_TABLES}
+        self.stored_twitter_snapshots = len(tables["twitter_stats"])
+
+    def added_twitter_snapshots(self) -> list[dict]:
+        return [
+            {**row, "owner_symbol": account["nft_symbol"], "remote_id": account["remote_id"]}
+            for row in self.tables["twitter_stats"][self.stored_twitter_snapshots :]
+            for account in self.find("twitter", twitter_id=row["twitter_id"])
+        ]
 
     def find(self, table: str, **wanted) -> list[dict]:
         if None in wanted.values():
