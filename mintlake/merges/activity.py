@@ -26,19 +26,13 @@ _SALE_KEY = ["signature", "nft_symbol"]
 class ActivityMerge(NamedTuple):
     """The changes to the activity table, which are far smaller than the table.
 
-    ``seen_again`` has the ``activity_id``, ``blocktime`` and ``seen_at`` of the repeated rows.
+    ``seen_again`` has the ``activity_id``, ``blocktime`` and new ``updated_at`` of repeated rows.
     """
 
     added: DataFrame
     seen_again: DataFrame
     rejects: DataFrame
 
-    def apply_to(self, activity: DataFrame) -> DataFrame:
-        """The next state of the table, or of any part of it that holds all repeated rows."""
-        touched = activity.join(self.seen_again.drop("blocktime"), "activity_id", "left")
-        stamped = touched.withColumn("updated_at", F.coalesce("seen_at", "updated_at"))
-        return NFT_ACTIVITY.conform(stamped).union(self.added)
-
 
 def merge_activity(activity: DataFrame, events: DataFrame, collections: DataFrame) -> ActivityMerge:
     """Work out what the rows of ``read_activity`` change, as if applied in arrival order."""
@@ -46,7 +40,7 @@ def merge_activity(activity: DataFrame, events: DataFrame, collections: DataFram
     sales = usable(screened)
     last_seen = F.max_by("fetched_at", F.struct(*RECORD_ORDER))
     sightings = sales.groupBy("signature", F.col("nft_symbol").alias("seen_under")).agg(
-        last_seen.alias("seen_at")
+        last_seen.alias("updated_at")
     )
     # The only pass over the stored signatures; everything after it is the size of the batch.
     held = materialize(lookup(_stored_sales(activity), sightings, "signature", "inner"))
@@ -61,7 +55,7 @@ def merge_activity(activity: DataFrame, events: DataFrame, collections: DataFram
     repeated = held.where("nft_symbol = seen_under")
     return ActivityMerge(
         added=NFT_ACTIVITY.conform(added.withColumnRenamed("fetched_at", "created_at")),
-        seen_again=repeated.select("activity_id", "blocktime", "seen_at"),
+        seen_again=repeated.select("activity_id", "blocktime", "updated_at"),
         rejects=_rejects(screened, held, added),
     )
 

@@ -1,4 +1,8 @@
-"""The rules that a relational database would enforce, checked over whole tables."""
+"""The rules that a relational database would enforce, checked over whole tables.
+
+A rule first finds its offending keys from the key columns alone. As those are usually few, marking
+the rows that carry them then needs no shuffle of the rows.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintlake.operators.joins import flag_keys
+from mintlake.operators.joins import exclude_keys, flag_keys
 from mintlake.schemas import Table
+from mintlake.scratch import materialize
 
 Reader = Callable[[Table], DataFrame]
 
@@ -22,9 +27,6 @@ class NotNull:
     column: str
     kind: ClassVar[str] = "not_null"
 
-    def flag_offenders(self, rows: DataFrame, source: DataFrame, read: Reader, flag: str):
-        return rows.withColumn(flag, F.col(self.column).isNull())
-
 
 @dataclass(frozen=True)
 class Unique:
@@ -34,9 +36,8 @@ class Unique:
     within: tuple[str, ...] = ()
     kind: ClassVar[str] = "unique"
 
-    def flag_offenders(self, rows: DataFrame, source: DataFrame, read: Reader, flag: str):
-        key = [self.column, *self.within]
-        return flag_keys(rows, source.groupBy(key).count().where("count > 1"), key, flag)
+    def offending_keys(self, rows: DataFrame, read: Reader) -> DataFrame:
+        return rows.groupBy(self.column, *self.within).count().where("count > 1").drop("count")
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,9 @@ class ForeignKey:
     parent_column: str | None = None
     kind: ClassVar[str] = "reference"
 
-    def flag_offenders(self, rows: DataFrame, source: DataFrame, read: Reader, flag: str):
+    def offending_keys(self, rows: DataFrame, read: Reader) -> DataFrame:
         known = read(self.parent).select(self.parent_column or self.column).toDF(self.column)
-        found = flag_keys(rows, known, self.column, flag)
-        return found.withColumn(flag, F.col(self.column).isNotNull() & ~F.col(flag))
+        return exclude_keys(rows.select(self.column).distinct(), known, self.column)
 
 
 Rule = NotNull | Unique | ForeignKey
@@ -69,6 +69,11 @@ def with_broken_rules(rows: DataFrame, rules: Sequence[Rule], read: Reader) -> D
     """
     flagged, names = rows, []
     for index, rule in enumerate(rules):
-        flagged = rule.flag_offenders(flagged, rows, read, f"_breaks_{index}")
-        names.append(F.when(F.col(f"_breaks_{index}"), rule_name(rule)))
+        if isinstance(rule, NotNull):
+            is_broken = F.col(rule.column).isNull()
+        else:
+            keys = materialize(rule.offending_keys(rows, read))
+            flagged = flag_keys(flagged, keys, keys.columns, f"_breaks_{index}")
+            is_broken = F.col(f"_breaks_{index}")
+        names.append(F.when(is_broken, rule_name(rule)))
     return flagged.select(*rows.columns, F.array_compact(F.array(*names)).alias("broken_rules"))

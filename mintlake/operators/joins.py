@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintlake.session import shuffle_partitions
@@ -51,32 +51,22 @@ def exclude_keys(rows: DataFrame, known: DataFrame, on: str | Sequence[str]) ->
 
 
 def join_in_blocks(
-    left: DataFrame, right: DataFrame, key: str, pairs_per_block: int = 1_000_000
+    left: DataFrame, right: DataFrame, key: str, rows_per_block: int = 100
 ) -> DataFrame:
     """A many-to-many inner join whose output is spread evenly, however large one key's share.
 
     Spark sizes tasks by their input, but a key's output here is the product of its two sides. So
-    each key's square of pairs is cut into a grid of blocks, and every block is its own join key.
+    each key's right rows are dealt into blocks, and its left rows are sent to every one of them.
     """
-    side = int(pairs_per_block**0.5)
-    grid = (
-        left.groupBy(key)
-        .agg(F.ceil(F.count("*") / side).alias("_rows"))
-        .join(right.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_columns")), key)
-    )
-    block = [key, "_row", "_column"]
-
-    def place(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
-        return (
-            lookup(rows, grid, key, "inner")
-            .withColumn(one_of, F.pmod(F.xxhash64(*rows.columns), F.col(f"{one_of}s")))
-            .withColumn(all_of, F.expr(f"explode(sequence(0, {all_of}s - 1))"))
-            .drop("_rows", "_columns")
-            .repartition(shuffle_partitions(rows.sparkSession), *block)
-        )
-
-    pairs = place(left, "_row", "_column").join(place(right, "_column", "_row"), block)
-    return pairs.drop("_row", "_column")
+    blocks = right.groupBy(key).agg(F.ceil(F.count("*") / rows_per_block).alias("_blocks"))
+
+    def place(rows: DataFrame, block: Column) -> DataFrame:
+        placed = lookup(rows, blocks, key, "inner").withColumn("_block", block).drop("_blocks")
+        return placed.repartition(shuffle_partitions(rows.sparkSession), key, "_block")
+
+    dealt = place(right, F.pmod(F.xxhash64(*right.columns), "_blocks"))
+    copied = place(left, F.expr("explode(sequence(0, _blocks - 1))"))
+    return copied.join(dealt.hint("merge"), [key, "_block"]).drop("_block")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

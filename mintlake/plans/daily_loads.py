@@ -43,18 +43,18 @@ def populate_incremental(
 def populate_with_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run the daily load as a recovery drill: stop it once ``nfts`` is written, then restart it.
+    """Run the daily load as a recovery drill: stop it after its first table, then restart it.
 
     The result and the published tables are those of an undisturbed :func:`populate_incremental`.
     """
 
-    def stop_after_catalogue(table_name: str) -> None:
-        if table_name == "nfts":
+    def stop(table_name: str) -> None:
+        if any(table.name == table_name for table in STORED_TABLES):
             raise LoadStopped(table_name)
 
     out_dir = out_dir or new_output_folder(spark)
     with suppress(LoadStopped):
-        stopping = Warehouse(spark, out_dir, seed=data_dir, after_write=stop_after_catalogue)
+        stopping = Warehouse(spark, out_dir, seed=data_dir, after_write=stop)
         populate_by_day(stopping, open_tables(spark, data_dir).read(RESPONSES))
     return populate_incremental(spark, data_dir, out_dir)
 

@@ -20,7 +20,7 @@ from mintlake.schemas import LOADED_RESPONSES, NFT_ACTIVITY, NFT_MARKET, NFTS, R
 from mintlake.scratch import materialize, scratch_scope
 from mintlake.session import in_parallel
 from mintlake.sources import feeds
-from mintlake.sources.tables import Warehouse, days_in
+from mintlake.sources.tables import Warehouse
 
 # One stage per feed, in the order in which they take effect.
 STAGES = (*feeds.CATALOGUE_FEEDS, "discord", "twitter", "market", "activity")
@@ -147,9 +147,7 @@ def _load_market(warehouse: Warehouse, responses: DataFrame, collections: DataFr
 def _load_activity(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
     events = feeds.read_activity(responses)
     merge = merge_activity(warehouse.read(NFT_ACTIVITY), events, collections)
-    touched = days_in(merge.seen_again, NFT_ACTIVITY)
-    merged = merge.apply_to(warehouse.read_days(NFT_ACTIVITY, touched))
-    warehouse.replace_days(NFT_ACTIVITY, merged, touched)
+    warehouse.amend(NFT_ACTIVITY, merge.seen_again, merge.added)
     return merge.rejects
 
 

@@ -17,11 +17,12 @@ CREATE OR REPLACE TEMPORARY FUNCTION discords_pending_update(as_of TIMESTAMP)
 RETURNS TABLE (nft_id BIGINT, discord STRING)
 COMMENT 'Collections with a working invite and no Discord snapshot in the hour before as_of'
 RETURN
-    SELECT invites.nft_id, invites.discord
-    FROM discord_eligible AS invites
-    LEFT JOIN discord_last_sampled AS sampled ON sampled.nft_symbol = invites.nft_symbol
-    WHERE sampled.nft_symbol IS NULL
-        OR (sampled.all_timed AND sampled.last_at <= as_of - INTERVAL 1 HOUR)
+    SELECT nft_id, discord
+    FROM discord_eligible
+    LEFT ANTI JOIN (
+        SELECT DISTINCT nft_symbol FROM discord_stats
+        WHERE created_at IS NULL OR created_at > as_of - INTERVAL 1 HOUR
+    ) USING (nft_symbol)
 """
 
 
@@ -75,11 +76,5 @@ def run_sql(spark: SparkSession, data_dir: str, query: str, as_of: datetime = AS
 
 def _register_pending_function(spark: SparkSession, tables: Tables) -> None:
     worklists.eligible_discord(tables.read(NFTS)).createOrReplaceTempView("discord_eligible")
-    spark.sql(
-        """
-        SELECT nft_symbol, max(created_at) AS last_at, every(created_at IS NOT NULL) AS all_timed
-        FROM {snapshots} GROUP BY nft_symbol
-        """,
-        snapshots=tables.read(DISCORD_STATS),
-    ).createOrReplaceTempView("discord_last_sampled")
+    tables.read(DISCORD_STATS).createOrReplaceTempView(DISCORD_STATS.name)
     spark.sql(_PENDING_FUNCTION)

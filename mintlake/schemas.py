@@ -16,12 +16,15 @@ class Table:
 
     ``dated_by`` names the timestamp or epoch-seconds column whose UTC day divides the table into
     folders. ``divided_by`` names a text column, never null, that divides it above the days.
+    ``amendable`` names a column that changes too often to rewrite the table for it; rows are then
+    identified by the first column.
     """
 
     name: str
     types: dict[str, str]
     dated_by: str | None = None
     divided_by: str | None = None
+    amendable: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -41,6 +44,12 @@ class Table:
         """The partition columns, outermost first."""
         return ([self.divided_by] if self.divided_by else []) + (["day"] if self.dated_by else [])
 
+    @property
+    def amendments(self) -> Table:
+        """The narrow table that holds the newer values of the ``amendable`` column."""
+        kept = (self.columns[0], self.dated_by, self.amendable)
+        return Table(f"{self.name}_amendments", {c: self.types[c] for c in kept if c})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns and types; those it lacks become null."""
         present = set(rows.columns)
@@ -130,6 +139,7 @@ NFT_ACTIVITY = Table(
         "updated_at": "timestamp",
     },
     dated_by="blocktime",
+    amendable="updated_at",
 )
 
 DISCORD_ACCOUNTS = Table(

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from mintlake.files import Folder, unique_name
+from mintlake.session import give_up_if_abandoned
 
 _made_in_scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
 
@@ -38,6 +39,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     column by column and has a known size, which Spark checks before it broadcasts it. The copy is
     removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
     """
+    give_up_if_abandoned()
     spark = spark or rows.sparkSession
     folder, name = Folder(spark, scratch_root(spark)), f"step-{unique_name()}"
     path = f"{folder.path}/{name}"

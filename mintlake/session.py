@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import contextvars
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import CancelledError, ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The errors of the actions that currently run side by side, shared by nested groups of them.
+_errors: ContextVar[list[Exception]] = ContextVar("errors")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,14 +49,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 
-    Executors left idle by one action's last tasks then work on the others. If an action fails,
-    the rest are awaited before its error is raised, so nothing keeps writing in the background.
+    Executors left idle by one action's last tasks then work on the others. If an action fails, the
+    rest give up at their next step and are awaited, so nothing keeps writing in the background.
     """
+    give_up_if_abandoned()
     if len(actions) < 2:
         return [action() for action in actions]
+    errors = _errors.get([])
+
+    def run(action: Callable[[], Any]) -> Any:
+        _errors.set(errors)
+        try:
+            return action()
+        except Exception as error:
+            errors.append(error)
+
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action)
             for action in actions
         ]
+    if errors:
+        raise errors[0]
     return [future.result() for future in futures]
+
+
+def give_up_if_abandoned() -> None:
+    """Raise if an action that runs beside this one has failed, before more work is spent."""
+    if _errors.get(None):
+        raise CancelledError

@@ -53,6 +53,14 @@ def _is_one_of(days: Days) -> Column:
     return F.expr(f"IF(day IS NULL, {None in days}, {f'day IN ({dates})' if dates else False})")
 
 
+def _amended(rows: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
+    key, column = table.columns[0], table.amendable
+    # Grouping tells Spark that the ids are unique, so it drops the join if the column is not used.
+    newer = changes.groupBy(key).agg(F.max(column).alias("_newer"))
+    joined = rows.join(newer, key, "left")
+    return joined.withColumn(column, F.coalesce("_newer", column)).drop("_newer")
+
+
 def _is_import(folder: str) -> bool:
     return f"/write={_IMPORT}" in folder
 
@@ -171,11 +179,34 @@ class Warehouse(Tables):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._folders[table.name] = self._write(table, rows)
+        self._folders.pop(table.amendments.name, None)
+
+    def amend(self, table: Table, changes: DataFrame, added: DataFrame) -> None:
+        """Give some rows a new value in the table's amendable column, and append ``added``.
+
+        The new values are kept beside the table and applied when that column is read, because
+        changes scattered over all days would otherwise rewrite everything. Whenever the table is
+        written whole, as it is on its way here from the seed, they are folded in.
+        """
+        if self._is_in_seed(table):
+            amended = _amended(self.read(table), table, changes)
+            self.replace(table, amended.unionByName(table.conform(added)))
+            return
+        earlier = self.read(table.amendments).join(changes, table.columns[0], "left_anti")
+        amendments = earlier.unionByName(table.amendments.conform(changes))
+        in_parallel(
+            self.spark,
+            lambda: self.append(table, added),
+            lambda: self.replace(table.amendments, amendments),
+        )
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
         """Drop the stored rows of ``days`` and add ``rows``; other days keep their files."""
         copy = [partial(self._copy, table, days)] if self._is_in_seed(table) else []
         written, *_ = in_parallel(self.spark, partial(self._write, table, rows), *copy)
+        if days and self.folders(table.amendments):
+            amendments = self.read(table.amendments).withColumn("day", day_of(table))
+            self.replace(table.amendments, amendments.where(~_is_one_of(days)))
         dropped = tuple(f"/day={day or _NULL_FOLDER}" for day in days)
         with self._lock:
             stored = self._folders.get(table.name, [])
@@ -208,7 +239,10 @@ class Warehouse(Tables):
     def _scan(self, table: Table) -> DataFrame:
         if self._is_in_seed(table):
             return self._seed_tables._scan(table)
-        return self._scan_folders(table, self.folders(table))
+        rows = self._scan_folders(table, self.folders(table))
+        if self.folders(table.amendments):
+            return _amended(rows, table, self.read(table.amendments))
+        return rows
 
     def _scan_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +13,9 @@ from mintlake.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import sample_dir, write_export
 
+# Split hot keys however few rows they have, and keep every shuffle partition.
+AS_IF_LARGE = {HOT_KEY_ROWS: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -56,8 +60,39 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Treat small tables like large ones: split hot keys and keep every shuffle partition."""
-    configure({HOT_KEY_ROWS: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Treat small tables like large ones for one test."""
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark) -> SparkSession:
+    """A second session that always treats small tables like large ones."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(scope="module")
+def ahead(request, spark) -> Iterator[Callable]:
+    """Work on the selected cases of a parametrized test side by side.
+
+    Small Spark jobs spend most of their time waiting. The first case to call ``ahead(work, **its
+    parameters)`` starts ``work`` for all cases; each then gets its own result or error.
+    """
+    started: dict[tuple, Future] = {}
+    pool = ThreadPoolExecutor(6)
+
+    def result(work: Callable, **parameters) -> object:
+        for item in request.session.items:
+            case = item.callspec.params if hasattr(item, "callspec") else {}
+            if item.module is request.module and case.keys() == parameters.keys():
+                key = tuple(case[name] for name in parameters)
+                started[key] = started.get(key) or pool.submit(work, *key)
+        return started[tuple(parameters.values())].result()
+
+    yield result
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

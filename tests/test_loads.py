@@ -9,6 +9,7 @@ from mintlake.definitions import definition
 from mintlake.merges.discord import PASSING_FAILURES
 from mintlake.plans import daily_loads, loads, previews, reports
 from mintlake.plans.daily_loads import LoadStopped, populate_by_day
+from mintlake.plans.histories import write_daily_histories
 from mintlake.plans.stages import populate
 from mintlake.schemas import (
     DISCORD_ACCOUNTS,
@@ -28,6 +29,7 @@ from tests.support import (
     as_dicts,
     assert_same_rows,
     at,
+    physical_plan,
     read_export,
     response,
     run_sql,
@@ -239,7 +241,7 @@ def test_first_catalogue_value_wins_and_renames_are_set_aside(spark, export, out
     assert values(rejects, "position", "reason") == [(2, "name_mismatch"), (4, "incomplete")]
 
 
-def test_activity_load_rewrites_only_the_days_of_repeated_sales(spark, export, out_dir):
+def test_activity_load_stamps_repeats_without_rewriting_the_table(spark, export, out_dir):
     events = [
         event("sig1", price=9),
         event("sig2", "b"),
@@ -265,13 +267,18 @@ def test_activity_load_rewrites_only_the_days_of_repeated_sales(spark, export, o
         (3, Decimal(3), at(minutes=1)),
     ]
     after = before.reopen()
-    (kept,) = set(before.folders(NFT_ACTIVITY)) & set(after.folders(NFT_ACTIVITY))
-    assert kept.endswith("day=2024-01-30")
+    assert set(before.folders(NFT_ACTIVITY)) < set(after.folders(NFT_ACTIVITY))
     assert values(after.read(REJECTS), "position", "reason") == [
         (1, "signature_clash"),
         (4, "no_signature"),
         (5, "unknown_collection"),
     ]
+    assert "Join" not in physical_plan(reports.sales_leaderboard(spark, out_dir))
+
+    for days in ([at(days=-1).date()], [at(days=-2).date()], None):
+        write_daily_histories(spark, out_dir, out_dir, days)
+        assert_same_rows(after.reopen().read(NFT_ACTIVITY), merged)
+    assert not after.reopen().folders(NFT_ACTIVITY.amendments)
 
 
 def test_forgiven_statuses_do_not_mark_an_invite_as_dead(spark, export, out_dir):

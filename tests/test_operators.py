@@ -133,7 +133,7 @@ def test_blocks_spread_the_pairs_of_one_key(spark):
         spark.createDataFrame(left, "key string, a long"),
         spark.createDataFrame(right, "key string, b long"),
         "key",
-        pairs_per_block=25,
+        rows_per_block=1,
     )
 
     expected = [(key, a, b) for (key, a), (twin, b) in product(left, right) if key and key == twin]
@@ -141,7 +141,8 @@ def test_blocks_spread_the_pairs_of_one_key(spark):
     assert largest_task_share(pairs) < 0.3
 
 
-def test_first_come_matching(spark):
+@pytest.mark.parametrize("few", [0, 2_000], ids=["in passes", "rest in turn"])
+def test_first_come_matching(spark, few):
     random = Random(2)
     contested = [(random.randrange(25), random.choice([None, *range(20)])) for _ in range(150)]
     # Each of these claims can only be decided once the one before it is.
@@ -156,7 +157,7 @@ def test_first_come_matching(spark):
 
     rows = spark.createDataFrame(claims, "turn long, a long, b long")
 
-    assert values(match_first_come(rows, "a", "b", ["turn"]), "turn") == expected
+    assert values(match_first_come(rows, "a", "b", ["turn"], few), "turn") == expected
 
 
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark):

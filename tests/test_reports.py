@@ -146,3 +146,9 @@ def test_daily_overview_carries_a_snapshot_over_silent_days(spark, export):
 
     assert values(report, "market_at") == [times[0], times[0], times[1]]
     assert audience.overview_daily(spark, data_dir, date(2024, 2, 2), date(2024, 2, 1)).count() == 0
+
+
+def test_sql_function_reads_only_the_last_hour(spark, configure, odd_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+
+    assert "GreaterThan(created_at," in physical_plan(views.discords_pending_update(spark, odd_dir))

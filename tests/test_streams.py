@@ -52,12 +52,16 @@ def snapshot(seq, hour, floor_price=1, **other):
 
 
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_replay_ends_with_the_batch_result(spark, odd_dir, out_dir, as_if_large, job):
-    expected = run_sql(definition(DEFINITIONS[job]), odd_dir)
+def test_replay_ends_with_the_batch_result(large_spark, odd_dir, tmp_path, ahead, job):
+    def replay(job):
+        out_dir = str(tmp_path / job.__name__)
+        return job(large_spark, odd_dir, out_dir), Warehouse(large_spark, out_dir).version
+
+    rows, batches = ahead(replay, job=job)
 
-    assert expected.num_rows > 0
-    assert_same_rows(job(spark, odd_dir, out_dir), expected)
-    assert Warehouse(spark, out_dir).version == 3
+    expected = run_sql(definition(DEFINITIONS[job]), odd_dir)
+    assert expected.num_rows > 0 and batches == 3
+    assert_same_rows(rows, expected)
 
 
 def test_twitter_replay_equals_one_record_at_a_time(spark, odd_dir):
