@@ -46,7 +46,7 @@ _HELP = {
     "data_dir": "folder of tables to read: an export or a warehouse",
     "out_dir": "warehouse to write to; it starts from --data-dir if it is new",
     "landing_dir": "folder in which new files appear",
-    "stages": f"the feeds to load, out of {', '.join(STAGES)} (default: all)",
+    "stages": f"the feeds to load, out of {', '.join(STAGES)}",
     "as_of": "ISO-8601 time, UTC unless it names a zone (default: now)",
     "every": "how often to look for files, such as '1 minute' (default: catch up, then stop)",
     "forgiven": "HTTP statuses that do not mark an invite as dead; 'none' is no answer",

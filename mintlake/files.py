@@ -13,12 +13,13 @@ def unique_name() -> str:
 
 
 class Folder:
-    """A folder on HDFS, an object store or a mounted disk. Names are relative to it."""
+    """A folder on HDFS, an object store or a mounted disk. ``path`` is its full URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(given).toString()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

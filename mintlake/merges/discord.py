@@ -79,6 +79,6 @@ def flag_dead_invites(
 
 
 def _has_status(statuses: Collection[int | None]) -> Column:
-    status = F.col("status")
-    answered = [code for code in statuses if code is not None]
-    return F.when(status.isNull(), None in statuses).otherwise(status.isin(answered))
+    codes = ", ".join(str(int(code)) for code in statuses if code is not None)
+    is_listed = f"status IN ({codes})" if codes else "false"
+    return F.expr(f"IF(status IS NULL, {None in statuses}, {is_listed})")

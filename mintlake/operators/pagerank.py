@@ -14,9 +14,12 @@ _POOL = -1
 # The lineage is cut after this many iterations.
 _ITERATIONS_PER_WRITE = 5
 
+# Every iteration starts one task per partition of the edges, so small graphs get few partitions.
+_LEAST_EDGES_PER_TASK = 10_000
+
 
 def pagerank(
-    edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = 100_000
+    edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = 10_000
 ) -> DataFrame:
     """The ``score`` of each ``node`` after a fixed number of iterations from an even start.
 
@@ -29,7 +32,7 @@ def pagerank(
     """
     edges = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
     nodes = materialize(_nodes(edges, edges_per_shard))
-    count, sinks = nodes.selectExpr("count(*)", "count_if(outflow IS NULL)").first()
+    count, sinks, size = nodes.selectExpr("count(*)", "count_if(degree = 0)", "sum(degree)").first()
     if not count:
         return nodes.selectExpr("node", "0.0D AS score")
 
@@ -39,9 +42,10 @@ def pagerank(
             f"min({_POOL})", f"{pool_shards}", f"{1 - damping + damping * sinks / count}D"
         )
     )
+    tasks = min(shuffle_partitions(edges.sparkSession), size // _LEAST_EDGES_PER_TASK + 1)
     flows = (
         _flows(edges, nodes, count, damping, pool_shards)
-        .repartition(shuffle_partitions(edges.sparkSession), "id", "shard")
+        .repartition(tasks, "id", "shard")
         .sortWithinPartitions("id", "shard")
         .persist()
     )
@@ -56,14 +60,12 @@ def pagerank(
 
 
 def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """Each node with a short ``id``, its total ``outflow`` and its number of ``shards``."""
+    """Each node with a short ``id``, and the ``outflow``, ``degree`` and ``shards`` it sends."""
     return (
         edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
         .groupBy("node")
-        .agg(
-            F.sum("weight").alias("outflow"),
-            F.expr(f"count(weight) DIV {edges_per_shard} + 1 AS shards"),
-        )
+        .agg(F.sum("weight").alias("outflow"), F.count("weight").alias("degree"))
+        .withColumn("shards", F.expr(f"degree DIV {edges_per_shard} + 1"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 

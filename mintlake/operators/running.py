@@ -94,7 +94,7 @@ def with_running(
         hot_keys = find_hot_keys(rows, keys)
     if not hot_keys:
         return _scan(rows, keys, order, columns)
-    is_hot = F.xxhash64(*keys).isin(list(hot_keys))
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot_keys))})")
     ordinary = _scan(rows.where(~is_hot), keys, order, columns)
     return ordinary.unionByName(_scan_in_slices(rows.where(is_hot), keys, order, columns))
 

@@ -73,10 +73,14 @@ def pending_responses(
     lie above all loaded ones, and then a filter that reaches the scan is enough to select them.
     """
     responses = responses.where(F.col("feed").isin(*stages))
-    if not warehouse.folders(LOADED_RESPONSES):
+    if not warehouse.holds(LOADED_RESPONSES):
         return responses, set(stages)
 
-    loaded = warehouse.read(LOADED_RESPONSES).selectExpr("seq", "true AS is_loaded")
+    loaded = (
+        warehouse.read(LOADED_RESPONSES)
+        .where(F.col("seq") >= responses.select(F.min("seq")).scalar())
+        .selectExpr("seq", "true AS is_loaded")
+    )
     first_new, last_loaded, due = (
         responses.join(loaded, "seq", "left")
         .selectExpr(

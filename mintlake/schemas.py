@@ -34,11 +34,6 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    @property
-    def is_exported(self) -> bool:
-        """Whether an export holds this table, as opposed to one that only jobs create."""
-        return self in (*STORED_TABLES, RESPONSES, MARKETPLACES)
-
     @property
     def folder_columns(self) -> list[str]:
         """The partition columns, outermost first."""

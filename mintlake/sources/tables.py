@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mintlake.files import Folder, unique_name
 from mintlake.functions.times import as_utc, block_day, utc_day
-from mintlake.schemas import Table
+from mintlake.schemas import LOADED_RESPONSES, MARKETPLACES, RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import new_output_folder
 from mintlake.session import in_parallel
 
@@ -34,6 +34,9 @@ _PUBLISHED = "_published"
 _IMPORT = "import-"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# What a new warehouse takes over from its seed. Reports and the state of streams start afresh.
+_INHERITED = (*STORED_TABLES, MARKETPLACES, RESPONSES, LOADED_RESPONSES)
+
 Days = Collection[date | None]
 
 
@@ -86,6 +89,10 @@ class Tables(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def holds(self, table: Table) -> bool:
+        """Whether the table is part of this set."""
+
     @abstractmethod
     def _scan(self, table: Table) -> DataFrame:
         """The table's rows, followed by ``day`` where they come from folders of days."""
@@ -117,6 +124,12 @@ class Export(Tables):
         self.spark = spark
         self.path = path
 
+    def holds(self, table: Table) -> bool:
+        # The nine stored tables are expected, so that a mistyped path fails when they are read.
+        if table in STORED_TABLES:
+            return True
+        return Folder(self.spark, self.path).exists(f"{table.name}.parquet")
+
     def _scan(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
 
@@ -144,7 +157,7 @@ class Warehouse(Tables):
         versions = [name for name in self._root.names_in(_PUBLISHED) if name.endswith(".json")]
         state = json.loads(self._root.read_text(f"{_PUBLISHED}/{versions[-1]}")) if versions else {}
         self.version: int = state.get("version", 0)
-        self.seed: str | None = state.get("seed", seed)
+        self.seed: str | None = state.get("seed") or self._new_seed(seed)
         self.last_batches: dict[str, int] = state.get("last_batches", {})
         self._folders: dict[str, list[str]] = state.get("folders", {})
 
@@ -152,6 +165,9 @@ class Warehouse(Tables):
         """The newest published state, without anything that this object has left unpublished."""
         return Warehouse(self.spark, self.path, self.seed, self._after_write)
 
+    def holds(self, table: Table) -> bool:
+        return table.name in self._folders or self._is_in_seed(table)
+
     def folders(self, table: Table) -> list[str]:
         """The full paths of the folders that make up a table, for tools that read it directly."""
         return [f"{self.path}/{folder}" for folder in self._folders.get(table.name, [])]
@@ -174,7 +190,8 @@ class Warehouse(Tables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the files that are there."""
-        self.replace_days(table, rows, days=())
+        # A few rows picked from a large scan would otherwise leave a tiny file per task.
+        self.replace_days(table, rows if table.dated_by else rows.hint("rebalance"), days=())
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -224,8 +241,14 @@ class Warehouse(Tables):
         self._root.create_text(name, json.dumps(state, indent=1))
         self.version += 1
 
+    def _new_seed(self, seed: str | None) -> str | None:
+        """A folder may be its own seed only while it is still a plain export."""
+        path = Folder(self.spark, seed).path if seed else None
+        return None if path == self.path and self.version else path
+
     def _is_in_seed(self, table: Table) -> bool:
-        return bool(self.seed) and table.is_exported and table.name not in self._folders
+        may_be = bool(self.seed) and table in _INHERITED and table.name not in self._folders
+        return may_be and self._seed_tables.holds(table)
 
     def _copy(self, table: Table, skipped: Days = ()) -> None:
         rows = self._read_where(table, ~_is_one_of(skipped)) if skipped else self.read(table)
@@ -233,7 +256,7 @@ class Warehouse(Tables):
 
     @cached_property
     def _seed_tables(self) -> Tables:
-        in_place = self.seed.rstrip("/") == self.path
+        in_place = self.seed == self.path
         return Export(self.spark, self.seed) if in_place else open_tables(self.spark, self.seed)
 
     def _scan(self, table: Table) -> DataFrame:

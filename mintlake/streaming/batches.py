@@ -43,11 +43,14 @@ def keep_current(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.reopen()
+        last_applied = current.last_batches.get(name, -1)
+        if batch_id < last_applied:
+            raise RuntimeError(f"the checkpoint of {name} is older than the published tables")
         with scratch_scope():
             # The copy is read several times, in the application's session: that of the stream may
             # have adaptive execution switched off. A replayed batch must be consumed as well.
             rows = materialize(batch, warehouse.spark)
-            if batch_id > current.last_batches.get(name, -1):
+            if batch_id > last_applied:
                 apply(current, rows)
                 current.last_batches[name] = batch_id
                 current.publish()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.functions.times import parse_instant
 from mintlake.merges.screening import rejected, usable
+from mintlake.plans.stages import apply_responses
 from mintlake.schemas import RESPONSES, Table
 from mintlake.session import in_parallel
 from mintlake.sources.documents import with_document
@@ -35,13 +39,17 @@ def ingest_landing_files(spark: SparkSession, landing_dir: str, out_dir: str) ->
 
 
 def start_ingesting(
-    warehouse: Warehouse, landing_dir: str, every: str | None = None
+    warehouse: Warehouse, landing_dir: str, stages: Collection[str] = (), every: str | None = None
 ) -> StreamingQuery:
-    """Follow a folder of JSON Lines files; the stream's checkpoint has each file read only once."""
+    """Follow a folder of JSON Lines files; the stream's checkpoint has each file read only once.
+
+    With ``stages``, each batch is also loaded into the tables, for which runs must land whole.
+    """
     lines = warehouse.spark.readStream.text(landing_dir, recursiveFileLookup=True).selectExpr(
         "value AS line", "_metadata.file_path AS file"
     )
-    return keep_current(warehouse, "ingest", parse_lines(lines), _store, every)
+    store = partial(_store, stages=stages)
+    return keep_current(warehouse, "ingest", parse_lines(lines), store, every)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -64,9 +72,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _store(warehouse: Warehouse, parsed: DataFrame) -> None:
+def _store(warehouse: Warehouse, parsed: DataFrame, stages: Collection[str]) -> None:
     in_parallel(
         warehouse.spark,
         lambda: warehouse.append(RESPONSES, usable(parsed)),
         lambda: warehouse.append(QUARANTINED_LINES, rejected(parsed)),
     )
+    if stages:
+        apply_responses(warehouse, RESPONSES.conform(usable(parsed)), stages)

@@ -3,9 +3,10 @@
 import json
 from pathlib import Path
 
-from mintlake.schemas import RESPONSES
+from mintlake.plans.loads import load_market
+from mintlake.schemas import NFT_MARKET, RESPONSES
 from mintlake.sources.tables import Warehouse
-from mintlake.streaming.ingest import QUARANTINED_LINES, ingest_landing_files
+from mintlake.streaming.ingest import QUARANTINED_LINES, ingest_landing_files, start_ingesting
 from tests.support import assert_same_rows, at, physical_plan, read_export, response, values
 
 
@@ -55,3 +56,13 @@ def test_damaged_lines_are_quarantined_and_files_are_read_once(spark, out_dir, t
     assert values(stored, "seq", "status") == [(1, 200), (2, None)]
     quarantined = Warehouse(spark, out_dir).read(QUARANTINED_LINES)
     assert values(quarantined, "line", "reason") == sorted(damaged.items())
+
+
+def test_lines_can_be_loaded_as_they_are_ingested(spark, export, out_dir, tmp_path):
+    warehouse = Warehouse(spark, out_dir, export(nfts=[{"nft_id": 1, "nft_symbol": "a"}]))
+    write_lines(tmp_path / "in" / "a.jsonl", [line(response(1, "market", {"listedCount": 3}, "a"))])
+
+    start_ingesting(warehouse, str(tmp_path / "in"), ["market"]).awaitTermination()
+
+    assert values(warehouse.reopen().read(NFT_MARKET), "listed_count") == [3]
+    assert values(load_market(spark, out_dir, out_dir), "listed_count") == [3]

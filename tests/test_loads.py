@@ -196,6 +196,15 @@ def test_response_that_lands_late_is_applied_once(spark, export, out_dir):
     assert values(loads.load_market(spark, later, out_dir), "seq") == [1, 2, 3]
 
 
+def test_warehouse_seeded_from_another_knows_what_was_loaded(spark, export, out_dir, tmp_path):
+    data_dir = export(nfts=collections("a"), responses=[response(1, "market", {}, "a")])
+    Warehouse(spark, out_dir).publish()
+    loads.load_market(spark, data_dir, out_dir)
+
+    assert values(loads.load_market(spark, out_dir, str(tmp_path / "copy")), "seq") == [1]
+    assert values(loads.load_market(spark, f"file://{out_dir}/", out_dir), "seq") == [1]
+
+
 def test_stage_that_is_off_changes_nothing_and_stays_pending(spark, export, out_dir):
     landed = [response(1, "market", {}, "a"), response(2, "discord", GUILD, "a")]
     data_dir = export(nfts=collections("a"), responses=landed)
