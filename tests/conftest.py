@@ -1,33 +1,40 @@
-"""The Spark session and the folders of tables that the tests share."""
+"""The Spark sessions and the folders of tables that the tests share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+import os
+from collections.abc import Callable
+from itertools import count
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 
 from mintlake.operators.running import HOT_KEY_ROWS
 from mintlake.session import build_session
 from tests.odd_tables import odd_tables
+from tests.side_by_side import SideBySide
 from tests.support import sample_dir, write_export
 
-# Split hot keys however few rows they have, and keep every shuffle partition.
-AS_IF_LARGE = {HOT_KEY_ROWS: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+def pytest_configure(config) -> None:
+    threads = int(os.environ.get("TEST_THREADS", min(os.cpu_count(), 8)))
+    if threads > 1:
+        config.pluginmanager.register(SideBySide(threads))
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def application(tmp_path_factory) -> SparkSession:
+    """The one Spark application of the test run. It ends with the process."""
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
-            # Far from UTC, so that anything that depends on the session's zone fails.
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.driver.memory": "3g",
+            # Lets the sessions of all tests share generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.memory": "5g",
             # The tests run thousands of tiny stages, for which the quick JIT compiler is enough.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -36,63 +43,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture
-def configure(spark) -> Iterator[Callable[[dict], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    # The first stream would do this itself, but two that start together would race for it.
+    ensure_callback_server_started(session.sparkContext._gateway)
+    return session
 
 
 @pytest.fixture
-def as_if_large(configure) -> None:
-    """Treat small tables like large ones for one test."""
-    configure(AS_IF_LARGE)
-
-
-@pytest.fixture(scope="session")
-def large_spark(spark) -> SparkSession:
-    """A second session that always treats small tables like large ones."""
-    session = spark.newSession()
-    for name, value in AS_IF_LARGE.items():
-        session.conf.set(name, value)
+def spark(application) -> SparkSession:
+    """A session whose settings and views belong to one test."""
+    session = application.newSession()
+    # Far from UTC, so that anything that depends on the session's zone fails.
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
     return session
 
 
-@pytest.fixture(scope="module")
-def ahead(request, spark) -> Iterator[Callable]:
-    """Work on the selected cases of a parametrized test side by side.
-
-    Small Spark jobs spend most of their time waiting. The first case to call ``ahead(work, **its
-    parameters)`` starts ``work`` for all cases; each then gets its own result or error.
-    """
-    started: dict[tuple, Future] = {}
-    pool = ThreadPoolExecutor(6)
-
-    def result(work: Callable, **parameters) -> object:
-        for item in request.session.items:
-            case = item.callspec.params if hasattr(item, "callspec") else {}
-            if item.module is request.module and case.keys() == parameters.keys():
-                key = tuple(case[name] for name in parameters)
-                started[key] = started.get(key) or pool.submit(work, *key)
-        return started[tuple(parameters.values())].result()
-
-    yield result
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture
+def as_if_large(spark) -> None:
+    """Treat small tables like large ones: split hot keys and keep every shuffle partition."""
+    spark.conf.set(HOT_KEY_ROWS, "2")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture(scope="session")
@@ -111,9 +80,10 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def export(tmp_path_factory) -> Callable[..., str]:
-    """Write the given rows as a folder of tables and return its path."""
-    return lambda **rows: write_export(tmp_path_factory.mktemp("export"), **rows)
+def export(tmp_path) -> Callable[..., str]:
+    """Write the given rows as a new folder of tables and return its path."""
+    numbers = count()
+    return lambda **rows: write_export(tmp_path / f"export{next(numbers)}", **rows)
 
 
 @pytest.fixture

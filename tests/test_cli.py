@@ -10,6 +10,11 @@ from mintlake.sources.tables import open_tables
 from tests.support import response, sale, second, values, write_rows
 
 
+@pytest.fixture(autouse=True)
+def use_the_test_session(spark, monkeypatch):
+    monkeypatch.setattr("mintlake.cli.build_session", lambda: spark)
+
+
 def test_options_become_parameters_and_the_result_is_saved(spark, export, tmp_path):
     data_dir = export(nft_activity=[sale(1, blocktime=second(hours=-2)), sale(2)])
     saved = str(tmp_path / "result")

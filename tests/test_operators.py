@@ -106,16 +106,12 @@ def test_new_ids_lie_above_all_taken_ones(spark):
         lambda rows: exclude_keys(rows, rows.where("id % 2 = 0"), "key"),
     ],
 )
-def test_lookups_let_spark_split_a_hot_key(spark, configure, tmp_path, join):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
+def test_lookups_let_spark_split_a_hot_key(spark, tmp_path, join):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
     made = spark.range(0, 60_000, 1, 4).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "uuid()")
     made.write.parquet(str(tmp_path / "rows"))
 

@@ -47,8 +47,8 @@ def test_leaderboards_split_at_the_cutoff_and_come_busiest_first(spark, export):
     assert values(a_moment_later, "total_72h_sales") == [2]
 
 
-def test_filters_and_columns_reach_the_scan(spark, configure, odd_dir):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+def test_filters_and_columns_reach_the_scan(spark, odd_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
     leaderboard = physical_plan(reports.sales_leaderboard(spark, odd_dir))
     worklist = physical_plan(worklists.discord_refresh_due(spark, odd_dir))
@@ -148,7 +148,7 @@ def test_daily_overview_carries_a_snapshot_over_silent_days(spark, export):
     assert audience.overview_daily(spark, data_dir, date(2024, 2, 2), date(2024, 2, 1)).count() == 0
 
 
-def test_sql_function_reads_only_the_last_hour(spark, configure, odd_dir):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+def test_sql_function_reads_only_the_last_hour(spark, odd_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
     assert "GreaterThan(created_at," in physical_plan(views.discords_pending_update(spark, odd_dir))
