@@ -34,6 +34,11 @@ class Folder:
         entries = self._system.listStatus(self._child(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last file, in sorted order, that matches a pattern with wildcards."""
+        matches = self._system.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._child(name))
 

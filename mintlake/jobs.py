@@ -76,6 +76,7 @@ JOBS = {
         links.repair_links,
         quality.check_constraints,
         histories.write_daily_histories,
+        histories.compact_warehouse,
     ),
     "main reports and SQL": (
         reports.collection_overview,

@@ -50,6 +50,8 @@ def pagerank(
         .persist()
     )
     try:
+        # Fill the cache once, or the first iterations would each set out to compute it.
+        flows.count()
         for done in range(1, iterations + 1):
             scores = _iterate(scores, flows, damping)
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:

@@ -28,11 +28,15 @@ class LoadStopped(Exception):
 
 
 def populate_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Collection[str] = STAGES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stages: Collection[str] = STAGES,
+    forgiven: Collection[int | None] = (),
 ) -> DataFrame:
     """Load whatever is pending, a day at a time. Returns what each day added to each table."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    populate_by_day(warehouse, open_tables(spark, data_dir).read(RESPONSES), stages)
+    populate_by_day(warehouse, open_tables(spark, data_dir).read(RESPONSES), stages, forgiven)
     return (
         warehouse.read(LOAD_LOG)
         .groupBy("load_day", "table_name")
@@ -60,7 +64,10 @@ def populate_with_restart(
 
 
 def populate_by_day(
-    warehouse: Warehouse, responses: DataFrame, stages: Collection[str] = STAGES
+    warehouse: Warehouse,
+    responses: DataFrame,
+    stages: Collection[str] = STAGES,
+    forgiven: Collection[int | None] = (),
 ) -> None:
     """Load and publish the runs of each UTC day in turn. A run belongs to the day it began on.
 
@@ -81,7 +88,7 @@ def populate_by_day(
                 runs.where(F.col("load_day") == day), "run_id", "left_semi"
             )
             before = warehouse.reopen()
-            apply_responses(warehouse, of_day, stages)
+            apply_responses(warehouse, of_day, stages, forgiven)
             warehouse.adopt(*STORED_TABLES)
             counts = count_rows(rows_before=before, rows_after=warehouse)
             warehouse.append(

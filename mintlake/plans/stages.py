@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -99,70 +99,67 @@ def pending_responses(
 def _run_stages(
     warehouse: Warehouse, responses: DataFrame, due: set[str], forgiven: Collection[int | None]
 ) -> None:
-    collections = nfts = warehouse.read(NFTS)
+    known = nfts = warehouse.read(NFTS)
     work = {}
     if catalogue_feeds := [feed for feed in feeds.CATALOGUE_FEEDS if feed in due]:
         records = materialize(feeds.read_catalogue(responses, catalogue_feeds))
-        collections = symbols_after_merge(nfts, records)
+        known = symbols_after_merge(nfts, records)
         work["catalogue"] = partial(_load_catalogue, warehouse, nfts, records)
     for stage, load in _PER_COLLECTION_STAGES.items():
         if stage in due:
-            work[stage] = partial(load, warehouse, responses, collections)
-    rejects = dict(zip(work, in_parallel(warehouse.spark, *work.values())))
-
-    last_writes = [
-        partial(warehouse.append, REJECTS, rows.withColumnRenamed("feed", "stage"))
-        for rows in rejects.values()
-    ]
+            work[stage] = partial(load, warehouse, responses, known)
+    results = dict(zip(work, in_parallel(warehouse.spark, *work.values())))
     if "discord" in due:
-        flagged = flag_dead_invites(warehouse.read(NFTS), rejects["discord"], forgiven)
-        last_writes.append(partial(warehouse.replace, NFTS, flagged))
-    in_parallel(warehouse.spark, *last_writes)
-
-
-# Each of the following writes the tables of one stage and returns the stage's rejects.
+        # The flags go on the merged catalogue, so that they also reach the collections just added.
+        flagged = flag_dead_invites(warehouse.read(NFTS), results["discord"].rejects, forgiven)
+        warehouse.replace(NFTS, flagged)
 
 
-def _load_catalogue(warehouse: Warehouse, nfts: DataFrame, records: DataFrame) -> DataFrame:
+def _load_catalogue(warehouse: Warehouse, nfts: DataFrame, records: DataFrame) -> None:
     merge = merge_catalogue(nfts, records)
-    warehouse.replace(NFTS, merge.nfts)
-    return merge.rejects
+    _store(warehouse, merge.rejects, lambda: warehouse.replace(NFTS, merge.nfts))
 
 
-def _load_discord(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
+def _load_discord(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> SocialMerge:
     accounts, links, stats = map(warehouse.read, (DISCORD.accounts, DISCORD.links, DISCORD.stats))
-    invites = feeds.read_discord_invites(responses)
-    return _store(warehouse, DISCORD, merge_discord(invites, collections, accounts, [links, stats]))
+    merge = merge_discord(feeds.read_discord_invites(responses), known, accounts, [links, stats])
+    _store_social(warehouse, DISCORD, merge)
+    return merge
 
 
-def _load_twitter(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
+def _load_twitter(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> None:
     accounts, links, stats = map(warehouse.read, (TWITTER.accounts, TWITTER.links, TWITTER.stats))
-    lookups = feeds.read_twitter_profiles(responses)
-    return _store(warehouse, TWITTER, merge_twitter(lookups, collections, accounts, links, [stats]))
+    merge = merge_twitter(feeds.read_twitter_profiles(responses), known, accounts, links, [stats])
+    _store_social(warehouse, TWITTER, merge)
 
 
-def _load_market(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
-    observations = feeds.read_market_stats(responses)
-    screened = materialize(reject_unknown_collections(observations, collections))
-    warehouse.append(NFT_MARKET, market_snapshots(screened))
-    return rejected(screened)
+def _load_market(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> None:
+    screened = materialize(reject_unknown_collections(feeds.read_market_stats(responses), known))
+    snapshots = market_snapshots(screened)
+    _store(warehouse, rejected(screened), lambda: warehouse.append(NFT_MARKET, snapshots))
 
 
-def _load_activity(warehouse: Warehouse, responses: DataFrame, collections: DataFrame) -> DataFrame:
-    events = feeds.read_activity(responses)
-    merge = merge_activity(warehouse.read(NFT_ACTIVITY), events, collections)
-    warehouse.amend(NFT_ACTIVITY, merge.seen_again, merge.added)
-    return merge.rejects
+def _load_activity(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> None:
+    added, seen_again, rejects = merge_activity(
+        warehouse.read(NFT_ACTIVITY), feeds.read_activity(responses), known
+    )
+    _store(warehouse, rejects, lambda: warehouse.amend(NFT_ACTIVITY, seen_again, added))
 
 
-def _store(warehouse: Warehouse, network: Network, merge: SocialMerge) -> DataFrame:
-    in_parallel(
-        warehouse.spark,
+def _store_social(warehouse: Warehouse, network: Network, merge: SocialMerge) -> None:
+    _store(
+        warehouse,
+        merge.rejects,
         lambda: warehouse.append(network.accounts, merge.accounts),
         lambda: warehouse.append(network.links, merge.accounts),
         lambda: warehouse.append(network.stats, merge.snapshots),
     )
-    return merge.rejects
+
+
+def _store(warehouse: Warehouse, rejects: DataFrame, *writes: Callable[[], None]) -> None:
+    """Run a stage's table writes, and set its rejects aside at the same time."""
+    by_stage = rejects.withColumnRenamed("feed", "stage")
+    in_parallel(warehouse.spark, *writes, lambda: warehouse.append(REJECTS, by_stage))
 
 
 _PER_COLLECTION_STAGES = {

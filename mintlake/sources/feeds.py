@@ -8,6 +8,7 @@ out as one row whose reason says why, so that a load can set it aside.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from mintlake.functions.text import empty_to_null
 from mintlake.functions.times import parse_instant
 from mintlake.operators.joins import union_all
 from mintlake.schemas import AMOUNT, Table
+from mintlake.session import in_parallel
 from mintlake.sources.documents import variant_field
 from mintlake.sources.pages import decode_pages
 from mintlake.sources.responses import decode, explode_records
@@ -139,7 +141,8 @@ def read_collections(responses: DataFrame) -> DataFrame:
 def read_catalogue(responses: DataFrame, feeds: Collection[str] = CATALOGUE_FEEDS) -> DataFrame:
     """The records of the chosen catalogue feeds in one layout; what a feed lacks is null."""
     readers = {"drops": read_drops, "launchpad": read_launchpad, "collections": read_collections}
-    return union_all(CATALOGUE_RECORDS.conform(readers[feed](responses)) for feed in feeds)
+    parts = in_parallel(responses.sparkSession, *(partial(readers[f], responses) for f in feeds))
+    return union_all(map(CATALOGUE_RECORDS.conform, parts))
 
 
 def read_market_stats(responses: DataFrame) -> DataFrame:

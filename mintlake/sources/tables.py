@@ -4,8 +4,8 @@ Parquet files cannot be changed in place, and one load touches several tables. S
 to a new folder, and a load ends by publishing one small file that lists the current folders::
 
     nfts/write=5d1c…/part-….parquet
-    nft_market/write=import-90ab…/day=2024-01-30/part-….parquet
-    nft_market/write=77e2…/day=2024-01-31/part-….parquet
+    nft_market/write=90ab…/day=2024-01-30/part-….parquet
+    nft_market/write=added-77e2…/day=2024-01-31/part-….parquet
     _published/00000002.json
 
 Readers follow the newest list. A load that stops midway has published nothing, so it is invisible
@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import threading
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import cached_property, partial
@@ -31,7 +32,7 @@ from mintlake.scratch import new_output_folder
 from mintlake.session import in_parallel
 
 _PUBLISHED = "_published"
-_IMPORT = "import-"
+_APPENDED = "added-"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # What a new warehouse takes over from its seed. Reports and the state of streams start afresh.
@@ -64,8 +65,8 @@ def _amended(rows: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_newer", column)).drop("_newer")
 
 
-def _is_import(folder: str) -> bool:
-    return f"/write={_IMPORT}" in folder
+def _is_appended(folder: str) -> bool:
+    return f"/write={_APPENDED}" in folder
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -154,8 +155,8 @@ class Warehouse(Tables):
         self.path = self._root.path
         self._after_write = after_write
         self._lock = threading.Lock()
-        versions = [name for name in self._root.names_in(_PUBLISHED) if name.endswith(".json")]
-        state = json.loads(self._root.read_text(f"{_PUBLISHED}/{versions[-1]}")) if versions else {}
+        newest = self._root.last_match(f"{_PUBLISHED}/*.json")
+        state = json.loads(self._root.read_text(f"{_PUBLISHED}/{newest}")) if newest else {}
         self.version: int = state.get("version", 0)
         self.seed: str | None = state.get("seed") or self._new_seed(seed)
         self.last_batches: dict[str, int] = state.get("last_batches", {})
@@ -173,16 +174,16 @@ class Warehouse(Tables):
         return [f"{self.path}/{folder}" for folder in self._folders.get(table.name, [])]
 
     def read_appended(self, table: Table) -> DataFrame:
-        """The rows of an append-only table that did not come from the seed."""
-        folders = [path for path in self.folders(table) if not _is_import(path)]
+        """The rows that were appended here and have not been rewritten since."""
+        folders = [path for path in self.folders(table) if _is_appended(path)]
         return self._scan_folders(table, folders).drop("day")
 
     def read_with_origin(self, table: Table) -> DataFrame:
-        """All rows of an append-only table; ``is_appended`` is false for those from the seed."""
-        copies = [path for path in self.folders(table) if _is_import(path)]
-        seeded = self._scan(table) if self._is_in_seed(table) else self._scan_folders(table, copies)
+        """All rows of an append-only table; ``is_appended`` marks those of ``read_appended``."""
+        others = [path for path in self.folders(table) if not _is_appended(path)]
+        base = self._scan(table) if self._is_in_seed(table) else self._scan_folders(table, others)
         appended = self.read_appended(table).withColumn("is_appended", F.lit(True))
-        return seeded.drop("day").withColumn("is_appended", F.lit(False)).union(appended)
+        return base.drop("day").withColumn("is_appended", F.lit(False)).union(appended)
 
     def adopt(self, *tables: Table) -> None:
         """Copy tables from the seed, unless they are here already."""
@@ -191,7 +192,7 @@ class Warehouse(Tables):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the files that are there."""
         # A few rows picked from a large scan would otherwise leave a tiny file per task.
-        self.replace_days(table, rows if table.dated_by else rows.hint("rebalance"), days=())
+        self._add(table, rows if table.dated_by else rows.hint("rebalance"), (), _APPENDED)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -219,15 +220,23 @@ class Warehouse(Tables):
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
         """Drop the stored rows of ``days`` and add ``rows``; other days keep their files."""
-        copy = [partial(self._copy, table, days)] if self._is_in_seed(table) else []
-        written, *_ = in_parallel(self.spark, partial(self._write, table, rows), *copy)
-        if days and self.folders(table.amendments):
+        self._add(table, rows, days)
+        if self.folders(table.amendments):
             amendments = self.read(table.amendments).withColumn("day", day_of(table))
             self.replace(table.amendments, amendments.where(~_is_one_of(days)))
-        dropped = tuple(f"/day={day or _NULL_FOLDER}" for day in days)
-        with self._lock:
-            stored = self._folders.get(table.name, [])
-            self._folders[table.name] = [f for f in stored if not f.endswith(dropped)] + written
+
+    def compact(self, table: Table) -> None:
+        """Rewrite whatever is spread over several folders, and fold in any amendments."""
+        folders = self.folders(table)
+        if self.folders(table.amendments):
+            self.replace(table, self.read(table))
+        elif table.dated_by:
+            per_day = Counter(folder.rpartition("day=")[2] for folder in folders)
+            crowded = [name for name, count in per_day.items() if count > 1]
+            if days := [None if d == _NULL_FOLDER else date.fromisoformat(d) for d in crowded]:
+                self.replace_days(table, self.read_days(table, days), days)
+        elif len(folders) > 1:
+            self.replace(table, self.read(table).hint("rebalance"))
 
     def publish(self) -> None:
         """Make everything written through this object visible to readers, all at once."""
@@ -252,7 +261,15 @@ class Warehouse(Tables):
 
     def _copy(self, table: Table, skipped: Days = ()) -> None:
         rows = self._read_where(table, ~_is_one_of(skipped)) if skipped else self.read(table)
-        self._folders[table.name] = self._write(table, rows, _IMPORT)
+        self._folders[table.name] = self._write(table, rows)
+
+    def _add(self, table: Table, rows: DataFrame, replaced: Days, label: str = "") -> None:
+        copy = [partial(self._copy, table, replaced)] if self._is_in_seed(table) else []
+        written, *_ = in_parallel(self.spark, partial(self._write, table, rows, label), *copy)
+        dropped = tuple(f"/day={day or _NULL_FOLDER}" for day in replaced)
+        with self._lock:
+            stored = self._folders.get(table.name, [])
+            self._folders[table.name] = [f for f in stored if not f.endswith(dropped)] + written
 
     @cached_property
     def _seed_tables(self) -> Tables:

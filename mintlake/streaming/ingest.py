@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,16 +38,30 @@ def ingest_landing_files(spark: SparkSession, landing_dir: str, out_dir: str) ->
 
 
 def start_ingesting(
-    warehouse: Warehouse, landing_dir: str, stages: Collection[str] = (), every: str | None = None
+    warehouse: Warehouse,
+    landing_dir: str,
+    stages: Collection[str] = (),
+    forgiven: Collection[int | None] = (),
+    every: str | None = None,
 ) -> StreamingQuery:
     """Follow a folder of JSON Lines files; the stream's checkpoint has each file read only once.
 
     With ``stages``, each batch is also loaded into the tables, for which runs must land whole.
     """
+
+    def store(current: Warehouse, parsed: DataFrame) -> None:
+        responses = RESPONSES.conform(usable(parsed))
+        in_parallel(
+            current.spark,
+            lambda: current.append(RESPONSES, responses),
+            lambda: current.append(QUARANTINED_LINES, rejected(parsed)),
+        )
+        if stages:
+            apply_responses(current, responses, stages, forgiven)
+
     lines = warehouse.spark.readStream.text(landing_dir, recursiveFileLookup=True).selectExpr(
         "value AS line", "_metadata.file_path AS file"
     )
-    store = partial(_store, stages=stages)
     return keep_current(warehouse, "ingest", parse_lines(lines), store, every)
 
 
@@ -70,13 +83,3 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
         .drop("is_malformed")
     )
-
-
-def _store(warehouse: Warehouse, parsed: DataFrame, stages: Collection[str]) -> None:
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.append(RESPONSES, usable(parsed)),
-        lambda: warehouse.append(QUARANTINED_LINES, rejected(parsed)),
-    )
-    if stages:
-        apply_responses(warehouse, RESPONSES.conform(usable(parsed)), stages)

@@ -29,6 +29,7 @@ def start_loading(
     warehouse: Warehouse,
     landing_dir: str,
     stages: Collection[str] = STAGES,
+    forgiven: Collection[int | None] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Apply the chosen stages to the responses that land below ``<landing_dir>/responses``."""
@@ -37,7 +38,7 @@ def start_loading(
         warehouse,
         "-".join(["load", *sorted(stages)]),
         responses.where(F.col("feed").isin(*stages)),
-        partial(apply_responses, stages=stages),
+        partial(apply_responses, stages=stages, forgiven=forgiven),
         every,
     )
 

@@ -66,8 +66,9 @@ def as_if_large(spark) -> None:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    """Made-up tables full of nulls, repeats and ties."""
-    return write_export(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    """Made-up tables full of nulls, repeats and ties. ``TEST_SEED`` picks other ones."""
+    seed = int(os.environ.get("TEST_SEED", 1))
+    return write_export(tmp_path_factory.mktemp("odd"), **odd_tables(seed))
 
 
 @pytest.fixture(params=["sample", "odd"])

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
-from itertools import pairwise
 
 import pytest
 from _pytest.runner import runtestprotocol
@@ -33,9 +32,10 @@ class SideBySide:
         if session.config.option.collectonly or session.testsfailed:
             return
         self._is_starting = True
-        for item, following in pairwise(session.items):
+        for item in session.items:
             if not _needs_the_process(item):
-                runtestprotocol(item, log=False, nextitem=following)
+                # Naming the session as what comes next keeps exactly its fixtures alive.
+                runtestprotocol(item, log=False, nextitem=session)
         self._is_starting = False
 
     @pytest.hookimpl(tryfirst=True)

@@ -156,8 +156,11 @@ def test_suggestions_hit_more_often_than_the_most_popular(spark):
     assert hits(learned) > hits(by_popularity)
 
 
-@pytest.mark.parametrize("model", [floor_price_model, issue_model, collection_segments])
-def test_odd_and_degenerate_tables_give_finite_results(spark, odd_dir, export, model):
+@pytest.mark.parametrize(
+    ("model", "needs"),
+    [(floor_price_model, ["floor_price"]), (issue_model, []), (collection_segments, FIGURES)],
+)
+def test_odd_and_degenerate_tables_give_finite_results(spark, odd_dir, export, model, needs):
     def alike(*ids):
         return export(
             nfts=[{"nft_id": n, "nft_symbol": "a", "has_issue": n == 1} for n in ids],
@@ -170,5 +173,7 @@ def test_odd_and_degenerate_tables_give_finite_results(spark, odd_dir, export, m
 
     for data_dir in (odd_dir, alike(1, 2, 3), alike(5)):
         result = model(spark, data_dir).toPandas()
-        assert len(result) and np.isfinite(result.iloc[:, -1]).all()
+        profile = run_sql(definition("collection_profile"), data_dir).to_pandas()
+        assert sorted(result.nft_id) == sorted(profile.nft_id[(profile[needs] > 0).all(axis=1)])
+        assert np.isfinite(result.iloc[:, -1]).all()
     assert model(spark, export()).count() == 0
