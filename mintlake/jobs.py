@@ -55,6 +55,7 @@ JOBS = {
         previews.register_twitter_accounts,
         previews.flag_invalid_discord,
         previews.ignored_catalogue_changes,
+        previews.ignored_account_changes,
     ),
     "what to fetch next": (
         worklists.discord_refresh_due,
@@ -112,6 +113,9 @@ JOBS = {
         trading.holder_concentration,
         trading.wallet_ledger,
         trading.round_trip_sales,
+        trading.wash_trade_share,
+        trading.referral_volume,
+        trading.load_lag,
         graphs.trading_rings,
         graphs.wallet_rank,
         estimates.approx_weekly_buyers,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +17,19 @@ from mintlake.merges.discord import (
 )
 from mintlake.merges.screening import usable
 from mintlake.merges.twitter import merge_twitter, register_twitter, screen_profiles
-from mintlake.networks import DISCORD, TWITTER
+from mintlake.networks import DISCORD, TWITTER, Network, for_both_networks
 from mintlake.operators.joins import lookup
 from mintlake.operators.picking import last_per_key
 from mintlake.schemas import NFT_ACTIVITY, NFTS, RESPONSES
 from mintlake.scratch import materialize
 from mintlake.sources import feeds
 from mintlake.sources.pages import walk_pages
-from mintlake.sources.responses import ANY_ARRAY, ANY_OBJECT, RECORD_ORDER, decode
+from mintlake.sources.responses import ANY_ARRAY, ANY_OBJECT, RECORD_ORDER, RESPONSE_ORDER, decode
 from mintlake.sources.tables import Tables, open_tables
 
-# The catalogue text that the feeds are known to revise.
-_REVISED_FIELDS = ["name", "description", "image", "twitter", "discord"]
+# The stored fields that the feeds are known to revise.
+_CATALOGUE_FIELDS = ["name", "description", "image", "twitter", "discord"]
+_ACCOUNT_FIELDS = {DISCORD: ["guild_id", "name"], TWITTER: ["remote_id", "screen_name", "name"]}
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,19 +178,45 @@ def flag_invalid_discord(
 def ignored_catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored catalogue text that differs from the feeds' latest, since loads never overwrite."""
     tables = open_tables(spark, data_dir)
+    records = usable(feeds.read_catalogue(tables.read(RESPONSES)))
+    return _differences(tables.read(NFTS), "nft_id", records, RECORD_ORDER, _CATALOGUE_FIELDS)
+
+
+def ignored_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored account details that differ from the owner's latest lookup, as loads never update.
+
+    A changed ``guild_id`` or ``remote_id`` means that the URL now leads to another account, whose
+    audience is being filed under the old one.
+    """
+    tables = open_tables(spark, data_dir)
+    readers = {DISCORD: feeds.read_discord_invites, TWITTER: feeds.read_twitter_profiles}
+
+    def compare(network: Network) -> DataFrame:
+        lookups = usable(readers[network](tables.read(RESPONSES)))
+        accounts, fields = tables.read(network.accounts), _ACCOUNT_FIELDS[network]
+        return _differences(accounts, network.account_id, lookups, RESPONSE_ORDER, fields)
+
+    return for_both_networks(compare)
+
+
+def _differences(
+    stored: DataFrame, id_column: str, fetched: DataFrame, order: Sequence[str], fields: list[str]
+) -> DataFrame:
+    """The stored fields that differ from the last non-null value fetched for their symbol."""
+    as_text = {field: F.col(field).cast("string") for field in fields}
     offered = (
-        usable(feeds.read_catalogue(tables.read(RESPONSES)))
-        .unpivot(["nft_symbol", *RECORD_ORDER], _REVISED_FIELDS, "field", "feed_value")
+        fetched.withColumns(as_text)
+        .unpivot(["nft_symbol", *order], fields, "field", "feed_value")
         .where("nft_symbol IS NOT NULL AND feed_value IS NOT NULL")
     )
-    stored = tables.read(NFTS).unpivot(
-        ["nft_id", "nft_symbol"], _REVISED_FIELDS, "field", "stored_value"
+    kept = stored.withColumns(as_text).unpivot(
+        [id_column, "nft_symbol"], fields, "field", "stored_value"
     )
     key = ["nft_symbol", "field"]
     return (
-        lookup(stored, last_per_key(offered, key, RECORD_ORDER), key, "inner")
+        lookup(kept, last_per_key(offered, key, order), key, "inner")
         .where("stored_value != feed_value")
-        .select("nft_id", "nft_symbol", "field", "stored_value", "feed_value", "seq")
+        .select(id_column, "nft_symbol", "field", "stored_value", "feed_value", "seq")
     )
 
 

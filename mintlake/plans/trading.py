@@ -213,6 +213,61 @@ def round_trip_sales(
     )
 
 
+def wash_trade_share(
+    spark: SparkSession, data_dir: str, within_seconds: int = SECONDS_PER_DAY
+) -> DataFrame:
+    """How much of each collection's sales and volume ``round_trip_sales`` finds suspect."""
+    suspects = round_trip_sales(spark, data_dir, within_seconds).drop("activity_id", "token_mint")
+    sales = read_sales(spark, data_dir).selectExpr("nft_symbol", "price", "NULL AS reason")
+    # Every suspect is in here twice, once with its reason and once as an ordinary sale.
+    return (
+        sales.unionByName(suspects)
+        .groupBy("nft_symbol")
+        .agg(
+            F.count_if(F.col("reason").isNull()).alias("sale_count"),
+            F.count("reason").alias("suspect_count"),
+            total(F.expr("IF(reason IS NULL, price, NULL)")).alias("volume"),
+            total(F.expr("IF(reason IS NULL, NULL, price)")).alias("suspect_volume"),
+        )
+        .withColumn("suspect_share", F.expr("try_divide(double(suspect_volume), double(volume))"))
+    )
+
+
+def referral_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each referring wallet and ``side`` of a sale: the trade and the wallets it brought in."""
+    sides = (
+        "stack(2, buyer_referral, 'buyer', buyer, seller_referral, 'seller', seller)"
+        " AS (referrer, side, wallet)"
+    )
+    return (
+        read_sales(spark, data_dir)
+        .selectExpr(sides, "price")
+        .where("referrer != ''")
+        .groupBy("referrer", "side")
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.count_distinct("wallet").alias("wallets"),
+            total("price").alias("volume"),
+        )
+    )
+
+
+def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each UTC day's sales took to be loaded, which says when a day can be trusted."""
+    hours = (F.col("created_at").cast("double") - F.col("blocktime")) / 3_600
+    return (
+        read_sales(spark, data_dir, "blocktime", "created_at")
+        .groupBy(block_day(F.col("blocktime")).alias("day"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.count_if(hours > 24).alias("over_a_day"),
+            F.count_if(hours > 7 * 24).alias("over_a_week"),
+            F.avg(hours).alias("mean_lag_hours"),
+            F.max(hours).alias("longest_lag_hours"),
+        )
+    )
+
+
 def _both_sides(sales: DataFrame, *columns: str) -> DataFrame:
     """Two rows per sale, one for each ``wallet`` in it."""
     sides = "stack(2, buyer, true, seller, false) AS (wallet, is_buyer)"

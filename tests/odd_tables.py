@@ -105,6 +105,7 @@ class _Maker:
                     "buyer_referral": pick(["r", ""], 0.7),
                     "seller_referral": pick(["r"], 0.7),
                     "price": pick([0, 1, 1, "2.5", "0.000000001", "7.25", -1]),
+                    "created_at": at(hours=-activity_id % 50 - 48) if activity_id % 9 else None,
                     "updated_at": pick([at(days=9)], 0.5),
                 }
                 for activity_id in self.ids(250)
