@@ -30,6 +30,7 @@ def pagerank(
     with no total to compute in between. A node with more than ``edges_per_shard`` outgoing edges,
     such as the pool, has them divided over several join keys.
     """
+    spark = edges.sparkSession
     edges = materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
     nodes = materialize(_nodes(edges, edges_per_shard))
     count, sinks, size = nodes.selectExpr("count(*)", "count_if(degree = 0)", "sum(degree)").first()
@@ -37,12 +38,9 @@ def pagerank(
         return nodes.selectExpr("node", "0.0D AS score")
 
     pool_shards = count // edges_per_shard + 1
-    scores = nodes.selectExpr("id", "shards", f"1.0D / {count} AS score").union(
-        nodes.selectExpr(
-            f"min({_POOL})", f"{pool_shards}", f"{1 - damping + damping * sinks / count}D"
-        )
-    )
-    tasks = min(shuffle_partitions(edges.sparkSession), size // _LEAST_EDGES_PER_TASK + 1)
+    pool = spark.sql(f"VALUES ({_POOL}, {pool_shards}, {1 - damping + damping * sinks / count}D)")
+    scores = nodes.selectExpr("id", "shards", f"1.0D / {count} AS score").union(pool)
+    tasks = min(shuffle_partitions(spark), size // _LEAST_EDGES_PER_TASK + 1)
     flows = (
         _flows(edges, nodes, count, damping, pool_shards)
         .repartition(tasks, "id", "shard")
