@@ -47,20 +47,31 @@ def trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     Two wallets are partners if each has sold the other the same token. A ring is a connected group
     of partners and is named after its least wallet.
     """
-    sales = read_sales(spark, data_dir)
-    partners = (
-        sales.where("token_mint IS NOT NULL")
+    both_ways = "token_mint IS NOT NULL AND bool_or(buyer < seller) AND bool_or(buyer > seller)"
+    # One row per pair of wallets serves both to find the rings and to total their trade.
+    pairs = materialize(
+        read_sales(spark, data_dir)
         .selectExpr("*", "least(buyer, seller) AS a", "greatest(buyer, seller) AS b")
         .groupBy(*TOKEN, "a", "b")
-        .agg(F.expr("bool_or(buyer < seller) AND bool_or(buyer > seller) AS both_ways"))
-        .where("both_ways")
+        .agg(
+            F.expr(both_ways).alias("both_ways"),
+            F.count("*").alias("sales"),
+            F.sum("price").alias("volume"),
+        )
+        .groupBy("a", "b")
+        .agg(
+            F.bool_or("both_ways").alias("are_partners"),
+            F.sum("sales").alias("sales"),
+            F.sum("volume").alias("volume"),
+        )
     )
-    rings = materialize(connected_components(partners).toDF("wallet", "ring_id", "ring_size"))
+    components = connected_components(pairs.where("are_partners"))
+    rings = materialize(components.toDF("wallet", "ring_id", "ring_size"))
     inside = (
-        sales.join(rings.selectExpr("wallet AS buyer", "ring_id"), "buyer")
-        .join(rings.selectExpr("wallet AS seller", "ring_id"), ["seller", "ring_id"])
+        pairs.join(rings.selectExpr("wallet AS a", "ring_id"), "a")
+        .join(rings.selectExpr("wallet AS b", "ring_id"), ["b", "ring_id"])
         .groupBy("ring_id")
-        .agg(F.count("*").alias("ring_sales"), total("price").alias("ring_volume"))
+        .agg(F.sum("sales").alias("ring_sales"), total("volume").alias("ring_volume"))
     )
     return lookup(rings, inside, "ring_id")
 
