@@ -95,24 +95,18 @@ def match_templates(
     shuffled otherwise.
     """
     known = materialize(_benchmark_windows(benchmark, window, min_tokens))
-    row_bytes = F.octet_length(F.array_join("item_words", "")) + 16 * F.col("width") + 80
+    row_bytes = F.octet_length(F.array_join("item_words", "")) + 32 * F.col("width") + 96
     widths, n_bytes = known.agg(F.collect_set("width"), F.sum(row_bytes)).first()
     if (n_bytes or 0) <= broadcast_bytes:
         known = F.broadcast(known)
 
     texts = _with_template(docs.select("doc_id", *document_key(docs), "text"))
-    found = _windows(texts, sorted(widths) or [window]).drop("width").join(known, "key")
-    hits = found.select(
-        "doc_id",
-        *DOCUMENT_KEY,
-        "item_id",
-        "item_hash",
-        (F.col("start") - F.col("item_start")).alias("shift"),
-        "start",
-        "width",
-        "item_words",
-        _in_window("words").alias("words"),
-        _in_window("kinds").alias("kinds"),
+    # Only a window's own words go into the join, so a long text is never copied per window.
+    hits = (
+        _windows(texts, sorted(widths) or [window])
+        .select("doc_id", *DOCUMENT_KEY, "key", "start", _in_window("words").alias("words"))
+        .join(known, "key")
+        .withColumn("shift", F.col("start") - F.col("item_start"))
     )
     aligned = F.arrays_zip("kinds", "item_words", "words").cast(
         "array<struct<kind: string, was: string, now: string>>"
@@ -208,6 +202,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int) -> Da
             F.col("start").alias("item_start"),
             "width",
             _in_window("words").alias("item_words"),
+            _in_window("kinds").alias("kinds"),
             F.size(F.array_compact("kinds")).alias("n_slots"),
         )
     )
