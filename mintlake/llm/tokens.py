@@ -6,25 +6,26 @@ import json
 import os
 import string
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from mintlake.llm.arrays import joined_bytes, positions_in, slices_by_size, split_bytes
+from mintlake.llm.arrays import joined_bytes, offsets_of, positions_in, slices_by_size, split_bytes
 from mintlake.llm.corpus import or_empty
 
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 500_000
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 32 << 20
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -98,7 +99,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them."""
@@ -109,14 +110,23 @@ class _Encoder:
         return ids.view(_ID), id_offsets[np.searchsorted(borders, offsets)] // _ID.itemsize
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS or not self._by_word:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in words if word not in self._known], 512):
-            texts = [word.decode(errors="replace") for word in new]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._known.update(zip(new, (np.array(e.ids, _ID).tobytes() for e in encoded)))
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
+        """The ids of each word. The words met first are remembered; the common ones are among them."""
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        encoded = map(self._encode_each, batched(new.to_numpy(zero_copy_only=False), 256))
+        ids = pa.concat_arrays([self._ids, *encoded])
+        if self._by_word and ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
+
+    def _encode_each(self, words: tuple[bytes, ...]) -> pa.Array:
+        texts = [word.decode("utf-8", "replace") for word in words]
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * _ID.itemsize
+        return split_bytes(np.fromiter(chain.from_iterable(ids), _ID), offsets)
 
 
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
