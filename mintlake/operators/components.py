@@ -48,7 +48,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
     # Given as text, the seed stays out of the generated code, which all passes can then share.
     lower = f"IF(xxhash64('{seed}', a) <= xxhash64('{seed}', b), a, b)"
-    return (
+    return materialize(
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS candidate")
         .groupBy("node")
         .agg(F.expr(f"min(struct(xxhash64('{seed}', candidate), candidate)).candidate AS leader"))

@@ -12,18 +12,15 @@ from mintlake.operators.picking import first_per_key
 from mintlake.scratch import materialize
 
 
-def match_first_come(
-    claims: DataFrame, left: str, right: str, order: Sequence[str], few: int = 2_000
-) -> DataFrame:
+def match_first_come(claims: DataFrame, left: str, right: str, order: Sequence[str]) -> DataFrame:
     """The claims that are granted if each, in ``order``, needs both of its keys to be free.
 
     A granted claim takes both keys; a refused one takes neither. ``left`` is never null, and a
     null ``right`` is always free. ``order`` must tell all claims apart.
 
     A claim that is the earliest open one for both its keys cannot be refused. Each pass grants all
-    of those and drops the claims they block. What remains are claims that wait for one another,
-    and a chain of them would take a pass per link; once only ``few`` are left, they are served in
-    turn instead.
+    of those and drops the claims they block, until none is open. Only claims that wait for one
+    another need a further pass, and repeating a claim never helps, so only the first is looked at.
     """
     arrival = F.struct(*order)
     granted = []
@@ -35,16 +32,7 @@ def match_first_come(
             .drop("_earliest")
         )
         granted.append(winners)
-        claims = materialize(
-            claims.join(winners, left, "left_anti").join(winners, right, "left_anti")
-        )
-        if claims.count() <= few:
-            return union_all([*granted, _serve_in_turn(claims, left, right, order)])
-
-
-def _serve_in_turn(claims: DataFrame, left: str, right: str, order: Sequence[str]) -> DataFrame:
-    fields = ", ".join([*order, *(column for column in claims.columns if column not in order)])
-    is_blocked = f"exists(granted, g -> g.{left} = claim.{left} OR g.{right} = claim.{right})"
-    serve = f"(granted, claim) -> IF({is_blocked}, granted, concat(granted, array(claim)))"
-    queue = claims.selectExpr(f"sort_array(collect_list(struct({fields}))) AS queue")
-    return queue.selectExpr(f"inline(aggregate(queue, slice(queue, 1, 0), {serve}))")
+        still_open = claims.join(winners, left, "left_anti").join(winners, right, "left_anti")
+        claims = materialize(first_per_key(still_open, [left, right], order))
+        if claims.isEmpty():
+            return union_all(granted)

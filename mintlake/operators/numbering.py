@@ -34,16 +34,22 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
 
 
 def assign_ids(
-    new: DataFrame, id_column: str, order: Sequence[str], taken: Sequence[DataFrame]
+    new: DataFrame, id_column: str, order: Sequence[str], taken: Sequence[DataFrame | int]
 ) -> DataFrame:
-    """Give new rows ids that rise in ``order`` and lie above every id in the ``taken`` frames."""
-    ids = union_all(frame.select(id_column) for frame in taken)
+    """Give new rows ids that rise in ``order`` and lie above all that are ``taken``."""
     numbered, highest = in_parallel(
         new.sparkSession,
         lambda: number_rows(new, order, id_column),
-        lambda: ids.agg(F.max(id_column)).first()[0],
+        lambda: highest_id(taken, id_column),
     )
-    return numbered.withColumn(id_column, F.col(id_column) + max(highest or 0, 0))
+    return numbered.withColumn(id_column, F.col(id_column) + highest)
+
+
+def highest_id(taken: Sequence[DataFrame | int], id_column: str) -> int:
+    """The highest of the ids in some frames and of those given as numbers; at least 0."""
+    frames = [rows.select(id_column) for rows in taken if isinstance(rows, DataFrame)]
+    found = union_all(frames).agg(F.max(id_column)).first()[0] if frames else None
+    return max(found or 0, 0, *(number for number in taken if isinstance(number, int)))
 
 
 def _first_number(placed: DataFrame) -> Column:

@@ -1,8 +1,8 @@
-"""Exact ranks, medians and quantiles per key, without holding a key's values in one task."""
+"""Exact ranks and medians per key, without holding a key's values in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +41,3 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .groupBy(*keys)
         .agg(F.avg(F.col(value).cast("double")).alias(name))
     )
-
-
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
-    """For each named fraction, the least value that this share of the key's values reaches."""
-    return (
-        rank_values(rows, keys, value)
-        .groupBy(*keys)
-        .agg(
-            *(
-                F.expr(f"min({value}) FILTER (WHERE last_place >= {fraction} * places) AS {name}")
-                for name, fraction in fractions.items()
-            )
-        )
-    )

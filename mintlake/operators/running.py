@@ -2,8 +2,8 @@
 
 A window sends all rows of a key to one task. That is the cheapest plan for ordinary keys, so they
 get it. The rows of hot keys are instead cut into consecutive slices of equal size. Each slice is
-scanned on its own and then corrected with a summary of the slices before it, which is exact
-because sums and maxima can be taken piecewise.
+scanned by the same window, between two extra rows that sum up the slices before and after it. Sums
+and maxima can be taken piecewise, so values and types are the same with and without slices.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mintlake.operators.joins import lookup
+from mintlake.operators.joins import union_all
 from mintlake.scratch import materialize
 from mintlake.session import shuffle_partitions
 
@@ -22,6 +22,9 @@ from mintlake.session import shuffle_partitions
 HOT_KEY_ROWS = "spark.mintlake.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 
+# Keys are counted in this many hash buckets per shuffle task, however many keys there are.
+_BUCKETS_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class Running:
@@ -29,17 +32,12 @@ class Running:
 
     value: Column
     aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
     whole_key: bool = False
 
-    def over(self, value: Column, ordered: WindowSpec) -> Column:
-        last = Window.unboundedFollowing if self.whole_key else -1
-        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, last))
-
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; null if none of them has a value."""
-    return Running(value, F.sum, lambda carried, own: F.coalesce(carried + own, carried, own))
+    return Running(value, F.sum)
 
 
 def max_before(value: Column) -> Running:
@@ -48,33 +46,33 @@ def max_before(value: Column) -> Running:
     For a struct that begins with the order columns, this is the latest earlier one that is not
     null, which makes it a ``lag`` or the lookup of an as-of join.
     """
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
 
 
 def sum_of_key(value: Column) -> Running:
     """The sum over all rows of the key."""
-    return Running(value, F.sum, lambda carried, own: carried, whole_key=True)
+    return Running(value, F.sum, whole_key=True)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold more than one shuffle task's share of ``rows``.
+    """The hash buckets of the keys that hold more than one shuffle task's share of ``rows``.
 
-    There are fewer such keys than shuffle tasks, which bounds what is collected. Only the key
-    columns are read.
+    There are fewer such buckets than shuffle tasks, which bounds what is collected. Only the key
+    columns are read, and only the buckets' counts are shuffled.
     """
     spark = rows.sparkSession
     tasks = shuffle_partitions(spark)
     least = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     largest = dict(
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .rollup("key")
+        rows.select(_bucket(rows, keys).alias("bucket"))
+        .rollup("bucket")
         .count()
         .where(F.col("count") >= least)
         .orderBy(F.desc("count"))
         .take(tasks + 1)
     )
     all_rows = largest.pop(None, 0)
-    return [key for key, count in largest.items() if count * tasks > all_rows]
+    return [bucket for bucket, count in largest.items() if count * tasks > all_rows]
 
 
 def with_running(
@@ -92,18 +90,31 @@ def with_running(
     """
     if hot_keys is None:
         hot_keys = find_hot_keys(rows, keys)
+    rows = rows.withColumns({name: column.value for name, column in columns.items()})
     if not hot_keys:
         return _scan(rows, keys, order, columns)
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot_keys))})")
+    is_hot = _bucket(rows, keys).isin(*hot_keys)
     ordinary = _scan(rows.where(~is_hot), keys, order, columns)
-    return ordinary.unionByName(_scan_in_slices(rows.where(is_hot), keys, order, columns))
+    sliced = _scan_in_slices(rows.where(is_hot), keys, order, columns)
+    # A sum of sums has a wider type than it needs.
+    narrowed = {name: F.col(name).cast(kind) for name, kind in ordinary.dtypes if name in columns}
+    return ordinary.unionByName(sliced.withColumns(narrowed))
+
+
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))
 
 
 def _scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
+    """Replace the values in ``columns`` by their running aggregates."""
     ordered = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: c.over(c.value, ordered) for name, c in columns.items()})
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {n: c.aggregate(F.col(n)).over(whole if c.whole_key else earlier) for n, c in columns.items()}
+    )
 
 
 def _scan_in_slices(
@@ -115,20 +126,21 @@ def _scan_in_slices(
         rows.repartitionByRange(tasks, *keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = [*keys, "_slice"]
-    summaries = sliced.groupBy(*piece).agg(
-        *(c.aggregate(c.value).alias(name) for name, c in columns.items())
-    )
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    carried = summaries.select(
-        *piece,
-        *(c.over(F.col(name), by_slice).alias(f"_carried_{name}") for name, c in columns.items()),
+
+    def summary(side: int, first: int, last: int) -> Column:
+        slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(first, last)
+        values = (c.aggregate(F.col(name)).over(slices).alias(name) for name, c in columns.items())
+        return F.struct(F.lit(side).alias("_side"), *values)
+
+    around = F.array(
+        summary(-1, Window.unboundedPreceding, -1), summary(1, 1, Window.unboundedFollowing)
     )
-    scanned = _scan(sliced.repartitionById(tasks, "_slice"), piece, order, columns)
-    # Slices are consecutive, so there are at most as many summaries as slices plus hot keys.
-    return (
-        lookup(scanned, F.broadcast(carried), piece, nulls_match=True)
-        .withColumns(
-            {name: c.combine(F.col(f"_carried_{name}"), F.col(name)) for name, c in columns.items()}
-        )
-        .drop("_slice", *(f"_carried_{name}" for name in columns))
+    summaries = (
+        sliced.groupBy(*piece)
+        .agg(*(c.aggregate(F.col(name)).alias(name) for name, c in columns.items()))
+        .select(*piece, around.alias("_around"))
+        .select(*piece, F.inline("_around"))
     )
+    framed = union_all([sliced.withColumn("_side", F.lit(0)), summaries])
+    scanned = _scan(framed.repartitionById(tasks, "_slice"), piece, ["_side", *order], columns)
+    return scanned.where("_side = 0").drop("_slice", "_side")

@@ -9,9 +9,7 @@ from mintlake.operators.joins import join_in_blocks, lookup
 from mintlake.operators.running import find_hot_keys, sum_before, sum_of_key, with_running
 from mintlake.scratch import materialize
 
-# A theta sketch with this many entries is exact for smaller sets and about 2% off for larger ones.
-_SKETCH_BITS = 12
-_SKETCH_TOLERANCE = 0.9
+_MEMBERS_PER_BLOCK = 1_000
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -22,24 +20,19 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     Every set lists its members from the rarest to the most common. Two sets can only be similar
     enough if they share a member near the start of both lists, so only those are joined. No pair
     is missed that way, and members who are in nearly every set come last and pair up nothing.
-    The candidates are then measured with sketches, whose size does not grow with the sets.
+    A candidate is then measured exactly, by looking up its smaller set's members in the larger.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     members = materialize(members.selectExpr("set", "xxhash64(member) AS member").distinct())
-    sketches = members.groupBy("set").agg(
-        F.count("*").alias("size"), F.theta_sketch_agg("member", _SKETCH_BITS).alias("sketch")
-    )
-    pairs = _candidates(_rarest_first(members, min_size), threshold)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sketches.toDF(side, f"size_{side}", f"sketch_{side}"), side, "inner")
-
-    estimate = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    is_exact = F.greatest("size_a", "size_b") <= 2**_SKETCH_BITS
+    listed = _rarest_first(members, min_size)
+    pairs = materialize(_candidates(listed, threshold))
     return (
-        pairs.withColumn("shared", F.explode(F.array(F.least(estimate, "size_a", "size_b"))))
-        .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
-        .where(F.col("similarity") >= F.when(is_exact, 1).otherwise(_SKETCH_TOLERANCE) * threshold)
+        join_in_blocks(pairs, listed.selectExpr("set AS a", "member"), "a", _MEMBERS_PER_BLOCK)
+        .join(listed.selectExpr("set AS b", "member"), ["b", "member"], "left_semi")
+        .groupBy(pairs.columns)
+        .agg(F.expr("count(*) / (size_a + size_b - count(*)) AS similarity"))
+        .where(F.col("similarity") >= threshold)
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
     )
 
@@ -74,6 +67,6 @@ def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
         )
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(F.least("left_a", "left_b") >= needed * (F.col("size_a") + F.col("size_b")))
-        .select("a", "b")
+        .select("a", "b", "size_a", "size_b")
         .distinct()
     )

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintlake.functions.times import block_day
 from mintlake.operators.joins import lookup
-from mintlake.operators.ranks import exact_quantiles
 from mintlake.operators.similarity import similar_sets
 from mintlake.plans.trading import read_sales, trailing_week
 from mintlake.scratch import materialize
@@ -22,9 +21,6 @@ _DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 1_000
 
-# Below this price, a double keeps all nine decimal places.
-_EXACT_AS_DOUBLE = 1_000_000
-
 # Sketches of frequent buyers are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
 
@@ -53,26 +49,40 @@ def approx_weekly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of sale prices per collection, and under a null symbol for the whole market.
 
-    Every quantile is a price that was paid.
+    Every quantile is a price that was paid. A sketch, which works on doubles, picks a pivot for each
+    quantile; a second pass finds the stored prices that round to it and takes the best placed.
     """
     prices = read_sales(spark, data_dir, "price").selectExpr(
-        "explode(array(nft_symbol, NULL)) AS nft_symbol", "price"
+        "explode(array(nft_symbol, NULL)) AS nft_symbol", "price", "double(price) AS rounded"
+    )
+    sketch = F.percentile_approx("rounded", list(PRICE_QUANTILES.values()), _QUANTILE_ACCURACY)
+    # A sketch may come out differently when it is recomputed, so the pivots are stored.
+    pivots = materialize(prices.groupBy("nft_symbol").agg(sketch.alias("pivots")))
+    # The prices between two pivots are only counted, which leaves a handful of rows per group.
+    passed = " + ".join(f"int(rounded > pivots[{n}])" for n in range(len(PRICE_QUANTILES)))
+    ascending = Window.partitionBy("nft_symbol").orderBy("passed", "price")
+    placed = (
+        lookup(prices, pivots, "nft_symbol", nulls_match=True)
+        .withColumn("price", F.expr("IF(array_contains(pivots, rounded), price, NULL)"))
+        .groupBy("nft_symbol", F.expr(passed).alias("passed"), "price")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("last_place", F.sum("copies").over(ascending))
+        .withColumn("places", F.sum("copies").over(Window.partitionBy("nft_symbol")))
     )
-    sketch = F.percentile_approx("price", list(PRICE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    groups = materialize(
-        prices.groupBy("nft_symbol").agg(
-            F.count("*").alias("sale_count"),
-            *(sketch[index].alias(name) for index, name in enumerate(PRICE_QUANTILES)),
+
+    def nearest(fraction: float) -> Column:
+        beyond = F.col("last_place") - fraction * F.col("places")
+        miss = F.greatest(-beyond, beyond - F.col("copies"), F.lit(0))
+        return F.min_by("price", F.struct(miss, "price"))
+
+    return (
+        placed.where("price IS NOT NULL")
+        .groupBy("nft_symbol")
+        .agg(
+            F.max("places").alias("sale_count"),
+            *(nearest(fraction).alias(name) for name, fraction in PRICE_QUANTILES.items()),
         )
     )
-    # The sketch works on doubles. The rare groups whose quantiles it may have rounded are ranked.
-    is_rounded = F.greatest(*map(F.abs, PRICE_QUANTILES)) >= _EXACT_AS_DOUBLE
-    rounded = groups.where(is_rounded).select("nft_symbol", "sale_count")
-    if rounded.isEmpty():
-        return groups
-    dear = lookup(prices, rounded, "nft_symbol", "inner", nulls_match=True)
-    ranked = exact_quantiles(dear, rounded.columns, "price", PRICE_QUANTILES)
-    return groups.where(~is_rounded).unionByName(ranked)
 
 
 def approx_top_buyers(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:

@@ -34,6 +34,8 @@ Rows = DataFrame | pa.Table | Iterable[Mapping]
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -61,6 +63,26 @@ def sale(activity_id: int, **other) -> dict:
     return {**row, **ids, "blocktime": second(days=-10), "price": 1, **other}
 
 
+def collections(*symbols: str) -> list[dict]:
+    """Stored collections, numbered from 1 and named like their symbols in capitals."""
+    return [
+        {"nft_id": number, "nft_symbol": symbol, "name": symbol.upper(), "discord_invalid": False}
+        for number, symbol in enumerate(symbols, 1)
+    ]
+
+
+def event(signature: str | None, symbol: str | None = "a", **other) -> dict:
+    """A sale as the activity feed sends it."""
+    return {"signature": signature, "type": "buyNow", "collection": symbol, **other}
+
+
+def spoil(*paths: str | Path) -> None:
+    """Corrupt a test's Parquet files on purpose, so that any job that reads them fails."""
+    for path in (Path(str(path).removeprefix("file:")) for path in paths):
+        for file in [path] if path.is_file() else path.glob("*.parquet"):
+            file.write_text("not Parquet")
+
+
 def write_rows(path: Path, table: Table, rows: Iterable[Mapping]) -> None:
     """Write one Parquet file; columns that a row leaves out are null."""
     rows = list(rows)
@@ -120,6 +142,11 @@ def values(rows: Rows, *columns: str) -> list:
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """All columns in their order, sorted like :func:`values`."""
+    return values(rows, *rows.columns)
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same columns and rows, in any order; floats may differ in their last digits."""
     actual, expected = as_dicts(actual), as_dicts(expected)

@@ -91,6 +91,15 @@ def test_quantiles_are_paid_prices_even_beyond_the_precision_of_a_double(spark,
     assert found == {"a": dear, None: dear, "b": "0.100000000"}
 
 
+def test_prices_that_are_the_same_double_are_still_ranked(spark, export):
+    rows = [sale(n, price=f"123456789012.{n:09d}") for n in range(1, 101)]
+
+    result = estimates.approx_price_quantiles(spark, export(nft_activity=rows))
+
+    for prices in values(result, *estimates.PRICE_QUANTILES):
+        assert [int(str(price)[-9:]) for price in prices] == [10, 50, 90, 99]
+
+
 def test_top_buyers(spark, data_dir, sales):
     buys = Counter(row["buyer"] for row in sales)
 
@@ -119,7 +128,7 @@ def test_similar_collections(spark, data_dir, sales):
 
     found = {(row["symbol_a"], row["symbol_b"]): row["similarity"] for row in result}
     assert similar and len(found) == len(result)
-    assert found == pytest.approx(similar, abs=0.02)
+    assert found == pytest.approx(similar)
 
 
 @pytest.mark.parametrize(

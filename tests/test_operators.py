@@ -1,6 +1,7 @@
 """The general operators against brute force, on data in which one key is hot."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import product
 from random import Random
 from statistics import median
@@ -9,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from mintlake.operators.components import connected_components
-from mintlake.operators.joins import exclude_keys, flag_keys, join_in_blocks, lookup
+from mintlake.operators.joins import (
+    exclude_keys,
+    flag_keys,
+    join_in_blocks,
+    lookup,
+    narrow_to_likely,
+)
 from mintlake.operators.matching import match_first_come
 from mintlake.operators.numbering import assign_ids, number_rows
 from mintlake.operators.ranks import exact_median
@@ -20,7 +27,7 @@ from mintlake.operators.running import (
     sum_of_key,
     with_running,
 )
-from tests.support import physical_plan, values
+from tests.support import physical_plan, rows_of, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -62,6 +69,18 @@ def test_running_aggregates(spark, skewed, hot_keys):
     assert (largest_task_share(result) < 0.2) == (hot_keys is None)
 
 
+@pytest.mark.parametrize("kind", ["decimal(28,9)", "decimal(12,9)", "decimal(38,9)"])
+def test_slices_change_neither_type_nor_last_digit_of_a_sum(spark, skewed, kind):
+    amounts = [(key, turn, value and Decimal(value).scaleb(-9) or None) for key, turn, value in skewed]
+    rows = spark.createDataFrame(amounts, f"key string, turn long, value {kind}")
+    columns = {"sum": sum_before(F.col("value")), "all": sum_of_key(F.col("value"))}
+
+    sliced, plain = (with_running(rows, ["key"], ["turn"], columns, hot) for hot in (None, []))
+
+    assert sliced.dtypes == plain.dtypes
+    assert rows_of(sliced) == rows_of(plain)
+
+
 def test_only_keys_above_a_task_share_are_hot(spark, skewed):
     rows = spark.createDataFrame(skewed, "key string, turn long, value long")
 
@@ -121,6 +140,13 @@ def test_lookups_let_spark_split_a_hot_key(spark, tmp_path, join):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1 << 21, 200), (64, 400), (1, 20_000)])
+def test_bloom_filter_loses_no_key_however_small_it_is(spark, words, most_kept):
+    kept = values(narrow_to_likely(spark.range(20_000), spark.range(200), "id", words), "id")
+
+    assert kept[:200] == list(range(200)) and len(kept) <= most_kept
+
+
 def test_blocks_spread_the_pairs_of_one_key(spark):
     left = [("hot", n) for n in range(60)] + [("x", 0), ("x", 0), (None, 1), ("alone", 2)]
     right = [("hot", n) for n in range(50)] + [("x", 7), (None, 1)]
@@ -137,8 +163,7 @@ def test_blocks_spread_the_pairs_of_one_key(spark):
     assert largest_task_share(pairs) < 0.3
 
 
-@pytest.mark.parametrize("few", [0, 2_000], ids=["in passes", "rest in turn"])
-def test_first_come_matching(spark, few):
+def test_first_come_matching(spark):
     random = Random(2)
     contested = [(random.randrange(25), random.choice([None, *range(20)])) for _ in range(150)]
     # Each of these claims can only be decided once the one before it is.
@@ -153,7 +178,7 @@ def test_first_come_matching(spark, few):
 
     rows = spark.createDataFrame(claims, "turn long, a long, b long")
 
-    assert values(match_first_come(rows, "a", "b", ["turn"], few), "turn") == expected
+    assert values(match_first_come(rows, "a", "b", ["turn"]), "turn") == expected
 
 
 def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
