@@ -15,7 +15,7 @@ from mintlake.scratch import materialize
 from mintlake.settings import TRAINING_CUTOFF
 
 _WEEK = 7 * SECONDS_PER_DAY
-_LAGS = 3
+_LAGS = ("lag_1", "lag_2", "lag_3")
 
 
 def sales_forecast(
@@ -23,39 +23,48 @@ def sales_forecast(
 ) -> DataFrame:
     """Forecast each collection's sales in the week from ``cutoff``, beside what really happened.
 
-    One autoregression is shared by all collections. It learns how the last week before the cutoff
-    followed from the three before it, and is then moved on by a week.
+    One autoregression is shared by all collections. It learns from every collection and every week
+    before the cutoff how that week followed from the three before it.
     """
     start = first_second_from(cutoff)
-    weeks_back = F.ceil((F.lit(float(start)) - F.col("blocktime")) / _WEEK)
-    weeks = materialize(
+    # Week 0 is the one to forecast, and the numbers rise into the past.
+    weekly = (
         read_sales(spark, data_dir, "blocktime")
         .where(F.col("blocktime") < start + _WEEK)
-        .groupBy("nft_symbol")
-        .agg(
-            F.max(weeks_back).alias("age"),
-            *(F.count_if(weeks_back == back).alias(f"week_{back}") for back in range(_LAGS + 2)),
-        )
-        .where("age >= 1")
+        .groupBy("nft_symbol", F.ceil((float(start) - F.col("blocktime")) / _WEEK).alias("week"))
+        .agg(F.count("*").alias("sales"))
     )
+    weeks = materialize(_with_lags(weekly)).withColumn("features", vector(_LAGS))
     # The spread of a count grows with its size; unweighted, the busiest collection would decide.
-    training = _with_lags(weeks, week=1).where("recent > 0").selectExpr("*", "1 / recent AS weight")
-    if training.where("week_1 > 0").isEmpty():
-        forecast = weeks.withColumn("prediction", F.col("week_1"))
+    recent = F.expr(" + ".join(_LAGS))
+    training = weeks.where("week >= 1").withColumn("weight", 1 / F.greatest(recent, F.lit(1)))
+    coming = weeks.where("week = 0")
+    if training.where((F.col("lag_0") > 0) & (recent > 0)).isEmpty():
+        forecast = coming.withColumn("prediction", F.col("lag_1"))
     else:
         regression = LinearRegression(
-            labelCol="week_1", weightCol="weight", fitIntercept=False, regParam=1e-3
+            labelCol="lag_0", weightCol="weight", fitIntercept=False, regParam=1e-3
+        )
+        forecast = regression.fit(training).transform(coming)
+    return (
+        training.select("nft_symbol")
+        .distinct()
+        .join(forecast, "nft_symbol", "left")
+        .selectExpr(
+            "nft_symbol",
+            "coalesce(lag_1, 0) AS previous_sales",
+            "coalesce(lag_0, 0) AS actual_sales",
+            "greatest(double(prediction), 0) AS predicted_sales",
         )
-        forecast = regression.fit(training).transform(_with_lags(weeks, week=0))
-    return forecast.selectExpr(
-        "nft_symbol",
-        "week_1 AS previous_sales",
-        "week_0 AS actual_sales",
-        "greatest(double(prediction), 0) AS predicted_sales",
     )
 
 
-def _with_lags(weeks: DataFrame, week: int) -> DataFrame:
-    """Add the counts of the weeks before ``week`` as ``features``, and their sum as ``recent``."""
-    lags = [f"week_{week + lag}" for lag in range(1, _LAGS + 1)]
-    return weeks.withColumns({"features": vector(lags), "recent": F.expr(" + ".join(lags))})
+def _with_lags(weekly: DataFrame) -> DataFrame:
+    """Each week's sales as ``lag_0``, beside those of the weeks before; none where all are zero."""
+    lags = range(len(_LAGS) + 1)
+    return (
+        weekly.withColumn("lag", F.explode(F.lit(list(lags))))
+        .groupBy("nft_symbol", F.expr("week - lag AS week"))
+        .agg(*(F.expr(f"sum(IF(lag = {lag}, sales, 0)) AS lag_{lag}") for lag in lags))
+        .where("week >= 0")
+    )

@@ -1,113 +1,111 @@
-"""Collections to suggest to each wallet, from what other wallets bought around the same ones."""
+"""Collections to suggest to each wallet, from the tastes that all wallets' purchases reveal."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintlake.functions.times import first_second_from
-from mintlake.operators.joins import lookup, union_all
+from mintlake.operators.joins import lookup
 from mintlake.operators.numbering import number_rows
-from mintlake.operators.running import max_before, sum_before, sum_of_key, with_running
 from mintlake.plans.trading import read_sales
+from mintlake.schemas import Table
 from mintlake.scratch import materialize
-from mintlake.session import in_parallel
+from mintlake.session import in_parallel, shuffle_partitions
 from mintlake.settings import TRAINING_CUTOFF
+from mintlake.sources.tables import empty_table
 
-# A rule "buyers of A also buy B" needs this share of the purchases next to A. The shares of one
-# collection add up to at most 1, so it has at most 50 rules however popular it is.
-MIN_CONFIDENCE = 0.02
+SUGGESTIONS = Table(
+    "suggestions", {"buyer": "string", "place": "int", "nft_symbol": "string", "score": "double"}
+)
 
-# Shares are taken as if this many more purchases had gone elsewhere, which discounts rules that
-# rest on one or two wallets.
-_PRIOR_PURCHASES = 20
+# Most wallets buy only a few collections, so the factors are held back firmly.
+_FACTORISATION = {"rank": 32, "alpha": 40.0, "regParam": 5.0, "maxIter": 6, "seed": 1}
+# How much a collection's share of all purchases adds to its score.
+_POPULARITY_WEIGHT = 10
 
 
 def recommend_collections(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, places: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TRAINING_CUTOFF,
+    places: int = 10,
+    breadth: int = 8,
 ) -> DataFrame:
     """Suggest to each wallet ``places`` collections that it had not bought before ``cutoff``.
 
-    A collection's score is the mean confidence of the rules that lead to it from the wallet's
-    collections, plus its share of all purchases. Collections that no rule leads to score by that
-    share alone, so the most popular of them are the only ones that need to be looked at.
+    Implicit ALS learns non-negative factors, the tastes, from every pair of a wallet and a
+    collection that it bought. Scoring all pairs would be quadratic, so each taste ranks all
+    collections once, and a wallet scores about ``breadth`` candidates per place, taken from the top
+    of these rankings in proportion to its tastes. It also scores enough of the most popular
+    collections to fill its places whatever it owns.
     """
     sales = read_sales(spark, data_dir, "blocktime")
-    purchases = _purchases(sales.where(F.col("blocktime") < first_second_from(cutoff)))
-    popularity = purchases.groupBy("nft_symbol").agg(F.count("*").alias("buyers"))
-    popular, rules, all_purchases = in_parallel(
-        spark,
-        lambda: number_rows(popularity, [F.desc("buyers"), "nft_symbol"], "popularity_rank"),
-        lambda: materialize(_rules(purchases)),
-        purchases.count,
-    )
-
-    by_rule = purchases.join(rules, "nft_symbol").selectExpr(
-        "buyer", "suggested AS nft_symbol", "confidence / owned AS affinity"
-    )
-    # A wallet with n collections finds its ``places`` best among the n + ``places`` most popular.
-    ranks = f"explode(sequence(IF(turn = 1, 1, turn + {places}), turn + {places}))"
-    by_popularity = (
-        purchases.selectExpr("buyer", f"{ranks} AS popularity_rank")
-        .join(popular, "popularity_rank")
+    pairs = materialize(
+        sales.where(F.col("blocktime") < first_second_from(cutoff))
         .select("buyer", "nft_symbol")
+        .distinct()
     )
-    owned = purchases.selectExpr("buyer", "nft_symbol", "true AS is_owned")
-    scored = (
-        union_all([by_rule, by_popularity, owned])
-        .groupBy("buyer", "nft_symbol")
-        .agg(F.sum("affinity").alias("affinity"), F.bool_or("is_owned").alias("is_owned"))
-        .where("is_owned IS NULL")
-        .join(popular, "nft_symbol")
-        .withColumn("score", F.expr(f"round(coalesce(affinity, 0) + buyers / {all_purchases}, 12)"))
+    if not (all_purchases := pairs.count()):
+        return empty_table(spark, SUGGESTIONS)
+    owned = pairs.groupBy("buyer").agg(F.count("*").alias("owned"))
+    popularity = pairs.groupBy("nft_symbol").agg(F.count("*").alias("buyers"))
+    wallets, collections = in_parallel(
+        spark,
+        lambda: number_rows(owned, ["buyer"], "user"),
+        lambda: number_rows(popularity, [F.desc("buyers"), "nft_symbol"], "item"),
     )
-    best_first = Window.partitionBy("buyer").orderBy(F.desc("score"), "nft_symbol")
+    purchases = lookup(lookup(pairs, wallets, "buyer"), collections, "nft_symbol")
+    purchases = materialize(purchases.select("user", "item"))
+    wallets, collections = _with_tastes(purchases, wallets, collections)
+
+    most_popular = wallets.selectExpr("user", f"explode(sequence(1, owned + {places})) AS item")
+    affinity = F.expr(" + ".join(f"likes[{n}] * suits[{n}]" for n in range(_FACTORISATION["rank"])))
+    score = F.round(affinity + _POPULARITY_WEIGHT * F.col("buyers") / all_purchases, 6)
+    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "nft_symbol")
     return (
-        scored.withColumn("place", F.row_number().over(best_first))
+        _best_for_tastes(wallets, collections, breadth * places)
+        .union(most_popular)
+        .subtract(purchases)
+        .transform(lookup, collections, "item", "inner")
+        .join(wallets, "user")
+        .withColumn("score", score)
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
-        .select("buyer", "place", "nft_symbol", "score")
+        .select(SUGGESTIONS.columns)
     )
 
 
-def _purchases(sales: DataFrame) -> DataFrame:
-    """Each wallet's collections by first purchase: ``turn`` of ``owned``, after ``previous``."""
-    entries = materialize(sales.groupBy("buyer", "nft_symbol").agg(F.min("blocktime").alias("at")))
-    ordered = with_running(
-        entries,
-        ["buyer"],
-        ["at", "nft_symbol"],
-        {
-            "previous": max_before(F.struct("at", "nft_symbol")),
-            "earlier": sum_before(F.lit(1)),
-            "owned": sum_of_key(F.lit(1)),
-        },
-    )
-    return materialize(
-        ordered.selectExpr(
-            "buyer",
-            "nft_symbol",
-            "previous.nft_symbol AS previous",
-            "coalesce(earlier, 0) + 1 AS turn",
-            "owned",
-        )
+def _with_tastes(purchases: DataFrame, wallets: DataFrame, collections: DataFrame) -> list[DataFrame]:
+    """Add how much each wallet ``likes`` each taste, and how well each collection ``suits`` it."""
+    spark = purchases.sparkSession
+    blocks = shuffle_partitions(spark)
+    # A fixed order of the rows makes the sums, and so the model, the same in every run.
+    ratings = purchases.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
+    als = ALS(implicitPrefs=True, nonnegative=True, **_FACTORISATION)
+    model = als.setNumBlocks(blocks).fit(ratings.withColumn("rating", F.lit(1)))
+    return in_parallel(
+        spark,
+        lambda: materialize(wallets.join(model.userFactors.toDF("user", "likes"), "user")),
+        lambda: materialize(collections.join(model.itemFactors.toDF("item", "suits"), "item")),
     )
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """Rules from neighbours in a wallet's order, which number no more than its collections."""
-    both_ways = "stack(2, previous, nft_symbol, nft_symbol, previous) AS (nft_symbol, suggested)"
-    neighbours = (
-        purchases.where("previous IS NOT NULL")
-        .selectExpr(both_ways)
-        .groupBy("nft_symbol", "suggested")
-        .count()
-    )
-    totals = neighbours.groupBy("nft_symbol").agg(F.sum("count").alias("total"))
+def _best_for_tastes(wallets: DataFrame, collections: DataFrame, candidates: int) -> DataFrame:
+    """Pairs of ``user`` and ``item``, about ``candidates`` per wallet."""
+    suitability = collections.select("item", F.posexplode("suits").alias("taste", "weight"))
+    # All rankings are numbered in one sequence, each taking as many lines as there are collections.
+    rankings = number_rows(suitability, ["taste", F.desc("weight"), "item"], "line")
+    before = F.col("taste").cast("bigint") * collections.count()
+    depth = F.ceil(candidates * F.col("weight") / F.col("total"))
     return (
-        lookup(neighbours, totals, "nft_symbol")
-        .withColumn("confidence", F.col("count") / (F.col("total") + _PRIOR_PURCHASES))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .drop("count", "total")
+        wallets.withColumn("total", F.aggregate("likes", F.lit(0.0), lambda a, b: a + b))
+        .select("user", "total", F.posexplode("likes").alias("taste", "weight"))
+        .where("weight > 0")
+        .select("user", "taste", F.explode(F.sequence(before + 1, before + depth)).alias("line"))
+        .transform(lookup, rankings, ["taste", "line"], "inner")
+        .select("user", "item")
     )

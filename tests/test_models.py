@@ -12,7 +12,15 @@ from mintlake.models.issues import issue_model
 from mintlake.models.recommendations import recommend_collections
 from mintlake.models.segments import collection_segments
 from mintlake.settings import TRAINING_CUTOFF
-from tests.support import as_dicts, assert_same_rows, read_export, run_sql, sample_dir, values
+from tests.support import (
+    as_dicts,
+    assert_same_rows,
+    read_export,
+    run_sql,
+    sale,
+    sample_dir,
+    values,
+)
 
 CUTOFF = TRAINING_CUTOFF.timestamp()
 FIGURES = ["floor_price", "total_volume", "discord_members", "twitter_follows"]
@@ -102,6 +110,20 @@ def test_forecast_counts_the_weeks_around_the_cutoff(spark, data_dir):
     assert_same_rows(sales_forecast(spark, data_dir).drop("predicted_sales"), expected)
 
 
+def test_forecast_learns_from_weeks_long_before_the_cutoff(spark, export):
+    def forecast(old_weeks):
+        sold = [("old", week) for week in old_weeks] + [("new", 1)] * 10
+        rows = [
+            sale(number, nft_symbol=symbol, blocktime=int(CUTOFF) - week * 7 * 86_400)
+            for number, (symbol, week) in enumerate(sold)
+        ]
+        result = sales_forecast(spark, export(nft_activity=rows))
+        return dict(values(result, "nft_symbol", "predicted_sales"))["new"]
+
+    steady, sporadic = range(10, 60), [9, *range(10, 260, 5)]
+    assert forecast(sporadic) < 1 and forecast(steady) > 8
+
+
 def test_sales_after_the_cutoff_do_not_change_any_prediction(spark, export):
     activity = read_export(sample_dir("sf0.01"))["nft_activity"]
     past = export(nft_activity=[row for row in activity if (row["blocktime"] or 0) < CUTOFF])
