@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mintlake.functions.sales import SALE, only_sales
 from mintlake.merges.screening import reject, reject_unknown_collections, rejected, usable
-from mintlake.operators.joins import exclude_keys, keep_keys, lookup, union_all
+from mintlake.operators.joins import exclude_keys, keep_keys, lookup, narrow_to_likely, union_all
 from mintlake.operators.numbering import assign_ids
 from mintlake.operators.picking import first_per_key
 from mintlake.schemas import NFT_ACTIVITY
@@ -34,8 +34,13 @@ class ActivityMerge(NamedTuple):
     rejects: DataFrame
 
 
-def merge_activity(activity: DataFrame, events: DataFrame, collections: DataFrame) -> ActivityMerge:
-    """Work out what the rows of ``read_activity`` change, as if applied in arrival order."""
+def merge_activity(
+    activity: DataFrame, events: DataFrame, collections: DataFrame, last_id: int | None = None
+) -> ActivityMerge:
+    """Work out what the rows of ``read_activity`` change, as if applied in arrival order.
+
+    ``last_id`` is the highest stored id, if the caller knows it.
+    """
     screened = _screen(events, collections)
     sales = usable(screened)
     last_seen = F.max_by("fetched_at", F.struct(*RECORD_ORDER))
@@ -43,7 +48,7 @@ def merge_activity(activity: DataFrame, events: DataFrame, collections: DataFram
         last_seen.alias("updated_at")
     )
     # The only pass over the stored signatures; everything after it is the size of the batch.
-    held = materialize(lookup(_stored_sales(activity), sightings, "signature", "inner"))
+    held = materialize(lookup(_stored_sales(activity, sales), sightings, "signature", "inner"))
     claims = first_per_key(
         exclude_keys(sales, held, "signature"),
         _SALE_KEY,
@@ -51,7 +56,7 @@ def merge_activity(activity: DataFrame, events: DataFrame, collections: DataFram
         F.when(F.count("*") > 1, last_seen).alias("updated_at"),
     )
     new = first_per_key(claims, ["signature"], RECORD_ORDER)
-    added = assign_ids(new, "activity_id", RECORD_ORDER, [activity])
+    added = assign_ids(new, "activity_id", RECORD_ORDER, [activity if last_id is None else last_id])
     repeated = held.where("nft_symbol = seen_under")
     return ActivityMerge(
         added=NFT_ACTIVITY.conform(added.withColumnRenamed("fetched_at", "created_at")),
@@ -66,7 +71,8 @@ def find_activity_rejects(
     """What :func:`merge_activity` would set aside, without the cost of merging."""
     screened = _screen(events.select(*RECORD_ORDER, *_SALE_KEY, "type", "reason"), collections)
     sales = usable(screened)
-    held = materialize(keep_keys(_stored_sales(activity), sales, "signature").select(_SALE_KEY))
+    stored = _stored_sales(activity, sales).select(_SALE_KEY)
+    held = materialize(keep_keys(stored, sales, "signature"))
     claimed = first_per_key(exclude_keys(sales, held, "signature"), ["signature"], RECORD_ORDER)
     return _rejects(screened, held, claimed)
 
@@ -78,8 +84,10 @@ def _screen(events: DataFrame, collections: DataFrame) -> DataFrame:
     return materialize(reject_unknown_collections(signed, collections))
 
 
-def _stored_sales(activity: DataFrame) -> DataFrame:
-    return only_sales(activity).select("activity_id", "blocktime", *_SALE_KEY)
+def _stored_sales(activity: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The stored sales that may have been fetched again. The others never reach a shuffle."""
+    stored = only_sales(activity).select("activity_id", "blocktime", *_SALE_KEY)
+    return narrow_to_likely(stored, fetched, "signature")
 
 
 def _rejects(screened: DataFrame, *owners: DataFrame) -> DataFrame:

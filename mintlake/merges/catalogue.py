@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintlake.merges.screening import rejected, usable
-from mintlake.operators.joins import exclude_keys, lookup, union_all
+from mintlake.merges.screening import reject, rejected, usable
+from mintlake.operators.joins import exclude_keys, flag_keys, lookup, union_all
 from mintlake.operators.numbering import assign_ids
 from mintlake.operators.picking import first_per_key
 from mintlake.schemas import NFTS
@@ -26,11 +26,17 @@ _ARRIVAL = f"struct({', '.join(RECORD_ORDER)})"
 
 
 class CatalogueMerge(NamedTuple):
-    """The whole next ``nfts`` table, and what was set aside."""
+    """The stored collections, marked where a gap ``is_filled``, the new ones, and the rejects."""
 
-    nfts: DataFrame
+    stored: DataFrame
+    added: DataFrame
     rejects: DataFrame
 
+    def marked(self) -> DataFrame:
+        """The whole next catalogue, with the columns ``is_changed`` and ``is_new``."""
+        stored = self.stored.selectExpr(*NFTS.columns, "is_filled AS is_changed", "false AS is_new")
+        return stored.union(self.added.selectExpr("*", "false", "true"))
+
 
 def merge_catalogue(nfts: DataFrame, records: DataFrame) -> CatalogueMerge:
     """Apply the rows of ``read_catalogue`` to ``nfts`` as if one at a time, in arrival order.
@@ -41,12 +47,14 @@ def merge_catalogue(nfts: DataFrame, records: DataFrame) -> CatalogueMerge:
     founded = assign_ids(_founders(offers, nfts), "nft_id", RECORD_ORDER, [nfts])
 
     offered = offers.selectExpr(*_IDENTITY, *(f"{c} AS offered_{c}" for c in FILLABLE))
+    fills = " OR ".join(f"{c} IS NULL AND offered_{c} IS NOT NULL" for c in FILLABLE)
     filled = lookup(nfts, offered, _IDENTITY).withColumns(
-        {column: F.coalesce(column, f"offered_{column}") for column in FILLABLE}
+        {"is_filled": F.expr(fills), **{c: F.coalesce(c, f"offered_{c}") for c in FILLABLE}}
     )
     added = founded.selectExpr("*", "fetched_at AS created_at", "false AS discord_invalid")
     return CatalogueMerge(
-        nfts=NFTS.conform(filled).union(NFTS.conform(added)),
+        stored=filled.select(*NFTS.columns, "is_filled"),
+        added=NFTS.conform(added),
         rejects=_rejects(records, nfts, founded),
     )
 
@@ -60,8 +68,28 @@ def symbols_after_merge(nfts: DataFrame, records: DataFrame) -> DataFrame:
     """The symbols that the merged catalogue will have, some of them more than once.
 
     A usable record either founds its symbol or finds it there, so this needs no merge.
+    ``known_from_run`` is the record's run, and null for a stored symbol.
+    """
+    fetched = usable(records).selectExpr("nft_symbol", "run_id AS known_from_run")
+    return union_all([nfts.select("nft_symbol"), fetched])
+
+
+def reject_unknown_marketplaces(
+    records: DataFrame, nfts: DataFrame, marketplaces: DataFrame
+) -> DataFrame:
+    """Reject the records that would found a collection minted on a marketplace that is not listed.
+
+    A record whose symbol is taken by then founds nothing, so its marketplace does not matter.
     """
-    return nfts.select("nft_symbol").union(usable(records).select("nft_symbol"))
+    listed = marketplaces.selectExpr("marketplace_id AS mint_marketplace_id")
+    checked = flag_keys(records, listed, "mint_marketplace_id", "may_found").withColumn(
+        "may_found", F.expr("may_found OR mint_marketplace_id IS NULL")
+    )
+    foundings = usable(checked).where("may_found").groupBy("nft_symbol")
+    checked = lookup(checked, foundings.agg(F.expr(f"min({_ARRIVAL}) AS founded")), "nft_symbol")
+    passes = F.expr(f"may_found OR is_stored OR coalesce(founded < {_ARRIVAL}, false)")
+    checked = flag_keys(checked, nfts, "nft_symbol", "is_stored")
+    return reject(checked, F.when(~passes, "unknown_marketplace")).select(records.columns)
 
 
 def _offers(records: DataFrame) -> DataFrame:

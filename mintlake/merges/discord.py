@@ -27,7 +27,7 @@ def merge_discord(
     invites: DataFrame,
     collections: DataFrame,
     accounts: DataFrame,
-    other_ids: Sequence[DataFrame] = (),
+    other_ids: Sequence[DataFrame | int] = (),
 ) -> SocialMerge:
     """Work out what the rows of ``read_discord_invites`` change.
 
@@ -41,7 +41,7 @@ def merge_discord(
         .withColumn("discord_id", F.coalesce("owned_id", "discord_id"))
         .withColumnRenamed("fetched_at", "created_at")
     )
-    return SocialMerge(new, DISCORD_STATS.conform(snapshots), rejected(screened))
+    return SocialMerge(new, snapshots.select(*DISCORD_STATS.columns, "run_id"), rejected(screened))
 
 
 def screen_invites(invites: DataFrame, collections: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def screen_invites(invites: DataFrame, collections: DataFrame, accounts: DataFra
     return reject(resolved, F.when(F.col("owned") > 1, "several_accounts")).drop("owned")
 
 
-def register_discord(screened: DataFrame, taken_ids: Sequence[DataFrame]) -> DataFrame:
+def register_discord(screened: DataFrame, taken_ids: Sequence[DataFrame | int]) -> DataFrame:
     """A new account for each collection that has none, from its first successful lookup."""
     unowned = usable(screened).where("owned_id IS NULL")
     first = first_per_key(unowned, ["nft_symbol"], RESPONSE_ORDER)

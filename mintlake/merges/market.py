@@ -9,5 +9,6 @@ from mintlake.schemas import NFT_MARKET
 
 
 def market_snapshots(observations: DataFrame) -> DataFrame:
-    """One ``nft_market`` row per usable observation, even if all of its figures are null."""
-    return NFT_MARKET.conform(usable(observations).withColumnRenamed("fetched_at", "created_at"))
+    """A snapshot and its ``run_id`` per usable observation, even if all its figures are null."""
+    snapshots = usable(observations).withColumnRenamed("fetched_at", "created_at")
+    return snapshots.select(*NFT_MARKET.columns, "run_id")

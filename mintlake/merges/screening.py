@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintlake.operators.joins import flag_keys
+from mintlake.operators.joins import flag_keys, lookup
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -26,10 +26,24 @@ def reject(rows: DataFrame, reason: Column) -> DataFrame:
 def reject_unknown_collections(rows: DataFrame, collections: DataFrame) -> DataFrame:
     """Reject rows as ``no_collection``, or as ``unknown_collection`` if their symbol is not known.
 
-    ``collections`` is any frame whose ``nft_symbol`` column holds the known symbols.
+    ``collections`` is any frame whose ``nft_symbol`` column holds the known symbols. If it also has
+    ``known_from_run``, a symbol is unknown to earlier runs; null there means that it always was.
     """
-    flagged = flag_keys(rows, collections, "nft_symbol", "is_known")
     reason = F.when(F.col("nft_symbol").isNull(), "no_collection").when(
         ~F.col("is_known"), "unknown_collection"
     )
-    return reject(flagged, reason).drop("is_known")
+    return reject(_flag_known(rows, collections), reason).drop("is_known")
+
+
+def of_known_collections(rows: DataFrame, collections: DataFrame) -> DataFrame:
+    """The rows that :func:`reject_unknown_collections` has nothing against."""
+    return _flag_known(rows, collections).where("is_known").drop("is_known")
+
+
+def _flag_known(rows: DataFrame, collections: DataFrame) -> DataFrame:
+    if "known_from_run" not in collections.columns:
+        return flag_keys(rows, collections, "nft_symbol", "is_known")
+    # In a struct, null is the least value instead of being ignored.
+    firsts = collections.groupBy("nft_symbol").agg(F.expr("min(struct(known_from_run)) AS first"))
+    is_known = F.expr("first IS NOT NULL AND coalesce(run_id >= first.known_from_run, true)")
+    return lookup(rows, firsts, "nft_symbol").withColumn("is_known", is_known).drop("first")

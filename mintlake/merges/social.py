@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 
 
 class SocialMerge(NamedTuple):
-    """Rows to append (each new account is also its own link), and what was set aside."""
+    """Rows to append (each new account is also its own link), and what was set aside.
+
+    The snapshots also name their ``run_id``.
+    """
 
     accounts: DataFrame
     snapshots: DataFrame

@@ -26,7 +26,7 @@ def merge_twitter(
     collections: DataFrame,
     accounts: DataFrame,
     links: DataFrame,
-    other_ids: Sequence[DataFrame] = (),
+    other_ids: Sequence[DataFrame | int] = (),
 ) -> SocialMerge:
     """Work out what the rows of ``read_twitter_profiles`` change, as if applied one at a time.
 
@@ -38,7 +38,7 @@ def merge_twitter(
     new = register_twitter(screened, [accounts, links, *other_ids])
     resolved = _resolve_account_id(screened, new)
     snapshots = usable(resolved).withColumnRenamed("fetched_at", "created_at")
-    return SocialMerge(new, TWITTER_STATS.conform(snapshots), rejected(resolved))
+    return SocialMerge(new, snapshots.select(*TWITTER_STATS.columns, "run_id"), rejected(resolved))
 
 
 def screen_profiles(profiles: DataFrame, collections: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def screen_profiles(profiles: DataFrame, collections: DataFrame, accounts: DataF
     return flag_keys(screened, accounts, "remote_id", "id_taken")
 
 
-def register_twitter(screened: DataFrame, taken_ids: Sequence[DataFrame]) -> DataFrame:
+def register_twitter(screened: DataFrame, taken_ids: Sequence[DataFrame | int]) -> DataFrame:
     """A new account for each lookup whose symbol and remote id are both free when it arrives."""
     claims = usable(screened).where("NOT symbol_taken AND NOT id_taken")
     granted = match_first_come(claims, "nft_symbol", "remote_id", RESPONSE_ORDER)

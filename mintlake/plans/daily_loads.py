@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from contextlib import suppress
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintlake.functions.times import utc_day
-from mintlake.operators.joins import flag_keys
-from mintlake.plans.loads import count_rows
-from mintlake.plans.stages import STAGES, apply_responses
-from mintlake.schemas import LOADED_RESPONSES, RESPONSES, STORED_TABLES, Table
+from mintlake.operators.joins import flag_keys, union_all
+from mintlake.plans.stages import STAGES, applying
+from mintlake.schemas import RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import materialize, new_output_folder, scratch_scope
+from mintlake.session import in_parallel
 from mintlake.sources.tables import Warehouse, open_tables, open_warehouse
 
 # One row per published day and table. A day appears again if more of its responses land later.
@@ -22,6 +25,11 @@ LOAD_LOG = Table(
     {"load_day": "date", "table_name": "string", "rows_added": "bigint", "rows_after": "bigint"},
 )
 
+# The feeds of runs as they were when they were loaded. Another checksum means further responses.
+LOADED_RUNS = Table(
+    "loaded_runs", {"run_id": "bigint", "feed": "string", "checksum": "decimal(38,0)"}
+)
+
 
 class LoadStopped(Exception):
     """Raised by an ``after_write`` hook to stop a load between two table writes."""
@@ -83,32 +91,44 @@ def populate_by_day(
             .agg(F.min("run_id"), F.max("run_id"))
             .collect()
         )
+        sizes = _count({table: warehouse.read(table) for table in STORED_TABLES if days})
         for day, first_run, last_run in sorted(days):
+            pending = runs.where(F.col("is_pending") & (F.col("load_day") == day))
             of_day = responses.where(F.col("run_id").between(first_run, last_run)).join(
-                runs.where(F.col("load_day") == day), "run_id", "left_semi"
+                pending, ["run_id", "feed"], "left_semi"
             )
-            before = warehouse.reopen()
-            apply_responses(warehouse, of_day, stages, forgiven)
-            warehouse.adopt(*STORED_TABLES)
-            counts = count_rows(rows_before=before, rows_after=warehouse)
-            warehouse.append(
-                LOAD_LOG,
-                counts.withColumns(
-                    {"load_day": F.lit(day), "rows_added": F.expr("rows_after - rows_before")}
-                ),
+            with applying(warehouse, of_day, stages, forgiven) as changes:
+                added = _count(changes.added)
+            sizes.update(added)
+            in_parallel(
+                warehouse.spark,
+                partial(warehouse.adopt, *STORED_TABLES),
+                partial(warehouse.append, LOADED_RUNS, pending),
+                partial(warehouse.append, LOAD_LOG, _log_rows(warehouse.spark, day, added, sizes)),
             )
             warehouse.publish()
 
 
 def _runs(warehouse: Warehouse, responses: DataFrame, stages: Collection[str]) -> DataFrame:
-    """Each run's ``load_day``, and whether some response of it still has to be loaded."""
-    loaded = warehouse.read(LOADED_RESPONSES).selectExpr("seq", "true AS is_loaded")
-    is_pending = F.col("is_loaded").isNull() & F.col("feed").isin(*stages)
-    return (
-        responses.join(loaded, "seq", "left")
-        .groupBy("run_id")
-        .agg(
-            utc_day(F.min("fetched_at")).alias("load_day"),
-            F.bool_or(is_pending).alias("is_pending"),
-        )
+    """Each run's feeds with its ``load_day``, and whether they may have responses to load."""
+    runs = responses.groupBy("run_id", "feed").agg(
+        F.min("fetched_at").alias("began"),
+        F.sum(F.xxhash64("seq").cast("decimal(38,0)")).alias("checksum"),
+    )
+    flagged = flag_keys(runs, warehouse.read(LOADED_RUNS), LOADED_RUNS.columns, "is_loaded")
+    return flagged.withColumns(
+        {
+            "load_day": utc_day(F.min("began").over(Window.partitionBy("run_id"))),
+            "is_pending": ~F.col("is_loaded") & F.col("feed").isin(*stages),
+        }
     )
+
+
+def _count(rows: Mapping[Table, DataFrame]) -> Counter[str]:
+    names = [frame.selectExpr(f"'{table.name}' AS name") for table, frame in rows.items()]
+    return Counter(dict(union_all(names).groupBy("name").count().collect()) if names else {})
+
+
+def _log_rows(spark: SparkSession, day: date, added: Counter[str], sizes: Counter[str]) -> DataFrame:
+    rows = (f"(DATE '{day}', '{t.name}', {added[t.name]}, {sizes[t.name]})" for t in STORED_TABLES)
+    return spark.sql(f"VALUES {', '.join(rows)}").toDF(*LOAD_LOG.columns)

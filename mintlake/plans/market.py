@@ -15,7 +15,7 @@ from mintlake.operators.picking import last_per_key
 from mintlake.operators.ranks import exact_median
 from mintlake.operators.running import find_hot_keys
 from mintlake.operators.snapshots import earliest_snapshot, join_as_of
-from mintlake.plans.reports import newest, scale_amounts
+from mintlake.plans.reports import REPORTED_FIGURES, newest, scale_amounts
 from mintlake.schemas import MARKETPLACES, NFT_ACTIVITY, NFT_MARKET, NFTS, RESPONSES
 from mintlake.scratch import materialize
 from mintlake.sources.feeds import read_collections
@@ -168,6 +168,9 @@ def collection_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priced_snapshots(market: DataFrame, price: str = "floor_price") -> DataFrame:
-    """The market snapshots that have a symbol, a time and a ``price`` above zero."""
+    """The market snapshots that have a symbol, a time and a ``price`` above zero.
+
+    Their other figures are left out.
+    """
     usable_rows = f"nft_symbol IS NOT NULL AND created_at IS NOT NULL AND {price} > 0"
-    return market.where(usable_rows).select("nft_symbol", "created_at", "seq", price)
+    return market.where(usable_rows).drop(*(set(REPORTED_FIGURES[NFT_MARKET]) - {price}))

@@ -23,7 +23,7 @@ from mintlake.operators.picking import last_per_key
 from mintlake.schemas import NFT_ACTIVITY, NFTS, RESPONSES
 from mintlake.scratch import materialize
 from mintlake.sources import feeds
-from mintlake.sources.pages import walk_pages
+from mintlake.sources.pages import MAX_ACTIVITY_OFFSET, walk_pages
 from mintlake.sources.responses import ANY_ARRAY, ANY_OBJECT, RECORD_ORDER, RESPONSE_ORDER, decode
 from mintlake.sources.tables import Tables, open_tables
 
@@ -55,13 +55,15 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assemble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_pages(
+    spark: SparkSession, data_dir: str, max_offset: int = MAX_ACTIVITY_OFFSET
+) -> DataFrame:
     """For each paged request: the pages that landed and count, their records, and why it ended.
 
     A request whose pages simply run out is still ``open``.
     """
     return (
-        walk_pages(open_tables(spark, data_dir).read(RESPONSES))
+        walk_pages(open_tables(spark, data_dir).read(RESPONSES), max_offset)
         .groupBy("run_id", "feed", "nft_symbol")
         .agg(
             F.count("*").alias("pages_landed"),

@@ -64,6 +64,9 @@ OVERVIEW = Table(
     },
 )
 
+# A written report also names each row's collection, so that single collections can be refreshed.
+STORED_OVERVIEW = Table(OVERVIEW.name, {**OVERVIEW.types, "nft_symbol": "string"})
+
 LEADERBOARD = Table(
     "sales_leaderboard", {"nft_symbol": "string", "total_72h_sales": "bigint", "avg": "double"}
 )
@@ -80,7 +83,7 @@ def collection_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read(NFTS),
         newest(tables, NFT_MARKET),
         {net: (tables.read(net.links), newest(tables, net.stats)) for net in NETWORKS},
-    )
+    ).drop("nft_symbol")
 
 
 def sales_leaderboard(
@@ -137,7 +140,7 @@ def overview(
     report = nfts.join(traded, "nft_symbol")
     for network, (links, snapshots) in social.items():
         report = report.join(linked_audience(network, links, snapshots), "nft_symbol", "left")
-    return OVERVIEW.conform(
+    return STORED_OVERVIEW.conform(
         report.withColumn("listed_pct", listed_ratio("listed_count", "mint_size"))
     )
 

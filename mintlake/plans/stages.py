@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,20 +14,43 @@ from mintlake.merges.activity import merge_activity
 from mintlake.merges.catalogue import merge_catalogue, symbols_after_merge
 from mintlake.merges.discord import flag_dead_invites, merge_discord
 from mintlake.merges.market import market_snapshots
-from mintlake.merges.screening import reject_unknown_collections, rejected
+from mintlake.merges.screening import of_known_collections, reject_unknown_collections, rejected
 from mintlake.merges.social import SocialMerge
 from mintlake.merges.twitter import merge_twitter
 from mintlake.networks import DISCORD, TWITTER, Network
-from mintlake.schemas import LOADED_RESPONSES, NFT_ACTIVITY, NFT_MARKET, NFTS, REJECTS
+from mintlake.operators.numbering import highest_id
+from mintlake.schemas import (
+    LOADED_RESPONSES,
+    NFT_ACTIVITY,
+    NFT_MARKET,
+    NFTS,
+    PAGE_STOPS,
+    REJECTS,
+    STORED_TABLES,
+    Table,
+)
 from mintlake.scratch import materialize, scratch_scope
 from mintlake.session import in_parallel
 from mintlake.sources import feeds
+from mintlake.sources.pages import Paging
 from mintlake.sources.tables import Warehouse
 
 # One stage per feed, in the order in which they take effect.
 STAGES = (*feeds.CATALOGUE_FEEDS, "discord", "twitter", "market", "activity")
 
 
+@dataclass
+class Changes:
+    """What a load did: the ``stages`` that had responses and the rows ``added`` to each table.
+
+    ``filled`` holds the stored collections that gained a value, if the catalogue was loaded.
+    """
+
+    stages: set[str]
+    added: dict[Table, DataFrame] = field(default_factory=dict)
+    filled: DataFrame | None = None
+
+
 def populate(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -43,128 +68,185 @@ def apply_responses(
     stages: Collection[str] = STAGES,
     forgiven: Collection[int | None] = (),
 ) -> bool:
-    """Write what the new responses of the chosen stages change; say whether there were any.
+    """Write what the new responses of the chosen stages change; say whether there were any."""
+    with applying(warehouse, responses, stages, forgiven) as changes:
+        return bool(changes.stages)
+
+
+@contextmanager
+def applying(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    stages: Collection[str] = STAGES,
+    forgiven: Collection[int | None] = (),
+    run_by_run: bool = False,
+) -> Iterator[Changes]:
+    """Write what the new responses change, and keep those changes readable inside the block.
 
-    The catalogue is read first, so that the other stages know the collections it adds. Beyond that
-    no stage depends on another, which lets them share the cluster. ``forgiven`` lists the statuses
-    of Discord lookups that should not mark an invite as dead.
+    The catalogue is read first, so that the other stages know the collections it adds; with
+    ``run_by_run``, only from the run that adds them on. ``forgiven`` lists the statuses of Discord
+    lookups that should not mark an invite as dead.
     """
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
     pending, due = pending_responses(warehouse, responses, stages)
-    if not due:
-        return False
+    load = _Load(warehouse, pending, forgiven, Changes(due))
     with scratch_scope():
-        in_parallel(
-            warehouse.spark,
-            lambda: _run_stages(warehouse, pending, due, forgiven),
-            lambda: warehouse.append(LOADED_RESPONSES, pending),
-        )
-    return True
+        if due:
+            in_parallel(
+                warehouse.spark,
+                lambda: load.run(run_by_run),
+                lambda: warehouse.append(LOADED_RESPONSES, pending),
+            )
+        yield load.changes
 
 
 def pending_responses(
     warehouse: Warehouse, responses: DataFrame, stages: Collection[str]
 ) -> tuple[DataFrame, set[str]]:
-    """The responses of ``stages`` that were never loaded, and the stages that may have any.
+    """The responses of ``stages`` that were never loaded, each once, and the stages that have any.
 
     Only sequence numbers are compared with the record of loaded responses. As a rule all new ones
     lie above all loaded ones, and then a filter that reaches the scan is enough to select them.
     """
     responses = responses.where(F.col("feed").isin(*stages))
-    if not warehouse.holds(LOADED_RESPONSES):
-        return responses, set(stages)
-
     loaded = (
         warehouse.read(LOADED_RESPONSES)
         .where(F.col("seq") >= responses.select(F.min("seq")).scalar())
         .selectExpr("seq", "true AS is_loaded")
     )
-    first_new, last_loaded, due = (
+    first_new, last_loaded, due, has_repeats = (
         responses.join(loaded, "seq", "left")
+        .groupBy("seq", "feed", "is_loaded")
+        .count()
         .selectExpr(
             "min(seq) FILTER (WHERE is_loaded IS NULL)",
             "max(seq) FILTER (WHERE is_loaded)",
             "collect_set(feed) FILTER (WHERE is_loaded IS NULL)",
+            "bool_or(count > 1) FILTER (WHERE is_loaded IS NULL)",
         )
         .first()
     )
     pending = responses.where(F.col("seq") >= first_new)
     if due and last_loaded is not None and last_loaded > first_new:
         pending = pending.join(loaded, "seq", "left_anti")
-    return pending, set(due)
-
-
-def _run_stages(
-    warehouse: Warehouse, responses: DataFrame, due: set[str], forgiven: Collection[int | None]
-) -> None:
-    known = nfts = warehouse.read(NFTS)
-    work = {}
-    if catalogue_feeds := [feed for feed in feeds.CATALOGUE_FEEDS if feed in due]:
-        records = materialize(feeds.read_catalogue(responses, catalogue_feeds))
-        known = symbols_after_merge(nfts, records)
-        work["catalogue"] = partial(_load_catalogue, warehouse, nfts, records)
-    for stage, load in _PER_COLLECTION_STAGES.items():
-        if stage in due:
-            work[stage] = partial(load, warehouse, responses, known)
-    results = dict(zip(work, in_parallel(warehouse.spark, *work.values())))
-    if "discord" in due:
-        # The flags go on the merged catalogue, so that they also reach the collections just added.
-        flagged = flag_dead_invites(warehouse.read(NFTS), results["discord"].rejects, forgiven)
-        warehouse.replace(NFTS, flagged)
-
-
-def _load_catalogue(warehouse: Warehouse, nfts: DataFrame, records: DataFrame) -> None:
-    merge = merge_catalogue(nfts, records)
-    _store(warehouse, merge.rejects, lambda: warehouse.replace(NFTS, merge.nfts))
-
-
-def _load_discord(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> SocialMerge:
-    accounts, links, stats = map(warehouse.read, (DISCORD.accounts, DISCORD.links, DISCORD.stats))
-    merge = merge_discord(feeds.read_discord_invites(responses), known, accounts, [links, stats])
-    _store_social(warehouse, DISCORD, merge)
-    return merge
-
-
-def _load_twitter(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> None:
-    accounts, links, stats = map(warehouse.read, (TWITTER.accounts, TWITTER.links, TWITTER.stats))
-    merge = merge_twitter(feeds.read_twitter_profiles(responses), known, accounts, links, [stats])
-    _store_social(warehouse, TWITTER, merge)
-
-
-def _load_market(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> None:
-    screened = materialize(reject_unknown_collections(feeds.read_market_stats(responses), known))
-    snapshots = market_snapshots(screened)
-    _store(warehouse, rejected(screened), lambda: warehouse.append(NFT_MARKET, snapshots))
-
-
-def _load_activity(warehouse: Warehouse, responses: DataFrame, known: DataFrame) -> None:
-    added, seen_again, rejects = merge_activity(
-        warehouse.read(NFT_ACTIVITY), feeds.read_activity(responses), known
-    )
-    _store(warehouse, rejects, lambda: warehouse.amend(NFT_ACTIVITY, seen_again, added))
-
-
-def _store_social(warehouse: Warehouse, network: Network, merge: SocialMerge) -> None:
-    _store(
-        warehouse,
-        merge.rejects,
-        lambda: warehouse.append(network.accounts, merge.accounts),
-        lambda: warehouse.append(network.links, merge.accounts),
-        lambda: warehouse.append(network.stats, merge.snapshots),
-    )
-
-
-def _store(warehouse: Warehouse, rejects: DataFrame, *writes: Callable[[], None]) -> None:
-    """Run a stage's table writes, and set its rejects aside at the same time."""
-    by_stage = rejects.withColumnRenamed("feed", "stage")
-    in_parallel(warehouse.spark, *writes, lambda: warehouse.append(REJECTS, by_stage))
-
+    return pending.dropDuplicates(["seq"]) if has_repeats else pending, set(due)
+
+
+def store_collections(warehouse: Warehouse, nfts: DataFrame) -> None:
+    """Write no more of the next catalogue than its columns ``is_changed`` and ``is_new`` call for."""
+    has_changed, has_new = nfts.selectExpr("bool_or(is_changed)", "bool_or(is_new)").first()
+    if has_changed:
+        warehouse.replace(NFTS, nfts)
+    elif has_new:
+        warehouse.append(NFTS, nfts.where("is_new"))
+
+
+@dataclass
+class _Load:
+    """One load. All stages first work out their changes side by side, then all tables are written."""
+
+    warehouse: Warehouse
+    responses: DataFrame
+    forgiven: Collection[int | None]
+    changes: Changes
+    writes: list[Callable[[], None]] = field(default_factory=list)
+    highest_ids: dict[str, int] = field(default_factory=dict)
+
+    def run(self, run_by_run: bool) -> None:
+        known = nfts = self.warehouse.read(NFTS)
+        work = {}
+        if due := [feed for feed in feeds.CATALOGUE_FEEDS if feed in self.changes.stages]:
+            records = materialize(feeds.read_catalogue(self.responses, due, self._paging()))
+            known = symbols_after_merge(nfts, records)
+            known = known if run_by_run else known.select("nft_symbol")
+            work["catalogue"] = partial(self._catalogue, nfts, records)
+        per_collection = {
+            "discord": self._discord,
+            "twitter": self._twitter,
+            "market": self._market,
+            "activity": self._activity,
+        }
+        work |= {s: partial(f, known) for s, f in per_collection.items() if s in self.changes.stages}
+        results = dict(zip(work, in_parallel(self.warehouse.spark, *work.values())))
+
+        if "catalogue" in results or "discord" in results:
+            unchanged = nfts.selectExpr("*", "false AS is_changed", "false AS is_new")
+            nfts = results.get("catalogue", unchanged)
+            if "discord" in results:
+                nfts = self._flagged(nfts, results["discord"])
+            self.writes.append(partial(store_collections, self.warehouse, nfts))
+        in_parallel(self.warehouse.spark, *self.writes)
+        self.warehouse.highest_ids |= self.highest_ids
+
+    def _catalogue(self, nfts: DataFrame, records: DataFrame) -> DataFrame:
+        merge = merge_catalogue(nfts, records)
+        self._set_aside(merge.rejects)
+        self.changes.added[NFTS], self.changes.filled = merge.added, merge.stored.where("is_filled")
+        return merge.marked()
+
+    def _flagged(self, nfts: DataFrame, failures: DataFrame) -> DataFrame:
+        """The flags go on the merged catalogue, so that they also reach the collections just added."""
+        is_changed = "is_changed OR NOT is_new AND NOT is_dead <=> discord_invalid"
+        return flag_dead_invites(nfts, failures, self.forgiven, "is_dead").withColumns(
+            {"is_changed": F.expr(is_changed), "discord_invalid": F.col("is_dead")}
+        )
 
-_PER_COLLECTION_STAGES = {
-    "discord": _load_discord,
-    "twitter": _load_twitter,
-    "market": _load_market,
-    "activity": _load_activity,
-}
+    def _discord(self, known: DataFrame) -> DataFrame:
+        invites, last_id = feeds.read_discord_invites(self.responses), self._last_id("discord_id")
+        merge = merge_discord(invites, known, self.warehouse.read(DISCORD.accounts), [last_id])
+        self._add_social(DISCORD, merge, last_id)
+        is_by_run = "known_from_run" in known.columns
+        return of_known_collections(merge.rejects, known) if is_by_run else merge.rejects
+
+    def _twitter(self, known: DataFrame) -> None:
+        profiles, last_id = feeds.read_twitter_profiles(self.responses), self._last_id("twitter_id")
+        accounts, links = map(self.warehouse.read, (TWITTER.accounts, TWITTER.links))
+        self._add_social(TWITTER, merge_twitter(profiles, known, accounts, links, [last_id]), last_id)
+
+    def _market(self, known: DataFrame) -> None:
+        observations = feeds.read_market_stats(self.responses)
+        screened = materialize(reject_unknown_collections(observations, known))
+        self._set_aside(rejected(screened))
+        self._append(NFT_MARKET, market_snapshots(screened))
+
+    def _activity(self, known: DataFrame) -> None:
+        events, last_id = in_parallel(
+            self.warehouse.spark,
+            lambda: feeds.read_activity(self.responses, self._paging()),
+            lambda: self._last_id("activity_id"),
+        )
+        merge = merge_activity(self.warehouse.read(NFT_ACTIVITY), events, known, last_id)
+        self._set_aside(merge.rejects)
+        self._remember_id("activity_id", last_id, merge.added)
+        self.changes.added[NFT_ACTIVITY] = merge.added
+        self.writes.append(partial(self.warehouse.amend, NFT_ACTIVITY, merge.seen_again, merge.added))
+
+    def _add_social(self, network: Network, merge: SocialMerge, last_id: int) -> None:
+        self._set_aside(merge.rejects)
+        self._remember_id(network.account_id, last_id, merge.accounts)
+        self._append(network.accounts, merge.accounts)
+        self._append(network.links, merge.accounts)
+        self._append(network.stats, merge.snapshots)
+
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        if table in STORED_TABLES:
+            self.changes.added[table] = rows
+        self.writes.append(partial(self.warehouse.append, table, rows))
+
+    def _set_aside(self, rejects: DataFrame) -> None:
+        self._append(REJECTS, rejects.withColumnRenamed("feed", "stage"))
+
+    def _paging(self) -> Paging:
+        earlier = self.warehouse.read(PAGE_STOPS) if self.warehouse.holds(PAGE_STOPS) else None
+        return Paging(earlier_stops=earlier, remember=partial(self._append, PAGE_STOPS))
+
+    def _last_id(self, column: str) -> int:
+        """The highest id in any table, so that no new row inherits what a lost one left behind."""
+        if column in self.warehouse.highest_ids:
+            return self.warehouse.highest_ids[column]
+        return highest_id([self.warehouse.read(t) for t in STORED_TABLES if column in t.types], column)
+
+    def _remember_id(self, column: str, *taken: DataFrame | int) -> None:
+        self.writes.append(lambda: self.highest_ids.update({column: highest_id(taken, column)}))

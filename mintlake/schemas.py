@@ -41,9 +41,9 @@ class Table:
 
     @property
     def amendments(self) -> Table:
-        """The narrow table that holds the newer values of the ``amendable`` column."""
-        kept = (self.columns[0], self.dated_by, self.amendable)
-        return Table(f"{self.name}_amendments", {c: self.types[c] for c in kept if c})
+        """The newer values of the ``amendable`` column; a row's highest ``revision`` counts."""
+        kept = {c: self.types[c] for c in (self.columns[0], self.dated_by, self.amendable) if c}
+        return Table(f"{self.name}_amendments", {**kept, "revision": "bigint"})
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns and types; those it lacks become null."""
@@ -238,3 +238,16 @@ REJECTS = Table(
 LOADED_RESPONSES = Table(
     "loaded_responses", {"seq": "bigint", "run_id": "bigint", "feed": "string"}
 )
+
+# The loaded pages that end their request, so that no later load takes a page from beyond them.
+PAGE_STOPS = Table(
+    "page_stops",
+    {
+        "run_id": "bigint",
+        "feed": "string",
+        "nft_symbol": "string",
+        "page_offset": "int",
+        "seq": "bigint",
+        "stop_reason": "string",
+    },
+)

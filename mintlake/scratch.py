@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +23,14 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mintlake-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="mintlake-")).as_uri()
 
 
 def new_output_folder(spark: SparkSession) -> str:

@@ -1,11 +1,17 @@
-"""Reading JSON text with a declared schema: strict about syntax, forgiving about values."""
+"""Reading JSON text with a declared schema: strict about syntax, forgiving about values.
+
+Every leaf is first read as text and then converted by one rule, so its value depends neither on the
+other fields nor on the session's settings. Of repeated keys, the last one counts.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -14,39 +20,113 @@ _STANDARD_JSON = {
 }
 _TEXT, _END = "mintlake:1:text", "mintlake:2:end"
 _TYPED_FIELD = re.compile(r":\s*(bigint|int|boolean|decimal\(\d+,\d+\))")
+_AMOUNT_FIELD = re.compile(r"(\w+):\s*decimal")
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
-    """Add the column ``document``: ``text`` read as the struct or array type ``schema``.
+def with_document(
+    rows: DataFrame, text: Column, schema: str, raw: Collection[str] = ()
+) -> DataFrame:
+    """Add the column ``document``: ``text`` read as ``schema``, a struct or an array of structs.
 
     It is null if the text is not exactly one well-formed JSON value of that outer shape. A field
     that is missing or cannot be read is null on its own, and so is an element that is no object.
-    """
-    # Spark's parsers ignore whatever follows the first value. So the text becomes the first entry
-    # of a map, and counts only if the one entry after it is the end mark.
-    before, after = f'{{"sealed": {{"{_TEXT}": ', f', "{_END}": null}}}}'
-    sealed = F.concat(F.lit(before), text, F.lit(after))
-    sealed_schema = f"struct<sealed: map<string, {schema}>, unread: string>"
 
-    # ``from_json`` is twice as fast but gives up on a whole array for one odd element. The few
-    # texts that it stumbles over are read again as variants and converted field by field.
-    as_text = _TYPED_FIELD.sub(": string", sealed_schema)
-    field_by_field = F.try_variant_get(F.try_parse_json(sealed), "$", as_text)
-    parsed = F.when(F.expr("_quick.unread IS NULL"), F.col("_quick")).otherwise(
-        field_by_field.try_cast(sealed_schema)
+    The string fields named in ``raw`` are null only if their key is missing. Otherwise they hold
+    the value's JSON, or for a string an apostrophe and its content.
+    """
+    declared = DataType.fromDDL(schema)
+    as_text = _TYPED_FIELD.sub(": string", schema)
+    leaves = F.when(F.expr("_quick.unread IS NULL"), _unsealed(F.col("_quick"))).otherwise(
+        _read_piecemeal(F.col("_json"), as_text)
     )
-    is_whole = f"map_keys(_parsed.sealed) = array('{_TEXT}', '{_END}')"
-    document = f"IF({is_whole}, _parsed.sealed['{_TEXT}'], NULL)"
-
     # Filters are not pushed through a generator, so they cannot cause the text to be parsed again.
     return (
-        rows.withColumn("_quick", F.from_json(sealed, sealed_schema, _STANDARD_JSON))
-        .withColumn("_parsed", parsed)
-        .withColumn("document", F.expr(f"explode(array({document}))"))
-        .drop("_quick", "_parsed")
+        rows.withColumn("_json", _protect_scalars(text, _AMOUNT_FIELD.findall(schema), raw))
+        .withColumn("_quick", _read_sealed(F.col("_json"), as_text))
+        .withColumn("_leaves", F.explode(F.array(leaves)))
+        .withColumn("document", F.expr(_converted("_leaves", declared)))
+        .drop("_json", "_quick", "_leaves")
     )
 
 
-def variant_field(variant: str, path: str = "$", kind: str = "string") -> Column:
-    """A value inside a field that was declared as ``variant``; null if it cannot be read."""
-    return F.try_variant_get(variant, path, "string").try_cast(kind)
+def has_value(raw: str) -> Column:
+    """Whether a raw field is there and is not JSON's null."""
+    return F.coalesce(F.col(raw) != "null", F.lit(False))
+
+
+def raw_scalar(raw: str, kind: str) -> Column:
+    """A raw field as a number or boolean; null if it cannot be read."""
+    return F.expr(_leaf(f"""regexp_replace({raw}, "^'", '')""", kind))
+
+
+def raw_member(raw: str, key: str) -> Column:
+    """The text under ``key`` in a raw field; null unless that is an object which has it."""
+    return F.from_json(raw, f"struct<{key}: string>")[key]
+
+
+def _protect_scalars(text: Column, amounts: Collection[str], raw: Collection[str]) -> Column:
+    """Put quotes around the numbers that Spark would round to a double on their way to text."""
+
+    def after(keys: Collection[str]) -> str:
+        return rf'("(?:{"|".join(keys)})"\s*+:\s*+)'
+
+    if raw:
+        text = F.regexp_replace(text, f'{after(raw)}"', "$1\"'")
+    if amounts or raw:
+        text = F.regexp_replace(text, f"{after([*amounts, *raw])}({_NUMBER}|null)", '$1"$2"')
+    return text
+
+
+def _read_sealed(text: Column, schema: str) -> Column:
+    """Parse the text as the first entry of a map, because Spark ignores what follows a value."""
+    sealed = F.concat(F.lit(f'{{"sealed": {{"{_TEXT}": '), text, F.lit(f', "{_END}": null}}}}'))
+    sealed_schema = f"struct<sealed: map<string, {schema}>, unread: string>"
+    return F.from_json(sealed, sealed_schema, _STANDARD_JSON)
+
+
+def _unsealed(parsed: Column) -> Column:
+    """The value, if the one entry after it is the end mark."""
+    is_whole = F.map_keys(parsed["sealed"]) == F.expr(f"array('{_TEXT}', '{_END}')")
+    return F.when(parsed["unread"].isNull() & is_whole, parsed["sealed"][_TEXT])
+
+
+def _read_piecemeal(text: Column, schema: str) -> Column:
+    """Read the few texts in which a value of the wrong shape makes Spark give up on the rest.
+
+    It tolerates those only directly below the root, so each object is parsed as a root of its own.
+    """
+    if not schema.startswith("array<"):
+        whole = _unsealed(_read_sealed(text, "string"))
+        return F.when(text.rlike(r"^\s*\{"), F.from_json(whole, schema))
+    # With its strings emptied, the text shows which elements are objects and not just look like one.
+    shapes = F.from_json(F.regexp_replace(text, _STRING, '""'), "array<string>")
+    element = schema.removeprefix("array<").removesuffix(">")
+    return F.zip_with(
+        _unsealed(_read_sealed(text, "array<string>")),
+        shapes,
+        lambda value, shape: F.when(shape.startswith("{"), F.from_json(value, element)),
+    )
+
+
+def _converted(value: str, kind: DataType) -> str:
+    """SQL that gives the text leaves of ``value`` their declared types."""
+    if not _TYPED_FIELD.search(f":{kind.simpleString()}"):
+        return value
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, element -> {_converted('element', kind.elementType)})"
+    if isinstance(kind, StructType):
+        fields = (f"'{f.name}', {_converted(f'{value}.{f.name}', f.dataType)}" for f in kind)
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    return _leaf(value, kind.simpleString())
+
+
+def _leaf(text: str, kind: str) -> str:
+    if kind == "boolean":
+        return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if kind.startswith("decimal"):
+        return f"try_cast({text} AS {kind})"
+    # A whole number may also be written as 12.0 or 1.2e1.
+    number = f"try_cast({text} AS decimal(38,18))"
+    return f"coalesce(try_cast({text} AS {kind}), IF({number} % 1 = 0, try_cast({number} AS {kind}), NULL))"

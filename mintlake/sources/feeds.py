@@ -19,20 +19,20 @@ from mintlake.functions.times import parse_instant
 from mintlake.operators.joins import union_all
 from mintlake.schemas import AMOUNT, Table
 from mintlake.session import in_parallel
-from mintlake.sources.documents import variant_field
-from mintlake.sources.pages import decode_pages
+from mintlake.sources.documents import has_value, raw_member, raw_scalar
+from mintlake.sources.pages import Paging, decode_pages
 from mintlake.sources.responses import decode, explode_records
 
 CATALOGUE_FEEDS = ("drops", "launchpad", "collections")
 OBJECT_FEEDS = ("market", "discord")
 
-# The fields of each feed's body that are used. ``variant`` tells a missing key from a null value.
+# The fields of each feed's body that are used.
 DROPS_BODY = """array<struct<
     symbol: string, name: string, description: string,
-    links: variant, assets: variant, launchDate: string>>"""
+    links: string, assets: string, launchDate: string>>"""
 LAUNCHPAD_BODY = """array<struct<
     symbol: string, name: string, description: string, image: string,
-    price: variant, size: variant, launchDatetime: string>>"""
+    price: string, size: string, launchDatetime: string>>"""
 COLLECTIONS_BODY = """array<struct<
     symbol: string, name: string, description: string, image: string,
     twitter: string, discord: string, categories: array<string>>>"""
@@ -88,17 +88,17 @@ def _failure_or(reason: str, applies: Column) -> Column:
 
 def read_drops(responses: DataFrame) -> DataFrame:
     """Announced drops. One without ``links`` or ``assets`` is ``incomplete``."""
-    records = explode_records(decode(_of_feed(responses, "drops"), DROPS_BODY))
-    incomplete = variant_field("record.links").isNull() | variant_field("record.assets").isNull()
+    records = explode_records(decode(_of_feed(responses, "drops"), DROPS_BODY, ["links", "assets"]))
+    incomplete = ~(has_value("record.links") & has_value("record.assets"))
     return records.select(
         *_ORIGIN,
         "position",
         F.col("record.symbol").alias("nft_symbol"),
         "record.name",
         "record.description",
-        empty_to_null(variant_field("record.assets", "$.profileImage")).alias("image"),
-        empty_to_null(variant_field("record.links", "$.twitter")).alias("twitter"),
-        empty_to_null(variant_field("record.links", "$.discord")).alias("discord"),
+        empty_to_null(raw_member("record.assets", "profileImage")).alias("image"),
+        empty_to_null(raw_member("record.links", "twitter")).alias("twitter"),
+        empty_to_null(raw_member("record.links", "discord")).alias("discord"),
         parse_instant(F.col("record.launchDate")).alias("mint_date"),
         _failure_or("incomplete", incomplete),
     )
@@ -106,25 +106,25 @@ def read_drops(responses: DataFrame) -> DataFrame:
 
 def read_launchpad(responses: DataFrame) -> DataFrame:
     """Launchpad listings. One that lacks the key ``size`` or ``price`` is ``incomplete``."""
-    records = explode_records(decode(_of_feed(responses, "launchpad"), LAUNCHPAD_BODY))
-    return records.select(
+    decoded = decode(_of_feed(responses, "launchpad"), LAUNCHPAD_BODY, ["price", "size"])
+    return explode_records(decoded).select(
         *_ORIGIN,
         "position",
         F.col("record.symbol").alias("nft_symbol"),
         "record.name",
         "record.description",
         "record.image",
-        variant_field("record.size", kind="bigint").alias("mint_size"),
-        variant_field("record.price", kind=AMOUNT).alias("mint_price"),
+        raw_scalar("record.size", "bigint").alias("mint_size"),
+        raw_scalar("record.price", AMOUNT).alias("mint_price"),
         parse_instant(F.col("record.launchDatetime")).alias("mint_date"),
         _failure_or("incomplete", F.expr("record.size IS NULL OR record.price IS NULL")),
     )
 
 
-def read_collections(responses: DataFrame) -> DataFrame:
+def read_collections(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """The marketplace's paged list of all collections, with their ``categories``."""
-    records = explode_records(decode_pages(_of_feed(responses, "collections"), COLLECTIONS_BODY))
-    return records.select(
+    pages = decode_pages(_of_feed(responses, "collections"), COLLECTIONS_BODY, paging)
+    return explode_records(pages).select(
         *_ORIGIN,
         "position",
         F.col("record.symbol").alias("nft_symbol"),
@@ -138,9 +138,15 @@ def read_collections(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_catalogue(responses: DataFrame, feeds: Collection[str] = CATALOGUE_FEEDS) -> DataFrame:
+def read_catalogue(
+    responses: DataFrame, feeds: Collection[str] = CATALOGUE_FEEDS, paging: Paging = Paging()
+) -> DataFrame:
     """The records of the chosen catalogue feeds in one layout; what a feed lacks is null."""
-    readers = {"drops": read_drops, "launchpad": read_launchpad, "collections": read_collections}
+    readers = {
+        "drops": read_drops,
+        "launchpad": read_launchpad,
+        "collections": partial(read_collections, paging=paging),
+    }
     parts = in_parallel(responses.sparkSession, *(partial(readers[f], responses) for f in feeds))
     return union_all(map(CATALOGUE_RECORDS.conform, parts))
 
@@ -158,9 +164,9 @@ def read_market_stats(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_activity(responses: DataFrame) -> DataFrame:
+def read_activity(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """On-chain events of every type, each under the collection that the event itself names."""
-    records = explode_records(decode_pages(_of_feed(responses, "activity"), ACTIVITY_BODY))
+    records = explode_records(decode_pages(_of_feed(responses, "activity"), ACTIVITY_BODY, paging))
     return records.select(
         *_ORIGIN,
         "position",

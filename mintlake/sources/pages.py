@@ -7,10 +7,13 @@ beyond that point is left out, because the records between would be missing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintlake.operators.joins import lookup
+from mintlake.operators.joins import lookup, union_all
 from mintlake.scratch import materialize
 from mintlake.sources.responses import ANY_ARRAY, decode
 
@@ -24,44 +27,83 @@ REQUEST = ("nft_symbol", "run_id", "feed")
 
 _PLACE = "struct(coalesce(page_offset, 0) AS page_offset, seq)"
 _USUAL_LIMIT = f"IF(feed = 'activity', {ACTIVITY_PAGE_SIZE}, {COLLECTIONS_PAGE_SIZE})"
-_STOP = f"""CASE
-    WHEN feed = 'activity' AND page_offset > {MAX_ACTIVITY_OFFSET} THEN 'cap'
-    WHEN failure IS NOT NULL THEN 'failed'
-    WHEN array_size(document) < coalesce(page_limit, {_USUAL_LIMIT}) THEN 'short'
-END"""
 
 
-def walk_pages(responses: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Paging:
+    """How deep activity is followed, and how a load remembers where requests have stopped.
+
+    ``earlier_stops`` are the pages of earlier loads that end their request, and ``remember`` is
+    given those of this one. A page that lands after its request's end is then still left out.
+    """
+
+    max_offset: int = MAX_ACTIVITY_OFFSET
+    earlier_stops: DataFrame | None = None
+    remember: Callable[[DataFrame], None] | None = None
+
+
+def walk_pages(responses: DataFrame, max_offset: int = MAX_ACTIVITY_OFFSET) -> DataFrame:
     """One row per page: its number of ``records`` and whether it is ``taken``.
 
     ``stop_reason`` says what ended the page's request: ``cap``, ``failed``, ``short`` or nothing.
     """
-    pages = materialize(_measure(responses.where(F.col("feed").isin(*PAGED_FEEDS))))
+    pages = materialize(_measure(responses, ANY_ARRAY, max_offset).drop("document"))
     return lookup(pages, _request_ends(pages), REQUEST, nulls_match=True).select(
-        *REQUEST, "place.seq", "records", _is_taken("place").alias("taken"), "stop.stop_reason"
+        *REQUEST, "seq", "records", _is_taken("place").alias("taken"), "stop.stop_reason"
     )
 
 
-def decode_pages(responses: DataFrame, schema: str) -> DataFrame:
+def next_pages(responses: DataFrame, max_offset: int = MAX_ACTIVITY_OFFSET) -> DataFrame:
+    """The ``page_offset`` and ``page_limit`` to ask for next, for each request that has not ended."""
+    return (
+        _measure(responses, ANY_ARRAY, max_offset)
+        .groupBy(*REQUEST)
+        .agg(F.count("stop_reason").alias("stops"), F.expr("max(struct(place, page_limit)) AS last"))
+        .where("stops = 0")
+        .selectExpr(
+            *REQUEST,
+            "bigint(last.place.page_offset) + last.page_limit AS page_offset",
+            "last.page_limit",
+        )
+        .where(f"feed != 'activity' OR page_offset <= {max_offset}")
+    )
+
+
+def decode_pages(responses: DataFrame, schema: str, paging: Paging = Paging()) -> DataFrame:
     """Decode the pages of a feed. A sound page past its request's end fails as ``page_not_taken``.
 
-    The ends are found from a few numbers per page. Only the rare requests with pages past their
-    end are joined back, so the bodies are not shuffled unless there are very many of those.
+    Each body is parsed once, and the ends are found from a few numbers per page. Only the rare
+    requests with pages past their end are joined back, so the records are not shuffled unless there
+    are very many of those.
     """
-    overrun = materialize(_request_ends(_measure(responses)).where(~_is_taken("last_sound_place")))
-    left_out = F.when(~_is_taken(_PLACE), "page_not_taken")
-    return (
-        decode(lookup(responses, overrun, REQUEST, nulls_match=True), schema)
-        .withColumn("failure", F.coalesce("failure", left_out))
-        .drop("stop", "last_sound_place")
+    known = pages = materialize(_measure(responses, schema, paging.max_offset))
+    if paging.earlier_stops is not None:
+        first_run = pages.select(F.min("run_id")).scalar()
+        earlier = paging.earlier_stops.where(F.col("run_id") >= first_run)
+        known = union_all([pages, earlier.withColumn("place", F.expr(_PLACE))])
+    if paging.remember:
+        paging.remember(pages.where("stop_reason IS NOT NULL"))
+    overrun = materialize(_request_ends(known).where(~_is_taken("last_sound_place")))
+    left_out = F.when(~_is_taken("place"), "page_not_taken")
+    return lookup(pages, overrun, REQUEST, nulls_match=True).withColumn(
+        "failure", F.coalesce("failure", left_out)
     )
 
 
-def _measure(pages: DataFrame) -> DataFrame:
-    """Each page's ``place``, its ``records``, and why it would end its request, if it would."""
-    return decode(pages, ANY_ARRAY).selectExpr(
-        *REQUEST, f"{_PLACE} AS place", "array_size(document) AS records", f"{_STOP} AS stop_reason"
-    )
+def _measure(responses: DataFrame, schema: str, max_offset: int) -> DataFrame:
+    """Decode each page; add its ``place``, its ``records``, and why it would end its request."""
+    stop_reason = f"""CASE
+        WHEN feed = 'activity' AND place.page_offset > {max_offset} THEN 'cap'
+        WHEN failure IS NOT NULL THEN 'failed'
+        WHEN records < page_limit THEN 'short'
+    END"""
+    measures = {
+        "place": F.expr(_PLACE),
+        "records": F.array_size("document"),
+        "page_limit": F.expr(f"coalesce(page_limit, {_USUAL_LIMIT})"),
+    }
+    pages = decode(responses.where(F.col("feed").isin(*PAGED_FEEDS)), schema)
+    return pages.withColumns(measures).withColumn("stop_reason", F.expr(stop_reason))
 
 
 def _request_ends(measured: DataFrame) -> DataFrame:

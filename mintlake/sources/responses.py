@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ ANY_ARRAY = "array<struct<>>"
 _TOO_MANY_REQUESTS = 429
 
 
-def decode(responses: DataFrame, schema: str) -> DataFrame:
+def decode(responses: DataFrame, schema: str, raw: Collection[str] = ()) -> DataFrame:
     """Replace ``body`` by its ``document`` and by ``failure``, which is null for a sound response.
 
     A response fails with ``no_answer``, ``rate_limited``, ``http_error`` or ``bad_body``. The body
@@ -32,7 +34,7 @@ def decode(responses: DataFrame, schema: str) -> DataFrame:
         .when(~succeeded, "http_error")
         .when(F.col("document").isNull(), "bad_body")
     )
-    decoded = with_document(responses, F.when(succeeded, F.col("body")), schema)
+    decoded = with_document(responses, F.when(succeeded, F.col("body")), schema, raw)
     return decoded.withColumn("failure", failure).drop("body")
 
 

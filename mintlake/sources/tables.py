@@ -5,7 +5,7 @@ to a new folder, and a load ends by publishing one small file that lists the cur
 
     nfts/write=5d1c…/part-….parquet
     nft_market/write=90ab…/day=2024-01-30/part-….parquet
-    nft_market/write=added-77e2…/day=2024-01-31/part-….parquet
+    nft_market/write=added-41f0….77e2…/day=2024-01-31/part-….parquet
     _published/00000002.json
 
 Readers follow the newest list. A load that stops midway has published nothing, so it is invisible
@@ -27,16 +27,25 @@ from pyspark.sql import functions as F
 
 from mintlake.files import Folder, unique_name
 from mintlake.functions.times import as_utc, block_day, utc_day
-from mintlake.schemas import LOADED_RESPONSES, MARKETPLACES, RESPONSES, STORED_TABLES, Table
+from mintlake.schemas import (
+    LOADED_RESPONSES,
+    MARKETPLACES,
+    PAGE_STOPS,
+    RESPONSES,
+    STORED_TABLES,
+    Table,
+)
 from mintlake.scratch import new_output_folder
 from mintlake.session import in_parallel
 
 _PUBLISHED = "_published"
 _APPENDED = "added-"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Stands among the folders of a history whose older rows are still read from the seed.
+_IN_SEED = "seed"
 
 # What a new warehouse takes over from its seed. Reports and the state of streams start afresh.
-_INHERITED = (*STORED_TABLES, MARKETPLACES, RESPONSES, LOADED_RESPONSES)
+_INHERITED = (*STORED_TABLES, MARKETPLACES, RESPONSES, LOADED_RESPONSES, PAGE_STOPS)
 
 Days = Collection[date | None]
 
@@ -60,15 +69,11 @@ def _is_one_of(days: Days) -> Column:
 def _amended(rows: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
     key, column = table.columns[0], table.amendable
     # Grouping tells Spark that the ids are unique, so it drops the join if the column is not used.
-    newer = changes.groupBy(key).agg(F.max(column).alias("_newer"))
+    newer = changes.groupBy(key).agg(F.max_by(column, "revision").alias("_newer"))
     joined = rows.join(newer, key, "left")
     return joined.withColumn(column, F.coalesce("_newer", column)).drop("_newer")
 
 
-def _is_appended(folder: str) -> bool:
-    return f"/write={_APPENDED}" in folder
-
-
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the columns of ``table``."""
     return table.conform(spark.range(0).select().limit(0))
@@ -111,11 +116,13 @@ class Tables(ABC):
         """The rows of some days; ``None`` stands for the rows without a time."""
         return self._read_where(table, _is_one_of(days))
 
-    def _read_where(self, table: Table, day_is_wanted: Column) -> DataFrame:
+    def read_with_day(self, table: Table) -> DataFrame:
+        """All rows of a dated table with their ``day``; a filter on that skips whole folders."""
         rows = self._scan(table)
-        if "day" not in rows.columns:
-            rows = rows.withColumn("day", day_of(table))
-        return rows.where(day_is_wanted).drop("day")
+        return rows if "day" in rows.columns else rows.withColumn("day", day_of(table))
+
+    def _read_where(self, table: Table, day_is_wanted: Column) -> DataFrame:
+        return self.read_with_day(table).where(day_is_wanted).drop("day")
 
 
 class Export(Tables):
@@ -141,6 +148,9 @@ class Warehouse(Tables):
     A table that was never written here is read from the ``seed`` folder, or is empty without one.
     ``after_write`` is told the name of each table as it is written, and may raise to stop the job.
     One job at a time may write to a warehouse; a second one fails when it tries to publish.
+
+    ``author`` marks the rows that this object appends. ``highest_ids`` spares a load the search for
+    them; any write to a table with such an id column forgets it.
     """
 
     def __init__(
@@ -160,6 +170,8 @@ class Warehouse(Tables):
         self.version: int = state.get("version", 0)
         self.seed: str | None = state.get("seed") or self._new_seed(seed)
         self.last_batches: dict[str, int] = state.get("last_batches", {})
+        self.highest_ids: dict[str, int] = state.get("highest_ids", {})
+        self.author = unique_name()
         self._folders: dict[str, list[str]] = state.get("folders", {})
 
     def reopen(self) -> Warehouse:
@@ -170,29 +182,36 @@ class Warehouse(Tables):
         return table.name in self._folders or self._is_in_seed(table)
 
     def folders(self, table: Table) -> list[str]:
-        """The full paths of the folders that make up a table, for tools that read it directly."""
-        return [f"{self.path}/{folder}" for folder in self._folders.get(table.name, [])]
+        """The full paths of a table's folders here, for tools that read them directly."""
+        return [f"{self.path}/{f}" for f in self._folders.get(table.name, []) if f != _IN_SEED]
 
-    def read_appended(self, table: Table) -> DataFrame:
-        """The rows that were appended here and have not been rewritten since."""
-        folders = [path for path in self.folders(table) if _is_appended(path)]
-        return self._scan_folders(table, folders).drop("day")
+    def read_appended(self, table: Table, author: str) -> DataFrame:
+        """The rows that ``author`` appended and that have not been rewritten since."""
+        return self._scan_folders(table, self._appended_folders(table, author)).drop("day")
 
     def read_with_origin(self, table: Table) -> DataFrame:
-        """All rows of an append-only table; ``is_appended`` marks those of ``read_appended``."""
-        others = [path for path in self.folders(table) if not _is_appended(path)]
-        base = self._scan(table) if self._is_in_seed(table) else self._scan_folders(table, others)
-        appended = self.read_appended(table).withColumn("is_appended", F.lit(True))
-        return base.drop("day").withColumn("is_appended", F.lit(False)).union(appended)
+        """All rows of an append-only table; ``is_appended`` marks those that jobs added here."""
+        added = self._appended_folders(table)
+        if self._is_in_seed(table):
+            base = self._seed_tables.read(table)
+        else:
+            base = self._scan_folders(table, sorted(set(self.folders(table)) - set(added)))
+        appended = self._scan_folders(table, added).selectExpr(*table.columns, "true")
+        return base.selectExpr(*table.columns, "false AS is_appended").union(appended)
 
     def adopt(self, *tables: Table) -> None:
         """Copy tables from the seed, unless they are here already."""
         in_parallel(self.spark, *(partial(self._copy, t) for t in tables if self._is_in_seed(t)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without touching the files that are there."""
-        # A few rows picked from a large scan would otherwise leave a tiny file per task.
-        self._add(table, rows if table.dated_by else rows.hint("rebalance"), (), _APPENDED)
+        """Add rows without touching the files that are there. A seed's history stays where it is."""
+        label = f"{_APPENDED}{self.author}."
+        if table.dated_by:
+            self._folders.setdefault(table.name, [_IN_SEED] if self._is_in_seed(table) else [])
+            self._list(table, self._write(table, rows, label))
+        else:
+            # A few rows picked from a large scan would otherwise leave a tiny file per task.
+            self._add(table, rows.hint("rebalance"), (), label)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -206,16 +225,16 @@ class Warehouse(Tables):
         changes scattered over all days would otherwise rewrite everything. Whenever the table is
         written whole, as it is on its way here from the seed, they are folded in.
         """
+        revision = (self.version << 32) + len(self.folders(table.amendments))
+        changes = changes.withColumn("revision", F.lit(revision))
         if self._is_in_seed(table):
             amended = _amended(self.read(table), table, changes)
             self.replace(table, amended.unionByName(table.conform(added)))
             return
-        earlier = self.read(table.amendments).join(changes, table.columns[0], "left_anti")
-        amendments = earlier.unionByName(table.amendments.conform(changes))
         in_parallel(
             self.spark,
             lambda: self.append(table, added),
-            lambda: self.replace(table.amendments, amendments),
+            lambda: self.append(table.amendments, changes),
         )
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
@@ -227,6 +246,8 @@ class Warehouse(Tables):
 
     def compact(self, table: Table) -> None:
         """Rewrite whatever is spread over several folders, and fold in any amendments."""
+        if self.folders(table):
+            self.adopt(table)
         folders = self.folders(table)
         if self.folders(table.amendments):
             self.replace(table, self.read(table))
@@ -244,6 +265,7 @@ class Warehouse(Tables):
             "version": self.version + 1,
             "seed": self.seed,
             "last_batches": self.last_batches,
+            "highest_ids": self.highest_ids,
             "folders": self._folders,
         }
         name = f"{_PUBLISHED}/{state['version']:08d}.json"
@@ -256,17 +278,25 @@ class Warehouse(Tables):
         return None if path == self.path and self.version else path
 
     def _is_in_seed(self, table: Table) -> bool:
-        may_be = bool(self.seed) and table in _INHERITED and table.name not in self._folders
-        return may_be and self._seed_tables.holds(table)
+        if table.name in self._folders:
+            return _IN_SEED in self._folders[table.name]
+        return bool(self.seed) and table in _INHERITED and self._seed_tables.holds(table)
+
+    def _appended_folders(self, table: Table, author: str | None = None) -> list[str]:
+        label = f"/write={_APPENDED}{f'{author}.' if author else ''}"
+        return [path for path in self.folders(table) if label in path]
 
     def _copy(self, table: Table, skipped: Days = ()) -> None:
-        rows = self._read_where(table, ~_is_one_of(skipped)) if skipped else self.read(table)
-        self._folders[table.name] = self._write(table, rows)
+        seed = self._seed_tables
+        rows = seed._read_where(table, ~_is_one_of(skipped)) if skipped else seed.read(table)
+        self._list(table, self._write(table, rows), (_IN_SEED,))
 
     def _add(self, table: Table, rows: DataFrame, replaced: Days, label: str = "") -> None:
         copy = [partial(self._copy, table, replaced)] if self._is_in_seed(table) else []
         written, *_ = in_parallel(self.spark, partial(self._write, table, rows, label), *copy)
-        dropped = tuple(f"/day={day or _NULL_FOLDER}" for day in replaced)
+        self._list(table, written, tuple(f"/day={day or _NULL_FOLDER}" for day in replaced))
+
+    def _list(self, table: Table, written: list[str], dropped: tuple[str, ...] = ()) -> None:
         with self._lock:
             stored = self._folders.get(table.name, [])
             self._folders[table.name] = [f for f in stored if not f.endswith(dropped)] + written
@@ -277,9 +307,12 @@ class Warehouse(Tables):
         return Export(self.spark, self.seed) if in_place else open_tables(self.spark, self.seed)
 
     def _scan(self, table: Table) -> DataFrame:
-        if self._is_in_seed(table):
+        is_in_seed, folders = self._is_in_seed(table), self.folders(table)
+        if is_in_seed and not folders:
             return self._seed_tables._scan(table)
-        rows = self._scan_folders(table, self.folders(table))
+        rows = self._scan_folders(table, folders)
+        if is_in_seed:
+            return self._seed_tables.read_with_day(table).unionByName(rows)
         if self.folders(table.amendments):
             return _amended(rows, table, self.read(table.amendments))
         return rows
@@ -308,6 +341,8 @@ class Warehouse(Tables):
                 for name in self._root.names_in(folder)
                 if name.startswith(f"{column}=")
             ]
+        for column in table.columns:
+            self.highest_ids.pop(column, None)
         if self._after_write:
             self._after_write(table.name)
         return folders

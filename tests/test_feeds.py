@@ -61,11 +61,55 @@ def test_amounts_keep_nine_places_half_up(spark, other_field):
     assert {text: document["a"] for text, document in read.items()} == expected
 
 
+@pytest.mark.parametrize("sibling", ["", ', "n": "x"', ', "inner": 5', "}, 7, {"])
+@pytest.mark.parametrize("partial_results", ["true", "false"])
+def test_leaves_are_read_by_one_rule(spark, sibling, partial_results):
+    spark.conf.set("spark.sql.json.enablePartialResults", partial_results)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    leaves = {
+        '"amount": "1,5"': None,
+        '"amount": "1.5"': Decimal("1.5"),
+        '"amount": 12345678901234567.0000000005': Decimal("12345678901234567.000000001"),
+        '"amount": 1, "amount": 2': 2,
+        '"amount": {"x": 1, "x": 2}': None,
+        '"flag": "y"': None,
+        '"flag": "no"': None,
+        '"flag": 1': None,
+        '"flag": false': False,
+        '"count": 1.5': None,
+        '"count": 1.2e1': 12,
+        '"count": 9223372036854775807': 2**63 - 1,
+        '"count": 9223372036854775808': None,
+        '"text": "\\"amount\\": 5"': '"amount": 5',
+    }
+    fields = "amount: decimal(28,9), flag: boolean, count: bigint, text: string, n: int"
+    schema = f"array<struct<{fields}, inner: struct<n: int>>>"
+
+    read = documents(spark, [f"[{{{leaf}{sibling}}}]" for leaf in leaves], schema)
+
+    assert {leaf: read[f"[{{{leaf}{sibling}}}]"][0][leaf.split('"')[1]] for leaf in leaves} == leaves
+
+
+def test_repeated_key_beside_a_mistyped_field_is_no_bad_body(spark, export):
+    body = '{"type": "x", "guild": {"id": "1", "id": "2", "nsfw_level": []}}'
+    drop = '[{"links": {"twitter": "a", "twitter": "b"}, "assets": "{\\"profileImage\\": \\"i\\"}"}]'
+    data_dir = export(responses=[response(1, "discord", body), response(2, "drops", drop)])
+
+    assert values(previews.discord_invites(spark, data_dir), "guild_id", "reason") == [(2, None)]
+    assert values(previews.catalogue_records(spark, data_dir), "twitter", "image") == [("b", None)]
+
+
+def test_pages_are_not_parsed_again_once_their_ends_are_known(spark, odd_dir):
+    assert "from_json" not in physical_plan(previews.activity_events(spark, odd_dir))
+
+
 def test_filters_do_not_cause_a_body_to_be_parsed_twice(spark, odd_dir):
     observations = previews.market_observations(spark, odd_dir)
     usable = observations.where("reason IS NULL AND floor_price > 0")
 
-    assert physical_plan(usable).count("from_json(") == 1
+    # The other uses of ``from_json`` are the second attempt at a body that the first gave up on.
+    assert physical_plan(usable).count("from_json(StructField(sealed,MapType(StringType,Struct") == 1
+    assert physical_plan(usable).count("from_json(") == physical_plan(observations).count("from_json(")
 
 
 def test_what_ends_a_request(spark, export):

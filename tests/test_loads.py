@@ -29,6 +29,8 @@ from tests.support import (
     as_dicts,
     assert_same_rows,
     at,
+    collections,
+    event,
     physical_plan,
     read_export,
     response,
@@ -41,17 +43,6 @@ from tests.support import (
 GUILD = {"guild": {"id": "9000000000000000001"}, "approximate_member_count": 5}
 
 
-def collections(*symbols):
-    return [
-        {"nft_id": number, "nft_symbol": symbol, "name": symbol.upper(), "discord_invalid": False}
-        for number, symbol in enumerate(symbols, 1)
-    ]
-
-
-def event(signature, symbol="a", **other):
-    return {"signature": signature, "type": "buyNow", "collection": symbol, **other}
-
-
 def assert_holds(warehouse, model):
     for table in STORED_TABLES:
         assert_same_rows(warehouse.read(table), model.tables[table.name])
