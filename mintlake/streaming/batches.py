@@ -2,24 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mintlake.operators.joins import union_all
 from mintlake.schemas import Table
-from mintlake.scratch import materialize, scratch_scope
+from mintlake.scratch import scratch_scope
 from mintlake.sources.tables import Warehouse
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below ``<landing_dir>/<table>``.
+def follow_landing(
+    warehouse: Warehouse,
+    name: str,
+    landing_dir: str,
+    tables: Collection[Table],
+    apply: Callable[[Warehouse, Mapping[Table, DataFrame]], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Call ``apply`` with the rows of the Parquet files that appear below ``<landing_dir>/<table>``.
+
+    Only the tables with new rows are passed. The stream itself reads no column and just tells which
+    files are new, so a batch is never copied and each use of it reads only what it needs.
 
     Files that belong together, such as those of one run, should appear together: write them to a
     folder elsewhere and then rename that folder into place.
     """
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
-    return reader.parquet(f"{landing_dir}/{table.name}")
+    spark = warehouse.spark
+    arrivals = union_all(
+        spark.readStream.schema(table.ddl)
+        .parquet(f"{landing_dir}/{table.name}", recursiveFileLookup=True)
+        .select(F.lit(table.name).alias("table"), "_metadata.file_path")
+        for table in tables
+    )
+
+    def open_files(batch: DataFrame) -> dict[Table, DataFrame]:
+        files = dict(batch.groupBy("table").agg(F.collect_set("file_path")).collect())
+        return {
+            table: spark.read.schema(table.ddl).parquet(*map(_as_plain_path, files[table.name]))
+            for table in tables
+            if table.name in files
+        }
+
+    def apply_if_any(current: Warehouse, landed: Mapping[Table, DataFrame]) -> None:
+        if landed:
+            apply(current, landed)
+
+    return keep_current(warehouse, name, arrivals, open_files, apply_if_any, every)
 
 
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -27,37 +60,37 @@ def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWrite
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def keep_current(
+def keep_current[Batch](
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply: Callable[[Warehouse, DataFrame], object],
+    consume: Callable[[DataFrame], Batch],
+    apply: Callable[[Warehouse, Batch], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that calls ``apply`` for each batch and publishes what it wrote.
+    """Start a stream that applies what ``consume`` makes of each batch, and publishes the result.
 
     The batch number is published with the tables. When Spark replays a batch after a stop, it has
-    therefore either left no trace and is applied, or is complete and is skipped.
+    therefore either left no trace and is applied, or is complete and is skipped. The stream's
+    ``name`` is the author of all rows that it appends.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         current = warehouse.reopen()
+        current.author = name
         last_applied = current.last_batches.get(name, -1)
         if batch_id < last_applied:
             raise RuntimeError(f"the checkpoint of {name} is older than the published tables")
-        with scratch_scope():
-            # The copy is read several times, in the application's session: that of the stream may
-            # have adaptive execution switched off. A replayed batch must be consumed as well.
-            rows = materialize(batch, warehouse.spark)
-            if batch_id > last_applied:
-                apply(current, rows)
-                current.last_batches[name] = batch_id
-                current.publish()
-
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
-        .foreachBatch(on_batch)
-    )
-    return with_trigger(writer, every).start()
+        if batch_id > last_applied:
+            with scratch_scope():
+                apply(current, consume(batch))
+            current.last_batches[name] = batch_id
+            current.publish()
+
+    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
+    return with_trigger(writer.foreachBatch(on_batch), every).start()
+
+
+def _as_plain_path(uri: str) -> str:
+    """A reader takes neither percent signs as escapes nor wildcards as plain characters."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
 from functools import partial
 
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.functions.amounts import in_coins
+from mintlake.operators.joins import keep_keys, lookup, union_all
 from mintlake.operators.picking import last_per_key
-from mintlake.operators.running import find_hot_keys, max_before, with_running
+from mintlake.operators.running import max_before, with_running
 from mintlake.plans.market import priced_snapshots
 from mintlake.schemas import AMOUNT, NFT_MARKET, Table
+from mintlake.scratch import materialize
 from mintlake.session import in_parallel
 from mintlake.sources.tables import Warehouse, open_warehouse
-from mintlake.streaming.batches import keep_current, read_landing
+from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
 DROP_RATIO = 0.8
@@ -39,6 +42,9 @@ CURRENT_FLOORS = Table(
     {"nft_symbol": "string", "created_at": "timestamp", "seq": "bigint", "floor_price": AMOUNT},
 )
 
+# The order of arrival. The state comes before every run, and a landed snapshot has no run of its own.
+_ARRIVAL = ("is_new", "run_id", "seq")
+
 
 def start_floor_drops(
     warehouse: Warehouse, landing_dir: str, ratio: float = DROP_RATIO, every: str | None = None
@@ -48,8 +54,8 @@ def start_floor_drops(
     Snapshots must land in ``seq`` order. One that is not later than all earlier ones of its
     collection is stale or a repeat, and is ignored.
     """
-    floors = priced_snapshots(read_landing(warehouse.spark, landing_dir, NFT_MARKET))
-    return keep_current(warehouse, FLOOR_DROPS.name, floors, partial(_alert, ratio=ratio), every)
+    update = partial(update_floor_drops, ratio=ratio)
+    return follow_landing(warehouse, FLOOR_DROPS.name, landing_dir, [NFT_MARKET], update, every)
 
 
 def stream_floor_drops(
@@ -66,20 +72,34 @@ def stream_floor_drops(
     return warehouse.reopen().read(FLOOR_DROPS)
 
 
-def find_floor_drops(floors: DataFrame, ratio: float) -> DataFrame:
-    """The alerts among some snapshots.
+def update_floor_drops(
+    warehouse: Warehouse, added: Mapping[Table, DataFrame], ratio: float = DROP_RATIO
+) -> None:
+    """Append the alerts that new market snapshots raise, and remember the floors they leave."""
+    arrived, stored = priced_snapshots(added[NFT_MARKET]), warehouse.read(CURRENT_FLOORS)
+    before = keep_keys(stored, arrived, "nft_symbol").selectExpr("*", "0 AS is_new", "0L AS run_id")
+    floors = materialize(union_all([before, arrived.withColumn("is_new", F.lit(1)).distinct()]))
+    current = last_per_key(floors, ["nft_symbol"], _precedence())
+    others = lookup(stored, current.select("nft_symbol"), "nft_symbol", "left_anti")
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(FLOOR_DROPS, _find_floor_drops(floors, ratio)),
+        lambda: warehouse.replace(CURRENT_FLOORS, union_all([others, current])),
+    )
+
+
+def _precedence() -> list[Column]:
+    """The snapshot accepted last is the latest in time so far, and of those the first to arrive."""
+    return [F.col("created_at"), *(F.bitwise_not(column).alias(column) for column in _ARRIVAL)]
+
 
-    The snapshot accepted last is always the latest in time so far, and of those the first to have
-    arrived. So one running maximum both filters the snapshots and finds their predecessors.
+def _find_floor_drops(floors: DataFrame, ratio: float) -> DataFrame:
+    """One running maximum both filters the snapshots and finds their predecessors.
+
+    A state row has none, so it never raises its alert again.
     """
-    accepted_last = max_before(F.struct("created_at", -F.col("seq"), "floor_price"))
-    compared = with_running(
-        floors.distinct(),
-        ["nft_symbol"],
-        ["seq"],
-        {"previous": accepted_last},
-        find_hot_keys(floors, ["nft_symbol"]),
-    )
+    accepted_last = max_before(F.struct(*_precedence(), "floor_price"))
+    compared = with_running(floors, ["nft_symbol"], _ARRIVAL, {"previous": accepted_last})
     return compared.where(F.expr("created_at > previous.created_at") & _has_dropped(ratio)).select(
         "seq",
         "nft_symbol",
@@ -94,13 +114,3 @@ def _has_dropped(ratio: float) -> Column:
     """Compare in whole multiples, so that a fall of exactly ``ratio`` is not lost to rounding."""
     part, whole = Fraction(str(ratio)).as_integer_ratio()
     return F.expr(f"floor_price * {whole} <= previous.floor_price * {part}")
-
-
-def _alert(warehouse: Warehouse, batch: DataFrame, ratio: float) -> None:
-    floors = warehouse.read(CURRENT_FLOORS).unionByName(batch)
-    current = last_per_key(floors, ["nft_symbol"], ["created_at", -F.col("seq")])
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.append(FLOOR_DROPS, find_floor_drops(floors, ratio)),
-        lambda: warehouse.replace(CURRENT_FLOORS, current),
-    )

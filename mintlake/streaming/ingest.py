@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from mintlake.functions.times import parse_instant
 from mintlake.merges.screening import rejected, usable
 from mintlake.plans.stages import apply_responses
 from mintlake.schemas import RESPONSES, Table
+from mintlake.scratch import materialize
 from mintlake.session import in_parallel
 from mintlake.sources.documents import with_document
 from mintlake.sources.tables import Warehouse
@@ -62,7 +64,8 @@ def start_ingesting(
     lines = warehouse.spark.readStream.text(landing_dir, recursiveFileLookup=True).selectExpr(
         "value AS line", "_metadata.file_path AS file"
     )
-    return keep_current(warehouse, "ingest", parse_lines(lines), store, every)
+    parse_once = partial(materialize, spark=warehouse.spark)
+    return keep_current(warehouse, "ingest", parse_lines(lines), parse_once, store, every)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

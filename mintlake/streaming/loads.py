@@ -9,19 +9,18 @@ found in the tables, so an old event that was never seen is still added.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.plans.loads import CATALOGUE_COLUMNS, added_discord_snapshots, added_twitter_snapshots
 from mintlake.plans.stages import STAGES, apply_responses
-from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, RESPONSES
+from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, RESPONSES, Table
 from mintlake.sources.feeds import CATALOGUE_FEEDS
 from mintlake.sources.tables import Warehouse, open_warehouse
-from mintlake.streaming.batches import keep_current, read_landing
+from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
 
@@ -33,14 +32,11 @@ def start_loading(
     every: str | None = None,
 ) -> StreamingQuery:
     """Apply the chosen stages to the responses that land below ``<landing_dir>/responses``."""
-    responses = read_landing(warehouse.spark, landing_dir, RESPONSES)
-    return keep_current(
-        warehouse,
-        "-".join(["load", *sorted(stages)]),
-        responses.where(F.col("feed").isin(*stages)),
-        partial(apply_responses, stages=stages, forgiven=forgiven),
-        every,
-    )
+
+    def load(current: Warehouse, landed: Mapping[Table, DataFrame]) -> None:
+        apply_responses(current, landed[RESPONSES], stages, forgiven)
+
+    return follow_landing(warehouse, _stream_name(*stages), landing_dir, [RESPONSES], load, every)
 
 
 def stream_catalogue(
@@ -55,7 +51,8 @@ def stream_market(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Append market snapshots batch by batch. Returns those that were appended."""
-    return _replay_responses(spark, data_dir, out_dir, batches, "market").read_appended(NFT_MARKET)
+    warehouse = _replay_responses(spark, data_dir, out_dir, batches, "market")
+    return warehouse.read_appended(NFT_MARKET, _stream_name("market"))
 
 
 def stream_activity(
@@ -69,14 +66,20 @@ def stream_discord(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Load Discord invite lookups batch by batch. Returns the snapshots that were appended."""
-    return added_discord_snapshots(_replay_responses(spark, data_dir, out_dir, batches, "discord"))
+    warehouse = _replay_responses(spark, data_dir, out_dir, batches, "discord")
+    return added_discord_snapshots(warehouse, _stream_name("discord"))
 
 
 def stream_twitter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Load Twitter profile lookups batch by batch. Returns the snapshots that were appended."""
-    return added_twitter_snapshots(_replay_responses(spark, data_dir, out_dir, batches, "twitter"))
+    warehouse = _replay_responses(spark, data_dir, out_dir, batches, "twitter")
+    return added_twitter_snapshots(warehouse, _stream_name("twitter"))
+
+
+def _stream_name(*stages: str) -> str:
+    return "-".join(["load", *sorted(stages)])
 
 
 def _replay_responses(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +10,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.networks import NETWORKS
-from mintlake.operators.joins import union_all
+from mintlake.operators.joins import keep_keys, lookup, union_all
 from mintlake.operators.picking import last_per_key
-from mintlake.operators.snapshots import snapshot_order
-from mintlake.plans.reports import HISTORY_KEYS, OVERVIEW, REPORTED_FIGURES, overview
+from mintlake.plans.reports import (
+    HISTORY_KEYS,
+    OVERVIEW,
+    REPORTED_FIGURES,
+    STORED_OVERVIEW,
+    overview,
+)
 from mintlake.schemas import NFT_MARKET, NFTS, Table
+from mintlake.scratch import materialize
+from mintlake.session import in_parallel
 from mintlake.sources.tables import Warehouse, open_warehouse
-from mintlake.streaming.batches import keep_current, read_landing
+from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
+# The state: each history's newest snapshot per key. Only a loaded snapshot has a ``run_id``.
+NEWEST = {
+    history: Table(
+        f"newest_{history.name}",
+        {c: history.types[c] for c in (key, *REPORTED_FIGURES[history], "created_at", "seq")}
+        | {"run_id": "bigint"},
+    )
+    for history, key in HISTORY_KEYS.items()
+}
+
 
 def start_overview(
     warehouse: Warehouse, landing_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Rewrite the report whenever market, Discord or Twitter snapshots land, in any order.
-
-    The stream's state is the newest snapshot of each collection and account.
-    """
-    snapshots = union_all(
-        read_landing(warehouse.spark, landing_dir, history).selectExpr(
-            f"'{history.name}' AS history", key, *REPORTED_FIGURES[history], "created_at", "seq"
-        )
-        for history, key in HISTORY_KEYS.items()
-    )
-    newest = last_per_key(snapshots, [*HISTORY_KEYS.values(), "history"], snapshot_order())
-    return keep_current(warehouse, OVERVIEW.name, newest, _write_report, every, "complete")
+    """Refresh the report whenever market, Discord or Twitter snapshots land, in any order."""
+    return follow_landing(warehouse, OVERVIEW.name, landing_dir, NEWEST, update_overview, every)
 
 
 def stream_overview(
@@ -46,10 +54,41 @@ def stream_overview(
     return warehouse.reopen().read(OVERVIEW)
 
 
-def _write_report(warehouse: Warehouse, newest: DataFrame) -> None:
-    def of(history: Table) -> DataFrame:
-        rows = newest.where(F.col("history") == history.name)
-        return rows.selectExpr(HISTORY_KEYS[history], *REPORTED_FIGURES[history])
+def update_overview(
+    warehouse: Warehouse, added: Mapping[Table, DataFrame], touched: Sequence[DataFrame] = ()
+) -> None:
+    """Take in the snapshots among ``added``, and work out afresh the collections that they concern.
+
+    So are those whose ``nft_symbol`` is in one of the ``touched`` frames. All other rows of the
+    report are carried over as they are.
+    """
+    histories = [history for history in NEWEST if history in added]
+    renew = (partial(_renew, warehouse, history, added[history]) for history in histories)
+    renewed = dict(zip(histories, in_parallel(warehouse.spark, *renew)))
+
+    touched = [*touched, *([renewed[NFT_MARKET]] if NFT_MARKET in renewed else [])]
+    touched += [
+        keep_keys(warehouse.read(network.links), renewed[network.stats], network.account_id)
+        for network in NETWORKS
+        if network.stats in renewed
+    ]
+    if not touched:
+        return
+    symbols = materialize(union_all(rows.select("nft_symbol") for rows in touched).distinct())
+
+    def rows_of(table: Table, how: str = "left_semi") -> DataFrame:
+        return warehouse.read(table).join(symbols, "nft_symbol", how)
+
+    social = {net: (rows_of(net.links), warehouse.read(NEWEST[net.stats])) for net in NETWORKS}
+    fresh = overview(rows_of(NFTS), rows_of(NEWEST[NFT_MARKET]), social)
+    warehouse.replace(STORED_OVERVIEW, rows_of(STORED_OVERVIEW, "left_anti").unionByName(fresh))
+
 
-    social = {network: (warehouse.read(network.links), of(network.stats)) for network in NETWORKS}
-    warehouse.replace(OVERVIEW, overview(warehouse.read(NFTS), of(NFT_MARKET), social))
+def _renew(warehouse: Warehouse, history: Table, snapshots: DataFrame) -> DataFrame:
+    """Update one history's state, and return its rows for the keys of ``snapshots``."""
+    table, key = NEWEST[history], HISTORY_KEYS[history]
+    stored, arrived = warehouse.read(table), table.conform(snapshots).where(f"{key} IS NOT NULL")
+    order = [F.isnull("created_at"), "created_at", "run_id", "seq"]
+    renewed = materialize(last_per_key(keep_keys(stored, arrived, key).union(arrived), [key], order))
+    warehouse.replace(table, lookup(stored, renewed.select(key), key, "left_anti").union(renewed))
+    return renewed

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mintlake.functions.amounts import mean, total
+from mintlake.functions.amounts import total
 from mintlake.functions.sales import completed_sales
 from mintlake.functions.times import block_timestamp
 from mintlake.plans.reports import LEADERBOARD_HOURS
-from mintlake.schemas import NFT_ACTIVITY, TOTAL, Table
+from mintlake.schemas import NFT_ACTIVITY, REJECTS, TOTAL, Table
+from mintlake.scratch import materialize
 from mintlake.sources.tables import Warehouse, days_in, open_warehouse
-from mintlake.streaming.batches import keep_current, read_landing
+from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
+# ``priced_count`` is the number of sales behind ``avg_price``, which a later batch needs.
 SALES_PERIODS = Table(
     "sales_72h",
     {
@@ -26,33 +29,23 @@ SALES_PERIODS = Table(
         "sale_count": "bigint",
         "volume": TOTAL,
         "avg_price": "double",
+        "priced_count": "bigint",
     },
     dated_by="period_start",
 )
 
+_PERIOD = ["nft_symbol", "period_start", "period_end"]
+
 
 def start_sales_periods(
     warehouse: Warehouse, landing_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain the periods, one of which starts at every UTC midnight.
 
-    Sales can be weeks late, so there is no watermark and the state keeps one small row per
-    collection and period. A batch rewrites only the days on which a period changed.
+    Sales can be weeks late, so there is no watermark; the table itself is the only state.
     """
-    sales = completed_sales(read_landing(warehouse.spark, landing_dir, NFT_ACTIVITY), "blocktime")
-    period = F.window(block_timestamp(F.col("blocktime")), f"{LEADERBOARD_HOURS} hours", "24 hours")
-    changed = (
-        sales.groupBy("nft_symbol", period)
-        .agg(
-            F.count("*").alias("sale_count"),
-            total("price").alias("volume"),
-            mean("price").alias("avg_price"),
-        )
-        .selectExpr("*", "window.start AS period_start", "window.end AS period_end")
-    )
-    return keep_current(
-        warehouse, SALES_PERIODS.name, SALES_PERIODS.conform(changed), _upsert, every, "update"
-    )
+    name = SALES_PERIODS.name
+    return follow_landing(warehouse, name, landing_dir, [NFT_ACTIVITY], update_sales_periods, every)
 
 
 def stream_sales_72h(
@@ -62,11 +55,36 @@ def stream_sales_72h(
     warehouse = open_warehouse(spark, data_dir, out_dir)
     start = partial(start_sales_periods, warehouse)
     replay(spark, data_dir, warehouse.path, {NFT_ACTIVITY: "activity_id"}, start, batches)
-    return warehouse.reopen().read(SALES_PERIODS)
+    return warehouse.reopen().read(SALES_PERIODS).drop("priced_count")
+
 
+def update_sales_periods(warehouse: Warehouse, added: Mapping[Table, DataFrame]) -> None:
+    """Add the counts and sums of new sales to their periods. Other days are not even read.
 
-def _upsert(warehouse: Warehouse, changed: DataFrame) -> None:
-    days = days_in(changed, SALES_PERIODS)
-    stored = warehouse.read_days(SALES_PERIODS, days)
-    unchanged = stored.join(changed, ["nft_symbol", "period_start"], "left_anti")
-    warehouse.replace_days(SALES_PERIODS, unchanged.unionByName(changed), days)
+    A sale whose time lies outside the calendar falls in no period, and is set aside as such.
+    """
+    sales = completed_sales(added[NFT_ACTIVITY], "blocktime")
+    sold_at = block_timestamp(F.col("blocktime"))
+    if not (undated := sales.where(sold_at.isNull())).isEmpty():
+        why = {"stage": F.lit(SALES_PERIODS.name), "reason": F.lit("outside_calendar")}
+        warehouse.append(REJECTS, undated.withColumns(why))
+
+    new = materialize(
+        sales.groupBy("nft_symbol", F.window(sold_at, f"{LEADERBOARD_HOURS} hours", "24 hours"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.count("price").alias("priced_count"),
+            total("price").alias("volume"),
+        )
+        .selectExpr("*", "window.start AS period_start", "window.end AS period_end")
+        .transform(SALES_PERIODS.conform)
+    )
+    days = days_in(new, SALES_PERIODS)
+    summed = (
+        warehouse.read_days(SALES_PERIODS, days)
+        .union(new)
+        .groupBy(_PERIOD)
+        .agg(*(F.sum(column).alias(column) for column in ("sale_count", "priced_count", "volume")))
+        .withColumn("avg_price", F.expr("try_divide(double(volume), priced_count)"))
+    )
+    warehouse.replace_days(SALES_PERIODS, summed, days)

@@ -1,12 +1,13 @@
 """Buying sprees: a wallet's purchases in one collection that follow each other closely.
 
-A late sale may extend a spree or join two, however old they are, so every sale has to be
-remembered. They are kept as bursts: a wallet's purchases within one slot of the clock as long as
-the gap. A burst is never split between sprees, and even a bot has only one burst per slot.
+A late sale may extend a spree or join two, however old they are, so every run of purchases is
+remembered, even one too short to be a spree. A run is filed under each day that it covers. A batch
+therefore reads only the days next to its sales, and rewrites only those that their runs reach.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.functions.amounts import total
 from mintlake.functions.sales import completed_sales
-from mintlake.functions.times import block_timestamp
+from mintlake.functions.times import block_timestamp, midnights
 from mintlake.operators.intervals import merge_close_intervals
-from mintlake.operators.joins import exclude_keys, keep_keys
+from mintlake.operators.joins import keep_keys, lookup
 from mintlake.schemas import NFT_ACTIVITY, TOTAL, Table
-from mintlake.sources.tables import Warehouse, open_warehouse
-from mintlake.streaming.batches import keep_current, read_landing
+from mintlake.scratch import materialize
+from mintlake.session import in_parallel
+from mintlake.sources.tables import Warehouse, days_in, open_warehouse
+from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
 SPREE_GAP_SECONDS = 600
@@ -38,10 +41,11 @@ SPREES = Table(
         "sale_count": "bigint",
         "spent": TOTAL,
     },
+    dated_by="started_at",
 )
 
-BURSTS = Table(
-    "buying_bursts",
+RUNS = Table(
+    "buying_runs",
     {
         "buyer": "string",
         "nft_symbol": "string",
@@ -49,7 +53,9 @@ BURSTS = Table(
         "end": "bigint",
         "sale_count": "bigint",
         "spent": TOTAL,
+        "filed_at": "bigint",
     },
+    dated_by="filed_at",
 )
 
 
@@ -61,12 +67,8 @@ def start_buying_sprees(
     every: str | None = None,
 ) -> StreamingQuery:
     """Maintain the sprees of at least ``min_sales`` purchases at most ``gap_seconds`` apart."""
-    sales = completed_sales(read_landing(warehouse.spark, landing_dir, NFT_ACTIVITY), "blocktime")
-    purchases = sales.selectExpr(
-        *_KEY, "blocktime AS start", "blocktime AS end", "1L AS sale_count", "price AS spent"
-    )
-    update = partial(_update, gap_seconds=gap_seconds, min_sales=min_sales)
-    return keep_current(warehouse, SPREES.name, purchases, update, every)
+    update = partial(update_sprees, gap_seconds=gap_seconds, min_sales=min_sales)
+    return follow_landing(warehouse, SPREES.name, landing_dir, [NFT_ACTIVITY], update, every)
 
 
 def stream_buying_sprees(
@@ -84,24 +86,52 @@ def stream_buying_sprees(
     return warehouse.reopen().read(SPREES)
 
 
-def _update(warehouse: Warehouse, purchases: DataFrame, gap_seconds: int, min_sales: int) -> None:
-    """Remember a batch, and work out afresh the sprees of the wallets and collections in it."""
-    warehouse.append(BURSTS, _bursts(purchases, gap_seconds))
-    touched = _bursts(keep_keys(warehouse.read(BURSTS), purchases, _KEY), gap_seconds)
-    sprees = (
-        merge_close_intervals(touched, _KEY, gap_seconds, *_totals())
-        .where(F.col("sale_count") >= min_sales)
-        .withColumn("started_at", block_timestamp(F.col("start")))
-        .withColumn("ended_at", block_timestamp(F.col("end")))
+def update_sprees(
+    warehouse: Warehouse,
+    added: Mapping[Table, DataFrame],
+    gap_seconds: int = SPREE_GAP_SECONDS,
+    min_sales: int = SPREE_MIN_SALES,
+) -> None:
+    """Fuse new sales with the stored runs next to them, and replace those runs and their sprees."""
+    bursts = materialize(_bursts(completed_sales(added[NFT_ACTIVITY], "blocktime"), gap_seconds))
+    nearby = warehouse.read_days(RUNS, days_in(_filed(bursts, gap_seconds), RUNS))
+    touched = materialize(keep_keys(nearby, bursts, _KEY).drop("filed_at").distinct())
+    fused = materialize(
+        merge_close_intervals(touched.unionByName(bursts), _KEY, gap_seconds, *_totals())
+    )
+    days = days_in(_filed(fused), RUNS)
+
+    def replace(table: Table, rows: DataFrame, start: str) -> None:
+        identity, stored = [*_KEY, start], warehouse.read_days(table, days)
+        gone = _with_times(touched).select(identity)
+        kept = lookup(stored, gone, identity, "left_anti", nulls_match=True)
+        warehouse.replace_days(table, kept.union(table.conform(rows)), days)
+
+    sprees = _with_times(fused.where(F.col("sale_count") >= min_sales))
+    in_parallel(
+        warehouse.spark,
+        lambda: replace(RUNS, _filed(fused), "start"),
+        lambda: replace(SPREES, sprees, "started_at"),
+    )
+
+
+def _bursts(sales: DataFrame, gap_seconds: int) -> DataFrame:
+    """A wallet's purchases per slot of the clock as long as the gap; even a bot has one per slot."""
+    return (
+        sales.selectExpr(*_KEY, "blocktime", "1L AS sale_count", "price AS spent")
+        .groupBy(*_KEY, F.expr(f"blocktime DIV {gap_seconds + 1}"), F.col("blocktime") < 0)
+        .agg(F.min("blocktime").alias("start"), F.max("blocktime").alias("end"), *_totals())
+        .select(*_KEY, "start", "end", "sale_count", "spent")
     )
-    untouched = exclude_keys(warehouse.read(SPREES), purchases, _KEY)
-    warehouse.replace(SPREES, untouched.union(SPREES.conform(sprees)))
 
 
-def _bursts(purchases: DataFrame, gap_seconds: int) -> DataFrame:
-    slot = F.floor(F.col("start") / (gap_seconds + 1))
-    return purchases.groupBy(*_KEY, slot).agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), *_totals()
+def _filed(runs: DataFrame, margin: int = 0) -> DataFrame:
+    return runs.withColumn("filed_at", F.explode(midnights(F.col("start"), F.col("end"), margin)))
+
+
+def _with_times(runs: DataFrame) -> DataFrame:
+    return runs.withColumns(
+        {"started_at": block_timestamp(F.col("start")), "ended_at": block_timestamp(F.col("end"))}
     )
 
 

@@ -1,23 +1,28 @@
 """Streams end where the batch jobs do, however their input is cut and whenever they are stopped."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from mintlake.definitions import definition
-from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, RESPONSES
+from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, REJECTS, RESPONSES, STORED_TABLES
 from mintlake.sources.tables import Warehouse
-from mintlake.streaming import floor_drops, loads, overview, sales_periods, sprees
+from mintlake.streaming import end_to_end, floor_drops, loads, overview, sales_periods, sprees
 from tests.one_at_a_time import Model
 from tests.support import (
+    as_dicts,
     assert_same_rows,
     at,
+    collections,
+    event,
     read_export,
     response,
     run_sql,
     sale,
     second,
+    spoil,
     values,
     write_rows,
 )
@@ -39,7 +44,7 @@ def land(tmp_path):
     """Put rows into a new file of the landing folder, and return that folder."""
 
     def write(table, rows):
-        folder = tmp_path / "landing" / table.name
+        folder = tmp_path / "landing zone" / table.name
         write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
         return str(folder.parent)
 
@@ -160,3 +165,118 @@ def test_running_stream_picks_up_a_sale_that_is_weeks_late(spark, out_dir, land,
 
     assert warehouse.reopen().read(sales_periods.SALES_PERIODS).count() == 6
     assert set(first_days) < set(warehouse.reopen().folders(sales_periods.SALES_PERIODS))
+
+
+def test_batch_delivered_twice_raises_its_alert_once(spark, out_dir, land):
+    warehouse = Warehouse(spark, out_dir)
+    for _ in range(2):
+        landing = land(NFT_MARKET, [snapshot(1, hour=1, floor_price=9), snapshot(2, hour=2)])
+        floor_drops.start_floor_drops(warehouse, landing).awaitTermination()
+
+    assert values(warehouse.reopen().read(floor_drops.FLOOR_DROPS), "seq") == [2]
+
+
+def test_sale_outside_the_calendar_is_set_aside(spark, out_dir, land):
+    warehouse = Warehouse(spark, out_dir)
+    landing = land(NFT_ACTIVITY, [sale(1), sale(2, blocktime=second() * 1_000)])
+
+    sales_periods.start_sales_periods(warehouse, landing).awaitTermination()
+
+    assert warehouse.reopen().read(sales_periods.SALES_PERIODS).count() == 3
+    rejects = values(warehouse.reopen().read(REJECTS), "stage", "signature", "reason")
+    assert rejects == [("sales_72h", "sig2", "outside_calendar")]
+
+
+@pytest.mark.parametrize(
+    ("start", "tables"),
+    [
+        (sales_periods.start_sales_periods, [sales_periods.SALES_PERIODS]),
+        (sprees.start_buying_sprees, [sprees.SPREES, sprees.RUNS]),
+    ],
+)
+def test_small_batch_leaves_other_days_unread(spark, out_dir, land, start, tables):
+    warehouse = Warehouse(spark, out_dir)
+    recent = [sale(n, blocktime=second(seconds=n)) for n in (-2, -1, 0, 1)]
+    start(warehouse, land(NFT_ACTIVITY, [sale(7), sale(8), sale(9), *recent[:3]])).awaitTermination()
+    for table in tables:
+        spoil(*(f for f in warehouse.reopen().folders(table) if f[-10:] < "2024-01-25"))
+
+    start(warehouse, land(NFT_ACTIVITY, recent[3:])).awaitTermination()
+
+    assert max(values(warehouse.reopen().read_since(tables[0], at(days=-5)), "sale_count")) == 4
+
+
+@pytest.mark.parametrize(
+    ("start", "sources", "table", "statement"),
+    [
+        (overview.start_overview, overview.NEWEST, overview.OVERVIEW, "collection_overview"),
+        (sprees.start_buying_sprees, [NFT_ACTIVITY], sprees.SPREES, "buying_sprees"),
+        (sales_periods.start_sales_periods, [NFT_ACTIVITY], sales_periods.SALES_PERIODS, "sales_periods"),
+    ],
+)
+def test_rows_may_land_in_any_order(spark, odd_dir, out_dir, land, start, sources, table, statement):
+    warehouse, stored = Warehouse(spark, out_dir, odd_dir), read_export(odd_dir)
+    for rows in stored.values():
+        Random(1).shuffle(rows)
+
+    for part in range(2):
+        (landing,) = {land(source, stored[source.name][part::2]) for source in sources}
+        start(warehouse, landing).awaitTermination()
+
+    result = warehouse.reopen().read(table).drop("priced_count")
+    assert_same_rows(result, run_sql(definition(statement), odd_dir))
+
+
+def test_end_to_end_equals_loading_run_by_run_and_then_reporting(spark, odd_dir, export, out_dir):
+    stored = read_export(odd_dir)
+    model, later = Model(stored), 10**9
+    for run_id in sorted({row["run_id"] for row in stored["responses"]}):
+        model.load([row for row in stored["responses"] if row["run_id"] == run_id])
+    # Loaded snapshots follow all stored ones in the order of loading, whatever their ``seq``.
+    reordered = {
+        name: [
+            {**row, "seq": row["seq"] + place * later * (place >= len(stored[name]))}
+            for place, row in enumerate(model.tables[name])
+        ]
+        for name in ("nft_market", "discord_stats", "twitter_stats")
+    }
+    final_dir = export(**model.tables | reordered)
+
+    result = end_to_end.stream_end_to_end(spark, odd_dir, out_dir, batches=2)
+
+    for table in STORED_TABLES:
+        assert_same_rows(Warehouse(spark, out_dir).read(table), model.tables[table.name])
+    statements = ("collection_overview", "sales_periods", "floor_drops", "buying_sprees")
+    expected = [
+        dict.fromkeys(result.columns) | row | {"report": report}
+        for report, statement in zip(end_to_end.REPORTS, statements)
+        for row in as_dicts(run_sql(definition(statement), final_dir))
+    ]
+    assert_same_rows(result, [{**row, "seq": row["seq"] and row["seq"] % later} for row in expected])
+
+
+def test_landed_responses_reach_the_overview_and_raise_an_alert(spark, export, out_dir, land):
+    stored = export(
+        nfts=collections("a"),
+        nft_market=[snapshot(99, hour=-1, floor_price=10, total_volume=1)],
+        nft_activity=[sale(1), sale(2)],
+    )
+    warehouse = Warehouse(spark, out_dir, stored)
+    bought = {"buyer": "b", "seller": "s", "blockTime": second(days=-10)}
+    listings = [{"symbol": s, "name": s.upper(), "size": 5, "price": 1} for s in "an"]
+    first_runs = [
+        response(1, "market", {"floorPrice": 8, "volumeAll": 10**9}, "a"),
+        response(2, "activity", [event("sig1", **bought), event("new", **bought)], "a"),
+        response(3, "market", {"volumeAll": 1}, "n"),
+        response(4, "discord", "", "n", status=404),
+        response(5, "launchpad", listings[1:], run_id=2),
+    ]
+
+    for landed in (first_runs, [response(6, "launchpad", listings, run_id=3)]):
+        end_to_end.start_end_to_end(warehouse, land(RESPONSES, landed)).awaitTermination()
+
+    read = warehouse.reopen().read
+    assert values(read(overview.OVERVIEW), "name", "mint_size", "total_volume") == [("A", 5, 1.0)]
+    assert values(read(floor_drops.FLOOR_DROPS), "seq") == [1]
+    assert values(read(sprees.SPREES), "sale_count") == [3]
+    assert values(read(NFTS), "discord_invalid") == [False, False]
