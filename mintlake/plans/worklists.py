@@ -2,6 +2,9 @@
 
 "The newest snapshot is fresh" is the same as "some snapshot is fresh", so these jobs read only the
 last hours of a history and never look for the newest row. A collection never sampled is due.
+
+A fetch list is written to ``out_dir`` as plain Parquet files. That folder must be new, so a fetcher
+finds exactly one list in it, and knows from ``_SUCCESS`` when it is complete.
 """
 
 from __future__ import annotations
@@ -16,10 +19,17 @@ from mintlake.functions.times import time_cutoff
 from mintlake.networks import DISCORD, TWITTER, Network
 from mintlake.operators.joins import exclude_keys, keep_keys
 from mintlake.operators.snapshots import fresh_snapshots
-from mintlake.schemas import NFTS, Table
+from mintlake.schemas import NFTS, RESPONSES, Table
+from mintlake.scratch import new_output_folder
 from mintlake.settings import AS_OF, REFRESH_HOURS, Hosts
-from mintlake.sources.pages import ACTIVITY_PAGE_SIZE
-from mintlake.sources.tables import Tables, open_tables, open_warehouse, publish_table
+from mintlake.sources.pages import (
+    ACTIVITY_PAGE_SIZE,
+    COLLECTIONS_PAGE_SIZE,
+    MAX_ACTIVITY_OFFSET,
+    next_pages,
+)
+from mintlake.sources.responses import ANY_ARRAY, decode
+from mintlake.sources.tables import Tables, open_tables, write_table
 
 DISCORD_FETCH_LIST = Table(
     "discord_fetch_list",
@@ -33,6 +43,34 @@ MARKETPLACE_FETCH_LIST = Table(
     "marketplace_fetch_list",
     {"nft_id": "bigint", "feed": "string", "nft_symbol": "string", "url": "string"},
 )
+CATALOGUE_FETCH_LIST = Table(
+    "catalogue_fetch_list",
+    {
+        "feed": "string",
+        "fetch_order": "int",
+        "url": "string",
+        "last_fetched_at": "timestamp",
+        "last_usable_at": "timestamp",
+    },
+)
+NEXT_PAGE_FETCH_LIST = Table(
+    "next_page_fetch_list",
+    {
+        "run_id": "bigint",
+        "feed": "string",
+        "nft_symbol": "string",
+        "page_offset": "bigint",
+        "page_limit": "int",
+        "url": "string",
+    },
+)
+
+# The first request of each catalogue feed, in the order in which the feeds are fetched.
+_CATALOGUE_PATHS = {
+    "drops": "/drops?limit=250&offset=0",
+    "launchpad": "/v2/launchpad/collections?offset=0&limit=200",
+    "collections": f"/v2/collections?offset=0&limit={COLLECTIONS_PAGE_SIZE}",
+}
 
 
 def discord_refresh_due(
@@ -67,7 +105,7 @@ def discord_fetch_list(
         .withColumn("invite_code", discord_invite_code(F.col("discord"), hosts))
         .withColumn("url", url)
     )
-    return publish_table(open_warehouse(spark, data_dir, out_dir), DISCORD_FETCH_LIST, requests)
+    return _hand_over(requests, DISCORD_FETCH_LIST, out_dir)
 
 
 def twitter_fetch_list(
@@ -85,11 +123,7 @@ def twitter_fetch_list(
         F.col("handle"),
     )
     requests = due.withColumn("handle", twitter_handle(F.col("twitter"), hosts))
-    return publish_table(
-        open_warehouse(spark, data_dir, out_dir),
-        TWITTER_FETCH_LIST,
-        requests.withColumn("url", url),
-    )
+    return _hand_over(requests.withColumn("url", url), TWITTER_FETCH_LIST, out_dir)
 
 
 def marketplace_fetch_list(
@@ -108,7 +142,51 @@ def marketplace_fetch_list(
         .select("nft_id", "nft_symbol", F.explode(endpoints).alias("feed", "endpoint"))
         .withColumn("url", F.concat(collection, "endpoint"))
     )
-    return publish_table(open_warehouse(spark, data_dir, out_dir), MARKETPLACE_FETCH_LIST, requests)
+    return _hand_over(requests, MARKETPLACE_FETCH_LIST, out_dir)
+
+
+def catalogue_fetch_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, hosts: Hosts = Hosts()
+) -> DataFrame:
+    """Write the three requests that start a catalogue refresh, with when each feed last answered.
+
+    ``last_usable_at`` only counts successful answers that hold a JSON array.
+    """
+    responses = open_tables(spark, data_dir).read(RESPONSES)
+    answers = (
+        decode(responses.where(F.col("feed").isin(*_CATALOGUE_PATHS)), ANY_ARRAY)
+        .groupBy("feed")
+        .agg(
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.expr("max(fetched_at) FILTER (WHERE failure IS NULL) AS last_usable_at"),
+        )
+    )
+    starts = (
+        F.struct(F.lit(feed), F.lit(order), F.lit(f"https://{hosts.marketplace}{path}"))
+        for order, (feed, path) in enumerate(_CATALOGUE_PATHS.items(), 1)
+    )
+    requests = spark.range(1).select(F.inline(F.array(*starts)).alias("feed", "fetch_order", "url"))
+    return _hand_over(requests.join(answers, "feed", "left"), CATALOGUE_FETCH_LIST, out_dir)
+
+
+def next_page_fetch_list(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_offset: int = MAX_ACTIVITY_OFFSET,
+    hosts: Hosts = Hosts(),
+) -> DataFrame:
+    """Write the follow-up request of every paged request that has had only full pages so far."""
+    activities = request_url("/", F.col("nft_symbol"), "/activities")
+    url = F.concat(
+        F.lit(f"https://{hosts.marketplace}/v2/collections"),
+        F.when(F.col("feed") == "activity", activities).otherwise(""),
+        F.format_string("?offset=%d&limit=%d", "page_offset", "page_limit"),
+    )
+    requests = next_pages(open_tables(spark, data_dir).read(RESPONSES), max_offset).where(
+        "feed != 'activity' OR nft_symbol != ''"
+    )
+    return _hand_over(requests.withColumn("url", url), NEXT_PAGE_FETCH_LIST, out_dir)
 
 
 def with_social_url(nfts: DataFrame, network: Network) -> DataFrame:
@@ -142,3 +220,10 @@ def stale_twitter(tables: Tables, as_of: datetime, hours: float) -> DataFrame:
 def _fresh(tables: Tables, network: Network, as_of: datetime, hours: float) -> DataFrame:
     cutoff = time_cutoff(as_of, hours)
     return fresh_snapshots(tables.read_since(network.stats, cutoff), cutoff)
+
+
+def _hand_over(requests: DataFrame, table: Table, out_dir: str | None) -> DataFrame:
+    spark = requests.sparkSession
+    folder = out_dir or new_output_folder(spark)
+    write_table(requests, table, folder)
+    return spark.read.schema(table.ddl).parquet(folder)
