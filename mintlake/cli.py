@@ -36,6 +36,7 @@ _READERS = {
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
     "Collection[str]": {"nargs": "+"},
+    "Sequence[str]": {"nargs": "+"},
     "Collection[date]": {"nargs": "+", "type": date.fromisoformat},
     "Collection[int | None]": {"nargs": "*", "type": _status},
     "Hosts": {"type": _from_json_file(Hosts)},
@@ -44,7 +45,8 @@ _READERS = {
 
 _HELP = {
     "data_dir": "folder of tables to read: an export or a warehouse",
-    "out_dir": "warehouse to write to; it starts from --data-dir if it is new",
+    "out_dir": "warehouse to write to, which starts from --data-dir; for a fetch list, a new folder",
+    "records_dir": "Parquet file or folder with the curators' records",
     "landing_dir": "folder in which new files appear",
     "stages": f"the feeds to load, out of {', '.join(STAGES)}",
     "as_of": "ISO-8601 time, UTC unless it names a zone (default: now)",

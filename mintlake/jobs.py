@@ -5,8 +5,10 @@ from __future__ import annotations
 from mintlake.models import floor_price, forecast, issues, recommendations, segments
 from mintlake.plans import (
     audience,
+    curation,
     daily_loads,
     estimates,
+    events,
     graphs,
     histories,
     links,
@@ -20,7 +22,7 @@ from mintlake.plans import (
     views,
     worklists,
 )
-from mintlake.streaming import floor_drops, ingest, overview, sales_periods, sprees
+from mintlake.streaming import end_to_end, floor_drops, ingest, overview, sales_periods, sprees
 from mintlake.streaming import loads as streamed_loads
 
 JOBS = {
@@ -38,6 +40,7 @@ JOBS = {
         loads.load_twitter,
         loads.load_market,
         loads.load_activity,
+        curation.load_curated_catalogue,
         transfer.database_transfer,
     ),
     "looking at responses before a load": (
@@ -64,6 +67,8 @@ JOBS = {
         worklists.discord_fetch_list,
         worklists.twitter_fetch_list,
         worklists.marketplace_fetch_list,
+        worklists.catalogue_fetch_list,
+        worklists.next_page_fetch_list,
     ),
     "links and upkeep": (
         links.shared_discord,
@@ -75,6 +80,7 @@ JOBS = {
         links.seed_twitter_links,
         links.apply_shared_links,
         links.repair_links,
+        events.reconcile_activity,
         quality.check_constraints,
         histories.write_daily_histories,
         histories.compact_warehouse,
@@ -109,6 +115,7 @@ JOBS = {
         trading.daily_sales,
         trading.source_share,
         trading.top_sales,
+        events.open_listings,
         trading.token_resales,
         trading.holder_concentration,
         trading.wallet_ledger,
@@ -132,6 +139,7 @@ JOBS = {
     ),
     "streams that follow a landing folder": (
         ingest.start_ingesting,
+        end_to_end.start_end_to_end,
         streamed_loads.start_loading,
         overview.start_overview,
         sales_periods.start_sales_periods,
@@ -139,6 +147,7 @@ JOBS = {
         sprees.start_buying_sprees,
     ),
     "stored rows replayed through a stream": (
+        end_to_end.stream_end_to_end,
         streamed_loads.stream_catalogue,
         streamed_loads.stream_discord,
         streamed_loads.stream_twitter,
