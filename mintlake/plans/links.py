@@ -163,11 +163,25 @@ def propose_links(nfts: DataFrame, links: DataFrame, network: Network) -> DataFr
     """The distinct pairs of an unlinked collection and an account linked under the same URL.
 
     Each URL is first reduced to its accounts, so collections are never paired with one another.
+    Only a symbol with several URLs can meet an account twice, so only its pairs are shuffled again.
     """
     members = _members(nfts, network).distinct()
-    accounts = members.join(links.distinct(), "nft_symbol").drop("nft_symbol").distinct()
-    unlinked = exclude_keys(members, links, "nft_symbol")
-    return join_in_blocks(accounts, unlinked, "url").drop("url").distinct()
+    url_counts = members.groupBy("nft_symbol").agg(F.count("*").alias("urls"))
+    accounts, unlinked = in_parallel(
+        nfts.sparkSession,
+        lambda: materialize(
+            members.join(links.distinct(), "nft_symbol").drop("nft_symbol").distinct()
+        ),
+        lambda: materialize(
+            lookup(members, exclude_keys(url_counts, links, "nft_symbol"), "nft_symbol", "inner")
+        ),
+    )
+
+    def pairs(collections: DataFrame) -> DataFrame:
+        return join_in_blocks(accounts, collections.drop("urls"), "url").drop("url")
+
+    single, several = pairs(unlinked.where("urls = 1")), unlinked.where("urls > 1")
+    return single if several.isEmpty() else single.union(pairs(several).distinct())
 
 
 def store_repaired_links(warehouse: Warehouse) -> DataFrame:

@@ -61,7 +61,8 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading venue's sales and share of the volume per week.
 
-    A null ``week`` or ``source`` marks a total; sales without a venue count as ``undefined``.
+    A null ``week`` or ``source`` marks a total; sales without a venue count as ``undefined``. A
+    sale whose time lies outside the calendar has no week, and counts in the totals over all weeks.
     """
     weekly = (
         read_sales(spark, data_dir, "blocktime")
@@ -74,10 +75,12 @@ def source_share(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.coalesce("buyer_referral", "seller_referral")).alias("referred_count"),
             total("price").alias("volume"),
         )
-        .where("week IS NOT NULL")
     )
     with_totals = materialize(
-        weekly.cube("week", "source").agg(*(F.sum(c).alias(c) for c in weekly.columns[2:]))
+        weekly.cube("week", "source")
+        .agg(*(F.sum(c).alias(c) for c in weekly.columns[2:]), F.grouping("week").alias("is_total"))
+        .where("week IS NOT NULL OR is_total = 1")
+        .drop("is_total")
     )
     whole = with_totals.where("source IS NULL").selectExpr("week", "volume AS whole")
     return lookup(with_totals, whole, "week", nulls_match=True).selectExpr(

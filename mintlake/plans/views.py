@@ -20,8 +20,11 @@ RETURN
     SELECT nft_id, discord
     FROM discord_eligible
     LEFT ANTI JOIN (
-        SELECT DISTINCT nft_symbol FROM discord_stats
-        WHERE created_at IS NULL OR created_at > as_of - INTERVAL 1 HOUR
+        SELECT DISTINCT nft_symbol FROM discord_stats_by_day
+        WHERE (created_at IS NULL OR created_at > as_of - INTERVAL 1 HOUR) AND (
+            day IS NULL
+            OR day >= date_from_unix_date(int(floor(unix_seconds(as_of - INTERVAL 1 HOUR) / 86400)))
+        )
     ) USING (nft_symbol)
 """
 
@@ -76,5 +79,5 @@ def run_sql(spark: SparkSession, data_dir: str, query: str, as_of: datetime = AS
 
 def _register_pending_function(spark: SparkSession, tables: Tables) -> None:
     worklists.eligible_discord(tables.read(NFTS)).createOrReplaceTempView("discord_eligible")
-    tables.read(DISCORD_STATS).createOrReplaceTempView(DISCORD_STATS.name)
+    tables.read_with_day(DISCORD_STATS).createOrReplaceTempView("discord_stats_by_day")
     spark.sql(_PENDING_FUNCTION)

@@ -4,9 +4,10 @@ from datetime import date
 
 from mintlake.networks import DISCORD
 from mintlake.plans import audience, links, quality, reports, trading, views, worklists
+from mintlake.plans.histories import write_daily_histories
 from mintlake.schemas import NFTS
 from mintlake.sources.tables import open_tables
-from tests.support import at, physical_plan, sale, second, values
+from tests.support import at, physical_plan, sale, second, spoil, values
 
 
 def collection(nft_id, symbol, **other):
@@ -152,3 +153,30 @@ def test_sql_function_reads_only_the_last_hour(spark, odd_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
     assert "GreaterThan(created_at," in physical_plan(views.discords_pending_update(spark, odd_dir))
+
+
+def test_sql_function_skips_the_older_days_of_a_warehouse(spark, export, out_dir):
+    times = {"old": at(days=-2), "fresh": at(minutes=-5), "untimed": None}
+    stored = export(
+        nfts=[collection(n, symbol) for n, symbol in enumerate(times)],
+        discord_stats=[{"nft_symbol": symbol, "created_at": time} for symbol, time in times.items()],
+    )
+    write_daily_histories(spark, stored, out_dir)
+    spoil(min(open_tables(spark, out_dir).folders(DISCORD.stats)))
+
+    pending = views.discords_pending_update(spark, out_dir)
+
+    assert "PartitionFilters: [(isnull(day" in physical_plan(pending)
+    assert values(pending, "nft_id") == [0]
+
+
+def test_sql_reports_count_repeated_rows(spark, export):
+    link = {"twitter_id": 1, "nft_symbol": "a"}
+    data_dir = export(nfts=[collection(1, "a"), collection(2, "b")], twitter_nfts=[link] * 3)
+
+    counts = dict(values(views.sql_reports(spark, data_dir), "name", "row_count"))
+
+    pairs = ("nfts", "discord_refresh_due", "twitter_refresh_due", "discords_pending_update")
+    expected = dict.fromkeys([*pairs, "shared_discord"], 2)
+    expected |= {"twitter_nfts": 3, "backfill_twitter_links": 1}
+    assert len(counts) == 18 and {name: n for name, n in counts.items() if n} == expected
