@@ -54,6 +54,17 @@ def block_day(seconds: Column) -> Column:
     return utc_day(block_timestamp(seconds))
 
 
+def midnights(first: Column, last: Column, margin: int = 0) -> Column:
+    """The epoch seconds at which the UTC days of a stretch of epoch seconds begin, as an array.
+
+    The stretch is widened by ``margin`` on both sides. All time outside the calendar is one day.
+    """
+    lowest, highest = F.lit(_CALENDAR[0] - 1), F.lit(_CALENDAR[1] + 1)
+    first, last = (F.least(F.greatest(end, lowest), highest) for end in (first, last))
+    first, last = first - margin, last + margin
+    return F.sequence(first - F.pmod(first, SECONDS_PER_DAY), last, F.lit(SECONDS_PER_DAY))
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date and time as a timestamp, in UTC if it names no zone; otherwise null.
 
