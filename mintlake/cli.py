@@ -45,7 +45,7 @@ _READERS = {
 
 _HELP = {
     "data_dir": "folder of tables to read: an export or a warehouse",
-    "out_dir": "warehouse to write to, which starts from --data-dir; for a fetch list, a new folder",
+    "out_dir": "warehouse to write to, starting from --data-dir; for a fetch list, a new folder",
     "records_dir": "Parquet file or folder with the curators' records",
     "landing_dir": "folder in which new files appear",
     "stages": f"the feeds to load, out of {', '.join(STAGES)}",

@@ -79,7 +79,9 @@ def recommend_collections(
     )
 
 
-def _with_tastes(purchases: DataFrame, wallets: DataFrame, collections: DataFrame) -> list[DataFrame]:
+def _with_tastes(
+    purchases: DataFrame, wallets: DataFrame, collections: DataFrame
+) -> list[DataFrame]:
     """Add how much each wallet ``likes`` each taste, and how well each collection ``suits`` it."""
     spark = purchases.sparkSession
     blocks = shuffle_partitions(spark)

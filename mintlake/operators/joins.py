@@ -50,14 +50,17 @@ def exclude_keys(rows: DataFrame, known: DataFrame, on: str | Sequence[str]) ->
     return lookup(rows, known.select(on).distinct(), on, "left_anti")
 
 
-def narrow_to_likely(rows: DataFrame, known: DataFrame, key: str, words: int = 1 << 21) -> DataFrame:
+def narrow_to_likely(
+    rows: DataFrame, known: DataFrame, key: str, words: int = 1 << 21
+) -> DataFrame:
     """Without a shuffle, drop most rows whose key is not in ``known``, and none whose key is.
 
     This is a Bloom filter in which a key sets four bits of one word. It has at most ``words`` rows
     however large ``known`` is, so it can be broadcast; more keys only let more rows through.
     """
     word = F.pmod(F.shiftright(F.xxhash64(key), 24), words)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {n} & 63))" for n in (0, 6, 12, 18)))
+    places = (f"int(xxhash64({key}) >> {shift} & 63)" for shift in (0, 6, 12, 18))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     bloom = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(bloom), is_set, "left_semi")

@@ -113,7 +113,10 @@ def _scan(
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
-        {n: c.aggregate(F.col(n)).over(whole if c.whole_key else earlier) for n, c in columns.items()}
+        {
+            name: running.aggregate(F.col(name)).over(whole if running.whole_key else earlier)
+            for name, running in columns.items()
+        }
     )
 
 

@@ -129,6 +129,6 @@ def _count(rows: Mapping[Table, DataFrame]) -> Counter[str]:
     return Counter(dict(union_all(names).groupBy("name").count().collect()) if names else {})
 
 
-def _log_rows(spark: SparkSession, day: date, added: Counter[str], sizes: Counter[str]) -> DataFrame:
+def _log_rows(spark: SparkSession, day: date, added: Counter, sizes: Counter) -> DataFrame:
     rows = (f"(DATE '{day}', '{t.name}', {added[t.name]}, {sizes[t.name]})" for t in STORED_TABLES)
     return spark.sql(f"VALUES {', '.join(rows)}").toDF(*LOAD_LOG.columns)

@@ -49,8 +49,8 @@ def approx_weekly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of sale prices per collection, and under a null symbol for the whole market.
 
-    Every quantile is a price that was paid. A sketch, which works on doubles, picks a pivot for each
-    quantile; a second pass finds the stored prices that round to it and takes the best placed.
+    Every quantile is a price that was paid. A sketch, which works on doubles, picks a pivot for
+    each; a second pass finds the stored prices that round to it and takes the best placed.
     """
     prices = read_sales(spark, data_dir, "price").selectExpr(
         "explode(array(nft_symbol, NULL)) AS nft_symbol", "price", "double(price) AS rounded"

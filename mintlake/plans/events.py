@@ -76,7 +76,8 @@ def open_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*TOKEN, "type", *_OFFER, *arrival)
     )
     newest_first = [F.bitwise_not("blocktime"), F.col("type") == LISTING, *arrival]
-    deciding = first_per_key(first_per_key(events, ["signature", "type"], arrival), TOKEN, newest_first)
+    counted = first_per_key(events, ["signature", "type"], arrival)
+    deciding = first_per_key(counted, TOKEN, newest_first)
     return deciding.where(F.col("type") == LISTING).select("nft_symbol", "token_mint", *_OFFER)
 
 

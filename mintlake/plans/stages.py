@@ -135,7 +135,7 @@ def pending_responses(
 
 
 def store_collections(warehouse: Warehouse, nfts: DataFrame) -> None:
-    """Write no more of the next catalogue than its columns ``is_changed`` and ``is_new`` call for."""
+    """Write as little of the next catalogue as its columns ``is_changed`` and ``is_new`` allow."""
     has_changed, has_new = nfts.selectExpr("bool_or(is_changed)", "bool_or(is_new)").first()
     if has_changed:
         warehouse.replace(NFTS, nfts)
@@ -145,7 +145,7 @@ def store_collections(warehouse: Warehouse, nfts: DataFrame) -> None:
 
 @dataclass
 class _Load:
-    """One load. All stages first work out their changes side by side, then all tables are written."""
+    """One load. The stages work out their changes side by side; then all tables are written."""
 
     warehouse: Warehouse
     responses: DataFrame
@@ -168,7 +168,8 @@ class _Load:
             "market": self._market,
             "activity": self._activity,
         }
-        work |= {s: partial(f, known) for s, f in per_collection.items() if s in self.changes.stages}
+        for stage in self.changes.stages & set(per_collection):
+            work[stage] = partial(per_collection[stage], known)
         results = dict(zip(work, in_parallel(self.warehouse.spark, *work.values())))
 
         if "catalogue" in results or "discord" in results:
@@ -187,7 +188,7 @@ class _Load:
         return merge.marked()
 
     def _flagged(self, nfts: DataFrame, failures: DataFrame) -> DataFrame:
-        """The flags go on the merged catalogue, so that they also reach the collections just added."""
+        """The flags go on the merged catalogue, so they also reach the collections just added."""
         is_changed = "is_changed OR NOT is_new AND NOT is_dead <=> discord_invalid"
         return flag_dead_invites(nfts, failures, self.forgiven, "is_dead").withColumns(
             {"is_changed": F.expr(is_changed), "discord_invalid": F.col("is_dead")}
@@ -203,7 +204,8 @@ class _Load:
     def _twitter(self, known: DataFrame) -> None:
         profiles, last_id = feeds.read_twitter_profiles(self.responses), self._last_id("twitter_id")
         accounts, links = map(self.warehouse.read, (TWITTER.accounts, TWITTER.links))
-        self._add_social(TWITTER, merge_twitter(profiles, known, accounts, links, [last_id]), last_id)
+        merge = merge_twitter(profiles, known, accounts, links, [last_id])
+        self._add_social(TWITTER, merge, last_id)
 
     def _market(self, known: DataFrame) -> None:
         observations = feeds.read_market_stats(self.responses)
@@ -221,7 +223,9 @@ class _Load:
         self._set_aside(merge.rejects)
         self._remember_id("activity_id", last_id, merge.added)
         self.changes.added[NFT_ACTIVITY] = merge.added
-        self.writes.append(partial(self.warehouse.amend, NFT_ACTIVITY, merge.seen_again, merge.added))
+        self.writes.append(
+            partial(self.warehouse.amend, NFT_ACTIVITY, merge.seen_again, merge.added)
+        )
 
     def _add_social(self, network: Network, merge: SocialMerge, last_id: int) -> None:
         self._set_aside(merge.rejects)
@@ -246,7 +250,8 @@ class _Load:
         """The highest id in any table, so that no new row inherits what a lost one left behind."""
         if column in self.warehouse.highest_ids:
             return self.warehouse.highest_ids[column]
-        return highest_id([self.warehouse.read(t) for t in STORED_TABLES if column in t.types], column)
+        holders = [self.warehouse.read(table) for table in STORED_TABLES if column in table.types]
+        return highest_id(holders, column)
 
     def _remember_id(self, column: str, *taken: DataFrame | int) -> None:
         self.writes.append(lambda: self.highest_ids.update({column: highest_id(taken, column)}))

@@ -100,7 +100,7 @@ def _read_piecemeal(text: Column, schema: str) -> Column:
     if not schema.startswith("array<"):
         whole = _unsealed(_read_sealed(text, "string"))
         return F.when(text.rlike(r"^\s*\{"), F.from_json(whole, schema))
-    # With its strings emptied, the text shows which elements are objects and not just look like one.
+    # With its strings emptied, the text tells objects from strings that look like them.
     shapes = F.from_json(F.regexp_replace(text, _STRING, '""'), "array<string>")
     element = schema.removeprefix("array<").removesuffix(">")
     return F.zip_with(
@@ -129,4 +129,5 @@ def _leaf(text: str, kind: str) -> str:
         return f"try_cast({text} AS {kind})"
     # A whole number may also be written as 12.0 or 1.2e1.
     number = f"try_cast({text} AS decimal(38,18))"
-    return f"coalesce(try_cast({text} AS {kind}), IF({number} % 1 = 0, try_cast({number} AS {kind}), NULL))"
+    whole = f"IF({number} % 1 = 0, try_cast({number} AS {kind}), NULL)"
+    return f"coalesce(try_cast({text} AS {kind}), {whole})"

@@ -54,11 +54,14 @@ def walk_pages(responses: DataFrame, max_offset: int = MAX_ACTIVITY_OFFSET) -> D
 
 
 def next_pages(responses: DataFrame, max_offset: int = MAX_ACTIVITY_OFFSET) -> DataFrame:
-    """The ``page_offset`` and ``page_limit`` to ask for next, for each request that has not ended."""
+    """The ``page_offset`` and ``page_limit`` to ask for next, for each open request."""
     return (
         _measure(responses, ANY_ARRAY, max_offset)
         .groupBy(*REQUEST)
-        .agg(F.count("stop_reason").alias("stops"), F.expr("max(struct(place, page_limit)) AS last"))
+        .agg(
+            F.expr("count(stop_reason) AS stops"),
+            F.expr("max(struct(place, page_limit)) AS last"),
+        )
         .where("stops = 0")
         .selectExpr(
             *REQUEST,

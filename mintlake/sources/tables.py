@@ -204,7 +204,7 @@ class Warehouse(Tables):
         in_parallel(self.spark, *(partial(self._copy, t) for t in tables if self._is_in_seed(t)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without touching the files that are there. A seed's history stays where it is."""
+        """Add rows without touching any file. The history in a seed is not even copied."""
         label = f"{_APPENDED}{self.author}."
         if table.dated_by:
             self._folders.setdefault(table.name, [_IN_SEED] if self._is_in_seed(table) else [])

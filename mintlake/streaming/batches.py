@@ -24,7 +24,7 @@ def follow_landing(
     apply: Callable[[Warehouse, Mapping[Table, DataFrame]], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` with the rows of the Parquet files that appear below ``<landing_dir>/<table>``.
+    """Call ``apply`` with the rows of new Parquet files below ``<landing_dir>/<table>``.
 
     Only the tables with new rows are passed. The stream itself reads no column and just tells which
     files are new, so a batch is never copied and each use of it reads only what it needs.
@@ -87,8 +87,8 @@ def keep_current[Batch](
             current.last_batches[name] = batch_id
             current.publish()
 
-    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
-    return with_trigger(writer.foreachBatch(on_batch), every).start()
+    writer = with_trigger(stream.writeStream.foreachBatch(on_batch), every)
+    return writer.start(checkpointLocation=f"{warehouse.path}/_checkpoints/{name}")
 
 
 def _as_plain_path(uri: str) -> str:

@@ -64,9 +64,11 @@ def stream_end_to_end(
     start = partial(start_end_to_end, warehouse)
     replay(spark, data_dir, warehouse.path, {RESPONSES: "run_id"}, start, batches)
     final = warehouse.reopen()
-    return union_all(
-        final.read(table).select(F.lit(name).alias("report"), "*") for name, table in REPORTS.items()
-    ).drop("priced_count")
+    reports = (
+        final.read(table).select(F.lit(name).alias("report"), "*")
+        for name, table in REPORTS.items()
+    )
+    return union_all(reports).drop("priced_count")
 
 
 def _report_history(warehouse: Warehouse) -> None:

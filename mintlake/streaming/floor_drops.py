@@ -42,7 +42,7 @@ CURRENT_FLOORS = Table(
     {"nft_symbol": "string", "created_at": "timestamp", "seq": "bigint", "floor_price": AMOUNT},
 )
 
-# The order of arrival. The state comes before every run, and a landed snapshot has no run of its own.
+# The order of arrival. The state comes first, and only snapshots from a load have a run.
 _ARRIVAL = ("is_new", "run_id", "seq")
 
 

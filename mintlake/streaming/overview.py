@@ -89,6 +89,7 @@ def _renew(warehouse: Warehouse, history: Table, snapshots: DataFrame) -> DataFr
     table, key = NEWEST[history], HISTORY_KEYS[history]
     stored, arrived = warehouse.read(table), table.conform(snapshots).where(f"{key} IS NOT NULL")
     order = [F.isnull("created_at"), "created_at", "run_id", "seq"]
-    renewed = materialize(last_per_key(keep_keys(stored, arrived, key).union(arrived), [key], order))
+    rivals = keep_keys(stored, arrived, key).union(arrived)
+    renewed = materialize(last_per_key(rivals, [key], order))
     warehouse.replace(table, lookup(stored, renewed.select(key), key, "left_anti").union(renewed))
     return renewed

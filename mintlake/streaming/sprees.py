@@ -116,7 +116,7 @@ def update_sprees(
 
 
 def _bursts(sales: DataFrame, gap_seconds: int) -> DataFrame:
-    """A wallet's purchases per slot of the clock as long as the gap; even a bot has one per slot."""
+    """A wallet's purchases summed per slot of the clock as long as the gap, which tames bots."""
     return (
         sales.selectExpr(*_KEY, "blocktime", "1L AS sale_count", "price AS spent")
         .groupBy(*_KEY, F.expr(f"blocktime DIV {gap_seconds + 1}"), F.col("blocktime") < 0)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from mintlake.plans import audience, graphs, links
-from tests.support import at, physical_plan, rows_of, values
+from tests.support import at, physical_plan, rows_of
 
 
 def followers(seq, hours, count=None, account=1):
@@ -31,7 +31,7 @@ def test_audience_growth(spark, export):
             *(followers(3, 0, 10), followers(1, 12, 99), followers(2, 12, 40)),
             *(followers(4, 0, 5, account=2), followers(5, None, 7, account=2)),
         ],
-        discord_stats=[{"discord_id": 1, "approximate_member_count": 3, "created_at": at(), "seq": 6}],
+        discord_stats=[{"discord_id": 1, "approximate_member_count": 3, "created_at": at()}],
     )
     assert rows_of(audience.audience_growth(spark, data_dir)) == [
         ("discord", 1, at(), 3, at(), 3, 0, None),
@@ -43,7 +43,8 @@ def test_audience_growth(spark, export):
 def test_gap_of_exactly_three_hours_is_not_late(spark, export):
     hours = [12, 0, 3, 3, 7.5, None]
     rows = [followers(seq, hour) for seq, hour in enumerate(hours)]
-    data_dir = export(twitter_stats=[*rows, followers(8, 0, account=2), followers(9, None, account=3)])
+    rows += [followers(8, 0, account=2), followers(9, None, account=3)]
+    data_dir = export(twitter_stats=rows)
 
     assert rows_of(audience.refresh_gaps(spark, data_dir)) == [
         ("twitter", 1, 4, 2, 4.5, at(hours=3)),
@@ -54,7 +55,10 @@ def test_gap_of_exactly_three_hours_is_not_late(spark, export):
 def test_last_refresh(spark, export):
     data_dir = export(
         nfts=collections("twitter", ("a", None)),
-        nft_market=[{"nft_symbol": "a", "seq": 1}, {"nft_symbol": "a", "seq": 2, "created_at": at()}],
+        nft_market=[
+            {"nft_symbol": "a", "seq": 1},
+            {"nft_symbol": "a", "seq": 2, "created_at": at()},
+        ],
         twitter=owned("twitter", (1, "a"), (2, "a")),
         twitter_nfts=owned("twitter", (3, "a")),
         twitter_stats=[followers(n, n, account=n) for n in (1, 1, 2, 3)],
@@ -77,7 +81,8 @@ def test_correlation_shares_ranks_among_ties(spark, export):
             for n, (_, listed) in figures.items()
         ],
     )
-    result = {row[:2]: row[2:] for row in rows_of(audience.audience_market_correlation(spark, data_dir))}
+    correlations = rows_of(audience.audience_market_correlation(spark, data_dir))
+    result = {row[:2]: row[2:] for row in correlations}
 
     # The decimal logarithms are 0 1 1 3 and 0 2 1 3; the ranks are 1 2.5 2.5 4 and 1 3 2 4.
     expected = (4, 4.5 / (4.75 * 5) ** 0.5, 4.5 / (4.5 * 5) ** 0.5)
@@ -96,7 +101,7 @@ def test_umbrella_follows_urls_and_links_but_not_placeholders(spark, export):
         discord_nfts=owned("discord", (1, "3"), (1, "6"), (1, "lost"), (2, "lost"), (2, "4")),
         twitter_nfts=owned("twitter", (1, "5")),
     )
-    groups = values(graphs.umbrella_groups(spark, data_dir), "nft_id", "umbrella_id", "umbrella_size")
+    groups = rows_of(graphs.umbrella_groups(spark, data_dir).drop("nft_symbol"))
 
     assert groups == [(1, 1, 4), (2, 1, 4), (3, 1, 4), (4, 4, 1), (5, 5, 1), (6, 1, 4)]
 

@@ -62,7 +62,7 @@ def test_listing_is_open_until_an_event_in_its_second_or_later(spark, export):
     ]
 
 
-def test_curated_values_are_stored_on_insert_and_a_match_only_fills(spark, export, out_dir, tmp_path):
+def test_curated_values_are_inserted_and_a_match_only_fills(spark, export, out_dir, tmp_path):
     curated = {"code": "c", "has_issue": True, "notes": "n", "chain": "x", "has_staking": True}
     curated |= {"has_token": False, "is_doxxed": True}
     given = [
@@ -76,8 +76,9 @@ def test_curated_values_are_stored_on_insert_and_a_match_only_fills(spark, expor
     ]
     blank = dict.fromkeys([*CURATED_RECORDS.columns, "website"])
     records = [
-        blank | curated | {"seq": 10 * n, "nft_symbol": s, "name": name, "mint_marketplace_id": m} | more
-        for n, (s, name, m, more) in enumerate(given)
+        {**blank, **curated, **more, "seq": 10 * n}
+        | {"nft_symbol": symbol, "name": name, "mint_marketplace_id": marketplace}
+        for n, (symbol, name, marketplace, more) in enumerate(given)
     ]
     pq.write_table(pa.Table.from_pylist(records[::-1]), tmp_path / "records.parquet")
     data_dir = export(nfts=collections("a"), marketplaces=[{"marketplace_id": 1}])

@@ -84,15 +84,16 @@ def test_leaves_are_read_by_one_rule(spark, sibling, partial_results):
     }
     fields = "amount: decimal(28,9), flag: boolean, count: bigint, text: string, n: int"
     schema = f"array<struct<{fields}, inner: struct<n: int>>>"
+    texts = {leaf: f"[{{{leaf}{sibling}}}]" for leaf in leaves}
 
-    read = documents(spark, [f"[{{{leaf}{sibling}}}]" for leaf in leaves], schema)
+    read = documents(spark, texts.values(), schema)
 
-    assert {leaf: read[f"[{{{leaf}{sibling}}}]"][0][leaf.split('"')[1]] for leaf in leaves} == leaves
+    assert {leaf: read[text][0][leaf.split('"')[1]] for leaf, text in texts.items()} == leaves
 
 
 def test_repeated_key_beside_a_mistyped_field_is_no_bad_body(spark, export):
     body = '{"type": "x", "guild": {"id": "1", "id": "2", "nsfw_level": []}}'
-    drop = '[{"links": {"twitter": "a", "twitter": "b"}, "assets": "{\\"profileImage\\": \\"i\\"}"}]'
+    drop = r'[{"links": {"twitter": "a", "twitter": "b"}, "assets": "{\"profileImage\": 1}"}]'
     data_dir = export(responses=[response(1, "discord", body), response(2, "drops", drop)])
 
     assert values(previews.discord_invites(spark, data_dir), "guild_id", "reason") == [(2, None)]
@@ -108,8 +109,9 @@ def test_filters_do_not_cause_a_body_to_be_parsed_twice(spark, odd_dir):
     usable = observations.where("reason IS NULL AND floor_price > 0")
 
     # The other uses of ``from_json`` are the second attempt at a body that the first gave up on.
-    assert physical_plan(usable).count("from_json(StructField(sealed,MapType(StringType,Struct") == 1
-    assert physical_plan(usable).count("from_json(") == physical_plan(observations).count("from_json(")
+    plan = physical_plan(usable)
+    assert plan.count("from_json(StructField(sealed,MapType(StringType,Struct") == 1
+    assert plan.count("from_json(") == physical_plan(observations).count("from_json(")
 
 
 def test_what_ends_a_request(spark, export):

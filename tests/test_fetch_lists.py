@@ -53,10 +53,11 @@ def test_only_open_requests_get_a_next_page(spark, export):
     ]
     data_dir = export(responses=[*landed, response(99, "collections", [{}] * 200)])
 
+    base = f"{SHOP}/v2/collections"
     assert rows_of(worklists.next_page_fetch_list(spark, data_dir)) == [
-        (1, "activity", "last", 10_000, 2, f"{SHOP}/v2/collections/last/activities?offset=10000&limit=2"),
-        (1, "activity", "open", 8, 2, f"{SHOP}/v2/collections/open/activities?offset=8&limit=2"),
-        (1, "collections", None, 200, 200, f"{SHOP}/v2/collections?offset=200&limit=200"),
+        (1, "activity", "last", 10_000, 2, f"{base}/last/activities?offset=10000&limit=2"),
+        (1, "activity", "open", 8, 2, f"{base}/open/activities?offset=8&limit=2"),
+        (1, "collections", None, 200, 200, f"{base}?offset=200&limit=200"),
     ]
     shallow = worklists.next_page_fetch_list(spark, data_dir, max_offset=8)
     assert values(shallow, "page_offset") == [8, 200]

@@ -71,7 +71,7 @@ def test_running_aggregates(spark, skewed, hot_keys):
 
 @pytest.mark.parametrize("kind", ["decimal(28,9)", "decimal(12,9)", "decimal(38,9)"])
 def test_slices_change_neither_type_nor_last_digit_of_a_sum(spark, skewed, kind):
-    amounts = [(key, turn, value and Decimal(value).scaleb(-9) or None) for key, turn, value in skewed]
+    amounts = [(key, turn, Decimal(value or 0).scaleb(-9)) for key, turn, value in skewed]
     rows = spark.createDataFrame(amounts, f"key string, turn long, value {kind}")
     columns = {"sum": sum_before(F.col("value")), "all": sum_of_key(F.col("value"))}
 

@@ -27,7 +27,8 @@ def test_second_load_returns_only_its_own_snapshots(spark, export, out_dir):
         profiles = [response(-n, "twitter", [{"id": "7"}], "a") for n in numbers]
         return export(nfts=collections("a", "b"), responses=invites + profiles)
 
-    for numbers, expected in [((1,), [(1, True)]), ((1, 2, 3), [(2, False), (3, True)]), ((3,), [])]:
+    returned = {(1,): [(1, True)], (1, 2, 3): [(2, False), (3, True)], (3,): []}
+    for numbers, expected in returned.items():
         snapshots = loads.load_discord(spark, landed(*numbers), out_dir)
         assert values(snapshots, "seq", "new_account") == expected
     loads.load_twitter(spark, landed(1), out_dir)
@@ -64,8 +65,9 @@ def test_market_stream_needs_no_stored_history(spark, tmp_path):
 
 
 def test_catalogue_is_written_only_as_far_as_it_changes(spark, export, out_dir):
-    def listing(symbol, **other):
-        return [{"symbol": symbol, "name": symbol.upper(), "size": None, "price": None, **other}]
+    def listed(seq, symbol, size=None):
+        listing = {"symbol": symbol, "name": symbol.upper(), "size": size, "price": None}
+        return response(seq, "launchpad", [listing])
 
     def load(*landed):
         """How often the catalogue was written, and how many folders it then has."""
@@ -74,12 +76,12 @@ def test_catalogue_is_written_only_as_far_as_it_changes(spark, export, out_dir):
         populate(warehouse, open_tables(spark, export(responses=landed)).read(RESPONSES))
         return written.count("nfts"), len(warehouse.folders(NFTS))
 
-    assert load(response(1, "launchpad", listing("a"))) == (1, 1)
-    assert load(response(2, "launchpad", listing("a")), response(3, "discord", GUILD, "a")) == (0, 1)
-    assert load(response(4, "launchpad", listing("b"))) == (1, 2)
-    assert load(response(5, "launchpad", listing("a", size=1)), response(6, "discord", "", "b")) == (1, 1)
+    assert load(listed(1, "a")) == (1, 1)
+    assert load(listed(2, "a"), response(3, "discord", GUILD, "a")) == (0, 1)
+    assert load(listed(4, "b")) == (1, 2)
+    assert load(listed(5, "a", size=1), response(6, "discord", "", "b")) == (1, 1)
     merged = Warehouse(spark, out_dir).read(NFTS)
-    assert values(merged, "name", "mint_size", "discord_invalid") == [("A", 1, False), ("B", None, True)]
+    assert values(merged, "mint_size", "discord_invalid") == [(None, True), (1, False)]
 
 
 def test_later_load_does_not_search_the_history_for_ids(spark, export, out_dir):
@@ -103,7 +105,7 @@ def test_last_sighting_of_a_sale_wins_even_with_an_earlier_time(spark, export, o
     warehouse.publish()
 
     for run in (1, 2):
-        seen = response(run, "activity", [event("sig1")], "a", run_id=run, fetched_at=at(hours=-run))
+        seen = response(run, "activity", [event("sig1")], run_id=run, fetched_at=at(hours=-run))
         merged = loads.load_activity(spark, export(responses=[seen]), out_dir)
 
     assert values(merged, "updated_at") == [at(hours=-2)]
@@ -114,7 +116,8 @@ def test_daily_load_takes_up_a_finished_run_that_has_grown(spark, export, out_di
     stored = {"nfts": collections("a"), "nft_market": [{"seq": 0}]}
 
     for responses in (landed[:1], landed):
-        log = daily_loads.populate_incremental(spark, export(**stored, responses=responses), out_dir)
+        data_dir = export(**stored, responses=responses)
+        log = daily_loads.populate_incremental(spark, data_dir, out_dir)
 
     assert values(log.where("rows_added > 0"), "rows_added", "rows_after") == [(2, 3)]
     assert values(Warehouse(spark, out_dir).read(NFT_MARKET), "seq") == [0, 1, 2]

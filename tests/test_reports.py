@@ -159,7 +159,7 @@ def test_sql_function_skips_the_older_days_of_a_warehouse(spark, export, out_dir
     times = {"old": at(days=-2), "fresh": at(minutes=-5), "untimed": None}
     stored = export(
         nfts=[collection(n, symbol) for n, symbol in enumerate(times)],
-        discord_stats=[{"nft_symbol": symbol, "created_at": time} for symbol, time in times.items()],
+        discord_stats=[{"nft_symbol": name, "created_at": time} for name, time in times.items()],
     )
     write_daily_histories(spark, stored, out_dir)
     spoil(min(open_tables(spark, out_dir).folders(DISCORD.stats)))

@@ -197,7 +197,8 @@ def test_sale_outside_the_calendar_is_set_aside(spark, out_dir, land):
 def test_small_batch_leaves_other_days_unread(spark, out_dir, land, start, tables):
     warehouse = Warehouse(spark, out_dir)
     recent = [sale(n, blocktime=second(seconds=n)) for n in (-2, -1, 0, 1)]
-    start(warehouse, land(NFT_ACTIVITY, [sale(7), sale(8), sale(9), *recent[:3]])).awaitTermination()
+    old = [sale(7), sale(8), sale(9)]
+    start(warehouse, land(NFT_ACTIVITY, old + recent[:3])).awaitTermination()
     for table in tables:
         spoil(*(f for f in warehouse.reopen().folders(table) if f[-10:] < "2024-01-25"))
 
@@ -211,10 +212,17 @@ def test_small_batch_leaves_other_days_unread(spark, out_dir, land, start, table
     [
         (overview.start_overview, overview.NEWEST, overview.OVERVIEW, "collection_overview"),
         (sprees.start_buying_sprees, [NFT_ACTIVITY], sprees.SPREES, "buying_sprees"),
-        (sales_periods.start_sales_periods, [NFT_ACTIVITY], sales_periods.SALES_PERIODS, "sales_periods"),
+        (
+            sales_periods.start_sales_periods,
+            [NFT_ACTIVITY],
+            sales_periods.SALES_PERIODS,
+            "sales_periods",
+        ),
     ],
 )
-def test_rows_may_land_in_any_order(spark, odd_dir, out_dir, land, start, sources, table, statement):
+def test_rows_may_land_in_any_order(
+    spark, odd_dir, out_dir, land, start, sources, table, statement
+):
     warehouse, stored = Warehouse(spark, out_dir, odd_dir), read_export(odd_dir)
     for rows in stored.values():
         Random(1).shuffle(rows)
@@ -252,7 +260,7 @@ def test_end_to_end_equals_loading_run_by_run_and_then_reporting(spark, odd_dir,
         for report, statement in zip(end_to_end.REPORTS, statements)
         for row in as_dicts(run_sql(definition(statement), final_dir))
     ]
-    assert_same_rows(result, [{**row, "seq": row["seq"] and row["seq"] % later} for row in expected])
+    assert_same_rows(result, [{**r, "seq": r["seq"] and r["seq"] % later} for r in expected])
 
 
 def test_landed_responses_reach_the_overview_and_raise_an_alert(spark, export, out_dir, land):
