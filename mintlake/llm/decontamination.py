@@ -90,9 +90,9 @@ def match_templates(
     equal values are still equal and different names still different. It ``is_leak`` if it is
     consistent or any of its windows is unchanged.
 
-    A window that many items share is kept for the least ``item_id`` only, so a stock phrase is never
-    paired with all of them. The windows are broadcast if they take at most ``broadcast_bytes``, and
-    shuffled otherwise.
+    A window that many items share is kept for the least ``item_id`` only, so a stock phrase is
+    never paired with all of them. The windows are broadcast if they take at most
+    ``broadcast_bytes``, and shuffled otherwise.
     """
     known = materialize(_benchmark_windows(benchmark, window, min_tokens))
     row_bytes = F.octet_length(F.array_join("item_words", "")) + 32 * F.col("width") + 96

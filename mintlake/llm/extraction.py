@@ -162,10 +162,11 @@ def _deal_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Send a page to the shard that its content picks, so that copies meet, but once per batch."""
     for batch in batches:
         dealt = {}
-        for host, n_shards, html in zip(batch["host"], batch["n_shards"].to_pylist(), batch["html"]):
+        hosts, shard_counts = batch["host"].to_pylist(), batch["n_shards"].to_pylist()
+        for host, n_shards, html in zip(hosts, shard_counts, batch["html"]):
             if stream := _stream(read_page(html.as_py()).blocks):
                 shard = zlib.crc32(stream) % n_shards
-                dealt[host.as_py(), shard, n_shards, zlib.compress(stream, 1)] = None
+                dealt[host, shard, n_shards, zlib.compress(stream, 1)] = None
         if dealt:
             yield pa.record_batch(list(zip(*dealt)), _STREAMS)
 

@@ -96,9 +96,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated ``score`` and ``rejected``, from each whole ``text`` alone.
 
     They replace columns of the same names. A rejected row still names its likeliest language. A
-    text that is null or has no letter is ``und`` with a score of zero, as is every text if the model
-    knows no language. Of languages that tie, the first in the alphabet wins, so repeated rows get
-    the same result. The model's size is fixed by its settings; it is broadcast.
+    text that is null or has no letter is ``und`` with a score of zero, as is every text if the
+    model knows no language. Of languages that tie, the first in the alphabet wins, so repeated rows
+    get the same result. The model's size is fixed by its settings; it is broadcast.
     """
     fields = docs.sparkSession.sparkContext.broadcast(vars(model))
     predict = per_text(lambda text: LanguageModel(**fields.value).predict(text), _PREDICTION)
@@ -151,7 +151,9 @@ def _subwords(text: str, buckets: int) -> Iterator[np.ndarray]:
         yield np.concatenate(found, dtype=np.int64) * buckets >> 32
 
 
-def _fit(languages: list[str], examples: list[tuple[str, int]], training: Training) -> LanguageModel:
+def _fit(
+    languages: list[str], examples: list[tuple[str, int]], training: Training
+) -> LanguageModel:
     random = np.random.default_rng(training.seed)
     # Embeddings start at zero, so subwords that were never seen speak for no language.
     embeddings = np.zeros((training.buckets, training.dimensions), np.float32)

@@ -81,7 +81,8 @@ def sum_of_squares(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
 
 def _pack(shard: pa.Table, capacity: int) -> pa.Table:
     """Pack a shard whose ``sequence_id`` is the first that it may use."""
-    shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    ties = [("doc_id", "ascending"), ("piece", "ascending")]
+    shard = shard.sort_by([("length", "descending"), *ties])
     lengths = shard["length"].fill_null(0).to_pylist()
     if lengths[0] > capacity or lengths[-1] < 1:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")

@@ -94,7 +94,8 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's credentials as ``kind:start:end``; the strong ones counted and digested."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def counted(kind: str) -> Column:
         return _count(F.filter("spans", lambda span: span.kind == kind)).alias(f"n_{kind}")

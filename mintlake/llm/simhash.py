@@ -54,8 +54,7 @@ def group_near_duplicates(
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
 
     components = connected_components(link_fingerprints(distinct, radius, shard_size))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    labelled = linked.select(
+    labelled = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))

@@ -50,7 +50,7 @@ def tokenize_into_pieces(
     max_length: int = SEQUENCE_LENGTH,
     end_id: int = 0,
 ) -> DataFrame:
-    """Turn each ``text`` into token ids followed by ``end_id``, in pieces of ``max_length`` at most.
+    """Turn each ``text`` into token ids and then ``end_id``, in pieces of ``max_length`` at most.
 
     Only longer documents are cut, and all their pieces but the first are full. Returns ``doc_id``,
     ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids`` (little-endian
@@ -110,7 +110,7 @@ class _Encoder:
         return ids.view(_ID), id_offsets[np.searchsorted(borders, offsets)] // _ID.itemsize
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word. The words met first are remembered; the common ones are among them."""
+        """The ids of each word. Those met first, which include the common ones, are remembered."""
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)

@@ -153,7 +153,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    batches: Iterator[pa.RecordBatch], folder: str, date: str
+) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
     system, directory = FileSystem.from_uri(quote(folder, safe="/:@"))
@@ -168,7 +170,12 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> It
 
 
 def _encode_page(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: dict | None,
 ) -> bytes:
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,

@@ -14,7 +14,8 @@ RANDOM_KEY = "MadeUp0ForThis1Test2Only3xYz/abc+DEF45ghi"
 
 
 def strong_spans(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?i){assignment}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     kinds.append(("hex", "[0-9a-f]+", 0, 32))
     return sorted(
@@ -33,8 +34,8 @@ def reported(spark, *texts, **options):
 
 def test_strong_spans_equal_their_definition(spark, tmp_path):
     random = Random(1)
-    bits = ["token", "API_KEY", "secret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "A1B2C3", "0f" * 8]
-    bits += ["to\N{KELVIN SIGN}en", "user=ann", "host=db.example"]
+    bits = ["token", "API_KEY", "secret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "A1B2C3"]
+    bits += ["0f" * 8, "to\N{KELVIN SIGN}en", "user=ann", "host=db.example"]
     texts = ["".join(random.choices(bits, k=60)) for _ in range(500)] + ODD_TEXTS
     texts += ["token=secret: abcdefghij", f"{ACCESS_KEY} " * 5_000]
     texts += [text for (text,) in sample_rows("documents", "text")]
@@ -53,7 +54,8 @@ def test_strong_spans_equal_their_definition(spark, tmp_path):
 
 def test_weak_parts_need_a_complement(spark):
     alone = ["pwd=tulip", "user=ann host=db.example", RANDOM_KEY, "see https://docs.example/a"]
-    together = ["user=ann pwd=tulip", f"{ACCESS_KEY} {RANDOM_KEY}", "pg://ann:tulip@db.example:5432/x"]
+    together = ["user=ann pwd=tulip", f"{ACCESS_KEY} {RANDOM_KEY}"]
+    together.append("pg://ann:tulip@db.example:5432/x")
 
     assert reported(spark, *alone, *together) == [
         *[[]] * len(alone),

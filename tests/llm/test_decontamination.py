@@ -69,8 +69,9 @@ def test_short_items_and_runs_of_placeholders(spark):
 def test_stock_phrase_is_matched_once_and_without_python(spark):
     phrase = "read the passage below with great care and then pick the best answer"
     items = [(n, f"{phrase} {prose(Random(n), 12)}") for n in range(50)]
+    docs = frame(spark, [(1, f"now {phrase}")])
 
-    matches = match_templates(frame(spark, [(1, f"now {phrase}")]), frame(spark, items, "benchmark"))
+    matches = match_templates(docs, frame(spark, items, "benchmark"))
 
     assert values(as_dicts(matches), "item_id", "start", "end", "n_windows") == [(0, 1, 14, 4)]
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(matches))

@@ -35,7 +35,8 @@ def without_repeats(rows, width, counts_own):
         for start, window, place in windows(doc_id, items):
             if earliest[window] < place:
                 is_removed[start : start + width] = [True] * width
-        runs = [list(run) for gone, run in groupby(range(len(items)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(items)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = [item for item, gone in zip(items, is_removed) if not gone]
         yield doc_id, len(items), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -96,9 +97,10 @@ def test_copy_of_a_very_long_text_goes_entirely(spark):
 
 
 def test_window_report_on_the_sample(spark):
+    rows = sample_rows("documents", "doc_id", "text")
     expected = [
         (doc_id, n_words, n_words - len(words(kept)), sha256(kept.encode()).hexdigest())
-        for doc_id, n_words, _, kept in expected_words(sample_rows("documents", "doc_id", "text"), 13)
+        for doc_id, n_words, _, kept in expected_words(rows, 13)
     ]
     result = repeated_windows(spark, sample_dir("sf0.01"))
 

@@ -56,8 +56,9 @@ def test_template_is_found_by_repetition_alone(spark, shard_pages):
 
 
 def test_declared_article_loses_only_what_nearly_all_pages_have(spark):
-    quoted = prose(Random(100), 20)
-    articles = [[prose(Random(n), 20), *[quoted] * (n % 2), prose(Random(-n), 9)] for n in range(10)]
+    random = Random(3)
+    quoted = prose(random, 20)
+    articles = [[prose(random, 20), *[quoted] * (n % 2), prose(random, 9)] for n in range(10)]
     rows = [
         (n, "//a.example", f"<article><p>{'<p>'.join(article)}<p>{NOTICE}</article>")
         for n, article in enumerate(articles)

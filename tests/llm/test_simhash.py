@@ -40,8 +40,8 @@ def clustered(random, n_prints):
     """Distinct signed fingerprints, most of them a few bits from an earlier one."""
     prints = [random.getrandbits(64) for _ in range(20)] + [0, 2**64 - 1]
     while len(prints) < n_prints:
-        flips = random.sample(range(64), random.randint(1, 5))
-        prints.append(random.choice([prints[0], random.choice(prints)]) ^ sum(1 << f for f in flips))
+        flips = sum(1 << bit for bit in random.sample(range(64), random.randint(1, 5)))
+        prints.append(random.choice([prints[0], random.choice(prints)]) ^ flips)
     return np.unique(np.array(prints, np.uint64)).view(np.int64)
 
 
