@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mintlake.llm.arrays import offsets_of
 from mintlake.llm.tokens import SEQUENCE_LENGTH
 from mintlake.scratch import materialize
 
@@ -21,7 +25,7 @@ def pack_pieces(
     is an error. Further columns are carried along, except that the two new ones replace theirs.
 
     The pieces are dealt evenly into shards of about ``shard_size``, which bounds a task's memory,
-    and each shard is packed from its longest piece to its shortest. Ties are taken in the order of
+    and each shard is packed by :func:`fill_bins`. Pieces of equal length are taken in the order of
     ``doc_id`` and ``piece``, nulls last. Repeated rows are packed as separate pieces.
     """
     # The stored row numbers spread even identical rows, and stay the same if a task is run again.
@@ -52,8 +56,34 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
-    """Place each length in turn, and return the number of its bin and its offset there.
+def fill_bins(lengths: list[int], capacity: int, passes: int = 9) -> list[list[int]]:
+    """The indexes of the items in each bin, by repeated passes of :func:`sum_of_squares`.
+
+    The rule keeps many different gaps open for items that may yet come, which is waste at the end
+    of a list. So the bins that did not become exactly full are emptied and packed again, in turn
+    longest first and in a fixed random order. The pass that ends with the fewest bins counts.
+    """
+    random, loose = Random(0), list(range(len(lengths)))
+    full, best = [], [[item] for item in loose]
+    for attempt in range(passes):
+        if attempt % 2:
+            random.shuffle(loose)
+        else:
+            loose.sort(key=lambda item: (-lengths[item], item))
+        bins = defaultdict(list)
+        for item, number in zip(loose, sum_of_squares([lengths[i] for i in loose], capacity)):
+            bins[number].append(item)
+        best, loose = min(best, [*full, *bins.values()], key=len), []
+        for items in bins.values():
+            if sum(lengths[item] for item in items) == capacity:
+                full.append(items)
+            else:
+                loose += items
+    return best
+
+
+def sum_of_squares(lengths: list[int], capacity: int) -> list[int]:
+    """Place each length in turn, and return the number of its bin.
 
     With ``N(g)`` open bins that have a gap of ``g`` left, an item goes where the sum of all
     ``N(g)`` squared becomes smallest (Csirik and others, 2006). Of equally good places it takes the
@@ -72,7 +102,7 @@ def sum_of_squares(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
         else:
             number = open_bins[gap].pop()
         open_bins[rest].append(number)
-        places.append((number, capacity - gap))
+        places.append(number)
         for changed in {gap, rest} - {0, capacity}:
             count = len(open_bins[changed])
             arriving[changed], leaving[changed] = 2 * count + 1, 1 - 2 * count if count else np.inf
@@ -81,14 +111,18 @@ def sum_of_squares(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
 
 def _pack(shard: pa.Table, capacity: int) -> pa.Table:
     """Pack a shard whose ``sequence_id`` is the first that it may use."""
-    ties = [("doc_id", "ascending"), ("piece", "ascending")]
-    shard = shard.sort_by([("length", "descending"), *ties])
-    lengths = shard["length"].fill_null(0).to_pylist()
-    if lengths[0] > capacity or lengths[-1] < 1:
+    shard = shard.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+    lengths = shard["length"].fill_null(0).to_numpy()
+    if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    bins, offsets = np.array(sum_of_squares(lengths, capacity)).T
+    bins = fill_bins(lengths.tolist(), capacity)
+    items, sizes = np.concatenate(bins), list(map(len, bins))
+    starts = offsets_of(lengths[items])[:-1]
+    sequence_ids = shard["sequence_id"].to_numpy() + np.repeat(np.arange(len(bins)), sizes)
+    offsets = starts - np.repeat(starts[offsets_of(sizes)[:-1]], sizes)
     return (
-        shard.drop_columns("sequence_id")
-        .append_column("sequence_id", pa.array(shard["sequence_id"].to_numpy() + bins))
+        shard.take(items)
+        .drop_columns("sequence_id")
+        .append_column("sequence_id", pa.array(sequence_ids))
         .append_column("offset", pa.array(offsets))
     )

@@ -63,7 +63,7 @@ def test_sample_is_packed_close_to_the_least_possible(spark):
     assert values(packed, *PIECE, "ids_crc32") == in_order((*p, crc32(i)) for *p, i in expected)
     filled = fill_of_sequences(packed)
     assert max(filled) <= 2_048
-    assert len(filled) < 1.02 * sum(filled) / 2_048
+    assert len(filled) < 1.01 * sum(filled) / 2_048
 
 
 def test_every_placement_makes_the_sum_of_squares_least():
@@ -74,12 +74,11 @@ def test_every_placement_makes_the_sum_of_squares_least():
         after = [gap - length * (number == chosen) for number, gap in enumerate([*gaps, capacity])]
         return sum(count**2 for gap, count in Counter(after).items() if 0 < gap < capacity)
 
-    for length, (chosen, offset) in zip(lengths, sum_of_squares(lengths, capacity)):
+    for length, chosen in zip(lengths, sum_of_squares(lengths, capacity)):
         fitting = [number for number, gap in enumerate([*gaps, capacity]) if gap >= length]
         assert chosen in fitting
         assert squares_after(chosen, length) == min(squares_after(n, length) for n in fitting)
         gaps += [capacity] * (chosen == len(gaps))
-        assert offset == capacity - gaps[chosen]
         gaps[chosen] -= length
 
 
