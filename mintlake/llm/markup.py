@@ -40,6 +40,7 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_WORD = re.compile(r"\w")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 
@@ -61,16 +62,27 @@ def read_page(html: str) -> Page:
     """The visible blocks in page order, decoded and with white space collapsed.
 
     What the markup declares as furniture or hides is left out. If it declares an article, or else a
-    main part, so is everything outside that. Stray and missing end tags are tolerated.
+    main part, so is everything outside that; if it declares neither, so are the blocks that only
+    hold links. Stray and missing end tags are tolerated.
     """
     stack, n_open = [_Element("", False, 0)], Counter()
     blocks: list[list[str]] = [[], [], []]
     pieces: list[str] = []
+    unlinked: list[str] = []
+
+    def add_text(source: str) -> None:
+        if not stack[-1].is_furniture:
+            pieces.append(unescape(source))
+            if not n_open["a"]:
+                unlinked.append(pieces[-1])
 
     def end_block() -> None:
-        if words := "".join(pieces).split():
-            blocks[stack[-1].standing].append(" ".join(words))
+        words, standing = "".join(pieces).split(), stack[-1].standing
+        is_menu = len(unlinked) < len(pieces) and not any(map(_WORD.search, unlinked))
+        if words and (standing or not is_menu):
+            blocks[standing].append(" ".join(words))
         pieces.clear()
+        unlinked.clear()
 
     def close(name: str) -> None:
         still_open = n_open[name] - 1
@@ -79,8 +91,8 @@ def read_page(html: str) -> Page:
 
     position = 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > position and not stack[-1].is_furniture:
-            pieces.append(unescape(html[position : markup.start()]))
+        if markup.start() > position:
+            add_text(html[position : markup.start()])
         position = markup.end()
         if not markup[3]:
             continue
@@ -96,18 +108,22 @@ def read_page(html: str) -> Page:
                 close(name)
             stack.append(_open_element(name, attributes, stack[-1]))
             n_open[name] += 1
-    if not stack[-1].is_furniture:
-        pieces.append(unescape(html[position:]))
+    add_text(html[position:])
     end_block()
     declared = blocks[2] or blocks[1]
     return Page(declared or blocks[0], bool(declared))
 
 
 def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
-    # An article's own header holds its title.
-    is_furniture = name in _FURNITURE_TAGS and not (name == "header" and parent.standing == 2)
-    standing = 2 if name == "article" else int(name == "main")
-    if attributes and not parent.is_furniture and name not in ("html", "body", "main"):
+    if name == "main":
+        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+        return _Element(name, False, max(1, parent.standing))
+    is_furniture = name in _FURNITURE_TAGS
+    if parent.standing == 2 and name in ("header", "article"):
+        # Inside an article, a header holds its title and another article is a comment on it.
+        is_furniture = name == "article"
+    standing = 2 * (name == "article")
+    if attributes and not parent.is_furniture and name not in ("html", "body"):
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
         labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
         words = re.findall("[a-z]+", _DESCRIBES_LAYOUT.sub("", labels))

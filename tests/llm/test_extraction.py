@@ -13,7 +13,7 @@ from mintlake.llm.queries import main_texts
 from tests.llm.support import frame, in_order, prose, sample_rows
 from tests.support import as_dicts, sample_dir, values
 
-MENU = "".join(f"<div><a href='/{n}'>{n}</a></div>" for n in ("Home", "News", "Shop", "Help"))
+MENU = "".join(f"<div><span>{n}</span></div>" for n in ("Home", "News", "Shop", "Help"))
 NOTICE = "This little site is kept by volunteers and owes nothing to anyone."
 
 
@@ -88,17 +88,19 @@ def test_template_has_exactly_the_runs_that_recur(spark, shard_pages):
     [
         ("<p>a<b>b</b> \n c&amp;&#233;&nbsp;&lt;p&gt;<P>d", ["ab c&é <p>", "d"]),
         ('<title>t</title><script>"</p>"</SCRIPT ><style>p{}</style><!-- <p>x -->a', ["a"]),
-        ('<a title="a > b" href=x>1 < 2</a><img alt=\'<p>\'>', ["1 < 2"]),
+        ('<i title="a > b" id=x>1 < 2</i><img alt=\'<p>\'>', ["1 < 2"]),
         ("<header>h</header><nav>n</nav>a<aside>s</aside><form>f</form><footer>f", ["a"]),
         ("<div class='top ad-slot'><div>x</div>y</div>a<div id=comments><p>c</div>b", ["a", "b"]),
         ("<div class='shadow has-sidebar'>a</div><p hidden>x<p>b", ["a", "b"]),
         ("x<main>y<article><header>t</header>a<footer>f</footer></article></main>", ["t", "a"]),
         ("x<div role=main>a</div><article> </article>", ["a"]),
         ("<ul><li class=ad>x<li>a</ul></div></b>b<svg/>c<!-- unclosed", ["a", "b", "c"]),
+        ("<div><a>Home</a> | <a>Shop</a></div><p>See <a>this</a>.<p>* * *", ["See this.", "* * *"]),
+        ("<form><main><article><a>a</a><article>comment</article></article></main>", ["a"]),
         ("a<script>unclosed<p>x", ["a"]),
         ("<div>" * 20_000 + "a" + "<a '" * 20_000, ["a"]),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_blocks_of_a_page(html, blocks):
     assert read_page(html).blocks == blocks
