@@ -22,8 +22,6 @@ from mintlake.session import shuffle_partitions
 _SEED = 42
 # Shards are planned at this share of their limit, so that only crowded keys make them overflow.
 _PLANNED_FILL = 1 / 8
-# Trees are broadcast while they have at most this many nodes in all, at 12 bytes each.
-_BROADCAST_NODES = 250_000
 
 
 def group_near_duplicates(
@@ -84,14 +82,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     )
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame, radius: int, shard_size: int, broadcast_nodes: int = 250_000
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly what the links within ``radius`` bits connect.
 
     ``distinct`` holds each ``fingerprint`` once. Two that are close agree under one of the
     :func:`key_masks`, so they meet in the bucket of that key. A bucket is cut into shards of about
     ``shard_size`` at most, each of which becomes a BK-tree and is searched by the bucket's members.
-    The trees are broadcast if a count shows them to be few; otherwise each is shuffled to just the
-    shards of its bucket. Links are reduced to a spanning forest before they leave a task.
+    The trees are broadcast if they have at most ``broadcast_nodes`` nodes in all, of 12 bytes each;
+    otherwise each is shuffled to just the shards of its bucket. Links are reduced to a spanning
+    forest before they leave a task.
     """
     n_fingerprints = distinct.count()
     masks = key_masks(radius, n_fingerprints / (shard_size * _PLANNED_FILL))
@@ -111,7 +112,7 @@ def link_fingerprints(distinct: DataFrame, radius: int, shard_size: int) -> Data
     )
     probes = trees.selectExpr("bucket", "shard AS asking_shard", "nodes AS probes")
     return (
-        probes.join(F.broadcast(trees) if n_nodes <= _BROADCAST_NODES else trees, "bucket")
+        probes.join(F.broadcast(trees) if n_nodes <= broadcast_nodes else trees, "bucket")
         .where("asking_shard <= shard")
         .repartition(shuffle_partitions(distinct.sparkSession), "bucket", "shard", "asking_shard")
         .select("nodes", "slots", "probes")

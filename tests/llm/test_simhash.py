@@ -65,12 +65,16 @@ def test_groups_equal_brute_force(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("radius", "shard_size"), [(3, 1_024), (3, 16), (5, 64), (0, 64)])
-def test_links_connect_what_all_pairs_connect(spark, radius, shard_size):
+@pytest.mark.parametrize(
+    ("radius", "shard_size", "broadcast_nodes"),
+    [(3, 1_024, 10**6), (3, 16, 0), (5, 64, 10**6), (0, 64, 0)],
+)
+def test_links_connect_what_all_pairs_connect(spark, radius, shard_size, broadcast_nodes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     prints = clustered(Random(2), 600).tolist()
     distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
 
-    edges = values(link_fingerprints(distinct, radius, shard_size), "a", "b")
+    edges = values(link_fingerprints(distinct, radius, shard_size, broadcast_nodes), "a", "b")
 
     assert groups(prints, edges) == groups(prints, close_pairs(prints, radius))
 
