@@ -150,7 +150,7 @@ class Warehouse(Tables):
     One job at a time may write to a warehouse; a second one fails when it tries to publish.
 
     ``author`` marks the rows that this object appends. ``highest_ids`` spares a load the search for
-    them; any write to a table with such an id column forgets it.
+    them; any change to a table with such an id column forgets it.
     """
 
     def __init__(
@@ -205,6 +205,7 @@ class Warehouse(Tables):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching any file. The history in a seed is not even copied."""
+        self._forget_ids(table)
         label = f"{_APPENDED}{self.author}."
         if table.dated_by:
             self._folders.setdefault(table.name, [_IN_SEED] if self._is_in_seed(table) else [])
@@ -215,6 +216,7 @@ class Warehouse(Tables):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
+        self._forget_ids(table)
         self._folders[table.name] = self._write(table, rows)
         self._folders.pop(table.amendments.name, None)
 
@@ -239,6 +241,7 @@ class Warehouse(Tables):
 
     def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
         """Drop the stored rows of ``days`` and add ``rows``; other days keep their files."""
+        self._forget_ids(table)
         self._add(table, rows, days)
         if self.folders(table.amendments):
             amendments = self.read(table.amendments).withColumn("day", day_of(table))
@@ -282,6 +285,10 @@ class Warehouse(Tables):
             return _IN_SEED in self._folders[table.name]
         return bool(self.seed) and table in _INHERITED and self._seed_tables.holds(table)
 
+    def _forget_ids(self, table: Table) -> None:
+        for column in table.columns:
+            self.highest_ids.pop(column, None)
+
     def _appended_folders(self, table: Table, author: str | None = None) -> list[str]:
         label = f"/write={_APPENDED}{f'{author}.' if author else ''}"
         return [path for path in self.folders(table) if label in path]
@@ -341,8 +348,6 @@ class Warehouse(Tables):
                 for name in self._root.names_in(folder)
                 if name.startswith(f"{column}=")
             ]
-        for column in table.columns:
-            self.highest_ids.pop(column, None)
         if self._after_write:
             self._after_write(table.name)
         return folders
