@@ -14,7 +14,7 @@ from mintlake.operators.numbering import number_rows
 from mintlake.plans.trading import read_sales
 from mintlake.schemas import Table
 from mintlake.scratch import materialize
-from mintlake.session import in_parallel, shuffle_partitions
+from mintlake.session import in_parallel
 from mintlake.settings import TRAINING_CUTOFF
 from mintlake.sources.tables import empty_table
 
@@ -26,6 +26,7 @@ SUGGESTIONS = Table(
 _FACTORISATION = {"rank": 32, "alpha": 40.0, "regParam": 5.0, "maxIter": 6, "seed": 1}
 # How much a collection's share of all purchases adds to its score.
 _POPULARITY_WEIGHT = 10
+_PURCHASES_PER_BLOCK = 1_000_000
 
 
 def recommend_collections(
@@ -84,7 +85,7 @@ def _with_tastes(
 ) -> list[DataFrame]:
     """Add how much each wallet ``likes`` each taste, and how well each collection ``suits`` it."""
     spark = purchases.sparkSession
-    blocks = shuffle_partitions(spark)
+    blocks = purchases.count() // _PURCHASES_PER_BLOCK + 1
     # A fixed order of the rows makes the sums, and so the model, the same in every run.
     ratings = purchases.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
     als = ALS(implicitPrefs=True, nonnegative=True, **_FACTORISATION)
