@@ -19,6 +19,47 @@ from mintlake.llm.tokens import tokenize_into_pieces
 from mintlake.llm.warc import payload_digest, read_warc, resolve_revisits, write_warc
 from mintlake.scratch import new_output_folder
 
+# Two of the results in plain DuckDB SQL, with no regard for speed. The tests compare them.
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+        max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + (('0x' || substr(hex, 1 + n // 8 * 10, 10))::BIGINT >> (35 - n % 8 * 5)) % 32
+        ]
+        FOR n IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = response_id, 'response', 'revisit') AS record_type,
+    nullif(response_id, page_id) AS refers_to
+FROM payloads
+"""
+REPEATED_WINDOWS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS found FROM documents)
+), windows AS (
+    SELECT *,
+        list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+        ) AS run
+    FROM words
+), repeats AS (
+    SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS is_repeat
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, what line cleaning takes from it, and whether it is kept."""
