@@ -106,13 +106,15 @@ def learn_templates(pages: DataFrame, templates: Templates = Templates()) -> Dat
     )
 
     def total(counts: DataFrame) -> DataFrame:
+        # Joins would add this filter to only some uses, which then could not share their shuffle.
+        counts = counts.where("host IS NOT NULL")
         return counts.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
 
     counts_schema = from_arrow_schema(_COUNTS)
     reported = total(shards.applyInArrow(lambda shard: _find_runs(shard, templates), counts_schema))
     sizes = reported.groupBy("host").agg(F.max("n_pages").alias("of_pages"))
     candidates = (
-        lookup(reported, sizes, "host", nulls_match=True)
+        lookup(reported, sizes, "host")
         .where(200 * F.col("n_pages") >= templates.undeclared.percent * F.col("of_pages"))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("run")).alias("runs"))

@@ -11,7 +11,7 @@ from mintlake.llm.extraction import Templates, extract_main_text, learn_template
 from mintlake.llm.markup import read_page
 from mintlake.llm.queries import main_texts
 from tests.llm.support import frame, in_order, prose, sample_rows
-from tests.support import as_dicts, sample_dir, values
+from tests.support import as_dicts, physical_plan, sample_dir, values
 
 MENU = "".join(f"<div><span>{n}</span></div>" for n in ("Home", "News", "Shop", "Help"))
 NOTICE = "This little site is kept by volunteers and owes nothing to anyone."
@@ -77,10 +77,13 @@ def test_template_has_exactly_the_runs_that_recur(spark, shard_pages):
     rows = [(1, "//a.example", " ".join(stream)) for stream in streams] * 2
 
     templates = Templates(run_tokens=3, shard_pages=shard_pages)
-    (found,) = as_dicts(learn_templates(frame(spark, rows, "pages"), templates))
+    learned = learn_templates(frame(spark, rows, "pages"), templates)
+    (found,) = as_dicts(learned)
 
     recurring = sum(5 * count >= len(streams) for count in counts.values())
     assert 0 < len(found["undeclared"]) == recurring < len(counts)
+    final_plan, *_ = physical_plan(learned).partition("== Initial Plan ==")
+    assert final_plan.count("FlatMapGroupsInArrow") == 1
 
 
 @pytest.mark.parametrize(
