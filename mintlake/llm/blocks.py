@@ -29,6 +29,7 @@ from mintlake.llm.arrays import (
 )
 from mintlake.llm.corpus import or_empty
 from mintlake.scratch import materialize
+from mintlake.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -37,9 +38,8 @@ _LONGS = pa.list_(pa.int64())
 _STORED = pa.schema(
     {"doc_ids": _LONGS, "offsets": _LONGS, "n_bytes": pa.int64(), "zstd": pa.binary()}
 )
-_QUESTIONS = pa.schema(
-    {"bucket": pa.int64(), "block": pa.int64(), "keys": _LONGS, "values": _LONGS}
-)
+# Values travel as the steps from one to the next, which the shuffle compresses far better.
+_QUESTIONS = pa.schema({"bucket": pa.int32(), "block": pa.int64(), "keys": _LONGS, "steps": _LONGS})
 _ANSWERS = pa.schema({"block": pa.int64(), "keys": _LONGS, "totals": _LONGS})
 
 
@@ -93,6 +93,7 @@ class BlockedCorpus:
         ask = partial(_ask, tally=tally, n_buckets=n_buckets)
         return (
             self.blocks.mapInArrow(ask, from_arrow_schema(_QUESTIONS))
+            .repartitionById(shuffle_partitions(self.blocks.sparkSession), "bucket")
             .groupBy("bucket")
             .applyInArrow(lambda bucket: _answer(bucket, combine), from_arrow_schema(_ANSWERS))
         )
@@ -128,7 +129,7 @@ def gaps_between(spans: list[dict]) -> Iterator[slice]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    codec = pa.Codec("zstd", compression_level=3)
+    codec = pa.Codec("zstd", compression_level=5)
     for batch in batches:
         for part in slices_by_size(batch, "text", size):
             data, offsets = joined_bytes(part["text"])
@@ -150,20 +151,24 @@ def _ask(
         buckets = (routes % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         firsts, sizes = runs_of(buckets[order])
-        lists = [pa.ListArray.from_arrays(offsets_of(sizes), c[order]) for c in (keys, values)]
+        steps = np.diff(values[order], prepend=0)
+        steps[firsts] = values[order[firsts]]
+        lists = [pa.ListArray.from_arrays(offsets_of(sizes), c) for c in (keys[order], steps)]
         yield pa.record_batch(
             [buckets[order[firsts]], np.full(len(firsts), block.number), *lists], _QUESTIONS
         )
 
 
 def _answer(bucket: pa.Table, combine: np.ufunc) -> pa.Table:
-    keys, values = flat_values(bucket["keys"]), flat_values(bucket["values"])
+    keys, lengths = flat_values(bucket["keys"]), pc.list_value_length(bucket["keys"]).to_numpy()
+    sums = offsets_of(flat_values(bucket["steps"]))
+    values = sums[1:] - np.repeat(sums[offsets_of(lengths)[:-1]], lengths)
     order = np.argsort(keys)
     firsts, sizes = runs_of(keys[order])
     totals = np.empty_like(values)
     totals[order] = np.repeat(combine.reduceat(values[order], firsts), sizes)
 
     news = np.flatnonzero(totals != values)
-    offsets = np.searchsorted(news, offsets_of(pc.list_value_length(bucket["keys"]).to_numpy()))
+    offsets = np.searchsorted(news, offsets_of(lengths))
     lists = [pa.ListArray.from_arrays(offsets, column[news]) for column in (keys, totals)]
     return pa.table([bucket["block"], *lists], _ANSWERS).filter(np.diff(offsets) > 0)

@@ -38,6 +38,7 @@ from mintlake.llm.blocks import (
     spans_by_document,
 )
 from mintlake.llm.suffixes import common_prefixes, sort_suffixes, with_separators
+from mintlake.session import shuffle_partitions
 
 # Anchors are picked for this many strings at a time, which keeps the arrays in the CPU's cache.
 _STEP = 1 << 15
@@ -86,9 +87,10 @@ def remove_repeated_bytes(
 
     n_shards = _SHARDS_PER_BLOCK * corpus.n_bytes // block_bytes + 1
     salt = F.pmod(F.xxhash64(*_PLACE), F.ceil(F.col("count") / crowd))
-    shard = F.pmod(F.xxhash64("anchor", salt), n_shards).alias("shard")
+    shard = F.pmod(F.xxhash64("anchor", salt), n_shards).cast("int").alias("shard")
     verdicts = (
         fragments.select(shard, *_PLACE, "bytes", (F.col("count") > crowd).alias("is_salted"))
+        .repartitionById(shuffle_partitions(docs.sparkSession), "shard")
         .groupBy("shard")
         .applyInArrow(lambda rows: _judge_shard(rows, min_length), from_arrow_schema(_VERDICTS))
     )

@@ -58,6 +58,11 @@ def as_tuples(result):
     )
 
 
+def shuffles(result):
+    """How many shuffles were really written."""
+    return physical_plan(result).partition("== Initial Plan ==")[0].count("- Exchange ")
+
+
 @pytest.fixture(scope="session")
 def tangled():
     """Copies, a passage in a third of all texts, periodic text, odd texts and odd ids."""
@@ -77,6 +82,7 @@ def test_repeated_windows_equal_brute_force(spark, tangled, window, block_bytes)
     result = remove_repeated_windows(frame(spark, tangled), window, block_bytes)
 
     assert as_tuples(result) == expected_words(tangled, window)
+    assert shuffles(result) == 3
 
 
 @pytest.mark.parametrize(
@@ -86,7 +92,7 @@ def test_repeated_bytes_equal_brute_force(spark, tangled, min_length, crowd, blo
     result = remove_repeated_bytes(frame(spark, tangled), min_length, crowd, block_bytes)
 
     assert as_tuples(result) == expected_bytes(tangled, min_length)
-    assert "ReusedExchange" in physical_plan(result)
+    assert shuffles(result) == 6
 
 
 def test_copy_of_a_very_long_text_goes_entirely(spark):
