@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mintlake.functions.sales import SALE, only_sales
 from mintlake.merges.screening import reject, reject_unknown_collections, rejected, usable
 from mintlake.operators.joins import exclude_keys, keep_keys, lookup, narrow_to_likely, union_all
-from mintlake.operators.numbering import assign_ids
+from mintlake.operators.numbering import TakenIds, assign_ids
 from mintlake.operators.picking import first_per_key
 from mintlake.schemas import NFT_ACTIVITY
 from mintlake.scratch import materialize
@@ -35,11 +35,11 @@ class ActivityMerge(NamedTuple):
 
 
 def merge_activity(
-    activity: DataFrame, events: DataFrame, collections: DataFrame, last_id: int | None = None
+    activity: DataFrame, events: DataFrame, collections: DataFrame, taken: TakenIds = ()
 ) -> ActivityMerge:
     """Work out what the rows of ``read_activity`` change, as if applied in arrival order.
 
-    ``last_id`` is the highest stored id, if the caller knows it.
+    The new ids lie above those that are ``taken``, by default the stored ones.
     """
     screened = _screen(events, collections)
     sales = usable(screened)
@@ -56,7 +56,7 @@ def merge_activity(
         F.when(F.count("*") > 1, last_seen).alias("updated_at"),
     )
     new = first_per_key(claims, ["signature"], RECORD_ORDER)
-    added = assign_ids(new, "activity_id", RECORD_ORDER, [activity if last_id is None else last_id])
+    added = assign_ids(new, "activity_id", RECORD_ORDER, taken or [activity])
     repeated = held.where("nft_symbol = seen_under")
     return ActivityMerge(
         added=NFT_ACTIVITY.conform(added.withColumnRenamed("fetched_at", "created_at")),

@@ -5,7 +5,7 @@ An account is a guild as seen from one collection, so collections that share a g
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mintlake.merges.screening import reject, reject_unknown_collections, rejected, usable
 from mintlake.merges.social import SocialMerge
 from mintlake.operators.joins import flag_keys, lookup
-from mintlake.operators.numbering import assign_ids
+from mintlake.operators.numbering import TakenIds, assign_ids
 from mintlake.operators.picking import first_per_key
 from mintlake.schemas import DISCORD_STATS
 from mintlake.scratch import materialize
@@ -27,7 +27,7 @@ def merge_discord(
     invites: DataFrame,
     collections: DataFrame,
     accounts: DataFrame,
-    other_ids: Sequence[DataFrame | int] = (),
+    other_ids: TakenIds = (),
 ) -> SocialMerge:
     """Work out what the rows of ``read_discord_invites`` change.
 
@@ -53,7 +53,7 @@ def screen_invites(invites: DataFrame, collections: DataFrame, accounts: DataFra
     return reject(resolved, F.when(F.col("owned") > 1, "several_accounts")).drop("owned")
 
 
-def register_discord(screened: DataFrame, taken_ids: Sequence[DataFrame | int]) -> DataFrame:
+def register_discord(screened: DataFrame, taken_ids: TakenIds) -> DataFrame:
     """A new account for each collection that has none, from its first successful lookup."""
     unowned = usable(screened).where("owned_id IS NULL")
     first = first_per_key(unowned, ["nft_symbol"], RESPONSE_ORDER)

@@ -6,8 +6,6 @@ the link table, so a collection that shares a profile gets none until it has bee
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from mintlake.merges.screening import reject, reject_unknown_collections, reject
 from mintlake.merges.social import SocialMerge
 from mintlake.operators.joins import flag_keys, lookup
 from mintlake.operators.matching import match_first_come
-from mintlake.operators.numbering import assign_ids
+from mintlake.operators.numbering import TakenIds, assign_ids
 from mintlake.schemas import TWITTER_STATS
 from mintlake.scratch import materialize
 from mintlake.sources.responses import RESPONSE_ORDER
@@ -26,7 +24,7 @@ def merge_twitter(
     collections: DataFrame,
     accounts: DataFrame,
     links: DataFrame,
-    other_ids: Sequence[DataFrame | int] = (),
+    other_ids: TakenIds = (),
 ) -> SocialMerge:
     """Work out what the rows of ``read_twitter_profiles`` change, as if applied one at a time.
 
@@ -48,7 +46,7 @@ def screen_profiles(profiles: DataFrame, collections: DataFrame, accounts: DataF
     return flag_keys(screened, accounts, "remote_id", "id_taken")
 
 
-def register_twitter(screened: DataFrame, taken_ids: Sequence[DataFrame | int]) -> DataFrame:
+def register_twitter(screened: DataFrame, taken_ids: TakenIds) -> DataFrame:
     """A new account for each lookup whose symbol and remote id are both free when it arrives."""
     claims = usable(screened).where("NOT symbol_taken AND NOT id_taken")
     granted = match_first_come(claims, "nft_symbol", "remote_id", RESPONSE_ORDER)

@@ -15,6 +15,9 @@ from mintlake.session import in_parallel
 # ``monotonically_increasing_id`` keeps a row's place within its partition in its low 33 bits.
 _PLACE_MASK = 2**33 - 1
 
+# Frames that hold ids in use, or the highest such id where it is known.
+TakenIds = Sequence[DataFrame | int]
+
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows from 1 in ``order``. The numbers stay the same however often they are read.
@@ -33,9 +36,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return placed.withColumn(name, _first_number(placed) + F.col("_place")).drop("_range", "_place")
 
 
-def assign_ids(
-    new: DataFrame, id_column: str, order: Sequence[str], taken: Sequence[DataFrame | int]
-) -> DataFrame:
+def assign_ids(new: DataFrame, id_column: str, order: Sequence[str], taken: TakenIds) -> DataFrame:
     """Give new rows ids that rise in ``order`` and lie above all that are ``taken``."""
     numbered, highest = in_parallel(
         new.sparkSession,
@@ -45,8 +46,8 @@ def assign_ids(
     return numbered.withColumn(id_column, F.col(id_column) + highest)
 
 
-def highest_id(taken: Sequence[DataFrame | int], id_column: str) -> int:
-    """The highest of the ids in some frames and of those given as numbers; at least 0."""
+def highest_id(taken: TakenIds, id_column: str) -> int:
+    """The highest id that is taken, and at least 0."""
     frames = [rows.select(id_column) for rows in taken if isinstance(rows, DataFrame)]
     found = union_all(frames).agg(F.max(id_column)).first()[0] if frames else None
     return max(found or 0, 0, *(number for number in taken if isinstance(number, int)))

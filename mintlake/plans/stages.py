@@ -18,7 +18,7 @@ from mintlake.merges.screening import of_known_collections, reject_unknown_colle
 from mintlake.merges.social import SocialMerge
 from mintlake.merges.twitter import merge_twitter
 from mintlake.networks import DISCORD, TWITTER, Network
-from mintlake.operators.numbering import highest_id
+from mintlake.operators.numbering import TakenIds, highest_id
 from mintlake.schemas import (
     LOADED_RESPONSES,
     NFT_ACTIVITY,
@@ -195,17 +195,16 @@ class _Load:
         )
 
     def _discord(self, known: DataFrame) -> DataFrame:
-        invites, last_id = feeds.read_discord_invites(self.responses), self._last_id("discord_id")
-        merge = merge_discord(invites, known, self.warehouse.read(DISCORD.accounts), [last_id])
-        self._add_social(DISCORD, merge, last_id)
+        invites, taken = feeds.read_discord_invites(self.responses), self._taken("discord_id")
+        merge = merge_discord(invites, known, self.warehouse.read(DISCORD.accounts), taken)
+        self._add_social(DISCORD, merge, taken)
         is_by_run = "known_from_run" in known.columns
         return of_known_collections(merge.rejects, known) if is_by_run else merge.rejects
 
     def _twitter(self, known: DataFrame) -> None:
-        profiles, last_id = feeds.read_twitter_profiles(self.responses), self._last_id("twitter_id")
+        profiles, taken = feeds.read_twitter_profiles(self.responses), self._taken("twitter_id")
         accounts, links = map(self.warehouse.read, (TWITTER.accounts, TWITTER.links))
-        merge = merge_twitter(profiles, known, accounts, links, [last_id])
-        self._add_social(TWITTER, merge, last_id)
+        self._add_social(TWITTER, merge_twitter(profiles, known, accounts, links, taken), taken)
 
     def _market(self, known: DataFrame) -> None:
         observations = feeds.read_market_stats(self.responses)
@@ -214,22 +213,19 @@ class _Load:
         self._append(NFT_MARKET, market_snapshots(screened))
 
     def _activity(self, known: DataFrame) -> None:
-        events, last_id = in_parallel(
-            self.warehouse.spark,
-            lambda: feeds.read_activity(self.responses, self._paging()),
-            lambda: self._last_id("activity_id"),
-        )
-        merge = merge_activity(self.warehouse.read(NFT_ACTIVITY), events, known, last_id)
+        events = feeds.read_activity(self.responses, self._paging())
+        taken = self._taken("activity_id")
+        merge = merge_activity(self.warehouse.read(NFT_ACTIVITY), events, known, taken)
         self._set_aside(merge.rejects)
-        self._remember_id("activity_id", last_id, merge.added)
+        self._remember_id("activity_id", merge.added, taken)
         self.changes.added[NFT_ACTIVITY] = merge.added
         self.writes.append(
             partial(self.warehouse.amend, NFT_ACTIVITY, merge.seen_again, merge.added)
         )
 
-    def _add_social(self, network: Network, merge: SocialMerge, last_id: int) -> None:
+    def _add_social(self, network: Network, merge: SocialMerge, taken: TakenIds) -> None:
         self._set_aside(merge.rejects)
-        self._remember_id(network.account_id, last_id, merge.accounts)
+        self._remember_id(network.account_id, merge.accounts, taken)
         self._append(network.accounts, merge.accounts)
         self._append(network.links, merge.accounts)
         self._append(network.stats, merge.snapshots)
@@ -246,12 +242,14 @@ class _Load:
         earlier = self.warehouse.read(PAGE_STOPS) if self.warehouse.holds(PAGE_STOPS) else None
         return Paging(earlier_stops=earlier, remember=partial(self._append, PAGE_STOPS))
 
-    def _last_id(self, column: str) -> int:
-        """The highest id in any table, so that no new row inherits what a lost one left behind."""
+    def _taken(self, column: str) -> TakenIds:
+        """The ids in all tables, so that no new row inherits what a lost one left behind."""
         if column in self.warehouse.highest_ids:
-            return self.warehouse.highest_ids[column]
-        holders = [self.warehouse.read(table) for table in STORED_TABLES if column in table.types]
-        return highest_id(holders, column)
+            return [self.warehouse.highest_ids[column]]
+        return [self.warehouse.read(table) for table in STORED_TABLES if column in table.types]
+
+    def _remember_id(self, column: str, new: DataFrame, taken: TakenIds) -> None:
+        def remember() -> None:
+            self.highest_ids[column] = highest_id([new], column) or highest_id(taken, column)
 
-    def _remember_id(self, column: str, *taken: DataFrame | int) -> None:
-        self.writes.append(lambda: self.highest_ids.update({column: highest_id(taken, column)}))
+        self.writes.append(remember)
