@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from mintlake.session import shuffle_partitions
 
+_BLOOM_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -51,9 +53,16 @@ def exclude_keys(rows: DataFrame, known: DataFrame, on: str | Sequence[str]) ->
 
 
 def narrow_to_likely(
-    rows: DataFrame, known: DataFrame, key: str, words: int = 1 << 21
+    rows: DataFrame, known: DataFrame, key: str, words: int = _BLOOM_WORDS
 ) -> DataFrame:
-    """Without a shuffle, drop most rows whose key is not in ``known``, and none whose key is.
+    """Without a shuffle, drop most rows whose key is not in ``known``, and none whose key is."""
+    return split_off_likely(rows, known, key, words)[0]
+
+
+def split_off_likely(
+    rows: DataFrame, known: DataFrame, key: str, words: int = _BLOOM_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key may be in ``known``, and those whose key surely is not.
 
     This is a Bloom filter in which a key sets four bits of one word. It has at most ``words`` rows
     however large ``known`` is, so it can be broadcast; more keys only let more rows through.
@@ -63,7 +72,8 @@ def narrow_to_likely(
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     bloom = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    bloom = F.broadcast(bloom)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
 
 
 def join_in_blocks(
