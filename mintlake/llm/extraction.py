@@ -17,7 +17,7 @@ from xxhash import xxh3_64_digest
 
 from mintlake.llm.arrays import flat_values, offsets_of, positions_in, rolling_hashes, runs_of
 from mintlake.llm.corpus import or_empty
-from mintlake.llm.markup import read_page
+from mintlake.llm.markup import Page, read_page
 from mintlake.llm.suffixes import sort_suffixes, with_separators
 from mintlake.operators.joins import lookup
 from mintlake.scratch import materialize
@@ -28,7 +28,14 @@ _BLOCK_START = b"\xff"
 _EVERY_PAGE = 0
 _COUNTS = pa.schema({"host": pa.string(), "run": pa.int64(), "n_pages": pa.int64()})
 _STREAMS = pa.schema(
-    {"host": pa.string(), "shard": pa.int64(), "n_shards": pa.int64(), "stream": pa.binary()}
+    {
+        "host": pa.string(),
+        "shard": pa.int64(),
+        "n_shards": pa.int64(),
+        "content": pa.binary(),
+        "n_declared": pa.int64(),
+        "stream": pa.binary(),
+    }
 )
 
 
@@ -62,12 +69,12 @@ class Templates:
 def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every page; other columns are left out.
 
-    Markup that declares furniture or an article is believed first. Of the remaining blocks, those
-    go whose words are mostly covered by runs from :func:`learn_templates`. The others are kept
-    whole and joined by line feeds.
+    A block goes if its words are mostly covered by runs from :func:`learn_templates`. Comments and
+    changing adverts repeat nowhere, so a block also goes if the markup declares it as furniture.
+    The others are kept whole and joined by line feeds.
 
     Null HTML gives an empty text. A page whose URL is null or has no host is cleaned by its markup
-    alone. Copies of a page, such as repeated rows, count once and all get the same text.
+    alone. Pages that differ in their furniture at most, such as repeated rows, count once.
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), or_empty("html").alias("html"))
 
@@ -87,6 +94,10 @@ def learn_templates(pages: DataFrame, templates: Templates = Templates()) -> Dat
     concatenated token streams finds the runs that reach half the required share of pages. A run of
     the template must collect half its share from these reports, which leaves a list of candidates
     that does not grow with the host. They are then counted exactly over all shards.
+
+    A stream holds all text of its page, so furniture that some pages declare is also recognised on
+    those that do not. The runs of a declared article only equal those of other declared articles;
+    a title is thus not lost to the sidebars that list it.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host != '' AND html IS NOT NULL")
     n_shards = F.greatest(
@@ -156,8 +167,14 @@ def _stream(blocks: list[str]) -> bytes:
     return b" ".join(b"%b %b" % (_BLOCK_START, block.encode()) for block in blocks)
 
 
-def _token_hashes(stream: bytes) -> np.ndarray:
-    return np.frombuffer(b"".join(map(xxh3_64_digest, stream.split())), np.uint64)
+def _declared_tokens(page: Page) -> int:
+    return sum(block.count(" ") + 2 for block in page.blocks) if page.is_declared else 0
+
+
+def _token_hashes(stream: bytes, n_declared: int) -> np.ndarray:
+    """The first ``n_declared`` tokens are a declared article, and are hashed unlike all others."""
+    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, stream.split())), np.uint64)
+    return np.concatenate([hashes[:n_declared].byteswap(), hashes[n_declared:]])
 
 
 def _deal_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,17 +183,26 @@ def _deal_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         dealt = {}
         hosts, shard_counts = batch["host"].to_pylist(), batch["n_shards"].to_pylist()
         for host, n_shards, html in zip(hosts, shard_counts, batch["html"]):
-            if stream := _stream(read_page(html.as_py()).blocks):
-                shard = zlib.crc32(stream) % n_shards
-                dealt[host, shard, n_shards, zlib.compress(stream, 1)] = None
+            page = read_page(html.as_py())
+            if main := _stream(page.blocks):
+                content = xxh3_64_digest(main)
+                key = host, int.from_bytes(content) % n_shards, n_shards, content
+                stream = zlib.compress(b"%b %b" % (main, _stream(page.furniture)), 1)
+                copy = _declared_tokens(page), stream
+                dealt[key] = min(copy, dealt.get(key, copy))
         if dealt:
-            yield pa.record_batch(list(zip(*dealt)), _STREAMS)
+            rows = (key + copy for key, copy in dealt.items())
+            yield pa.record_batch(list(zip(*rows)), _STREAMS)
 
 
 def _concatenate(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The token hashes of a shard's distinct pages, and how many each page has."""
-    streams = shard["stream"].unique().to_pylist()
-    tokens = [_token_hashes(zlib.decompress(stream)) for stream in streams]
+    """The token hashes of a shard's distinct pages, and how many each page has.
+
+    The least of the copies of a page stands for them, in whatever batches and order they came.
+    """
+    copies = zip(*(shard[name].to_pylist() for name in ("content", "n_declared", "stream")))
+    least = {content: copy for content, *copy in sorted(copies, reverse=True)}
+    tokens = [_token_hashes(zlib.decompress(stream), n) for n, stream in least.values()]
     return np.concatenate(tokens), np.array([len(page) for page in tokens])
 
 
@@ -230,11 +256,11 @@ def _find_in(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _main_text(html: pa.Scalar, undeclared: pa.Scalar, declared: pa.Scalar, width: int) -> str:
-    blocks, is_declared = read_page(html.as_py())
-    template = (declared if is_declared else undeclared).values
+    page = read_page(html.as_py())
+    blocks, template = page.blocks, (declared if page.is_declared else undeclared).values
     if not template or not blocks:
         return "\n".join(blocks)
-    tokens = _token_hashes(_stream(blocks))
+    tokens = _token_hashes(_stream(blocks), _declared_tokens(page))
     starts = np.flatnonzero(_find_in(template.to_numpy(), rolling_hashes(tokens, width))[1])
     is_covered = np.zeros(len(tokens), np.int32)
     is_covered[positions_in(starts, np.full_like(starts, width))] = 1

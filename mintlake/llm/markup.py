@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -42,13 +43,16 @@ _MARKUP = re.compile(
 )
 _WORD = re.compile(r"\w")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The standing of a block that cannot be main text, wherever it is.
+_FURNITURE = -1
 
 
 class Page(NamedTuple):
-    """The blocks that may be main text, and whether the page declares them as its article."""
+    """The blocks that may be main text, whether they are a declared article, and all others."""
 
     blocks: list[str]
     is_declared: bool
+    furniture: list[str]
 
 
 class _Element(NamedTuple):
@@ -59,30 +63,38 @@ class _Element(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """The visible blocks in page order, decoded and with white space collapsed.
+    """The blocks of text in page order, decoded and with white space collapsed.
 
-    What the markup declares as furniture or hides is left out. If it declares an article, or else a
+    Furniture is what the markup declares as such or hides. If it declares an article, or else a
     main part, so is everything outside that; if it declares neither, so are the blocks that only
     hold links. Stray and missing end tags are tolerated.
     """
     stack, n_open = [_Element("", False, 0)], Counter()
-    blocks: list[list[str]] = [[], [], []]
+    blocks: list[tuple[int, str]] = []
     pieces: list[str] = []
     unlinked: list[str] = []
+    aside: list[str] = []
 
     def add_text(source: str) -> None:
-        if not stack[-1].is_furniture:
+        if stack[-1].is_furniture:
+            aside.append(unescape(source))
+        else:
             pieces.append(unescape(source))
             if not n_open["a"]:
                 unlinked.append(pieces[-1])
 
+    def add_block(standing: int, texts: list[str]) -> None:
+        if words := "".join(texts).split():
+            blocks.append((standing, " ".join(words)))
+        texts.clear()
+
     def end_block() -> None:
-        words, standing = "".join(pieces).split(), stack[-1].standing
-        is_menu = len(unlinked) < len(pieces) and not any(map(_WORD.search, unlinked))
-        if words and (standing or not is_menu):
-            blocks[standing].append(" ".join(words))
-        pieces.clear()
-        unlinked.clear()
+        if aside:
+            add_block(_FURNITURE, aside)
+        if pieces:
+            is_menu = len(unlinked) < len(pieces) and not any(map(_WORD.search, unlinked))
+            add_block(stack[-1].standing or (_FURNITURE if is_menu else 0), pieces)
+            unlinked.clear()
 
     def close(name: str) -> None:
         still_open = n_open[name] - 1
@@ -97,7 +109,7 @@ def read_page(html: str) -> Page:
         if not markup[3]:
             continue
         is_end, name, attributes = markup[2], markup[3].lower(), markup[4]
-        if pieces and name not in _INLINE:
+        if (pieces or aside) and name not in _INLINE:
             end_block()
         if is_end:
             close(name)
@@ -110,10 +122,13 @@ def read_page(html: str) -> Page:
             n_open[name] += 1
     add_text(html[position:])
     end_block()
-    declared = blocks[2] or blocks[1]
-    return Page(declared or blocks[0], bool(declared))
+    best = max([0, *(standing for standing, _ in blocks)])
+    main = [text for standing, text in blocks if standing == best]
+    return Page(main, best > 0, [text for standing, text in blocks if standing < best])
 
 
+# The pages of a host open the same elements over and over.
+@lru_cache(maxsize=256)
 def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
     if name == "main":
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.

@@ -69,6 +69,26 @@ def test_declared_article_loses_only_what_nearly_all_pages_have(spark):
     assert values(result, "page_id", "text") == list(enumerate(map("\n".join, articles)))
 
 
+@pytest.mark.parametrize("shard_pages", [256, 4])
+def test_furniture_that_some_pages_declare_is_recognised_on_others(spark, shard_pages):
+    random = Random(4)
+    articles = [[prose(random, 12), prose(random, 30)] for _ in range(12)]
+    articles += [articles[2]] * 60
+
+    def declared_page(title, body):
+        sidebar = f"<aside><p>{articles[1][0]}<p>{prose(random, 8)}</aside>"
+        article = f"<article><h1>{title}</h1>{body}</article>"
+        return f"<nav>{MENU}</nav>{article}{sidebar}<footer>{NOTICE}</footer>"
+
+    htmls = [undeclared_page(*articles[0]), *(declared_page(*a) for a in articles[1:])]
+    pages = frame(spark, [(n, "//a.example", html) for n, html in enumerate(htmls)], "pages")
+
+    result = extract_main_text(pages, Templates(shard_pages=shard_pages))
+
+    # The title that every sidebar lists stays, and so does the article that most pages reprint.
+    assert values(result, "page_id", "text") == list(enumerate(map("\n".join, articles)))
+
+
 @pytest.mark.parametrize("shard_pages", [256, 7, 1])
 def test_template_has_exactly_the_runs_that_recur(spark, shard_pages):
     random = Random(2)
@@ -107,3 +127,9 @@ def test_template_has_exactly_the_runs_that_recur(spark, shard_pages):
 )
 def test_blocks_of_a_page(html, blocks):
     assert read_page(html).blocks == blocks
+
+
+def test_all_other_text_is_furniture():
+    html = "<nav>n&amp;</nav>x<article>a <span class=ad>y</span>b</article><p><a>z</a>"
+
+    assert read_page(html) == (["a b"], True, ["n&", "x", "y", "z"])
