@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from mintlake.files import unique_name
+from mintlake.operators.joins import split_off_likely
+
 TABLES = {
     "documents": {
         "doc_id": "bigint",
@@ -63,13 +66,17 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of a table with at most one row per :data:`DOCUMENT_KEY`, or else nulls.
 
-    They replace columns of the same names.
+    They replace columns of the same names. Findings are expected to be rare: only the documents
+    that pass a Bloom filter of them are joined, and all others are read again and never shuffled.
     """
-    added = [column for column in findings.columns if column not in DOCUMENT_KEY]
-    same = [own == findings[name] for own, name in zip(document_key(docs), DOCUMENT_KEY)]
-    return docs.join(findings, same, "left").select(
-        *_other_columns(docs, added), *(findings[column] for column in added)
-    )
+    added = [field for field in findings.schema if field.name not in DOCUMENT_KEY]
+    names, key = [field.name for field in added], f"key_{unique_name()}"
+    # With the key worked out before the join, a text is only shuffled if the caller reads it.
+    keyed = docs.select(*_other_columns(docs, names), F.struct(*document_key(docs)).alias(key))
+    findings = findings.select(F.struct(*DOCUMENT_KEY).alias(key), *names)
+    likely, others = split_off_likely(keyed, findings, key)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in added)
+    return likely.join(findings, key, "left").drop(key).union(others.drop(key).select("*", *nulls))
 
 
 def _other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:

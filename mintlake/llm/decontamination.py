@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintlake.llm.corpus import DOCUMENT_KEY, document_key, or_empty, with_findings
+from mintlake.operators.joins import narrow_to_likely
 from mintlake.operators.picking import first_per_key
 from mintlake.scratch import materialize
 
@@ -92,22 +93,23 @@ def match_templates(
 
     A window that many items share is kept for the least ``item_id`` only, so a stock phrase is
     never paired with all of them. The windows are broadcast if they take at most
-    ``broadcast_bytes``, and shuffled otherwise.
+    ``broadcast_bytes``. Otherwise a Bloom filter of them is, whose size is fixed, and only the
+    documents' windows that pass it are shuffled. The matches are the same either way.
     """
     known = materialize(_benchmark_windows(benchmark, window, min_tokens))
     row_bytes = F.octet_length(F.array_join("item_words", "")) + 32 * F.col("width") + 96
     widths, n_bytes = known.agg(F.collect_set("width"), F.sum(row_bytes)).first()
-    if (n_bytes or 0) <= broadcast_bytes:
-        known = F.broadcast(known)
 
     texts = _with_template(docs.select("doc_id", *document_key(docs), "text"))
     # Only a window's own words go into the join, so a long text is never copied per window.
-    hits = (
-        _windows(texts, sorted(widths) or [window])
-        .select("doc_id", *DOCUMENT_KEY, "key", "start", _in_window("words").alias("words"))
-        .join(known, "key")
-        .withColumn("shift", F.col("start") - F.col("item_start"))
+    windows = _windows(texts, sorted(widths) or [window]).select(
+        "doc_id", *DOCUMENT_KEY, "key", "start", _in_window("words").alias("words")
     )
+    if (n_bytes or 0) <= broadcast_bytes:
+        known = F.broadcast(known)
+    else:
+        windows = narrow_to_likely(windows, known, "key")
+    hits = windows.join(known, "key").withColumn("shift", F.col("start") - F.col("item_start"))
     aligned = F.arrays_zip("kinds", "item_words", "words").cast(
         "array<struct<kind: string, was: string, now: string>>"
     )

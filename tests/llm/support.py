@@ -66,3 +66,14 @@ def write_corpus(folder: Path, **rows: Iterable[tuple]) -> str:
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted as ``tests.support.values`` sorts."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows the shuffles wrote when a frame was collected without adaptive execution."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())

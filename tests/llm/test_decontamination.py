@@ -5,9 +5,18 @@ from random import Random
 
 import pytest
 
+from mintlake.llm.corpus import read_table
 from mintlake.llm.decontamination import flag_contamination, match_templates
 from mintlake.llm.queries import benchmark_leaks
-from tests.llm.support import ODD_TEXTS, frame, in_order, prose, sample_rows
+from tests.llm.support import (
+    ODD_TEXTS,
+    frame,
+    in_order,
+    prose,
+    sample_rows,
+    shuffled_rows,
+    write_corpus,
+)
 from tests.support import as_dicts, physical_plan, sample_dir, values
 
 QUESTION = "{} walks {} {} to the mill with {}, and {} then carries {} sacks for {} more {} to {}."
@@ -75,3 +84,21 @@ def test_stock_phrase_is_matched_once_and_without_python(spark):
 
     assert values(as_dicts(matches), "item_id", "start", "end", "n_windows") == [(0, 1, 14, 4)]
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(matches))
+
+
+def test_clean_documents_are_not_shuffled_even_for_a_large_benchmark(spark, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    texts = [ORIGINAL, *(prose(Random(n), 100) for n in range(200))]
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts), benchmark=[(7, ORIGINAL)])
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+
+    matches = match_templates(docs, benchmark, broadcast_bytes=0)
+    flagged = flag_contamination(docs, benchmark, broadcast_bytes=0)
+
+    assert {(row.doc_id, row.item_id) for row in matches.collect()} == {(0, 7)}
+    assert sorted((row.doc_id, row.text, row.contaminated) for row in flagged.collect()) == [
+        (n, text, n == 0) for n, text in enumerate(texts)
+    ]
+    assert 0 < shuffled_rows(matches) < 100
+    assert 0 < shuffled_rows(flagged) < 10
