@@ -17,12 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass each node merges into the neighbour with the lowest hash, if that is lower than
     its own. Hashing makes a constant share of the nodes disappear whatever their numbering, so even
-    a long chain needs only logarithmically many passes, and finished components drop out.
+    a long chain needs only logarithmically many passes, and finished components drop out. Each hash
+    serves two passes: the first makes a star's lowest node its centre, and the second merges all
+    the rest into it, however many they are.
     """
     edges = _simplified(edges)
     merges = [_leaders(edges, seed=0)]
     while not (edges := _contract(edges, merges[-1])).isEmpty():
-        merges.append(_leaders(edges, seed=len(merges)))
+        merges.append(_leaders(edges, seed=len(merges) // 2))
 
     # Follow each node through the passes, starting with the last, which has the fewest nodes.
     final = merges.pop()

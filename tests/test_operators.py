@@ -193,3 +193,15 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark):
         *((n, 2_000, 301) for n in [*range(2_000, 2_300), 5_000]),
         *((n, 7_000, 2) for n in (7_000, 7_001)),
     ]
+
+
+def test_stars_of_any_size_are_finished_in_two_passes(spark, tmp_path):
+    spark.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    stars = spark.range(6_000).selectExpr("id AS a", "id % 3 AS b")
+
+    found = connected_components(stars).select("component", "size").distinct()
+
+    assert values(found, "component", "size") == [(0, 2_000), (1, 2_000), (2, 2_000)]
+    # The given edges, the leaders and remaining edges of each pass, and the final leaders.
+    assert len(list(tmp_path.glob("step-*"))) == 6
