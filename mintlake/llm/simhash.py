@@ -8,7 +8,7 @@ from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -40,36 +40,28 @@ def group_near_duplicates(
 
     Copies are searched as one fingerprint, and the result does not depend on ``shard_size``.
     """
-    fingerprint = per_text(partial(_fingerprint, shingle=shingle), pa.int64())
-    hashed = materialize(
-        docs.select(
-            "doc_id",
-            *document_key(docs),
-            fingerprint(or_empty("text").cast("binary")).alias("fingerprint"),
-        )
+    hashed = materialize(_fingerprints(docs, shingle))
+    distinct = _first_copies(hashed)
+    outranked = _outranked(distinct, radius, shard_size)
+    groups = distinct.join(outranked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("first_of_group", "first").alias("first")
     )
-    precedence = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
-    distinct = materialize(hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-
-    components = connected_components(link_fingerprints(distinct, radius, shard_size))
-    labelled = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
-    )
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    groups = lookup(labelled.drop("first"), firsts, "component").drop("component")
     return lookup(hashed, groups, "fingerprint").select(
         *hashed.columns,
         F.col("first.doc_id").alias("component_id"),
-        (F.col("first") == precedence).alias("is_first"),
+        (F.col("first") == _precedence()).alias("is_first"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 3, radius: int = 3, shard_size: int = 1024
+) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of :func:`group_near_duplicates`.
 
     Of rows that agree in id and text, the one whose columns have the least hash stays.
     """
-    firsts = group_near_duplicates(docs, shingle, radius).where("is_first").select(*DOCUMENT_KEY)
+    distinct = _first_copies(_fingerprints(docs, shingle))
+    firsts = distinct.join(_outranked(distinct, radius, shard_size), "fingerprint", "left_anti")
     others = F.col("document").dropFields("text")
     repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.to_json(others)))
     # Repeated rows are thinned out before the one shuffle that the window and the join share.
@@ -77,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
         docs.select(*document_key(docs), F.struct("*").alias("document"))
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(firsts.distinct(), list(DOCUMENT_KEY))
+        .join(firsts.select("first.*"), list(DOCUMENT_KEY))
         .select("document.*")
     )
 
@@ -133,6 +125,36 @@ def key_masks(radius: int, min_keys: float) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    fingerprint = per_text(partial(_fingerprint, shingle=shingle), pa.int64())
+    text = or_empty("text").cast("binary")
+    return docs.select("doc_id", *document_key(docs), fingerprint(text).alias("fingerprint"))
+
+
+def _precedence() -> Column:
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "id_hash")
+
+
+def _first_copies(hashed: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` once, with the ``first`` document that has it."""
+    return materialize(hashed.groupBy("fingerprint").agg(F.min(_precedence()).alias("first")))
+
+
+def _outranked(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each ``fingerprint`` whose group has an earlier document, with that ``first_of_group``.
+
+    Only linked fingerprints are grouped, and most of a corpus has no link.
+    """
+    components = connected_components(link_fingerprints(distinct, radius, shard_size))
+    linked = distinct.join(components, F.col("fingerprint") == F.col("node"))
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first_of_group"))
+    return (
+        lookup(linked, firsts, "component")
+        .where(F.col("first") != F.col("first_of_group"))
+        .select("fingerprint", "first_of_group")
+    )
+
+
 def _fingerprint(text: bytes, shingle: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[shift:] for shift in range(min(shingle, len(words)))))

@@ -9,6 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from mintlake.llm.bk_trees import grow_tree, search_tree
+from mintlake.llm.corpus import read_table
 from mintlake.llm.queries import near_duplicate_groups
 from mintlake.llm.simhash import drop_near_duplicates, key_masks, link_fingerprints
 from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, words, write_corpus
@@ -57,12 +58,15 @@ def test_groups_equal_brute_force(spark, tmp_path):
     linked = groups(set(prints), close_pairs(set(prints), 3))
     firsts = {linked[value]: n for n, value in reversed(list(enumerate(prints)))}
 
-    result = near_duplicate_groups(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts))
+    result = near_duplicate_groups(spark, data_dir)
+    kept = drop_near_duplicates(read_table(spark, data_dir, "documents"))
 
     assert len(firsts) < len(set(prints))
     assert values(result, *result.columns) == [
         (n, f"{value:016x}", firsts[linked[value]]) for n, value in enumerate(prints)
     ]
+    assert values(kept, "doc_id") == sorted(firsts.values())
 
 
 @pytest.mark.parametrize(
