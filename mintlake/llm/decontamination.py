@@ -156,22 +156,24 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """A row with ``width``, ``start`` and ``key`` for every run of tokens of one of the widths."""
+    """A row with ``width``, ``start`` and ``key`` for every run of tokens of one of the widths.
 
-    def key(width: int) -> Column:
-        tokens = [F.col("template")[F.col("start") + shift] for shift in range(width)]
-        n_placeholders = reduce(add, (token.bitwiseAND(1) for token in tokens))
-        by_template = F.when(2 * n_placeholders <= width, F.xxhash64(*tokens))
-        return by_template.otherwise(F.xxhash64(_in_window("words")))
+    All widths share one expression. With one each, the generated method would be too long for the
+    JVM to compile.
+    """
+
+    def token(shift: int) -> Column:
+        value = F.col("template")[F.col("start") + shift]
+        return value if shift < min(widths) else F.when(shift < F.col("width"), value).otherwise(0)
 
-    chosen = key(widths[-1])
-    for width in widths[:-1]:
-        chosen = F.when(F.col("width") == width, key(width)).otherwise(chosen)
+    tokens = [token(shift) for shift in range(max(widths))]
+    n_placeholders = reduce(add, (value.bitwiseAND(1) for value in tokens))
+    by_template = F.when(2 * n_placeholders <= F.col("width"), F.xxhash64(*tokens))
     last_start = F.size("template") - F.col("width")
     return (
         texts.withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("key", chosen)
+        .withColumn("key", by_template.otherwise(F.xxhash64(_in_window("words"))))
     )
 
 

@@ -75,6 +75,20 @@ def test_short_items_and_runs_of_placeholders(spark):
     assert values(result, "doc_id", "first_item_id", "n_items") == [(0, None, 1), (3, 2, 1)]
 
 
+def test_items_of_every_length_match_in_code_that_the_jvm_compiles(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    items = [(length, prose(Random(length), length)) for length in range(6, 11)]
+    whole = [(length, f"so {item}") for length, item in items]
+    cut_short = [(-length, item.rpartition(" ")[0] + " so") for length, item in items]
+
+    matches = match_templates(frame(spark, whole + cut_short), frame(spark, items, "benchmark"))
+
+    expected = [(length, length, 1, length + 1) for length, _ in items]
+    assert values(matches, "doc_id", "item_id", "start", "end") == expected
+    code = spark._jvm.PythonSQLUtils.explainString(matches._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_stock_phrase_is_matched_once_and_without_python(spark):
     phrase = "read the passage below with great care and then pick the best answer"
     items = [(n, f"{phrase} {prose(Random(n), 12)}") for n in range(50)]
