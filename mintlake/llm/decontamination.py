@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import add
+from string import ascii_letters
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,13 @@ UNITS = """
     second seconds minute minutes hour hours day days week weeks month months year years
 """.split()
 
-# A number, a word, a sign that is a unit, or one character of a script written without spaces.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+# A word, a number, a sign that is a unit, or one character of a script written without spaces.
+# Java looks listed letters up in a table, so the first form is a short cut for the second.
 _TOKEN = (
-    rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++){{0,6}}+|[$€£¥%°{_UNSPACED}]"
+    rf"[{ascii_letters}]+{_LETTER}*|{_LETTER}+"
+    rf"|[0-9]++(?:[.,][0-9]++){{0,6}}+|[$€£¥%°{_UNSPACED}]"
 )
 
 
