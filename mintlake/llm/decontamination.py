@@ -9,13 +9,13 @@ from functools import reduce
 from operator import add
 from string import ascii_letters
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintlake.llm.corpus import DOCUMENT_KEY, document_key, or_empty, with_findings
-from mintlake.operators.joins import narrow_to_likely
-from mintlake.operators.picking import first_per_key
+from mintlake.operators.joins import join_in_blocks, lookup, narrow_to_likely
 from mintlake.scratch import materialize
+from mintlake.session import shuffle_partitions
 
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 
@@ -58,20 +58,33 @@ def flag_contamination(
     items), ``first_item_id`` (the least of their ids), ``n_windows`` (matching windows) and
     ``reparameterised`` (some leak has other values in its slots).
 
+    Where leaks share a window, it is credited to all those with the most windows, or to the
+    unchanged ones among them if there are any. A whole unchanged item always counts. So a verbatim
+    copy names its own item, and a copy with new values names every item whose template it fits.
+
     A null text is empty and clean. Rows are judged by their own text, also where ids are null or
     repeat, and repeated rows get the same verdict.
     """
-    matches = match_templates(docs, benchmark, window, min_tokens, broadcast_bytes)
-    leaks = matches.where("is_leak").groupBy(*DOCUMENT_KEY)
-    findings = leaks.agg(
+    traces, matches = _match_traces(docs, benchmark, window, min_tokens, broadcast_bytes)
+    fit = F.struct("n_windows", "is_unchanged")
+    is_best = fit == F.max(fit).over(Window.partitionBy("trace", "start", "width"))
+    credited = (
+        matches.where("is_leak")
+        .withColumn("is_unchanged", F.forall("slots", lambda slot: slot.was == slot.now))
+        .withColumn("start", F.explode("starts"))
+        .withColumn("is_best", is_best)
+        .where("is_best OR is_unchanged AND n_windows = item_windows")
+    )
+    verdicts = credited.groupBy("trace").agg(
         F.lit(True).alias("contaminated"),
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.min("item_id").alias("first_item_id"),
-        F.sum("n_windows").alias("n_windows"),
-        F.bool_or(F.exists("slots", lambda slot: slot.was != slot.now)).alias("reparameterised"),
+        F.count_distinct("start", "width").alias("n_windows"),
+        F.bool_or(~F.col("is_unchanged")).alias("reparameterised"),
     )
+    findings = lookup(traces.select(*DOCUMENT_KEY, "trace"), verdicts, "trace", "inner")
     clean = {"contaminated": False, "n_items": 0, "n_windows": 0, "reparameterised": False}
-    return with_findings(docs, materialize(findings)).withColumns(
+    return with_findings(docs, materialize(findings.drop("trace"))).withColumns(
         {name: F.coalesce(name, F.lit(value)) for name, value in clean.items()}
     )
 
@@ -86,53 +99,100 @@ def match_templates(
     """One row for each place at which a document follows the template of a benchmark item.
 
     A template is a text's lower-cased tokens, without punctuation, in which numbers, units and
-    capitalised words are typed placeholders. Its runs of ``window`` tokens are joined by hash; a
-    run that is mostly placeholders must match word for word. A shorter item must match as a whole,
-    and one of fewer than ``min_tokens`` tokens, or without text, matches nothing.
+    capitalised words are typed placeholders. Runs of ``window`` tokens are joined by the hash of
+    their template and by that of their words. A shorter item must match as a whole, and one of
+    fewer than ``min_tokens`` tokens, or without text, matches nothing.
+    A run that is mostly placeholders must match word for word.
 
     Windows that align a document with an item in the same way form a match, from token ``start`` up
     to ``end``. Its ``slots`` say what each value ``was`` and is ``now``. It ``is_consistent`` if
     equal values are still equal and different names still different. It ``is_leak`` if it is
     consistent or any of its windows is unchanged.
 
-    A window that many items share is kept for the least ``item_id`` only, so a stock phrase is
-    never paired with all of them. The windows are broadcast if they take at most
-    ``broadcast_bytes``. Otherwise a Bloom filter of them is, whose size is fixed, and only the
+    Items that match a place in the same way, as in a stock phrase, share a row: ``item_ids`` lists
+    them all and ``item_id`` is the least. The benchmark's windows are broadcast if they take at
+    most ``broadcast_bytes``. Otherwise a Bloom filter of them is, whose size is fixed, and only the
     documents' windows that pass it are shuffled. The matches are the same either way.
     """
+    traces, matches = _match_traces(docs, benchmark, window, min_tokens, broadcast_bytes)
+    details = ["n_windows", "slots", "has_unchanged_window", "is_consistent", "is_leak"]
+    places = matches.groupBy("trace", "start", "end", *details).agg(
+        F.min("item_id").alias("item_id"),
+        F.sort_array(F.collect_set(F.struct("item_id"))).item_id.alias("item_ids"),
+    )
+    span = ((F.col("origin") + F.col(name)).alias(name) for name in ("start", "end"))
+    return lookup(traces, materialize(places), "trace", "inner").select(
+        "doc_id", *DOCUMENT_KEY, "item_id", *span, *details, "item_ids"
+    )
+
+
+def _match_traces(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, broadcast_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' :func:`_traces`, and every match of each distinct trace with every item.
+
+    A stock phrase is thus paired with its items once, however many documents hold nothing else.
+    """
     known = materialize(_benchmark_windows(benchmark, window, min_tokens))
     row_bytes = F.octet_length(F.array_join("item_words", "")) + 32 * F.col("width") + 96
     widths, n_bytes = known.agg(F.collect_set("width"), F.sum(row_bytes)).first()
+    is_small = (n_bytes or 0) <= broadcast_bytes
 
-    texts = _with_template(docs.select("doc_id", *document_key(docs), "text"))
-    # Only a window's own words go into the join, so a long text is never copied per window.
-    windows = _windows(texts, sorted(widths) or [window]).select(
-        "doc_id", *DOCUMENT_KEY, "key", "start", _in_window("words").alias("words")
+    traces = materialize(_traces(docs, known, sorted(widths) or [window], is_small))
+    windows = (
+        traces.select("trace", "windows")
+        .dropDuplicates(["trace"])
+        # Few traces may meet many items, so they are spread over all tasks whatever their size.
+        .repartition(shuffle_partitions(docs.sparkSession), "trace")
+        .select("trace", F.inline("windows"))
     )
-    if (n_bytes or 0) <= broadcast_bytes:
-        known = F.broadcast(known)
+    if is_small:
+        hits = windows.join(F.broadcast(known), "key")
     else:
-        windows = narrow_to_likely(windows, known, "key")
-    hits = windows.join(known, "key").withColumn("shift", F.col("start") - F.col("item_start"))
+        hits = join_in_blocks(windows, known, "key")
+    shift = (F.col("start") - F.col("item_start")).alias("shift")
     aligned = F.arrays_zip("kinds", "item_words", "words").cast(
         "array<struct<kind: string, was: string, now: string>>"
     )
     slots = F.filter(aligned, lambda token: token.kind.isNotNull())
     # A match has no more windows than its item, which bounds the sets.
-    matches = hits.groupBy("doc_id", *DOCUMENT_KEY, "item_id", "item_hash", "shift").agg(
+    matches = hits.groupBy("trace", "item_id", "item_hash", "item_windows", "width", shift).agg(
         F.min("start").alias("start"),
         F.max(F.col("start") + F.col("width")).alias("end"),
-        F.size(F.collect_set("start")).alias("n_windows"),
+        F.collect_set("start").alias("starts"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(slots)))).alias("slots"),
         F.bool_or(F.col("words") == F.col("item_words")).alias("has_unchanged_window"),
     )
-    return (
-        matches.drop("item_hash", "shift")
+    return traces, (
+        matches.withColumn("n_windows", F.size("starts"))
         .withColumn("is_consistent", _is_consistent(F.col("slots")))
         .withColumn("is_leak", F.col("is_consistent") | F.col("has_unchanged_window"))
     )
 
 
+def _traces(docs: DataFrame, known: DataFrame, widths: list[int], is_small: bool) -> DataFrame:
+    """For each document that has some, its known ``windows`` and their digest, the ``trace``.
+
+    Their starts count from the first one, the ``origin``, so the text around them does not matter.
+    """
+    texts = _with_template(docs.select("doc_id", *document_key(docs), "text"))
+    # Only a window's own words go into the join, so a long text is never copied per window.
+    windows = _windows(texts, widths).select(
+        "doc_id", *DOCUMENT_KEY, "key", "start", _in_window("words").alias("words")
+    )
+    keys = known.select("key").distinct()
+    if is_small:
+        windows = windows.join(F.broadcast(keys), "key")
+    else:
+        windows = lookup(narrow_to_likely(windows, known, "key"), keys, "key", "inner")
+    found = windows.groupBy("doc_id", *DOCUMENT_KEY).agg(
+        F.min("start").alias("origin"),
+        F.sort_array(F.collect_set(F.struct("start", "key", "words"))).alias("windows"),
+    )
+    moved = F.transform("windows", lambda w: w.withField("start", w.start - F.col("origin")))
+    return found.withColumn("windows", moved).withColumn("trace", F.sha2(F.to_json("windows"), 256))
+
+
 def _with_template(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``words``, their ``kinds`` and hashed ``template``.
 
@@ -160,7 +220,7 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """A row with ``width``, ``start`` and ``key`` for every run of tokens of one of the widths.
+    """``width``, ``start`` and a row per ``key``, by words and by template, for every run.
 
     All widths share one expression. With one each, the generated method would be too long for the
     JVM to compile.
@@ -177,7 +237,8 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     return (
         texts.withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("key", by_template.otherwise(F.xxhash64(_in_window("words"))))
+        .withColumn("key", F.explode(F.array(F.xxhash64(_in_window("words")), by_template)))
+        .where("key IS NOT NULL")
     )
 
 
@@ -188,34 +249,27 @@ def _in_window(column: str) -> Column:
 def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
     # A copy in all capitals or none shows no names, so items are also taken in lower case.
     spellings = benchmark.select(
-        "item_id", F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
-    )
-    items = _with_template(spellings.withColumn("item_hash", F.xxhash64("text")))
-    # How far back each slot's value first occurs. Items that differ in this keep their own windows.
-    echoes = F.transform(
-        "words",
-        lambda word, at: F.when(
-            F.col("kinds")[at].isNotNull(), at - F.array_position("words", word)
-        ),
+        "item_id",
+        F.xxhash64("text").alias("item_hash"),
+        F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("spelling"),
     )
+    items = _with_template(spellings.withColumnRenamed("spelling", "text"))
     widths = list(range(min(min_tokens, window), window + 1))
-    windows = (
-        _windows(items.withColumn("echoes", echoes), widths)
+    return (
+        _windows(items, widths)
         .where(F.col("width") == F.least(F.size("template"), F.lit(window)))
-        .select(
+        .groupBy(
             "key",
-            _in_window("echoes").alias("echoes"),
             "item_id",
             "item_hash",
+            (F.size("template") - F.col("width") + 1).alias("item_windows"),
             F.col("start").alias("item_start"),
             "width",
             _in_window("words").alias("item_words"),
-            _in_window("kinds").alias("kinds"),
-            F.size(F.array_compact("kinds")).alias("n_slots"),
         )
+        # Where both spellings give a key, the greater list is the one that shows the names.
+        .agg(F.max(_in_window("kinds")).alias("kinds"))
     )
-    order = [F.isnull("item_id"), "item_id", -F.col("n_slots"), "item_hash", "item_start"]
-    return first_per_key(windows, ["key", "echoes"], order).drop("echoes", "n_slots")
 
 
 def _is_consistent(slots: Column) -> Column:

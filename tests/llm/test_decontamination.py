@@ -5,9 +5,11 @@ from random import Random
 
 import pytest
 
+from mintlake.llm import decontamination
 from mintlake.llm.corpus import read_table
 from mintlake.llm.decontamination import flag_contamination, match_templates
 from mintlake.llm.queries import benchmark_leaks
+from mintlake.scratch import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     frame,
@@ -21,6 +23,8 @@ from tests.support import as_dicts, physical_plan, sample_dir, values
 
 QUESTION = "{} walks {} {} to the mill with {}, and {} then carries {} sacks for {} more {} to {}."
 ORIGINAL = QUESTION.format("Tom", 5, "miles", "Ann", "Tom", 12, 5, "miles", "Ann")
+SUM = "add {} and {} then take away {} and multiply that by {} before you compare {} with {}"
+VERDICT = ("doc_id", "n_items", "first_item_id", "reparameterised")
 
 
 def test_sample_leaks_are_exactly_the_documents_that_hold_an_item(spark):
@@ -116,3 +120,65 @@ def test_clean_documents_are_not_shuffled_even_for_a_large_benchmark(spark, tmp_
     ]
     assert 0 < shuffled_rows(matches) < 100
     assert 0 < shuffled_rows(flagged) < 10
+
+
+def test_scan_of_the_documents_is_compiled_and_shuffles_only_known_windows(spark, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    item = " ".join(ORIGINAL.split()[:12])
+    texts = [item, *(prose(Random(n), 100) for n in range(200))]
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts), benchmark=[(7, item)])
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    known = materialize(decontamination._benchmark_windows(benchmark, 10, 6))
+
+    for is_small in (True, False):
+        traces = decontamination._traces(docs, known, [6, 7, 8, 9, 10], is_small)
+
+        assert [row.doc_id for row in traces.collect()] == [0]
+        assert 0 < shuffled_rows(traces) < 100
+        assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(traces))
+        code = spark._jvm.PythonSQLUtils.explainString(traces._jdf.queryExecution(), "codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["shuffled", "broadcast"])
+def test_items_that_share_a_template_are_told_apart(spark, broadcast_bytes):
+    items = [SUM.format(*range(6 * n, 6 * n + 6)) for n in range(50)]
+    part = " ".join(items[21].split()[2:14])
+    texts = [items[37], ". ".join(items), SUM.format(*range(900, 906)), part, f"so {items[37]}"]
+    docs, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), "benchmark")
+
+    result = flag_contamination(docs, benchmark, broadcast_bytes=broadcast_bytes)
+
+    assert values(result, *VERDICT, "n_windows") == [
+        (0, 1, 37, False, 10),
+        (1, 50, 0, False, 500),
+        (2, 50, 0, True, 10),
+        (3, 1, 21, False, 3),
+        (4, 1, 37, False, 10),
+    ]
+
+
+def test_item_is_found_although_others_with_its_template_repeat_values(spark):
+    numbers = [(1, 2, 3, 4, 5, 5), (6, 6, 7, 8, 9, 10), (11, 12, 13, 14, 15, 16)]
+    items = [SUM.format(*each) for each in numbers]
+    texts = [*items, SUM.format(*range(21, 27)), items[2].title()]
+    docs, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), "benchmark")
+
+    result = flag_contamination(docs, benchmark).where("contaminated")
+
+    verbatim = [(n, 1, n, False) for n in range(3)]
+    assert values(result, *VERDICT) == [*verbatim, (3, 1, 2, True), (4, 1, 2, False)]
+
+
+def test_stock_phrase_names_all_its_items_unless_one_of_them_follows(spark):
+    phrase = "read the passage below with great care and then pick the best answer"
+    items = [*(f"{phrase} {n * 'x'}y {prose(Random(n), 12)}" for n in range(5)), phrase]
+    docs = frame(spark, [(1, f"now {phrase}"), (2, items[3])])
+    benchmark = frame(spark, enumerate(items), "benchmark")
+
+    result = flag_contamination(docs, benchmark)
+    (match,) = match_templates(docs, benchmark).where("doc_id = 1").collect()
+
+    assert values(result, *VERDICT) == [(1, 6, 0, False), (2, 2, 3, False)]
+    assert match.item_ids == list(range(6))
