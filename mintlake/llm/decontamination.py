@@ -18,6 +18,8 @@ from mintlake.scratch import materialize
 from mintlake.session import shuffle_partitions
 
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
+# With fewer ordinary words, a template would fit any list of numbers or names.
+_MIN_LITERAL_WORDS = 3
 
 # English number words, and common units of money, length, mass, volume and time.
 NUMBER_WORDS = """
@@ -101,8 +103,8 @@ def match_templates(
     A template is a text's lower-cased tokens, without punctuation, in which numbers, units and
     capitalised words are typed placeholders. Runs of ``window`` tokens are joined by the hash of
     their template and by that of their words. A shorter item must match as a whole, and one of
-    fewer than ``min_tokens`` tokens, or without text, matches nothing.
-    A run that is mostly placeholders must match word for word.
+    fewer than ``min_tokens`` tokens, or without text, matches nothing. A run that is mostly
+    placeholders and has fewer than three other words must match word for word.
 
     Windows that align a document with an item in the same way form a match, from token ``start`` up
     to ``end``. Its ``slots`` say what each value ``was`` and is ``now``. It ``is_consistent`` if
@@ -228,11 +230,13 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
 
     def token(shift: int) -> Column:
         value = F.col("template")[F.col("start") + shift]
-        return value if shift < min(widths) else F.when(shift < F.col("width"), value).otherwise(0)
+        return value if shift < min(widths) else F.when(shift < F.col("width"), value)
 
+    # The hash skips the nulls beyond a run's end, so a key does not depend on the other widths.
     tokens = [token(shift) for shift in range(max(widths))]
-    n_placeholders = reduce(add, (value.bitwiseAND(1) for value in tokens))
-    by_template = F.when(2 * n_placeholders <= F.col("width"), F.xxhash64(*tokens))
+    n_placeholders = reduce(add, (F.coalesce(value, F.lit(0)).bitwiseAND(1) for value in tokens))
+    most_placeholders = F.greatest(F.col("width") - _MIN_LITERAL_WORDS, F.col("width") / 2)
+    by_template = F.when(n_placeholders <= most_placeholders, F.xxhash64(*tokens))
     last_start = F.size("template") - F.col("width")
     return (
         texts.withColumn("width", F.explode(F.lit(widths)))

@@ -182,3 +182,19 @@ def test_stock_phrase_names_all_its_items_unless_one_of_them_follows(spark):
 
     assert values(result, *VERDICT) == [(1, 6, 0, False), (2, 2, 3, False)]
     assert match.item_ids == list(range(6))
+
+
+def test_short_item_dense_in_numbers_and_units_is_matched_by_template(spark):
+    question = "Convert {} {} per {} to {} per {}."
+    items = [question.format(5, "miles", "hour", "km", "second"), "Is 3 km more than 3 miles or 4?"]
+    texts = [
+        question.format(7, "miles", "hour", "km", "second"),
+        items[0].title(),
+        "Is 8 km more than 8 miles or 9?",
+        "Is 8 km more than 7 miles or 9?",
+    ]
+    docs, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), "benchmark")
+
+    result = flag_contamination(docs, benchmark).where("contaminated")
+
+    assert values(result, *VERDICT) == [(0, 1, 0, True), (1, 1, 0, False), (2, 1, 1, True)]
