@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest
@@ -19,13 +19,15 @@ from mintlake.llm.arrays import flat_values, offsets_of, positions_in, rolling_h
 from mintlake.llm.corpus import or_empty
 from mintlake.llm.markup import Page, read_page
 from mintlake.llm.suffixes import sort_suffixes, with_separators
-from mintlake.operators.joins import lookup
+from mintlake.operators.joins import keep_keys, lookup, narrow_to_likely
 from mintlake.scratch import materialize
 
 # The token that opens every block. It is no valid UTF-8, so no word equals it.
 _BLOCK_START = b"\xff"
 # Stands for the empty run, which every page has: its count is the number of distinct pages.
 _EVERY_PAGE = 0
+# Likewise, its count is the number of distinct pages that declare no article.
+_UNDECLARED_PAGE = 1
 _COUNTS = pa.schema({"host": pa.string(), "run": pa.int64(), "n_pages": pa.int64()})
 _STREAMS = pa.schema(
     {
@@ -56,7 +58,9 @@ class Templates:
 
     A run of ``run_tokens`` tokens belongs to the template if it recurs as ``undeclared`` asks. To
     be removed from a declared article it must also recur as ``declared`` asks, because articles
-    quote and reprint each other. The two shard sizes do not change any result.
+    quote and reprint each other. Where no article is declared, a run on ``enough_pages`` distinct
+    pages goes whatever their share, because a large host has other furniture in each section. The
+    two shard sizes do not change any result.
     """
 
     run_tokens: int = 6
@@ -64,14 +68,15 @@ class Templates:
     declared: Recurrence = Recurrence(pages=8, percent=80)
     shard_pages: int = 256
     shard_bytes: int = 16 << 20
+    enough_pages: int = 8
 
 
 def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every page; other columns are left out.
 
-    A block goes if its words are mostly covered by runs from :func:`learn_templates`. Comments and
-    changing adverts repeat nowhere, so a block also goes if the markup declares it as furniture.
-    The others are kept whole and joined by line feeds.
+    A block goes if its words are mostly covered by runs that recur in its host's pages. Comments
+    and changing adverts repeat nowhere, so a block also goes if the markup declares it as
+    furniture. The others are kept whole and joined by line feeds.
 
     Null HTML gives an empty text. A page whose URL is null or has no host is cleaned by its markup
     alone. Pages that differ in their furniture at most, such as repeated rows, count once.
@@ -84,7 +89,13 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
 
     text = F.arrow_udf(clean, "string")("html", "undeclared", "declared")
     known = materialize(learn_templates(pages, templates))
-    return lookup(hosted, known, "host").select("page_id", "url", text.alias("text"))
+    ready = lookup(hosted, known, "host")
+    if not (large := known.where("needs_full_count")).isEmpty():
+        common = materialize(_common_runs(keep_keys(hosted, large, "host"), templates))
+        runs = F.sort_array(F.flatten(F.array_compact(F.array("undeclared", "common"))))
+        ready = lookup(ready.withColumn("page", F.xxhash64("html")), common, ["host", "page"])
+        ready = ready.withColumn("undeclared", runs)
+    return ready.select("page_id", "url", text.alias("text"))
 
 
 def learn_templates(pages: DataFrame, templates: Templates = Templates()) -> DataFrame:
@@ -98,23 +109,12 @@ def learn_templates(pages: DataFrame, templates: Templates = Templates()) -> Dat
     A stream holds all text of its page, so furniture that some pages declare is also recognised on
     those that do not. The runs of a declared article only equal those of other declared articles;
     a title is thus not lost to the sidebars that list it.
+
+    A host is also listed if it ``needs_full_count``: some of its pages declare no article, and
+    ``enough_pages`` is less than the required share. Runs below that share are too many for a list.
     """
     hosted = pages.select(_host().alias("host"), "html").where("host != '' AND html IS NOT NULL")
-    n_shards = F.greatest(
-        F.ceil(F.count("*") / templates.shard_pages),
-        F.ceil(F.sum(F.octet_length("html")) / templates.shard_bytes),
-    )
-    hosts = materialize(
-        hosted.groupBy("host")
-        .agg(n_shards.alias("n_shards"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") >= templates.undeclared.pages)
-        .drop("n_rows")
-    )
-    shards = (
-        hosted.join(hosts, "host")
-        .mapInArrow(_deal_streams, from_arrow_schema(_STREAMS))
-        .groupBy("host", "shard")
-    )
+    hosts, shards = _deal_into_shards(hosted, templates)
 
     def total(counts: DataFrame) -> DataFrame:
         # Joins would add this filter to only some uses, which then could not share their shuffle.
@@ -141,20 +141,69 @@ def learn_templates(pages: DataFrame, templates: Templates = Templates()) -> Dat
     def recurring(runs: Column, recurrence: Recurrence) -> Column:
         return F.filter(runs, lambda run: recurrence.holds(run.n_pages, F.col("of_pages")))
 
-    counted_run = F.when(F.col("run") != _EVERY_PAGE, F.struct("run", "n_pages"))
+    is_run = ~F.col("run").isin(_EVERY_PAGE, _UNDECLARED_PAGE)
+    counted_run = F.when(is_run, F.struct("run", "n_pages"))
+    is_large = templates.undeclared.percent * F.col("of_pages") > 100 * templates.enough_pages
     undeclared = recurring(F.col("runs"), templates.undeclared)
     return (
         counted.groupBy("host")
         .agg(
             F.sort_array(F.collect_list(counted_run)).alias("runs"),
             F.max("n_pages").alias("of_pages"),
+            F.bool_or(F.col("run") == _UNDECLARED_PAGE).alias("has_undeclared"),
         )
         .select(
             "host",
             undeclared.run.alias("undeclared"),
             recurring(undeclared, templates.declared).run.alias("declared"),
+            (F.col("has_undeclared") & is_large).alias("needs_full_count"),
         )
-        .where(F.size("undeclared") > 0)
+        .where((F.size("undeclared") > 0) | F.col("needs_full_count"))
+    )
+
+
+def _deal_into_shards(hosted: DataFrame, templates: Templates) -> tuple[DataFrame, GroupedData]:
+    """Each host's ``n_shards``, and the streams of its pages grouped by shard."""
+    n_shards = F.greatest(
+        F.ceil(F.count("*") / templates.shard_pages),
+        F.ceil(F.sum(F.octet_length("html")) / templates.shard_bytes),
+    )
+    hosts = materialize(
+        hosted.groupBy("host")
+        .agg(n_shards.alias("n_shards"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") >= templates.undeclared.pages)
+        .drop("n_rows")
+    )
+    return hosts, (
+        hosted.join(hosts, "host")
+        .mapInArrow(_deal_streams, from_arrow_schema(_STREAMS))
+        .groupBy("host", "shard")
+    )
+
+
+def _common_runs(hosted: DataFrame, templates: Templates) -> DataFrame:
+    """For each ``host`` and hashed undeclared ``page``, its runs that ``enough_pages`` pages have.
+
+    Every run is counted over all shards and joined back singly, so no list is longer than a page.
+    """
+    hosted, width = hosted.select("host", "html"), templates.run_tokens
+
+    def list_runs(htmls: pa.Array) -> pa.Array:
+        return pa.array([_removable_runs(html, width) for html in htmls], pa.list_(pa.int64()))
+
+    _, shards = _deal_into_shards(hosted, templates)
+    common = materialize(
+        shards.applyInArrow(lambda shard: _count_all_runs(shard, width), from_arrow_schema(_COUNTS))
+        .groupBy("host", "run")
+        .agg(F.sum("n_pages").alias("n_pages"))
+        .where(F.col("n_pages") >= templates.enough_pages)
+    )
+    run = F.explode(F.arrow_udf(list_runs, "array<bigint>")("html"))
+    runs = hosted.select("host", F.xxhash64("html").alias("page"), "html").withColumn("run", run)
+    return (
+        lookup(narrow_to_likely(runs, common, "run"), common, ["host", "run"], "left_semi")
+        .groupBy("host", "page")
+        .agg(F.collect_set("run").alias("common"))
     )
 
 
@@ -195,14 +244,18 @@ def _deal_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(list(zip(*rows)), _STREAMS)
 
 
-def _concatenate(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The token hashes of a shard's distinct pages, and how many each page has.
+def _distinct_pages(shard: pa.Table) -> list[tuple[int, bytes]]:
+    """The ``n_declared`` and ``stream`` of a shard's distinct pages.
 
     The least of the copies of a page stands for them, in whatever batches and order they came.
     """
     copies = zip(*(shard[name].to_pylist() for name in ("content", "n_declared", "stream")))
-    least = {content: copy for content, *copy in sorted(copies, reverse=True)}
-    tokens = [_token_hashes(zlib.decompress(stream), n) for n, stream in least.values()]
+    return list({copy[0]: copy[1:] for copy in sorted(copies, reverse=True)}.values())
+
+
+def _concatenate(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The token hashes of a shard's distinct pages, and how many each page has."""
+    tokens = [_token_hashes(zlib.decompress(stream), n) for n, stream in _distinct_pages(shard)]
     return np.concatenate(tokens), np.array([len(page) for page in tokens])
 
 
@@ -233,7 +286,27 @@ def _count_runs(shard: pa.Table, asked: pa.Table, width: int) -> pa.Table:
     places, is_asked = _find_in(candidates, rolling_hashes(tokens, width)[starts])
     pages = np.repeat(np.arange(len(lengths)), n_runs)
     places, counts = _count_pages(places[is_asked], pages[is_asked])
-    return _counts_table(shard, candidates[places], counts, len(lengths))
+    runs = candidates[places]
+    if n_undeclared := sum(n_declared == 0 for n_declared, _ in _distinct_pages(shard)):
+        runs, counts = np.append(runs, _UNDECLARED_PAGE), np.append(counts, n_undeclared)
+    return _counts_table(shard, runs, counts, len(lengths))
+
+
+def _count_all_runs(shard: pa.Table, width: int) -> pa.Table:
+    """The number of distinct pages with each run that lies outside a declared article."""
+    pages = _distinct_pages(shard)
+    found = [_undeclared_runs(zlib.decompress(stream), n, width) for n, stream in pages]
+    return _counts_table(shard, *np.unique(np.concatenate(found), return_counts=True), len(pages))
+
+
+def _removable_runs(html: pa.Scalar, width: int) -> np.ndarray | None:
+    page = read_page(html.as_py())
+    return None if page.is_declared else _undeclared_runs(_stream(page.blocks), 0, width)
+
+
+def _undeclared_runs(stream: bytes, n_declared: int, width: int) -> np.ndarray:
+    tokens = _token_hashes(stream, n_declared)[n_declared:]
+    return np.unique(rolling_hashes(tokens, width).view(np.int64))
 
 
 def _count_pages(groups: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -55,6 +55,25 @@ def test_template_is_found_by_repetition_alone(spark, shard_pages):
     assert values(result, "page_id", "text") == in_order(expected)
 
 
+@pytest.mark.parametrize("shard_pages", [256, 4])
+def test_notice_of_one_section_goes_however_large_the_host(spark, shard_pages):
+    random = Random(5)
+    notice, footer, quoted = (prose(random, 15) for _ in range(3))
+    # What a page has besides its own paragraph, and what stays of that.
+    extras = [(notice, [])] * 8 + [(quoted, [quoted])] * 7 + [("", [])] * 100
+    extras += [(f"<footer>{footer}</footer>", [])] * 7 + [(footer, [])]
+    bodies = [prose(random, 30) for _ in extras]
+    cases = [(undeclared_page(body, x), [body, *kept]) for body, (x, kept) in zip(bodies, extras)]
+    cases += [cases[8]] * 3 + [(f"<article>{notice}</article>", [notice]), (None, [])]
+    rows = [(n, "//a.example", html) for n, (html, _) in enumerate(cases)]
+    pages = frame(spark, [*rows, (len(rows), "//b.example", notice)], "pages")
+
+    result = extract_main_text(pages, Templates(shard_pages=shard_pages))
+
+    expected = [*("\n".join(blocks) for _, blocks in cases), notice]
+    assert values(result, "page_id", "text") == list(enumerate(expected))
+
+
 def test_declared_article_loses_only_what_nearly_all_pages_have(spark):
     random = Random(3)
     quoted = prose(random, 20)
