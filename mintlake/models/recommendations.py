@@ -5,16 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintlake.functions.times import first_second_from
-from mintlake.operators.joins import lookup
+from mintlake.operators.joins import lookup, union_all
 from mintlake.operators.numbering import number_rows
 from mintlake.plans.trading import read_sales
 from mintlake.schemas import Table
 from mintlake.scratch import materialize
-from mintlake.session import in_parallel
+from mintlake.session import in_parallel, shuffle_partitions
 from mintlake.settings import TRAINING_CUTOFF
 from mintlake.sources.tables import empty_table
 
@@ -27,6 +27,10 @@ _FACTORISATION = {"rank": 32, "alpha": 40.0, "regParam": 5.0, "maxIter": 6, "see
 # How much a collection's share of all purchases adds to its score.
 _POPULARITY_WEIGHT = 10
 _PURCHASES_PER_BLOCK = 1_000_000
+# By what factor each pass takes more candidates than the one before it.
+_DEEPENING = 4
+# More than single-precision sums and the rounding to six places can add to a score of up to 1.
+_ROUNDING_MARGIN = 1e-5
 
 
 def recommend_collections(
@@ -40,9 +44,10 @@ def recommend_collections(
 
     Implicit ALS learns non-negative factors, the tastes, from every pair of a wallet and a
     collection that it bought. Scoring all pairs would be quadratic, so each taste ranks all
-    collections once, and a wallet scores about ``breadth`` candidates per place, taken from the top
-    of these rankings in proportion to its tastes. It also scores enough of the most popular
-    collections to fill its places whatever it owns.
+    collections once, and a wallet first scores about ``breadth`` candidates per place from the top
+    of these rankings, in proportion to its tastes, and as many of the most popular. It goes deeper
+    for as long as an unseen collection could take a place, so the result is that of scoring all
+    pairs, whatever the ``breadth``.
     """
     sales = read_sales(spark, data_dir, "blocktime")
     pairs = materialize(
@@ -63,21 +68,9 @@ def recommend_collections(
     purchases = materialize(purchases.select("user", "item"))
     wallets, collections = _with_tastes(purchases, wallets, collections)
 
-    most_popular = wallets.selectExpr("user", f"explode(sequence(1, owned + {places})) AS item")
-    affinity = F.expr(" + ".join(f"likes[{n}] * suits[{n}]" for n in range(_FACTORISATION["rank"])))
-    score = F.round(affinity + _POPULARITY_WEIGHT * F.col("buyers") / all_purchases, 6)
-    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "nft_symbol")
-    return (
-        _best_for_tastes(wallets, collections, breadth * places)
-        .union(most_popular)
-        .subtract(purchases)
-        .transform(lookup, collections, "item", "inner")
-        .join(wallets, "user")
-        .withColumn("score", score)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .select(SUGGESTIONS.columns)
-    )
+    bonus = _POPULARITY_WEIGHT * F.col("buyers") / all_purchases
+    collections = collections.withColumn("bonus", bonus)
+    return _search(wallets, collections, purchases, places, breadth).select(SUGGESTIONS.columns)
 
 
 def _with_tastes(
@@ -97,18 +90,85 @@ def _with_tastes(
     )
 
 
-def _best_for_tastes(wallets: DataFrame, collections: DataFrame, candidates: int) -> DataFrame:
-    """Pairs of ``user`` and ``item``, about ``candidates`` per wallet."""
+def _search(
+    wallets: DataFrame, collections: DataFrame, purchases: DataFrame, places: int, breadth: int
+) -> DataFrame:
+    """Each wallet's best collections. A pass goes deeper only for the wallets still in doubt."""
+    n_collections = collections.count()
     suitability = collections.select("item", F.posexplode("suits").alias("taste", "weight"))
     # All rankings are numbered in one sequence, each taking as many lines as there are collections.
     rankings = number_rows(suitability, ["taste", F.desc("weight"), "item"], "line")
-    before = F.col("taste").cast("bigint") * collections.count()
-    depth = F.ceil(candidates * F.col("weight") / F.col("total"))
+    before = F.col("taste").cast("bigint") * n_collections
+    rankings = rankings.withColumn("line", F.col("line") - before)
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        return _place(pairs.subtract(purchases), wallets, collections).where(f"place <= {places}")
+
+    settled, candidates = [], max(breadth * places, 1)
+    while candidates < n_collections:
+        depths = _depths(wallets, candidates)
+        heads = depths.select("user", "taste", _up_to(F.col("depth")).alias("line"))
+        for_tastes = lookup(heads, rankings, ["taste", "line"]).select("user", "item")
+        depth = F.least(F.col("owned") + candidates, F.lit(n_collections))
+        popular = wallets.select("user", depth.alias("depth"))
+        most_popular = popular.select("user", _up_to(F.col("depth")).alias("item"))
+        best = materialize(best_of(for_tastes.union(most_popular)))
+        in_doubt = (
+            _best_unseen(depths, popular, rankings, collections)
+            .join(best.where(F.col("place") == places), "user", "left")
+            .where("score IS NULL OR score <= bound")
+        )
+        wallets = materialize(wallets.join(in_doubt, "user", "left_semi"))
+        settled.append(best.join(wallets, "user", "left_anti"))
+        if wallets.isEmpty():
+            return union_all(settled)
+        candidates *= _DEEPENING
+        # The remaining wallets take few bytes, but each makes many rows.
+        wallets = wallets.repartition(shuffle_partitions(wallets.sparkSession), "user")
+    everything = wallets.select("user", _up_to(F.lit(n_collections)).alias("item"))
+    return union_all([*settled, best_of(everything)])
+
+
+def _up_to(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), last))
+
+
+def _depths(wallets: DataFrame, candidates: int) -> DataFrame:
+    """Each wallet's ``liking`` for each ``taste``, and its share of the candidates, ``depth``."""
+    depth = F.ceil(candidates * (F.col("liking") / F.col("total")))
     return (
         wallets.withColumn("total", F.aggregate("likes", F.lit(0.0), lambda a, b: a + b))
-        .select("user", "total", F.posexplode("likes").alias("taste", "weight"))
-        .where("weight > 0")
-        .select("user", "taste", F.explode(F.sequence(before + 1, before + depth)).alias("line"))
-        .transform(lookup, rankings, ["taste", "line"], "inner")
-        .select("user", "item")
+        .select("user", "total", F.posexplode("likes").alias("taste", "liking"))
+        .where("liking > 0")
+        .withColumn("depth", depth)
+    )
+
+
+def _place(pairs: DataFrame, wallets: DataFrame, collections: DataFrame) -> DataFrame:
+    """Give pairs of ``user`` and ``item`` their ``score``, and their ``place`` in the wallet."""
+    affinity = F.expr(" + ".join(f"likes[{n}] * suits[{n}]" for n in range(_FACTORISATION["rank"])))
+    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "nft_symbol")
+    # Spark underestimates the exploded pairs. Left joins keep it from broadcasting them.
+    return (
+        lookup(pairs, collections, "item")
+        .join(wallets, "user", "left")
+        .withColumn("score", F.round(affinity + F.col("bonus"), 6))
+        .withColumn("place", F.row_number().over(best_first))
+        .select("user", *SUGGESTIONS.columns)
+    )
+
+
+def _best_unseen(
+    depths: DataFrame, popular: DataFrame, rankings: DataFrame, collections: DataFrame
+) -> DataFrame:
+    """A ``bound`` on each wallet's scores below its depths: that of being next in every ranking."""
+    next_lines = depths.withColumn("line", F.col("depth") + 1)
+    next_items = popular.withColumn("item", F.col("depth") + 1)
+    by_taste = lookup(next_lines, rankings, ["taste", "line"])
+    by_popularity = lookup(next_items, collections, "item")
+    return (
+        by_taste.selectExpr("user", "double(liking) * weight AS part")
+        .union(by_popularity.select("user", "bonus"))
+        .groupBy("user")
+        .agg((F.sum("part") + _ROUNDING_MARGIN * (1 + F.sum("part"))).alias("bound"))
     )

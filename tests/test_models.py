@@ -162,6 +162,16 @@ def test_every_wallet_gets_all_its_places_filled_with_new_collections(spark, dat
         assert len(suggested.get(buyer, ())) == min(10, len(symbols - bought))
 
 
+def test_a_narrow_search_suggests_the_same_as_scoring_every_collection(spark):
+    owned, _ = purchases(sample_dir("sf0.01"))
+    n_collections = len(set().union(*owned.values()))
+
+    narrow = recommend_collections(spark, sample_dir("sf0.01"), breadth=1)
+    whole = recommend_collections(spark, sample_dir("sf0.01"), breadth=n_collections)
+
+    assert_same_rows(narrow, whole)
+
+
 def test_suggestions_hit_more_often_than_the_most_popular(spark):
     owned, bought_later = purchases(sample_dir("sf0.1"))
     buyers = Counter(symbol for bought in owned.values() for symbol in bought)
