@@ -38,7 +38,9 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{scratch_root(spark)}/output-{unique_name()}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, rows_per_file: int | None = None
+) -> DataFrame:
     """Write ``rows`` to the scratch folder and read them back, in ``spark`` if it is given.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the copy is read
@@ -52,7 +54,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     made = _made_in_scope.get()
     if made is not None:
         made.append((folder, name))
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
     if made is None:
         folder.remove_at_exit(name)
     return spark.read.schema(rows.schema).parquet(path)
