@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ TABLES = {
     },
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "benchmark": {"item_id": "bigint", "text": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "bigint"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 # Together these tell documents apart even where ids repeat or are null. Neither is ever null.
@@ -54,13 +56,20 @@ def per_text(function: Callable[[Any], Any], result: pa.DataType) -> Callable[[C
     return F.arrow_udf(apply, from_arrow_type(result))
 
 
+def rows_in(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[dict]:
+    """The rows of a task one by one. Only a few are decoded at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), at_once):
+            yield from batch.slice(first, at_once).to_pylist()
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names.
 
     The struct passes through a generator, so a later filter cannot make Spark compute it twice.
     """
     unpacked = F.inline(F.array(fields))
-    return rows.select(*_other_columns(rows, rows.select(unpacked).columns), unpacked)
+    return rows.select(*other_columns(rows, rows.select(unpacked).columns), unpacked)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -72,13 +81,14 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     added = [field for field in findings.schema if field.name not in DOCUMENT_KEY]
     names, key = [field.name for field in added], f"key_{unique_name()}"
     # With the key worked out before the join, a text is only shuffled if the caller reads it.
-    keyed = docs.select(*_other_columns(docs, names), F.struct(*document_key(docs)).alias(key))
+    keyed = docs.select(*other_columns(docs, names), F.struct(*document_key(docs)).alias(key))
     findings = findings.select(F.struct(*DOCUMENT_KEY).alias(key), *names)
     likely, others = split_off_likely(keyed, findings, key)
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in added)
     return likely.join(findings, key, "left").drop(key).union(others.drop(key).select("*", *nulls))
 
 
-def _other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
+def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
+    """The columns that have none of these names, in any case."""
     taken = {name.lower() for name in names}
     return [rows[f"`{c.replace('`', '``')}`"] for c in rows.columns if c.lower() not in taken]

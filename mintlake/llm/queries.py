@@ -9,6 +9,7 @@ from mintlake.llm.corpus import read_table
 from mintlake.llm.credentials import DETECTORS, scan_secrets
 from mintlake.llm.decontamination import flag_contamination
 from mintlake.llm.extraction import extract_main_text
+from mintlake.llm.infilling import fill_in_middle, restore_text
 from mintlake.llm.language import identify_languages, train_language_model
 from mintlake.llm.packing import pack_pieces
 from mintlake.llm.quality import clean_documents
@@ -19,7 +20,7 @@ from mintlake.llm.tokens import tokenize_into_pieces
 from mintlake.llm.warc import payload_digest, read_warc, resolve_revisits, write_warc
 from mintlake.scratch import new_output_folder
 
-# Two of the results in plain DuckDB SQL, with no regard for speed. The tests compare them.
+# Some of the results in plain DuckDB SQL, with no regard for speed. The tests compare them.
 WARC_ROUND_TRIP_SQL = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
@@ -59,6 +60,30 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256(concat('7:', doc_id)), 1 + 8 * i, 8))::BIGINT FOR i IN range(4)] AS h,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high
+    FROM documents
+), cut AS (
+    SELECT *, coalesce(array_to_string(lines[:low], ''), '') AS head,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(lines[high + 1:], ''), '') AS tail,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, len(head)) AS prefix_chars,
+    if(form = 'plain', NULL, len(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN whole
+        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        ELSE '<S>' || tail || '<P>' || head || '<M>' || middle END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -177,6 +202,19 @@ def repeated_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut between lines, with digests of the example and of its reversal."""
+    return fill_in_middle(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("bigint")
 

@@ -46,7 +46,7 @@ def sample_rows(table: str, *columns: str, scale: str = "sf0.01") -> list[tuple]
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows that give the first few columns of a corpus table; the others are null."""
-    kinds = {"bigint": pa.int64(), "string": pa.string()}
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "array<double>": pa.list_(pa.float64())}
     schema = pa.schema({column: kinds[kind] for column, kind in TABLES[name].items()})
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = {
     queries.warc_round_trip: queries.WARC_ROUND_TRIP_SQL,
     queries.repeated_windows: queries.REPEATED_WINDOWS_SQL,
+    queries.infilling_examples: queries.INFILLING_EXAMPLES_SQL,
 }
 
 
