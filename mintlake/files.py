@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# A mounted disk renames over an existing file, so threads must not both find a name free.
+_RENAMING = threading.Lock()
+
 
 def unique_name() -> str:
     """A name that no other run will choose."""
@@ -27,6 +31,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.exists(name):
@@ -51,7 +59,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = f"{name}.{unique_name()}.draft"
+        parent, slash, _ = name.rpartition("/")
+        draft = f"{parent}{slash}_draft-{unique_name()}"
         stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
@@ -62,10 +71,12 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         target = self._child(new_name)
+        with _RENAMING:
+            if not self._system.exists(target) and self._system.rename(self._child(name), target):
+                return
         if self._system.exists(target):
             raise FileExistsError(f"{self.path}/{new_name}")
-        if not self._system.rename(self._child(name), target):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:
         self._system.delete(self._child(name), True)

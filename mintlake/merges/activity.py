@@ -8,61 +8,84 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintlake.functions.sales import SALE, only_sales
 from mintlake.merges.screening import reject, reject_unknown_collections, rejected, usable
-from mintlake.operators.joins import exclude_keys, keep_keys, lookup, narrow_to_likely, union_all
+from mintlake.operators.joins import exclude_keys, keep_keys, narrow_to_likely, union_all
 from mintlake.operators.numbering import TakenIds, assign_ids
 from mintlake.operators.picking import first_per_key
-from mintlake.schemas import NFT_ACTIVITY
 from mintlake.scratch import materialize
 from mintlake.sources.responses import RECORD_ORDER
 
 _SALE_KEY = ["signature", "nft_symbol"]
+# Up to this many fetched signatures are also named in a filter, by which Spark skips other buckets.
+_FEW_SIGNATURES = 1_000
 
 
 class ActivityMerge(NamedTuple):
     """The changes to the activity table, which are far smaller than the table.
 
-    ``seen_again`` has the ``activity_id``, ``blocktime`` and new ``updated_at`` of repeated rows.
+    ``seen_again`` has the stored sales that were repeated, with their new ``updated_at``. ``sales``
+    are all fetched sales that have a signature and a known collection.
     """
 
     added: DataFrame
     seen_again: DataFrame
     rejects: DataFrame
+    sales: DataFrame
 
 
 def merge_activity(
-    activity: DataFrame, events: DataFrame, collections: DataFrame, taken: TakenIds = ()
+    stored: DataFrame, events: DataFrame, collections: DataFrame, taken: TakenIds
 ) -> ActivityMerge:
     """Work out what the rows of ``read_activity`` change, as if applied in arrival order.
 
-    The new ids lie above those that are ``taken``, by default the stored ones.
+    ``stored`` has the signature, symbol, id and blocktime of the stored sales, and is read once,
+    before this returns. The new ids lie above those that are ``taken``.
     """
     screened = _screen(events, collections)
     sales = usable(screened)
-    last_seen = F.max_by("fetched_at", F.struct(*RECORD_ORDER))
-    sightings = sales.groupBy("signature", F.col("nft_symbol").alias("seen_under")).agg(
-        last_seen.alias("updated_at")
-    )
-    # The only pass over the stored signatures; everything after it is the size of the batch.
-    held = materialize(lookup(_stored_sales(activity, sales), sightings, "signature", "inner"))
+    held = materialize(find_stored_sales(stored, sales))
     claims = first_per_key(
         exclude_keys(sales, held, "signature"),
         _SALE_KEY,
         RECORD_ORDER,
-        F.when(F.count("*") > 1, last_seen).alias("updated_at"),
+        F.when(F.count("*") > 1, _last_seen()).alias("updated_at"),
     )
     new = first_per_key(claims, ["signature"], RECORD_ORDER)
-    added = assign_ids(new, "activity_id", RECORD_ORDER, taken or [activity])
-    repeated = held.where("nft_symbol = seen_under")
+    added = assign_ids(new, "activity_id", RECORD_ORDER, taken)
     return ActivityMerge(
-        added=NFT_ACTIVITY.conform(added.withColumnRenamed("fetched_at", "created_at")),
-        seen_again=repeated.select("activity_id", "blocktime", "updated_at"),
+        added=added.withColumnRenamed("fetched_at", "created_at"),
+        seen_again=held.where("nft_symbol = seen_under").drop("seen_under"),
         rejects=_rejects(screened, held, added),
+        sales=sales,
+    )
+
+
+def find_stored_sales(stored: DataFrame, sales: DataFrame) -> DataFrame:
+    """The stored rows whose signature was fetched, once per symbol that it was ``seen_under``.
+
+    If ``stored`` is bucketed by signature, only the fetched side is shuffled, however large it is.
+    That side is aggregated first, so a signature that is fetched very often makes no task large.
+    """
+    sightings = sales.groupBy("signature", F.col("nft_symbol").alias("seen_under")).agg(
+        _last_seen().alias("updated_at")
     )
+    few = sales.select(F.hex("signature")).take(_FEW_SIGNATURES + 1)
+    if len(few) <= _FEW_SIGNATURES:
+        named = ", ".join(f"string(X'{signature}')" for (signature,) in set(few))
+        stored = stored.where(f"signature IN ({named})" if few else "false")
+    return stored.join(sightings, "signature")
+
+
+def with_last_sightings(activity: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Set ``updated_at`` from each sale's sighting of the highest ``load_number``, if it has one."""
+    # Grouping tells Spark that the ids are unique, so it drops the join if the column is not used.
+    last = sightings.groupBy("activity_id").agg(F.max_by("updated_at", "load_number").alias("seen"))
+    joined = activity.join(last, "activity_id", "left")
+    return joined.withColumn("updated_at", F.coalesce("seen", "updated_at")).drop("seen")
 
 
 def find_activity_rejects(
@@ -71,7 +94,7 @@ def find_activity_rejects(
     """What :func:`merge_activity` would set aside, without the cost of merging."""
     screened = _screen(events.select(*RECORD_ORDER, *_SALE_KEY, "type", "reason"), collections)
     sales = usable(screened)
-    stored = _stored_sales(activity, sales).select(_SALE_KEY)
+    stored = narrow_to_likely(only_sales(activity).select(_SALE_KEY), sales, "signature")
     held = materialize(keep_keys(stored, sales, "signature"))
     claimed = first_per_key(exclude_keys(sales, held, "signature"), ["signature"], RECORD_ORDER)
     return _rejects(screened, held, claimed)
@@ -84,10 +107,8 @@ def _screen(events: DataFrame, collections: DataFrame) -> DataFrame:
     return materialize(reject_unknown_collections(signed, collections))
 
 
-def _stored_sales(activity: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The stored sales that may have been fetched again. The others never reach a shuffle."""
-    stored = only_sales(activity).select("activity_id", "blocktime", *_SALE_KEY)
-    return narrow_to_likely(stored, fetched, "signature")
+def _last_seen() -> Column:
+    return F.max_by("fetched_at", F.struct(*RECORD_ORDER))
 
 
 def _rejects(screened: DataFrame, *owners: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mintlake.merges.screening import reject, rejected, usable
 from mintlake.operators.joins import exclude_keys, flag_keys, lookup, union_all
-from mintlake.operators.numbering import assign_ids
+from mintlake.operators.numbering import TakenIds, assign_ids
 from mintlake.operators.picking import first_per_key
 from mintlake.schemas import NFTS
 from mintlake.sources.responses import RECORD_ORDER
@@ -33,18 +33,19 @@ class CatalogueMerge(NamedTuple):
     rejects: DataFrame
 
     def marked(self) -> DataFrame:
-        """The whole next catalogue, with the columns ``is_changed`` and ``is_new``."""
-        stored = self.stored.selectExpr(*NFTS.columns, "is_filled AS is_changed", "false AS is_new")
-        return stored.union(self.added.selectExpr("*", "false", "true"))
+        """The whole next catalogue; ``is_changed`` marks the rows that are filled or new."""
+        stored = self.stored.withColumnRenamed("is_filled", "is_changed")
+        return stored.union(NFTS.conform(self.added).selectExpr("*", "true"))
 
 
-def merge_catalogue(nfts: DataFrame, records: DataFrame) -> CatalogueMerge:
+def merge_catalogue(nfts: DataFrame, records: DataFrame, taken: TakenIds = ()) -> CatalogueMerge:
     """Apply the rows of ``read_catalogue`` to ``nfts`` as if one at a time, in arrival order.
 
-    ``records`` is read several times, so it pays to materialize it first.
+    ``records`` is read several times, so it pays to materialize it first. If the ids that are
+    ``taken`` are given, ``nfts`` may leave out collections whose symbol no record has.
     """
     offers = _offers(usable(records))
-    founded = assign_ids(_founders(offers, nfts), "nft_id", RECORD_ORDER, [nfts])
+    founded = assign_ids(_founders(offers, nfts), "nft_id", RECORD_ORDER, taken or [nfts])
 
     offered = offers.selectExpr(*_IDENTITY, *(f"{c} AS offered_{c}" for c in FILLABLE))
     fills = " OR ".join(f"{c} IS NULL AND offered_{c} IS NOT NULL" for c in FILLABLE)
@@ -54,7 +55,7 @@ def merge_catalogue(nfts: DataFrame, records: DataFrame) -> CatalogueMerge:
     added = founded.selectExpr("*", "fetched_at AS created_at", "false AS discord_invalid")
     return CatalogueMerge(
         stored=filled.select(*NFTS.columns, "is_filled"),
-        added=NFTS.conform(added),
+        added=added,
         rejects=_rejects(records, nfts, founded),
     )
 

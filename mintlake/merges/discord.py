@@ -60,6 +60,11 @@ def register_discord(screened: DataFrame, taken_ids: TakenIds) -> DataFrame:
     return assign_ids(first, "discord_id", RESPONSE_ORDER, taken_ids)
 
 
+def dead_invites(screened: DataFrame, forgiven: Collection[int | None] = ()) -> DataFrame:
+    """The rejected lookups whose status is not ``forgiven``."""
+    return rejected(screened).where(~_has_status(forgiven))
+
+
 def flag_dead_invites(
     nfts: DataFrame,
     screened: DataFrame,
@@ -70,9 +75,8 @@ def flag_dead_invites(
 
     Other collections keep their stored flag, null included; a success never clears it.
     """
-    failures = rejected(screened).where(~_has_status(forgiven))
     return (
-        flag_keys(nfts, failures, "nft_symbol", "has_failed")
+        flag_keys(nfts, dead_invites(screened, forgiven), "nft_symbol", "has_failed")
         .withColumn(flag, F.col("has_failed") | F.col("discord_invalid"))
         .drop("has_failed")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 class SocialMerge(NamedTuple):
     """Rows to append (each new account is also its own link), and what was set aside.
 
-    The snapshots also name their ``run_id``.
+    The snapshots also name their ``run_id`` and the ``nft_symbol`` that was looked up.
     """
 
     accounts: DataFrame

@@ -36,7 +36,8 @@ def merge_twitter(
     new = register_twitter(screened, [accounts, links, *other_ids])
     resolved = _resolve_account_id(screened, new)
     snapshots = usable(resolved).withColumnRenamed("fetched_at", "created_at")
-    return SocialMerge(new, snapshots.select(*TWITTER_STATS.columns, "run_id"), rejected(resolved))
+    snapshots = snapshots.select(*TWITTER_STATS.columns, "run_id", "nft_symbol")
+    return SocialMerge(new, snapshots, rejected(resolved))
 
 
 def screen_profiles(profiles: DataFrame, collections: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from mintlake.schemas import Table
 from mintlake.scratch import materialize
 from mintlake.session import in_parallel, shuffle_partitions
 from mintlake.settings import TRAINING_CUTOFF
-from mintlake.sources.tables import empty_table
+from mintlake.sources.layout import empty_table
 
 SUGGESTIONS = Table(
     "suggestions", {"buyer": "string", "place": "int", "nft_symbol": "string", "score": "double"}

@@ -95,6 +95,59 @@ def join_in_blocks(
     return copied.join(dealt.hint("merge"), [key, "_block"]).drop("_block")
 
 
+def left_join_in_grid(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    counted: tuple[DataFrame, DataFrame] | None = None,
+    rows_per_block: int = 100,
+) -> DataFrame:
+    """A many-to-many left join that is salted on both sides, so that no key's pairs share a task.
+
+    Both sides of a crowded key are dealt into blocks, and every two blocks meet in one cell of a
+    grid. Such a key has right rows, so a left row that finds none in a cell is no unmatched row. All
+    other keys have a single cell and are joined as usual. Equal rows fall into the same block; see
+    :func:`number_copies`.
+
+    The keys are counted in ``counted`` if those frames are cheaper than the two sides. The counts
+    need not be exact, but the second must not have a key that ``right`` lacks.
+    """
+    lefts, rights = (rows.select(key) for rows in counted or (left, right))
+    grids = (
+        lefts.selectExpr("*", "1 AS _side")
+        .union(rights.selectExpr("*", "0"))
+        .groupBy(key)
+        .agg(
+            F.expr(f"ceil(sum(_side) / {rows_per_block}) AS _height"),
+            F.expr(f"ceil(sum(1 - _side) / {rows_per_block}) AS _width"),
+        )
+        .where("_height * _width > 1")
+    )
+
+    def place(rows: DataFrame, dealt: str, copied: str, mark: str) -> DataFrame:
+        return lookup(rows, grids, key).selectExpr(
+            *rows.columns,
+            f"coalesce(pmod(xxhash64({', '.join(rows.columns)}), {dealt}), 0) AS {dealt}_at",
+            f"explode(sequence(0, coalesce({copied}, 1) - 1)) AS {copied}_at",
+            mark,
+        )
+
+    cell = [key, "_height_at", "_width_at"]
+    return (
+        place(left, "_height", "_width", "_width IS NULL AS _is_alone")
+        .repartition(shuffle_partitions(left.sparkSession), *cell)
+        .join(place(right, "_width", "_height", "true AS _has_met"), cell, "left")
+        .where("_has_met OR _is_alone")
+        .drop(*cell[1:], "_has_met", "_is_alone")
+    )
+
+
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells equal rows apart, in the same way however often a task is run."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+    return counted.withColumn(name, F.expr(f"explode(sequence(1, {name}))"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -15,8 +15,8 @@ from mintlake.session import in_parallel
 # ``monotonically_increasing_id`` keeps a row's place within its partition in its low 33 bits.
 _PLACE_MASK = 2**33 - 1
 
-# Frames that hold ids in use, or the highest such id where it is known.
-TakenIds = Sequence[DataFrame | int]
+# Frames that hold ids in use.
+TakenIds = Sequence[DataFrame]
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -48,9 +48,8 @@ def assign_ids(new: DataFrame, id_column: str, order: Sequence[str], taken: Take
 
 def highest_id(taken: TakenIds, id_column: str) -> int:
     """The highest id that is taken, and at least 0."""
-    frames = [rows.select(id_column) for rows in taken if isinstance(rows, DataFrame)]
-    found = union_all(frames).agg(F.max(id_column)).first()[0] if frames else None
-    return max(found or 0, 0, *(number for number in taken if isinstance(number, int)))
+    found = union_all(rows.select(id_column) for rows in taken).agg(F.max(id_column)).first()[0]
+    return max(found or 0, 0)
 
 
 def _first_number(placed: DataFrame) -> Column:

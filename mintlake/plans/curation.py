@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from mintlake.functions.times import as_utc
 from mintlake.merges.catalogue import merge_catalogue, reject_unknown_marketplaces
 from mintlake.operators.numbering import number_rows
-from mintlake.plans.stages import store_collections
 from mintlake.schemas import MARKETPLACES, NFTS, REJECTS, Table
 from mintlake.scratch import materialize, scratch_scope
 from mintlake.session import in_parallel
 from mintlake.settings import AS_OF
 from mintlake.sources.tables import Warehouse, open_warehouse
+from mintlake.sources.writes import append, replace_keys
 
 _NOT_CURATED = ("nft_id", "website", "created_at", "discord_invalid")
 CURATED_RECORDS = Table(
@@ -62,8 +62,8 @@ def merge_curated(
         merge = merge_catalogue(nfts, materialize(screened))
         in_parallel(
             warehouse.spark,
-            lambda: store_collections(warehouse, merge.marked()),
-            lambda: warehouse.append(REJECTS, merge.rejects),
+            lambda: replace_keys(warehouse, NFTS, "nft_id", merge.marked().where("is_changed")),
+            lambda: append(warehouse, REJECTS, merge.rejects),
         )
     warehouse.publish()
     return warehouse.read(NFTS)

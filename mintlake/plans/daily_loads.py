@@ -17,7 +17,8 @@ from mintlake.plans.stages import STAGES, applying
 from mintlake.schemas import RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import materialize, new_output_folder, scratch_scope
 from mintlake.session import in_parallel
-from mintlake.sources.tables import Warehouse, open_tables, open_warehouse
+from mintlake.sources.tables import Warehouse, open_tables, open_warehouse, redo_if_overtaken
+from mintlake.sources.writes import append, copy_in
 
 # One row per published day and table. A day appears again if more of its responses land later.
 LOAD_LOG = Table(
@@ -44,7 +45,8 @@ def populate_incremental(
 ) -> DataFrame:
     """Load whatever is pending, a day at a time. Returns what each day added to each table."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    populate_by_day(warehouse, open_tables(spark, data_dir).read(RESPONSES), stages, forgiven)
+    responses = open_tables(spark, data_dir).read(RESPONSES)
+    redo_if_overtaken(warehouse, partial(populate_by_day, warehouse, responses, stages, forgiven))
     return (
         warehouse.read(LOAD_LOG)
         .groupBy("load_day", "table_name")
@@ -100,11 +102,12 @@ def populate_by_day(
             with applying(warehouse, of_day, stages, forgiven) as changes:
                 added = _count(changes.added)
             sizes.update(added)
+            logged = _log_rows(warehouse.spark, day, added, sizes)
             in_parallel(
                 warehouse.spark,
-                partial(warehouse.adopt, *STORED_TABLES),
-                partial(warehouse.append, LOADED_RUNS, pending),
-                partial(warehouse.append, LOAD_LOG, _log_rows(warehouse.spark, day, added, sizes)),
+                partial(copy_in, warehouse, *STORED_TABLES),
+                partial(append, warehouse, LOADED_RUNS, pending),
+                partial(append, warehouse, LOAD_LOG, logged),
             )
             warehouse.publish()
 

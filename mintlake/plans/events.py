@@ -13,8 +13,10 @@ from mintlake.operators.picking import first_per_key
 from mintlake.schemas import AMOUNT, NFT_ACTIVITY, RESPONSES, Table
 from mintlake.scratch import materialize, scratch_scope
 from mintlake.sources.feeds import read_activity
+from mintlake.sources.layout import days_in
 from mintlake.sources.responses import RECORD_ORDER
-from mintlake.sources.tables import Warehouse, days_in, open_tables, open_warehouse, publish_table
+from mintlake.sources.tables import Warehouse, open_tables, open_warehouse
+from mintlake.sources.writes import publish_table, replace_days
 
 LISTING, DELISTING = "list", "delist"
 
@@ -128,4 +130,4 @@ def _repair_sources(warehouse: Warehouse, repairs: DataFrame) -> None:
         .join(repairs.select("activity_id", "feed_value"), "activity_id", "left")
         .withColumn("source", F.coalesce("feed_value", "source"))
     )
-    warehouse.replace_days(NFT_ACTIVITY, repaired, days)
+    replace_days(warehouse, NFT_ACTIVITY, repaired, days)

@@ -18,6 +18,7 @@ from mintlake.schemas import NFTS, Table
 from mintlake.scratch import materialize
 from mintlake.session import in_parallel
 from mintlake.sources.tables import Tables, Warehouse, open_tables, open_warehouse
+from mintlake.sources.writes import append, replace
 
 OWNERLESS_TWITTER = Table("twitter_without_owner", {**TWITTER.accounts.types, "reason": "string"})
 
@@ -56,7 +57,7 @@ def backfill_twitter_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_discord_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a link from every Discord account to its owner, even if it is there already."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    warehouse.append(DISCORD.links, warehouse.read(DISCORD.accounts))
+    append(warehouse, DISCORD.links, warehouse.read(DISCORD.accounts))
     warehouse.publish()
     return warehouse.read(DISCORD.links)
 
@@ -68,8 +69,8 @@ def seed_twitter_links(spark: SparkSession, data_dir: str, out_dir: str | None =
     ownerless = accounts.where("nft_symbol IS NULL").withColumn("reason", F.lit("no_collection"))
     in_parallel(
         spark,
-        lambda: warehouse.append(TWITTER.links, accounts.where("nft_symbol IS NOT NULL")),
-        lambda: warehouse.replace(OWNERLESS_TWITTER, ownerless),
+        lambda: append(warehouse, TWITTER.links, accounts.where("nft_symbol IS NOT NULL")),
+        lambda: replace(warehouse, OWNERLESS_TWITTER, ownerless),
     )
     warehouse.publish()
     return warehouse.read(TWITTER.links)
@@ -86,7 +87,7 @@ def apply_shared_links(spark: SparkSession, data_dir: str, out_dir: str | None =
         stored = warehouse.read(network.links)
         proposed = shared_accounts(warehouse, network).select(stored.columns).dropna()
         added = materialize(exclude_keys(proposed.distinct(), stored, stored.columns))
-        warehouse.append(network.links, added)
+        append(warehouse, network.links, added)
         return stored.withColumn("is_new", F.lit(False)).union(added.selectExpr("*", "true"))
 
     extended = in_parallel(spark, *(partial(extend, network) for network in NETWORKS))
@@ -199,7 +200,7 @@ def store_repaired_links(warehouse: Warehouse) -> DataFrame:
         )
         backfilled = propose_links(warehouse.read(NFTS), known.drop("origin"), network)
         repaired = materialize(known.union(backfilled.selectExpr(*pair, "'backfill'")))
-        warehouse.replace(network.links, repaired)
+        replace(warehouse, network.links, repaired)
         return repaired
 
     repaired = in_parallel(warehouse.spark, *(partial(repair, network) for network in NETWORKS))

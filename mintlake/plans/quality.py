@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,11 @@ from mintlake import schemas
 from mintlake.networks import DISCORD, TWITTER
 from mintlake.operators.constraints import ForeignKey, NotNull, Unique, rule_name, with_broken_rules
 from mintlake.operators.joins import union_all
+from mintlake.plans.sale_tables import read_current
 from mintlake.schemas import NFTS, Table
 from mintlake.session import in_parallel
 from mintlake.sources.tables import open_tables, open_warehouse
+from mintlake.sources.writes import replace
 
 RULES = {
     NFTS: (
@@ -48,9 +49,7 @@ RULES = {
 def audited(table: Table) -> Table:
     """Where the audit of a table goes: folders ``verdict=valid`` and ``verdict=quarantined``."""
     types = {**table.types, "broken_rules": "array<string>", "verdict": "string"}
-    return replace(
-        table, name=f"{table.name}_audited", types=types, dated_by=None, divided_by="verdict"
-    )
+    return Table(f"{table.name}_audited", types, divided_by="verdict")
 
 
 def check_constraints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,10 +59,10 @@ def check_constraints(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def audit(table: Table) -> DataFrame:
         rules = RULES[table]
-        judged = with_broken_rules(tables.read(table), rules, tables.read).selectExpr(
+        judged = with_broken_rules(read_current(tables, table), rules, tables.read).selectExpr(
             "*", "IF(size(broken_rules) = 0, 'valid', 'quarantined') AS verdict"
         )
-        warehouse.replace(audited(table), judged)
+        replace(warehouse, audited(table), judged)
         tallies = ", ".join(
             f"'{table.name}', '{rule.column}', '{rule.kind}', "
             f"count_if(array_contains(broken_rules, '{rule_name(rule)}'))"

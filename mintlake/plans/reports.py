@@ -12,7 +12,7 @@ from mintlake.functions.amounts import in_coins, listed_ratio, mean
 from mintlake.functions.sales import completed_sales
 from mintlake.functions.times import first_second_from, time_cutoff
 from mintlake.networks import DISCORD, NETWORKS, TWITTER, Network
-from mintlake.operators.joins import lookup
+from mintlake.operators.joins import left_join_in_grid, lookup, number_copies
 from mintlake.operators.snapshots import latest_snapshot
 from mintlake.schemas import AMOUNT, NFT_ACTIVITY, NFT_MARKET, NFTS, Table
 from mintlake.settings import AS_OF
@@ -65,7 +65,9 @@ OVERVIEW = Table(
 )
 
 # A written report also names each row's collection, so that single collections can be refreshed.
-STORED_OVERVIEW = Table(OVERVIEW.name, {**OVERVIEW.types, "nft_symbol": "string"})
+STORED_OVERVIEW = Table(
+    OVERVIEW.name, {**OVERVIEW.types, "nft_symbol": "string"}, sharded_by="nft_symbol"
+)
 
 LEADERBOARD = Table(
     "sales_leaderboard", {"nft_symbol": "string", "total_72h_sales": "bigint", "avg": "double"}
@@ -137,9 +139,18 @@ def overview(
 ) -> DataFrame:
     """Assemble the main report from newest snapshots; ``social`` holds links and snapshots."""
     traded = scale_amounts(market.where("total_volume IS NOT NULL"))
-    report = nfts.join(traded, "nft_symbol")
-    for network, (links, snapshots) in social.items():
-        report = report.join(linked_audience(network, links, snapshots), "nft_symbol", "left")
+
+    def audience(network: Network) -> DataFrame:
+        links, snapshots = social[network]
+        # Links that repeat, or whose accounts have equal figures, must still be dealt evenly.
+        draw = F.xxhash64(network.account_id, "copy").alias(f"{network.name}_draw")
+        distinct = number_copies(links, "copy").select(*links.columns, draw)
+        return linked_audience(network, distinct, snapshots)
+
+    with_discord = nfts.join(traded, "nft_symbol").join(audience(DISCORD), "nft_symbol", "left")
+    shown = [c for c in with_discord.columns if c in STORED_OVERVIEW.types or c == "discord_draw"]
+    links = (social[DISCORD][0], social[TWITTER][0])
+    report = left_join_in_grid(with_discord.select(shown), audience(TWITTER), "nft_symbol", links)
     return STORED_OVERVIEW.conform(
         report.withColumn("listed_pct", listed_ratio("listed_count", "mint_size"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,30 +11,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mintlake.merges.activity import merge_activity
+from mintlake.files import unique_name
+from mintlake.merges.activity import ActivityMerge, merge_activity
 from mintlake.merges.catalogue import merge_catalogue, symbols_after_merge
-from mintlake.merges.discord import flag_dead_invites, merge_discord
+from mintlake.merges.discord import dead_invites, flag_dead_invites, merge_discord
 from mintlake.merges.market import market_snapshots
 from mintlake.merges.screening import of_known_collections, reject_unknown_collections, rejected
 from mintlake.merges.social import SocialMerge
 from mintlake.merges.twitter import merge_twitter
 from mintlake.networks import DISCORD, TWITTER, Network
-from mintlake.operators.numbering import TakenIds, highest_id
-from mintlake.schemas import (
-    LOADED_RESPONSES,
-    NFT_ACTIVITY,
-    NFT_MARKET,
-    NFTS,
-    PAGE_STOPS,
-    REJECTS,
-    STORED_TABLES,
-    Table,
-)
+from mintlake.operators.joins import union_all
+from mintlake.plans.ledger import pending_responses, record_highest_id, record_loaded, taken_ids
+from mintlake.plans.sale_tables import index_signatures, reading_signatures, store_sales
+from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, PAGE_STOPS, REJECTS, Table
 from mintlake.scratch import materialize, scratch_scope
 from mintlake.session import in_parallel
 from mintlake.sources import feeds
 from mintlake.sources.pages import Paging
-from mintlake.sources.tables import Warehouse
+from mintlake.sources.tables import Warehouse, redo_if_overtaken
+from mintlake.sources.writes import append, read_near, replace_keys
 
 # One stage per feed, in the order in which they take effect.
 STAGES = (*feeds.CATALOGUE_FEEDS, "discord", "twitter", "market", "activity")
@@ -43,12 +39,17 @@ STAGES = (*feeds.CATALOGUE_FEEDS, "discord", "twitter", "market", "activity")
 class Changes:
     """What a load did: the ``stages`` that had responses and the rows ``added`` to each table.
 
-    ``filled`` holds the stored collections that gained a value, if the catalogue was loaded.
+    Added rows also name the response and record that they came from. The other fields are set by the
+    stages concerned: the ``collections`` that are new or changed, the ``catalogue`` records, the
+    lookups that showed ``dead_invites``, and the merge of the ``activity``.
     """
 
     stages: set[str]
     added: dict[Table, DataFrame] = field(default_factory=dict)
-    filled: DataFrame | None = None
+    collections: DataFrame | None = None
+    catalogue: DataFrame | None = None
+    dead_invites: DataFrame | None = None
+    activity: ActivityMerge | None = None
 
 
 def populate(
@@ -56,10 +57,15 @@ def populate(
     responses: DataFrame,
     stages: Collection[str] = STAGES,
     forgiven: Collection[int | None] = (),
+    name: str | None = None,
 ) -> None:
     """Apply the responses that are new to the warehouse, and publish all changes at once."""
-    if apply_responses(warehouse, responses, stages, forgiven):
-        warehouse.publish()
+
+    def load() -> None:
+        if apply_responses(warehouse, responses, stages, forgiven, name):
+            warehouse.publish()
+
+    redo_if_overtaken(warehouse, load)
 
 
 def apply_responses(
@@ -67,9 +73,10 @@ def apply_responses(
     responses: DataFrame,
     stages: Collection[str] = STAGES,
     forgiven: Collection[int | None] = (),
+    name: str | None = None,
 ) -> bool:
     """Write what the new responses of the chosen stages change; say whether there were any."""
-    with applying(warehouse, responses, stages, forgiven) as changes:
+    with applying(warehouse, responses, stages, forgiven, name) as changes:
         return bool(changes.stages)
 
 
@@ -79,87 +86,57 @@ def applying(
     responses: DataFrame,
     stages: Collection[str] = STAGES,
     forgiven: Collection[int | None] = (),
+    name: str | None = None,
     run_by_run: bool = False,
 ) -> Iterator[Changes]:
     """Write what the new responses change, and keep those changes readable inside the block.
 
     The catalogue is read first, so that the other stages know the collections it adds; with
     ``run_by_run``, only from the run that adds them on. ``forgiven`` lists the statuses of Discord
-    lookups that should not mark an invite as dead.
+    lookups that should not mark an invite as dead. ``name`` goes into the column ``loaded_by``.
     """
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
     pending, due = pending_responses(warehouse, responses, stages)
-    load = _Load(warehouse, pending, forgiven, Changes(due))
+    load = Load(warehouse, pending, due, forgiven, name)
     with scratch_scope():
         if due:
             in_parallel(
                 warehouse.spark,
                 lambda: load.run(run_by_run),
-                lambda: warehouse.append(LOADED_RESPONSES, pending),
+                lambda: record_loaded(warehouse, responses, due),
             )
         yield load.changes
 
 
-def pending_responses(
-    warehouse: Warehouse, responses: DataFrame, stages: Collection[str]
-) -> tuple[DataFrame, set[str]]:
-    """The responses of ``stages`` that were never loaded, each once, and the stages that have any.
-
-    Only sequence numbers are compared with the record of loaded responses. As a rule all new ones
-    lie above all loaded ones, and then a filter that reaches the scan is enough to select them.
-    """
-    responses = responses.where(F.col("feed").isin(*stages))
-    loaded = (
-        warehouse.read(LOADED_RESPONSES)
-        .where(F.col("seq") >= responses.select(F.min("seq")).scalar())
-        .selectExpr("seq", "true AS is_loaded")
-    )
-    first_new, last_loaded, due, has_repeats = (
-        responses.join(loaded, "seq", "left")
-        .groupBy("seq", "feed", "is_loaded")
-        .count()
-        .selectExpr(
-            "min(seq) FILTER (WHERE is_loaded IS NULL)",
-            "max(seq) FILTER (WHERE is_loaded)",
-            "collect_set(feed) FILTER (WHERE is_loaded IS NULL)",
-            "bool_or(count > 1) FILTER (WHERE is_loaded IS NULL)",
-        )
-        .first()
-    )
-    pending = responses.where(F.col("seq") >= first_new)
-    if due and last_loaded is not None and last_loaded > first_new:
-        pending = pending.join(loaded, "seq", "left_anti")
-    return pending.dropDuplicates(["seq"]) if has_repeats else pending, set(due)
-
-
-def store_collections(warehouse: Warehouse, nfts: DataFrame) -> None:
-    """Write as little of the next catalogue as its columns ``is_changed`` and ``is_new`` allow."""
-    has_changed, has_new = nfts.selectExpr("bool_or(is_changed)", "bool_or(is_new)").first()
-    if has_changed:
-        warehouse.replace(NFTS, nfts)
-    elif has_new:
-        warehouse.append(NFTS, nfts.where("is_new"))
-
-
-@dataclass
-class _Load:
+class Load:
     """One load. The stages work out their changes side by side; then all tables are written."""
 
-    warehouse: Warehouse
-    responses: DataFrame
-    forgiven: Collection[int | None]
-    changes: Changes
-    writes: list[Callable[[], None]] = field(default_factory=list)
-    highest_ids: dict[str, int] = field(default_factory=dict)
-
-    def run(self, run_by_run: bool) -> None:
-        known = nfts = self.warehouse.read(NFTS)
-        work = {}
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        responses: DataFrame,
+        stages: set[str],
+        forgiven: Collection[int | None] = (),
+        name: str | None = None,
+    ):
+        self.warehouse, self.responses, self.forgiven = warehouse, responses, forgiven
+        self.name = name or unique_name()
+        self.changes = Changes(stages)
+        self._writes: list[Callable[[], None]] = []
+        self._noted: dict[Table, list[DataFrame]] = defaultdict(list)
+
+    def run(self, run_by_run: bool = False) -> None:
+        symbols, work = self.responses.select("nft_symbol"), {}
         if due := [feed for feed in feeds.CATALOGUE_FEEDS if feed in self.changes.stages]:
             records = materialize(feeds.read_catalogue(self.responses, due, self._paging()))
-            known = symbols_after_merge(nfts, records)
+            symbols = symbols.union(records.select("nft_symbol"))
+        nfts = read_near(self.warehouse, NFTS, symbols.where("nft_symbol IS NOT NULL"))
+        # A sale names its collection itself, so it may ask for any shard.
+        known = self.warehouse.read(NFTS) if "activity" in self.changes.stages else nfts
+        if due:
+            known = symbols_after_merge(known, records)
             known = known if run_by_run else known.select("nft_symbol")
             work["catalogue"] = partial(self._catalogue, nfts, records)
         per_collection = {
@@ -173,36 +150,46 @@ class _Load:
         results = dict(zip(work, in_parallel(self.warehouse.spark, *work.values())))
 
         if "catalogue" in results or "discord" in results:
-            unchanged = nfts.selectExpr("*", "false AS is_changed", "false AS is_new")
-            nfts = results.get("catalogue", unchanged)
-            if "discord" in results:
-                nfts = self._flagged(nfts, results["discord"])
-            self.writes.append(partial(store_collections, self.warehouse, nfts))
-        in_parallel(self.warehouse.spark, *self.writes)
-        self.warehouse.highest_ids |= self.highest_ids
+            merged = results.get("catalogue") or nfts.withColumn("is_changed", F.lit(False))
+            self._writes.append(partial(self._store_collections, merged))
+        for table, parts in self._noted.items():
+            self._writes.append(partial(append, self.warehouse, table, union_all(parts)))
+        in_parallel(self.warehouse.spark, *self._writes)
+
+    def read_events(self) -> DataFrame:
+        return feeds.read_activity(self.responses, self._paging())
+
+    def store_activity(self, merge: ActivityMerge) -> None:
+        store_sales(self.warehouse, merge.added, merge.seen_again)
 
     def _catalogue(self, nfts: DataFrame, records: DataFrame) -> DataFrame:
-        merge = merge_catalogue(nfts, records)
+        merge = merge_catalogue(nfts, records, [self.warehouse.read(NFTS)])
         self._set_aside(merge.rejects)
-        self.changes.added[NFTS], self.changes.filled = merge.added, merge.stored.where("is_filled")
+        self.changes.added[NFTS], self.changes.catalogue = merge.added, records
         return merge.marked()
 
-    def _flagged(self, nfts: DataFrame, failures: DataFrame) -> DataFrame:
+    def _store_collections(self, nfts: DataFrame) -> None:
         """The flags go on the merged catalogue, so they also reach the collections just added."""
-        is_changed = "is_changed OR NOT is_new AND NOT is_dead <=> discord_invalid"
-        return flag_dead_invites(nfts, failures, self.forgiven, "is_dead").withColumns(
-            {"is_changed": F.expr(is_changed), "discord_invalid": F.col("is_dead")}
-        )
+        if self.changes.dead_invites is not None:
+            is_changed = F.expr("is_changed OR NOT is_dead <=> discord_invalid")
+            nfts = flag_dead_invites(nfts, self.changes.dead_invites, flag="is_dead").withColumns(
+                {"is_changed": is_changed, "discord_invalid": F.col("is_dead")}
+            )
+        changed = nfts.where("is_changed")
+        self.changes.collections = replace_keys(self.warehouse, NFTS, "nft_id", changed)
 
-    def _discord(self, known: DataFrame) -> DataFrame:
-        invites, taken = feeds.read_discord_invites(self.responses), self._taken("discord_id")
+    def _discord(self, known: DataFrame) -> None:
+        invites = feeds.read_discord_invites(self.responses)
+        taken = taken_ids(self.warehouse, DISCORD.account_id)
         merge = merge_discord(invites, known, self.warehouse.read(DISCORD.accounts), taken)
         self._add_social(DISCORD, merge, taken)
+        failed = dead_invites(merge.rejects, self.forgiven)
         is_by_run = "known_from_run" in known.columns
-        return of_known_collections(merge.rejects, known) if is_by_run else merge.rejects
+        self.changes.dead_invites = of_known_collections(failed, known) if is_by_run else failed
 
     def _twitter(self, known: DataFrame) -> None:
-        profiles, taken = feeds.read_twitter_profiles(self.responses), self._taken("twitter_id")
+        profiles = feeds.read_twitter_profiles(self.responses)
+        taken = taken_ids(self.warehouse, TWITTER.account_id)
         accounts, links = map(self.warehouse.read, (TWITTER.accounts, TWITTER.links))
         self._add_social(TWITTER, merge_twitter(profiles, known, accounts, links, taken), taken)
 
@@ -210,46 +197,40 @@ class _Load:
         observations = feeds.read_market_stats(self.responses)
         screened = materialize(reject_unknown_collections(observations, known))
         self._set_aside(rejected(screened))
-        self._append(NFT_MARKET, market_snapshots(screened))
+        self._add(NFT_MARKET, market_snapshots(screened))
 
     def _activity(self, known: DataFrame) -> None:
-        events = feeds.read_activity(self.responses, self._paging())
-        taken = self._taken("activity_id")
-        merge = merge_activity(self.warehouse.read(NFT_ACTIVITY), events, known, taken)
+        warehouse, taken = self.warehouse, taken_ids(self.warehouse, "activity_id")
+        index = partial(index_signatures, warehouse)
+        events, _ = in_parallel(warehouse.spark, self.read_events, index)
+        with reading_signatures(warehouse) as stored:
+            merge = merge_activity(stored, events, known, taken)
         self._set_aside(merge.rejects)
-        self._remember_id("activity_id", merge.added, taken)
-        self.changes.added[NFT_ACTIVITY] = merge.added
-        self.writes.append(
-            partial(self.warehouse.amend, NFT_ACTIVITY, merge.seen_again, merge.added)
-        )
+        self.changes.added[NFT_ACTIVITY], self.changes.activity = merge.added, merge
+        self._writes.append(partial(self.store_activity, merge))
+        self._writes.append(partial(record_highest_id, warehouse, "activity_id", merge.added, *taken))
 
-    def _add_social(self, network: Network, merge: SocialMerge, taken: TakenIds) -> None:
+    def _add_social(self, network: Network, merge: SocialMerge, taken: list[DataFrame]) -> None:
         self._set_aside(merge.rejects)
-        self._remember_id(network.account_id, merge.accounts, taken)
-        self._append(network.accounts, merge.accounts)
-        self._append(network.links, merge.accounts)
-        self._append(network.stats, merge.snapshots)
+        self._add(network.accounts, merge.accounts)
+        self._add(network.links, merge.accounts)
+        self._add(network.stats, merge.snapshots)
+        self._writes.append(
+            partial(record_highest_id, self.warehouse, network.account_id, merge.accounts, *taken)
+        )
+
+    def _add(self, table: Table, rows: DataFrame) -> None:
+        self.changes.added[table] = rows
+        signed = rows.withColumn("loaded_by", F.lit(self.name))
+        self._writes.append(partial(append, self.warehouse, table, signed))
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
-        if table in STORED_TABLES:
-            self.changes.added[table] = rows
-        self.writes.append(partial(self.warehouse.append, table, rows))
+    def _note(self, table: Table, rows: DataFrame) -> None:
+        """Several stages add to such a table, and their rows are written together."""
+        self._noted[table].append(table.conform(rows))
 
     def _set_aside(self, rejects: DataFrame) -> None:
-        self._append(REJECTS, rejects.withColumnRenamed("feed", "stage"))
+        self._note(REJECTS, rejects.withColumnRenamed("feed", "stage"))
 
     def _paging(self) -> Paging:
         earlier = self.warehouse.read(PAGE_STOPS) if self.warehouse.holds(PAGE_STOPS) else None
-        return Paging(earlier_stops=earlier, remember=partial(self._append, PAGE_STOPS))
-
-    def _taken(self, column: str) -> TakenIds:
-        """The ids in all tables, so that no new row inherits what a lost one left behind."""
-        if column in self.warehouse.highest_ids:
-            return [self.warehouse.highest_ids[column]]
-        return [self.warehouse.read(table) for table in STORED_TABLES if column in table.types]
-
-    def _remember_id(self, column: str, new: DataFrame, taken: TakenIds) -> None:
-        def remember() -> None:
-            self.highest_ids[column] = highest_id([new], column) or highest_id(taken, column)
-
-        self.writes.append(remember)
+        return Paging(earlier_stops=earlier, remember=partial(self._note, PAGE_STOPS))

@@ -22,6 +22,7 @@ from mintlake.operators.snapshots import fresh_snapshots
 from mintlake.schemas import NFTS, RESPONSES, Table
 from mintlake.scratch import new_output_folder
 from mintlake.settings import AS_OF, REFRESH_HOURS, Hosts
+from mintlake.sources.layout import write_table
 from mintlake.sources.pages import (
     ACTIVITY_PAGE_SIZE,
     COLLECTIONS_PAGE_SIZE,
@@ -29,7 +30,7 @@ from mintlake.sources.pages import (
     next_pages,
 )
 from mintlake.sources.responses import ANY_ARRAY, decode
-from mintlake.sources.tables import Tables, open_tables, write_table
+from mintlake.sources.tables import Tables, open_tables
 
 DISCORD_FETCH_LIST = Table(
     "discord_fetch_list",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,20 @@ class Table:
 
     ``dated_by`` names the timestamp or epoch-seconds column whose UTC day divides the table into
     folders. ``divided_by`` names a text column, never null, that divides it above the days.
-    ``amendable`` names a column that changes too often to rewrite the table for it; rows are then
-    identified by the first column.
+    ``sharded_by`` is an SQL expression whose hash divides it instead, so that changing a few rows
+    rewrites a few folders. ``bucketed_by`` names the column on which it is joined without a shuffle.
+
+    The files of a ``traced`` table have one more column, ``loaded_by``: the name of the load or
+    stream that added the row, or null for a row that was there from the start.
     """
 
     name: str
     types: dict[str, str]
     dated_by: str | None = None
     divided_by: str | None = None
-    amendable: str | None = None
+    sharded_by: str | None = None
+    bucketed_by: str | None = None
+    traced: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -37,13 +43,15 @@ class Table:
     @property
     def folder_columns(self) -> list[str]:
         """The partition columns, outermost first."""
-        return ([self.divided_by] if self.divided_by else []) + (["day"] if self.dated_by else [])
+        names = (self.divided_by, self.dated_by and "day", self.sharded_by and "shard")
+        return [name for name in names if name]
 
-    @property
-    def amendments(self) -> Table:
-        """The newer values of the ``amendable`` column; a row's highest ``revision`` counts."""
-        kept = {c: self.types[c] for c in (self.columns[0], self.dated_by, self.amendable) if c}
-        return Table(f"{self.name}_amendments", {**kept, "revision": "bigint"})
+    @cached_property
+    def written(self) -> Table:
+        """The same table with all columns that its files have."""
+        if not self.traced:
+            return self
+        return replace(self, types={**self.types, "loaded_by": "string"}, traced=False)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns and types; those it lacks become null."""
@@ -98,6 +106,7 @@ NFTS = Table(
         "created_at": "timestamp",
         "discord_invalid": "boolean",
     },
+    sharded_by="coalesce(nft_symbol, string(nft_id))",
 )
 
 NFT_MARKET = Table(
@@ -112,6 +121,7 @@ NFT_MARKET = Table(
         "seq": "bigint",
     },
     dated_by="created_at",
+    traced=True,
 )
 
 NFT_ACTIVITY = Table(
@@ -134,7 +144,6 @@ NFT_ACTIVITY = Table(
         "updated_at": "timestamp",
     },
     dated_by="blocktime",
-    amendable="updated_at",
 )
 
 DISCORD_ACCOUNTS = Table(
@@ -155,6 +164,7 @@ DISCORD_ACCOUNTS = Table(
         "nsfw": "boolean",
         "nsfw_level": "int",
     },
+    traced=True,
 )
 
 DISCORD_STATS = Table(
@@ -169,6 +179,7 @@ DISCORD_STATS = Table(
         "seq": "bigint",
     },
     dated_by="created_at",
+    traced=True,
 )
 
 DISCORD_LINKS = Table("discord_nfts", {"discord_id": "bigint", "nft_symbol": "string"})
@@ -184,6 +195,7 @@ TWITTER_ACCOUNTS = Table(
         "age_gated": "boolean",
         "remote_id": "string",
     },
+    traced=True,
 )
 
 TWITTER_STATS = Table(
@@ -196,6 +208,7 @@ TWITTER_STATS = Table(
         "seq": "bigint",
     },
     dated_by="created_at",
+    traced=True,
 )
 
 TWITTER_LINKS = Table("twitter_nfts", {"twitter_id": "bigint", "nft_symbol": "string"})
@@ -234,10 +247,8 @@ REJECTS = Table(
     },
 )
 
-# One row per response that a load has applied or set aside, so that none is applied twice.
-LOADED_RESPONSES = Table(
-    "loaded_responses", {"seq": "bigint", "run_id": "bigint", "feed": "string"}
-)
+# Every response of ``feed`` whose ``seq`` lies from ``first`` to ``last`` was applied or set aside.
+LOADED_RANGES = Table("loaded_ranges", {"feed": "string", "first": "bigint", "last": "bigint"})
 
 # The loaded pages that end their request, so that no later load takes a page from beyond them.
 PAGE_STOPS = Table(
@@ -251,3 +262,26 @@ PAGE_STOPS = Table(
         "stop_reason": "string",
     },
 )
+
+# What an activity load needs to know of each stored sale.
+SALE_SIGNATURES = Table(
+    "sale_signatures",
+    {c: NFT_ACTIVITY.types[c] for c in ("signature", "nft_symbol", "activity_id", "blocktime")},
+    bucketed_by="signature",
+)
+
+# When stored sales were fetched again. For each, the row of the highest ``load_number`` counts.
+SALE_SIGHTINGS = Table(
+    "sale_sightings",
+    {c: NFT_ACTIVITY.types[c] for c in ("activity_id", "blocktime", "updated_at")}
+    | {"load_number": "bigint"},
+)
+
+# Tables of one row with the highest id that was ever in use, which spare searching a history.
+HIGHEST_IDS = {
+    column: Table(f"highest_{column}", {column: "bigint"})
+    for column in ("activity_id", "discord_id", "twitter_id")
+}
+
+# What the loads keep beside the stored tables.
+LOAD_STATE = (LOADED_RANGES, PAGE_STOPS, SALE_SIGNATURES, SALE_SIGHTINGS, *HIGHEST_IDS.values())

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs a few hundred small stages, and a stream runs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A history has a folder per day, and listing a few hundred is quicker without a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

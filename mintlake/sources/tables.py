@@ -1,15 +1,8 @@
 """Where tables live: a plain export to start from, and the warehouse that jobs write to.
 
-Parquet files cannot be changed in place, and one load touches several tables. So every write goes
-to a new folder, and a load ends by publishing one small file that lists the current folders::
-
-    nfts/write=5d1c…/part-….parquet
-    nft_market/write=90ab…/day=2024-01-30/part-….parquet
-    nft_market/write=added-41f0….77e2…/day=2024-01-31/part-….parquet
-    _published/00000002.json
-
-Readers follow the newest list. A load that stops midway has published nothing, so it is invisible
-and can simply be run again. Nothing in a warehouse is ever overwritten or deleted.
+One load touches several tables, and each of its writes goes to a new folder. It ends by publishing
+one small file, such as ``_published/00000002.json``, that lists the folders of every table. Readers
+follow the newest list, so a load that stops midway is invisible and can simply be run again.
 """
 
 from __future__ import annotations
@@ -17,77 +10,26 @@ from __future__ import annotations
 import json
 import threading
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Callable, Collection
-from datetime import date, datetime
-from functools import cached_property, partial
+from collections.abc import Callable, Collection, Sequence
+from copy import copy
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintlake.files import Folder, unique_name
-from mintlake.functions.times import as_utc, block_day, utc_day
-from mintlake.schemas import (
-    LOADED_RESPONSES,
-    MARKETPLACES,
-    PAGE_STOPS,
-    RESPONSES,
-    STORED_TABLES,
-    Table,
-)
+from mintlake.files import Folder
+from mintlake.functions.times import as_utc
+from mintlake.schemas import LOAD_STATE, MARKETPLACES, RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import new_output_folder
-from mintlake.session import in_parallel
-
-_PUBLISHED = "_published"
-_APPENDED = "added-"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Stands among the folders of a history whose older rows are still read from the seed.
-_IN_SEED = "seed"
+from mintlake.sources.layout import Days, folders_for, is_one_of, read_folders
 
 # What a new warehouse takes over from its seed. Reports and the state of streams start afresh.
-_INHERITED = (*STORED_TABLES, MARKETPLACES, RESPONSES, LOADED_RESPONSES, PAGE_STOPS)
-
-Days = Collection[date | None]
-
-
-def day_of(table: Table) -> Column:
-    """The UTC day under which a row of a dated table is kept; null if the row has no time."""
-    time = F.col(table.dated_by)
-    return utc_day(time) if table.types[table.dated_by] == "timestamp" else block_day(time)
-
-
-def days_in(rows: DataFrame, table: Table) -> Days:
-    """The days of ``table`` that ``rows`` fall on. The calendar bounds how many there can be."""
-    return [day for (day,) in rows.select(day_of(table)).distinct().collect()]
-
-
-def _is_one_of(days: Days) -> Column:
-    dates = ", ".join(f"DATE '{day}'" for day in days if day)
-    return F.expr(f"IF(day IS NULL, {None in days}, {f'day IN ({dates})' if dates else False})")
-
-
-def _amended(rows: DataFrame, table: Table, changes: DataFrame) -> DataFrame:
-    key, column = table.columns[0], table.amendable
-    # Grouping tells Spark that the ids are unique, so it drops the join if the column is not used.
-    newer = changes.groupBy(key).agg(F.max_by(column, "revision").alias("_newer"))
-    joined = rows.join(newer, key, "left")
-    return joined.withColumn(column, F.coalesce("_newer", column)).drop("_newer")
-
+_INHERITED = (*STORED_TABLES, MARKETPLACES, RESPONSES, *LOAD_STATE)
+_ATTEMPTS = 5
 
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """No rows, with the columns of ``table``."""
-    return table.conform(spark.range(0).select().limit(0))
 
-
-def write_table(rows: DataFrame, table: Table, path: str) -> None:
-    """Write ``rows`` to a new folder in the table's layout.
-
-    Rebalancing gives each day a few well-sized files, and spreads a busy day over many tasks.
-    """
-    rows = table.conform(rows)
-    if table.dated_by:
-        rows = rows.withColumn("day", day_of(table)).hint("rebalance", *table.folder_columns)
-    rows.write.partitionBy(table.folder_columns).parquet(path)
+class Overtaken(FileExistsError):
+    """Another job has published since this one read the list."""
 
 
 class Tables(ABC):
@@ -96,33 +38,26 @@ class Tables(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def holds(self, table: Table) -> bool:
-        """Whether the table is part of this set."""
-
-    @abstractmethod
-    def _scan(self, table: Table) -> DataFrame:
-        """The table's rows, followed by ``day`` where they come from folders of days."""
+    def folders(self, table: Table) -> list[str]:
+        """The full paths of the folders that hold a table's rows."""
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
-        return self._scan(table).drop("day")
+        return read_folders(self.spark, table, self.folders(table))
+
+    def read_with_day(self, table: Table) -> DataFrame:
+        """All rows of a dated table with their ``day``; a filter on that skips whole folders."""
+        return read_folders(self.spark, table, self.folders(table), with_day=True)
 
     def read_since(self, table: Table, moment: datetime) -> DataFrame:
         """The rows from the day of ``moment`` on, and those without a time."""
-        day = F.col("day")
-        return self._read_where(table, day.isNull() | (day >= as_utc(moment).date()))
+        is_recent = F.col("day").isNull() | (F.col("day") >= as_utc(moment).date())
+        return self.read_with_day(table).where(is_recent).drop("day")
 
     def read_days(self, table: Table, days: Days) -> DataFrame:
         """The rows of some days; ``None`` stands for the rows without a time."""
-        return self._read_where(table, _is_one_of(days))
-
-    def read_with_day(self, table: Table) -> DataFrame:
-        """All rows of a dated table with their ``day``; a filter on that skips whole folders."""
-        rows = self._scan(table)
-        return rows if "day" in rows.columns else rows.withColumn("day", day_of(table))
-
-    def _read_where(self, table: Table, day_is_wanted: Column) -> DataFrame:
-        return self.read_with_day(table).where(day_is_wanted).drop("day")
+        rows = read_folders(self.spark, table, folders_for(self.folders(table), days), with_day=True)
+        return rows.where(is_one_of(days)).drop("day")
 
 
 class Export(Tables):
@@ -130,27 +65,22 @@ class Export(Tables):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self._root = Folder(spark, path)
 
     def holds(self, table: Table) -> bool:
         # The nine stored tables are expected, so that a mistyped path fails when they are read.
-        if table in STORED_TABLES:
-            return True
-        return Folder(self.spark, self.path).exists(f"{table.name}.parquet")
+        return table in STORED_TABLES or self._root.exists(f"{table.name}.parquet")
 
-    def _scan(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
+    def folders(self, table: Table) -> list[str]:
+        return [f"{self._root.path}/{table.name}.parquet"]
 
 
 class Warehouse(Tables):
-    """The newest published state of a folder, plus whatever this object has written since.
-
-    A table that was never written here is read from the ``seed`` folder, or is empty without one.
-    ``after_write`` is told the name of each table as it is written, and may raise to stop the job.
-    One job at a time may write to a warehouse; a second one fails when it tries to publish.
+    """The newest published list of folders, plus the changes that this object has made to it since.
 
-    ``author`` marks the rows that this object appends. ``highest_ids`` spares a load the search for
-    them; any change to a table with such an id column forgets it.
+    A new warehouse begins by listing the folders of its ``seed``; a table without any is empty.
+    ``after_write`` is told the name of each table that gets folders, and may raise to stop the job.
+    ``made`` has the folders that were written through this object or a reopened one.
     """
 
     def __init__(
@@ -160,200 +90,71 @@ class Warehouse(Tables):
         seed: str | None = None,
         after_write: Callable[[str], None] | None = None,
     ):
-        self.spark = spark
-        self._root = Folder(spark, path)
-        self.path = self._root.path
-        self._after_write = after_write
-        self._lock = threading.Lock()
-        newest = self._root.last_match(f"{_PUBLISHED}/*.json")
-        state = json.loads(self._root.read_text(f"{_PUBLISHED}/{newest}")) if newest else {}
-        self.version: int = state.get("version", 0)
-        self.seed: str | None = state.get("seed") or self._new_seed(seed)
-        self.last_batches: dict[str, int] = state.get("last_batches", {})
-        self.highest_ids: dict[str, int] = state.get("highest_ids", {})
-        self.author = unique_name()
-        self._folders: dict[str, list[str]] = state.get("folders", {})
+        self.spark, self.root = spark, Folder(spark, path)
+        self.path = self.root.path
+        self.made: set[str] = set()
+        self._seed, self._after_write, self._lock = seed, after_write, threading.Lock()
+        self.version = int((self.root.last_match("_published/*.json") or "0").removesuffix(".json"))
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take up the newest list, and forget whatever this object has left unpublished."""
+        while self.root.exists(_list_name(self.version + 1)):
+            self.version += 1
+        text = self.root.read_text(_list_name(self.version)) if self.version else "{}"
+        self._folders: dict[str, list[str]] = {
+            name: [folder if ":/" in folder else f"{self.path}/{folder}" for folder in folders]
+            for name, folders in json.loads(text).get("folders", {}).items()
+        }
+        if self._seed and not self._folders:
+            seed = open_tables(self.spark, self._seed)
+            self._folders = {t.name: seed.folders(t) for t in _INHERITED if seed.holds(t)}
 
     def reopen(self) -> Warehouse:
-        """The newest published state, without anything that this object has left unpublished."""
-        return Warehouse(self.spark, self.path, self.seed, self._after_write)
+        """The newest published state, as an object of its own."""
+        other = copy(self)
+        other.refresh()
+        return other
 
     def holds(self, table: Table) -> bool:
-        return table.name in self._folders or self._is_in_seed(table)
+        return table.name in self._folders
 
     def folders(self, table: Table) -> list[str]:
-        """The full paths of a table's folders here, for tools that read them directly."""
-        return [f"{self.path}/{f}" for f in self._folders.get(table.name, []) if f != _IN_SEED]
-
-    def read_appended(self, table: Table, author: str) -> DataFrame:
-        """The rows that ``author`` appended and that have not been rewritten since."""
-        return self._scan_folders(table, self._appended_folders(table, author)).drop("day")
-
-    def read_with_origin(self, table: Table) -> DataFrame:
-        """All rows of an append-only table; ``is_appended`` marks those that jobs added here."""
-        added = self._appended_folders(table)
-        if self._is_in_seed(table):
-            base = self._seed_tables.read(table)
-        else:
-            base = self._scan_folders(table, sorted(set(self.folders(table)) - set(added)))
-        appended = self._scan_folders(table, added).selectExpr(*table.columns, "true")
-        return base.selectExpr(*table.columns, "false AS is_appended").union(appended)
-
-    def adopt(self, *tables: Table) -> None:
-        """Copy tables from the seed, unless they are here already."""
-        in_parallel(self.spark, *(partial(self._copy, t) for t in tables if self._is_in_seed(t)))
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without touching any file. The history in a seed is not even copied."""
-        self._forget_ids(table)
-        label = f"{_APPENDED}{self.author}."
-        if table.dated_by:
-            self._folders.setdefault(table.name, [_IN_SEED] if self._is_in_seed(table) else [])
-            self._list(table, self._write(table, rows, label))
-        else:
-            # A few rows picked from a large scan would otherwise leave a tiny file per task.
-            self._add(table, rows.hint("rebalance"), (), label)
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._forget_ids(table)
-        self._folders[table.name] = self._write(table, rows)
-        self._folders.pop(table.amendments.name, None)
-
-    def amend(self, table: Table, changes: DataFrame, added: DataFrame) -> None:
-        """Give some rows a new value in the table's amendable column, and append ``added``.
-
-        The new values are kept beside the table and applied when that column is read, because
-        changes scattered over all days would otherwise rewrite everything. Whenever the table is
-        written whole, as it is on its way here from the seed, they are folded in.
-        """
-        revision = (self.version << 32) + len(self.folders(table.amendments))
-        changes = changes.withColumn("revision", F.lit(revision))
-        if self._is_in_seed(table):
-            amended = _amended(self.read(table), table, changes)
-            self.replace(table, amended.unionByName(table.conform(added)))
-            return
-        in_parallel(
-            self.spark,
-            lambda: self.append(table, added),
-            lambda: self.append(table.amendments, changes),
-        )
-
-    def replace_days(self, table: Table, rows: DataFrame, days: Days) -> None:
-        """Drop the stored rows of ``days`` and add ``rows``; other days keep their files."""
-        self._forget_ids(table)
-        self._add(table, rows, days)
-        if self.folders(table.amendments):
-            amendments = self.read(table.amendments).withColumn("day", day_of(table))
-            self.replace(table.amendments, amendments.where(~_is_one_of(days)))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite whatever is spread over several folders, and fold in any amendments."""
-        if self.folders(table):
-            self.adopt(table)
-        folders = self.folders(table)
-        if self.folders(table.amendments):
-            self.replace(table, self.read(table))
-        elif table.dated_by:
-            per_day = Counter(folder.rpartition("day=")[2] for folder in folders)
-            crowded = [name for name, count in per_day.items() if count > 1]
-            if days := [None if d == _NULL_FOLDER else date.fromisoformat(d) for d in crowded]:
-                self.replace_days(table, self.read_days(table, days), days)
-        elif len(folders) > 1:
-            self.replace(table, self.read(table).hint("rebalance"))
-
-    def publish(self) -> None:
-        """Make everything written through this object visible to readers, all at once."""
-        state = {
-            "version": self.version + 1,
-            "seed": self.seed,
-            "last_batches": self.last_batches,
-            "highest_ids": self.highest_ids,
-            "folders": self._folders,
-        }
-        name = f"{_PUBLISHED}/{state['version']:08d}.json"
-        self._root.create_text(name, json.dumps(state, indent=1))
-        self.version += 1
-
-    def _new_seed(self, seed: str | None) -> str | None:
-        """A folder may be its own seed only while it is still a plain export."""
-        path = Folder(self.spark, seed).path if seed else None
-        return None if path == self.path and self.version else path
-
-    def _is_in_seed(self, table: Table) -> bool:
-        if table.name in self._folders:
-            return _IN_SEED in self._folders[table.name]
-        return bool(self.seed) and table in _INHERITED and self._seed_tables.holds(table)
+        return list(self._folders.get(table.name, ()))
 
-    def _forget_ids(self, table: Table) -> None:
-        for column in table.columns:
-            self.highest_ids.pop(column, None)
+    def all_folders(self) -> set[str]:
+        return {folder for folders in self._folders.values() for folder in folders}
 
-    def _appended_folders(self, table: Table, author: str | None = None) -> list[str]:
-        label = f"/write={_APPENDED}{f'{author}.' if author else ''}"
-        return [path for path in self.folders(table) if label in path]
-
-    def _copy(self, table: Table, skipped: Days = ()) -> None:
-        seed = self._seed_tables
-        rows = seed._read_where(table, ~_is_one_of(skipped)) if skipped else seed.read(table)
-        self._list(table, self._write(table, rows), (_IN_SEED,))
-
-    def _add(self, table: Table, rows: DataFrame, replaced: Days, label: str = "") -> None:
-        copy = [partial(self._copy, table, replaced)] if self._is_in_seed(table) else []
-        written, *_ = in_parallel(self.spark, partial(self._write, table, rows, label), *copy)
-        self._list(table, written, tuple(f"/day={day or _NULL_FOLDER}" for day in replaced))
-
-    def _list(self, table: Table, written: list[str], dropped: tuple[str, ...] = ()) -> None:
+    def swap(self, table: Table, old: Collection[str], new: Sequence[str]) -> None:
+        """Take the ``old`` folders of a table off the list, and add the ``new`` ones at its end."""
         with self._lock:
-            stored = self._folders.get(table.name, [])
-            self._folders[table.name] = [f for f in stored if not f.endswith(dropped)] + written
-
-    @cached_property
-    def _seed_tables(self) -> Tables:
-        in_place = self.seed == self.path
-        return Export(self.spark, self.seed) if in_place else open_tables(self.spark, self.seed)
-
-    def _scan(self, table: Table) -> DataFrame:
-        is_in_seed, folders = self._is_in_seed(table), self.folders(table)
-        if is_in_seed and not folders:
-            return self._seed_tables._scan(table)
-        rows = self._scan_folders(table, folders)
-        if is_in_seed:
-            return self._seed_tables.read_with_day(table).unionByName(rows)
-        if self.folders(table.amendments):
-            return _amended(rows, table, self.read(table.amendments))
-        return rows
-
-    def _scan_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table)
-        day = ["day"] if table.dated_by else []
-        rows = (
-            self.spark.read.schema(f"{table.ddl}, write string{', day date' if day else ''}")
-            .option("basePath", f"{self.path}/{table.name}")
-            .parquet(*folders)
-            .selectExpr(*table.columns, *day)
-        )
-        # A folder name cannot tell empty text from null, and this column is never null.
-        return rows.fillna({table.divided_by: ""}) if table.divided_by else rows
-
-    def _write(self, table: Table, rows: DataFrame, label: str = "") -> list[str]:
-        """Write to a new folder and return its innermost subfolders."""
-        folders = [f"{table.name}/write={label}{unique_name()}"]
-        write_table(rows, table, f"{self.path}/{folders[0]}")
-        for column in table.folder_columns:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in self._root.names_in(folder)
-                if name.startswith(f"{column}=")
-            ]
+            listed, old = self.folders(table), set(old)
+            if not old.issubset(listed):
+                raise ValueError(f"folders of {table.name} were replaced twice")
+            self._folders[table.name] = [*(f for f in listed if f not in old), *new]
         if self._after_write:
             self._after_write(table.name)
-        return folders
+
+    def drop(self, *tables: Table) -> None:
+        """Take whole tables off the list."""
+        for table in tables:
+            self._folders.pop(table.name, None)
+
+    def publish(self) -> None:
+        """Make this object's list the one that readers follow."""
+        folders = {
+            name: [folder.removeprefix(f"{self.path}/") for folder in folders]
+            for name, folders in self._folders.items()
+        }
+        text = json.dumps({"version": self.version + 1, "folders": folders}, indent=1)
+        try:
+            self.root.create_text(_list_name(self.version + 1), text)
+        except FileExistsError as error:
+            raise Overtaken(*error.args) from None
+        self.version += 1
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+def open_tables(spark: SparkSession, data_dir: str) -> Export | Warehouse:
     """Open a folder for reading, whether it is an export or a warehouse."""
     warehouse = Warehouse(spark, data_dir)
     return warehouse if warehouse.version else Export(spark, data_dir)
@@ -364,8 +165,23 @@ def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> W
     return Warehouse(spark, out_dir or new_output_folder(spark), seed=data_dir)
 
 
-def publish_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the published contents of one table and return them as written."""
-    warehouse.replace(table, rows)
-    warehouse.publish()
-    return warehouse.read(table)
+def open_published(spark: SparkSession, out_dir: str) -> Warehouse:
+    """Open a warehouse that must exist already."""
+    warehouse = Warehouse(spark, out_dir)
+    if not warehouse.version:
+        raise FileNotFoundError(f"nothing has been published in {out_dir}")
+    return warehouse
+
+
+def redo_if_overtaken[Result](warehouse: Warehouse, job: Callable[[], Result]) -> Result:
+    """Run a job that publishes. If another one publishes first, run it again on the newer tables."""
+    for _ in range(_ATTEMPTS - 1):
+        try:
+            return job()
+        except Overtaken:
+            warehouse.refresh()
+    return job()
+
+
+def _list_name(version: int) -> str:
+    return f"_published/{version:08d}.json"

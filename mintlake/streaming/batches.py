@@ -6,14 +6,27 @@ import re
 from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mintlake.files import Folder
 from mintlake.operators.joins import union_all
-from mintlake.schemas import Table
+from mintlake.schemas import RESPONSES, Table
 from mintlake.scratch import scratch_scope
-from mintlake.sources.tables import Warehouse
+from mintlake.session import in_parallel
+from mintlake.sources.bookmarks import Bookmark
+from mintlake.sources.tables import Warehouse, redo_if_overtaken
+from mintlake.sources.writes import Sweeper
+
+# How many files of a backlog one batch takes, in the streams whose rows may come in any order.
+FILES_PER_BATCH = 10_000
+
+# For this many seconds a stream keeps the folders that it has replaced, for readers of older lists.
+KEEP_REPLACED_SECONDS = "spark.mintlake.keepReplacedSeconds"
+_DEFAULT_KEEP_SECONDS = 6 * 3_600
+
+Apply = Callable[[Warehouse, Mapping[Table, DataFrame]], object]
 
 
 def follow_landing(
@@ -21,38 +34,97 @@ def follow_landing(
     name: str,
     landing_dir: str,
     tables: Collection[Table],
-    apply: Callable[[Warehouse, Mapping[Table, DataFrame]], object],
+    apply: Apply,
     every: str | None = None,
+    max_files: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Call ``apply`` with the rows of new Parquet files below ``<landing_dir>/<table>``.
 
     Only the tables with new rows are passed. The stream itself reads no column and just tells which
     files are new, so a batch is never copied and each use of it reads only what it needs.
 
-    Files that belong together, such as those of one run, should appear together: write them to a
+    Where files belong together, set no ``max_files`` and let them appear together: write them to a
     folder elsewhere and then rename that folder into place.
     """
     spark = warehouse.spark
     arrivals = union_all(
-        spark.readStream.schema(table.ddl)
-        .parquet(f"{landing_dir}/{table.name}", recursiveFileLookup=True)
-        .select(F.lit(table.name).alias("table"), "_metadata.file_path")
+        read_landing(spark, landing_dir, table, max_files).select(
+            F.lit(table.name).alias("table"), "_metadata.file_path"
+        )
         for table in tables
     )
 
-    def open_files(batch: DataFrame) -> dict[Table, DataFrame]:
+    def open_files(current: Warehouse, batch: DataFrame) -> None:
         files = dict(batch.groupBy("table").agg(F.collect_set("file_path")).collect())
-        return {
-            table: spark.read.schema(table.ddl).parquet(*map(_as_plain_path, files[table.name]))
+        landed = {
+            table: _read_files(spark, table, map(unquote, files[table.name]))
             for table in tables
             if table.name in files
         }
-
-    def apply_if_any(current: Warehouse, landed: Mapping[Table, DataFrame]) -> None:
         if landed:
             apply(current, landed)
 
-    return keep_current(warehouse, name, arrivals, open_files, apply_if_any, every)
+    return keep_current(warehouse, name, arrivals, open_files, every)
+
+
+def follow_runs(
+    warehouse: Warehouse,
+    name: str,
+    landing_dir: str,
+    apply: Apply,
+    every: str | None = None,
+    runs_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Call ``apply`` with the responses of whole runs, in the order of the runs.
+
+    With ``runs_per_batch``, the stream follows the markers of :func:`announce_run`, and a backlog of
+    any length is taken that many new runs at a time. Without it, no markers are needed, and a batch
+    has all files that have landed. A run that is announced after later ones is still loaded.
+    """
+    if not runs_per_batch:
+        return follow_landing(warehouse, name, landing_dir, [RESPONSES], apply, every, None)
+    spark, landing = warehouse.spark, Folder(warehouse.spark, landing_dir)
+    landing.make_folder("ready")
+    markers, bookmark = _escaped(f"{landing.path}/ready"), Bookmark(f"{name}-last-run")
+    run_id = F.expr("try_cast(_metadata.file_name AS bigint) AS run_id")
+
+    def open_runs(current: Warehouse, batch: DataFrame) -> None:
+        # Spark admits files by their time, which may tie. So a marker only makes room for one more
+        # run, and the lowest announced runs take that room.
+        admitted, last = [run for (run,) in batch.distinct().collect()], bookmark.read(current)
+        waiting = spark.read.text(markers).select(run_id).dropna().distinct()
+        waiting = waiting if last is None else waiting.where(F.col("run_id") > last)
+        due = [run for (run,) in waiting.orderBy("run_id").take(len(admitted))]
+        late = [run for run in admitted if last is not None and run <= last]
+        if folders := list(filter(landing.exists, map(run_folder, late + due))):
+            paths = (f"{landing.path}/{folder}" for folder in folders)
+            apply(current, {RESPONSES: _read_files(spark, RESPONSES, paths)})
+        if due:
+            bookmark.write(current, due[-1])
+
+    arrivals = spark.readStream.option("maxFilesPerTrigger", runs_per_batch).text(markers)
+    return keep_current(warehouse, f"{name}-runs", arrivals.select(run_id).dropna(), open_runs, every)
+
+
+def run_folder(run_id: int) -> str:
+    """Where, below a landing folder, the Parquet files of an announced run lie."""
+    return f"{RESPONSES.name}/run={run_id}"
+
+
+def announce_run(spark: SparkSession, landing_dir: str, run_id: int) -> None:
+    """Say that a :func:`run_folder` is complete, by writing the run's id to ``ready/<run_id>``."""
+    landing = Folder(spark, landing_dir)
+    if not landing.exists(f"ready/{run_id}"):
+        landing.create_text(f"ready/{run_id}", f"{run_id}\n")
+
+
+def read_landing(
+    spark: SparkSession, landing_dir: str, table: Table, max_files: int | None
+) -> DataFrame:
+    """The Parquet files below ``<landing_dir>/<table>`` as a stream."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **limit)
+    return reader.parquet(f"{landing_dir}/{table.name}")
 
 
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
@@ -60,37 +132,44 @@ def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWrite
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def keep_current[Batch](
+def keep_current(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    consume: Callable[[DataFrame], Batch],
-    apply: Callable[[Warehouse, Batch], object],
+    apply: Callable[[Warehouse, DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that applies what ``consume`` makes of each batch, and publishes the result.
+    """Start a stream that applies each batch to the newest tables, and publishes the result.
 
     The batch number is published with the tables. When Spark replays a batch after a stop, it has
-    therefore either left no trace and is applied, or is complete and is skipped. The stream's
-    ``name`` is the author of all rows that it appends.
+    therefore either left no trace and is applied, or is complete and is skipped.
     """
+    spark, bookmark, current = warehouse.spark, Bookmark(f"{name}-last-batch"), warehouse.reopen()
+    keep_seconds = float(spark.conf.get(KEEP_REPLACED_SECONDS, str(_DEFAULT_KEEP_SECONDS)))
+    sweeper, applied_before = Sweeper(current, keep_seconds), bookmark.read(current)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        listed = current.all_folders()
+        with scratch_scope():
+            in_parallel(spark, lambda: apply(current, batch), lambda: bookmark.write(current, batch_id))
+        current.publish()
+        sweeper.sweep(listed - current.all_folders())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        current = warehouse.reopen()
-        current.author = name
-        last_applied = current.last_batches.get(name, -1)
-        if batch_id < last_applied:
+        if applied_before is None or batch_id > applied_before:
+            current.refresh()
+            redo_if_overtaken(current, lambda: publish(batch, batch_id))
+        elif batch_id < applied_before:
             raise RuntimeError(f"the checkpoint of {name} is older than the published tables")
-        if batch_id > last_applied:
-            with scratch_scope():
-                apply(current, consume(batch))
-            current.last_batches[name] = batch_id
-            current.publish()
 
     writer = with_trigger(stream.writeStream.foreachBatch(on_batch), every)
     return writer.start(checkpointLocation=f"{warehouse.path}/_checkpoints/{name}")
 
 
-def _as_plain_path(uri: str) -> str:
-    """A reader takes neither percent signs as escapes nor wildcards as plain characters."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+def _read_files(spark: SparkSession, table: Table, paths: Collection[str]) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(*map(_escaped, paths))
+
+
+def _escaped(path: str) -> str:
+    """A reader would take these characters as wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

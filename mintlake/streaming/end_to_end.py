@@ -18,14 +18,16 @@ from mintlake.networks import NETWORKS
 from mintlake.operators.joins import union_all
 from mintlake.plans.reports import OVERVIEW
 from mintlake.plans.stages import applying
-from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, RESPONSES, STORED_TABLES, Table
+from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import scratch_scope
 from mintlake.session import in_parallel
+from mintlake.sources.bookmarks import Bookmark
 from mintlake.sources.tables import Warehouse, open_warehouse
-from mintlake.streaming.batches import follow_landing
+from mintlake.sources.writes import copy_in
+from mintlake.streaming.batches import follow_runs
 from mintlake.streaming.floor_drops import FLOOR_DROPS, update_floor_drops
 from mintlake.streaming.overview import update_overview
-from mintlake.streaming.replay import REPLAY_BATCHES, replay
+from mintlake.streaming.replay import REPLAY_BATCHES, replay_runs
 from mintlake.streaming.sales_periods import SALES_PERIODS, update_sales_periods
 from mintlake.streaming.sprees import SPREES, update_sprees
 
@@ -37,6 +39,8 @@ REPORTS = {
 }
 
 _NAME = "end-to-end"
+# The version of the tables from which the reports were first built.
+_BUILT = Bookmark(f"{_NAME}-built")
 
 
 def start_end_to_end(
@@ -44,16 +48,18 @@ def start_end_to_end(
     landing_dir: str,
     forgiven: Collection[int | None] = (),
     every: str | None = None,
+    runs_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep tables and reports current as whole runs land, in order, in ``<landing_dir>/responses``.
 
     The first start builds the reports from the stored history. A new collection is known from the
     run that adds it on, so the result does not depend on where the batches are cut.
+    ``runs_per_batch`` is as in ``start_loading``.
     """
-    if _NAME not in (current := warehouse.reopen()).last_batches:
+    if not (current := warehouse.reopen()).holds(_BUILT.table):
         _report_history(current)
     load = partial(_load_and_report, forgiven=forgiven)
-    return follow_landing(warehouse, _NAME, landing_dir, [RESPONSES], load, every)
+    return follow_runs(warehouse, _NAME, landing_dir, load, every, runs_per_batch)
 
 
 def stream_end_to_end(
@@ -62,7 +68,7 @@ def stream_end_to_end(
     """Replay the responses through the stream. Returns the rows of all reports, by ``report``."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     start = partial(start_end_to_end, warehouse)
-    replay(spark, data_dir, warehouse.path, {RESPONSES: "run_id"}, start, batches)
+    replay_runs(spark, data_dir, warehouse.path, start, batches)
     final = warehouse.reopen()
     reports = (
         final.read(table).select(F.lit(name).alias("report"), "*")
@@ -77,17 +83,17 @@ def _report_history(warehouse: Warehouse) -> None:
     stored = {table: warehouse.read(table) for table in STORED_TABLES}
     with scratch_scope():
         _update_reports(warehouse, stored)
-    warehouse.adopt(*STORED_TABLES)
-    warehouse.last_batches[_NAME] = -1
+    copy_in(warehouse, *STORED_TABLES)
+    _BUILT.write(warehouse, warehouse.version)
     warehouse.publish()
 
 
 def _load_and_report(
     warehouse: Warehouse, landed: Mapping[Table, DataFrame], forgiven: Collection[int | None]
 ) -> None:
-    with applying(warehouse, landed[RESPONSES], forgiven=forgiven, run_by_run=True) as changes:
-        shown = (NFTS, *(network.links for network in NETWORKS))
-        touched = [changes.filled, *map(changes.added.get, shown)]
+    responses = landed[RESPONSES]
+    with applying(warehouse, responses, forgiven=forgiven, name=_NAME, run_by_run=True) as changes:
+        touched = [changes.collections, *(changes.added.get(net.links) for net in NETWORKS)]
         _update_reports(warehouse, changes.added, [rows for rows in touched if rows is not None])
 
 

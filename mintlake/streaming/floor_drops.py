@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.functions.amounts import in_coins
-from mintlake.operators.joins import keep_keys, lookup, union_all
+from mintlake.operators.joins import keep_keys, union_all
 from mintlake.operators.picking import last_per_key
 from mintlake.operators.running import max_before, with_running
 from mintlake.plans.market import priced_snapshots
@@ -19,6 +19,7 @@ from mintlake.schemas import AMOUNT, NFT_MARKET, Table
 from mintlake.scratch import materialize
 from mintlake.session import in_parallel
 from mintlake.sources.tables import Warehouse, open_warehouse
+from mintlake.sources.writes import append, read_near, replace_keys
 from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
@@ -40,6 +41,7 @@ FLOOR_DROPS = Table(
 CURRENT_FLOORS = Table(
     "current_floors",
     {"nft_symbol": "string", "created_at": "timestamp", "seq": "bigint", "floor_price": AMOUNT},
+    sharded_by="nft_symbol",
 )
 
 # The order of arrival. The state comes first, and only snapshots from a load have a run.
@@ -55,7 +57,8 @@ def start_floor_drops(
     collection is stale or a repeat, and is ignored.
     """
     update = partial(update_floor_drops, ratio=ratio)
-    return follow_landing(warehouse, FLOOR_DROPS.name, landing_dir, [NFT_MARKET], update, every)
+    name = FLOOR_DROPS.name
+    return follow_landing(warehouse, name, landing_dir, [NFT_MARKET], update, every, max_files=None)
 
 
 def stream_floor_drops(
@@ -76,15 +79,15 @@ def update_floor_drops(
     warehouse: Warehouse, added: Mapping[Table, DataFrame], ratio: float = DROP_RATIO
 ) -> None:
     """Append the alerts that new market snapshots raise, and remember the floors they leave."""
-    arrived, stored = priced_snapshots(added[NFT_MARKET]), warehouse.read(CURRENT_FLOORS)
+    arrived = priced_snapshots(added[NFT_MARKET])
+    stored = read_near(warehouse, CURRENT_FLOORS, arrived)
     before = keep_keys(stored, arrived, "nft_symbol").selectExpr("*", "0 AS is_new", "0L AS run_id")
     floors = materialize(union_all([before, arrived.withColumn("is_new", F.lit(1)).distinct()]))
     current = last_per_key(floors, ["nft_symbol"], _precedence())
-    others = lookup(stored, current.select("nft_symbol"), "nft_symbol", "left_anti")
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(FLOOR_DROPS, _find_floor_drops(floors, ratio)),
-        lambda: warehouse.replace(CURRENT_FLOORS, union_all([others, current])),
+        lambda: append(warehouse, FLOOR_DROPS, _find_floor_drops(floors, ratio)),
+        lambda: replace_keys(warehouse, CURRENT_FLOORS, "nft_symbol", current),
     )
 
 

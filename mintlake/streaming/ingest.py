@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from mintlake.scratch import materialize
 from mintlake.session import in_parallel
 from mintlake.sources.documents import with_document
 from mintlake.sources.tables import Warehouse
+from mintlake.sources.writes import append
 from mintlake.streaming.batches import keep_current
 
 QUARANTINED_LINES = Table(
@@ -51,21 +51,21 @@ def start_ingesting(
     With ``stages``, each batch is also loaded into the tables, for which runs must land whole.
     """
 
-    def store(current: Warehouse, parsed: DataFrame) -> None:
+    def store(current: Warehouse, batch: DataFrame) -> None:
+        parsed = materialize(batch, current.spark)
         responses = RESPONSES.conform(usable(parsed))
         in_parallel(
             current.spark,
-            lambda: current.append(RESPONSES, responses),
-            lambda: current.append(QUARANTINED_LINES, rejected(parsed)),
+            lambda: append(current, RESPONSES, responses),
+            lambda: append(current, QUARANTINED_LINES, rejected(parsed)),
         )
         if stages:
-            apply_responses(current, responses, stages, forgiven)
+            apply_responses(current, responses, stages, forgiven, "ingest")
 
     lines = warehouse.spark.readStream.text(landing_dir, recursiveFileLookup=True).selectExpr(
         "value AS line", "_metadata.file_path AS file"
     )
-    parse_once = partial(materialize, spark=warehouse.spark)
-    return keep_current(warehouse, "ingest", parse_lines(lines), parse_once, store, every)
+    return keep_current(warehouse, "ingest", parse_lines(lines), store, every)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.plans.loads import CATALOGUE_COLUMNS, added_discord_snapshots, added_twitter_snapshots
+from mintlake.plans.sale_tables import read_current
 from mintlake.plans.stages import STAGES, apply_responses
-from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, RESPONSES, Table
+from mintlake.schemas import NFT_ACTIVITY, NFTS, RESPONSES, Table
 from mintlake.sources.feeds import CATALOGUE_FEEDS
 from mintlake.sources.tables import Warehouse, open_warehouse
-from mintlake.streaming.batches import follow_landing
-from mintlake.streaming.replay import REPLAY_BATCHES, replay
+from mintlake.streaming.batches import follow_runs
+from mintlake.streaming.replay import REPLAY_BATCHES, replay_runs
 
 
 def start_loading(
@@ -30,13 +31,19 @@ def start_loading(
     stages: Collection[str] = STAGES,
     forgiven: Collection[int | None] = (),
     every: str | None = None,
+    runs_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Apply the chosen stages to the responses that land below ``<landing_dir>/responses``."""
+    """Apply the chosen stages to the responses that land below ``<landing_dir>/responses``.
+
+    With ``runs_per_batch``, each run lands in ``responses/run=<run_id>`` and is then announced by a
+    file ``ready/<run_id>`` that holds its id. A backlog is then taken that many runs at a time.
+    """
+    name = _stream_name(*stages)
 
     def load(current: Warehouse, landed: Mapping[Table, DataFrame]) -> None:
-        apply_responses(current, landed[RESPONSES], stages, forgiven)
+        apply_responses(current, landed[RESPONSES], stages, forgiven, name)
 
-    return follow_landing(warehouse, _stream_name(*stages), landing_dir, [RESPONSES], load, every)
+    return follow_runs(warehouse, name, landing_dir, load, every, runs_per_batch)
 
 
 def stream_catalogue(
@@ -47,19 +54,12 @@ def stream_catalogue(
     return warehouse.read(NFTS).select(*CATALOGUE_COLUMNS)
 
 
-def stream_market(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Append market snapshots batch by batch. Returns those that were appended."""
-    warehouse = _replay_responses(spark, data_dir, out_dir, batches, "market")
-    return warehouse.read_appended(NFT_MARKET, _stream_name("market"))
-
-
 def stream_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Merge fetched sales batch by batch. Returns the final activity table."""
-    return _replay_responses(spark, data_dir, out_dir, batches, "activity").read(NFT_ACTIVITY)
+    warehouse = _replay_responses(spark, data_dir, out_dir, batches, "activity")
+    return read_current(warehouse, NFT_ACTIVITY)
 
 
 def stream_discord(
@@ -87,5 +87,5 @@ def _replay_responses(
 ) -> Warehouse:
     warehouse = open_warehouse(spark, data_dir, out_dir)
     start = partial(start_loading, warehouse, stages=stages)
-    replay(spark, data_dir, warehouse.path, {RESPONSES: "run_id"}, start, batches)
+    replay_runs(spark, data_dir, warehouse.path, start, batches)
     return warehouse.reopen()

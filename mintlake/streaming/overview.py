@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.networks import NETWORKS
-from mintlake.operators.joins import keep_keys, lookup, union_all
+from mintlake.operators.joins import keep_keys, union_all
 from mintlake.operators.picking import last_per_key
 from mintlake.plans.reports import (
     HISTORY_KEYS,
@@ -23,6 +23,7 @@ from mintlake.schemas import NFT_MARKET, NFTS, Table
 from mintlake.scratch import materialize
 from mintlake.session import in_parallel
 from mintlake.sources.tables import Warehouse, open_warehouse
+from mintlake.sources.writes import read_near, replace_keys
 from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
@@ -32,6 +33,7 @@ NEWEST = {
         f"newest_{history.name}",
         {c: history.types[c] for c in (key, *REPORTED_FIGURES[history], "created_at", "seq")}
         | {"run_id": "bigint"},
+        sharded_by=key,
     )
     for history, key in HISTORY_KEYS.items()
 }
@@ -59,8 +61,8 @@ def update_overview(
 ) -> None:
     """Take in the snapshots among ``added``, and work out afresh the collections that they concern.
 
-    So are those whose ``nft_symbol`` is in one of the ``touched`` frames. All other rows of the
-    report are carried over as they are.
+    So are those whose ``nft_symbol`` is in one of the ``touched`` frames. Only their shards of the
+    report and of the state are rewritten.
     """
     histories = [history for history in NEWEST if history in added]
     renew = (partial(_renew, warehouse, history, added[history]) for history in histories)
@@ -76,20 +78,18 @@ def update_overview(
         return
     symbols = materialize(union_all(rows.select("nft_symbol") for rows in touched).distinct())
 
-    def rows_of(table: Table, how: str = "left_semi") -> DataFrame:
-        return warehouse.read(table).join(symbols, "nft_symbol", how)
+    def rows_of(table: Table) -> DataFrame:
+        return warehouse.read(table).join(symbols, "nft_symbol", "left_semi")
 
     social = {net: (rows_of(net.links), warehouse.read(NEWEST[net.stats])) for net in NETWORKS}
     fresh = overview(rows_of(NFTS), rows_of(NEWEST[NFT_MARKET]), social)
-    warehouse.replace(STORED_OVERVIEW, rows_of(STORED_OVERVIEW, "left_anti").unionByName(fresh))
+    replace_keys(warehouse, STORED_OVERVIEW, "nft_symbol", fresh, gone=symbols)
 
 
 def _renew(warehouse: Warehouse, history: Table, snapshots: DataFrame) -> DataFrame:
     """Update one history's state, and return its rows for the keys of ``snapshots``."""
     table, key = NEWEST[history], HISTORY_KEYS[history]
-    stored, arrived = warehouse.read(table), table.conform(snapshots).where(f"{key} IS NOT NULL")
+    arrived = table.conform(snapshots).where(f"{key} IS NOT NULL")
     order = [F.isnull("created_at"), "created_at", "run_id", "seq"]
-    rivals = keep_keys(stored, arrived, key).union(arrived)
-    renewed = materialize(last_per_key(rivals, [key], order))
-    warehouse.replace(table, lookup(stored, renewed.select(key), key, "left_anti").union(renewed))
-    return renewed
+    rivals = keep_keys(read_near(warehouse, table, arrived), arrived, key).union(arrived)
+    return replace_keys(warehouse, table, key, last_per_key(rivals, [key], order))

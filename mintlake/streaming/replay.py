@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mintlake.files import Folder, unique_name
-from mintlake.schemas import Table
+from mintlake.schemas import RESPONSES, Table
 from mintlake.session import in_parallel
 from mintlake.sources.tables import open_tables
+from mintlake.streaming.batches import announce_run
 
 REPLAY_BATCHES = 3
 
@@ -52,6 +53,35 @@ def replay(
         start(f"{out_dir}/landing").awaitTermination()
 
 
+def replay_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    start: Callable[..., StreamingQuery],
+    batches: int = REPLAY_BATCHES,
+) -> None:
+    """Land the responses under ``<out_dir>/landing`` run by run, for a stream that follows markers.
+
+    The stream is started on the runs of its first batch. All others are announced while it is
+    stopped, and after its restart it works through them as a backlog, in about ``batches`` in all.
+    """
+    folder, landing_dir = Folder(spark, out_dir), f"{out_dir}/landing"
+    if not folder.exists(f"landing/{RESPONSES.name}"):
+        responses, staged = open_tables(spark, data_dir).read(RESPONSES), f"_replay/{unique_name()}"
+        by_run = responses.withColumn("run", F.col("run_id")).write.partitionBy("run")
+        by_run.parquet(f"{out_dir}/{staged}")
+        folder.make_folder("landing")
+        folder.rename(staged, f"landing/{RESPONSES.name}")
+
+    names = folder.names_in(f"landing/{RESPONSES.name}")
+    runs = sorted(int(name.removeprefix("run=")) for name in names if name.startswith("run="))
+    first = max(len(runs) // batches, 1)
+    for announced in (runs[:first], runs[first:]):
+        for run_id in announced:
+            announce_run(spark, landing_dir, run_id)
+        start(landing_dir, runs_per_batch=max(-(-len(runs) // batches), 1)).awaitTermination()
+
+
 def _stage(rows: DataFrame, order: str, batches: int, path: str) -> None:
     fractions = [part / batches for part in range(batches)]
     borders = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []

@@ -15,7 +15,9 @@ from mintlake.functions.times import block_timestamp
 from mintlake.plans.reports import LEADERBOARD_HOURS
 from mintlake.schemas import NFT_ACTIVITY, REJECTS, TOTAL, Table
 from mintlake.scratch import materialize
-from mintlake.sources.tables import Warehouse, days_in, open_warehouse
+from mintlake.sources.layout import days_in
+from mintlake.sources.tables import Warehouse, open_warehouse
+from mintlake.sources.writes import append, replace_days
 from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
@@ -67,7 +69,7 @@ def update_sales_periods(warehouse: Warehouse, added: Mapping[Table, DataFrame])
     sold_at = block_timestamp(F.col("blocktime"))
     if not (undated := sales.where(sold_at.isNull())).isEmpty():
         why = {"stage": F.lit(SALES_PERIODS.name), "reason": F.lit("outside_calendar")}
-        warehouse.append(REJECTS, undated.withColumns(why))
+        append(warehouse, REJECTS, undated.withColumns(why))
 
     new = materialize(
         sales.groupBy("nft_symbol", F.window(sold_at, f"{LEADERBOARD_HOURS} hours", "24 hours"))
@@ -87,4 +89,4 @@ def update_sales_periods(warehouse: Warehouse, added: Mapping[Table, DataFrame])
         .agg(*(F.sum(column).alias(column) for column in ("sale_count", "priced_count", "volume")))
         .withColumn("avg_price", F.expr("try_divide(double(volume), priced_count)"))
     )
-    warehouse.replace_days(SALES_PERIODS, summed, days)
+    replace_days(warehouse, SALES_PERIODS, summed, days)

@@ -22,7 +22,9 @@ from mintlake.operators.joins import keep_keys, lookup
 from mintlake.schemas import NFT_ACTIVITY, TOTAL, Table
 from mintlake.scratch import materialize
 from mintlake.session import in_parallel
-from mintlake.sources.tables import Warehouse, days_in, open_warehouse
+from mintlake.sources.layout import days_in
+from mintlake.sources.tables import Warehouse, open_warehouse
+from mintlake.sources.writes import replace_days
 from mintlake.streaming.batches import follow_landing
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
@@ -105,7 +107,7 @@ def update_sprees(
         identity, stored = [*_KEY, start], warehouse.read_days(table, days)
         gone = _with_times(touched).select(identity)
         kept = lookup(stored, gone, identity, "left_anti", nulls_match=True)
-        warehouse.replace_days(table, kept.union(table.conform(rows)), days)
+        replace_days(warehouse, table, kept.union(table.conform(rows)), days)
 
     sprees = _with_times(fused.where(F.col("sale_count") >= min_sales))
     in_parallel(

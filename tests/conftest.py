@@ -14,7 +14,7 @@ from mintlake.operators.running import HOT_KEY_ROWS
 from mintlake.session import build_session
 from tests.odd_tables import odd_tables
 from tests.side_by_side import SideBySide
-from tests.support import sample_dir, write_export
+from tests.support import sample_dir, write_export, write_rows
 
 
 def pytest_configure(config) -> None:
@@ -91,3 +91,15 @@ def export(tmp_path) -> Callable[..., str]:
 def out_dir(tmp_path) -> str:
     """The path of a warehouse that does not exist yet."""
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def land(tmp_path) -> Callable[..., str]:
+    """Put rows into a new file of the landing folder, and return that folder."""
+
+    def write(table, rows):
+        folder = tmp_path / "landing zone" / table.name
+        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+        return str(folder.parent)
+
+    return write

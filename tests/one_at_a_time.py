@@ -73,15 +73,25 @@ def counted(responses: list[dict], *feeds: str) -> list[dict]:
 
 
 def records(responses: list[dict], *feeds: str) -> Iterator[tuple[dict, object]]:
-    return ((row, record) for row in counted(responses, *feeds) for record in row["body"])
+    for row in counted(responses, *feeds):
+        for position, record in enumerate(row["body"]):
+            yield {**row, "position": position}, record
 
 
 class Model:
-    """The nine tables as lists of rows."""
+    """The nine tables as lists of rows, and a ``log`` of what each record did to them."""
 
     def __init__(self, tables: dict[str, list[dict]]):
         self.tables = {table.name: deepcopy(tables[table.name]) for table in STORED_TABLES}
         self.stored_twitter_snapshots = len(tables["twitter_stats"])
+        self.stored_ids = {
+            id(row): row[key]
+            for name, key in (("nfts", "nft_id"), ("nft_activity", "activity_id"))
+            for row in self.tables[name]
+        }
+        self.log: list[dict] = []
+        self.cause: dict = {}
+        self.rejected_sales: set[tuple[int, int]] = set()
 
     def added_twitter_snapshots(self) -> list[dict]:
         return [
@@ -97,6 +107,26 @@ class Model:
 
     def add(self, table: str, **row) -> None:
         self.tables[table].append({**dict.fromkeys(TABLES[table].columns), **row})
+        self.note(table, "insert", row)
+
+    def update(self, table: str, row: dict, **new) -> None:
+        if changed := sorted(column for column in new if row[column] != new[column]):
+            row.update(new)
+            self.note(table, "update", row, ",".join(changed))
+
+    def note(self, table: str, operation: str, row: dict, changed: str | None = None) -> None:
+        self.log.append(
+            {
+                "table_name": table,
+                "run_id": self.cause.get("run_id"),
+                "seq": self.cause.get("seq"),
+                "position": self.cause.get("position", 0),
+                "operation": operation,
+                "nft_symbol": row.get("nft_symbol", self.cause.get("nft_symbol")),
+                "stored_id": self.stored_ids.get(id(row)),
+                "changed_columns": changed,
+            }
+        )
 
     def next_id(self, column: str) -> int:
         holders = (rows for name, rows in self.tables.items() if column in TABLES[name].types)
@@ -107,6 +137,11 @@ class Model:
             stage(responses)
         return self
 
+    def load_by_run(self, responses: list[dict]) -> Model:
+        for run_id in sorted({row["run_id"] for row in responses}):
+            self.load([row for row in responses if row["run_id"] == run_id])
+        return self
+
     def load_by_day(self, responses: list[dict]) -> list[dict]:
         runs, days, log = defaultdict(list), defaultdict(list), []
         for row in responses:
@@ -139,9 +174,9 @@ class Model:
             else:
                 gaps |= {url: field(links, url) or None for url in ("twitter", "discord")}
 
-            symbol, name = field(record, "symbol"), field(record, "name")
+            symbol, name, self.cause = field(record, "symbol"), field(record, "name"), row
             for known in self.find("nfts", nft_symbol=symbol, name=name):
-                known.update({key: value for key, value in gaps.items() if known[key] is None})
+                self.update("nfts", known, **{c: gaps[c] for c in gaps if known[c] is None})
             if not self.find("nfts", nft_symbol=symbol):
                 self.add(
                     "nfts",
@@ -158,6 +193,7 @@ class Model:
     def discord(self, responses: list[dict]) -> None:
         filed = set()
         for row in counted(responses, "discord"):
+            self.cause = row
             symbol, body, guild = row["nft_symbol"], row["body"], row["body"].get("guild")
             if not isinstance(guild, dict) or not self.find("nfts", nft_symbol=symbol):
                 continue
@@ -188,14 +224,15 @@ class Model:
                     created_at=row["fetched_at"],
                     seq=row["seq"],
                 )
-        for row in responses:
+        for row in sorted(responses, key=lambda row: (row["run_id"], row["seq"])):
+            self.cause = row
             if row["feed"] == "discord" and row["seq"] not in filed:
                 for collection in self.find("nfts", nft_symbol=row["nft_symbol"]):
-                    collection["discord_invalid"] = True
+                    self.update("nfts", collection, discord_invalid=True)
 
     def twitter(self, responses: list[dict]) -> None:
         for row in counted(responses, "twitter"):
-            symbol = row["nft_symbol"]
+            symbol, self.cause = row["nft_symbol"], row
             if not row["body"] or not self.find("nfts", nft_symbol=symbol):
                 continue
             profile = row["body"][0]
@@ -224,6 +261,7 @@ class Model:
 
     def market(self, responses: list[dict]) -> None:
         for row in counted(responses, "market"):
+            self.cause = row
             if self.find("nfts", nft_symbol=row["nft_symbol"]):
                 self.add(
                     "nft_market",
@@ -236,16 +274,21 @@ class Model:
                     seq=row["seq"],
                 )
 
-    def activity(self, responses: list[dict]) -> None:
+    def activity(self, responses: list[dict], is_retry: bool = False) -> None:
         for row, event in records(responses, "activity"):
             signature, symbol = field(event, "signature"), field(event, "collection")
-            is_sale = field(event, "type") == "buyNow" and signature is not None
-            if not is_sale or not self.find("nfts", nft_symbol=symbol):
+            place, self.cause = (row["seq"], row["position"]), row
+            if field(event, "type") != "buyNow" or is_retry and place not in self.rejected_sales:
+                continue
+            self.rejected_sales.add(place)
+            if signature is None or not self.find("nfts", nft_symbol=symbol):
                 continue
             holders = self.find("nft_activity", signature=signature, type="buyNow")
-            for holder in holders:
-                if holder["nft_symbol"] == symbol:
-                    holder["updated_at"] = row["fetched_at"]
+            repeated = [holder for holder in holders if holder["nft_symbol"] == symbol]
+            if repeated or not holders:
+                self.rejected_sales.remove(place)
+            for holder in [] if is_retry else repeated:
+                self.update("nft_activity", holder, updated_at=row["fetched_at"])
             if not holders:
                 self.add(
                     "nft_activity",

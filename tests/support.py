@@ -14,9 +14,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mintlake.definitions import definition
+from mintlake.plans.sale_tables import read_current
 from mintlake.schemas import AMOUNT, MARKETPLACES, RESPONSES, STORED_TABLES, Table
 from mintlake.settings import AS_OF
+from mintlake.sources.tables import Warehouse
 
 TABLES = {table.name: table for table in (*STORED_TABLES, RESPONSES, MARKETPLACES)}
 
@@ -122,6 +126,19 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def repaired_links(data_dir: str) -> dict[str, list[dict]]:
+    """Both link tables as their SQL statement repairs them."""
+    pairs = as_dicts(run_sql(definition("repair_links"), data_dir))
+    return {
+        f"{network}_nfts": [
+            {f"{network}_id": pair["account_id"], "nft_symbol": pair["nft_symbol"]}
+            for pair in pairs
+            if pair["network"] == network
+        ]
+        for network in ("discord", "twitter")
+    }
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     """Rows as dictionaries, with times in UTC whatever the machine's zone."""
     if isinstance(rows, DataFrame):
@@ -162,6 +179,18 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
         assert all(map(_same_value, found, wanted)), f"{columns}: {found} instead of {wanted}"
 
 
+def assert_holds(warehouse: Warehouse, tables: Mapping[str, Rows]) -> None:
+    """The nine stored tables have exactly these rows."""
+    for table in STORED_TABLES:
+        assert_same_rows(read_current(warehouse, table), tables[table.name])
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The part of all rows that the busiest task produces."""
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action, the one that was really run."""
     return rows._jdf.queryExecution().executedPlan().toString()

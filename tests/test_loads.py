@@ -10,29 +10,33 @@ from mintlake.merges.discord import PASSING_FAILURES
 from mintlake.plans import daily_loads, loads, previews, reports
 from mintlake.plans.daily_loads import LoadStopped, populate_by_day
 from mintlake.plans.histories import write_daily_histories
+from mintlake.plans.sale_tables import read_current
 from mintlake.plans.stages import populate
 from mintlake.schemas import (
     DISCORD_ACCOUNTS,
     DISCORD_LINKS,
     DISCORD_STATS,
-    LOADED_RESPONSES,
+    LOADED_RANGES,
     NFT_ACTIVITY,
     NFT_MARKET,
     NFTS,
     REJECTS,
     RESPONSES,
-    STORED_TABLES,
+    SALE_SIGHTINGS,
 )
 from mintlake.sources.tables import Warehouse, open_tables
+from mintlake.sources.writes import copy_in
 from tests.one_at_a_time import Model
 from tests.support import (
     as_dicts,
+    assert_holds,
     assert_same_rows,
     at,
     collections,
     event,
     physical_plan,
     read_export,
+    repaired_links,
     response,
     run_sql,
     sale,
@@ -43,18 +47,13 @@ from tests.support import (
 GUILD = {"guild": {"id": "9000000000000000001"}, "approximate_member_count": 5}
 
 
-def assert_holds(warehouse, model):
-    for table in STORED_TABLES:
-        assert_same_rows(warehouse.read(table), model.tables[table.name])
-
-
 def test_full_load_equals_one_record_at_a_time(spark, data_dir, out_dir):
     stored = read_export(data_dir)
     model = Model(stored).load(stored["responses"])
 
     summary = loads.populate_all(spark, data_dir, out_dir)
 
-    assert_holds(Warehouse(spark, out_dir), model)
+    assert_holds(Warehouse(spark, out_dir), model.tables)
     assert_same_rows(
         summary,
         [
@@ -106,7 +105,7 @@ def test_daily_load_with_a_restart_equals_one_record_at_a_time(spark, odd_dir, o
     log = model.load_by_day(stored["responses"])
 
     assert_same_rows(daily_loads.populate_with_restart(spark, odd_dir, out_dir), log)
-    assert_holds(Warehouse(spark, out_dir), model)
+    assert_holds(Warehouse(spark, out_dir), model.tables)
 
     assert_same_rows(daily_loads.populate_incremental(spark, odd_dir, out_dir), log)
     assert Warehouse(spark, out_dir).version == len({row["load_day"] for row in log}) == 2
@@ -115,13 +114,7 @@ def test_daily_load_with_a_restart_equals_one_record_at_a_time(spark, odd_dir, o
 def test_report_after_loading_and_repairing(spark, odd_dir, export, out_dir):
     stored = read_export(odd_dir)
     loaded = Model(stored).load(stored["responses"]).tables
-    pairs = as_dicts(run_sql(definition("repair_links"), export(**loaded)))
-    for network in ("discord", "twitter"):
-        loaded[f"{network}_nfts"] = [
-            {f"{network}_id": pair["account_id"], "nft_symbol": pair["nft_symbol"]}
-            for pair in pairs
-            if pair["network"] == network
-        ]
+    loaded |= repaired_links(export(**loaded))
     expected = run_sql(definition("collection_overview"), export(**loaded))
 
     assert_same_rows(loads.overview_after_populate(spark, odd_dir, out_dir), expected)
@@ -173,7 +166,7 @@ def test_readers_keep_the_last_whole_day_when_the_next_is_stopped(spark, export,
         stopping = Warehouse(spark, out_dir, data_dir, stop_on_second_day)
         populate_by_day(stopping, stopping.read(RESPONSES), ["market"])
     assert values(open_tables(spark, out_dir).read(NFT_MARKET), "seq") == [1]
-    assert values(open_tables(spark, out_dir).read(LOADED_RESPONSES), "run_id") == [1]
+    assert values(open_tables(spark, out_dir).read(LOADED_RANGES), "first", "last") == [(1, 1)]
 
     daily_loads.populate_incremental(spark, data_dir, out_dir, ["market"])
     assert values(open_tables(spark, out_dir).read(NFT_MARKET), "seq") == [1, 2]
@@ -256,7 +249,7 @@ def test_activity_load_stamps_repeats_without_rewriting_the_table(spark, export,
         responses=[response(1, "activity", events, "a")],
     )
     before = Warehouse(spark, out_dir, data_dir)
-    before.adopt(NFT_ACTIVITY)
+    copy_in(before, NFT_ACTIVITY)
     before.publish()
 
     merged = loads.load_activity(spark, data_dir, out_dir)
@@ -277,8 +270,8 @@ def test_activity_load_stamps_repeats_without_rewriting_the_table(spark, export,
 
     for days in ([at(days=-1).date()], [at(days=-2).date()], None):
         write_daily_histories(spark, out_dir, out_dir, days)
-        assert_same_rows(after.reopen().read(NFT_ACTIVITY), merged)
-    assert not after.reopen().folders(NFT_ACTIVITY.amendments)
+        assert_same_rows(read_current(after.reopen(), NFT_ACTIVITY), merged)
+    assert not after.reopen().folders(SALE_SIGHTINGS)
 
 
 def test_forgiven_statuses_do_not_mark_an_invite_as_dead(spark, export, out_dir):

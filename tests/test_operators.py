@@ -14,11 +14,13 @@ from mintlake.operators.joins import (
     exclude_keys,
     flag_keys,
     join_in_blocks,
+    left_join_in_grid,
     lookup,
     narrow_to_likely,
 )
 from mintlake.operators.matching import match_first_come
 from mintlake.operators.numbering import assign_ids, number_rows
+from mintlake.operators.ranges import flag_covered, merge_ranges
 from mintlake.operators.ranks import exact_median
 from mintlake.operators.running import (
     find_hot_keys,
@@ -27,7 +29,7 @@ from mintlake.operators.running import (
     sum_of_key,
     with_running,
 )
-from tests.support import physical_plan, rows_of, values
+from tests.support import largest_task_share, physical_plan, rows_of, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,11 +48,6 @@ def skewed():
     ]
 
 
-def largest_task_share(rows):
-    sizes = Counter(values(rows.withColumn("task", F.spark_partition_id()), "task"))
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("hot_keys", [None, []], ids=["sliced", "plain"])
 def test_running_aggregates(spark, skewed, hot_keys):
     rows = spark.createDataFrame(skewed, "key string, turn long, value long")
@@ -163,6 +160,39 @@ def test_blocks_spread_the_pairs_of_one_key(spark):
     assert largest_task_share(pairs) < 0.3
 
 
+@pytest.mark.parametrize("rows_per_block", [1, 7])
+def test_grid_spreads_the_pairs_of_one_key_and_keeps_unmatched_rows(spark, rows_per_block):
+    sizes = {"hot": (60, 50), "tall": (30, 1), "wide": (1, 30), "alone": (20, 0), None: (9, 9)}
+    left, right = ([(k, n) for k in sizes for n in range(sizes[k][side])] for side in (0, 1))
+    left, right = left + left[:3], [*right, *right[:3], ("unasked", 0)]
+
+    pairs = left_join_in_grid(
+        spark.createDataFrame(left, "key string, a long"),
+        spark.createDataFrame(right, "key string, b long"),
+        "key",
+        rows_per_block=rows_per_block,
+    )
+
+    partners = {key: [b for twin, b in right if key and twin == key] or [None] for key in sizes}
+    expected = Counter((key, a, b) for key, a in left for b in partners[key])
+    assert Counter(values(pairs, "key", "a", "b")) == expected
+    assert largest_task_share(pairs) < 0.3
+
+
+def test_ranges_cover_exactly_their_numbers(spark):
+    asked = [n + shift for n in (-(2**63), -300, 2**20 - 300, 2**63 - 600) for shift in range(600)]
+    held = set(Random(3).sample(asked, 2_300))
+    numbers = spark.createDataFrame([("k", n, n) for n in [*held] * 2], "key string, first long, last long")
+    halves = (merge_ranges(numbers.where(f"first % 5 {test}"), ["key"]) for test in ("< 3", "> 1"))
+
+    ranges = merge_ranges(next(halves).union(next(halves)), ["key"])
+
+    rows = spark.createDataFrame(product(["k", "other"], asked), "key string, n long")
+    flagged = values(flag_covered(rows, ranges, "key", "n", "is_in"), "key", "n", "is_in")
+    assert flagged == [(key, n, key == "k" and n in held) for key, n in product(["k", "other"], asked)]
+    assert ranges.count() == sum(n - 1 not in held or n % 2**20 == 0 for n in held)
+
+
 def test_first_come_matching(spark):
     random = Random(2)
     contested = [(random.randrange(25), random.choice([None, *range(20)])) for _ in range(150)]

@@ -1,22 +1,42 @@
 """A later load gives the right result, and costs what its own responses cost."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from mintlake.merges.activity import find_stored_sales
 from mintlake.plans import daily_loads, loads
+from mintlake.plans.sale_tables import reading_signatures
 from mintlake.plans.stages import populate
 from mintlake.schemas import (
     DISCORD_ACCOUNTS,
     DISCORD_STATS,
+    LOADED_RANGES,
     NFT_ACTIVITY,
     NFT_MARKET,
     NFTS,
+    REJECTS,
     RESPONSES,
+    SALE_SIGHTINGS,
+    SALE_SIGNATURES,
 )
 from mintlake.sources.tables import Warehouse, open_tables
-from mintlake.streaming.loads import stream_market
-from tests.support import at, collections, event, response, sale, spoil, values, write_rows
+from mintlake.sources.writes import append, copy_in, replace_keys
+from mintlake.streaming.market import stream_market
+from tests.support import (
+    at,
+    collections,
+    event,
+    physical_plan,
+    response,
+    rows_of,
+    sale,
+    spoil,
+    values,
+    write_rows,
+)
 
 GUILD = {"guild": {"id": "7"}}
 
@@ -64,44 +84,119 @@ def test_market_stream_needs_no_stored_history(spark, tmp_path):
     assert values(stream_market(spark, str(tmp_path), batches=1), "seq") == [1]
 
 
-def test_catalogue_is_written_only_as_far_as_it_changes(spark, export, out_dir):
+def test_one_filled_gap_or_flag_rewrites_one_shard_and_reads_no_other(spark, export, out_dir):
     def listed(seq, symbol, size=None):
         listing = {"symbol": symbol, "name": symbol.upper(), "size": size, "price": None}
         return response(seq, "launchpad", [listing])
 
     def load(*landed):
-        """How often the catalogue was written, and how many folders it then has."""
+        """How often the catalogue was written, and the folders that it gained."""
         written = []
         warehouse = Warehouse(spark, out_dir, after_write=written.append)
+        stored = set(warehouse.folders(NFTS))
         populate(warehouse, open_tables(spark, export(responses=landed)).read(RESPONSES))
-        return written.count("nfts"), len(warehouse.folders(NFTS))
+        assert len(warehouse.folders(NFTS)) == 8
+        return written.count("nfts"), set(warehouse.folders(NFTS)) - stored
+
+    first = Warehouse(spark, out_dir, export(nfts=collections(*(f"c{n}" for n in range(100)))))
+    copy_in(first, NFTS)
+    first.publish()
+
+    assert load(listed(1, "c1"), response(2, "discord", GUILD, "c1")) == (0, set())
+    for landed in ([listed(3, "new")], [listed(4, "c1", size=1), response(5, "discord", "", "c1")]):
+        writes, (rewritten,) = load(*landed)
+        assert writes == 1
+    merged = Counter(values(first.reopen().read(NFTS), "mint_size", "discord_invalid"))
+    assert merged == {(None, False): 100, (1, True): 1}
+    spoil(*set(first.reopen().folders(NFTS)) - {rewritten})
+    assert load(response(6, "discord", "", "c1")) == (0, set())
+
+
+def test_changed_rows_are_computed_once(spark, export, out_dir):
+    warehouse = Warehouse(spark, out_dir, export(nfts=collections(*"abc")))
+    calls = spark.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda symbol: calls.add(1) or symbol == "a", "boolean")
+    changed = warehouse.read(NFTS).where(is_counted("nft_symbol")).withColumn("name", F.lit("new"))
+
+    assert values(replace_keys(warehouse, NFTS, "nft_id", changed), "nft_id") == [1]
+    assert values(warehouse.read(NFTS), "name") == ["B", "C", "new"]
+    assert calls.value == 3
+
+
+@pytest.mark.parametrize(("n_fetched", "buckets_read"), [(1, 1), (20_000, 8)])
+def test_stored_sales_are_never_shuffled(spark, export, out_dir, n_fetched, buckets_read):
+    stored = {"nfts": collections("a"), "nft_activity": [sale(n) for n in range(1, 500)]}
+    loads.load_activity(spark, export(**stored, responses=[response(1, "activity", [event("sig0")])]), out_dir)
+    warehouse = Warehouse(spark, out_dir)
+    append(warehouse, SALE_SIGNATURES, spark.sql("SELECT 'sig500' AS signature"), top_up_bytes=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    sales = spark.range(n_fetched).selectExpr(
+        "'sig' || id AS signature",
+        "'a' AS nft_symbol",
+        *(f"id AS {column}" for column in ("run_id", "seq", "position", "fetched_at")),
+    )
+
+    with reading_signatures(warehouse) as signatures:
+        found = find_stored_sales(signatures, sales)
+        assert len(found.collect()) == min(n_fetched, 501)
+        plan = physical_plan(found)
+
+    down_to_the_stored_side = plan[plan.index("SortMergeJoin") : plan.index("Bucketed: true")]
+    assert "Exchange" not in down_to_the_stored_side
+    assert f"SelectedBucketsCount: {buckets_read} out of 8" in plan
 
-    assert load(listed(1, "a")) == (1, 1)
-    assert load(listed(2, "a"), response(3, "discord", GUILD, "a")) == (0, 1)
-    assert load(listed(4, "b")) == (1, 2)
-    assert load(listed(5, "a", size=1), response(6, "discord", "", "b")) == (1, 1)
-    merged = Warehouse(spark, out_dir).read(NFTS)
-    assert values(merged, "mint_size", "discord_invalid") == [(None, True), (1, False)]
+
+def test_later_activity_load_reads_no_stored_day(spark, export, out_dir):
+    def landed(run, *events):
+        return [response(run, "activity", list(events), run_id=run)]
+
+    stored = export(nfts=collections("a"), nft_activity=[sale(7)], responses=landed(1))
+    loads.load_activity(spark, stored, out_dir)
+    spoil(Path(stored, "nft_activity.parquet"), *Warehouse(spark, out_dir).folders(NFT_ACTIVITY))
+
+    loads.load_activity(spark, export(responses=landed(2, event("sig7"), event("new"))), out_dir)
+
+    warehouse = Warehouse(spark, out_dir)
+    assert values(warehouse.read_days(NFT_ACTIVITY, [None]), "activity_id") == [8]
+    assert values(warehouse.read(SALE_SIGHTINGS), "activity_id", "updated_at") == [(7, at(minutes=2))]
+
+
+def test_loaded_responses_take_one_range_per_feed_however_they_are_mixed(spark, export, out_dir):
+    def load(numbers, *stages):
+        landed = [response(seq, ("market", "twitter", "other")[seq % 3], {}, "a") for seq in numbers]
+        warehouse = Warehouse(spark, out_dir)
+        populate(warehouse, open_tables(spark, export(responses=landed)).read(RESPONSES), stages)
+        return rows_of(warehouse.read(LOADED_RANGES)), warehouse.read(REJECTS).count()
+
+    with_a_gap = [*range(30), *range(31, 1_200)]
+    assert load(with_a_gap, "market") == ([("market", 0, 29), ("market", 31, 1_199)], 399)
+    whole = [("market", 0, 1_199), ("twitter", 0, 1_199)]
+    assert load(range(1_200), "market", "twitter") == (whole, 800)
 
 
 def test_later_load_does_not_search_the_history_for_ids(spark, export, out_dir):
     left_behind = [{"discord_id": 40, "seq": 0, "created_at": at(days=-9)}]
-    stored = {"nfts": collections("a", "b"), "discord_stats": left_behind}
+    stored = {"nfts": collections("a", "b", "c"), "discord_stats": left_behind}
     first = export(**stored, responses=[response(1, "discord", GUILD, "a")])
     loads.load_discord(spark, first, out_dir)
     spoil(Path(first, "discord_stats.parquet"), *Warehouse(spark, out_dir).folders(DISCORD_STATS))
 
-    loads.load_discord(spark, export(responses=[response(2, "discord", GUILD, "b")]), out_dir)
+    def ids_after_lookup(day, symbol):
+        lookup = response(day, "discord", GUILD, symbol, fetched_at=at(days=day))
+        loads.load_discord(spark, export(responses=[lookup]), out_dir)
+        return values(Warehouse(spark, out_dir).read(DISCORD_ACCOUNTS), "discord_id")
 
+    assert ids_after_lookup(2, "b") == [41, 42]
     warehouse = Warehouse(spark, out_dir)
-    assert values(warehouse.read(DISCORD_ACCOUNTS), "discord_id") == [41, 42]
-    warehouse.append(DISCORD_ACCOUNTS, spark.range(99, 100).toDF("discord_id"))
-    assert not warehouse.highest_ids
+    append(warehouse, DISCORD_ACCOUNTS, spark.range(99, 100).toDF("discord_id"))
+    warehouse.publish()
+    assert ids_after_lookup(3, "c") == [41, 42, 99, 100]
 
 
 def test_last_sighting_of_a_sale_wins_even_with_an_earlier_time(spark, export, out_dir):
     warehouse = Warehouse(spark, out_dir, export(nfts=collections("a"), nft_activity=[sale(1)]))
-    warehouse.adopt(NFT_ACTIVITY)
+    copy_in(warehouse, NFT_ACTIVITY)
     warehouse.publish()
 
     for run in (1, 2):

@@ -7,12 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mintlake.definitions import definition
-from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, REJECTS, RESPONSES, STORED_TABLES
+from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, NFTS, REJECTS, RESPONSES
 from mintlake.sources.tables import Warehouse
-from mintlake.streaming import end_to_end, floor_drops, loads, overview, sales_periods, sprees
+from mintlake.streaming import (
+    end_to_end,
+    floor_drops,
+    loads,
+    market,
+    overview,
+    sales_periods,
+    sprees,
+)
 from tests.one_at_a_time import Model
 from tests.support import (
     as_dicts,
+    assert_holds,
     assert_same_rows,
     at,
     collections,
@@ -29,7 +38,7 @@ from tests.support import (
 
 DEFINITIONS = {
     loads.stream_catalogue: "load_catalogue",
-    loads.stream_market: "added_market_snapshots",
+    market.stream_market: "added_market_snapshots",
     loads.stream_activity: "load_activity",
     loads.stream_discord: "load_discord",
     overview.stream_overview: "collection_overview",
@@ -39,18 +48,6 @@ DEFINITIONS = {
 }
 
 
-@pytest.fixture
-def land(tmp_path):
-    """Put rows into a new file of the landing folder, and return that folder."""
-
-    def write(table, rows):
-        folder = tmp_path / "landing zone" / table.name
-        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
-        return str(folder.parent)
-
-    return write
-
-
 def snapshot(seq, hour, floor_price=1, **other):
     row = {"nft_symbol": "a", "floor_price": floor_price, "created_at": at(hours=hour)}
     return {**row, "seq": seq, **other}
@@ -62,7 +59,8 @@ def test_replay_ends_with_the_batch_result(spark, odd_dir, out_dir, as_if_large,
 
     assert expected.num_rows > 0
     assert_same_rows(job(spark, odd_dir, out_dir), expected)
-    assert Warehouse(spark, out_dir).version == 3
+    assert len(list(Path(out_dir).glob("_checkpoints/*/commits/[0-9]"))) == 3
+    assert Warehouse(spark, out_dir).version == (1 if job is market.stream_market else 3)
 
 
 def test_twitter_replay_equals_one_record_at_a_time(spark, odd_dir):
@@ -74,9 +72,9 @@ def test_twitter_replay_equals_one_record_at_a_time(spark, odd_dir):
 
 
 def test_finished_replay_can_be_run_again(spark, odd_dir, out_dir):
-    first = loads.stream_market(spark, odd_dir, out_dir, batches=2)
+    first = market.stream_market(spark, odd_dir, out_dir, batches=2)
 
-    assert_same_rows(loads.stream_market(spark, odd_dir, out_dir, batches=2), first)
+    assert_same_rows(market.stream_market(spark, odd_dir, out_dir, batches=2), first)
 
 
 @pytest.mark.parametrize("is_published", [False, True])
@@ -237,9 +235,7 @@ def test_rows_may_land_in_any_order(
 
 def test_end_to_end_equals_loading_run_by_run_and_then_reporting(spark, odd_dir, export, out_dir):
     stored = read_export(odd_dir)
-    model, later = Model(stored), 10**9
-    for run_id in sorted({row["run_id"] for row in stored["responses"]}):
-        model.load([row for row in stored["responses"] if row["run_id"] == run_id])
+    model, later = Model(stored).load_by_run(stored["responses"]), 10**9
     # Loaded snapshots follow all stored ones in the order of loading, whatever their ``seq``.
     reordered = {
         name: [
@@ -252,8 +248,7 @@ def test_end_to_end_equals_loading_run_by_run_and_then_reporting(spark, odd_dir,
 
     result = end_to_end.stream_end_to_end(spark, odd_dir, out_dir, batches=2)
 
-    for table in STORED_TABLES:
-        assert_same_rows(Warehouse(spark, out_dir).read(table), model.tables[table.name])
+    assert_holds(Warehouse(spark, out_dir), model.tables)
     statements = ("collection_overview", "sales_periods", "floor_drops", "buying_sprees")
     expected = [
         dict.fromkeys(result.columns) | row | {"report": report}
