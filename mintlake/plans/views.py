@@ -1,31 +1,43 @@
-"""The tables, reports and worklists for people who write SQL."""
+"""The tables, reports and worklists for people who write SQL.
+
+The reports are views in Spark SQL. Spark keeps only their text and resolves it on every use, so they
+cost nothing until they are asked for, and then follow the table views and ``report_time``.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mintlake.functions.times import as_utc
-from mintlake.plans import links, reports, worklists
+from mintlake.networks import NETWORKS
+from mintlake.plans.sale_tables import read_current
+from mintlake.plans.worklists import eligible_discord
 from mintlake.schemas import DISCORD_STATS, NFTS, STORED_TABLES
+from mintlake.session import shuffle_partitions
 from mintlake.settings import AS_OF
-from mintlake.sources.tables import Tables, open_tables
+from mintlake.sources.tables import open_tables
+
+# Each view's statement in the folder ``spark_sql``, and the values of that statement's blanks.
+_VIEWS = {
+    "collection_overview": ("collection_overview", {}),
+    "sales_leaderboard": ("sales_leaderboard", {}),
+    "discord_refresh_due": ("discord_refresh_due", {}),
+    "twitter_refresh_due": ("twitter_refresh_due", {}),
+    "discords_pending_update": ("discords_pending_update", {"as_of": "report_time"}),
+    "shared_discord": ("shared", {"network": "discord", "firsts": "discord_eligible", "how": "LEFT"}),
+    "shared_twitter": ("shared", {"network": "twitter", "firsts": "nfts", "how": "INNER"}),
+    "backfill_discord_links": ("backfill", {"network": "discord", "may_lack_symbols": "true"}),
+    "backfill_twitter_links": ("backfill", {"network": "twitter", "may_lack_symbols": "false"}),
+}
 
 _PENDING_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION discords_pending_update(as_of TIMESTAMP)
 RETURNS TABLE (nft_id BIGINT, discord STRING)
 COMMENT 'Collections with a working invite and no Discord snapshot in the hour before as_of'
 RETURN
-    SELECT nft_id, discord
-    FROM discord_eligible
-    LEFT ANTI JOIN (
-        SELECT DISTINCT nft_symbol FROM discord_stats_by_day
-        WHERE (created_at IS NULL OR created_at > as_of - INTERVAL 1 HOUR) AND (
-            day IS NULL
-            OR day >= date_from_unix_date(int(floor(unix_seconds(as_of - INTERVAL 1 HOUR) / 86400)))
-        )
-    ) USING (nft_symbol)
 """
 
 
@@ -36,30 +48,35 @@ def discords_pending_update(
 
     Afterwards ``SELECT * FROM discords_pending_update(TIMESTAMP '…')`` works in the session.
     """
-    _register_pending_function(spark, open_tables(spark, data_dir))
-    return spark.sql(
-        f"SELECT * FROM discords_pending_update(TIMESTAMP '{as_utc(as_of).isoformat()}')"
-    )
+    tables = open_tables(spark, data_dir)
+    eligible_discord(tables.read(NFTS)).createOrReplaceTempView("discord_eligible")
+    tables.read_with_day(DISCORD_STATS).createOrReplaceTempView("discord_stats_by_day")
+    _register_pending_function(spark)
+    return spark.sql(f"SELECT * FROM discords_pending_update({_timestamp(as_of)})")
 
 
-def register_sql(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> list[str]:
-    """Create a temporary view for each table, report and worklist. Returns their names."""
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Point the table views at what is published now. Call it again to see a later load."""
     tables = open_tables(spark, data_dir)
-    views = {
-        **{table.name: tables.read(table) for table in STORED_TABLES},
-        "collection_overview": reports.collection_overview(spark, data_dir),
-        "sales_leaderboard": reports.sales_leaderboard(spark, data_dir, as_of),
-        "discord_refresh_due": worklists.discord_refresh_due(spark, data_dir, as_of),
-        "twitter_refresh_due": worklists.twitter_refresh_due(spark, data_dir, as_of),
-        "discords_pending_update": discords_pending_update(spark, data_dir, as_of),
-        "shared_discord": links.shared_discord(spark, data_dir),
-        "shared_twitter": links.shared_twitter(spark, data_dir),
-        "backfill_discord_links": links.backfill_discord_links(spark, data_dir),
-        "backfill_twitter_links": links.backfill_twitter_links(spark, data_dir),
-    }
+    views = {table.name: read_current(tables, table) for table in STORED_TABLES}
+    views |= {f"{net.stats.name}_by_day": tables.read_with_day(net.stats) for net in NETWORKS}
+    views["discord_eligible"] = eligible_discord(views[NFTS.name])
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return list(views)
+
+
+def register_sql(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> list[str]:
+    """Create a temporary view for each table, report and worklist. Returns their names.
+
+    No row is read. ``SET VARIABLE report_time = …`` later moves the reports to another time.
+    """
+    register_tables(spark, data_dir)
+    spark.sql(f"DECLARE OR REPLACE VARIABLE report_time TIMESTAMP DEFAULT {_timestamp(as_of)}")
+    _register_pending_function(spark)
+    for name, (statement, blanks) in _VIEWS.items():
+        query = _statement(statement, tasks=str(shuffle_partitions(spark)), **blanks)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS\n{query}")
+    return [*(table.name for table in STORED_TABLES), *_VIEWS]
 
 
 def sql_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -77,7 +94,14 @@ def run_sql(spark: SparkSession, data_dir: str, query: str, as_of: datetime = AS
     return spark.sql(query)
 
 
-def _register_pending_function(spark: SparkSession, tables: Tables) -> None:
-    worklists.eligible_discord(tables.read(NFTS)).createOrReplaceTempView("discord_eligible")
-    tables.read_with_day(DISCORD_STATS).createOrReplaceTempView("discord_stats_by_day")
-    spark.sql(_PENDING_FUNCTION)
+def _register_pending_function(spark: SparkSession) -> None:
+    spark.sql(_PENDING_FUNCTION + _statement("discords_pending_update", as_of="as_of"))
+
+
+def _statement(name: str, **blanks: str) -> str:
+    text = (files("mintlake.plans") / "spark_sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return text.format(**blanks)
+
+
+def _timestamp(moment: datetime) -> str:
+    return f"TIMESTAMP '{as_utc(moment).isoformat()}'"

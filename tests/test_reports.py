@@ -2,12 +2,25 @@
 
 from datetime import date
 
+import pytest
+
+from mintlake.definitions import definition
 from mintlake.networks import DISCORD
 from mintlake.plans import audience, links, quality, reports, trading, views, worklists
 from mintlake.plans.histories import write_daily_histories
 from mintlake.schemas import NFTS
 from mintlake.sources.tables import open_tables
-from tests.support import at, physical_plan, sale, second, spoil, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    largest_task_share,
+    physical_plan,
+    run_sql,
+    sale,
+    second,
+    spoil,
+    values,
+)
 
 
 def collection(nft_id, symbol, **other):
@@ -180,3 +193,59 @@ def test_sql_reports_count_repeated_rows(spark, export):
     expected = dict.fromkeys([*pairs, "shared_discord"], 2)
     expected |= {"twitter_nfts": 3, "backfill_twitter_links": 1}
     assert len(counts) == 18 and {name: n for name, n in counts.items() if n} == expected
+
+
+@pytest.mark.parametrize("accounts", [1_000, 1], ids=["many accounts", "repeated links"])
+def test_overview_spreads_a_million_pairs_of_links(spark, export, accounts):
+    symbols = ["hot", "unlinked", "discord only"]
+    data_dir = export(
+        nfts=[collection(n, symbol) for n, symbol in enumerate(symbols)],
+        nft_market=[{"nft_symbol": symbol, "total_volume": 1} for symbol in symbols],
+        discord_nfts=[
+            {"discord_id": n % accounts, "nft_symbol": s} for n in range(1_000) for s in symbols[::2]
+        ],
+        twitter_nfts=[{"twitter_id": n % accounts, "nft_symbol": "hot"} for n in range(1_000)],
+    )
+    through_sql = views.run_sql(spark, data_dir, "SELECT * FROM collection_overview")
+
+    for report in (reports.collection_overview(spark, data_dir), through_sql):
+        counts = dict(report.groupBy("name").count().collect())
+        assert counts == {"hot": 1_000_000, "unlinked": 1, "discord only": 1_000}
+        assert largest_task_share(report) < 0.25
+
+
+def test_every_view_returns_what_its_statement_returns(spark, data_dir):
+    for name in views.register_sql(spark, data_dir)[9:]:
+        expected = run_sql(definition(name), data_dir)
+
+        assert spark.table(name).columns == expected.column_names
+        assert_same_rows(spark.table(name), expected)
+        assert "NestedLoop" not in physical_plan(spark.table(name))
+
+
+def test_registering_starts_no_job(spark, odd_dir, out_dir):
+    context = spark.sparkContext
+    write_daily_histories(spark, odd_dir, out_dir)
+    context.setJobGroup("registering", "")
+    try:
+        for folder in (odd_dir, out_dir):
+            views.register_sql(spark, folder)
+        spark.range(1).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+
+    assert len(context.statusTracker().getJobIdsForGroup("registering")) == 1
+
+
+def test_views_follow_the_tables_and_the_time(spark, export):
+    def counted():
+        return values(spark.table("sales_leaderboard"), "total_72h_sales")
+
+    views.register_sql(spark, export(nft_activity=[sale(1)]))
+    assert counted() == [1]
+    later = export(nft_activity=[sale(1), sale(2), sale(3, blocktime=second(hours=-72))])
+    views.register_tables(spark, later)
+    assert counted() == [2]
+    spark.sql("SET VARIABLE report_time = report_time + INTERVAL 1 MILLISECOND")
+    assert counted() == [3]
