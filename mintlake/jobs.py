@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from mintlake.models import floor_price, forecast, issues, recommendations, segments
+from mintlake.models import floor_price, forecast, issues, price_index, recommendations, segments
 from mintlake.plans import (
     audience,
+    change_log,
+    compaction,
     curation,
     daily_loads,
+    duplicates,
     estimates,
     events,
     graphs,
@@ -17,6 +20,7 @@ from mintlake.plans import (
     previews,
     quality,
     reports,
+    retries,
     trading,
     transfer,
     views,
@@ -24,6 +28,7 @@ from mintlake.plans import (
 )
 from mintlake.streaming import end_to_end, floor_drops, ingest, overview, sales_periods, sprees
 from mintlake.streaming import loads as streamed_loads
+from mintlake.streaming import market as streamed_market
 
 JOBS = {
     "loads": (
@@ -40,6 +45,10 @@ JOBS = {
         loads.load_twitter,
         loads.load_market,
         loads.load_activity,
+        change_log.load_change_log,
+        change_log.apply_change_log,
+        retries.replay_rejects,
+        retries.retry_rejects,
         curation.load_curated_catalogue,
         transfer.database_transfer,
     ),
@@ -80,10 +89,13 @@ JOBS = {
         links.seed_twitter_links,
         links.apply_shared_links,
         links.repair_links,
+        duplicates.merge_duplicate_accounts,
         events.reconcile_activity,
         quality.check_constraints,
         histories.write_daily_histories,
-        histories.compact_warehouse,
+        compaction.compact_histories,
+        compaction.compact_warehouse,
+        compaction.unlisted_folders,
     ),
     "main reports and SQL": (
         reports.collection_overview,
@@ -135,12 +147,14 @@ JOBS = {
         issues.issue_model,
         segments.collection_segments,
         forecast.sales_forecast,
+        price_index.repeat_sales_index,
         recommendations.recommend_collections,
     ),
     "streams that follow a landing folder": (
         ingest.start_ingesting,
         end_to_end.start_end_to_end,
         streamed_loads.start_loading,
+        streamed_market.start_market,
         overview.start_overview,
         sales_periods.start_sales_periods,
         floor_drops.start_floor_drops,
@@ -151,7 +165,7 @@ JOBS = {
         streamed_loads.stream_catalogue,
         streamed_loads.stream_discord,
         streamed_loads.stream_twitter,
-        streamed_loads.stream_market,
+        streamed_market.stream_market,
         streamed_loads.stream_activity,
         overview.stream_overview,
         sales_periods.stream_sales_72h,
