@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml.recommendation import ALS
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintlake.functions.times import first_second_from
-from mintlake.operators.joins import lookup, union_all
+from mintlake.operators.joins import lookup
 from mintlake.operators.numbering import number_rows
 from mintlake.plans.trading import read_sales
 from mintlake.schemas import Table
@@ -27,8 +28,8 @@ _FACTORISATION = {"rank": 32, "alpha": 40.0, "regParam": 5.0, "maxIter": 6, "see
 # How much a collection's share of all purchases adds to its score.
 _POPULARITY_WEIGHT = 10
 _PURCHASES_PER_BLOCK = 1_000_000
-# By what factor each pass takes more candidates than the one before it.
-_DEEPENING = 4
+# The lists' bounds go to every task, so their number is limited.
+_MOST_LISTS = 4_096
 # More than single-precision sums and the rounding to six places can add to a score of up to 1.
 _ROUNDING_MARGIN = 1e-5
 
@@ -38,17 +39,20 @@ def recommend_collections(
     data_dir: str,
     cutoff: datetime = TRAINING_CUTOFF,
     places: int = 10,
-    breadth: int = 8,
+    probes: int = 10,
+    search: str = "indexed",
 ) -> DataFrame:
     """Suggest to each wallet ``places`` collections that it had not bought before ``cutoff``.
 
     Implicit ALS learns non-negative factors, the tastes, from every pair of a wallet and a
-    collection that it bought. Scoring all pairs would be quadratic, so each taste ranks all
-    collections once, and a wallet first scores about ``breadth`` candidates per place from the top
-    of these rankings, in proportion to its tastes, and as many of the most popular. It goes deeper
-    for as long as an unseen collection could take a place, so the result is that of scoring all
-    pairs, whatever the ``breadth``.
+    collection that it bought. Scoring all pairs would be quadratic, so all collections are put into
+    an inverted file: lists of those that suit the same taste about equally well. A wallet scores only
+    the ``probes`` lists that promise it the most, or more if it owns too much of them. That finds
+    nearly all of its best collections. An ``exact`` search then also scores every list that could
+    still hold a better one, and so equals scoring all pairs.
     """
+    if search not in ("indexed", "exact"):
+        raise ValueError("the search must be 'indexed' or 'exact'")
     sales = read_sales(spark, data_dir, "blocktime")
     pairs = materialize(
         sales.where(F.col("blocktime") < first_second_from(cutoff))
@@ -70,7 +74,64 @@ def recommend_collections(
 
     bonus = _POPULARITY_WEIGHT * F.col("buyers") / all_purchases
     collections = collections.withColumn("bonus", bonus)
-    return _search(wallets, collections, purchases, places, breadth).select(SUGGESTIONS.columns)
+    index = InvertedFile(collections)
+    best = _best(index.scores(wallets, index.most_promising(probes, places)), purchases, places)
+    if search == "exact":
+        last = best.where(F.col("place") == places).selectExpr("user", "score AS to_beat")
+        rivals = index.scores(wallets.join(materialize(last), "user", "left"), index.unbeaten())
+        best = _best(rivals, purchases, places)
+    named = lookup(materialize(best).join(wallets, "user"), collections, "item")
+    return named.select(SUGGESTIONS.columns)
+
+
+class InvertedFile:
+    """The collections in lists of about half the root of their number, with a bound for each list.
+
+    No factor is negative, so a list's greatest factors score at least as high as any of its members.
+    """
+
+    def __init__(self, collections: DataFrame):
+        count = collections.count()
+        self.list_size = max(math.isqrt(count) // 2, count // _MOST_LISTS) + 1
+        taste = F.array_position("suits", F.array_max("suits"))
+        strength = F.aggregate("suits", F.col("bonus") ** 2, lambda total, x: total + x * x)
+        lined_up = number_rows(collections, [taste, strength.desc(), "item"], "line")
+        greatest = (F.max(F.col("suits")[n]) for n in range(_FACTORISATION["rank"]))
+        self._lists = materialize(
+            lined_up.groupBy(F.expr(f"(line - 1) DIV {self.list_size} AS list")).agg(
+                F.array(*greatest).alias("suits"),
+                F.max("bonus").alias("bonus"),
+                F.collect_list(F.struct("item", "suits", "bonus")).alias("members"),
+            )
+        )
+
+    def most_promising(self, probes: int, places: int) -> Column:
+        """Enough lists to fill a wallet's places even if all that it owns is in them."""
+        needed = F.ceil((F.col("owned") + places) / self.list_size).cast("int") + 1
+        return F.slice(F.sort_array("bounds", asc=False), 1, F.greatest(needed, F.lit(probes)))
+
+    def unbeaten(self) -> Column:
+        """The lists whose bound reaches a wallet's score ``to_beat``; all if that is null."""
+        reach = f"b.bound + {_ROUNDING_MARGIN} * (1 + b.bound)"
+        return F.expr(f"filter(bounds, b -> coalesce({reach} >= to_beat, true))")
+
+    def scores(self, wallets: DataFrame, chosen: Column) -> DataFrame:
+        """The ``score`` of each ``user`` for every ``item`` in the lists that are ``chosen`` for it.
+
+        A wallet's tastes travel once per list, and the pairs that are made there carry no factors.
+        """
+        summaries = self._lists.agg(F.collect_list(F.struct("list", "suits", "bonus"))).scalar()
+        bounds = F.expr(f"transform(summaries, s -> struct({_score('s.')} AS bound, s.list AS list))")
+        probing = (
+            # Wallets take few bytes, but each makes many rows.
+            wallets.repartition(shuffle_partitions(wallets.sparkSession), "user")
+            .withColumn("summaries", summaries)
+            .withColumn("bounds", bounds)
+            .select("user", "likes", F.explode(chosen["list"]).alias("list"))
+        )
+        members = lookup(probing, self._lists.select("list", "members"), "list")
+        pairs = members.select("user", "likes", F.inline("members"))
+        return pairs.selectExpr("user", "item", f"round({_score()}, 6) AS score")
 
 
 def _with_tastes(
@@ -90,85 +151,13 @@ def _with_tastes(
     )
 
 
-def _search(
-    wallets: DataFrame, collections: DataFrame, purchases: DataFrame, places: int, breadth: int
-) -> DataFrame:
-    """Each wallet's best collections. A pass goes deeper only for the wallets still in doubt."""
-    n_collections = collections.count()
-    suitability = collections.select("item", F.posexplode("suits").alias("taste", "weight"))
-    # All rankings are numbered in one sequence, each taking as many lines as there are collections.
-    rankings = number_rows(suitability, ["taste", F.desc("weight"), "item"], "line")
-    before = F.col("taste").cast("bigint") * n_collections
-    rankings = rankings.withColumn("line", F.col("line") - before)
-
-    def best_of(pairs: DataFrame) -> DataFrame:
-        return _place(pairs.subtract(purchases), wallets, collections).where(f"place <= {places}")
-
-    settled, candidates = [], max(breadth * places, 1)
-    while candidates < n_collections:
-        depths = _depths(wallets, candidates)
-        heads = depths.select("user", "taste", _up_to(F.col("depth")).alias("line"))
-        for_tastes = lookup(heads, rankings, ["taste", "line"]).select("user", "item")
-        depth = F.least(F.col("owned") + candidates, F.lit(n_collections))
-        popular = wallets.select("user", depth.alias("depth"))
-        most_popular = popular.select("user", _up_to(F.col("depth")).alias("item"))
-        best = materialize(best_of(for_tastes.union(most_popular)))
-        in_doubt = (
-            _best_unseen(depths, popular, rankings, collections)
-            .join(best.where(F.col("place") == places), "user", "left")
-            .where("score IS NULL OR score <= bound")
-        )
-        wallets = materialize(wallets.join(in_doubt, "user", "left_semi"))
-        settled.append(best.join(wallets, "user", "left_anti"))
-        if wallets.isEmpty():
-            return union_all(settled)
-        candidates *= _DEEPENING
-        # The remaining wallets take few bytes, but each makes many rows.
-        wallets = wallets.repartition(shuffle_partitions(wallets.sparkSession), "user")
-    everything = wallets.select("user", _up_to(F.lit(n_collections)).alias("item"))
-    return union_all([*settled, best_of(everything)])
-
-
-def _up_to(last: Column) -> Column:
-    return F.explode(F.sequence(F.lit(1), last))
-
-
-def _depths(wallets: DataFrame, candidates: int) -> DataFrame:
-    """Each wallet's ``liking`` for each ``taste``, and its share of the candidates, ``depth``."""
-    depth = F.ceil(candidates * (F.col("liking") / F.col("total")))
-    return (
-        wallets.withColumn("total", F.aggregate("likes", F.lit(0.0), lambda a, b: a + b))
-        .select("user", "total", F.posexplode("likes").alias("taste", "liking"))
-        .where("liking > 0")
-        .withColumn("depth", depth)
-    )
-
-
-def _place(pairs: DataFrame, wallets: DataFrame, collections: DataFrame) -> DataFrame:
-    """Give pairs of ``user`` and ``item`` their ``score``, and their ``place`` in the wallet."""
-    affinity = F.expr(" + ".join(f"likes[{n}] * suits[{n}]" for n in range(_FACTORISATION["rank"])))
-    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "nft_symbol")
-    # Spark underestimates the exploded pairs. Left joins keep it from broadcasting them.
-    return (
-        lookup(pairs, collections, "item")
-        .join(wallets, "user", "left")
-        .withColumn("score", F.round(affinity + F.col("bonus"), 6))
-        .withColumn("place", F.row_number().over(best_first))
-        .select("user", *SUGGESTIONS.columns)
-    )
+def _score(of: str = "") -> str:
+    affinity = " + ".join(f"likes[{n}] * {of}suits[{n}]" for n in range(_FACTORISATION["rank"]))
+    return f"{affinity} + {of}bonus"
 
 
-def _best_unseen(
-    depths: DataFrame, popular: DataFrame, rankings: DataFrame, collections: DataFrame
-) -> DataFrame:
-    """A ``bound`` on each wallet's scores below its depths: that of being next in every ranking."""
-    next_lines = depths.withColumn("line", F.col("depth") + 1)
-    next_items = popular.withColumn("item", F.col("depth") + 1)
-    by_taste = lookup(next_lines, rankings, ["taste", "line"])
-    by_popularity = lookup(next_items, collections, "item")
-    return (
-        by_taste.selectExpr("user", "double(liking) * weight AS part")
-        .union(by_popularity.select("user", "bonus"))
-        .groupBy("user")
-        .agg((F.sum("part") + _ROUNDING_MARGIN * (1 + F.sum("part"))).alias("bound"))
-    )
+def _best(scores: DataFrame, purchases: DataFrame, places: int) -> DataFrame:
+    """Each wallet's best new collections with their ``place``; of equals, the more popular first."""
+    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    new = scores.join(purchases, ["user", "item"], "left_anti")
+    return new.withColumn("place", place).where(F.col("place") <= places)

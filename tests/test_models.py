@@ -9,7 +9,7 @@ from mintlake.definitions import definition
 from mintlake.models.floor_price import floor_price_model
 from mintlake.models.forecast import sales_forecast
 from mintlake.models.issues import issue_model
-from mintlake.models.recommendations import recommend_collections
+from mintlake.models.recommendations import InvertedFile, recommend_collections
 from mintlake.models.segments import collection_segments
 from mintlake.settings import TRAINING_CUTOFF
 from tests.support import (
@@ -162,17 +162,24 @@ def test_every_wallet_gets_all_its_places_filled_with_new_collections(spark, dat
         assert len(suggested.get(buyer, ())) == min(10, len(symbols - bought))
 
 
-def test_a_narrow_search_suggests_the_same_as_scoring_every_collection(spark):
-    owned, _ = purchases(sample_dir("sf0.01"))
-    n_collections = len(set().union(*owned.values()))
-
-    narrow = recommend_collections(spark, sample_dir("sf0.01"), breadth=1)
-    whole = recommend_collections(spark, sample_dir("sf0.01"), breadth=n_collections)
+def test_exact_search_suggests_the_same_as_scoring_every_collection(spark):
+    narrow = recommend_collections(spark, sample_dir("sf0.01"), probes=1, search="exact")
+    whole = recommend_collections(spark, sample_dir("sf0.01"), probes=10**6)
 
     assert_same_rows(narrow, whole)
 
 
-def test_suggestions_hit_more_often_than_the_most_popular(spark):
+def test_wallet_scores_a_small_part_of_a_large_catalogue(spark):
+    def tastes(name):
+        return f"transform(sequence(1, 32), n -> float(pmod(hash(id, n), 100))) AS {name}"
+
+    index = InvertedFile(spark.range(10_000).selectExpr("id AS item", tastes("suits"), "0d AS bonus"))
+    wallets = spark.range(20).selectExpr("id AS user", tastes("likes"), "3 AS owned")
+
+    assert 20 * 400 < index.scores(wallets, index.most_promising(10, 10)).count() <= 20 * 510
+
+
+def test_suggestions_are_nearly_exact_and_hit_more_often_than_the_most_popular(spark):
     owned, bought_later = purchases(sample_dir("sf0.1"))
     buyers = Counter(symbol for bought in owned.values() for symbol in bought)
     popular = sorted(buyers, key=lambda symbol: (-buyers[symbol], symbol))
@@ -185,7 +192,9 @@ def test_suggestions_hit_more_often_than_the_most_popular(spark):
         return sum(bool(symbols & bought_later[buyer]) for buyer, symbols in suggested.items())
 
     learned = suggestions(recommend_collections(spark, sample_dir("sf0.1")))
+    exact = suggestions(recommend_collections(spark, sample_dir("sf0.1"), search="exact"))
     assert hits(learned) > hits(by_popularity)
+    assert sum(len(learned[buyer] & exact[buyer]) for buyer in exact) > 0.9 * 10 * len(exact)
 
 
 @pytest.mark.parametrize(
