@@ -1,343 +1,242 @@
-"""The main text of web pages: what remains once the template of their host is taken away."""
+"""The main text of web pages: what remains once the template of their host is taken away.
+
+A page is a stream of tokens, each a sentence or a shorter stretch between separators or tags. A run
+is a substring that is long, but would not be without its first or without its last token. Every long
+repeat is covered by repeated runs, so counting the pages of each run finds them all.
+"""
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest
 
-from mintlake.llm.arrays import flat_values, offsets_of, positions_in, rolling_hashes, runs_of
-from mintlake.llm.corpus import or_empty
-from mintlake.llm.markup import Page, read_page
+from mintlake.llm.arrays import offsets_of, positions_in, runs_of
+from mintlake.llm.corpus import or_empty, per_text
+from mintlake.llm.markup import COMMON, EVERYWHERE, SHARED, UNIQUE, Page, read_page
 from mintlake.llm.suffixes import sort_suffixes, with_separators
-from mintlake.operators.joins import keep_keys, lookup, narrow_to_likely
+from mintlake.operators.joins import lookup
 from mintlake.scratch import materialize
 
-# The token that opens every block. It is no valid UTF-8, so no word equals it.
-_BLOCK_START = b"\xff"
-# Stands for the empty run, which every page has: its count is the number of distinct pages.
-_EVERY_PAGE = 0
-# Likewise, its count is the number of distinct pages that declare no article.
-_UNDECLARED_PAGE = 1
-_COUNTS = pa.schema({"host": pa.string(), "run": pa.int64(), "n_pages": pa.int64()})
-_STREAMS = pa.schema(
-    {
-        "host": pa.string(),
-        "shard": pa.int64(),
-        "n_shards": pa.int64(),
-        "content": pa.binary(),
-        "n_declared": pa.int64(),
-        "stream": pa.binary(),
-    }
-)
+_TOKEN_BORDER = re.compile(r" (?<=[.!?;:|·•。！？] )")
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_COUNTS = pa.schema({"shard": pa.int64(), "run": pa.int64(), "n_pages": pa.int64()})
 
 
 @dataclass(frozen=True)
-class Recurrence:
-    """On how many of a host's distinct pages a run must be found: both limits must be reached."""
+class Templates:
+    """What counts as a host's template, and how much of a host one task may hold.
 
-    pages: int
-    percent: int
+    A repeat is long from ``run_words`` words on, each border between two tokens counting as one. A
+    block is on as many pages as the long repeats that cover most of its words. It is boilerplate on
+    ``min_pages`` pages. Articles quote each other, so inside a declared one it takes
+    ``article_pages`` pages and ``article_percent`` of the host.
 
-    def holds(self, n_pages: Column, of_pages: Column) -> Column:
-        return (n_pages >= self.pages) & (100 * n_pages >= self.percent * of_pages)
+    Pages that share their main text count as one. A page's own text is the rarest ``own_words`` of
+    it, or ``own_percent`` if no other page has those. The two shard sizes change no result.
+    """
 
+    run_words: int = 6
+    min_pages: int = 3
+    article_pages: int = 8
+    article_percent: int = 80
+    own_words: int = 20
+    own_percent: int = 20
+    shard_pages: int = 1024
+    shard_bytes: int = 8 << 20
 
-@dataclass(frozen=True)
-class Templates:
-    """What counts as a host's template, and how much of a host one task may hold.
 
-    A run of ``run_tokens`` tokens belongs to the template if it recurs as ``undeclared`` asks. To
-    be removed from a declared article it must also recur as ``declared`` asks, because articles
-    quote and reprint each other. Where no article is declared, a run on ``enough_pages`` distinct
-    pages goes whatever their share, because a large host has other furniture in each section. The
-    two shard sizes do not change any result.
-    """
+class _Streams(NamedTuple):
+    """The tokens of some pages, one page after the other, and where each block and page begins."""
 
-    run_tokens: int = 6
-    undeclared: Recurrence = Recurrence(pages=2, percent=20)
-    declared: Recurrence = Recurrence(pages=8, percent=80)
-    shard_pages: int = 256
-    shard_bytes: int = 16 << 20
-    enough_pages: int = 8
+    tokens: np.ndarray
+    words: np.ndarray
+    blocks: np.ndarray
+    pages: np.ndarray
 
 
 def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every page; other columns are left out.
 
-    A block goes if its words are mostly covered by runs that recur in its host's pages. Comments
-    and changing adverts repeat nowhere, so a block also goes if the markup declares it as
-    furniture. The others are kept whole and joined by line feeds.
+    Each page is parsed once and dealt into a shard of its host. A suffix array over a shard's token
+    streams gives the distinct pages of every run, and those counts are summed over the host's shards.
+    The blocks that repeats cover then go, as do those that the markup rules out (see ``markup``).
+    The others are kept whole and joined by line feeds. All hosts take this one path.
 
     Null HTML gives an empty text. A page whose URL is null or has no host is cleaned by its markup
-    alone. Pages that differ in their furniture at most, such as repeated rows, count once.
-    """
-    hosted = pages.select("page_id", "url", _host().alias("host"), or_empty("html").alias("html"))
-
-    def clean(htmls: pa.Array, undeclared: pa.Array, declared: pa.Array) -> pa.Array:
-        texts = map(partial(_main_text, width=templates.run_tokens), htmls, undeclared, declared)
-        return pa.array(texts, pa.string(), size=len(htmls))
-
-    text = F.arrow_udf(clean, "string")("html", "undeclared", "declared")
-    known = materialize(learn_templates(pages, templates))
-    ready = lookup(hosted, known, "host")
-    if not (large := known.where("needs_full_count")).isEmpty():
-        common = materialize(_common_runs(keep_keys(hosted, large, "host"), templates))
-        runs = F.sort_array(F.flatten(F.array_compact(F.array("undeclared", "common"))))
-        ready = lookup(ready.withColumn("page", F.xxhash64("html")), common, ["host", "page"])
-        ready = ready.withColumn("undeclared", runs)
-    return ready.select("page_id", "url", text.alias("text"))
-
-
-def learn_templates(pages: DataFrame, templates: Templates = Templates()) -> DataFrame:
-    """For each ``host`` with a template, the hashes of its ``undeclared`` and ``declared`` runs.
-
-    A host's distinct pages are dealt into shards of bounded size. In each, a suffix array over the
-    concatenated token streams finds the runs that reach half the required share of pages. A run of
-    the template must collect half its share from these reports, which leaves a list of candidates
-    that does not grow with the host. They are then counted exactly over all shards.
-
-    A stream holds all text of its page, so furniture that some pages declare is also recognised on
-    those that do not. The runs of a declared article only equal those of other declared articles;
-    a title is thus not lost to the sidebars that list it.
-
-    A host is also listed if it ``needs_full_count``: some of its pages declare no article, and
-    ``enough_pages`` is less than the required share. Runs below that share are too many for a list.
+    alone. Pages with equal HTML, such as repeated rows, count once and get the same text. An empty
+    table gives no rows.
     """
-    hosted = pages.select(_host().alias("host"), "html").where("host != '' AND html IS NOT NULL")
-    hosts, shards = _deal_into_shards(hosted, templates)
-
-    def total(counts: DataFrame) -> DataFrame:
-        # Joins would add this filter to only some uses, which then could not share their shuffle.
-        counts = counts.where("host IS NOT NULL")
-        return counts.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
-
-    counts_schema = from_arrow_schema(_COUNTS)
-    reported = total(shards.applyInArrow(lambda shard: _find_runs(shard, templates), counts_schema))
-    sizes = reported.groupBy("host").agg(F.max("n_pages").alias("of_pages"))
-    candidates = (
-        lookup(reported, sizes, "host")
-        .where(200 * F.col("n_pages") >= templates.undeclared.percent * F.col("of_pages"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
-        .join(hosts, "host")
-        .select("host", F.expr("explode(sequence(0, n_shards - 1)) AS shard"), "runs")
-    )
-    counted = total(
-        shards.cogroup(candidates.groupBy("host", "shard")).applyInArrow(
-            lambda shard, asked: _count_runs(shard, asked, templates.run_tokens), counts_schema
-        )
+    shards = _deal_into_shards(pages, templates).groupBy("shard")
+    found = shards.applyInArrow(lambda shard: _count_runs(shard, templates), from_arrow_schema(_COUNTS))
+    # A run has at most one row per shard, and only the repeated ones are sent back to their shards.
+    total = F.sum("n_pages").over(Window.partitionBy("run"))
+    repeated = found.withColumn("n_pages", total).where("n_pages > 1")
+    result = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
+    return shards.cogroup(repeated.groupBy("shard")).applyInArrow(
+        lambda shard, counts: _clean(shard, counts, templates), result
     )
 
-    def recurring(runs: Column, recurrence: Recurrence) -> Column:
-        return F.filter(runs, lambda run: recurrence.holds(run.n_pages, F.col("of_pages")))
-
-    is_run = ~F.col("run").isin(_EVERY_PAGE, _UNDECLARED_PAGE)
-    counted_run = F.when(is_run, F.struct("run", "n_pages"))
-    is_large = templates.undeclared.percent * F.col("of_pages") > 100 * templates.enough_pages
-    undeclared = recurring(F.col("runs"), templates.undeclared)
-    return (
-        counted.groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list(counted_run)).alias("runs"),
-            F.max("n_pages").alias("of_pages"),
-            F.bool_or(F.col("run") == _UNDECLARED_PAGE).alias("has_undeclared"),
-        )
-        .select(
-            "host",
-            undeclared.run.alias("undeclared"),
-            recurring(undeclared, templates.declared).run.alias("declared"),
-            (F.col("has_undeclared") & is_large).alias("needs_full_count"),
-        )
-        .where((F.size("undeclared") > 0) | F.col("needs_full_count"))
-    )
 
+def _deal_into_shards(pages: DataFrame, templates: Templates) -> DataFrame:
+    """Each parsed ``page`` with its ``shard``. Of equal pages, those in one shard are ``counted``.
 
-def _deal_into_shards(hosted: DataFrame, templates: Templates) -> tuple[DataFrame, GroupedData]:
-    """Each host's ``n_shards``, and the streams of its pages grouped by shard."""
-    n_shards = F.greatest(
-        F.ceil(F.count("*") / templates.shard_pages),
-        F.ceil(F.sum(F.octet_length("html")) / templates.shard_bytes),
-    )
-    hosts = materialize(
-        hosted.groupBy("host")
-        .agg(n_shards.alias("n_shards"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") >= templates.undeclared.pages)
-        .drop("n_rows")
-    )
-    return hosts, (
-        hosted.join(hosts, "host")
-        .mapInArrow(_deal_streams, from_arrow_schema(_STREAMS))
-        .groupBy("host", "shard")
-    )
-
-
-def _common_runs(hosted: DataFrame, templates: Templates) -> DataFrame:
-    """For each ``host`` and hashed undeclared ``page``, its runs that ``enough_pages`` pages have.
-
-    Every run is counted over all shards and joined back singly, so no list is longer than a page.
+    Equal pages meet in the shard that their ``content`` picks, unless they would overfill it.
     """
-    hosted, width = hosted.select("host", "html"), templates.run_tokens
-
-    def list_runs(htmls: pa.Array) -> pa.Array:
-        return pa.array([_removable_runs(html, width) for html in htmls], pa.list_(pa.int64()))
-
-    _, shards = _deal_into_shards(hosted, templates)
-    common = materialize(
-        shards.applyInArrow(lambda shard: _count_all_runs(shard, width), from_arrow_schema(_COUNTS))
-        .groupBy("host", "run")
-        .agg(F.sum("n_pages").alias("n_pages"))
-        .where(F.col("n_pages") >= templates.enough_pages)
+    hosted = pages.select(
+        "page_id",
+        "url",
+        or_empty("html").alias("html"),
+        _host().alias("host"),
+        F.xxhash64(or_empty("html")).alias("content"),
+        F.xxhash64("page_id", "url").alias("draw"),
+    )
+    size = F.greatest(F.octet_length("html"), F.lit(templates.shard_bytes // templates.shard_pages))
+    contents = materialize(
+        hosted.groupBy("host", "content").agg(F.sum(size).alias("size"), F.min("draw").alias("first"))
     )
-    run = F.explode(F.arrow_udf(list_runs, "array<bigint>")("html"))
-    runs = hosted.select("host", F.xxhash64("html").alias("page"), "html").withColumn("run", run)
-    return (
-        lookup(narrow_to_likely(runs, common, "run"), common, ["host", "run"], "left_semi")
-        .groupBy("host", "page")
-        .agg(F.collect_set("run").alias("common"))
+    shards = F.ceil(F.col("size") / templates.shard_bytes)
+    hosts = contents.groupBy("host").agg(F.sum("size").alias("size"))
+    large = materialize(hosts.select("host", shards.alias("n_shards")).where("n_shards > 1"))
+    crowded = materialize(contents.withColumn("n_parts", shards).where("n_parts > 1").drop("size"))
+
+    part = "struct(content, pmod(draw, n_parts) AS part)"
+    shard = f"IF(n_parts IS NULL, xxhash64(host, pmod(content, n_shards)), xxhash64(host, {part}))"
+    return lookup(lookup(hosted, large, "host"), crowded, ["host", "content"]).select(
+        F.expr(shard).alias("shard"),
+        "page_id",
+        "url",
+        "host",
+        "content",
+        F.expr("pmod(draw, n_parts) <=> pmod(first, n_parts) AND host != 0 AS counted"),
+        per_text(_pack, pa.binary())("html").alias("page"),
     )
 
 
 def _host() -> Column:
+    """A hash of the URL's lower-cased host, and zero if it has none."""
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]+)", 1)
-    return F.translate(host, ascii_uppercase, ascii_lowercase)
-
-
-def _stream(blocks: list[str]) -> bytes:
-    return b" ".join(b"%b %b" % (_BLOCK_START, block.encode()) for block in blocks)
-
-
-def _declared_tokens(page: Page) -> int:
-    return sum(block.count(" ") + 2 for block in page.blocks) if page.is_declared else 0
-
-
-def _token_hashes(stream: bytes, n_declared: int) -> np.ndarray:
-    """The first ``n_declared`` tokens are a declared article, and are hashed unlike all others."""
-    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, stream.split())), np.uint64)
-    return np.concatenate([hashes[:n_declared].byteswap(), hashes[n_declared:]])
-
-
-def _deal_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send a page to the shard that its content picks, so that copies meet, but once per batch."""
-    for batch in batches:
-        dealt = {}
-        hosts, shard_counts = batch["host"].to_pylist(), batch["n_shards"].to_pylist()
-        for host, n_shards, html in zip(hosts, shard_counts, batch["html"]):
-            page = read_page(html.as_py())
-            if main := _stream(page.blocks):
-                content = xxh3_64_digest(main)
-                key = host, int.from_bytes(content) % n_shards, n_shards, content
-                stream = zlib.compress(b"%b %b" % (main, _stream(page.furniture)), 1)
-                copy = _declared_tokens(page), stream
-                dealt[key] = min(copy, dealt.get(key, copy))
-        if dealt:
-            rows = (key + copy for key, copy in dealt.items())
-            yield pa.record_batch(list(zip(*rows)), _STREAMS)
-
-
-def _distinct_pages(shard: pa.Table) -> list[tuple[int, bytes]]:
-    """The ``n_declared`` and ``stream`` of a shard's distinct pages.
-
-    The least of the copies of a page stands for them, in whatever batches and order they came.
-    """
-    copies = zip(*(shard[name].to_pylist() for name in ("content", "n_declared", "stream")))
-    return list({copy[0]: copy[1:] for copy in sorted(copies, reverse=True)}.values())
-
-
-def _concatenate(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The token hashes of a shard's distinct pages, and how many each page has."""
-    tokens = [_token_hashes(zlib.decompress(stream), n) for n, stream in _distinct_pages(shard)]
-    return np.concatenate(tokens), np.array([len(page) for page in tokens])
-
-
-def _find_runs(shard: pa.Table, templates: Templates) -> pa.Table:
-    tokens, lengths = _concatenate(shard)
-    n_pages, width = len(lengths), templates.run_tokens
-    text = with_separators(np.unique(tokens, return_inverse=True)[1], offsets_of(lengths))
-    order, intervals = sort_suffixes(text, width)
-
-    # Suffixes that begin with the same run form one interval of the array. Count its pages.
-    pages = np.repeat(np.arange(n_pages), lengths + 1)
-    is_whole_run = np.arange(len(text)) + width < offsets_of(lengths + 1)[pages + 1]
-    intervals, counts = _count_pages(intervals[is_whole_run], pages[is_whole_run])
-    is_reported = 200 * counts >= templates.undeclared.percent * n_pages
-    if shard["n_shards"][0].as_py() == 1:
-        is_reported &= counts >= templates.undeclared.pages
-    starts = order[intervals[is_reported]]
-    runs = rolling_hashes(tokens, width).view(np.int64)[starts - pages[starts]]
-    return _counts_table(shard, runs, counts[is_reported], n_pages)
-
-
-def _count_runs(shard: pa.Table, asked: pa.Table, width: int) -> pa.Table:
-    if not len(shard):
-        return _COUNTS.empty_table()
-    tokens, lengths = _concatenate(shard)
-    n_runs, candidates = np.maximum(lengths - width + 1, 0), flat_values(asked["runs"])
-    starts = positions_in(offsets_of(lengths)[:-1], n_runs)
-    places, is_asked = _find_in(candidates, rolling_hashes(tokens, width)[starts])
-    pages = np.repeat(np.arange(len(lengths)), n_runs)
-    places, counts = _count_pages(places[is_asked], pages[is_asked])
-    runs = candidates[places]
-    if n_undeclared := sum(n_declared == 0 for n_declared, _ in _distinct_pages(shard)):
-        runs, counts = np.append(runs, _UNDECLARED_PAGE), np.append(counts, n_undeclared)
-    return _counts_table(shard, runs, counts, len(lengths))
-
-
-def _count_all_runs(shard: pa.Table, width: int) -> pa.Table:
-    """The number of distinct pages with each run that lies outside a declared article."""
-    pages = _distinct_pages(shard)
-    found = [_undeclared_runs(zlib.decompress(stream), n, width) for n, stream in pages]
-    return _counts_table(shard, *np.unique(np.concatenate(found), return_counts=True), len(pages))
-
-
-def _removable_runs(html: pa.Scalar, width: int) -> np.ndarray | None:
-    page = read_page(html.as_py())
-    return None if page.is_declared else _undeclared_runs(_stream(page.blocks), 0, width)
-
-
-def _undeclared_runs(stream: bytes, n_declared: int, width: int) -> np.ndarray:
-    tokens = _token_hashes(stream, n_declared)[n_declared:]
-    return np.unique(rolling_hashes(tokens, width).view(np.int64))
-
-
-def _count_pages(groups: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct groups, and the number of distinct pages in each."""
-    pairs = np.sort(groups << 32 | pages)
-    groups = pairs[runs_of(pairs)[0]] >> 32
-    firsts, counts = runs_of(groups)
-    return groups[firsts], counts
-
-
-def _counts_table(shard: pa.Table, runs: np.ndarray, counts: np.ndarray, n_pages: int) -> pa.Table:
-    hosts = pa.repeat(shard["host"][0], len(runs) + 1)
-    return pa.table([hosts, np.append(runs, _EVERY_PAGE), np.append(counts, n_pages)], _COUNTS)
-
-
-def _find_in(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each hash would be among the sorted, signed ``known`` ones, and whether it is."""
-    places = np.searchsorted(known, hashes.view(np.int64))
-    return places, known.take(places, mode="clip") == hashes.view(np.int64)
-
-
-def _main_text(html: pa.Scalar, undeclared: pa.Scalar, declared: pa.Scalar, width: int) -> str:
-    page = read_page(html.as_py())
-    blocks, template = page.blocks, (declared if page.is_declared else undeclared).values
-    if not template or not blocks:
-        return "\n".join(blocks)
-    tokens = _token_hashes(_stream(blocks), _declared_tokens(page))
-    starts = np.flatnonzero(_find_in(template.to_numpy(), rolling_hashes(tokens, width))[1])
-    is_covered = np.zeros(len(tokens), np.int32)
-    is_covered[positions_in(starts, np.full_like(starts, width))] = 1
-    n_words = np.array([block.count(" ") + 1 for block in blocks])
-    block_starts = offsets_of(n_words + 1)[:-1]
-    n_covered = np.add.reduceat(is_covered, block_starts) - is_covered[block_starts]
-    return "\n".join(block for block, stays in zip(blocks, 2 * n_covered <= n_words) if stays)
+    hashed = F.xxhash64(F.translate(host, ascii_uppercase, ascii_lowercase))
+    return F.when(host != "", hashed).otherwise(0)
+
+
+def _pack(html: str) -> bytes:
+    return zlib.compress(json.dumps(read_page(html), ensure_ascii=False).encode(), 1)
+
+
+def _unpack(shard: pa.Table) -> tuple[list[Page], np.ndarray]:
+    """The distinct pages of a shard, and which of them each row is."""
+    _, firsts, which = np.unique(shard["content"].to_numpy(), return_index=True, return_inverse=True)
+    packed = shard["page"].take(firsts).to_pylist()
+    return [Page(*json.loads(zlib.decompress(page))) for page in packed], which
+
+
+def _concatenate(pages: list[Page], host: int) -> _Streams:
+    """Text in a declared article only equals such text, so a title is not lost to lists of titles."""
+    tokens, words, block_sizes = [], [], []
+    for page in pages:
+        for text, is_declared in zip(page.texts, page.declared()):
+            stretches, seed = _TOKEN_BORDER.split(text), (host + is_declared) % 2**64
+            tokens += [xxh3_64_digest(stretch, seed) for stretch in stretches]
+            words += [stretch.count(" ") + 1 for stretch in stretches]
+            block_sizes.append(len(stretches))
+    blocks = offsets_of(block_sizes)
+    firsts = blocks[offsets_of([len(page.texts) for page in pages])]
+    return _Streams(np.frombuffer(b"".join(tokens), np.uint64), np.array(words, int), blocks, firsts)
+
+
+def _runs(streams: _Streams, run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first token, the number of tokens and the hash of every run."""
+    before, borders = offsets_of(streams.words + 1), np.arange(len(streams.tokens) + 1)
+    starts = np.append(borders, np.searchsorted(before, before - run_words) - 1)
+    ends = np.append(np.searchsorted(before, before + run_words, "right"), borders)
+    page_ends = streams.pages.take(np.searchsorted(streams.pages, starts, "right"), mode="clip")
+    spans = (starts * len(borders) + ends - starts)[(starts >= 0) & (ends <= page_ends)]
+    starts, lengths = np.divmod(np.unique(spans), len(borders))
+    hashes = np.zeros(len(starts), np.uint64)
+    for shift in range(lengths.max(initial=0)):
+        longer = lengths > shift
+        hashes[longer] = hashes[longer] * _MIXER + streams.tokens[starts[longer] + shift]
+    return starts, lengths, hashes.view(np.int64)
+
+
+def _count_runs(shard: pa.Table, templates: Templates) -> pa.Table:
+    """Each run of a shard with its number of counted pages. The host's hash stands for any page."""
+    (pages, which), host = _unpack(shard), shard["host"][0].as_py()
+    is_counted = np.bincount(which, shard["counted"].to_numpy()) > 0
+    streams = _concatenate(pages, host)
+    starts, lengths, hashes = _runs(streams, templates.run_words)
+    page_of = np.searchsorted(streams.pages, starts, "right") - 1
+    text = with_separators(np.unique(streams.tokens, return_inverse=True)[1], streams.pages)
+    suffixes, ranks = sort_suffixes(text)
+
+    # Equal runs of some length begin the suffixes of one interval, whose common prefix is that long.
+    runs, counts, opens = [[host]], [[is_counted.sum()]], np.zeros(len(text), bool)
+    for length in range(1, lengths.max(initial=0) + 1):
+        opens[1:] |= np.diff(text.take(suffixes + length - 1, mode="clip")) != 0
+        chosen = np.flatnonzero(lengths == length)
+        intervals = np.cumsum(opens)[ranks[starts[chosen] + page_of[chosen]]]
+        visits = np.unique(intervals * len(pages) + page_of[chosen], return_index=True)[1]
+        firsts, _ = runs_of(intervals[visits])
+        runs.append(hashes[chosen[visits[firsts]]])
+        counts.append(np.add.reduceat(is_counted[page_of[chosen[visits]]], firsts, dtype=np.int64))
+    runs, counts = np.concatenate(runs), np.concatenate(counts)
+    return pa.table([pa.repeat(shard["shard"][0], len(runs)), runs, counts], _COUNTS)
+
+
+def _clean(shard: pa.Table, counts: pa.Table, templates: Templates) -> pa.Table:
+    (pages, which), host = _unpack(shard), shard["host"][0].as_py()
+    n_pages = dict(zip(counts["run"].to_pylist(), counts["n_pages"].to_pylist()))
+    spreads = _spreads(_concatenate(pages, host), n_pages, templates.run_words)
+    by_page = np.split(spreads, offsets_of([len(page.texts) for page in pages])[1:-1])
+    texts = [
+        "\n".join(page.main_blocks(_grades(page, spread, n_pages.get(host, 1), templates)))
+        for page, spread in zip(pages, by_page)
+    ]
+    return shard.select(["page_id", "url"]).append_column("text", pa.array(texts).take(which))
+
+
+def _spreads(streams: _Streams, n_pages: dict[int, int], run_words: int) -> np.ndarray:
+    """For each block, the greatest number of pages whose runs cover more than half of its words."""
+    starts, lengths, hashes = _runs(streams, run_words)
+    of_run = np.array([n_pages.get(run, 1) for run in hashes.tolist()], int)
+    of_token = np.ones(len(streams.tokens), int)
+    np.maximum.at(of_token, positions_in(starts, lengths), np.repeat(of_run, lengths))
+    sizes = np.diff(streams.blocks)
+    commonest_first = np.lexsort((-of_token, np.repeat(np.arange(len(sizes)), sizes)))
+    before = offsets_of(streams.words[commonest_first])
+    halves = (before[streams.blocks[:-1]] + before[streams.blocks[1:]]) // 2
+    return of_token[commonest_first[np.searchsorted(before, halves, "right") - 1]]
+
+
+def _grades(page: Page, spreads: np.ndarray, of_host: int, templates: Templates) -> Iterator[int]:
+    """How widely each block is repeated, once the pages that share this one's text count as one."""
+    own = _own_spread(page, spreads.tolist(), templates)
+    for spread in spreads.tolist():
+        n_pages = spread - own + 1
+        if n_pages >= templates.article_pages and 100 * spread >= templates.article_percent * of_host:
+            yield EVERYWHERE
+        else:
+            yield COMMON if n_pages >= templates.min_pages else SHARED if n_pages > 1 else UNIQUE
+
+
+def _own_spread(page: Page, spreads: list[int], templates: Templates) -> int:
+    """On how many pages the page's own text is: more than one if it is a reprint."""
+    words, so_far = page.plain_words(), 0
+    enough_if_unique = templates.own_percent * sum(words) / 100
+    for spread, n_words in sorted(zip(spreads, words)):
+        so_far += n_words
+        if so_far >= templates.own_words or spread == 1 and so_far >= enough_if_unique:
+            return spread
+    return 1

@@ -1,9 +1,14 @@
-"""Cutting a page into blocks of text, and what its own markup says about them."""
+"""Cutting a page into blocks of text, and choosing its main text by markup and by repetition.
+
+Tags such as ``nav`` say what an element is. Words in a class or id are only hints: they never remove
+the main text with an element around it, and inside it they mostly need further evidence.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -19,15 +24,23 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING = frozenset("dd dt li option td th tr".split())
 
-# Elements, and words in a class, id or role, that declare something not to be the article.
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header menu nav noscript select svg template".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Elements and roles that are never part of the main text.
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav noscript select svg template".split())
+_FURNITURE_ROLES = frozenset("banner complementary contentinfo dialog navigation search".split())
+# Words in a class or id: for what others have written, for the rest of a site, and for mere layout.
+_FOREIGN_WORDS = frozenset("ad ads advert adverts advertisement comment comments sponsored".split())
+_FURNITURE_WORDS = _FOREIGN_WORDS.union(
+    """
+    banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav navbar navigation
+    newsletter notice popup promo related share sidebar sponsor
+    """.split()
 )
-_FURNITURE_WORDS = frozenset(
+_LAYOUT_WORDS = frozenset(
     """
-    ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup
-    promo related share sidebar sponsor sponsored
+    area bar block bottom box container inner item left links list outer panel reader right section
+    site slot top user widget wrap wrapper
     """.split()
 )
 # Class names such as ``has-sidebar`` describe what is next to an element.
@@ -43,63 +56,163 @@ _MARKUP = re.compile(
 )
 _WORD = re.compile(r"\w")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# The standing of a block that cannot be main text, wherever it is.
-_FURNITURE = -1
+
+# How widely a block is repeated on its host: nowhere, on another page, on several, on nearly all.
+UNIQUE, SHARED, COMMON, EVERYWHERE = range(4)
+
+# What an element may be. The names of the last three say so outright, or among other words.
+_PAGE, _MAIN, _ARTICLE, _FURNITURE, _HEADER, _FORM, _FOREIGN, _NAMED, _HINTED = range(9)
+# What a block may be: mostly links, nothing but links, or the page's title.
+_TEXT, _LINKED, _LINKS, _TITLE = range(4)
+# A form with fewer words is taken for a real one even if the page has no other text.
+_WRAPPED_WORDS = 20
 
 
 class Page(NamedTuple):
-    """The blocks that may be main text, whether they are a declared article, and all others."""
+    """A page's blocks, and the regions that its telling elements divide it into.
+
+    The first three lists have an entry per block, and the last two one per region. Region 0 is the
+    whole page, and a region comes after its parent.
+    """
+
+    texts: list[str]
+    looks: list[int]
+    regions: list[int]
+    parents: list[int]
+    kinds: list[int]
+
+    @property
+    def blocks(self) -> list[str]:
+        """The main text as far as the markup alone can tell."""
+        return self.main_blocks([UNIQUE] * len(self.texts))
+
+    def declared(self) -> list[bool]:
+        """Whether each block lies in an article or a main part."""
+        containers = self._containers()
+        return [containers[region] > 0 for region in self.regions]
+
+    def plain_words(self) -> list[int]:
+        """The number of words of each block, or zero if the markup speaks clearly against it."""
+        containers, is_named = self._containers(), [False]
+        for parent, kind in zip(self.parents[1:], self.kinds[1:]):
+            is_named.append(kind > _ARTICLE and (is_named[parent] or kind in (_FOREIGN, _NAMED)))
+        return [
+            0 if containers[region] < 0 or is_named[region] or look == _LINKS else text.count(" ") + 1
+            for text, look, region in zip(self.texts, self.looks, self.regions)
+        ]
 
-    blocks: list[str]
-    is_declared: bool
-    furniture: list[str]
+    def main_blocks(self, grades: Iterable[int]) -> list[str]:
+        """The main text, given how widely each block is repeated.
 
+        It lies in the article or main part with the most unique text, or else in the whole page. Of a
+        declared one, only forms, comments, adverts and what is :data:`EVERYWHERE` go, and blocks with a
+        suspect name that are also repeated or mostly links. Of a whole page, lists of links, what is
+        :data:`COMMON` and all with a suspect name go, unless that element wraps most of the text.
+        """
+        grades, containers = list(grades), self._containers()
+        weights = [n / 10 if grade >= COMMON else n for n, grade in zip(self.plain_words(), grades)]
+        below = [0.0] * len(self.kinds)
+        for region, weight in zip(self.regions, weights):
+            below[region] += weight
+        for region in range(len(below) - 1, 0, -1):
+            below[self.parents[region]] += below[region] * (containers[region] != region)
+        main = self._main_container(containers, below)
 
-class _Element(NamedTuple):
-    name: str
-    is_furniture: bool
-    # 2 inside an ``article``, 1 elsewhere inside ``main``, and 0 outside both.
-    standing: int
+        suspicions = {main: frozenset()}
+        for region in range(main + 1, len(below)):
+            if containers[region] == main:
+                kind = self.kinds[region]
+                may_wrap = kind == _HINTED or kind == _FORM and below[region] >= _WRAPPED_WORDS
+                own = () if may_wrap and 2 * below[region] > below[main] else [kind]
+                suspicions[region] = suspicions[self.parents[region]].union(own)
+
+        def goes(look: int, grade: int, suspected: frozenset[int]) -> bool:
+            if main == 0:
+                return bool(suspected) or look == _LINKS or grade >= COMMON
+            is_confirmed = bool(suspected) and (grade >= SHARED or look in (_LINKED, _LINKS))
+            return is_confirmed or grade == EVERYWHERE or not suspected.isdisjoint((_FORM, _FOREIGN))
+
+        return [
+            text
+            for text, look, region, grade in zip(self.texts, self.looks, self.regions, grades)
+            if region in suspicions and not goes(look, grade, suspicions[region])
+        ]
+
+    def _containers(self) -> list[int]:
+        """The innermost article, main part or page around each region, or -1 inside furniture."""
+        containers = [0]
+        for region, (parent, kind) in enumerate(zip(self.parents[1:], self.kinds[1:]), 1):
+            outer = containers[parent]
+            if kind == _MAIN and (outer < 0 or self.kinds[outer] != _ARTICLE):
+                containers.append(region)
+            elif outer < 0 or kind == _FURNITURE or kind == _HEADER and outer == 0:
+                containers.append(-1)
+            else:
+                containers.append(region if kind == _ARTICLE else outer)
+        return containers
+
+    def _main_container(self, containers: list[int], weights: list[float]) -> int:
+        """Teasers and comments are articles too. A title, a place before them and a name all count."""
+        titled = {containers[r] for r, look in zip(self.regions, self.looks) if look == _TITLE}
+        with_text = {containers[region] for region in self.regions} - {-1, 0}
+        commented = {region for region in with_text if self.kinds[region] == _ARTICLE}
+        candidates = sorted(r for r in with_text if containers[self.parents[r]] not in commented)
+        articles = [region for region in candidates if self.kinds[region] == _ARTICLE]
+        around = {containers[self.parents[region]] for region in articles}
+        is_foreign = [False]
+        for parent, kind in zip(self.parents[1:], self.kinds[1:]):
+            is_foreign.append(is_foreign[parent] or kind in (_FOREIGN, _NAMED))
+
+        def merit(region: int) -> float:
+            is_second = region in around if self.kinds[region] == _MAIN else region != articles[0]
+            return weights[region] * 4 ** (2 * (region in titled) - is_second - 2 * is_foreign[region])
+
+        best = max(candidates, key=merit, default=0)
+        return 0 if is_foreign[best] and weights[0] > merit(best) else best
 
 
 def read_page(html: str) -> Page:
     """The blocks of text in page order, decoded and with white space collapsed.
 
-    Furniture is what the markup declares as such or hides. If it declares an article, or else a
-    main part, so is everything outside that; if it declares neither, so are the blocks that only
-    hold links. Stray and missing end tags are tolerated.
+    Scripts, styles and hidden inline elements are left out. Stray and missing end tags are tolerated.
     """
-    stack, n_open = [_Element("", False, 0)], Counter()
-    blocks: list[tuple[int, str]] = []
+    page = Page([], [], [], [0], [_PAGE])
+    stack, n_open = [("", 0)], Counter()
     pieces: list[str] = []
     unlinked: list[str] = []
-    aside: list[str] = []
+    region_of_block = 0
 
     def add_text(source: str) -> None:
-        if stack[-1].is_furniture:
-            aside.append(unescape(source))
-        else:
+        nonlocal region_of_block
+        if (region := stack[-1][1]) is not None:
+            region_of_block = region
             pieces.append(unescape(source))
             if not n_open["a"]:
                 unlinked.append(pieces[-1])
 
-    def add_block(standing: int, texts: list[str]) -> None:
-        if words := "".join(texts).split():
-            blocks.append((standing, " ".join(words)))
-        texts.clear()
-
     def end_block() -> None:
-        if aside:
-            add_block(_FURNITURE, aside)
-        if pieces:
-            is_menu = len(unlinked) < len(pieces) and not any(map(_WORD.search, unlinked))
-            add_block(stack[-1].standing or (_FURNITURE if is_menu else 0), pieces)
-            unlinked.clear()
+        if words := "".join(pieces).split():
+            page.texts.append(" ".join(words))
+            page.looks.append(_look(pieces, unlinked) or (_TITLE if n_open["h1"] else _TEXT))
+            page.regions.append(region_of_block)
+        pieces.clear()
+        unlinked.clear()
+
+    def open_element(name: str, attributes: str) -> None:
+        region, kinds = stack[-1][1], _kinds_of(name, attributes)
+        if kinds and name in _INLINE:
+            region = None
+        for kind in () if region is None else kinds:
+            page.parents.append(region)
+            page.kinds.append(kind)
+            region = len(page.kinds) - 1
+        stack.append((name, region))
+        n_open[name] += 1
 
     def close(name: str) -> None:
         still_open = n_open[name] - 1
         while n_open[name] > still_open >= 0:
-            n_open[stack.pop().name] -= 1
+            n_open[stack.pop()[0]] -= 1
 
     position = 0
     for markup in _MARKUP.finditer(html):
@@ -109,40 +222,54 @@ def read_page(html: str) -> Page:
         if not markup[3]:
             continue
         is_end, name, attributes = markup[2], markup[3].lower(), markup[4]
-        if (pieces or aside) and name not in _INLINE:
+        if pieces and name not in _INLINE:
             end_block()
         if is_end:
             close(name)
         elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             if n_open["p"] and name not in _INLINE:
                 close("p")
-            if name in _SELF_ENDING and stack[-1].name == name:
+            if name in _SELF_ENDING and stack[-1][0] == name:
                 close(name)
-            stack.append(_open_element(name, attributes, stack[-1]))
-            n_open[name] += 1
+            open_element(name, attributes)
     add_text(html[position:])
     end_block()
-    best = max([0, *(standing for standing, _ in blocks)])
-    main = [text for standing, text in blocks if standing == best]
-    return Page(main, best > 0, [text for standing, text in blocks if standing < best])
+    return page
+
+
+def _look(pieces: list[str], unlinked: list[str]) -> int:
+    if len(unlinked) == len(pieces):
+        return _TEXT
+    if not any(map(_WORD.search, unlinked)):
+        return _LINKS
+    return _LINKED if 2 * sum(map(len, unlinked)) < sum(map(len, pieces)) else _TEXT
 
 
 # The pages of a host open the same elements over and over.
 @lru_cache(maxsize=256)
-def _open_element(name: str, attributes: str, parent: _Element) -> _Element:
-    if name == "main":
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        return _Element(name, False, max(1, parent.standing))
-    is_furniture = name in _FURNITURE_TAGS
-    if parent.standing == 2 and name in ("header", "article"):
-        # Inside an article, a header holds its title and another article is a comment on it.
-        is_furniture = name == "article"
-    standing = 2 * (name == "article")
-    if attributes and not parent.is_furniture and name not in ("html", "body"):
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-        labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        words = re.findall("[a-z]+", _DESCRIBES_LAYOUT.sub("", labels))
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_furniture = is_furniture or is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
-        standing = max(standing, values.get("role") == "main")
-    return _Element(name, is_furniture or parent.is_furniture, max(standing, parent.standing))
+def _kinds_of(name: str, attributes: str) -> tuple[int, ...]:
+    """The regions that an element opens, outermost first."""
+    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    if name in ("html", "body"):
+        return ()
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        return (_FURNITURE,)
+    if name in _INLINE or name in _HEADINGS:
+        return ()
+    role = values.get("role", name)
+    if "main" in (name, role):
+        return (_MAIN,)
+    if name in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+        return (_FURNITURE,)
+    labels = _DESCRIBES_LAYOUT.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    hint = min(filter(None, map(_hint_of, labels.split())), default=None)
+    return tuple(filter(None, (hint, {"article": _ARTICLE, "header": _HEADER, "form": _FORM}.get(name))))
+
+
+def _hint_of(label: str) -> int | None:
+    words = set(re.findall("[a-z]+", label)) - _LAYOUT_WORDS
+    if words.isdisjoint(_FURNITURE_WORDS):
+        return None
+    if not words <= _FURNITURE_WORDS:
+        return _HINTED
+    return _NAMED if words.isdisjoint(_FOREIGN_WORDS) else _FOREIGN

@@ -3,15 +3,16 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import combinations, count
 from random import Random
 
 import pytest
 
-from mintlake.llm.extraction import Templates, extract_main_text, learn_templates
+from mintlake.llm.extraction import Templates, extract_main_text
 from mintlake.llm.markup import read_page
 from mintlake.llm.queries import main_texts
 from tests.llm.support import frame, in_order, prose, sample_rows
-from tests.support import as_dicts, physical_plan, sample_dir, values
+from tests.support import physical_plan, sample_dir, values
 
 MENU = "".join(f"<div><span>{n}</span></div>" for n in ("Home", "News", "Shop", "Help"))
 NOTICE = "This little site is kept by volunteers and owes nothing to anyone."
@@ -22,12 +23,13 @@ def undeclared_page(*paragraphs):
     return f"{MENU}<div>{'<br>'.join(paragraphs)}</div><div>{NOTICE}</div>"
 
 
-def test_sample_articles_come_out_exactly(spark):
-    def article(html):
-        inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
-        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", inside))
-        return "\n".join(filter(None, blocks))
+def article(html):
+    inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", inside))
+    return "\n".join(filter(None, blocks))
+
 
+def test_sample_articles_come_out_exactly(spark):
     result = main_texts(spark, sample_dir("sf0.1"))
 
     assert values(result, *result.columns) == sorted(
@@ -68,7 +70,7 @@ def test_notice_of_one_section_goes_however_large_the_host(spark, shard_pages):
     rows = [(n, "//a.example", html) for n, (html, _) in enumerate(cases)]
     pages = frame(spark, [*rows, (len(rows), "//b.example", notice)], "pages")
 
-    result = extract_main_text(pages, Templates(shard_pages=shard_pages))
+    result = extract_main_text(pages, Templates(min_pages=8, shard_pages=shard_pages))
 
     expected = [*("\n".join(blocks) for _, blocks in cases), notice]
     assert values(result, "page_id", "text") == list(enumerate(expected))
@@ -109,20 +111,81 @@ def test_furniture_that_some_pages_declare_is_recognised_on_others(spark, shard_
 
 
 @pytest.mark.parametrize("shard_pages", [256, 7, 1])
-def test_template_has_exactly_the_runs_that_recur(spark, shard_pages):
+def test_removal_equals_a_search_of_all_substrings(spark, shard_pages):
     random = Random(2)
-    streams = {("<p>", *random.choices("abcd", k=random.randint(1, 30))) for _ in range(80)}
-    counts = Counter(run for s in streams for run in set(zip(s, s[1:], s[2:])))
-    rows = [(1, "//a.example", " ".join(stream)) for stream in streams] * 2
+    sentences = [prose(random, n_words) for n_words in (1, 1, 1, 1, 2, 2, 2, 3, 3, 4, 7)]
+    # Every page has enough text of its own, so none is a reprint.
+    sites = [
+        [[prose(random, 20)], *(random.choices(sentences, k=random.randint(1, 4)) for _ in range(4))]
+        for _ in range(60)
+    ]
+
+    def long_substrings(blocks):
+        stream = sum(blocks, [])
+        for start, end in combinations(range(len(stream) + 1), 2):
+            if len(" | ".join(stream[start:end]).split()) >= 6:
+                yield range(start, end), tuple(stream[start:end])
+
+    def main_text(blocks):
+        covered = {at for places, run in long_substrings(blocks) if counts[run] >= 3 for at in places}
+        places = count()
+        votes = [sum(len(s.split()) * (1 if next(places) in covered else -1) for s in b) for b in blocks]
+        return "\n".join(" ".join(block) for block, vote in zip(blocks, votes) if vote <= 0)
+
+    counts = Counter(run for blocks in sites for run in dict(map(reversed, long_substrings(blocks))))
+    rows = [(n, "//a.example", "<p>".join(map(" ".join, blocks))) for n, blocks in enumerate(sites)]
+
+    result = extract_main_text(frame(spark, rows * 2, "pages"), Templates(shard_pages=shard_pages))
+
+    expected = list(enumerate(map(main_text, sites)))
+    assert sorted((row.page_id, row.text) for row in result.collect()) == sorted(expected * 2)
+    assert 20 < sum(text.count("\n") for _, text in expected) < 220
+    final_plan, *_ = physical_plan(result).partition("== Initial Plan ==")
+    assert final_plan.count("ArrowEvalPython") == final_plan.count("FlatMapGroupsInArrow") == 1
+
+
+def test_reprinted_article_survives_on_hosts_of_any_size(spark):
+    random, cases = Random(6), []
+    for size, reprints in ((2, 2), (10, 2), (11, 2), (11, 3), (1_000, 7), (1_000, 8), (1_000, 900)):
+        reprinted = [prose(random, 25), prose(random, 12)]
+        for n in range(size):
+            own = [f"Published on day {n}", *reprinted] if n < reprints else [prose(random, 30)]
+            html = undeclared_page(*own) if size > 2 else "<p>".join(own)
+            cases.append((f"//{size}-{reprints}.example", html, "\n".join(own)))
+
+    result = extract_main_text(frame(spark, [(n, *c[:2]) for n, c in enumerate(cases)], "pages"))
 
-    templates = Templates(run_tokens=3, shard_pages=shard_pages)
-    learned = learn_templates(frame(spark, rows, "pages"), templates)
-    (found,) = as_dicts(learned)
+    assert values(result, "page_id", "text") == [(n, case[2]) for n, case in enumerate(cases)]
 
-    recurring = sum(5 * count >= len(streams) for count in counts.values())
-    assert 0 < len(found["undeclared"]) == recurring < len(counts)
-    final_plan, *_ = physical_plan(learned).partition("== Initial Plan ==")
-    assert final_plan.count("FlatMapGroupsInArrow") == 1
+
+def test_sample_without_telling_markup_loses_its_repeated_furniture(spark):
+    rows = sample_rows("pages", "page_id", "url", "html", scale="sf0.1")
+    telling = re.compile(r"<(/?)(?:article|nav|footer|div|a)\b[^>]*>")
+    stripped = [(page_id, url, telling.sub(r"<\1div>", html)) for page_id, url, html in rows]
+
+    texts = dict(values(extract_main_text(frame(spark, stripped, "pages")), "page_id", "text"))
+
+    blocks = {n: [(url.split("/")[2].lower(), b) for b in read_page(html).texts] for n, url, html in rows}
+    n_pages, words = Counter(block for page in blocks.values() for block in set(page)), Counter()
+    for page_id, _, html in rows:
+        wanted, kept = article(html).split("\n"), texts[page_id].split("\n")
+        for host, block in blocks[page_id]:
+            if block in wanted or n_pages[host, block] >= 3 and len(block.split()) >= 6:
+                words[block in wanted, block in kept] += len(block.split())
+    # Some passages of the articles are themselves on several pages of their host.
+    assert words[True, False] < 0.02 * words[True, True]
+    assert words[False, True] < 0.1 * words[False, False]
+
+
+def test_suspect_name_inside_an_article_needs_repetition(spark):
+    bodies = [[prose(Random(n), 30), prose(Random(10 + min(n, 1)), 9)] for n in range(3)]
+    markup = "<article><p>{}<div class=promo>{}</div></article>"
+    rows = [(n, "//a.example", markup.format(*body)) for n, body in enumerate(bodies)]
+
+    result = extract_main_text(frame(spark, rows, "pages"))
+
+    expected = ["\n".join(bodies[0]), bodies[1][0], bodies[2][0]]
+    assert values(result, "page_id", "text") == list(enumerate(expected))
 
 
 @pytest.mark.parametrize(
@@ -141,14 +204,22 @@ def test_template_has_exactly_the_runs_that_recur(spark, shard_pages):
         ("<form><main><article><a>a</a><article>comment</article></article></main>", ["a"]),
         ("a<script>unclosed<p>x", ["a"]),
         ("<div>" * 20_000 + "a" + "<a '" * 20_000, ["a"]),
+        ("<article class='post comments-open'><p>a</article>", ["a"]),
+        ("<div class=content-sidebar-wrap><article>a</article><div class=sidebar>s s</div>", ["a"]),
+        ("<div class=content-sidebar-wrap><p>a b<div class=sidebar>s s s</div></div>c", ["a b", "c"]),
+        ("<form><div><article>a</article></div></form>", ["a"]),
+        (f"<form><p>{NOTICE}<p>{NOTICE}</form>", [NOTICE] * 2),
+        ("<form>Your name <input></form><div class=ad>x</div><article></article>", []),
+        ("<main><p>the whole story</main><article>a teaser</article>", ["the whole story"]),
+        ("<article><h2 id=related-work>a</h2><section id=cookie-dough>b</section>c", ["a", "b", "c"]),
+        ("<article>Use <span class='token comment'>x</span> here.", ["Use x here."]),
+        ("<article>the story</article><article>a much longer comment</article>", ["the story"]),
+        ("<article>a teaser</article><article><h1>t</h1>the story</article>", ["t", "the story"]),
+        ("the story<div id=comments><article>a much longer comment</article></div>", ["the story"]),
+        ("<article>a<div class=share><a>Mail</a> it</div><ol class=comment-list><li>c c", ["a"]),
+        ("<nav>n&amp;</nav>x<article>a <span hidden>y</span>b</article><p><a>z</a>", ["a b"]),
     ],
-    ids=range(13),
+    ids=count(),
 )
 def test_blocks_of_a_page(html, blocks):
     assert read_page(html).blocks == blocks
-
-
-def test_all_other_text_is_furniture():
-    html = "<nav>n&amp;</nav>x<article>a <span class=ad>y</span>b</article><p><a>z</a>"
-
-    assert read_page(html) == (["a b"], True, ["n&", "x", "y", "z"])
