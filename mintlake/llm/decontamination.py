@@ -5,6 +5,7 @@ Everything here is built-in Spark SQL; no Python runs on the executors.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 from string import ascii_letters
@@ -39,19 +40,38 @@ UNITS = """
 
 _UNSPACED = r"\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}"
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_NUMERAL = r"[0-9]++(?:[.,][0-9]++){0,6}+"
 # A word, a number, a sign that is a unit, or one character of a script written without spaces.
 # Java looks listed letters up in a table, so the first form is a short cut for the second.
-_TOKEN = (
-    rf"[{ascii_letters}]+{_LETTER}*|{_LETTER}+"
-    rf"|[0-9]++(?:[.,][0-9]++){{0,6}}+|[$€£¥%°{_UNSPACED}]"
+_TOKEN = rf"[{ascii_letters}]+{_LETTER}*|{_LETTER}+|{_NUMERAL}|[$€£¥%°{_UNSPACED}]"
+_NUMBER = rf"(?:{_NUMERAL}|(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER}))"
+_CAPITALISED = rf"\p{{Lu}}\p{{M}}*\p{{Ll}}{_LETTER}*"
+# In a template, a value of several words is one token: "two hundred and five", or "Mary Ann".
+_TEMPLATE_TOKEN = (
+    rf"{_NUMBER}(?:(?:(?<=hundred|thousand) and)?[ -]{_NUMBER}){{0,15}}"
+    rf"|{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,15}}|{_TOKEN}"
 )
 
 
+@dataclass(frozen=True)
+class Matching:
+    """What is compared, and how much of an item makes a leak.
+
+    Windows have ``window`` tokens. A shorter item must match as a whole, and below ``min_tokens`` word
+    for word. A match needs ``min_percent`` of its item's windows, so that a stock phrase alone is
+    none, or else ``enough_windows``, so that a passage of a long item is one.
+    """
+
+    window: int = 10
+    min_tokens: int = 6
+    min_percent: int = 50
+    enough_windows: int = 11
+
+
 def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 10,
-    min_tokens: int = 6,
+    matching: Matching = Matching(),
     broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Say for each document whether :func:`match_templates` finds a leak in it.
@@ -65,23 +85,25 @@ def flag_contamination(
     copy names its own item, and a copy with new values names every item whose template it fits.
 
     A null text is empty and clean. Rows are judged by their own text, also where ids are null or
-    repeat, and repeated rows get the same verdict.
+    repeat, and repeated rows get the same verdict. Without items all documents are clean, and without
+    documents there are no rows.
     """
-    traces, matches = _match_traces(docs, benchmark, window, min_tokens, broadcast_bytes)
+    traces, matches = _match_traces(docs, benchmark, matching, broadcast_bytes)
+    place = ("trace", "is_verbatim", "start", "width")
     fit = F.struct("n_windows", "is_unchanged")
-    is_best = fit == F.max(fit).over(Window.partitionBy("trace", "start", "width"))
     credited = (
         matches.where("is_leak")
         .withColumn("is_unchanged", F.forall("slots", lambda slot: slot.was == slot.now))
         .withColumn("start", F.explode("starts"))
-        .withColumn("is_best", is_best)
+        .withColumn("is_best", fit == F.max(fit).over(Window.partitionBy(*place)))
         .where("is_best OR is_unchanged AND n_windows = item_windows")
     )
+    windows = "count(DISTINCT start, width) FILTER (WHERE is_verbatim = {})"
     verdicts = credited.groupBy("trace").agg(
         F.lit(True).alias("contaminated"),
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.min("item_id").alias("first_item_id"),
-        F.count_distinct("start", "width").alias("n_windows"),
+        F.greatest(*(F.expr(windows.format(way)) for way in (True, False))).alias("n_windows"),
         F.bool_or(~F.col("is_unchanged")).alias("reparameterised"),
     )
     findings = lookup(traces.select(*DOCUMENT_KEY, "trace"), verdicts, "trace", "inner")
@@ -94,30 +116,28 @@ def flag_contamination(
 def match_templates(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 10,
-    min_tokens: int = 6,
+    matching: Matching = Matching(),
     broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """One row for each place at which a document follows the template of a benchmark item.
 
-    A template is a text's lower-cased tokens, without punctuation, in which numbers, units and
-    capitalised words are typed placeholders. Runs of ``window`` tokens are joined by the hash of
-    their template and by that of their words. A shorter item must match as a whole, and one of
-    fewer than ``min_tokens`` tokens, or without text, matches nothing. A run that is mostly
-    placeholders and has fewer than three other words must match word for word.
+    A template is a text's lower-cased tokens, without punctuation, in which each number, unit and run
+    of capitalised words is one typed placeholder. Its windows are joined by their hash, unless they
+    are mostly placeholders and have fewer than three other words. The windows of the plain words are
+    joined as well, whatever their case; a match of those ``is_verbatim``.
 
     Windows that align a document with an item in the same way form a match, from token ``start`` up
     to ``end``. Its ``slots`` say what each value ``was`` and is ``now``. It ``is_consistent`` if
     equal values are still equal and different names still different. It ``is_leak`` if it is
-    consistent or any of its windows is unchanged.
+    consistent and as long as :class:`Matching` asks.
 
     Items that match a place in the same way, as in a stock phrase, share a row: ``item_ids`` lists
     them all and ``item_id`` is the least. The benchmark's windows are broadcast if they take at
     most ``broadcast_bytes``. Otherwise a Bloom filter of them is, whose size is fixed, and only the
     documents' windows that pass it are shuffled. The matches are the same either way.
     """
-    traces, matches = _match_traces(docs, benchmark, window, min_tokens, broadcast_bytes)
-    details = ["n_windows", "slots", "has_unchanged_window", "is_consistent", "is_leak"]
+    traces, matches = _match_traces(docs, benchmark, matching, broadcast_bytes)
+    details = ["n_windows", "slots", "is_verbatim", "is_consistent", "is_leak"]
     places = matches.groupBy("trace", "start", "end", *details).agg(
         F.min("item_id").alias("item_id"),
         F.sort_array(F.collect_set(F.struct("item_id"))).item_id.alias("item_ids"),
@@ -129,18 +149,18 @@ def match_templates(
 
 
 def _match_traces(
-    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, broadcast_bytes: int
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, broadcast_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """The documents' :func:`_traces`, and every match of each distinct trace with every item.
 
     A stock phrase is thus paired with its items once, however many documents hold nothing else.
     """
-    known = materialize(_benchmark_windows(benchmark, window, min_tokens))
+    known = materialize(_benchmark_windows(benchmark, matching))
     row_bytes = F.octet_length(F.array_join("item_words", "")) + 32 * F.col("width") + 96
     widths, n_bytes = known.agg(F.collect_set("width"), F.sum(row_bytes)).first()
     is_small = (n_bytes or 0) <= broadcast_bytes
 
-    traces = materialize(_traces(docs, known, sorted(widths) or [window], is_small))
+    traces = materialize(_traces(docs, known, sorted(widths) or [matching.window], is_small))
     windows = (
         traces.select("trace", "windows")
         .dropDuplicates(["trace"])
@@ -158,17 +178,18 @@ def _match_traces(
     )
     slots = F.filter(aligned, lambda token: token.kind.isNotNull())
     # A match has no more windows than its item, which bounds the sets.
-    matches = hits.groupBy("trace", "item_id", "item_hash", "item_windows", "width", shift).agg(
+    item = ("item_id", "item_hash", "item_windows", "is_verbatim", "width")
+    matches = hits.groupBy("trace", *item, shift).agg(
         F.min("start").alias("start"),
         F.max(F.col("start") + F.col("width")).alias("end"),
         F.collect_set("start").alias("starts"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(slots)))).alias("slots"),
-        F.bool_or(F.col("words") == F.col("item_words")).alias("has_unchanged_window"),
     )
+    needed = F.least(matching.min_percent * F.col("item_windows") / 100, F.lit(matching.enough_windows))
     return traces, (
         matches.withColumn("n_windows", F.size("starts"))
         .withColumn("is_consistent", _is_consistent(F.col("slots")))
-        .withColumn("is_leak", F.col("is_consistent") | F.col("has_unchanged_window"))
+        .withColumn("is_leak", F.col("is_consistent") & (F.col("n_windows") >= needed))
     )
 
 
@@ -198,22 +219,30 @@ def _traces(docs: DataFrame, known: DataFrame, widths: list[int], is_small: bool
 def _with_template(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``words``, their ``kinds`` and hashed ``template``.
 
-    The lowest bit of a token's hash says whether it is a placeholder.
+    A text gives two rows, and the one that ``is_verbatim`` has no placeholders. The lowest bit of a
+    token's hash says whether it is one.
     """
 
     def kind(token: Column, word: Column) -> Column:
+        first = F.substring_index(F.substring_index(word, " ", 1), "-", 1)
         return (
-            F.when(((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS), NUMBER)
+            F.when(F.col("is_verbatim"), None)
+            .when(((word >= "0") & (word < ":")) | first.isin(NUMBER_WORDS), NUMBER)
             .when(word.isin(UNITS), UNIT)
             .when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
         )
 
+    def tokens(pattern: str) -> Column:
+        return F.regexp_extract_all(or_empty("text"), F.lit(pattern), 0)
+
     def hashed(word: Column, placeholder: Column) -> Column:
         literal = F.xxhash64(word).bitwiseAND(-2)
         return F.when(placeholder.isNull(), literal).otherwise(F.xxhash64(placeholder).bitwiseOR(1))
 
+    either = F.when(F.col("is_verbatim"), tokens(_TOKEN)).otherwise(tokens(_TEMPLATE_TOKEN))
     return (
-        texts.withColumn("tokens", F.regexp_extract_all(or_empty("text"), F.lit(_TOKEN), 0))
+        texts.withColumn("is_verbatim", F.explode(F.lit([True, False])))
+        .withColumn("tokens", either)
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("kinds", F.zip_with("tokens", "words", kind))
         .withColumn("template", F.zip_with("words", "kinds", hashed))
@@ -222,7 +251,7 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """``width``, ``start`` and a row per ``key``, by words and by template, for every run.
+    """The ``width``, ``start`` and ``key`` of every run that is not mostly placeholders.
 
     All widths share one expression. With one each, the generated method would be too long for the
     JVM to compile.
@@ -236,12 +265,13 @@ def _windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     tokens = [token(shift) for shift in range(max(widths))]
     n_placeholders = reduce(add, (F.coalesce(value, F.lit(0)).bitwiseAND(1) for value in tokens))
     most_placeholders = F.greatest(F.col("width") - _MIN_LITERAL_WORDS, F.col("width") / 2)
-    by_template = F.when(n_placeholders <= most_placeholders, F.xxhash64(*tokens))
+    key = F.when(n_placeholders <= most_placeholders, F.xxhash64("is_verbatim", *tokens))
     last_start = F.size("template") - F.col("width")
     return (
         texts.withColumn("width", F.explode(F.lit(widths)))
         .withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .withColumn("key", F.explode(F.array(F.xxhash64(_in_window("words")), by_template)))
+        # Filters are not pushed through a generator, so the key is worked out only once.
+        .withColumn("key", F.explode(F.array(key)))
         .where("key IS NOT NULL")
     )
 
@@ -250,7 +280,7 @@ def _in_window(column: str) -> Column:
     return F.slice(column, F.col("start") + 1, F.col("width"))
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
+def _benchmark_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     # A copy in all capitals or none shows no names, so items are also taken in lower case.
     spellings = benchmark.select(
         "item_id",
@@ -258,14 +288,15 @@ def _benchmark_windows(benchmark: DataFrame, window: int, min_tokens: int) -> Da
         F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("spelling"),
     )
     items = _with_template(spellings.withColumnRenamed("spelling", "text"))
-    widths = list(range(min(min_tokens, window), window + 1))
     return (
-        _windows(items, widths)
-        .where(F.col("width") == F.least(F.size("template"), F.lit(window)))
+        _windows(items, list(range(1, matching.window + 1)))
+        .where(F.col("width") == F.least(F.size("template"), F.lit(matching.window)))
+        .where(F.col("is_verbatim") | (F.size("template") >= matching.min_tokens))
         .groupBy(
             "key",
             "item_id",
             "item_hash",
+            "is_verbatim",
             (F.size("template") - F.col("width") + 1).alias("item_windows"),
             F.col("start").alias("item_start"),
             "width",

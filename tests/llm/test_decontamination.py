@@ -7,7 +7,7 @@ import pytest
 
 from mintlake.llm import decontamination
 from mintlake.llm.corpus import read_table
-from mintlake.llm.decontamination import flag_contamination, match_templates
+from mintlake.llm.decontamination import Matching, flag_contamination, match_templates
 from mintlake.llm.queries import benchmark_leaks
 from mintlake.scratch import materialize
 from tests.llm.support import (
@@ -25,6 +25,7 @@ QUESTION = "{} walks {} {} to the mill with {}, and {} then carries {} sacks for
 ORIGINAL = QUESTION.format("Tom", 5, "miles", "Ann", "Tom", 12, 5, "miles", "Ann")
 SUM = "add {} and {} then take away {} and multiply that by {} before you compare {} with {}"
 VERDICT = ("doc_id", "n_items", "first_item_id", "reparameterised")
+ANY_WINDOW = Matching(min_percent=0)
 
 
 def test_sample_leaks_are_exactly_the_documents_that_hold_an_item(spark):
@@ -62,7 +63,7 @@ def test_consistent_changes_are_caught_and_others_are_not(spark, broadcast_bytes
     rows = [*enumerate(verdicts), (1, ORIGINAL.upper()), (1, ""), (None, ORIGINAL.upper())]
     benchmark = frame(spark, [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, "")], "benchmark")
 
-    result = flag_contamination(frame(spark, rows), benchmark, broadcast_bytes=broadcast_bytes)
+    result = flag_contamination(frame(spark, rows), benchmark, ANY_WINDOW, broadcast_bytes)
 
     expected = in_order((doc_id, *verdicts[text]) for doc_id, text in rows)
     assert values(result, "doc_id", "contaminated", "reparameterised") == expected
@@ -76,7 +77,7 @@ def test_short_items_and_runs_of_placeholders(spark):
 
     result = flag_contamination(frame(spark, enumerate(texts)), benchmark).where("contaminated")
 
-    assert values(result, "doc_id", "first_item_id", "n_items") == [(0, None, 1), (3, 2, 1)]
+    assert values(result, "doc_id", "first_item_id", "n_items") == [(0, None, 1), (2, 1, 1), (3, 2, 1)]
 
 
 def test_items_of_every_length_match_in_code_that_the_jvm_compiles(spark):
@@ -88,7 +89,7 @@ def test_items_of_every_length_match_in_code_that_the_jvm_compiles(spark):
     matches = match_templates(frame(spark, whole + cut_short), frame(spark, items, "benchmark"))
 
     expected = [(length, length, 1, length + 1) for length, _ in items]
-    assert values(matches, "doc_id", "item_id", "start", "end") == expected
+    assert values(matches, "doc_id", "item_id", "start", "end") == sorted(expected * 2)
     code = spark._jvm.PythonSQLUtils.explainString(matches._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
 
@@ -100,7 +101,7 @@ def test_stock_phrase_is_matched_once_and_without_python(spark):
 
     matches = match_templates(docs, frame(spark, items, "benchmark"))
 
-    assert values(as_dicts(matches), "item_id", "start", "end", "n_windows") == [(0, 1, 14, 4)]
+    assert values(as_dicts(matches), "item_id", "start", "end", "n_windows") == [(0, 1, 14, 4)] * 2
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(matches))
 
 
@@ -129,7 +130,7 @@ def test_scan_of_the_documents_is_compiled_and_shuffles_only_known_windows(spark
     texts = [item, *(prose(Random(n), 100) for n in range(200))]
     data_dir = write_corpus(tmp_path, documents=enumerate(texts), benchmark=[(7, item)])
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    known = materialize(decontamination._benchmark_windows(benchmark, 10, 6))
+    known = materialize(decontamination._benchmark_windows(benchmark, Matching()))
 
     for is_small in (True, False):
         traces = decontamination._traces(docs, known, [6, 7, 8, 9, 10], is_small)
@@ -148,7 +149,7 @@ def test_items_that_share_a_template_are_told_apart(spark, broadcast_bytes):
     texts = [items[37], ". ".join(items), SUM.format(*range(900, 906)), part, f"so {items[37]}"]
     docs, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), "benchmark")
 
-    result = flag_contamination(docs, benchmark, broadcast_bytes=broadcast_bytes)
+    result = flag_contamination(docs, benchmark, ANY_WINDOW, broadcast_bytes)
 
     assert values(result, *VERDICT, "n_windows") == [
         (0, 1, 37, False, 10),
@@ -177,8 +178,8 @@ def test_stock_phrase_names_all_its_items_unless_one_of_them_follows(spark):
     docs = frame(spark, [(1, f"now {phrase}"), (2, items[3])])
     benchmark = frame(spark, enumerate(items), "benchmark")
 
-    result = flag_contamination(docs, benchmark)
-    (match,) = match_templates(docs, benchmark).where("doc_id = 1").collect()
+    result = flag_contamination(docs, benchmark, ANY_WINDOW)
+    (match,) = match_templates(docs, benchmark, ANY_WINDOW).where("doc_id = 1 AND is_verbatim").collect()
 
     assert values(result, *VERDICT) == [(1, 6, 0, False), (2, 2, 3, False)]
     assert match.item_ids == list(range(6))
@@ -198,3 +199,76 @@ def test_short_item_dense_in_numbers_and_units_is_matched_by_template(spark):
     result = flag_contamination(docs, benchmark).where("contaminated")
 
     assert values(result, *VERDICT) == [(0, 1, 0, True), (1, 1, 0, False), (2, 1, 1, True)]
+
+
+def test_values_of_several_words_short_items_and_stock_phrases(spark):
+    apples = "{} has {} apples and gives 5 to {}. How many are left?"
+    train = "A train covers {} km before noon and then rests at the station for a while."
+    stock, long = "Which of the following statements is true about the process of", prose(Random(1), 200)
+    items = [apples.format("Anna", 12, "Ben"), train.format(120), "Who wrote the Iliad?", long]
+    items.append(f"{stock} photosynthesis in green plants?")
+    verdicts = {
+        apples.format("Anna", "twenty-five", "Ben"): True,
+        apples.format("Mary Ann", "one hundred and two", "Jean-Luc Roy"): True,
+        train.format("two hundred"): True,
+        "A quiz: WHO WROTE THE ILIAD?": True,
+        "Who wrote the Aeneid?": False,
+        f"{stock} filing a tax return?": False,
+        " ".join(long.split()[50:70]): True,
+        " ".join(long.split()[50:69]): False,
+    }
+
+    result = flag_contamination(
+        frame(spark, enumerate(verdicts)), frame(spark, enumerate(items), "benchmark")
+    )
+
+    assert dict(values(result, "text", "contaminated")) == verdicts
+
+
+def test_verdicts_equal_sliding_every_item_along_every_text(spark):
+    random, matching = Random(3), Matching(window=6)
+    kinds = dict.fromkeys(["Ann", "Bo Li", "Cy"], "name") | dict.fromkeys(["km", "kg"], "unit")
+    kinds |= dict.fromkeys(["3", "twenty-five", "two hundred"], "number")
+
+    def invent(n_tokens):
+        return random.choices([*kinds, *"abcdefhijkn"], k=n_tokens)
+
+    def rewrite(item):
+        other = {v: random.choice([w for w in kinds if kinds[w] == kinds[v]]) for v in kinds}
+        return [other.get(t, t) if random.random() < 0.93 else invent(1)[0] for t in item]
+
+    def plain(tokens):
+        return re.findall(r"\w+", " ".join(tokens).lower())
+
+    def leaks(item, text, kinds):
+        width = min(len(item), matching.window)
+        needed, padded = (len(item) - width + 1) / 2, [None] * len(item) + text + [None] * len(item)
+        for shift in range(len(text) + len(item)):
+            pairs = list(zip(item, padded[shift:]))
+            windows = [pairs[at : at + width] for at in range(len(item) - width + 1)]
+            fitting = [
+                window
+                for window in windows
+                if all(kinds.get(was, was) == kinds.get(now, now) for was, now in window)
+                and sum(was not in kinds for was, _ in window) >= 3
+                and (width >= matching.min_tokens or not kinds)
+            ]
+            slots = {pair for window in fitting for pair in window if pair[0] in kinds}
+            names = [now for was, now in slots if kinds[was] == "name"]
+            is_consistent = len(dict(slots)) == len(slots) and len(set(names)) == len(names)
+            if is_consistent and len(fitting) >= needed:
+                return True
+        return False
+
+    items = [invent(n_tokens) for n_tokens in range(4, 18)]
+    texts = [invent(3) + rewrite(item)[random.randint(0, 2) :] + invent(3) for item in items * 25]
+    docs, benchmark = (list(enumerate(map(", ".join, rows))) for rows in (texts, items))
+
+    result = flag_contamination(frame(spark, docs), frame(spark, benchmark, "benchmark"), matching)
+
+    expected = [
+        any(leaks(item, text, kinds) or leaks(plain(item), plain(text), {}) for item in items)
+        for text in texts
+    ]
+    assert values(result, "doc_id", "contaminated") == list(enumerate(expected))
+    assert 50 < sum(expected) < 300
