@@ -8,17 +8,19 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintlake.llm.corpus import or_empty, per_text, with_fields
+from mintlake.scratch import materialize
+from mintlake.session import shuffle_partitions
 
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
 # A text is embedded this many characters at a time, so that its length does not matter.
 _STEP = 8192
-_SHORTEST_EXCERPT = 8
+_SHORTEST_PIECE = 8
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -26,14 +28,13 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejec
 class Training:
     """How a model is fitted.
 
-    At most ``max_documents`` distinct labelled texts are sampled, evenly over the languages. Each
-    gives ``excerpts`` passages of up to ``longest_excerpt`` characters from anywhere in it, so the
-    product of the three bounds what is collected. A fifth of the texts only serves calibration.
+    At most ``max_documents`` distinct labelled texts are sampled and collected, evenly over the
+    languages. Each is learned from whole, cut into pieces of up to ``longest_piece`` characters so
+    that the model meets texts of all lengths. A fifth of the texts only serves calibration.
     """
 
     max_documents: int = 3000
-    excerpts: int = 12
-    longest_excerpt: int = 512
+    longest_piece: int = 1024
     buckets: int = 1 << 16
     dimensions: int = 16
     epochs: int = 2
@@ -77,17 +78,17 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to ``text`` and ``lang`` by stochastic gradient descent, and calibrate it.
 
-    Rows without a label or without a letter are ignored, and copies of a text count once. The
-    sample is picked by hash, so the model does not depend on how the rows are partitioned. With no
+    Rows without a label or without a letter are ignored. The sample is each language's texts with the
+    least hashes, so the model depends neither on copies nor on how the rows are partitioned. With no
     usable row, the model knows no language.
     """
-    sample = _sample_excerpts(labelled, training)
+    sample, random = _sample_texts(labelled, training), np.random.default_rng(training.seed)
     languages = sorted({row.lang for row in sample})
     fitting, calibration = [], []
     for label, language in enumerate(languages):
         for index, row in enumerate(row for row in sample if row.lang == language):
             part = calibration if index % 5 == 4 else fitting
-            part.extend((excerpt, label) for excerpt in row.excerpts)
+            part.extend((piece, label) for piece in _pieces(row.text, training.longest_piece, random))
     model = _fit(languages, fitting, training)
     return _calibrate(model, calibration, training.precision) if calibration else model
 
@@ -105,36 +106,35 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, predict(or_empty("text")))
 
 
-def _sample_excerpts(labelled: DataFrame, training: Training) -> list:
-    """Rows of ``lang`` and ``excerpts``, in an order that only depends on their texts."""
+def _sample_texts(labelled: DataFrame, training: Training) -> list:
+    """Rows of ``lang`` and ``text``, in an order that only depends on their texts.
 
-    def uniform(*values: Column | str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(training.seed), *values), 2**53) / 2**53
+    They are chosen among the hashes alone, and only the chosen texts are then fetched.
+    """
+    limit, key = training.max_documents, ["lang", "draw"]
+    drawn = labelled.select("lang", F.xxhash64(F.lit(training.seed), "text").alias("draw"), "text")
+    usable = drawn.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+
+    def least(hashes: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy("draw"))
+        return hashes.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+    # A large language is first ranked in parts, so that no task gets all of its hashes.
+    part = F.pmod("draw", shuffle_partitions(labelled.sparkSession))
+    ranked = least(least(usable.select(key).distinct(), "lang", part), "lang")
+    chosen = materialize(ranked.orderBy("rank", "lang").limit(limit + 1))
+    if chosen.where("rank = 1").count() > limit:
+        raise ValueError("there are more labels than documents to sample")
+    keys = F.broadcast(chosen.orderBy("rank", "lang").limit(limit))
+    return sorted(drawn.join(keys, key, "left_semi").distinct().collect())
 
-    def excerpt(number: Column) -> Column:
-        stretch = F.pow(training.longest_excerpt / _SHORTEST_EXCERPT, uniform("draw", number))
-        length = (_SHORTEST_EXCERPT * stretch).cast("int")
-        n_starts = F.greatest(F.length("text") - length + 1, F.lit(1))
-        return F.substring("text", (uniform(number, "draw") * n_starts).cast("int") + 1, length)
 
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().take(training.max_documents + 1))
-    if not sizes:
-        return []
-    if len(sizes) > training.max_documents:
-        raise ValueError("there are more labels than documents to sample")
-    # A text's expected rank in its language. Twice the quota is let through to the exact limit.
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    is_drawn = F.col("draw") < 2 * training.max_documents / len(sizes)
-    excerpts = F.transform(F.sequence(F.lit(1), F.lit(training.excerpts)), excerpt)
-    return (
-        labelled.withColumn("draw", uniform("text") * size)
-        .where(is_drawn & F.col("text").rlike(r"\p{L}"))
-        .select("draw", "lang", excerpts.alias("excerpts"))
-        .distinct()
-        .orderBy("draw", "lang")
-        .take(training.max_documents)
-    )
+def _pieces(text: str, longest: int, random: np.random.Generator) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        length = int(_SHORTEST_PIECE * (longest / _SHORTEST_PIECE) ** random.random())
+        yield text[start : start + length]
+        start += length
 
 
 def _subwords(text: str, buckets: int) -> Iterator[np.ndarray]:

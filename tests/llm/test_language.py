@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mintlake.llm.corpus import read_table
-from mintlake.llm.language import Training, identify_languages, train_language_model
+from mintlake.llm.language import LanguageModel, Training, identify_languages, train_language_model
 from mintlake.llm.queries import language_predictions
 from tests.llm.support import frame, sample_rows, write_corpus
 from tests.support import as_dicts, assert_same_rows, sample_dir, values
@@ -77,3 +77,44 @@ def test_model_without_examples_knows_no_language(spark):
     docs = frame(spark, [(1, "Some text.")])
 
     assert values(identify_languages(docs, train_language_model(docs)), "lang_pred") == ["und"]
+
+
+def test_copies_do_not_change_the_model(spark):
+    word = F.when(F.col("id") < 20, "aaba").otherwise("zzyz")
+    docs = spark.range(520).select(F.concat(word, "id").alias("text"), word.alias("lang"))
+    copies = docs.where("text < 'b' OR text = 'zzyz20'").withColumn("n", F.expr("explode(sequence(1, 5000))"))
+
+    plain, copied = (
+        train_language_model(rows, Training(max_documents=60))
+        for rows in (docs, docs.union(copies.drop("n")))
+    )
+
+    assert plain.languages == copied.languages == ["aaba", "zzyz"]
+    assert all(map(np.array_equal, vars(plain).values(), vars(copied).values()))
+
+
+def test_every_part_of_a_sampled_text_is_learned_from(spark):
+    rare = [chr(0x4E00 + n) for n in range(200)]
+    long = "".join(f"{'aaba ' * 100}{character} " for character in rare)
+
+    model = train_language_model(frame(spark, [(1, long, "a"), (2, "zzyz " * 20_000, "z")]))
+
+    def has_learned(character):
+        return model.embeddings[(ord(character) * 0x9E3779B1 % 2**32) >> 16].any()
+
+    assert all(map(has_learned, rare)) and not has_learned("ж")
+
+
+@pytest.mark.parametrize("text", ["a", "Straße 😀 x", "long enough for three steps " * 700], ids=len)
+def test_prediction_equals_a_softmax_over_the_mean_of_all_subwords(text):
+    random, padded, rows = np.random.default_rng(1), f" {text.lower()} ", []
+    model = LanguageModel(list("abc"), random.normal(size=(64, 4)), random.normal(size=(4, 3)), 2, 0.1)
+    for start in range(len(padded)):
+        code = 0
+        for character in padded[start : start + 4]:
+            code = (code ^ ord(character)) * 0x9E3779B1 % 2**32
+            rows.append(model.embeddings[code * 64 >> 32])
+
+    powers = np.exp(2 * len(text) ** 0.1 * np.mean(rows, axis=0) @ model.weights)
+
+    assert model.predict(text)[:2] == ("abc"[powers.argmax()], pytest.approx(powers.max() / powers.sum()))
