@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mintlake.llm.corpus import or_empty, per_text, with_fields
 
-# Wording that marks a short line as a legal, consent or site notice.
+# Wording that marks a legal, consent or site notice in English, German, French and Spanish.
 NOTICES = (
     "all rights reserved",
     "accept (?:all )?cookies",
@@ -27,8 +27,40 @@ NOTICES = (
     "subscribe to our",
     "terms of (?:use|service)",
     "uses? cookies",
+    "alle rechte vorbehalten",
+    "cookies akzeptieren",
+    "datenschutzerklärung",
+    "hier klicken",
+    "lizenziert unter",
+    "newsletter abonnieren",
+    "nutzungsbedingungen",
+    "verwende[nt] cookies",
+    "accepter les cookies",
+    "cliquez ici",
+    "conditions d['’]utilisation",
+    "mentions légales",
+    "politique de confidentialité",
+    "sous licence",
+    "tous droits réservés",
+    "utilis(?:e|ons) des cookies",
+    "aceptar (?:las )?cookies",
+    "aviso legal",
+    "bajo (?:la )?licencia",
+    "ha(?:z|ga) clic aquí",
+    "política de (?:privacidad|cookies)",
+    "términos de uso",
+    "todos los derechos reservados",
+    "utiliza(?:mos)? cookies",
 )
-_LONGEST_NOTICE = 160
+# How the words begin that such notices are made of, in the same four languages.
+NOTICE_STEMS = """
+    accept advert agree analytic brows click consent content continu cookie copyright enable
+    experience facebook ipsum javascript licen lorem newsletter partner personali polic preference
+    privac released reserv rights setting share sign site skip subscri terms twitter visit website
+    abonn akzept datenschutz einstellung klick lizen nutzung rechte vorbehalten webseite zustimm
+    cliqu conditions confidentialit droits légal mentions navig paramètre politique réserv utilis
+    acept aviso clic derechos legal naveg política sitio suscr términos utiliz
+""".split()
 # Menu entries, and words that carry a run of symbols, average at most this many characters.
 _ITEM_LENGTH = 25
 _REPEAT_WINDOW = 5
@@ -56,10 +88,14 @@ def is_unpunctuated(line: Column) -> Column:
     return ~line.rlike(r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]|:\s*+$""")
 
 
-def is_boilerplate(line: Column) -> Column:
-    """A short line that holds one of the :data:`NOTICES` or a copyright sign."""
-    notice = rf"(?i)©|\b(?:{'|'.join(NOTICES)})\b"
-    return (F.length(line) <= _LONGEST_NOTICE) & line.rlike(notice)
+def is_boilerplate(line: Column, min_percent: int = 8) -> Column:
+    """A line of any length with one of the :data:`NOTICES` or a copyright sign, and dense in such words.
+
+    A text that merely mentions a notice has fewer than ``min_percent`` of its words among them.
+    """
+    has_notice = F.lower(line).rlike(rf"©|\b(?:{'|'.join(NOTICES)})(?!\p{{L}})")
+    typical = F.regexp_count(F.lower(line), F.lit(rf"©|\b(?:{'|'.join(NOTICE_STEMS)})"))
+    return has_notice & (100 * typical >= min_percent * F.regexp_count(line, F.lit(r"\S+")))
 
 
 LINE_RULES = {
@@ -91,7 +127,8 @@ def clean_documents(
     - ``kept``: not ``base_failed``, and at most ``max_lost_percent`` of ``word_chars`` is lost.
 
     A null text counts as empty and is not kept. A document exactly on a limit passes. Each row is
-    judged alone and whole, without a shuffle, so repeated rows get the same verdict.
+    judged alone and whole, without a shuffle, so repeated rows get the same verdict and an empty
+    table gives no rows.
     """
     text = or_empty("text")
     measured = with_fields(docs, per_text(_measure, _MEASURES)(text.cast("binary")))

@@ -1,15 +1,20 @@
 """Line rules, the verdict on documents, and the measures against their plain definitions."""
 
+import re
 from random import Random
 
 import pytest
 
-from mintlake.llm.quality import clean_documents
+from mintlake.llm.quality import NOTICE_STEMS, NOTICES, clean_documents
 from mintlake.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, words, write_corpus
 from tests.support import as_dicts, physical_plan, sample_dir, values
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+COOKIE_NOTICE = (
+    "We use cookies to give you the best experience on our website and to show you what matters "
+    "most. If you go on from here, we will assume that you are happy now."
+)
 
 
 def measure(text):
@@ -44,6 +49,10 @@ def test_each_line_is_removed_by_its_first_broken_rule(spark):
         "Start > Garden > Tools": "navigation",
         "© 2020 Example Ltd.": "boilerplate",
         "This site uses cookies. Read our Privacy Policy.": "boilerplate",
+        "Alle Rechte vorbehalten.": "boilerplate",
+        "Nous utilisons des cookies. Lisez notre Politique de confidentialité.": "boilerplate",
+        "TODOS LOS DERECHOS RESERVADOS.": "boilerplate",
+        **{COOKIE_NOTICE * n + " Ok." * more: "boilerplate" for n in (1, 30) for more in (0, 1)},
         "BUY!! THIS!! THING!! NOW.": "overpunctuated",
         "cheap$$$ pills### here.": "overpunctuated",
         "a line that just stops": "unpunctuated",
@@ -69,6 +78,32 @@ def test_each_line_is_removed_by_its_first_broken_rule(spark):
     assert row["lost_chars"] == len("".join(broken).replace(" ", ""))
 
 
+def test_line_verdicts_equal_their_plain_definitions(spark):
+    random = Random(2)
+    bits = ["word", "a longer stretch of words", "ends.", "asks?", "as:", "|", ">", "7", "$$", "©"]
+    bits += ["Privacy policy", "aviso legal", "website"]
+    lines = {" ".join(random.choices(bits, k=random.randint(1, 12))) for _ in range(3_000)}
+
+    def verdict(line):
+        found = line.lower().split()
+        arrows = sum(a == ">" and not b.isdigit() for a, b in zip(found[1:], found[2:]))
+        separators = found.count("|") + arrows
+        has_notice = "©" in line or any(re.search(notice, line.lower()) for notice in NOTICES)
+        if separators and 25 * (separators + 1) >= len(line):
+            return "navigation"
+        if has_notice and 12.5 * sum(w.startswith(("©", *NOTICE_STEMS)) for w in found) >= len(found):
+            return "boilerplate"
+        if 25 * found.count("$$") >= len(line):
+            return "overpunctuated"
+        return None if line[-1] == ":" or any(w[-1] in ".?" for w in found) else "unpunctuated"
+
+    (row,) = as_dicts(clean_documents(frame(spark, [(1, "\n".join(lines))])))
+
+    removed = {entry["line"]: entry["rule"] for entry in row["removed_lines"]}
+    assert removed == {line: verdict(line) for line in lines if verdict(line)}
+    assert len(set(map(verdict, lines))) == 5
+
+
 @pytest.mark.parametrize(("lost", "is_kept"), [(0, True), (11, True), (12, False)])
 def test_document_may_lose_exactly_half(spark, lost, is_kept):
     docs = frame(spark, [(1, f"a b c d e f g h i j.\n{'x' * lost}")] * 2)
