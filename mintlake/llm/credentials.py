@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 from mintlake.llm.corpus import or_empty, per_text, with_fields
 
-IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
-# The roles that make a part of a given role usable.
-COMPLEMENTS = {IDENTIFIER: {SECRET}, SECRET: {IDENTIFIER, ENDPOINT}, ENDPOINT: {SECRET}}
+IDENTIFIER, SECRET, KEY, ENDPOINT = "identifier", "secret", "key", "endpoint"
+# The roles that make a part of a given role usable. Nothing but its looks says that a key is secret,
+# and names in code look alike and often stand near links, so an endpoint is not enough for it.
+COMPLEMENTS = {
+    IDENTIFIER: {SECRET, KEY},
+    SECRET: {IDENTIFIER, ENDPOINT},
+    KEY: {IDENTIFIER},
+    ENDPOINT: {SECRET},
+}
 
 
 class Detector(NamedTuple):
@@ -66,7 +72,7 @@ DETECTORS = (
     Detector("url_password", SECRET, False, 1, r"://[^\s/:@]*+:([^\s/@]++)@"),
     Detector(
         "random",
-        SECRET,
+        KEY,
         False,
         20,
         r"(?<![\w+/.-])(?=[\w+/-]{20})(?=[\w+/-]*?[a-z])(?=[\w+/-]*?[A-Z])(?=[\w+/-]*?[0-9])"
@@ -127,7 +133,8 @@ def scan_secrets(
       Endpoints stay readable.
 
     A null text has no spans and stays null. Scopes never cross documents, so the join runs in the
-    task that reads the text, nothing is shuffled, and repeated rows get the same result.
+    task that reads the text, nothing is shuffled, and repeated rows get the same result. An
+    empty table gives no rows.
     """
     scan = per_text(partial(_scan, detectors=detectors, reach=reach, mask=mask), _SCAN)
     scanned = with_fields(docs, scan(or_empty("text")))

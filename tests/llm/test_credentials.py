@@ -2,9 +2,10 @@
 
 import re
 from hashlib import sha256
+from itertools import permutations
 from random import Random
 
-from mintlake.llm.credentials import scan_secrets
+from mintlake.llm.credentials import COMPLEMENTS, scan_secrets
 from mintlake.llm.queries import secret_findings
 from tests.llm.support import ODD_TEXTS, frame, sample_rows, write_corpus
 from tests.support import as_dicts, values
@@ -54,6 +55,7 @@ def test_strong_spans_equal_their_definition(spark, tmp_path):
 
 def test_weak_parts_need_a_complement(spark):
     alone = ["pwd=tulip", "user=ann host=db.example", RANDOM_KEY, "see https://docs.example/a"]
+    alone.append("Call Win32GetProcessMemoryInfo2 as shown on https://example.org")
     together = ["user=ann pwd=tulip", f"{ACCESS_KEY} {RANDOM_KEY}"]
     together.append("pg://ann:tulip@db.example:5432/x")
 
@@ -73,6 +75,30 @@ def test_links_end_with_the_reach_and_the_scope(spark):
     assert [len(parts) for parts in found] == [2, 2, 0, 0, 0]
 
 
+def test_linking_equals_comparing_all_pairs_of_parts(spark):
+    random, reach = Random(2), 25
+    kinds = [("user=", "ann", "identifier"), ("pwd=", "tulip", "secret"), ("", RANDOM_KEY, "key")]
+    kinds.append(("host=", "db.example", "endpoint"))
+    texts, expected = [], []
+    for _ in range(400):
+        text, parts = "", []
+        for label, value, role in random.choices(kinds, k=8):
+            text += random.choice([" ", "\n", "\n\n", " " * random.randint(15, 30)]) + label
+            parts.append((len(text), len(text) + len(value), role, text.count("\n\n")))
+            text += value
+        texts.append(text)
+        linked = {
+            a[:3]
+            for a, b in permutations(parts, 2)
+            if b[2] in COMPLEMENTS[a[2]] and a[3] == b[3] and max(a[0] - b[1], b[0] - a[1]) <= reach
+        }
+        expected.append(sorted(linked))
+
+    rows = as_dicts(scan_secrets(frame(spark, enumerate(texts)), reach=reach).orderBy("doc_id"))
+
+    assert [values(row["spans"], "start", "end", "role") for row in rows] == expected
+
+
 def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     texts = [f'é token = "x{"ab" * 20}" host=db.example end', "nothing here", "", None]
 
