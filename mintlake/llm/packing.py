@@ -26,7 +26,8 @@ def pack_pieces(
 
     The pieces are dealt evenly into shards of about ``shard_size``, which bounds a task's memory,
     and each shard is packed by :func:`fill_bins`. Pieces of equal length are taken in the order of
-    ``doc_id`` and ``piece``, nulls last. Repeated rows are packed as separate pieces.
+    ``doc_id`` and ``piece``, nulls last. Repeated rows are packed as separate pieces, and an
+    empty table gives no rows.
     """
     # The stored row numbers spread even identical rows, and stay the same if a task is run again.
     numbered = materialize(
@@ -38,6 +39,14 @@ def pack_pieces(
     return dealt.groupBy("sequence_id").applyInArrow(lambda rows: _pack(rows, capacity), schema)
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Like :func:`pack_pieces`, but the bulky ``ids`` wait in a table and are joined back afterwards."""
+    stored = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    plan = pack_pieces(stored.select("_row", "doc_id", "piece", "length"), capacity)
+    places = materialize(plan.select("_row", "sequence_id", "offset"))
+    return stored.drop("sequence_id", "offset").join(places, "_row", "left").drop("_row")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and each piece's id and length.
 

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from mintlake.llm.bk_trees import grow_tree, search_tree
 from mintlake.llm.corpus import DOCUMENT_KEY, document_key, or_empty, per_text
 from mintlake.operators.components import connected_components
-from mintlake.operators.joins import lookup
+from mintlake.operators.joins import lookup, split_off_likely
 from mintlake.scratch import materialize
 from mintlake.session import shuffle_partitions
 
@@ -38,7 +38,8 @@ def group_near_duplicates(
     and ``is_first``. That marks the document with the least id and, among equal ids, the least hash
     of the text; repeated rows are marked alike.
 
-    Copies are searched as one fingerprint, and the result does not depend on ``shard_size``.
+    Copies are searched as one fingerprint, and the result does not depend on ``shard_size``. An empty
+    table gives no rows.
     """
     hashed = materialize(_fingerprints(docs, shingle))
     distinct = _first_copies(hashed)
@@ -58,20 +59,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of :func:`group_near_duplicates`.
 
-    Of rows that agree in id and text, the one whose columns have the least hash stays.
+    Of rows that agree in id and text, the one whose columns have the least hash stays. All is decided
+    on the fingerprints, and a document that has no duplicate is only read again, not shuffled.
     """
-    distinct = _first_copies(_fingerprints(docs, shingle))
-    firsts = distinct.join(_outranked(distinct, radius, shard_size), "fingerprint", "left_anti")
+    grouped = group_near_duplicates(docs, shingle, radius, shard_size)
+    doubtful = materialize(
+        grouped.groupBy(F.struct(*DOCUMENT_KEY).alias("key"), "is_first")
+        .count()
+        .where("NOT is_first OR count > 1")
+    )
+    keyed = docs.select(F.struct(*document_key(docs)).alias("key"), F.struct("*").alias("document"))
+    likely, unique = split_off_likely(keyed, doubtful, "key")
     others = F.col("document").dropFields("text")
-    repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.to_json(others)))
-    # Repeated rows are thinned out before the one shuffle that the window and the join share.
-    return (
-        docs.select(*document_key(docs), F.struct("*").alias("document"))
+    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json(others)))
+    firsts = (
+        likely.join(doubtful.where("NOT is_first"), "key", "left_anti")
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(firsts.select("first.*"), list(DOCUMENT_KEY))
-        .select("document.*")
     )
+    return unique.select("document.*").union(firsts.select("document.*"))
 
 
 def link_fingerprints(

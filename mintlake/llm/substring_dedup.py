@@ -46,6 +46,8 @@ def remove_repeated_windows(
     ``doc_id``, ``n_words``, ``removed`` (the maximal intervals of word positions, ends exclusive)
     and ``kept_text`` (the other words, joined by single spaces).
 
+    An empty table gives no rows.
+
     A null text is empty. Rows with the same id, such as repeated rows, take nothing from each
     other, and a null id is the greatest. A task needs memory for one block, or for one document if
     that is longer.

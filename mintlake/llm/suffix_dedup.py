@@ -74,6 +74,8 @@ def remove_repeated_bytes(
     columns: ``doc_id``, ``n_bytes``, ``removed`` (the maximal byte intervals, ends exclusive) and
     ``kept_bytes``, which is binary because a cut can fall inside a character.
 
+    An empty table gives no rows.
+
     A null text is empty. Places that tie, as in repeated rows, take nothing from each other, and a
     null id is the greatest. A task needs memory for one block, or for one document if that is
     longer.

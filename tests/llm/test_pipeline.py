@@ -1,12 +1,17 @@
 """The corpus pipeline. The texts and the token in them are made up for the test."""
 
+import os
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mintlake.llm.corpus import TABLES, read_table
+from mintlake.llm.packing import assemble_sequences
+from mintlake.llm.tokens import DEFAULT_TOKENIZER
 from mintlake.scratch import materialize
 from tests.llm.support import ODD_TEXTS, frame, prose, write_corpus
 from tests.support import assert_same_rows, values
@@ -37,15 +42,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     final = [clean, copied, f"{other} token = [REDACTED] ends.", trimmed]
     assert values(docs, "text", "n_chars") == sorted((text, len(text)) for text in final)
     packed = corpus_pipeline.pack_sequences(spark, docs, data_dir)
-    assert_same_rows(corpus_pipeline.run(spark, data_dir), packed)
+    result = corpus_pipeline.run(spark, data_dir)
+    assert_same_rows(result, packed)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    ids = np.frombuffer(b"".join(values(assemble_sequences(result), "ids")), "<u4")
+    documents = np.split(ids, np.flatnonzero(ids == 0) + 1)[:-1]
+    assert sorted(tokenizer.decode(each[:-1].tolist()) for each in documents) == sorted(final)
 
 
 @pytest.mark.parametrize(
     ("position", "kept"),
-    [(0, []), (1, [0, 3, 4, 5, 6, 7]), *((n, [None, *range(8)]) for n in (2, 3, 4))],
+    [(0, [8]), (1, [0, 3, 4, 5, 6, 7, 8]), *((n, [None, *range(9)]) for n in (2, 3, 4))],
 )
 def test_stage_takes_odd_rows_and_further_columns(spark, tmp_path, position, kept):
-    docs = frame(spark, [*enumerate(ODD_TEXTS), ()] * 2).withColumns(
+    texts = [*ODD_TEXTS, prose(Random(1), 100_000)]
+    docs = frame(spark, [*enumerate(texts), ()] * 2).withColumns(
         dict.fromkeys(["kept", "clean_text", "id_hash", "contaminated", "spans", "ids"], F.lit(1))
     )
     _, stage = corpus_pipeline.STAGES[position]

@@ -12,7 +12,7 @@ from mintlake.llm.bk_trees import grow_tree, search_tree
 from mintlake.llm.corpus import read_table
 from mintlake.llm.queries import near_duplicate_groups
 from mintlake.llm.simhash import drop_near_duplicates, key_masks, link_fingerprints
-from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, words, write_corpus
+from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, shuffled_rows, words, write_corpus
 from tests.support import values
 
 
@@ -111,3 +111,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame(spark, rows))
 
     assert values(kept, "doc_id", "lang") == [(None, None), (3, "y"), *[(7, None)] * 2, (8, None)]
+
+
+def test_documents_without_a_duplicate_are_not_shuffled(spark, tmp_path):
+    texts = [prose(Random(seed), 50) for seed in (*range(200), 0, 0)]
+    docs = read_table(spark, write_corpus(tmp_path, documents=enumerate(texts)), "documents")
+    kept = drop_near_duplicates(docs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
+    assert 0 < shuffled_rows(kept) < 12
