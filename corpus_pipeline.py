@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from mintlake.llm.corpus import TABLES, read_table
 from mintlake.llm.credentials import scan_secrets
 from mintlake.llm.decontamination import flag_contamination
+from mintlake.llm.packing import pack_with_ids
 from mintlake.llm.quality import clean_documents
-from mintlake.llm.queries import packing_plan
 from mintlake.llm.simhash import drop_near_duplicates
+from mintlake.llm.tokens import tokenize_into_pieces
 from mintlake.scratch import materialize
 
 _COLUMNS = list(TABLES["documents"])
@@ -43,8 +44,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2,048. A null text counts as empty."""
-    return packing_plan(docs)
+    """Place the token ``ids`` of every row in sequences of 2,048. A null text counts as empty.
+
+    There is a row per piece of a document; ``assemble_sequences`` turns them into one per sequence.
+    """
+    return pack_with_ids(tokenize_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
