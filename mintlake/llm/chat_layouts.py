@@ -51,7 +51,7 @@ class Source:
 
 @dataclass(frozen=True)
 class Layout:
-    """A kind of record: where its turns lie, in order, and its own names for the usual ``roles``."""
+    """A kind of record: where its turns lie, in order, and its own names for ``roles``."""
 
     name: str
     sources: Sequence[Source]
@@ -126,8 +126,8 @@ def to_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
     these paths is chosen, and of equals the first. Numbers count as the text they are written as.
 
     A record that is null or no JSON has no fingerprint. It keeps its row with null for layout and
-    turns, as does one of which no layout reads anything; :func:`count_layouts` shows both. Nothing is
-    shuffled or cut short, repeated rows get the same result, and an empty table gives no rows.
+    turns, as does one of which no layout reads anything; :func:`count_layouts` shows both. Nothing
+    is shuffled or cut short, repeated rows get the same result, and an empty table gives no rows.
     """
     chosen: dict[str, Layout | None] = {}
 
@@ -151,7 +151,7 @@ def to_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
 
 
 def count_layouts(converted: DataFrame) -> DataFrame:
-    """Each fingerprint's layout, ``n_records`` and an ``example`` to write a missing layout from."""
+    """Each fingerprint's layout, ``n_records`` and an ``example`` to write a new layout from."""
     return converted.groupBy("fingerprint", "layout").agg(
         F.count("*").alias("n_records"), F.min("record").alias("example")
     )

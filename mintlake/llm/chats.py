@@ -36,8 +36,8 @@ class Template:
     """A turn is written as ``opening``, its role, ``separator``, its text and ``closing``.
 
     Inside roles and texts a backslash is doubled, and the first character of a marker becomes
-    ``\\u`` and four hexadecimal digits. A text can thus never pose as another turn, to a reader or to
-    a tokenizer. The texts of the ``trained`` roles lie under the loss mask.
+    ``\\u`` and four hexadecimal digits. A text can thus never pose as another turn, to a reader or
+    to a tokenizer. The texts of the ``trained`` roles lie under the loss mask.
     """
 
     opening: str = "### "
@@ -89,13 +89,14 @@ def format_chats(
     turns_per_section: int = TURNS_PER_SECTION,
     part_chars: int = 1 << 22,
 ) -> DataFrame:
-    """Write the ``turns`` of the rows of each ``conv_id`` as one ``text``, in the order of ``turn``.
+    """Write the ``turns`` of each ``conv_id`` as one ``text``, in the order of ``turn``.
 
     ``loss_spans`` has the ``start`` and exclusive ``end``, in code points, of each trained text.
 
     A conversation of any length is kept whole, but a very long one takes several rows. Each
     ``section`` of its turn numbers goes to a task of its own, and a new ``part`` begins after the
-    turn that reaches ``part_chars``. In the order of section and part, the rows give the whole text.
+    turn that reaches ``part_chars``. In the order of section and part, the rows give the whole
+    text.
 
     Rows with a null ``turn`` come last, and rows with equal ones in the order of their roles and
     texts. Repeated rows are repeated turns. All null ids are one conversation. Rows without turns

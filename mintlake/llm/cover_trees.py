@@ -42,10 +42,11 @@ class Points(NamedTuple):
 
 
 class CoverTree(NamedTuple):
-    """Points, arranged so that each node covers those from its start to its end. Node 0 is the root.
+    """Points, arranged so that each node covers those from its start to its end.
 
-    The children of node ``n`` are numbered from ``children[n]`` up to ``children[n + 1]``. A node's
-    points lie within its radius of the point that is its centre, on the sphere of radius one.
+    Node 0 is the root. The children of node ``n`` are numbered from ``children[n]`` up to
+    ``children[n + 1]``. A node's points lie within its radius of the point that is its centre, on
+    the sphere of radius one.
     """
 
     points: Points
@@ -107,9 +108,9 @@ def _cover(sphere: np.ndarray, first: int, reach: float) -> tuple[list[int], np.
 class WindowSearch:
     """For each window, the ``count`` best points of all trees that have been visited so far.
 
-    A window belongs to the anchor whose row is in ``owners``, and admits the scores from ``lows`` to
-    ``highs``. With ``same_label`` it takes points of the anchor's label and another id, and otherwise
-    points of other labels. Higher ``scores`` come first, and then smaller ``ids``.
+    A window belongs to the anchor whose row is in ``owners``, and admits the scores from ``lows``
+    to ``highs``. With ``same_label`` it takes points of the anchor's label and another id, and
+    otherwise points of other labels. Higher ``scores`` come first, and then smaller ``ids``.
     """
 
     anchors: Points

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from mintlake.llm.corpus import or_empty, per_text, with_fields
 
 IDENTIFIER, SECRET, KEY, ENDPOINT = "identifier", "secret", "key", "endpoint"
-# The roles that make a part of a given role usable. Nothing but its looks says that a key is secret,
-# and names in code look alike and often stand near links, so an endpoint is not enough for it.
+# The roles that make a part of a given role usable. Nothing but its looks says that a key is
+# secret, and names in code look alike and often stand near links, so an endpoint is not enough for
+# it.
 COMPLEMENTS = {
     IDENTIFIER: {SECRET, KEY},
     SECRET: {IDENTIFIER, ENDPOINT},

@@ -57,9 +57,9 @@ _TEMPLATE_TOKEN = (
 class Matching:
     """What is compared, and how much of an item makes a leak.
 
-    Windows have ``window`` tokens. A shorter item must match as a whole, and below ``min_tokens`` word
-    for word. A match needs ``min_percent`` of its item's windows, so that a stock phrase alone is
-    none, or else ``enough_windows``, so that a passage of a long item is one.
+    Windows have ``window`` tokens. A shorter item must match as a whole, and below ``min_tokens``
+    word for word. A match needs ``min_percent`` of its item's windows, so that a stock phrase alone
+    is none, or else ``enough_windows``, so that a passage of a long item is one.
     """
 
     window: int = 10
@@ -85,8 +85,8 @@ def flag_contamination(
     copy names its own item, and a copy with new values names every item whose template it fits.
 
     A null text is empty and clean. Rows are judged by their own text, also where ids are null or
-    repeat, and repeated rows get the same verdict. Without items all documents are clean, and without
-    documents there are no rows.
+    repeat, and repeated rows get the same verdict. Without items all documents are clean, and
+    without documents there are no rows.
     """
     traces, matches = _match_traces(docs, benchmark, matching, broadcast_bytes)
     place = ("trace", "is_verbatim", "start", "width")
@@ -121,10 +121,10 @@ def match_templates(
 ) -> DataFrame:
     """One row for each place at which a document follows the template of a benchmark item.
 
-    A template is a text's lower-cased tokens, without punctuation, in which each number, unit and run
-    of capitalised words is one typed placeholder. Its windows are joined by their hash, unless they
-    are mostly placeholders and have fewer than three other words. The windows of the plain words are
-    joined as well, whatever their case; a match of those ``is_verbatim``.
+    A template is a text's lower-cased tokens, without punctuation, in which each number, unit and
+    run of capitalised words is one typed placeholder. Its windows are joined by their hash, unless
+    they are mostly placeholders and have fewer than three other words. The windows of the plain
+    words are joined as well, whatever their case; a match of those ``is_verbatim``.
 
     Windows that align a document with an item in the same way form a match, from token ``start`` up
     to ``end``. Its ``slots`` say what each value ``was`` and is ``now``. It ``is_consistent`` if
@@ -185,7 +185,9 @@ def _match_traces(
         F.collect_set("start").alias("starts"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(slots)))).alias("slots"),
     )
-    needed = F.least(matching.min_percent * F.col("item_windows") / 100, F.lit(matching.enough_windows))
+    needed = F.least(
+        matching.min_percent * F.col("item_windows") / 100, F.lit(matching.enough_windows)
+    )
     return traces, (
         matches.withColumn("n_windows", F.size("starts"))
         .withColumn("is_consistent", _is_consistent(F.col("slots")))

@@ -1,8 +1,8 @@
 """The main text of web pages: what remains once the template of their host is taken away.
 
 A page is a stream of tokens, each a sentence or a shorter stretch between separators or tags. A run
-is a substring that is long, but would not be without its first or without its last token. Every long
-repeat is covered by repeated runs, so counting the pages of each run finds them all.
+is a substring that is long, but would not be without its first or without its last token. Every
+long repeat is covered by repeated runs, so counting the pages of each run finds them all.
 """
 
 from __future__ import annotations
@@ -70,16 +70,18 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
     """The ``page_id``, ``url`` and main ``text`` of every page; other columns are left out.
 
     Each page is parsed once and dealt into a shard of its host. A suffix array over a shard's token
-    streams gives the distinct pages of every run, and those counts are summed over the host's shards.
-    The blocks that repeats cover then go, as do those that the markup rules out (see ``markup``).
-    The others are kept whole and joined by line feeds. All hosts take this one path.
+    streams gives the distinct pages of every run, and those counts are summed over the host's
+    shards. The blocks that repeats cover then go, as do those that the markup rules out (see
+    ``markup``). The others are kept whole and joined by line feeds. All hosts take this one path.
 
     Null HTML gives an empty text. A page whose URL is null or has no host is cleaned by its markup
     alone. Pages with equal HTML, such as repeated rows, count once and get the same text. An empty
     table gives no rows.
     """
     shards = _deal_into_shards(pages, templates).groupBy("shard")
-    found = shards.applyInArrow(lambda shard: _count_runs(shard, templates), from_arrow_schema(_COUNTS))
+    found = shards.applyInArrow(
+        lambda shard: _count_runs(shard, templates), from_arrow_schema(_COUNTS)
+    )
     # A run has at most one row per shard, and only the repeated ones are sent back to their shards.
     total = F.sum("n_pages").over(Window.partitionBy("run"))
     repeated = found.withColumn("n_pages", total).where("n_pages > 1")
@@ -104,7 +106,9 @@ def _deal_into_shards(pages: DataFrame, templates: Templates) -> DataFrame:
     )
     size = F.greatest(F.octet_length("html"), F.lit(templates.shard_bytes // templates.shard_pages))
     contents = materialize(
-        hosted.groupBy("host", "content").agg(F.sum(size).alias("size"), F.min("draw").alias("first"))
+        hosted.groupBy("host", "content").agg(
+            F.sum(size).alias("size"), F.min("draw").alias("first")
+        )
     )
     shards = F.ceil(F.col("size") / templates.shard_bytes)
     hosts = contents.groupBy("host").agg(F.sum("size").alias("size"))
@@ -137,13 +141,15 @@ def _pack(html: str) -> bytes:
 
 def _unpack(shard: pa.Table) -> tuple[list[Page], np.ndarray]:
     """The distinct pages of a shard, and which of them each row is."""
-    _, firsts, which = np.unique(shard["content"].to_numpy(), return_index=True, return_inverse=True)
+    _, firsts, which = np.unique(
+        shard["content"].to_numpy(), return_index=True, return_inverse=True
+    )
     packed = shard["page"].take(firsts).to_pylist()
     return [Page(*json.loads(zlib.decompress(page))) for page in packed], which
 
 
 def _concatenate(pages: list[Page], host: int) -> _Streams:
-    """Text in a declared article only equals such text, so a title is not lost to lists of titles."""
+    """Declared text only equals declared text, so a title is not lost to lists of titles."""
     tokens, words, block_sizes = [], [], []
     for page in pages:
         for text, is_declared in zip(page.texts, page.declared()):
@@ -153,7 +159,9 @@ def _concatenate(pages: list[Page], host: int) -> _Streams:
             block_sizes.append(len(stretches))
     blocks = offsets_of(block_sizes)
     firsts = blocks[offsets_of([len(page.texts) for page in pages])]
-    return _Streams(np.frombuffer(b"".join(tokens), np.uint64), np.array(words, int), blocks, firsts)
+    return _Streams(
+        np.frombuffer(b"".join(tokens), np.uint64), np.array(words, int), blocks, firsts
+    )
 
 
 def _runs(streams: _Streams, run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +189,8 @@ def _count_runs(shard: pa.Table, templates: Templates) -> pa.Table:
     text = with_separators(np.unique(streams.tokens, return_inverse=True)[1], streams.pages)
     suffixes, ranks = sort_suffixes(text)
 
-    # Equal runs of some length begin the suffixes of one interval, whose common prefix is that long.
+    # Equal runs of some length begin the suffixes of one interval, whose common prefix is that
+    # long.
     runs, counts, opens = [[host]], [[is_counted.sum()]], np.zeros(len(text), bool)
     for length in range(1, lengths.max(initial=0) + 1):
         opens[1:] |= np.diff(text.take(suffixes + length - 1, mode="clip")) != 0
@@ -225,7 +234,8 @@ def _grades(page: Page, spreads: np.ndarray, of_host: int, templates: Templates)
     own = _own_spread(page, spreads.tolist(), templates)
     for spread in spreads.tolist():
         n_pages = spread - own + 1
-        if n_pages >= templates.article_pages and 100 * spread >= templates.article_percent * of_host:
+        is_on_most = 100 * spread >= templates.article_percent * of_host
+        if n_pages >= templates.article_pages and is_on_most:
             yield EVERYWHERE
         else:
             yield COMMON if n_pages >= templates.min_pages else SHARED if n_pages > 1 else UNIQUE

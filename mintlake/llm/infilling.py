@@ -63,17 +63,17 @@ class Infilling:
 def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
     """Cut each ``text`` into prefix, middle and suffix, and put them in the order of its ``form``.
 
-    The first four 32-bit words of the SHA-256 of ``<seed>:<doc_id>`` are a row's draws. Two pick the
-    cuts, one says whether it is rearranged, and one picks ``psm`` or ``spm``. So any run gives the
-    same examples, and another seed gives new ones for another epoch.
+    The first four 32-bit words of the SHA-256 of ``<seed>:<doc_id>`` are a row's draws. Two pick
+    the cuts, one says whether it is rearranged, and one picks ``psm`` or ``spm``. So any run gives
+    the same examples, and another seed gives new ones for another epoch.
 
     Added to every row, replacing columns of the same names: ``n_units``, ``form``, ``output``, and
     the code points ``prefix_chars`` and ``middle_chars``, which are null for the form ``plain``.
 
-    A text that is empty or holds a marker stays plain. A null text counts as empty, a null id as one
-    without digits, and broken UTF-8 as replacement characters. Equal cuts give an empty middle.
-    Nothing is shuffled: texts of any length are cut whole, repeated rows get the same result, and an
-    empty table gives no rows.
+    A text that is empty or holds a marker stays plain. A null text counts as empty, a null id as
+    one without digits, and broken UTF-8 as replacement characters. Equal cuts give an empty middle.
+    Nothing is shuffled: texts of any length are cut whole, repeated rows get the same result, and
+    an empty table gives no rows.
     """
 
     def rearrange(texts: pa.Array, digests: pa.Array) -> pa.Array:
@@ -94,10 +94,12 @@ def restore_text(output: Column, form: Column, infilling: Infilling = Infilling(
         return F.substring_index(F.substring_index(output, closing, 1), opening, -1)
 
     moved = F.substring_index(output, middle, -1)
+    from_prefix_first = F.concat(between(prefix, suffix), moved, between(suffix, middle))
+    from_suffix_first = F.concat(between(prefix, middle), moved, between(suffix, prefix))
     return (
         F.when(form == PLAIN, output)
-        .when(form == PREFIX_FIRST, F.concat(between(prefix, suffix), moved, between(suffix, middle)))
-        .when(form == SUFFIX_FIRST, F.concat(between(prefix, middle), moved, between(suffix, prefix)))
+        .when(form == PREFIX_FIRST, from_prefix_first)
+        .when(form == SUFFIX_FIRST, from_suffix_first)
     )
 
 
@@ -142,7 +144,7 @@ def _cut_between_lines(
 
 
 def _join_pieces(pieces: pa.Array, is_suffix_first: np.ndarray, infilling: Infilling) -> pa.Array:
-    """Mark and reorder ``pieces``, which holds prefix, middle and suffix of one text after another."""
+    """Mark and reorder ``pieces``, which holds prefix, middle and suffix, text after text."""
     markers = pa.array([infilling.prefix, infilling.middle, infilling.suffix])
     leading, firsts = 2 * is_suffix_first, np.arange(0, len(pieces), 3)
     parts = []

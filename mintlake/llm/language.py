@@ -78,9 +78,9 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to ``text`` and ``lang`` by stochastic gradient descent, and calibrate it.
 
-    Rows without a label or without a letter are ignored. The sample is each language's texts with the
-    least hashes, so the model depends neither on copies nor on how the rows are partitioned. With no
-    usable row, the model knows no language.
+    Rows without a label or without a letter are ignored. The sample is each language's texts with
+    the least hashes, so the model depends neither on copies nor on how the rows are partitioned.
+    With no usable row, the model knows no language.
     """
     sample, random = _sample_texts(labelled, training), np.random.default_rng(training.seed)
     languages = sorted({row.lang for row in sample})
@@ -88,7 +88,9 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     for label, language in enumerate(languages):
         for index, row in enumerate(row for row in sample if row.lang == language):
             part = calibration if index % 5 == 4 else fitting
-            part.extend((piece, label) for piece in _pieces(row.text, training.longest_piece, random))
+            part.extend(
+                (piece, label) for piece in _pieces(row.text, training.longest_piece, random)
+            )
     model = _fit(languages, fitting, training)
     return _calibrate(model, calibration, training.precision) if calibration else model
 

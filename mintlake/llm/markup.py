@@ -1,7 +1,7 @@
 """Cutting a page into blocks of text, and choosing its main text by markup and by repetition.
 
-Tags such as ``nav`` say what an element is. Words in a class or id are only hints: they never remove
-the main text with an element around it, and inside it they mostly need further evidence.
+Tags such as ``nav`` say what an element is. Words in a class or id are only hints: they never
+remove the main text with an element around it, and inside it they mostly need further evidence.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ _SELF_ENDING = frozenset("dd dt li option td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements and roles that are never part of the main text.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav noscript select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside button dialog footer menu nav noscript select svg template".split()
+)
 _FURNITURE_ROLES = frozenset("banner complementary contentinfo dialog navigation search".split())
 # Words in a class or id: for what others have written, for the rest of a site, and for mere layout.
 _FOREIGN_WORDS = frozenset("ad ads advert adverts advertisement comment comments sponsored".split())
@@ -97,17 +99,20 @@ class Page(NamedTuple):
         for parent, kind in zip(self.parents[1:], self.kinds[1:]):
             is_named.append(kind > _ARTICLE and (is_named[parent] or kind in (_FOREIGN, _NAMED)))
         return [
-            0 if containers[region] < 0 or is_named[region] or look == _LINKS else text.count(" ") + 1
+            0
+            if containers[region] < 0 or is_named[region] or look == _LINKS
+            else text.count(" ") + 1
             for text, look, region in zip(self.texts, self.looks, self.regions)
         ]
 
     def main_blocks(self, grades: Iterable[int]) -> list[str]:
         """The main text, given how widely each block is repeated.
 
-        It lies in the article or main part with the most unique text, or else in the whole page. Of a
-        declared one, only forms, comments, adverts and what is :data:`EVERYWHERE` go, and blocks with a
-        suspect name that are also repeated or mostly links. Of a whole page, lists of links, what is
-        :data:`COMMON` and all with a suspect name go, unless that element wraps most of the text.
+        It lies in the article or main part with the most unique text, or else in the whole page. Of
+        a declared one, only forms, comments, adverts and what is :data:`EVERYWHERE` go, and blocks
+        with a suspect name that are also repeated or mostly links. Of a whole page, lists of links,
+        what is :data:`COMMON` and all with a suspect name go, unless that element wraps most of the
+        text.
         """
         grades, containers = list(grades), self._containers()
         weights = [n / 10 if grade >= COMMON else n for n, grade in zip(self.plain_words(), grades)]
@@ -130,7 +135,7 @@ class Page(NamedTuple):
             if main == 0:
                 return bool(suspected) or look == _LINKS or grade >= COMMON
             is_confirmed = bool(suspected) and (grade >= SHARED or look in (_LINKED, _LINKS))
-            return is_confirmed or grade == EVERYWHERE or not suspected.isdisjoint((_FORM, _FOREIGN))
+            return is_confirmed or grade == EVERYWHERE or bool(suspected & {_FORM, _FOREIGN})
 
         return [
             text
@@ -152,7 +157,7 @@ class Page(NamedTuple):
         return containers
 
     def _main_container(self, containers: list[int], weights: list[float]) -> int:
-        """Teasers and comments are articles too. A title, a place before them and a name all count."""
+        """Teasers and comments are articles too. So its title, place and name count as well."""
         titled = {containers[r] for r, look in zip(self.regions, self.looks) if look == _TITLE}
         with_text = {containers[region] for region in self.regions} - {-1, 0}
         commented = {region for region in with_text if self.kinds[region] == _ARTICLE}
@@ -165,7 +170,8 @@ class Page(NamedTuple):
 
         def merit(region: int) -> float:
             is_second = region in around if self.kinds[region] == _MAIN else region != articles[0]
-            return weights[region] * 4 ** (2 * (region in titled) - is_second - 2 * is_foreign[region])
+            evidence = 2 * (region in titled) - is_second - 2 * is_foreign[region]
+            return weights[region] * 4**evidence
 
         best = max(candidates, key=merit, default=0)
         return 0 if is_foreign[best] and weights[0] > merit(best) else best
@@ -174,7 +180,8 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     """The blocks of text in page order, decoded and with white space collapsed.
 
-    Scripts, styles and hidden inline elements are left out. Stray and missing end tags are tolerated.
+    Scripts, styles and hidden inline elements are left out. Stray and missing end tags are
+    tolerated.
     """
     page = Page([], [], [], [0], [_PAGE])
     stack, n_open = [("", 0)], Counter()
@@ -263,7 +270,8 @@ def _kinds_of(name: str, attributes: str) -> tuple[int, ...]:
         return (_FURNITURE,)
     labels = _DESCRIBES_LAYOUT.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     hint = min(filter(None, map(_hint_of, labels.split())), default=None)
-    return tuple(filter(None, (hint, {"article": _ARTICLE, "header": _HEADER, "form": _FORM}.get(name))))
+    own = {"article": _ARTICLE, "header": _HEADER, "form": _FORM}.get(name)
+    return tuple(filter(None, (hint, own)))
 
 
 def _hint_of(label: str) -> int | None:

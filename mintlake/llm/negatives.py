@@ -65,14 +65,15 @@ class Mining:
 def mine_hard_negatives(
     embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining()
 ) -> DataFrame:
-    """Triples of an anchor, a positive and a negative, exactly as scoring all pairs would give them.
+    """Triples of an anchor, a positive and a negative, as scoring all pairs would give them.
 
     ``embeddings`` has ``vec_id``, ``embedding`` and a whole number ``label``; other columns only
-    serve ``is_anchor``. A component ``x`` becomes ``floor(scale * x)``, and a row's score is its inner
-    product with the anchor. Higher scores come first, ties by the smaller id. The positives are the
-    first rows with the anchor's label and another id. Each has as negatives the first rows of other
-    labels inside its window, so one that scores below zero has none. Returns ``anchor_id``,
-    ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and ``negative_score``.
+    serve ``is_anchor``. A component ``x`` becomes ``floor(scale * x)``, and a row's score is its
+    inner product with the anchor. Higher scores come first, ties by the smaller id. The positives
+    are the first rows with the anchor's label and another id. Each has as negatives the first rows
+    of other labels inside its window, so one that scores below zero has none. Returns
+    ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and
+    ``negative_score``.
 
     A row takes no part if its id, label, vector or a component is null, if a component is not
     finite, or if its scaled norm reaches three billion, beyond which scores overflow. A shorter
@@ -103,7 +104,7 @@ def mine_hard_negatives(
 
 
 def _stored(trees: DataFrame) -> DataFrame:
-    """A tree is a large row, so a file holds few: Spark reads thousands of rows at once if it can."""
+    """A tree is a large row, so a file holds few: Spark would read thousands at once."""
     return materialize(trees, rows_per_file=32)
 
 
@@ -129,7 +130,7 @@ def _mine(trees: DataFrame, anchors: Points, mining: Mining) -> DataFrame:
 
 
 def _best_hits(trees: DataFrame, search: tuple, positives: tuple[np.ndarray, ...]) -> DataFrame:
-    """Run the :class:`WindowSearch` with these arguments in every task, and ``rank`` what they find.
+    """Run the :class:`WindowSearch` with these arguments in every task, and ``rank`` the hits.
 
     ``positives`` are the id and the score that each window is reported under.
     """

@@ -40,7 +40,7 @@ def pack_pieces(
 
 
 def pack_with_ids(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Like :func:`pack_pieces`, but the bulky ``ids`` wait in a table and are joined back afterwards."""
+    """Like :func:`pack_pieces`, but the bulky ``ids`` wait in a table and are joined back."""
     stored = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
     plan = pack_pieces(stored.select("_row", "doc_id", "piece", "length"), capacity)
     places = materialize(plan.select("_row", "sequence_id", "offset"))

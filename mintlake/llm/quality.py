@@ -89,7 +89,7 @@ def is_unpunctuated(line: Column) -> Column:
 
 
 def is_boilerplate(line: Column, min_percent: int = 8) -> Column:
-    """A line of any length with one of the :data:`NOTICES` or a copyright sign, and dense in such words.
+    """A line of any length with one of the :data:`NOTICES` or a ©, and dense in such words.
 
     A text that merely mentions a notice has fewer than ``min_percent`` of its words among them.
     """

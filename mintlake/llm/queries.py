@@ -64,7 +64,8 @@ INFILLING_EXAMPLES_SQL = r"""
 WITH drawn AS (
     SELECT doc_id, coalesce(text, '') AS whole,
         regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
-        [('0x' || substr(sha256(concat('7:', doc_id)), 1 + 8 * i, 8))::BIGINT FOR i IN range(4)] AS h,
+        [('0x' || substr(sha256(concat('7:', doc_id)), 1 + 8 * i, 8))::BIGINT FOR i IN range(4)]
+            AS h,
         least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
         greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high
     FROM documents

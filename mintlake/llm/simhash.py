@@ -38,8 +38,8 @@ def group_near_duplicates(
     and ``is_first``. That marks the document with the least id and, among equal ids, the least hash
     of the text; repeated rows are marked alike.
 
-    Copies are searched as one fingerprint, and the result does not depend on ``shard_size``. An empty
-    table gives no rows.
+    Copies are searched as one fingerprint, and the result does not depend on ``shard_size``. An
+    empty table gives no rows.
     """
     hashed = materialize(_fingerprints(docs, shingle))
     distinct = _first_copies(hashed)
@@ -59,8 +59,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of :func:`group_near_duplicates`.
 
-    Of rows that agree in id and text, the one whose columns have the least hash stays. All is decided
-    on the fingerprints, and a document that has no duplicate is only read again, not shuffled.
+    Of rows that agree in id and text, the one whose columns have the least hash stays. All is
+    decided on the fingerprints, and a document that has no duplicate is only read again, not
+    shuffled.
     """
     grouped = group_near_duplicates(docs, shingle, radius, shard_size)
     doubtful = materialize(

@@ -77,7 +77,9 @@ def test_short_items_and_runs_of_placeholders(spark):
 
     result = flag_contamination(frame(spark, enumerate(texts)), benchmark).where("contaminated")
 
-    assert values(result, "doc_id", "first_item_id", "n_items") == [(0, None, 1), (2, 1, 1), (3, 2, 1)]
+    assert values(
+        result, "doc_id", "first_item_id", "n_items"
+    ) == [(0, None, 1), (2, 1, 1), (3, 2, 1)]
 
 
 def test_items_of_every_length_match_in_code_that_the_jvm_compiles(spark):
@@ -179,7 +181,9 @@ def test_stock_phrase_names_all_its_items_unless_one_of_them_follows(spark):
     benchmark = frame(spark, enumerate(items), "benchmark")
 
     result = flag_contamination(docs, benchmark, ANY_WINDOW)
-    (match,) = match_templates(docs, benchmark, ANY_WINDOW).where("doc_id = 1 AND is_verbatim").collect()
+    (match,) = match_templates(docs, benchmark, ANY_WINDOW).where(
+        "doc_id = 1 AND is_verbatim"
+    ).collect()
 
     assert values(result, *VERDICT) == [(1, 6, 0, False), (2, 2, 3, False)]
     assert match.item_ids == list(range(6))
@@ -204,7 +208,9 @@ def test_short_item_dense_in_numbers_and_units_is_matched_by_template(spark):
 def test_values_of_several_words_short_items_and_stock_phrases(spark):
     apples = "{} has {} apples and gives 5 to {}. How many are left?"
     train = "A train covers {} km before noon and then rests at the station for a while."
-    stock, long = "Which of the following statements is true about the process of", prose(Random(1), 200)
+    stock, long = "Which of the following statements is true about the process of", prose(
+        Random(1), 200
+    )
     items = [apples.format("Anna", 12, "Ben"), train.format(120), "Who wrote the Iliad?", long]
     items.append(f"{stock} photosynthesis in green plants?")
     verdicts = {

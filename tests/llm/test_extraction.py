@@ -116,7 +116,9 @@ def test_removal_equals_a_search_of_all_substrings(spark, shard_pages):
     sentences = [prose(random, n_words) for n_words in (1, 1, 1, 1, 2, 2, 2, 3, 3, 4, 7)]
     # Every page has enough text of its own, so none is a reprint.
     sites = [
-        [[prose(random, 20)], *(random.choices(sentences, k=random.randint(1, 4)) for _ in range(4))]
+        [[prose(random, 20)], *(
+            random.choices(sentences, k=random.randint(1, 4)) for _ in range(4)
+        )]
         for _ in range(60)
     ]
 
@@ -127,12 +129,18 @@ def test_removal_equals_a_search_of_all_substrings(spark, shard_pages):
                 yield range(start, end), tuple(stream[start:end])
 
     def main_text(blocks):
-        covered = {at for places, run in long_substrings(blocks) if counts[run] >= 3 for at in places}
+        covered = {
+            at for places, run in long_substrings(blocks) if counts[run] >= 3 for at in places
+        }
         places = count()
-        votes = [sum(len(s.split()) * (1 if next(places) in covered else -1) for s in b) for b in blocks]
+        votes = [
+            sum(len(s.split()) * (1 if next(places) in covered else -1) for s in b) for b in blocks
+        ]
         return "\n".join(" ".join(block) for block, vote in zip(blocks, votes) if vote <= 0)
 
-    counts = Counter(run for blocks in sites for run in dict(map(reversed, long_substrings(blocks))))
+    counts = Counter(
+        run for blocks in sites for run in dict(map(reversed, long_substrings(blocks)))
+    )
     rows = [(n, "//a.example", "<p>".join(map(" ".join, blocks))) for n, blocks in enumerate(sites)]
 
     result = extract_main_text(frame(spark, rows * 2, "pages"), Templates(shard_pages=shard_pages))
@@ -165,7 +173,9 @@ def test_sample_without_telling_markup_loses_its_repeated_furniture(spark):
 
     texts = dict(values(extract_main_text(frame(spark, stripped, "pages")), "page_id", "text"))
 
-    blocks = {n: [(url.split("/")[2].lower(), b) for b in read_page(html).texts] for n, url, html in rows}
+    blocks = {
+        n: [(url.split("/")[2].lower(), b) for b in read_page(html).texts] for n, url, html in rows
+    }
     n_pages, words = Counter(block for page in blocks.values() for block in set(page)), Counter()
     for page_id, _, html in rows:
         wanted, kept = article(html).split("\n"), texts[page_id].split("\n")
@@ -206,12 +216,16 @@ def test_suspect_name_inside_an_article_needs_repetition(spark):
         ("<div>" * 20_000 + "a" + "<a '" * 20_000, ["a"]),
         ("<article class='post comments-open'><p>a</article>", ["a"]),
         ("<div class=content-sidebar-wrap><article>a</article><div class=sidebar>s s</div>", ["a"]),
-        ("<div class=content-sidebar-wrap><p>a b<div class=sidebar>s s s</div></div>c", ["a b", "c"]),
+        ("<div class=content-sidebar-wrap><p>a b<div class=sidebar>s s s</div></div>c", [
+            "a b", "c"
+        ]),
         ("<form><div><article>a</article></div></form>", ["a"]),
         (f"<form><p>{NOTICE}<p>{NOTICE}</form>", [NOTICE] * 2),
         ("<form>Your name <input></form><div class=ad>x</div><article></article>", []),
         ("<main><p>the whole story</main><article>a teaser</article>", ["the whole story"]),
-        ("<article><h2 id=related-work>a</h2><section id=cookie-dough>b</section>c", ["a", "b", "c"]),
+        ("<article><h2 id=related-work>a</h2><section id=cookie-dough>b</section>c", [
+            "a", "b", "c"
+        ]),
         ("<article>Use <span class='token comment'>x</span> here.", ["Use x here."]),
         ("<article>the story</article><article>a much longer comment</article>", ["the story"]),
         ("<article>a teaser</article><article><h1>t</h1>the story</article>", ["t", "the story"]),

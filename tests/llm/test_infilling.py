@@ -73,7 +73,8 @@ def test_index_holds_only_multibyte_characters_and_converts_every_cut(text):
 
 
 @pytest.mark.parametrize(
-    "setting", [{"unit": "word"}, {"prefix": ""}, {"prefix": "<S>"}, {"prefix": "##"}, {"middle": ">x"}]
+    "setting",
+    [{"unit": "word"}, {"prefix": ""}, {"prefix": "<S>"}, {"prefix": "##"}, {"middle": ">x"}],
 )
 def test_settings_that_could_not_be_reversed_are_refused(setting):
     with pytest.raises(ValueError):

@@ -82,7 +82,9 @@ def test_model_without_examples_knows_no_language(spark):
 def test_copies_do_not_change_the_model(spark):
     word = F.when(F.col("id") < 20, "aaba").otherwise("zzyz")
     docs = spark.range(520).select(F.concat(word, "id").alias("text"), word.alias("lang"))
-    copies = docs.where("text < 'b' OR text = 'zzyz20'").withColumn("n", F.expr("explode(sequence(1, 5000))"))
+    copies = docs.where("text < 'b' OR text = 'zzyz20'").withColumn(
+        "n", F.expr("explode(sequence(1, 5000))")
+    )
 
     plain, copied = (
         train_language_model(rows, Training(max_documents=60))
@@ -108,7 +110,9 @@ def test_every_part_of_a_sampled_text_is_learned_from(spark):
 @pytest.mark.parametrize("text", ["a", "Straße 😀 x", "long enough for three steps " * 700], ids=len)
 def test_prediction_equals_a_softmax_over_the_mean_of_all_subwords(text):
     random, padded, rows = np.random.default_rng(1), f" {text.lower()} ", []
-    model = LanguageModel(list("abc"), random.normal(size=(64, 4)), random.normal(size=(4, 3)), 2, 0.1)
+    model = LanguageModel(
+        list("abc"), random.normal(size=(64, 4)), random.normal(size=(4, 3)), 2, 0.1
+    )
     for start in range(len(padded)):
         code = 0
         for character in padded[start : start + 4]:
@@ -117,4 +121,6 @@ def test_prediction_equals_a_softmax_over_the_mean_of_all_subwords(text):
 
     powers = np.exp(2 * len(text) ** 0.1 * np.mean(rows, axis=0) @ model.weights)
 
-    assert model.predict(text)[:2] == ("abc"[powers.argmax()], pytest.approx(powers.max() / powers.sum()))
+    assert model.predict(text)[:2] == (
+        "abc"[powers.argmax()], pytest.approx(powers.max() / powers.sum())
+    )

@@ -125,6 +125,8 @@ def test_descent_skips_most_of_clustered_points(window):
     search.visit(grow_tree(points, leaf_size=32))
 
     scores = anchors.vectors @ points.vectors.T
-    fits = (anchors.labels[:, None] != points.labels) & (scores >= window[0]) & (scores <= window[1])
+    fits = (
+        anchors.labels[:, None] != points.labels
+    ) & (scores >= window[0]) & (scores <= window[1])
     assert list(search.scores[:, 0]) == list(np.where(fits, scores, NO_SCORE).max(axis=1))
     assert 0 < search.n_verified < scores.size / 8

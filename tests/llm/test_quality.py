@@ -91,7 +91,8 @@ def test_line_verdicts_equal_their_plain_definitions(spark):
         has_notice = "©" in line or any(re.search(notice, line.lower()) for notice in NOTICES)
         if separators and 25 * (separators + 1) >= len(line):
             return "navigation"
-        if has_notice and 12.5 * sum(w.startswith(("©", *NOTICE_STEMS)) for w in found) >= len(found):
+        typical = sum(word.startswith(("©", *NOTICE_STEMS)) for word in found)
+        if has_notice and 100 * typical >= 8 * len(found):
             return "boilerplate"
         if 25 * found.count("$$") >= len(line):
             return "overpunctuated"

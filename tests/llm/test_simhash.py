@@ -12,7 +12,15 @@ from mintlake.llm.bk_trees import grow_tree, search_tree
 from mintlake.llm.corpus import read_table
 from mintlake.llm.queries import near_duplicate_groups
 from mintlake.llm.simhash import drop_near_duplicates, key_masks, link_fingerprints
-from tests.llm.support import ODD_TEXTS, frame, prose, sample_rows, shuffled_rows, words, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    frame,
+    prose,
+    sample_rows,
+    shuffled_rows,
+    words,
+    write_corpus,
+)
 from tests.support import values
 
 
