@@ -49,7 +49,7 @@ _HELP = {
     "records_dir": "Parquet file or folder with the curators' records",
     "landing_dir": "folder in which new files appear",
     "copy_dir": "warehouse with the copy of the tables that follows the change log",
-    "runs_per_batch": "follow the markers in <landing-dir>/ready, and take this many runs at a time",
+    "runs_per_batch": "follow the markers in <landing-dir>/ready, this many runs at a time",
     "stages": f"the feeds to load, out of {', '.join(STAGES)}",
     "as_of": "ISO-8601 time, UTC unless it names a zone (default: now)",
     "every": "how often to look for files, such as '1 minute' (default: catch up, then stop)",

@@ -81,7 +81,7 @@ def find_stored_sales(stored: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def with_last_sightings(activity: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Set ``updated_at`` from each sale's sighting of the highest ``load_number``, if it has one."""
+    """Set ``updated_at`` from each sale's sighting of the highest ``load_number``, if any."""
     # Grouping tells Spark that the ids are unique, so it drops the join if the column is not used.
     last = sightings.groupBy("activity_id").agg(F.max_by("updated_at", "load_number").alias("seen"))
     joined = activity.join(last, "activity_id", "left")

@@ -26,9 +26,10 @@ _TOLERANCE = 1e-15
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price level of each UTC day on which ``pairs`` of neighbouring sales start or end.
 
-    The levels are the least-squares fit to the logarithms of the pairs' price ratios. Only days that
-    chains of pairs connect can be compared, so each such group has its own ``base_day``, the first,
-    whose ``price_index`` is 100. Sales without a positive price or a time in the calendar are left out.
+    The levels are the least-squares fit to the logarithms of the pairs' price ratios. Only days
+    that chains of pairs connect can be compared, so each such group has its own ``base_day``, the
+    first, whose ``price_index`` is 100. Sales without a positive price or a time in the calendar
+    are left out.
 
     Spark pairs the sales and sums them per two days. Those sums are all that the fit needs, and the
     calendar bounds their number, however many sales there are.
@@ -50,7 +51,9 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = _fit_levels(bases, starts, ends, pairs, rises)
     counts = np.bincount(starts, pairs, len(days)) + np.bincount(ends, pairs, len(days))
     rows = zip(days, days[bases], counts.astype(int), levels)
-    listed = ", ".join(f"({day}, {base}, {count}L, {level:.17e})" for day, base, count, level in rows)
+    listed = ", ".join(
+        f"({day}, {base}, {count}L, {level:.17e})" for day, base, count, level in rows
+    )
     return spark.sql(
         f"""SELECT date_from_unix_date(col1), date_from_unix_date(col2), col3, 100 * exp(col4)
         FROM VALUES {listed}"""
@@ -58,7 +61,7 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_sales(sales: DataFrame) -> DataFrame:
-    """The epoch days ``start`` and ``end`` and the ``log_ratio`` of each token's neighbouring sales."""
+    """The epoch days ``start`` and ``end`` and the ``log_ratio`` of neighbouring sales."""
     day = F.unix_date(block_day(F.col("blocktime"))).alias("day")
     priced = sales.select(*TOKEN, "blocktime", "activity_id", day, "price").where(
         "price > 0 AND day IS NOT NULL"
@@ -68,7 +71,9 @@ def repeat_sales(sales: DataFrame) -> DataFrame:
         with_running(priced, TOKEN, ["blocktime", "activity_id"], {"earlier": earlier})
         .where("earlier.day < day")
         .selectExpr(
-            "earlier.day AS start", "day AS end", "ln(double(price) / double(earlier.price)) AS log_ratio"
+            "earlier.day AS start",
+            "day AS end",
+            "ln(double(price) / double(earlier.price)) AS log_ratio",
         )
     )
 

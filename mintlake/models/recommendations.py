@@ -46,10 +46,10 @@ def recommend_collections(
 
     Implicit ALS learns non-negative factors, the tastes, from every pair of a wallet and a
     collection that it bought. Scoring all pairs would be quadratic, so all collections are put into
-    an inverted file: lists of those that suit the same taste about equally well. A wallet scores only
-    the ``probes`` lists that promise it the most, or more if it owns too much of them. That finds
-    nearly all of its best collections. An ``exact`` search then also scores every list that could
-    still hold a better one, and so equals scoring all pairs.
+    an inverted file: lists of those that suit the same taste about equally well. A wallet scores
+    only the ``probes`` lists that promise it the most, or more if it owns too much of them. That
+    finds nearly all of its best collections. An ``exact`` search then also scores every list that
+    could still hold a better one, and so equals scoring all pairs.
     """
     if search not in ("indexed", "exact"):
         raise ValueError("the search must be 'indexed' or 'exact'")
@@ -87,7 +87,8 @@ def recommend_collections(
 class InvertedFile:
     """The collections in lists of about half the root of their number, with a bound for each list.
 
-    No factor is negative, so a list's greatest factors score at least as high as any of its members.
+    No factor is negative, so a list's greatest factors score at least as high as any of its
+    members.
     """
 
     def __init__(self, collections: DataFrame):
@@ -116,12 +117,14 @@ class InvertedFile:
         return F.expr(f"filter(bounds, b -> coalesce({reach} >= to_beat, true))")
 
     def scores(self, wallets: DataFrame, chosen: Column) -> DataFrame:
-        """The ``score`` of each ``user`` for every ``item`` in the lists that are ``chosen`` for it.
+        """The ``score`` of each ``user`` for every ``item`` in the lists ``chosen`` for it.
 
         A wallet's tastes travel once per list, and the pairs that are made there carry no factors.
         """
         summaries = self._lists.agg(F.collect_list(F.struct("list", "suits", "bonus"))).scalar()
-        bounds = F.expr(f"transform(summaries, s -> struct({_score('s.')} AS bound, s.list AS list))")
+        bounds = F.expr(
+            f"transform(summaries, s -> struct({_score('s.')} AS bound, s.list AS list))"
+        )
         probing = (
             # Wallets take few bytes, but each makes many rows.
             wallets.repartition(shuffle_partitions(wallets.sparkSession), "user")
@@ -157,7 +160,7 @@ def _score(of: str = "") -> str:
 
 
 def _best(scores: DataFrame, purchases: DataFrame, places: int) -> DataFrame:
-    """Each wallet's best new collections with their ``place``; of equals, the more popular first."""
+    """Each wallet's best new collections with their ``place``; ties go to the more popular."""
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
     new = scores.join(purchases, ["user", "item"], "left_anti")
     return new.withColumn("place", place).where(F.col("place") <= places)

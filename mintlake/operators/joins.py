@@ -105,9 +105,9 @@ def left_join_in_grid(
     """A many-to-many left join that is salted on both sides, so that no key's pairs share a task.
 
     Both sides of a crowded key are dealt into blocks, and every two blocks meet in one cell of a
-    grid. Such a key has right rows, so a left row that finds none in a cell is no unmatched row. All
-    other keys have a single cell and are joined as usual. Equal rows fall into the same block; see
-    :func:`number_copies`.
+    grid. Such a key has right rows, so a left row that finds none in a cell is no unmatched row.
+    All other keys have a single cell and are joined as usual. Equal rows fall into the same block;
+    see :func:`number_copies`.
 
     The keys are counted in ``counted`` if those frames are cheaper than the two sides. The counts
     need not be exact, but the second must not have a key that ``right`` lacks.

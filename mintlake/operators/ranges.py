@@ -38,6 +38,6 @@ def flag_covered(rows: DataFrame, ranges: DataFrame, key: str, number: str, flag
         "first AS _first",
         "last AS _last",
     )
-    covers = f"{key} = _key AND {number} >> {_CELL_BITS} = _cell AND {number} BETWEEN _first AND _last"
-    joined = rows.join(cells, F.expr(covers), "left")
+    is_near = F.expr(f"{key} = _key AND {number} >> {_CELL_BITS} = _cell")
+    joined = rows.join(cells, is_near & F.expr(f"{number} BETWEEN _first AND _last"), "left")
     return joined.selectExpr(*rows.columns, f"_cell IS NOT NULL AS {flag}")

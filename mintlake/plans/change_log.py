@@ -39,8 +39,8 @@ from mintlake.sources.writes import append, copy_in, read_near, replace_keys
 CHANGE_ORDER = ("load_number", "step", *RECORD_ORDER)
 
 # The column that is named like a change's table has the new values: all of them for an insert, and
-# for an update the ``changed_columns`` and those that tell where the row is. ``row_id`` is the id of
-# a collection or sale, and ``stored_id`` repeats it if the row was there before the load.
+# for an update the ``changed_columns`` and those that tell where the row is. ``row_id`` is the id
+# of a collection or sale, and ``stored_id`` repeats it if the row was there before the load.
 CHANGE_LOG = Table(
     "change_log",
     {
@@ -75,9 +75,9 @@ def load_change_log(
 ) -> DataFrame:
     """Load like ``populate_all``, log each change, and apply the log to a copy. Returns the log.
 
-    A change names the record that caused it. Setting what a row already holds is no change. The copy,
-    by default ``<out_dir>/copy``, starts from the tables as they were before the first logged load,
-    and follows them for as long as only this job changes them.
+    A change names the record that caused it. Setting what a row already holds is no change. The
+    copy, by default ``<out_dir>/copy``, starts from the tables as they were before the first logged
+    load, and follows them for as long as only this job changes them.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     seed = warehouse.path if warehouse.version else data_dir
@@ -91,7 +91,7 @@ def load_change_log(
 
 
 def apply_change_log(spark: SparkSession, data_dir: str, copy_dir: str) -> DataFrame:
-    """Bring a copy up to date with the log in ``data_dir``. Returns the changes that were new to it."""
+    """Bring a copy up to date with the log in ``data_dir``. Returns what was new to it."""
     log = open_published(spark, data_dir).read(CHANGE_LOG)
     return apply_changes(Warehouse(spark, copy_dir, copy_dir), log).select(_SUMMARY)
 
@@ -167,7 +167,9 @@ def _collection_changes(before: Warehouse, changes: Changes) -> Iterator[DataFra
     stored = keep_keys(read_near(before, NFTS, changes.collections), changes.collections, "nft_id")
     originals = [stored.selectExpr("*", "nft_id AS stored_id")]
     if changes.catalogue is not None:
-        records, ids = usable(changes.catalogue), changes.added[NFTS].select("nft_id", *RECORD_ORDER)
+        records, ids = usable(changes.catalogue), changes.added[NFTS].select(
+            "nft_id", *RECORD_ORDER
+        )
         founders = records.join(ids, list(RECORD_ORDER)).selectExpr(
             "*", "fetched_at AS created_at", "false AS discord_invalid"
         )
@@ -182,7 +184,7 @@ def _collection_changes(before: Warehouse, changes: Changes) -> Iterator[DataFra
 
 
 def _fills(originals: DataFrame, records: DataFrame) -> DataFrame:
-    """A gap is filled by the first record that has a value for it, and one record may fill several."""
+    """A gap is filled by the first record that has a value for it; one may fill several."""
     offers = records.groupBy("nft_symbol", "name").agg(
         *(
             F.expr(f"min(IF({c} IS NULL, NULL, struct(struct({_ARRIVAL}) AS at, {c}))) AS for_{c}")
@@ -207,8 +209,12 @@ def _fills(originals: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _flags(originals: DataFrame, failures: DataFrame) -> DataFrame:
-    firsts = first_per_key(failures.select("nft_symbol", *RESPONSE_ORDER), ["nft_symbol"], RESPONSE_ORDER)
-    unflagged = originals.where("discord_invalid IS NOT TRUE").select("nft_id", "stored_id", "nft_symbol")
+    firsts = first_per_key(
+        failures.select("nft_symbol", *RESPONSE_ORDER), ["nft_symbol"], RESPONSE_ORDER
+    )
+    unflagged = originals.where("discord_invalid IS NOT TRUE").select(
+        "nft_id", "stored_id", "nft_symbol"
+    )
     return lookup(unflagged, firsts, "nft_symbol", "inner").selectExpr(
         "*", "0 AS position", "true AS discord_invalid", "'discord_invalid' AS changed_columns"
     )
@@ -230,7 +236,9 @@ def _sightings(before: Warehouse, merge: ActivityMerge) -> DataFrame:
         WHEN NOT previous.at <=> founded THEN previous.fetched_at
     END"""
     return (
-        lookup(with_running(sales, key, RECORD_ORDER, {"previous": previous}), holders, key, "inner")
+        lookup(
+            with_running(sales, key, RECORD_ORDER, {"previous": previous}), holders, key, "inner"
+        )
         .where(f"(founded IS NULL OR previous IS NOT NULL) AND NOT fetched_at <=> {by_then}")
         .selectExpr("*", "fetched_at AS updated_at", "'updated_at' AS changed_columns")
     )
@@ -259,7 +267,7 @@ def _apply(copy: Warehouse, table: Table, log: DataFrame) -> None:
 
 
 def _last_values(table: Table, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Where each row is, and per column a struct ``new_<column>`` with its last value, if it got one."""
+    """Where each row is, and per column a struct ``new_<column>`` with any last value."""
     place = (CHANGEABLE[table][0], "nft_symbol", *filter(None, [table.dated_by]))
     last = (
         F.expr(
@@ -268,4 +276,6 @@ def _last_values(table: Table, updates: DataFrame, columns: Sequence[str]) -> Da
         )
         for c in columns
     )
-    return materialize(updates.groupBy(*(F.col(f"{table.name}.{c}").alias(c) for c in place)).agg(*last))
+    return materialize(
+        updates.groupBy(*(F.col(f"{table.name}.{c}").alias(c) for c in place)).agg(*last)
+    )

@@ -31,7 +31,7 @@ MERGED_ACCOUNTS = {
 def merge_duplicate_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the least id of each chain of duplicates, and move the others' links and snapshots to it.
+    """Keep the least id of each chain of duplicates, and give it the others' links and snapshots.
 
     Equal links are then kept once; all snapshots stay, and ids that name no account are left alone.
     All six tables change together. Returns every account that was stored before with its
@@ -67,7 +67,9 @@ def _merge(warehouse: Warehouse, network: Network) -> DataFrame:
     removed, taken = materialize(find_duplicates(accounts, network)), taken_ids(warehouse, key)
 
     def moved(rows: DataFrame) -> DataFrame:
-        return lookup(rows, removed, key).withColumn(key, F.coalesce("kept_id", key)).drop("kept_id")
+        return lookup(rows, removed, key).withColumn(
+            key, F.coalesce("kept_id", key)
+        ).drop("kept_id")
 
     def move_snapshots(stats: Table) -> None:
         days = days_in(keep_keys(warehouse.read(stats), removed, key), stats)
@@ -82,7 +84,9 @@ def _merge(warehouse: Warehouse, network: Network) -> DataFrame:
         # The id of a removed account must not be given again.
         partial(record_highest_id, warehouse, key, *taken),
     )
-    links, snapshots = (warehouse.read(table).select(key) for table in (network.links, network.stats))
+    links, snapshots = (
+        warehouse.read(table).select(key) for table in (network.links, network.stats)
+    )
     counts = (
         union_all([links.withColumn("is_link", F.lit(True)), snapshots])
         .groupBy(key)

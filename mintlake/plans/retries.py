@@ -46,8 +46,8 @@ def replay_rejects(
 ) -> DataFrame:
     """Load run by run, repair the links, and retry the rejects once. Returns what was recovered.
 
-    The load and the retry are published one after the other. After a stop, a rerun does whichever is
-    missing; without new responses it then changes nothing.
+    The load and the retry are published one after the other. After a stop, a rerun does whichever
+    is missing; without new responses it then changes nothing.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     responses = open_tables(spark, data_dir).read(RESPONSES)
@@ -66,9 +66,9 @@ def retry_rejects(
 ) -> DataFrame:
     """Give rejected sales and lookups another try on the present tables. Returns what was added.
 
-    Their bodies are read from the responses in ``data_dir``, and each follows the rules of its load,
-    in order of arrival, except that a sale which is stored by now changes nothing. What fails again
-    stays in ``rejects`` with its present reason. So do catalogue records, failed pages, and
+    Their bodies are read from the responses in ``data_dir``, and each follows the rules of its
+    load, in order of arrival, except that a sale which is stored by now changes nothing. What fails
+    again stays in ``rejects`` with its present reason. So do catalogue records, failed pages, and
     whatever has no response any more, all unchanged.
     """
     warehouse = open_published(spark, out_dir)

@@ -23,8 +23,8 @@ WITH RECURSIVE accounts AS (
     ) JOIN kept USING (network, account_id)
 )
 SELECT network, account_id, nft_symbol, kept_id,
-    (SELECT count(*) FROM moved_links AS m WHERE (m.network, m.kept_id) = (a.network, a.account_id))
+    (SELECT count(*) FROM moved_links WHERE network = a.network AND kept_id = a.account_id)
         AS links,
-    (SELECT count(*) FROM moved_snapshots AS m WHERE (m.network, m.kept_id) = (a.network, a.account_id))
+    (SELECT count(*) FROM moved_snapshots WHERE network = a.network AND kept_id = a.account_id)
         AS snapshots
 FROM accounts AS a JOIN kept USING (network, account_id)

@@ -39,9 +39,9 @@ STAGES = (*feeds.CATALOGUE_FEEDS, "discord", "twitter", "market", "activity")
 class Changes:
     """What a load did: the ``stages`` that had responses and the rows ``added`` to each table.
 
-    Added rows also name the response and record that they came from. The other fields are set by the
-    stages concerned: the ``collections`` that are new or changed, the ``catalogue`` records, the
-    lookups that showed ``dead_invites``, and the merge of the ``activity``.
+    Added rows also name the response and record that they came from. The other fields are set by
+    the stages concerned: the ``collections`` that are new or changed, the ``catalogue`` records,
+    the lookups that showed ``dead_invites``, and the merge of the ``activity``.
     """
 
     stages: set[str]
@@ -208,7 +208,9 @@ class Load:
         self._set_aside(merge.rejects)
         self.changes.added[NFT_ACTIVITY], self.changes.activity = merge.added, merge
         self._writes.append(partial(self.store_activity, merge))
-        self._writes.append(partial(record_highest_id, warehouse, "activity_id", merge.added, *taken))
+        self._writes.append(
+            partial(record_highest_id, warehouse, "activity_id", merge.added, *taken)
+        )
 
     def _add_social(self, network: Network, merge: SocialMerge, taken: list[DataFrame]) -> None:
         self._set_aside(merge.rejects)

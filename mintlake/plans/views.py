@@ -1,7 +1,7 @@
 """The tables, reports and worklists for people who write SQL.
 
-The reports are views in Spark SQL. Spark keeps only their text and resolves it on every use, so they
-cost nothing until they are asked for, and then follow the table views and ``report_time``.
+The reports are views in Spark SQL. Spark keeps only their text and resolves it on every use, so
+they cost nothing until they are asked for, and then follow the table views and ``report_time``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ _VIEWS = {
     "discord_refresh_due": ("discord_refresh_due", {}),
     "twitter_refresh_due": ("twitter_refresh_due", {}),
     "discords_pending_update": ("discords_pending_update", {"as_of": "report_time"}),
-    "shared_discord": ("shared", {"network": "discord", "firsts": "discord_eligible", "how": "LEFT"}),
+    "shared_discord": (
+        "shared", {"network": "discord", "firsts": "discord_eligible", "how": "LEFT"}
+    ),
     "shared_twitter": ("shared", {"network": "twitter", "firsts": "nfts", "how": "INNER"}),
     "backfill_discord_links": ("backfill", {"network": "discord", "may_lack_symbols": "true"}),
     "backfill_twitter_links": ("backfill", {"network": "twitter", "may_lack_symbols": "false"}),

@@ -18,7 +18,8 @@ class Table:
     ``dated_by`` names the timestamp or epoch-seconds column whose UTC day divides the table into
     folders. ``divided_by`` names a text column, never null, that divides it above the days.
     ``sharded_by`` is an SQL expression whose hash divides it instead, so that changing a few rows
-    rewrites a few folders. ``bucketed_by`` names the column on which it is joined without a shuffle.
+    rewrites a few folders. ``bucketed_by`` names the column on which it is joined without a
+    shuffle.
 
     The files of a ``traced`` table have one more column, ``loaded_by``: the name of the load or
     stream that added the row, or null for a row that was there from the start.

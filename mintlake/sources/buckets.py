@@ -26,7 +26,9 @@ def write_buckets(rows: DataFrame, table: Table, path: str, count: int) -> None:
 
 
 @contextmanager
-def reading_buckets(spark: SparkSession, table: Table, folders: Sequence[str]) -> Iterator[DataFrame]:
+def reading_buckets(
+    spark: SparkSession, table: Table, folders: Sequence[str]
+) -> Iterator[DataFrame]:
     """The rows of one or more bucketed folders, for the actions that run inside the block."""
     key, base = table.bucketed_by, folders[0].rpartition("/write=")[0]
     partitions = (f"PARTITION (folder = {n}) LOCATION {_quoted(f)}" for n, f in enumerate(folders))

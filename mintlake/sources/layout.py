@@ -106,7 +106,9 @@ def read_folders(
         else:
             parts.append(spark.read.schema(dated if is_sink(folder) else table.ddl).parquet(folder))
     for base, written in by_base.items():
-        parts.append(spark.read.schema(f"{dated}, write string").load(written, "parquet", basePath=base))
+        parts.append(
+            spark.read.schema(f"{dated}, write string").load(written, "parquet", basePath=base)
+        )
 
     def declared(rows: DataFrame) -> DataFrame:
         if with_day:

@@ -56,7 +56,9 @@ class Tables(ABC):
 
     def read_days(self, table: Table, days: Days) -> DataFrame:
         """The rows of some days; ``None`` stands for the rows without a time."""
-        rows = read_folders(self.spark, table, folders_for(self.folders(table), days), with_day=True)
+        rows = read_folders(
+            self.spark, table, folders_for(self.folders(table), days), with_day=True
+        )
         return rows.where(is_one_of(days)).drop("day")
 
 
@@ -174,7 +176,7 @@ def open_published(spark: SparkSession, out_dir: str) -> Warehouse:
 
 
 def redo_if_overtaken[Result](warehouse: Warehouse, job: Callable[[], Result]) -> Result:
-    """Run a job that publishes. If another one publishes first, run it again on the newer tables."""
+    """Run a job that publishes. If another publishes first, run it again on the newer tables."""
     for _ in range(_ATTEMPTS - 1):
         try:
             return job()

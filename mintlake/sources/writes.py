@@ -47,8 +47,9 @@ def append(
 ) -> None:
     """Add rows to a table.
 
-    The newest folder of each partition that they fall on is written again with them, as far as those
-    add up to ``top_up_bytes``. The list of folders thus grows with the data, not with the loads.
+    The newest folder of each partition that they fall on is written again with them, as far as
+    those add up to ``top_up_bytes``. The list of folders thus grows with the data, not with the
+    loads.
     """
     table = table.written
     rows = table.conform(rows)
@@ -82,7 +83,7 @@ def replace_days(warehouse: Warehouse, table: Table, rows: DataFrame, days: Days
 def replace_keys(
     warehouse: Warehouse, table: Table, key: str, rows: DataFrame, gone: DataFrame | None = None
 ) -> DataFrame:
-    """In a sharded table, put ``rows`` in the place of all rows whose key is in them or in ``gone``.
+    """In a sharded table, let ``rows`` replace all rows whose key is in them or in ``gone``.
 
     ``rows`` are computed once, and returned in a form that is cheap to read again. That same pass
     observes which shards they fall on, and only those are read and rewritten.
@@ -108,7 +109,7 @@ def read_near(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def read_loaded_by(warehouse: Warehouse, table: Table, name: str) -> DataFrame:
-    """The rows of a traced table that the load or stream of this name has added to this warehouse."""
+    """The rows of a traced table that the load or stream of this name has added here."""
     own = [f for f in warehouse.folders(table) if f.startswith(f"{warehouse.path}/{table.name}/")]
     rows = read_folders(warehouse.spark, table.written, own)
     return rows.where(F.col("loaded_by") == name).drop("loaded_by")
@@ -118,7 +119,9 @@ def copy_in(warehouse: Warehouse, *tables: Table) -> None:
     """Copy whatever the tables still list of the seed, so that they no longer depend on it."""
 
     def copy(table: Table) -> None:
-        if old := [f for f in warehouse.folders(table) if not (_is_own(warehouse, f) or is_sink(f))]:
+        if old := [
+            f for f in warehouse.folders(table) if not (_is_own(warehouse, f) or is_sink(f))
+        ]:
             _write_over(warehouse, table, old, read_folders(warehouse.spark, table.written, old))
 
     in_parallel(warehouse.spark, *(partial(copy, table) for table in tables))

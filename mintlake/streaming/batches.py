@@ -77,9 +77,9 @@ def follow_runs(
 ) -> StreamingQuery:
     """Call ``apply`` with the responses of whole runs, in the order of the runs.
 
-    With ``runs_per_batch``, the stream follows the markers of :func:`announce_run`, and a backlog of
-    any length is taken that many new runs at a time. Without it, no markers are needed, and a batch
-    has all files that have landed. A run that is announced after later ones is still loaded.
+    With ``runs_per_batch``, the stream follows the markers of :func:`announce_run`, and a backlog
+    of any length is taken that many new runs at a time. Without it, no markers are needed, and a
+    batch has all files that have landed. A run that is announced after later ones is still loaded.
     """
     if not runs_per_batch:
         return follow_landing(warehouse, name, landing_dir, [RESPONSES], apply, every, None)
@@ -103,7 +103,9 @@ def follow_runs(
             bookmark.write(current, due[-1])
 
     arrivals = spark.readStream.option("maxFilesPerTrigger", runs_per_batch).text(markers)
-    return keep_current(warehouse, f"{name}-runs", arrivals.select(run_id).dropna(), open_runs, every)
+    return keep_current(
+        warehouse, f"{name}-runs", arrivals.select(run_id).dropna(), open_runs, every
+    )
 
 
 def run_folder(run_id: int) -> str:
@@ -151,7 +153,9 @@ def keep_current(
     def publish(batch: DataFrame, batch_id: int) -> None:
         listed = current.all_folders()
         with scratch_scope():
-            in_parallel(spark, lambda: apply(current, batch), lambda: bookmark.write(current, batch_id))
+            in_parallel(
+                spark, lambda: apply(current, batch), lambda: bookmark.write(current, batch_id)
+            )
         current.publish()
         sweeper.sweep(listed - current.all_folders())
 

@@ -25,17 +25,20 @@ _NAME = "market-stream"
 
 
 def start_market(
-    warehouse: Warehouse, landing_dir: str, every: str | None = None, max_files: int = FILES_PER_BATCH
+    warehouse: Warehouse,
+    landing_dir: str,
+    every: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append a snapshot per sound market response that lands below ``<landing_dir>/responses``.
 
-    Each response must land once, in any order. The sink is listed in the warehouse once, and reports
-    see each batch as soon as Spark commits it there; nothing is published per batch.
+    Each response must land once, in any order. The sink is listed in the warehouse once, and
+    reports see each batch as soon as Spark commits it there; nothing is published per batch.
 
     Responses are joined with the catalogue as it is at the start. Those that give no snapshot are
-    counted in the query's progress, under ``market``, and stay pending: while the stream is stopped,
-    ``load_market`` adds those whose collection is known by then and sets the rest aside. Neither
-    repeats what the other has loaded.
+    counted in the query's progress, under ``market``, and stay pending: while the stream is
+    stopped, ``load_market`` adds those whose collection is known by then and sets the rest aside.
+    Neither repeats what the other has loaded.
     """
     current = warehouse.reopen()
     sink = redo_if_overtaken(current, partial(_open_sink, current))
@@ -43,7 +46,9 @@ def start_market(
     keep = materialize if every else lambda rows: rows
     responses = read_landing(current.spark, landing_dir, RESPONSES, max_files)
     if current.holds(LOADED_RANGES):
-        responses = not_loaded(responses, keep(current.read(LOADED_RANGES).where("feed = 'market'")))
+        responses = not_loaded(
+            responses, keep(current.read(LOADED_RANGES).where("feed = 'market'"))
+        )
     known = keep(current.read(NFTS).select("nft_symbol"))
     screened = reject_unknown_collections(read_market_stats(responses), known).observe(
         "market",

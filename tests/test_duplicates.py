@@ -46,6 +46,8 @@ def test_shared_guild_is_no_duplicate_and_removed_ids_are_not_given_again(spark,
         responses=[response(1, "discord", {"guild": {}}, "new")],
     )
 
-    assert values(merge_duplicate_accounts(spark, data_dir, out_dir), "kept_id") == [0, 1, 2, 3, 4, 4]
+    assert values(
+        merge_duplicate_accounts(spark, data_dir, out_dir), "kept_id"
+    ) == [0, 1, 2, 3, 4, 4]
     assert rows_of(Warehouse(spark, out_dir).read(DISCORD.links)) == [(4, None)]
     assert values(load_discord(spark, data_dir, out_dir), "discord_id") == [6]

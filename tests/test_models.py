@@ -173,7 +173,9 @@ def test_wallet_scores_a_small_part_of_a_large_catalogue(spark):
     def tastes(name):
         return f"transform(sequence(1, 32), n -> float(pmod(hash(id, n), 100))) AS {name}"
 
-    index = InvertedFile(spark.range(10_000).selectExpr("id AS item", tastes("suits"), "0d AS bonus"))
+    index = InvertedFile(
+        spark.range(10_000).selectExpr("id AS item", tastes("suits"), "0d AS bonus")
+    )
     wallets = spark.range(20).selectExpr("id AS user", tastes("likes"), "3 AS owned")
 
     assert 20 * 400 < index.scores(wallets, index.most_promising(10, 10)).count() <= 20 * 510

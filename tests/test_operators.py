@@ -182,14 +182,18 @@ def test_grid_spreads_the_pairs_of_one_key_and_keeps_unmatched_rows(spark, rows_
 def test_ranges_cover_exactly_their_numbers(spark):
     asked = [n + shift for n in (-(2**63), -300, 2**20 - 300, 2**63 - 600) for shift in range(600)]
     held = set(Random(3).sample(asked, 2_300))
-    numbers = spark.createDataFrame([("k", n, n) for n in [*held] * 2], "key string, first long, last long")
+    numbers = spark.createDataFrame(
+        [("k", n, n) for n in [*held] * 2], "key string, first long, last long"
+    )
     halves = (merge_ranges(numbers.where(f"first % 5 {test}"), ["key"]) for test in ("< 3", "> 1"))
 
     ranges = merge_ranges(next(halves).union(next(halves)), ["key"])
 
     rows = spark.createDataFrame(product(["k", "other"], asked), "key string, n long")
     flagged = values(flag_covered(rows, ranges, "key", "n", "is_in"), "key", "n", "is_in")
-    assert flagged == [(key, n, key == "k" and n in held) for key, n in product(["k", "other"], asked)]
+    assert flagged == [
+        (key, n, key == "k" and n in held) for key, n in product(["k", "other"], asked)
+    ]
     assert ranges.count() == sum(n - 1 not in held or n % 2**20 == 0 for n in held)
 
 

@@ -126,7 +126,9 @@ def test_changed_rows_are_computed_once(spark, export, out_dir):
 @pytest.mark.parametrize(("n_fetched", "buckets_read"), [(1, 1), (20_000, 8)])
 def test_stored_sales_are_never_shuffled(spark, export, out_dir, n_fetched, buckets_read):
     stored = {"nfts": collections("a"), "nft_activity": [sale(n) for n in range(1, 500)]}
-    loads.load_activity(spark, export(**stored, responses=[response(1, "activity", [event("sig0")])]), out_dir)
+    loads.load_activity(
+        spark, export(**stored, responses=[response(1, "activity", [event("sig0")])]), out_dir
+    )
     warehouse = Warehouse(spark, out_dir)
     append(warehouse, SALE_SIGNATURES, spark.sql("SELECT 'sig500' AS signature"), top_up_bytes=0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -159,12 +161,16 @@ def test_later_activity_load_reads_no_stored_day(spark, export, out_dir):
 
     warehouse = Warehouse(spark, out_dir)
     assert values(warehouse.read_days(NFT_ACTIVITY, [None]), "activity_id") == [8]
-    assert values(warehouse.read(SALE_SIGHTINGS), "activity_id", "updated_at") == [(7, at(minutes=2))]
+    assert values(
+        warehouse.read(SALE_SIGHTINGS), "activity_id", "updated_at"
+    ) == [(7, at(minutes=2))]
 
 
 def test_loaded_responses_take_one_range_per_feed_however_they_are_mixed(spark, export, out_dir):
     def load(numbers, *stages):
-        landed = [response(seq, ("market", "twitter", "other")[seq % 3], {}, "a") for seq in numbers]
+        landed = [
+            response(seq, ("market", "twitter", "other")[seq % 3], {}, "a") for seq in numbers
+        ]
         warehouse = Warehouse(spark, out_dir)
         populate(warehouse, open_tables(spark, export(responses=landed)).read(RESPONSES), stages)
         return rows_of(warehouse.read(LOADED_RANGES)), warehouse.read(REJECTS).count()

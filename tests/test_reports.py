@@ -202,7 +202,9 @@ def test_overview_spreads_a_million_pairs_of_links(spark, export, accounts):
         nfts=[collection(n, symbol) for n, symbol in enumerate(symbols)],
         nft_market=[{"nft_symbol": symbol, "total_volume": 1} for symbol in symbols],
         discord_nfts=[
-            {"discord_id": n % accounts, "nft_symbol": s} for n in range(1_000) for s in symbols[::2]
+            {"discord_id": n % accounts, "nft_symbol": s}
+            for n in range(1_000)
+            for s in symbols[::2]
         ],
         twitter_nfts=[{"twitter_id": n % accounts, "nft_symbol": "hot"} for n in range(1_000)],
     )

@@ -53,7 +53,9 @@ def test_replay_equals_one_record_at_a_time(spark, data_dir, export, out_dir):
     assert_holds(warehouse, model.tables)
     rejects = values(warehouse.read(REJECTS), "seq", "position", "stage")
     lookups = [seq for seq, _, stage in rejects if stage in HISTORIES]
-    sales = [(seq, place) for seq, place, stage in rejects if stage == "activity" and place is not None]
+    sales = [
+        (seq, place) for seq, place, stage in rejects if stage == "activity" and place is not None
+    ]
     assert lookups == values(without_snapshot(model, responses), "seq")
     assert sales == sorted(model.rejected_sales)
     assert_same_rows(replay_rejects(spark, data_dir, out_dir), expected)
@@ -63,7 +65,9 @@ def test_replay_equals_one_record_at_a_time(spark, data_dir, export, out_dir):
 def test_retry_on_its_own_after_the_collection_has_arrived(spark, export, out_dir):
     early = [
         response(1, "market", {}, "n"),
-        response(2, "activity", [event("s", "n"), event("s", "n"), event("t", "n"), event("u", "n")]),
+        response(
+            2, "activity", [event("s", "n"), event("s", "n"), event("t", "n"), event("u", "n")]
+        ),
         response(3, "discord", "", "n", status=404),
         response(4, "market", {}, "n"),
     ]
