@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -30,6 +29,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_TAGS = frozenset(
     "aside button dialog footer menu nav noscript select svg template".split()
 )
+_TELLING_TAGS = _FURNITURE_TAGS.union(["article", "form", "header", "main"])
 _FURNITURE_ROLES = frozenset("banner complementary contentinfo dialog navigation search".split())
 # Words in a class or id: for what others have written, for the rest of a site, and for mere layout.
 _FOREIGN_WORDS = frozenset("ad ads advert adverts advertisement comment comments sponsored".split())
@@ -56,6 +56,7 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_MAY_TELL = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _WORD = re.compile(r"\w")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
@@ -252,13 +253,11 @@ def _look(pieces: list[str], unlinked: list[str]) -> int:
     return _LINKED if 2 * sum(map(len, unlinked)) < sum(map(len, pieces)) else _TEXT
 
 
-# The pages of a host open the same elements over and over.
-@lru_cache(maxsize=256)
 def _kinds_of(name: str, attributes: str) -> tuple[int, ...]:
     """The regions that an element opens, outermost first."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    if name in ("html", "body"):
+    if name in ("html", "body") or not (name in _TELLING_TAGS or _MAY_TELL.search(attributes)):
         return ()
+    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return (_FURNITURE,)
     if name in _INLINE or name in _HEADINGS:
