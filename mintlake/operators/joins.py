@@ -95,27 +95,11 @@ def join_in_blocks(
     return copied.join(dealt.hint("merge"), [key, "_block"]).drop("_block")
 
 
-def left_join_in_grid(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    counted: tuple[DataFrame, DataFrame] | None = None,
-    rows_per_block: int = 100,
-) -> DataFrame:
-    """A many-to-many left join that is salted on both sides, so that no key's pairs share a task.
-
-    Both sides of a crowded key are dealt into blocks, and every two blocks meet in one cell of a
-    grid. Such a key has right rows, so a left row that finds none in a cell is no unmatched row.
-    All other keys have a single cell and are joined as usual. Equal rows fall into the same block;
-    see :func:`number_copies`.
-
-    The keys are counted in ``counted`` if those frames are cheaper than the two sides. The counts
-    need not be exact, but the second must not have a key that ``right`` lacks.
-    """
-    lefts, rights = (rows.select(key) for rows in counted or (left, right))
-    grids = (
-        lefts.selectExpr("*", "1 AS _side")
-        .union(rights.selectExpr("*", "0"))
+def plan_grids(left: DataFrame, right: DataFrame, key: str, rows_per_block: int = 100) -> DataFrame:
+    """The keys that both sides have and that fill more than one block, with each side's blocks."""
+    return (
+        left.selectExpr(key, "1 AS _side")
+        .union(right.selectExpr(key, "0"))
         .groupBy(key)
         .agg(
             F.expr(f"ceil(sum(_side) / {rows_per_block}) AS _height"),
@@ -124,6 +108,18 @@ def left_join_in_grid(
         .where("_height * _width > 1")
     )
 
+
+def left_join_in_grid(left: DataFrame, right: DataFrame, key: str, grids: DataFrame) -> DataFrame:
+    """A many-to-many left join that is salted on both sides, so that no key's pairs share a task.
+
+    Both sides of a key in ``grids`` are dealt into blocks, and every two blocks meet in one cell.
+    Such a key has right rows, so a left row that finds none in a cell is no unmatched row. All
+    other keys have a single cell. Equal rows fall into the same block; see :func:`number_copies`.
+
+    :func:`plan_grids` may be given cheaper frames than the two sides. Their counts need not be
+    exact, but the second must have no key that ``right`` lacks.
+    """
+
     def place(rows: DataFrame, dealt: str, copied: str, mark: str) -> DataFrame:
         return lookup(rows, grids, key).selectExpr(
             *rows.columns,

@@ -12,9 +12,10 @@ from mintlake.functions.amounts import in_coins, listed_ratio, mean
 from mintlake.functions.sales import completed_sales
 from mintlake.functions.times import first_second_from, time_cutoff
 from mintlake.networks import DISCORD, NETWORKS, TWITTER, Network
-from mintlake.operators.joins import left_join_in_grid, lookup, number_copies
+from mintlake.operators.joins import left_join_in_grid, lookup, number_copies, plan_grids
 from mintlake.operators.snapshots import latest_snapshot
 from mintlake.schemas import AMOUNT, NFT_ACTIVITY, NFT_MARKET, NFTS, Table
+from mintlake.scratch import materialize
 from mintlake.settings import AS_OF
 from mintlake.sources.tables import Tables, open_tables
 
@@ -137,20 +138,28 @@ def scale_amounts(market: DataFrame) -> DataFrame:
 def overview(
     nfts: DataFrame, market: DataFrame, social: Mapping[Network, tuple[DataFrame, DataFrame]]
 ) -> DataFrame:
-    """Assemble the main report from newest snapshots; ``social`` holds links and snapshots."""
-    traded = scale_amounts(market.where("total_volume IS NOT NULL"))
+    """Assemble the main report from newest snapshots; ``social`` holds links and snapshots.
+
+    A collection's rows are the product of its links. Where those are many, a grid spreads them.
+    """
+    grids = plan_grids(social[DISCORD][0], social[TWITTER][0], "nft_symbol")
+    is_crowded = not grids.isEmpty()
 
     def audience(network: Network) -> DataFrame:
         links, snapshots = social[network]
-        # Links that repeat, or whose accounts have equal figures, must still be dealt evenly.
-        draw = F.xxhash64(network.account_id, "copy").alias(f"{network.name}_draw")
-        distinct = number_copies(links, "copy").select(*links.columns, draw)
-        return linked_audience(network, distinct, snapshots)
-
-    with_discord = nfts.join(traded, "nft_symbol").join(audience(DISCORD), "nft_symbol", "left")
-    shown = [c for c in with_discord.columns if c in STORED_OVERVIEW.types or c == "discord_draw"]
-    links = (social[DISCORD][0], social[TWITTER][0])
-    report = left_join_in_grid(with_discord.select(shown), audience(TWITTER), "nft_symbol", links)
+        if is_crowded:
+            # Links that repeat, or whose accounts have equal figures, must still be dealt evenly.
+            draw = F.xxhash64(network.account_id, "copy").alias(f"{network.name}_draw")
+            links = number_copies(links, "copy").select(*links.columns, draw)
+        return linked_audience(network, links, snapshots)
+
+    shown = nfts.selectExpr(*(c for c in NFTS.columns if c in STORED_OVERVIEW.types))
+    traded = scale_amounts(market.where("total_volume IS NOT NULL"))
+    report = shown.join(traded, "nft_symbol").join(audience(DISCORD), "nft_symbol", "left")
+    if is_crowded:
+        report = left_join_in_grid(report, audience(TWITTER), "nft_symbol", materialize(grids))
+    else:
+        report = report.join(audience(TWITTER), "nft_symbol", "left")
     return STORED_OVERVIEW.conform(
         report.withColumn("listed_pct", listed_ratio("listed_count", "mint_size"))
     )

@@ -154,7 +154,7 @@ def written_folders(warehouse: Warehouse, table: Table, path: str) -> list[str]:
 
 
 class Sweeper:
-    """Removes folders that this run has written and then replaced, once readers have had their time.
+    """Removes folders that this run has written and then replaced, once readers are done.
 
     Those of other runs are never removed; the job ``unlisted_folders`` names them.
     """

@@ -17,6 +17,7 @@ from mintlake.operators.joins import (
     left_join_in_grid,
     lookup,
     narrow_to_likely,
+    plan_grids,
 )
 from mintlake.operators.matching import match_first_come
 from mintlake.operators.numbering import assign_ids, number_rows
@@ -166,12 +167,12 @@ def test_grid_spreads_the_pairs_of_one_key_and_keeps_unmatched_rows(spark, rows_
     left, right = ([(k, n) for k in sizes for n in range(sizes[k][side])] for side in (0, 1))
     left, right = left + left[:3], [*right, *right[:3], ("unasked", 0)]
 
-    pairs = left_join_in_grid(
-        spark.createDataFrame(left, "key string, a long"),
-        spark.createDataFrame(right, "key string, b long"),
-        "key",
-        rows_per_block=rows_per_block,
-    )
+    sides = [
+        spark.createDataFrame(rows, f"key string, {name} long")
+        for rows, name in ((left, "a"), (right, "b"))
+    ]
+
+    pairs = left_join_in_grid(*sides, "key", plan_grids(*sides, "key", rows_per_block))
 
     partners = {key: [b for twin, b in right if key and twin == key] or [None] for key in sizes}
     expected = Counter((key, a, b) for key, a in left for b in partners[key])
