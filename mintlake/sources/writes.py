@@ -146,9 +146,11 @@ def written_folders(warehouse: Warehouse, table: Table, path: str) -> list[str]:
         folders = [
             f"{folder}/{name}"
             for folder in folders
-            for name in warehouse.root.names_in(folder.removeprefix(f"{warehouse.path}/"))
+            for name in warehouse.root.names_in(_inside(warehouse, folder))
             if name.startswith(f"{column}=")
         ]
+    if not folders:
+        warehouse.root.remove(_inside(warehouse, path))
     warehouse.made.update(folders)
     return folders
 
@@ -169,8 +171,15 @@ class Sweeper:
         self._waiting.extend((now + self._keep_seconds, folder) for folder in made & replaced)
         made -= replaced
         while self._waiting and self._waiting[0][0] <= now:
-            _, folder = self._waiting.popleft()
-            self._warehouse.root.remove(folder.removeprefix(f"{self._warehouse.path}/"))
+            self._remove(self._waiting.popleft()[1])
+
+    def _remove(self, folder: str) -> None:
+        """The folder of a write goes with the last of its partitions."""
+        root, name = self._warehouse.root, _inside(self._warehouse, folder)
+        root.remove(name)
+        write = name.removesuffix(partition_of(folder))
+        if not any("=" in entry for entry in root.names_in(write)):
+            root.remove(write)
 
 
 def count_for_size(warehouse: Warehouse, folders: Sequence[str]) -> int:
@@ -198,6 +207,10 @@ def _write_over(
     warehouse.swap(table, old, written_folders(warehouse, table, path))
 
 
+def _inside(warehouse: Warehouse, folder: str) -> str:
+    return folder.removeprefix(f"{warehouse.path}/")
+
+
 def _is_own(warehouse: Warehouse, folder: str) -> bool:
     return folder.startswith(f"{warehouse.path}/") and partition_of(folder) is not None
 
