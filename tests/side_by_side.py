@@ -8,6 +8,7 @@ that change or capture the whole process run alone at the end. ``TEST_THREADS=1`
 from __future__ import annotations
 
 import inspect
+import sys
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -20,6 +21,8 @@ def _needs_the_process(item: pytest.Function) -> bool:
 
 class SideBySide:
     def __init__(self, threads: int):
+        # Otherwise every call to the JVM waits five milliseconds for a test that is computing.
+        sys.setswitchinterval(0.0002)
         self._pool = ThreadPoolExecutor(threads)
         self._started: dict[pytest.Function, Future] = {}
         self._is_starting = False

@@ -187,8 +187,8 @@ def assert_holds(warehouse: Warehouse, tables: Mapping[str, Rows]) -> None:
 
 def largest_task_share(rows: DataFrame) -> float:
     """The part of all rows that the busiest task produces."""
-    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
-    return max(sizes) / sum(sizes)
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
 def physical_plan(rows: DataFrame) -> str:
