@@ -8,7 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
-from string import ascii_letters
+from string import ascii_letters, ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,9 +46,14 @@ _NUMERAL = r"[0-9]++(?:[.,][0-9]++){0,6}+"
 _TOKEN = rf"[{ascii_letters}]+{_LETTER}*|{_LETTER}+|{_NUMERAL}|[$€£¥%°{_UNSPACED}]"
 _NUMBER = rf"(?:{_NUMERAL}|(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER}))"
 _CAPITALISED = rf"\p{{Lu}}\p{{M}}*\p{{Ll}}{_LETTER}*"
-# In a template, a value of several words is one token: "two hundred and five", or "Mary Ann".
+_BEGINS_LIKE_A_NUMBER = "".join(
+    f"[{''.join(sorted({word[n] + word[n].upper() for word in NUMBER_WORDS}))}]" for n in range(3)
+)
+# In a template, a value of several words is one token: "two hundred and five", or "Mary Ann". Most
+# words show at once that they are neither, and the first form is a short cut for those.
 _TEMPLATE_TOKEN = (
-    rf"{_NUMBER}(?:(?:(?<=hundred|thousand) and)?[ -]{_NUMBER}){{0,15}}"
+    rf"(?!{_BEGINS_LIKE_A_NUMBER})[{ascii_lowercase}]+{_LETTER}*"
+    rf"|{_NUMBER}(?:(?:(?<=hundred|thousand) and)?[ -]{_NUMBER}){{0,15}}"
     rf"|{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,15}}|{_TOKEN}"
 )
 
@@ -226,27 +231,31 @@ def _with_template(texts: DataFrame) -> DataFrame:
     """
 
     def kind(token: Column, word: Column) -> Column:
-        first = F.substring_index(F.substring_index(word, " ", 1), "-", 1)
+        is_number = ((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS)
+        is_folded = word.contains(" ") | word.contains("-")
         return (
-            F.when(F.col("is_verbatim"), None)
-            .when(((word >= "0") & (word < ":")) | first.isin(NUMBER_WORDS), NUMBER)
+            F.when(is_number | is_folded & word.rlike(f"^{_NUMBER}"), NUMBER)
             .when(word.isin(UNITS), UNIT)
             .when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
         )
 
-    def tokens(pattern: str) -> Column:
-        return F.regexp_extract_all(or_empty("text"), F.lit(pattern), 0)
+    def tokens(text: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"(?![ ,.])(?:{pattern})"), 0)
+
+    def either(verbatim: Column, template: Column) -> Column:
+        return F.when(F.col("is_verbatim"), verbatim).otherwise(template)
 
     def hashed(word: Column, placeholder: Column) -> Column:
         literal = F.xxhash64(word).bitwiseAND(-2)
         return F.when(placeholder.isNull(), literal).otherwise(F.xxhash64(placeholder).bitwiseOR(1))
 
-    either = F.when(F.col("is_verbatim"), tokens(_TOKEN)).otherwise(tokens(_TEMPLATE_TOKEN))
+    text, no_kinds = or_empty("text"), F.array_repeat(F.lit(None).cast("string"), F.size("tokens"))
+    lowered = F.transform("tokens", lambda token: F.lower(token))
     return (
         texts.withColumn("is_verbatim", F.explode(F.lit([True, False])))
-        .withColumn("tokens", either)
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("kinds", F.zip_with("tokens", "words", kind))
+        .withColumn("tokens", either(tokens(F.lower(text), _TOKEN), tokens(text, _TEMPLATE_TOKEN)))
+        .withColumn("words", either(F.col("tokens"), lowered))
+        .withColumn("kinds", either(no_kinds, F.zip_with("tokens", "words", kind)))
         .withColumn("template", F.zip_with("words", "kinds", hashed))
         .drop("text", "tokens")
     )
