@@ -11,6 +11,7 @@ from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mintlake.functions.sales import only_sales
 from mintlake.merges.activity import with_last_sightings
@@ -44,7 +45,7 @@ def reading_signatures(warehouse: Warehouse) -> AbstractContextManager[DataFrame
 
 def store_sales(warehouse: Warehouse, added: DataFrame, seen_again: DataFrame) -> None:
     """Append new sales, their signatures, and the sightings of stored ones."""
-    sightings = seen_again.selectExpr("*", f"{warehouse.version + 1}L AS load_number")
+    sightings = seen_again.selectExpr("*", f"{_next_load_number(warehouse)}L AS load_number")
     if None in map(partition_of, warehouse.folders(NFT_ACTIVITY)):
         # An exported table has yet to be divided into days, and takes the sightings in on the way.
         stored = with_last_sightings(warehouse.read(NFT_ACTIVITY), sightings)
@@ -62,3 +63,10 @@ def fold_sightings(warehouse: Warehouse) -> None:
         days = days_in(warehouse.read(SALE_SIGHTINGS), NFT_ACTIVITY)
         replace_days(warehouse, NFT_ACTIVITY, read_current(warehouse, NFT_ACTIVITY, days), days)
         warehouse.drop(SALE_SIGHTINGS)
+
+
+def _next_load_number(warehouse: Warehouse) -> int:
+    """One above all stored sightings, which may come from a seed with a longer history."""
+    if not warehouse.holds(SALE_SIGHTINGS):
+        return 1
+    return (warehouse.read(SALE_SIGHTINGS).agg(F.max("load_number")).first()[0] or 0) + 1
