@@ -21,6 +21,7 @@ from mintlake.plans import (
     quality,
     reports,
     retries,
+    sale_upkeep,
     trading,
     transfer,
     views,
@@ -94,6 +95,7 @@ JOBS = {
         quality.check_constraints,
         histories.write_daily_histories,
         compaction.compact_histories,
+        sale_upkeep.compact_sales,
         compaction.compact_warehouse,
         compaction.unlisted_folders,
     ),

@@ -134,6 +134,20 @@ def publish_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFr
     return warehouse.read(table)
 
 
+def write_unlisted(
+    warehouse: Warehouse, table: Table, rows: DataFrame, count: int = 0
+) -> list[str]:
+    """Write ``rows`` to new folders and return those. A ``count`` sets the shards or buckets."""
+    count = count or hash_count(warehouse.folders(table)) or _count_by_size(warehouse, table)
+    path = new_folder(warehouse, table)
+    if table.bucketed_by:
+        path = f"{path}/buckets={count}"
+        write_buckets(rows, table, path, count)
+    else:
+        write_table(rows, table.written, path, count)
+    return written_folders(warehouse, table, path)
+
+
 def new_folder(warehouse: Warehouse, table: Table) -> str:
     """An unused path for one write of a table."""
     return f"{warehouse.path}/{table.name}/write={unique_name()}"
@@ -197,14 +211,7 @@ def _count_by_size(warehouse: Warehouse, table: Table, like: Table | None = None
 def _write_over(
     warehouse: Warehouse, table: Table, old: Collection[str], rows: DataFrame, count: int = 0
 ) -> None:
-    count = count or hash_count(warehouse.folders(table)) or _count_by_size(warehouse, table)
-    path = new_folder(warehouse, table)
-    if table.bucketed_by:
-        path = f"{path}/buckets={count}"
-        write_buckets(rows, table, path, count)
-    else:
-        write_table(rows, table.written, path, count)
-    warehouse.swap(table, old, written_folders(warehouse, table, path))
+    warehouse.swap(table, old, write_unlisted(warehouse, table, rows, count))
 
 
 def _inside(warehouse: Warehouse, folder: str) -> str:
