@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from mintlake.session import shuffle_partitions
 
-_BLOOM_WORDS = 1 << 21
+# The greatest size of a Bloom filter, which every executor gets a copy of.
+BLOOM_BYTES = "spark.mintlake.bloomBytes"
+_DEFAULT_BLOOM_BYTES = 128 << 20
+_LEAST_WORDS = 1 << 16
+_PAGE_WORDS = 64
+# With more keys than this in each word, a filter lets over half of all rows through.
+_KEYS_IN_FULL_WORD = 32
 
 
 def lookup(
@@ -53,26 +59,42 @@ def exclude_keys(rows: DataFrame, known: DataFrame, on: str | Sequence[str]) ->
 
 
 def narrow_to_likely(
-    rows: DataFrame, known: DataFrame, key: str, words: int = _BLOOM_WORDS
+    rows: DataFrame, known: DataFrame, key: str, words: int | None = None
 ) -> DataFrame:
     """Without a shuffle, drop most rows whose key is not in ``known``, and none whose key is."""
     return split_off_likely(rows, known, key, words)[0]
 
 
 def split_off_likely(
-    rows: DataFrame, known: DataFrame, key: str, words: int = _BLOOM_WORDS
+    rows: DataFrame, known: DataFrame, key: str, words: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, the rows whose key may be in ``known``, and those whose key surely is not.
 
-    This is a Bloom filter in which a key sets four bits of one word. It has at most ``words`` rows
-    however large ``known`` is, so it can be broadcast; more keys only let more rows through.
+    This is a Bloom filter in which a key sets four bits of one word. ``known`` is counted first, so
+    it should be cheap to read. Unless ``words`` is given, the filter gets a word per key as far as
+    :data:`BLOOM_BYTES` allows; by default, a hundred million keys let about 2% of other rows
+    through. A filter that would be too full to pay is not built, and all rows count as likely.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 24), words)
+    n_keys = known.count()
+    most_bytes = int(rows.sparkSession.conf.get(BLOOM_BYTES, str(_DEFAULT_BLOOM_BYTES)))
+    words = words or max(min(max(n_keys, _LEAST_WORDS), most_bytes // 8), 1)
+    if n_keys > _KEYS_IN_FULL_WORD * words:
+        return rows, rows.limit(0)
+
+    word = f"pmod(xxhash64({key}) >> 24, {words})"
+    page, slot = F.expr(f"{word} DIV {_PAGE_WORDS}"), F.expr(f"int({word} % {_PAGE_WORDS})")
     places = (f"int(xxhash64({key}) >> {shift} & 63)" for shift in (0, 6, 12, 18))
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    bloom = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    bloom = F.broadcast(bloom)
+    # A broadcast row takes several words of its own, so the words travel in pages.
+    in_order = f"transform(sequence(0, {_PAGE_WORDS - 1}), slot -> coalesce(filled[slot], 0L))"
+    bloom = F.broadcast(
+        known.groupBy(page.alias("_page"), slot.alias("slot"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("_page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("filled"))
+        .selectExpr("_page", f"{in_order} AS _words")
+    )
+    is_set = (page == F.col("_page")) & (bits.bitwiseAND(F.get("_words", slot)) == bits)
     return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
 
 

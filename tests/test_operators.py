@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mintlake.operators.components import connected_components
 from mintlake.operators.joins import (
+    BLOOM_BYTES,
     exclude_keys,
     flag_keys,
     join_in_blocks,
@@ -18,6 +19,7 @@ from mintlake.operators.joins import (
     lookup,
     narrow_to_likely,
     plan_grids,
+    split_off_likely,
 )
 from mintlake.operators.matching import match_first_come
 from mintlake.operators.numbering import assign_ids, number_rows
@@ -145,6 +147,32 @@ def test_bloom_filter_loses_no_key_however_small_it_is(spark, words, most_kept):
     assert kept[:200] == list(range(200)) and len(kept) <= most_kept
 
 
+@pytest.mark.parametrize(("n_bytes", "share"), [(128 << 20, 0.001), (400_000, 0.025)])
+def test_bloom_filter_grows_with_its_keys_as_far_as_it_may(spark, n_bytes, share):
+    spark.conf.set(BLOOM_BYTES, str(n_bytes))
+
+    likely, others = split_off_likely(spark.range(600_000), spark.range(300_000), "id")
+
+    n_known, n_mistaken = likely.selectExpr("count_if(id < 3e5)", "count_if(id >= 3e5)").first()
+    assert n_known == 300_000 and share / 20 < n_mistaken / 300_000 < share
+    assert others.count() == 300_000 - n_mistaken
+
+
+def test_bloom_filter_that_would_be_full_is_not_broadcast(spark):
+    spark.conf.set(BLOOM_BYTES, "80")
+
+    likely, others = split_off_likely(spark.range(1_000), spark.range(500), "id")
+
+    assert (likely.count(), others.count()) == (1_000, 0)
+    assert "Broadcast" not in physical_plan(likely)
+
+
+def test_bloom_filter_of_no_keys_lets_nothing_through(spark):
+    likely, others = split_off_likely(spark.range(10), spark.range(0), "id")
+
+    assert (likely.count(), others.count()) == (0, 10)
+
+
 def test_blocks_spread_the_pairs_of_one_key(spark):
     left = [("hot", n) for n in range(60)] + [("x", 0), ("x", 0), (None, 1), ("alone", 2)]
     right = [("hot", n) for n in range(50)] + [("x", 7), (None, 1)]
