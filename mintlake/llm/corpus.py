@@ -77,7 +77,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     They replace columns of the same names. Findings are expected to be rare: only the documents
     that pass a Bloom filter of them are joined, and all others are read again and never shuffled.
-    Beyond some ten million findings the filter fills up, and this becomes an ordinary join.
+    Beyond some hundred million findings the filter fills up, and this becomes an ordinary join.
     """
     added = [field for field in findings.schema if field.name not in DOCUMENT_KEY]
     names, key = [field.name for field in added], f"key_{unique_name()}"

@@ -138,7 +138,7 @@ def match_templates(
 
     Items that match a place in the same way, as in a stock phrase, share a row: ``item_ids`` lists
     them all and ``item_id`` is the least. The benchmark's windows are broadcast if they take at
-    most ``broadcast_bytes``. Otherwise a Bloom filter of them is, whose size is fixed, and only the
+    most ``broadcast_bytes``. Otherwise a Bloom filter of them is, of bounded size, and only the
     documents' windows that pass it are shuffled. The matches are the same either way.
     """
     traces, matches = _match_traces(docs, benchmark, matching, broadcast_bytes)
