@@ -45,9 +45,20 @@ def application(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     # The first stream would do this itself, but two that start together would race for it.
     ensure_callback_server_started(session.sparkContext._gateway)
+    _use_scalar_linear_algebra(session._jvm)
     return session
 
 
+def _use_scalar_linear_algebra(jvm) -> None:
+    """Under the quick compiler, MLlib's vector routines take a hundred times as long as usual.
+
+    The routines are chosen once, by the Java version, and those for Java 11 use no vectors.
+    """
+    version = jvm.System.setProperty("java.version", "11")
+    jvm.dev.ludovic.netlib.blas.JavaBLAS.getInstance()
+    jvm.System.setProperty("java.version", version)
+
+
 @pytest.fixture
 def spark(application) -> SparkSession:
     """A session whose settings and views belong to one test."""
