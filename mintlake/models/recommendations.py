@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,7 @@ _FACTORISATION = {"rank": 32, "alpha": 40.0, "regParam": 5.0, "maxIter": 6, "see
 # How much a collection's share of all purchases adds to its score.
 _POPULARITY_WEIGHT = 10
 _PURCHASES_PER_BLOCK = 1_000_000
+_PURCHASES_PER_PAIR_OF_BLOCKS = 1_000
 # The lists' bounds go to every task, so their number is limited.
 _MOST_LISTS = 4_096
 # More than single-precision sums and the rounding to six places can add to a score of up to 1.
@@ -53,6 +55,15 @@ def recommend_collections(
     """
     if search not in ("indexed", "exact"):
         raise ValueError("the search must be 'indexed' or 'exact'")
+    if not (recommender := fit_recommender(spark, data_dir, cutoff)):
+        return empty_table(spark, SUGGESTIONS)
+    return recommender.suggest(places, probes, exact=search == "exact")
+
+
+def fit_recommender(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> Recommender | None:
+    """Learn and index the tastes once, for any number of searches. Without purchases, nothing."""
     sales = read_sales(spark, data_dir, "blocktime")
     pairs = materialize(
         sales.where(F.col("blocktime") < first_second_from(cutoff))
@@ -60,7 +71,7 @@ def recommend_collections(
         .distinct()
     )
     if not (all_purchases := pairs.count()):
-        return empty_table(spark, SUGGESTIONS)
+        return None
     owned = pairs.groupBy("buyer").agg(F.count("*").alias("owned"))
     popularity = pairs.groupBy("nft_symbol").agg(F.count("*").alias("buyers"))
     wallets, collections = in_parallel(
@@ -74,14 +85,27 @@ def recommend_collections(
 
     bonus = _POPULARITY_WEIGHT * F.col("buyers") / all_purchases
     collections = collections.withColumn("bonus", bonus)
-    index = InvertedFile(collections)
-    best = _best(index.scores(wallets, index.most_promising(probes, places)), purchases, places)
-    if search == "exact":
-        last = best.where(F.col("place") == places).selectExpr("user", "score AS to_beat")
-        rivals = index.scores(wallets.join(materialize(last), "user", "left"), index.unbeaten())
-        best = _best(rivals, purchases, places)
-    named = lookup(materialize(best).join(wallets, "user"), collections, "item")
-    return named.select(SUGGESTIONS.columns)
+    return Recommender(wallets, collections, purchases, InvertedFile(collections))
+
+
+class Recommender(NamedTuple):
+    """The wallets and collections with their tastes, and the purchases that those come from."""
+
+    wallets: DataFrame
+    collections: DataFrame
+    purchases: DataFrame
+    lists: InvertedFile
+
+    def suggest(self, places: int = 10, probes: int = 10, exact: bool = False) -> DataFrame:
+        """Each wallet's best new collections, as :func:`recommend_collections` describes them."""
+        wallets, collections, purchases, lists = self
+        best = _best(lists.scores(wallets, lists.most_promising(probes, places)), purchases, places)
+        if exact:
+            last = best.where(F.col("place") == places).selectExpr("user", "score AS to_beat")
+            rivals = lists.scores(wallets.join(materialize(last), "user", "left"), lists.unbeaten())
+            best = _best(rivals, purchases, places)
+        named = lookup(materialize(best).join(wallets, "user"), collections, "item")
+        return named.select(SUGGESTIONS.columns)
 
 
 class InvertedFile:
@@ -141,8 +165,10 @@ def _with_tastes(
     purchases: DataFrame, wallets: DataFrame, collections: DataFrame
 ) -> list[DataFrame]:
     """Add how much each wallet ``likes`` each taste, and how well each collection ``suits`` it."""
-    spark = purchases.sparkSession
-    blocks = purchases.count() // _PURCHASES_PER_BLOCK + 1
+    spark, count = purchases.sparkSession, purchases.count()
+    # A block is solved by one task, and every block of wallets meets every block of collections.
+    blocks = max(math.isqrt(count // _PURCHASES_PER_PAIR_OF_BLOCKS), count // _PURCHASES_PER_BLOCK)
+    blocks += 1
     # A fixed order of the rows makes the sums, and so the model, the same in every run.
     ratings = purchases.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
     als = ALS(implicitPrefs=True, nonnegative=True, **_FACTORISATION)

@@ -9,7 +9,7 @@ from mintlake.definitions import definition
 from mintlake.models.floor_price import floor_price_model
 from mintlake.models.forecast import sales_forecast
 from mintlake.models.issues import issue_model
-from mintlake.models.recommendations import InvertedFile, recommend_collections
+from mintlake.models.recommendations import InvertedFile, fit_recommender, recommend_collections
 from mintlake.models.segments import collection_segments
 from mintlake.settings import TRAINING_CUTOFF
 from tests.support import (
@@ -193,8 +193,9 @@ def test_suggestions_are_nearly_exact_and_hit_more_often_than_the_most_popular(s
     def hits(suggested):
         return sum(bool(symbols & bought_later[buyer]) for buyer, symbols in suggested.items())
 
-    learned = suggestions(recommend_collections(spark, sample_dir("sf0.1")))
-    exact = suggestions(recommend_collections(spark, sample_dir("sf0.1"), search="exact"))
+    recommender = fit_recommender(spark, sample_dir("sf0.1"))
+    learned = suggestions(recommender.suggest())
+    exact = suggestions(recommender.suggest(exact=True))
     assert hits(learned) > hits(by_popularity)
     assert sum(len(learned[buyer] & exact[buyer]) for buyer in exact) > 0.9 * 10 * len(exact)
 
