@@ -25,7 +25,9 @@ def pending_responses(
     """
     responses = responses.where(F.col("feed").isin(*stages))
     lowest, highest = (responses.select(end("seq")).scalar() for end in (F.min, F.max))
-    loaded = loaded_ranges(warehouse).where((F.col("last") >= lowest) & (F.col("first") <= highest))
+    # The market stream's sink grows with every batch, and only a market load has to read it.
+    loaded = loaded_ranges(warehouse) if "market" in stages else warehouse.read(LOADED_RANGES)
+    loaded = loaded.where((F.col("last") >= lowest) & (F.col("first") <= highest))
     first_new, last_loaded, due, has_repeats = (
         flag_covered(responses.select("seq", "feed"), loaded, "feed", "seq", "is_loaded")
         .groupBy(F.expr("IF(is_loaded, NULL, seq)"), "feed", "is_loaded")
