@@ -74,15 +74,16 @@ def follow_runs(
     apply: Apply,
     every: str | None = None,
     runs_per_batch: int | None = None,
+    table: Table = RESPONSES,
 ) -> StreamingQuery:
-    """Call ``apply`` with the responses of whole runs, in the order of the runs.
+    """Call ``apply`` with the rows that whole runs landed for ``table``, in the order of the runs.
 
     With ``runs_per_batch``, the stream follows the markers of :func:`announce_run`, and a backlog
     of any length is taken that many new runs at a time. Without it, no markers are needed, and a
     batch has all files that have landed. A run that is announced after later ones is still loaded.
     """
     if not runs_per_batch:
-        return follow_landing(warehouse, name, landing_dir, [RESPONSES], apply, every, None)
+        return follow_landing(warehouse, name, landing_dir, [table], apply, every, None)
     spark, landing = warehouse.spark, Folder(warehouse.spark, landing_dir)
     landing.make_folder("ready")
     markers, bookmark = _escaped(f"{landing.path}/ready"), Bookmark(f"{name}-last-run")
@@ -96,9 +97,9 @@ def follow_runs(
         waiting = waiting if last is None else waiting.where(F.col("run_id") > last)
         due = [run for (run,) in waiting.orderBy("run_id").take(len(admitted))]
         late = [run for run in admitted if last is not None and run <= last]
-        if folders := list(filter(landing.exists, map(run_folder, late + due))):
+        if folders := list(filter(landing.exists, (run_folder(run, table) for run in late + due))):
             paths = (f"{landing.path}/{folder}" for folder in folders)
-            apply(current, {RESPONSES: _read_files(spark, RESPONSES, paths)})
+            apply(current, {table: _read_files(spark, table, paths)})
         if due:
             bookmark.write(current, due[-1])
 
@@ -108,9 +109,9 @@ def follow_runs(
     )
 
 
-def run_folder(run_id: int) -> str:
+def run_folder(run_id: int, table: Table = RESPONSES) -> str:
     """Where, below a landing folder, the Parquet files of an announced run lie."""
-    return f"{RESPONSES.name}/run={run_id}"
+    return f"{table.name}/run={run_id}"
 
 
 def announce_run(spark: SparkSession, landing_dir: str, run_id: int) -> None:

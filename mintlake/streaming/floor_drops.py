@@ -20,7 +20,7 @@ from mintlake.scratch import materialize
 from mintlake.session import in_parallel
 from mintlake.sources.tables import Warehouse, open_warehouse
 from mintlake.sources.writes import append, read_near, replace_keys
-from mintlake.streaming.batches import follow_landing
+from mintlake.streaming.batches import follow_runs
 from mintlake.streaming.replay import REPLAY_BATCHES, replay
 
 DROP_RATIO = 0.8
@@ -49,16 +49,23 @@ _ARRIVAL = ("is_new", "run_id", "seq")
 
 
 def start_floor_drops(
-    warehouse: Warehouse, landing_dir: str, ratio: float = DROP_RATIO, every: str | None = None
+    warehouse: Warehouse,
+    landing_dir: str,
+    ratio: float = DROP_RATIO,
+    every: str | None = None,
+    runs_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append an alert whenever a floor is at most ``ratio`` times the one accepted before it.
 
     Snapshots must land in ``seq`` order. One that is not later than all earlier ones of its
     collection is stale or a repeat, and is ignored.
+
+    With ``runs_per_batch``, each run lands in ``nft_market/run=<run_id>`` and is then announced by
+    a file ``ready/<run_id>`` that holds its id. A backlog is then taken that many runs at a time.
     """
     update = partial(update_floor_drops, ratio=ratio)
     name = FLOOR_DROPS.name
-    return follow_landing(warehouse, name, landing_dir, [NFT_MARKET], update, every, max_files=None)
+    return follow_runs(warehouse, name, landing_dir, update, every, runs_per_batch, NFT_MARKET)
 
 
 def stream_floor_drops(
