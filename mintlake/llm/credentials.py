@@ -99,6 +99,7 @@ _SPAN = pa.struct(
         "kind": pa.string(),
         "role": pa.string(),
         "is_strong": pa.bool_(),
+        "match_start": pa.int64(),
         "is_linked": pa.bool_(),
     }
 )
@@ -111,6 +112,7 @@ class _Part(NamedTuple):
     kind: str
     role: str
     is_strong: bool
+    match_start: int
     is_linked: bool = False
 
 
@@ -129,7 +131,8 @@ def scan_secrets(
     Added to every row, replacing columns of the same names:
 
     - ``spans``: ``start`` and exclusive ``end`` in code points, ``kind``, ``role``, ``is_strong``
-      and ``is_linked``, ordered by start and then as the detectors are;
+      and ``is_linked``, ordered by start and then as the detectors are. ``match_start`` is where
+      the whole match begins, with any label such as ``token=`` before the part;
     - ``redacted_text``: the text with ``mask`` for every run of reported secrets and identifiers.
       Endpoints stay readable.
 
@@ -164,7 +167,9 @@ def _find_parts(text: str, detectors: Sequence[Detector]) -> Iterator[_Part]:
     for detector in detectors:
         for match in re.finditer(detector.pattern, text, re.ASCII):
             if len(match[1]) >= detector.min_length:
-                yield _Part(*match.span(1), detector.kind, detector.role, detector.is_strong)
+                yield _Part(
+                    *match.span(1), detector.kind, detector.role, detector.is_strong, match.start()
+                )
 
 
 def _link(parts: list[_Part], reach: int) -> Iterator[_Part]:

@@ -20,7 +20,7 @@ def strong_spans(text):
     kinds = [("assign", f"(?i){assignment}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     kinds.append(("hex", "[0-9a-f]+", 0, 32))
     return sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= shortest
@@ -53,6 +53,19 @@ def test_strong_spans_equal_their_definition(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span[2] == kind for span in spans)
 
 
+def test_assignment_is_listed_from_its_label_on(spark, tmp_path):
+    texts = ['😀 Token = "abcdefgh"', f"{ACCESS_KEY}TOKEN={'0f' * 16} user=ann"]
+
+    result = secret_findings(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+
+    strong = ["assign:2:19", "access:0:25,assign:20:58,hex:26:58"]
+    digests = [sha256(spans.encode()).hexdigest() for spans in strong]
+    assert values(result, "doc_id", "spans", "base_sha256") == [
+        (0, strong[0], digests[0]),
+        (1, f"{strong[1]},account:64:67", digests[1]),
+    ]
+
+
 def test_weak_parts_need_a_complement(spark):
     alone = ["pwd=tulip", "user=ann host=db.example", RANDOM_KEY, "see https://docs.example/a"]
     alone.append("Call Win32GetProcessMemoryInfo2 as shown on https://example.org")
