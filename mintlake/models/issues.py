@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintlake.functions.times import SECONDS_PER_DAY
@@ -58,11 +58,22 @@ def issue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if share in (None, 0, 1):
         score = F.lit(0.5 if share is None else share)
     else:
-        examples = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(examples)
-        score = vector_to_array(F.col("probability"))[1]
+        score = _probability(LogisticRegression(regParam=0.01, tol=1e-4).fit(training))
     return examples.select("nft_id", "has_issue", "split", score.alias("issue_score"))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability of an issue, worked out from its weights.
+
+    ``transform`` would send the model to the tasks with its training summary, which holds the
+    session. A session that has observed metrics, as the loads do, cannot be serialized.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, weight: x * weight)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    return 1 / (1 + F.exp(-margin))
+
+
 def _floor_trends(market: DataFrame) -> DataFrame:
     """Each symbol's least-squares change of the log floor per day."""
     slope = F.regr_slope(F.log("floor_price"), F.unix_seconds("created_at") / SECONDS_PER_DAY)

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from mintlake.definitions import definition
 from mintlake.models.floor_price import floor_price_model
@@ -86,6 +88,17 @@ def test_segments_are_tight_and_stable(spark):
     assert list(means.sum(axis=1)) == sorted(means.sum(axis=1))
 
 
+def test_issue_scores_are_the_same_after_the_session_has_observed_metrics(spark, export):
+    nfts = [{"nft_id": n, "has_issue": n % 2 == 0, "is_doxxed": n % 2 == 1} for n in range(20)]
+    data_dir = export(nfts=nfts)
+    before = as_dicts(issue_model(spark, data_dir))
+
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+    assert_same_rows(issue_model(spark, data_dir), before)
+    assert all((row["issue_score"] > 0.5) == row["has_issue"] for row in before)
+
+
 def test_forecast_is_as_good_as_repeating_last_week(spark):
     rows = sales_forecast(spark, sample_dir("sf0.1")).toPandas()
 
