@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mintlake.files import Folder
 from mintlake.operators.joins import union_all
 from mintlake.plans.compaction import MergedDay
-from mintlake.plans.sale_tables import read_current
+from mintlake.plans.sale_tables import write_with_sightings
 from mintlake.schemas import NFT_ACTIVITY, SALE_SIGHTINGS, SALE_SIGNATURES
 from mintlake.sources.layout import (
     Days,
@@ -32,10 +32,14 @@ from mintlake.sources.writes import count_for_size, replace, write_unlisted
 
 
 class FoldedSightings(NamedTuple):
-    """The ``days`` of the activity table into which some ``folders`` of sightings were written."""
+    """The ``days`` of the activity table into which some ``folders`` of sightings were written.
+
+    Any ``export`` that the table still listed spans all days, and can only be exchanged whole.
+    """
 
     folders: list[str]
     days: dict[date | None, MergedDay]
+    export: MergedDay
 
 
 class MergedSignatures(NamedTuple):
@@ -71,16 +75,18 @@ def compact_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_folded_days(warehouse: Warehouse) -> FoldedSightings | None:
     """Write the days that have sightings again, with their ``updated_at`` up to date.
 
-    An activity table that no load has divided into days yet is left as it is.
+    Sales that still lie in an export are divided into days by the same pass.
     """
-    old = warehouse.folders(NFT_ACTIVITY)
-    days = days_in(warehouse.read(SALE_SIGHTINGS), NFT_ACTIVITY)
-    if not days or not all(map(partition_of, old)):
+    if not (days := days_in(warehouse.read(SALE_SIGHTINGS), NFT_ACTIVITY)):
         return None
-    new = write_unlisted(warehouse, NFT_ACTIVITY, read_current(warehouse, NFT_ACTIVITY, days))
+    concerned = folders_for(warehouse.folders(NFT_ACTIVITY), days)
+    old = [folder for folder in concerned if partition_of(folder)]
+    exported = [folder for folder in concerned if not partition_of(folder)]
+    new = write_with_sightings(warehouse, old)
     return FoldedSightings(
         warehouse.folders(SALE_SIGHTINGS),
         {d: MergedDay(NFT_ACTIVITY, folders_for(old, [d]), folders_for(new, [d])) for d in days},
+        MergedDay(NFT_ACTIVITY, exported, write_with_sightings(warehouse, exported)),
     )
 
 
@@ -89,8 +95,11 @@ def publish_folded_days(warehouse: Warehouse, folded: FoldedSightings) -> int:
 
     def publish() -> int:
         listed = warehouse.all_folders()
+        if not listed.issuperset(folded.export.old):
+            return 0
         intact = [day for day, merged in folded.days.items() if listed.issuperset(merged.old)]
-        if intact:
+        if intact or folded.export.old:
+            warehouse.swap(*folded.export)
             for day in intact:
                 warehouse.swap(*folded.days[day])
             taken_in = [folder for folder in folded.folders if folder in listed]

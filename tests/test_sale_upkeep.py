@@ -150,3 +150,32 @@ def test_new_sighting_outranks_those_of_the_seed(spark, warehouse, export, out_d
     again = export(responses=[response(50, "activity", [event("sig1")])])
 
     assert minutes_seen(load_activity(spark, again, heir.path)) == {1: 50, 2: 40}
+
+
+@pytest.mark.parametrize(("is_copied_meanwhile", "days_folded"), [(False, 1), (True, 0)])
+def test_export_is_divided_by_the_pass_that_folds_its_sightings(
+    spark, export, out_dir, is_copied_meanwhile, days_folded
+):
+    def add_sale(number):
+        loader = warehouse.reopen()
+        row = spark.sql(f"SELECT {number} AS activity_id, {second(days=-1)} AS blocktime")
+        append(loader, NFT_ACTIVITY, row)
+        return loader
+
+    sales = [sale(n, blocktime=second(days=-n)) for n in (1, 2, 3)]
+    warehouse = Warehouse(spark, out_dir, export(nft_activity=sales))
+    add_sale(4).publish()
+    see(warehouse, 1, 1, 2)
+    folded, loader = sale_upkeep.write_folded_days(warehouse), add_sale(5)
+    if is_copied_meanwhile:
+        copy_in(loader, NFT_ACTIVITY)
+    loader.publish()
+
+    assert sale_upkeep.publish_folded_days(warehouse, folded) == days_folded
+
+    assert all("/day=" in folder for folder in warehouse.reopen().folders(NFT_ACTIVITY))
+    assert minutes_seen(read_current(warehouse, NFT_ACTIVITY)) == {1: 1, 2: 1}
+    sale_upkeep.compact_sales(spark, out_dir)
+    stored = warehouse.reopen().read(NFT_ACTIVITY)
+    assert values(stored, "activity_id") == [1, 2, 3, 4, 5]
+    assert minutes_seen(stored) == {1: 1, 2: 1}
