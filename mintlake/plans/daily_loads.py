@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from mintlake.functions.times import utc_day
 from mintlake.operators.joins import flag_keys, union_all
+from mintlake.plans.sale_tables import copy_tables_in
 from mintlake.plans.stages import STAGES, applying
 from mintlake.schemas import RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import materialize, new_output_folder, scratch_scope
 from mintlake.session import in_parallel
 from mintlake.sources.tables import Warehouse, open_tables, open_warehouse, redo_if_overtaken
-from mintlake.sources.writes import append, copy_in
+from mintlake.sources.writes import append
 
 # One row per published day and table. A day appears again if more of its responses land later.
 LOAD_LOG = Table(
@@ -105,7 +106,7 @@ def populate_by_day(
             logged = _log_rows(warehouse.spark, day, added, sizes)
             in_parallel(
                 warehouse.spark,
-                partial(copy_in, warehouse, *STORED_TABLES),
+                partial(copy_tables_in, warehouse),
                 partial(append, warehouse, LOADED_RUNS, pending),
                 partial(append, warehouse, LOAD_LOG, logged),
             )

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -222,3 +223,15 @@ def test_daily_load_takes_up_a_finished_run_that_has_grown(spark, export, out_di
 
     assert values(log.where("rows_added > 0"), "rows_added", "rows_after") == [(2, 3)]
     assert values(Warehouse(spark, out_dir).read(NFT_MARKET), "seq") == [0, 1, 2]
+
+
+def test_daily_load_that_is_stopped_and_restarted_copies_stored_sales_once(spark, export, out_dir):
+    landed = [response(1, "activity", [event("sig1"), event("new")])]
+    data_dir = export(nfts=collections("a"), nft_activity=[sale(1)], responses=landed)
+
+    daily_loads.populate_with_restart(spark, data_dir, out_dir)
+
+    written = pq.read_table(f"{out_dir}/nft_activity", partitioning=None)
+    assert values(written, "signature").count("sig1") == 1
+    stored = Warehouse(spark, out_dir).read(NFT_ACTIVITY)
+    assert values(stored, "activity_id", "updated_at") == [(1, at(minutes=1)), (2, None)]
