@@ -18,7 +18,7 @@ from mintlake.operators.joins import exclude_keys, keep_keys, lookup, union_all
 from mintlake.operators.picking import first_per_key
 from mintlake.operators.running import max_before, with_running
 from mintlake.plans.loads import CHANGEABLE
-from mintlake.plans.sale_tables import read_current, store_sales
+from mintlake.plans.sale_tables import copy_tables_in, read_current, store_sales
 from mintlake.plans.stages import STAGES, Changes, applying
 from mintlake.schemas import HIGHEST_IDS, NFT_ACTIVITY, NFTS, RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import materialize, scratch_scope
@@ -33,7 +33,7 @@ from mintlake.sources.tables import (
     open_warehouse,
     redo_if_overtaken,
 )
-from mintlake.sources.writes import append, copy_in, read_near, replace_keys
+from mintlake.sources.writes import append, read_near, replace_keys
 
 # Changes take effect in this order. Within a load, ``step`` counts the stages.
 CHANGE_ORDER = ("load_number", "step", *RECORD_ORDER)
@@ -137,7 +137,7 @@ def apply_changes(copy: Warehouse, log: DataFrame) -> DataFrame:
         with scratch_scope():
             in_parallel(copy.spark, *(partial(_apply, copy, table, log) for table in changed))
         copy.drop(*HIGHEST_IDS.values())
-        copy_in(copy, *STORED_TABLES)
+        copy_tables_in(copy)
         _APPLIED.write(copy, newest)
         copy.publish()
     return log

@@ -1,7 +1,10 @@
 """The change log is what applying one record at a time does, and it alone keeps a copy current."""
 
+import pyarrow.parquet as pq
+
 from mintlake.plans.change_log import CHANGE_LOG, CHANGE_ORDER, apply_change_log, load_change_log
-from mintlake.schemas import NFTS
+from mintlake.plans.sale_tables import read_current
+from mintlake.schemas import NFT_ACTIVITY, NFTS
 from mintlake.sources.tables import Warehouse
 from tests.one_at_a_time import Model
 from tests.support import (
@@ -79,3 +82,16 @@ def test_copies_follow_several_loads_one_by_one_or_at_once(spark, export, out_di
     for folder in (f"{out_dir}/copy", late_copy):
         assert_holds(Warehouse(spark, folder), model.tables)
     assert values(Warehouse(spark, late_copy).read(NFTS), "mint_size") == [5, 7]
+
+
+def test_stored_sales_are_written_for_the_copy_only(spark, export, out_dir):
+    landed = [response(1, "activity", [event("sig1"), event("new")])]
+    data_dir = export(nfts=collections("a"), nft_activity=[sale(1)], responses=landed)
+
+    load_change_log(spark, data_dir, out_dir)
+
+    written = pq.read_table(f"{out_dir}/nft_activity", partitioning=None)
+    assert values(written, "signature") == ["new"]
+    copied = Warehouse(spark, f"{out_dir}/copy").read(NFT_ACTIVITY)
+    assert values(copied, "activity_id", "updated_at") == [(1, at(minutes=1)), (2, None)]
+    assert_same_rows(read_current(Warehouse(spark, out_dir), NFT_ACTIVITY), copied)
