@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintlake.functions.times import first_second_from
-from mintlake.operators.joins import lookup
+from mintlake.models import scoring
+from mintlake.operators.joins import lookup, union_all
 from mintlake.operators.numbering import number_rows
 from mintlake.plans.trading import read_sales
 from mintlake.schemas import Table
@@ -32,8 +34,8 @@ _PURCHASES_PER_BLOCK = 1_000_000
 _PURCHASES_PER_PAIR_OF_BLOCKS = 1_000
 # The lists' bounds go to every task, so their number is limited.
 _MOST_LISTS = 4_096
-# More than single-precision sums and the rounding to six places can add to a score of up to 1.
-_ROUNDING_MARGIN = 1e-5
+# A list that more wallets ask for is scored in several slices.
+_WALLETS_PER_SLICE = 20_000
 
 
 def recommend_collections(
@@ -99,12 +101,13 @@ class Recommender(NamedTuple):
     def suggest(self, places: int = 10, probes: int = 10, exact: bool = False) -> DataFrame:
         """Each wallet's best new collections, as :func:`recommend_collections` describes them."""
         wallets, collections, purchases, lists = self
-        best = _best(lists.scores(wallets, lists.most_promising(probes, places)), purchases, places)
+        scores = partial(lists.scores, purchases=purchases, places=places)
+        best = _best(scores(wallets, lists.most_promising(probes, places)), places)
         if exact:
             last = best.where(F.col("place") == places).selectExpr("user", "score AS to_beat")
-            rivals = lists.scores(wallets.join(materialize(last), "user", "left"), lists.unbeaten())
-            best = _best(rivals, purchases, places)
-        named = lookup(materialize(best).join(wallets, "user"), collections, "item")
+            rivals = scores(wallets.join(materialize(last), "user", "left"), scoring.unbeaten)
+            best = _best(rivals, places)
+        named = lookup(materialize(best), collections, "item").join(wallets, "user")
         return named.select(SUGGESTIONS.columns)
 
 
@@ -130,35 +133,63 @@ class InvertedFile:
             )
         )
 
-    def most_promising(self, probes: int, places: int) -> Column:
+    def most_promising(self, probes: int, places: int) -> scoring.Choice:
         """Enough lists to fill a wallet's places even if all that it owns is in them."""
-        needed = F.ceil((F.col("owned") + places) / self.list_size).cast("int") + 1
-        return F.slice(F.sort_array("bounds", asc=False), 1, F.greatest(needed, F.lit(probes)))
-
-    def unbeaten(self) -> Column:
-        """The lists whose bound reaches a wallet's score ``to_beat``; all if that is null."""
-        reach = f"b.bound + {_ROUNDING_MARGIN} * (1 + b.bound)"
-        return F.expr(f"filter(bounds, b -> coalesce({reach} >= to_beat, true))")
+        return partial(
+            scoring.most_promising, probes=probes, places=places, list_size=self.list_size
+        )
 
-    def scores(self, wallets: DataFrame, chosen: Column) -> DataFrame:
+    def scores(
+        self,
+        wallets: DataFrame,
+        chosen: scoring.Choice,
+        purchases: DataFrame | None = None,
+        places: int | None = None,
+        wallets_per_slice: int = _WALLETS_PER_SLICE,
+    ) -> DataFrame:
         """The ``score`` of each ``user`` for every ``item`` in the lists ``chosen`` for it.
 
-        A wallet's tastes travel once per list, and the pairs that are made there carry no factors.
+        Its ``purchases`` are left out, and of the rest only the best ``places`` of each list stay.
+        That happens in the task that makes the pairs, so what is shuffled for a wallet does not
+        grow with the lists: its tastes go to each list once, and one row comes back.
         """
-        summaries = self._lists.agg(F.collect_list(F.struct("list", "suits", "bonus"))).scalar()
-        bounds = F.expr(
-            f"transform(summaries, s -> struct({_score('s.')} AS bound, s.list AS list))"
+        summaries = self._lists.select("list", "suits", "bonus").toArrow().sort_by("list")
+        probing = materialize(
+            # Wallets take few bytes, but each is compared with every list.
+            wallets.withColumn("user", F.col("user").cast("bigint"))
+            .repartition(shuffle_partitions(wallets.sparkSession), "user")
+            .mapInArrow(
+                partial(scoring.choose_lists, summaries=summaries, chosen=chosen),
+                "user bigint, likes array<float>, lists array<bigint>",
+            )
+        )
+        asking = probing.selectExpr(
+            "user", "likes", "explode(lists) AS list", "bigint(NULL) AS item"
+        )
+        if purchases is not None:
+            homes = self._lists.selectExpr("list", "explode(members.item) AS item")
+            asking = union_all([asking, materialize(lookup(purchases, homes, "item", "inner"))])
+
+        slices = F.ceil(F.count("*") / wallets_per_slice).alias("slices")
+        demand = F.broadcast(materialize(asking.groupBy("list").agg(slices)))
+        asking = asking.join(demand, "list").selectExpr(
+            "list", "pmod(xxhash64(user), slices) AS slice", "user", "likes", "item"
         )
-        probing = (
-            # Wallets take few bytes, but each makes many rows.
-            wallets.repartition(shuffle_partitions(wallets.sparkSession), "user")
-            .withColumn("summaries", summaries)
-            .withColumn("bounds", bounds)
-            .select("user", "likes", F.explode(chosen["list"]).alias("list"))
+        members = (
+            self._lists.join(demand, "list")
+            .selectExpr("list", "explode(sequence(0L, slices - 1)) AS slice", "members")
+            .selectExpr("list", "slice", "inline(members)")
         )
-        members = lookup(probing, self._lists.select("list", "members"), "list")
-        pairs = members.select("user", "likes", F.inline("members"))
-        return pairs.selectExpr("user", "item", f"round({_score()}, 6) AS score")
+        kept = self.list_size if places is None else max(places, 0)
+        found = (
+            asking.groupBy("list", "slice")
+            .cogroup(members.groupBy("list", "slice"))
+            .applyInArrow(
+                lambda left, right: scoring.best_in_list(left, right, kept),
+                "user bigint, item array<bigint>, score array<double>",
+            )
+        )
+        return found.repartition("user").selectExpr("user", "inline(arrays_zip(item, score))")
 
 
 def _with_tastes(
@@ -180,13 +211,7 @@ def _with_tastes(
     )
 
 
-def _score(of: str = "") -> str:
-    affinity = " + ".join(f"likes[{n}] * {of}suits[{n}]" for n in range(_FACTORISATION["rank"]))
-    return f"{affinity} + {of}bonus"
-
-
-def _best(scores: DataFrame, purchases: DataFrame, places: int) -> DataFrame:
-    """Each wallet's best new collections with their ``place``; ties go to the more popular."""
+def _best(scores: DataFrame, places: int) -> DataFrame:
+    """Each wallet's best collections with their ``place``; ties go to the more popular."""
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    new = scores.join(purchases, ["user", "item"], "left_anti")
-    return new.withColumn("place", place).where(F.col("place") <= places)
+    return scores.withColumn("place", place).where(F.col("place") <= places)
