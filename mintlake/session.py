@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import CancelledError, ThreadPoolExecutor
 from contextvars import ContextVar, copy_context
@@ -28,6 +29,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_BROADCAST_LIMITS = (
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+)
+
 # The errors of the actions that currently run side by side, shared by nested groups of them.
 _errors: ContextVar[list[Exception]] = ContextVar("errors")
 
@@ -47,6 +53,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_broadcast_limit(spark: SparkSession, n_bytes: int) -> SparkSession:
+    """A new session with the settings of ``spark``, whose joins shuffle any side over ``n_bytes``.
+
+    A lower limit of ``spark`` holds there too.
+    """
+    limited = spark.newSession()
+    for name, value in spark.conf.getAll.items() - limited.conf.getAll.items():
+        limited.conf.set(name, value)
+    for name in _BROADCAST_LIMITS:
+        if (size := limited.conf.get(name)) and _in_bytes(size) > n_bytes:
+            limited.conf.set(name, n_bytes)
+    return limited
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

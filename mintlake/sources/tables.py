@@ -112,9 +112,10 @@ class Warehouse(Tables):
             seed = open_tables(self.spark, self._seed)
             self._folders = {t.name: seed.folders(t) for t in _INHERITED if seed.holds(t)}
 
-    def reopen(self) -> Warehouse:
-        """The newest published state, as an object of its own."""
+    def reopen(self, spark: SparkSession | None = None) -> Warehouse:
+        """The newest published state, as an object of its own; in ``spark`` if that is given."""
         other = copy(self)
+        other.spark = spark or self.spark
         other.refresh()
         return other
 

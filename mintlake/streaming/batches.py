@@ -37,6 +37,7 @@ def follow_landing(
     apply: Apply,
     every: str | None = None,
     max_files: int | None = FILES_PER_BATCH,
+    session: SparkSession | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with the rows of new Parquet files below ``<landing_dir>/<table>``.
 
@@ -57,14 +58,14 @@ def follow_landing(
     def open_files(current: Warehouse, batch: DataFrame) -> None:
         files = dict(batch.groupBy("table").agg(F.collect_set("file_path")).collect())
         landed = {
-            table: _read_files(spark, table, map(unquote, files[table.name]))
+            table: _read_files(current.spark, table, map(unquote, files[table.name]))
             for table in tables
             if table.name in files
         }
         if landed:
             apply(current, landed)
 
-    return keep_current(warehouse, name, arrivals, open_files, every)
+    return keep_current(warehouse, name, arrivals, open_files, every, session)
 
 
 def follow_runs(
@@ -75,6 +76,7 @@ def follow_runs(
     every: str | None = None,
     runs_per_batch: int | None = None,
     table: Table = RESPONSES,
+    session: SparkSession | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with the rows that whole runs landed for ``table``, in the order of the runs.
 
@@ -83,7 +85,7 @@ def follow_runs(
     batch has all files that have landed. A run that is announced after later ones is still loaded.
     """
     if not runs_per_batch:
-        return follow_landing(warehouse, name, landing_dir, [table], apply, every, None)
+        return follow_landing(warehouse, name, landing_dir, [table], apply, every, None, session)
     spark, landing = warehouse.spark, Folder(warehouse.spark, landing_dir)
     landing.make_folder("ready")
     markers, bookmark = _escaped(f"{landing.path}/ready"), Bookmark(f"{name}-last-run")
@@ -99,13 +101,13 @@ def follow_runs(
         late = [run for run in admitted if last is not None and run <= last]
         if folders := list(filter(landing.exists, (run_folder(run, table) for run in late + due))):
             paths = (f"{landing.path}/{folder}" for folder in folders)
-            apply(current, {table: _read_files(spark, table, paths)})
+            apply(current, {table: _read_files(current.spark, table, paths)})
         if due:
             bookmark.write(current, due[-1])
 
     arrivals = spark.readStream.option("maxFilesPerTrigger", runs_per_batch).text(markers)
     return keep_current(
-        warehouse, f"{name}-runs", arrivals.select(run_id).dropna(), open_runs, every
+        warehouse, f"{name}-runs", arrivals.select(run_id).dropna(), open_runs, every, session
     )
 
 
@@ -141,13 +143,17 @@ def keep_current(
     stream: DataFrame,
     apply: Callable[[Warehouse, DataFrame], object],
     every: str | None = None,
+    session: SparkSession | None = None,
 ) -> StreamingQuery:
     """Start a stream that applies each batch to the newest tables, and publishes the result.
 
     The batch number is published with the tables. When Spark replays a batch after a stop, it has
     therefore either left no trace and is applied, or is complete and is skipped.
+
+    The batches do their work in ``session`` if one is given; the stream stays in its own.
     """
-    spark, bookmark, current = warehouse.spark, Bookmark(f"{name}-last-batch"), warehouse.reopen()
+    current = warehouse.reopen(session)
+    spark, bookmark = current.spark, Bookmark(f"{name}-last-batch")
     keep_seconds = float(spark.conf.get(KEEP_REPLACED_SECONDS, str(_DEFAULT_KEEP_SECONDS)))
     sweeper, applied_before = Sweeper(current, keep_seconds), bookmark.read(current)
 

@@ -20,7 +20,7 @@ from mintlake.plans.reports import OVERVIEW
 from mintlake.plans.stages import applying
 from mintlake.schemas import NFT_ACTIVITY, NFT_MARKET, RESPONSES, STORED_TABLES, Table
 from mintlake.scratch import scratch_scope
-from mintlake.session import in_parallel
+from mintlake.session import in_parallel, with_broadcast_limit
 from mintlake.sources.bookmarks import Bookmark
 from mintlake.sources.tables import Warehouse, open_warehouse
 from mintlake.sources.writes import copy_in
@@ -41,6 +41,8 @@ REPORTS = {
 _NAME = "end-to-end"
 # The version of the tables from which the reports were first built.
 _BUILT = Bookmark(f"{_NAME}-built")
+# A batch makes dozens of joins, and whatever they broadcast passes through the driver each time.
+_BROADCAST_BYTES = 1 << 20
 
 
 def start_end_to_end(
@@ -56,10 +58,11 @@ def start_end_to_end(
     run that adds it on, so the result does not depend on where the batches are cut.
     ``runs_per_batch`` is as in ``start_loading``.
     """
-    if not (current := warehouse.reopen()).holds(_BUILT.table):
+    session = with_broadcast_limit(warehouse.spark, _BROADCAST_BYTES)
+    if not (current := warehouse.reopen(session)).holds(_BUILT.table):
         _report_history(current)
     load = partial(_load_and_report, forgiven=forgiven)
-    return follow_runs(warehouse, _NAME, landing_dir, load, every, runs_per_batch)
+    return follow_runs(warehouse, _NAME, landing_dir, load, every, runs_per_batch, session=session)
 
 
 def stream_end_to_end(
